@@ -1,0 +1,37 @@
+"""Records and cells of CSV files that are held whole in a text column.
+
+Spark's CSV reader binds every file of a scan to one layout, and ``from_csv`` reads one record.
+These expressions let each file bring its own header. Lines end in LF or CRLF, and a quoted cell
+may hold commas, doubled quotes and line breaks.
+"""
+
+from __future__ import annotations
+
+from wardflow.functions.sql import literal
+
+_QUOTED_TEXT = r'(?:[^"]++|"")*+'
+_CELL = rf'(?:"{_QUOTED_TEXT}"?)?+(?:[^,\r\n]++|\r(?!\n))*+'
+
+# A record with the byte-order mark and the empty lines that may precede it.
+_RECORD = literal(rf"\G(?:\A\uFEFF)?+(?:\r?\n)*+(?!\z)({_CELL}(?:,{_CELL})*+)")
+_NEXT_CELL = literal(f",({_CELL})")
+_OUTER_QUOTES = literal(f'^"({_QUOTED_TEXT})"?')
+
+
+def records(csv_text: str) -> str:
+    """The records of a file, header first. Empty lines are no records."""
+    return f"regexp_extract_all({csv_text}, {_RECORD}, 1)"
+
+
+def cells(record: str) -> str:
+    """The cells of a record, unquoted and untrimmed."""
+    unquoted = f"""replace(regexp_replace(cell, {_OUTER_QUOTES}, '$1'), '""', '"')"""
+    quote_aware = f"""transform(
+        regexp_extract_all(concat(',', {record}), {_NEXT_CELL}, 1),
+        cell -> IF(startswith(cell, '"'), {unquoted}, cell))"""
+    return f"""IF(contains({record}, '"'), {quote_aware}, split({record}, ','))"""
+
+
+def header(csv_text: str) -> str:
+    """The column names of a file."""
+    return cells(f"regexp_extract({csv_text}, {_RECORD}, 1)")

@@ -1,0 +1,28 @@
+"""Values under the headings of signed notes."""
+
+from __future__ import annotations
+
+from pyspark.sql.types import StructType
+
+from wardflow.functions.sql import identifier, literal
+from wardflow.schemas import leaves
+
+# The note columns of the base table, with the heading that each collects.
+NOTE_HEADINGS = {"notesDiagnoses": "Diagnosis", "notesSummary": "Summary"}
+
+_NO_VALUES = "cast(array() AS array<string>)"
+
+
+def heading_values(schema: StructType, heading: str) -> str:
+    """The non-null values under a heading in ``notes.finalNotes``, in order, repeats kept.
+
+    The heading must match exactly, and only the first content item of a note counts. The list
+    is empty, never null, without values or without a notes column.
+    """
+    path = next((path for path, _ in leaves(schema) if ".".join(path) == "notes.finalNotes"), None)
+    if path is None:
+        return _NO_VALUES
+    per_note = f"""transform({identifier(*path)}, note -> filter(
+        get(note.content, 0).components,
+        component -> component.displayName = {literal(heading)} AND component.value IS NOT NULL))"""
+    return f"coalesce(flatten(array_compact({per_note})).value, {_NO_VALUES})"

@@ -1,0 +1,52 @@
+"""Quoting and small combinators for Spark SQL expressions."""
+
+from __future__ import annotations
+
+from collections.abc import Iterable, Mapping
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+
+def identifier(*path: str) -> str:
+    """A column or nested field, whatever characters its names hold."""
+    return ".".join("`" + part.replace("`", "``") + "`" for part in path)
+
+
+def literal(text: str) -> str:
+    """A string literal. ``${`` is escaped, since Spark would substitute a setting there."""
+    escaped = text.replace("\\", "\\\\").replace("'", "\\'").replace("${", "$\\u007B")
+    return f"'{escaped}'"
+
+
+def literals(texts: Iterable[str]) -> str:
+    """Comma-separated string literals, for ``IN (...)`` or ``array(...)``."""
+    return ", ".join(map(literal, texts))
+
+
+def named_struct(fields: Mapping[str, str]) -> str:
+    """A struct of the given expressions under the given names."""
+    pairs = ", ".join(f"{literal(name)}, {value}" for name, value in fields.items())
+    return f"named_struct({pairs})"
+
+
+def any_of(conditions: Iterable[str]) -> str:
+    """True if any condition is. The tree is balanced, so long lists do not nest deeply."""
+    conditions = list(conditions)
+    if len(conditions) < 2:
+        return conditions[0] if conditions else "false"
+    half = len(conditions) // 2
+    return f"({any_of(conditions[:half])} OR {any_of(conditions[half:])})"
+
+
+def let(variable: str, value: str, body: str) -> str:
+    """Evaluate ``value`` once and use it as ``variable`` in ``body``.
+
+    Spark does not share repeated subexpressions inside lambdas and filters.
+    """
+    return f"transform(array({value}), {variable} -> {body})[0]"
+
+
+def columns(**expressions: str) -> list[Column]:
+    """Named columns from SQL expressions, for ``select`` and ``agg``."""
+    return [F.expr(f"{sql} AS {identifier(name)}") for name, sql in expressions.items()]

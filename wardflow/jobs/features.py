@@ -1,0 +1,41 @@
+"""Distress features of the whole collection, or of one bed."""
+
+from __future__ import annotations
+
+import logging
+from dataclasses import dataclass, field
+
+from pyspark.sql import DataFrame
+
+from wardflow.functions.notes import NOTE_HEADINGS
+from wardflow.operators.distress import FLAG_COLUMNS, distress_features, with_distress_flags
+from wardflow.operators.patients import patient_in_bed, with_note_values
+from wardflow.session import materialize
+from wardflow.sources.stored import export_csv
+
+logger = logging.getLogger(__name__)
+
+
+@dataclass(frozen=True)
+class BedResult:
+    """Whether a bed has a document, and that patient's row if so."""
+
+    found: bool
+    features: DataFrame = field(repr=False)
+
+
+def write_feature_table(patients: DataFrame, location: str) -> DataFrame:
+    """Store the feature table of every document as CSV, unless there is none, and return it."""
+    features = distress_features(patients)
+    logger.info("wrote %d feature rows to %s", export_csv(features, location), location)
+    return features
+
+
+def look_up_bed(patients: DataFrame, hospital: str, unit: str, bed: str | int) -> BedResult:
+    """The note values and flags of a bed's present occupant, or else of its last one."""
+    occupant = with_distress_flags(with_note_values(patient_in_bed(patients, hospital, unit, bed)))
+    features = materialize(occupant.select("_id", "name", "lastName", *NOTE_HEADINGS, *FLAG_COLUMNS))
+    found = not features.isEmpty()
+    if not found:
+        logger.warning("no document for bed %s of %s, %s", bed, unit, hospital)
+    return BedResult(found, features)

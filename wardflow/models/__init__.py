@@ -1,0 +1 @@
+"""Jobs that learn from the records. Training and scoring both run on the cluster."""

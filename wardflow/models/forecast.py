@@ -1,0 +1,89 @@
+"""Forecasting a stay's next respiratory rate with one autoregressive model for all stays."""
+
+from __future__ import annotations
+
+from pyspark.ml.regression import LinearRegression
+from pyspark.sql import DataFrame
+
+from wardflow.functions.sql import columns
+from wardflow.functions.values import DAY, hours_between, micros, period_offset
+from wardflow.models.linear import LinearModel, clamp
+from wardflow.operators.sequences import with_lags
+from wardflow.operators.trends import TIME, points
+from wardflow.schemas import STAY
+from wardflow.session import materialize
+
+_LAGS = {f"back_{steps}": steps for steps in range(1, 9)}
+_MIN_POINTS = 4
+
+# Breaths per minute from a stay's level beyond which a value counts as no more extreme.
+_MAX_DEVIATION = 8
+
+
+def _daily_wave(wave: str, time: str) -> str:
+    return f"{wave}(2 * pi() * {period_offset(time, DAY)} / {micros(DAY)}D)"
+
+
+def _inputs() -> dict[str, str]:
+    """Recent values relative to the level, and the time of day of the target and of each."""
+    deviations = {name: clamp(f"{name}.rr - level", _MAX_DEVIATION) for name in _LAGS}
+    freshness = f"exp(-{hours_between('back_1.time', TIME)} / 6)"
+    known = " + ".join(f"int({name} IS NOT NULL)" for name in _LAGS)
+    level = clamp("level - 18", 20)
+    inputs = {f"{name}_deviation": value for name, value in deviations.items()}
+    inputs["fresh_deviation"] = f"{deviations['back_1']} * {freshness}"
+    inputs["unusual_level"] = level
+    inputs["uncertain_level"] = f"{level} / ({known})"
+    for wave in ("sin", "cos"):
+        past = [f"coalesce({_daily_wave(wave, f'{name}.time')}, 0)" for name in _LAGS]
+        inputs[f"{wave}_target"] = _daily_wave(wave, TIME)
+        inputs[f"{wave}_previous"] = past[0]
+        inputs[f"{wave}_level"] = f"({' + '.join(past)}) / ({known})"
+    return inputs
+
+
+def forecast_examples(history: DataFrame) -> DataFrame:
+    """One row per point of a stay but its first, with inputs from the earlier points only.
+
+    ``level`` is the median of the recent values, and ``label`` the point's distance from it.
+    """
+    series = points(history.where("RR IS NOT NULL"), rr="avg(RR)")
+    lagged = with_lags(series, STAY, TIME, f"struct({TIME} AS time, rr)", {**_LAGS, "next": -1})
+    recent = f"sort_array(array_compact(array({', '.join(f'{name}.rr' for name in _LAGS)})))"
+    levelled = (
+        lagged.where("back_1 IS NOT NULL")
+        .selectExpr("*", f"{recent} AS recent")
+        .selectExpr(
+            "*", "(recent[(size(recent) - 1) div 2] + recent[size(recent) div 2]) / 2 AS level"
+        )
+    )
+    return levelled.select(
+        *STAY,
+        "level",
+        *columns(
+            target_time=TIME,
+            actual_rr="rr",
+            previous_rr="back_1.rr",
+            is_last="next IS NULL",
+            has_enough_points=f"back_{_MIN_POINTS - 1} IS NOT NULL",
+            label=clamp("rr - level", _MAX_DEVIATION),
+            **_inputs(),
+        ),
+    )
+
+
+def fit_forecast(examples: DataFrame) -> LinearModel:
+    """Ridge regression by the normal equations, which takes one pass over the examples."""
+    if examples.isEmpty():
+        return LinearModel()
+    estimator = LinearRegression(solver="normal", regParam=0.01)
+    return LinearModel.fit(estimator, examples, list(_inputs()))
+
+
+def forecast_last_points(history: DataFrame) -> DataFrame:
+    """Hold out each stay's last point, learn from all other points and predict the last."""
+    examples = materialize(forecast_examples(history))
+    model = fit_forecast(examples.where("NOT is_last"))
+    return examples.where("is_last AND has_enough_points").selectExpr(
+        *STAY, "target_time", "actual_rr", "previous_rr", f"level + {model.score()} AS predicted_rr"
+    )

@@ -1,0 +1,39 @@
+"""Fitted linear predictors that score as plain expressions."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+from dataclasses import dataclass, field
+
+from pyspark.ml import Estimator
+from pyspark.ml.feature import VectorAssembler
+from pyspark.sql import DataFrame
+
+# Partial sums reach the solver in varying order; rounding removes the last digits that it moves.
+_DECIMALS = 6
+
+
+@dataclass(frozen=True)
+class LinearModel:
+    """An intercept and one weight per input column."""
+
+    intercept: float = 0.0
+    weights: dict[str, float] = field(default_factory=dict)
+
+    @classmethod
+    def fit(cls, estimator: Estimator, examples: DataFrame, inputs: Sequence[str]) -> LinearModel:
+        """Fit an MLlib linear estimator to the non-null ``inputs`` and the column ``label``."""
+        assembler = VectorAssembler(inputCols=list(inputs), outputCol="features")
+        fitted = estimator.fit(assembler.transform(examples).select("features", "label"))
+        weights = (round(float(weight), _DECIMALS) for weight in fitted.coefficients)
+        return cls(round(fitted.intercept, _DECIMALS), dict(zip(inputs, weights)))
+
+    def score(self) -> str:
+        """The weighted sum, over a table that has the input columns."""
+        terms = [f"{weight}D * {name}" for name, weight in self.weights.items()]
+        return f"({' + '.join([f'{self.intercept}D', *terms])})"
+
+
+def clamp(value: str, limit: float) -> str:
+    """A value held within ``limit`` of zero, so that a typing slip cannot dominate; 0 for null."""
+    return f"least(greatest(coalesce({value}, 0D), {-limit}D), {limit}D)"

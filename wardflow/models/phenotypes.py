@@ -1,0 +1,67 @@
+"""Grouping stays by their typical vitals with k-means."""
+
+from __future__ import annotations
+
+from pyspark.ml.clustering import KMeans
+from pyspark.ml.functions import array_to_vector
+from pyspark.sql import DataFrame
+
+from wardflow.functions.sql import columns
+from wardflow.operators.baselines import rate_profiles
+from wardflow.session import materialize
+
+_TRAITS = ("median_hr", "median_rr", "fast_share")
+_STAYS_PER_TASK = 50_000
+_DECIMALS = 9
+
+
+def phenotypes(history: DataFrame, groups: int = 4, starts: int = 2, seed: int = 1) -> DataFrame:
+    """Each stay's profile and its ``phenotype``, numbered by rising typical heart rate.
+
+    The traits are standardized, and the best of several seeded ``starts`` is kept.
+    """
+    profiles = materialize(rate_profiles(history))
+    moments = profiles.agg(
+        *columns(
+            stays="count(*)",
+            **{trait: f"array(avg({trait}), stddev_pop({trait}))" for trait in _TRAITS},
+        )
+    ).first()
+    if not moments.stays:
+        return profiles.selectExpr("*", "0 AS phenotype")
+    point = [_standardized(trait, *moments[trait]) for trait in _TRAITS]
+    tasks = 1 + moments.stays // _STAYS_PER_TASK
+    centres = _best_centres(profiles, point, tasks, groups, range(seed, seed + starts))
+    distances = ", ".join(
+        " + ".join(f"pow({value} - {middle}D, 2)" for value, middle in zip(point, centre))
+        for centre in centres
+    )
+    return profiles.selectExpr("*", f"array({distances}) AS distances").selectExpr(
+        "* EXCEPT (distances)",
+        "int(array_position(distances, array_min(distances))) - 1 AS phenotype",
+    )
+
+
+def _standardized(trait: str, mean: float, deviation: float) -> str:
+    mean, deviation = round(mean, _DECIMALS), round(deviation, _DECIMALS)
+    return f"(({trait} - {mean}D) / {deviation}D)" if deviation else "0D"
+
+
+def _best_centres(
+    profiles: DataFrame, point: list[str], tasks: int, groups: int, seeds: range
+) -> list[list[float]]:
+    """Points are laid out by value, so the seeded start does not depend on how they were read."""
+    points = (
+        profiles.groupBy(*columns(point=f"array({', '.join(point)})"))
+        .count()
+        .repartition(tasks, "point")
+        .sortWithinPartitions("point")
+        .select(array_to_vector("point").alias("features"), "count")
+        .persist()
+    )
+    try:
+        models = [KMeans(k=groups, seed=seed, weightCol="count").fit(points) for seed in seeds]
+    finally:
+        points.unpersist()
+    best = min(models, key=lambda model: model.summary.trainingCost)
+    return sorted(centre.round(_DECIMALS).tolist() for centre in best.clusterCenters())

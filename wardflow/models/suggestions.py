@@ -1,0 +1,114 @@
+"""Phrases that signal respiratory distress but that no keyword list catches yet."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from wardflow.functions.keywords import KeywordRule
+from wardflow.functions.sql import columns, let, literal, named_struct
+from wardflow.operators.distress import KEYWORD_RULES
+from wardflow.operators.keyword_audit import NEGATIONS
+from wardflow.operators.sequences import over
+from wardflow.session import materialize
+
+# The flags whose texts are clinicians' own words: diagnoses, complaints, history and notes.
+_FLAGS = ("diagnosis", "symptoms", "history")
+_MAX_WORDS = 3
+
+# A clause is a run of words with only single spaces between them, so each phrase cut from it is
+# a literal substring of the text and works as a keyword just as it is.
+_CLAUSE = r"[\p{L}\p{M}]++(?: [\p{L}\p{M}]++)*+"
+_DENIED = rf"(?<![\p{{L}}\p{{M}}])(?:{'|'.join(NEGATIONS)}) {_CLAUSE}"
+
+# Words that cannot begin or end a phrase.
+_FILLERS = "a an and at by for in of on or the to with x".split()
+_HAS_LOOSE_END = "^(?:{0})(?: |$)| (?:{0})$".format("|".join(_FILLERS))
+
+
+def suggest_keywords(
+    patients: DataFrame,
+    reviews: DataFrame,
+    per_flag: int = 20,
+    min_cases: int = 3,
+    min_score: float = 1.0,
+) -> DataFrame:
+    """Per flag, the best phrases of up to three words among the cases that the flag misses.
+
+    ``score`` is the z-score of the log odds ratio of distress with and without the phrase, on
+    the training cases. The held-out columns play no part in the choice and show whether a phrase
+    holds up. Denied phrases ("no cough") are not counted, and of phrases that occur in exactly
+    the same training cases only the longest is proposed.
+    """
+    cases = materialize(_missed_cases(patients, reviews))
+    counts = {
+        "cases": "count_if(NOT holdout)",
+        "distress_cases": "count_if(NOT holdout AND distress)",
+        "holdout_cases": "count_if(holdout)",
+        "holdout_distress_cases": "count_if(holdout AND distress)",
+    }
+    totals = cases.groupBy("flag").agg(*columns(overall=named_struct(counts)))
+    phrases = (
+        cases.selectExpr("* EXCEPT (text)", f"explode({_phrases('text')}) AS phrase")
+        .groupBy("flag", "phrase")
+        .agg(*columns(**counts, which_cases="bit_xor(IF(holdout, 0, xxhash64(_id)))"))
+        .where(f"cases >= {min_cases} AND NOT phrase RLIKE {literal(_HAS_LOOSE_END)}")
+    )
+    scored = phrases.join(totals, "flag").selectExpr("*", f"{_z_score()} AS score")
+    twins = over(["flag", "which_cases"], "length(phrase) DESC, phrase")
+    ranked = (
+        scored.where(f"score >= {min_score}")
+        .withColumn("twin", F.expr(f"row_number() {twins}"))
+        .where("twin = 1")
+        .withColumn("rank", F.expr(f"row_number() {over(['flag'], 'score DESC, phrase')}"))
+    )
+    return ranked.where(f"rank <= {per_flag}").selectExpr(
+        "flag",
+        "rank",
+        "phrase",
+        "score",
+        *counts,
+        "distress_cases / cases AS distress_share",
+        "overall.distress_cases / overall.cases AS base_share",
+        "try_divide(holdout_distress_cases, holdout_cases) AS holdout_distress_share",
+    )
+
+
+def _missed_cases(patients: DataFrame, reviews: DataFrame) -> DataFrame:
+    """Per decided case and flag that is false for it, the text in which no keyword was found."""
+
+    def missed_text(rule: KeywordRule) -> str:
+        searched = rule.search_text(*rule.texts(patients.schema).values())
+        return let("searched", searched, f"IF({rule.found_in('searched')}, NULL, searched)")
+
+    per_flag = ", ".join(f"{literal(flag)}, {missed_text(KEYWORD_RULES[flag])}" for flag in _FLAGS)
+    texts = patients.selectExpr("_id", f"explode(map({per_flag})) AS (flag, text)")
+    return texts.where("text IS NOT NULL").join(reviews.where("distress IS NOT NULL"), "_id")
+
+
+def _phrases(text: str) -> str:
+    """The distinct phrases of a lower-cased text."""
+    affirmed = f"regexp_replace({text}, {literal(_DENIED)}, '')"
+    clauses = f"array_distinct(regexp_extract_all({affirmed}, {literal(_CLAUSE)}, 0))"
+    from_word = f"""transform(
+        sequence(1, least({_MAX_WORDS}, size(words) - start)),
+        length -> array_join(slice(words, start + 1, length), ' '))"""
+    in_clause = let(
+        "words", "split(clause, ' ')", f"flatten(transform(words, (word, start) -> {from_word}))"
+    )
+    return f"array_distinct(flatten(transform({clauses}, clause -> {in_clause})))"
+
+
+def _z_score() -> str:
+    """Half a case is added to each cell of the two-by-two table, so empty cells stay finite."""
+    both, phrase_only, distress_only, neither = (
+        f"({cell} + 0.5D)"
+        for cell in (
+            "distress_cases",
+            "cases - distress_cases",
+            "overall.distress_cases - distress_cases",
+            "overall.cases - overall.distress_cases - cases + distress_cases",
+        )
+    )
+    error = f"sqrt(1 / {both} + 1 / {phrase_only} + 1 / {distress_only} + 1 / {neither})"
+    return f"ln({both} * {neither} / ({phrase_only} * {distress_only})) / {error}"

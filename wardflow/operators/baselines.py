@@ -1,0 +1,139 @@
+"""Robust statistics of each stay's rates: clipped means and exact medians.
+
+These need all of a stay's values at once. Stays of up to ``max_rows`` rows are handled in one
+step each; longer ones get the same exact result from distributed counts of their values.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame
+
+from wardflow.functions.sql import columns, let, named_struct
+from wardflow.operators.history import with_stay
+from wardflow.operators.joins import join_lookup
+from wardflow.operators.sequences import with_running_total
+from wardflow.operators.summaries import measures
+from wardflow.operators.trends import FAST_RR
+from wardflow.schemas import STAY
+from wardflow.session import materialize
+
+MAX_ROWS_IN_ONE_TASK = 100_000
+
+_SERIES = (*STAY, "measure")
+_REACH = "3 * {deviation} + 1e-6"
+
+
+def clipped_baselines(history: DataFrame, max_rows: int = MAX_ROWS_IN_ONE_TASK) -> DataFrame:
+    """Per stay and measure, the mean and range of the values that survive outlier clipping.
+
+    Values more than three standard deviations from the mean are discarded, again and again,
+    until none is left to discard.
+    """
+    return _by_stay_length(history, max_rows, _clip_in_row, _clip_in_passes)
+
+
+def rate_profiles(history: DataFrame, max_rows: int = MAX_ROWS_IN_ONE_TASK) -> DataFrame:
+    """``median_hr``, ``median_rr`` and ``fast_share`` of each stay that has both rates."""
+    profiles = _by_stay_length(history, max_rows, _profile_in_group, _profile_from_counts)
+    return profiles.where("median_hr IS NOT NULL AND median_rr IS NOT NULL")
+
+
+def _by_stay_length(
+    history: DataFrame,
+    max_rows: int,
+    if_short: Callable[[DataFrame], DataFrame],
+    if_long: Callable[[DataFrame], DataFrame],
+) -> DataFrame:
+    rows = with_stay(history).select(*STAY, "HR", "RR")
+    long_stays = materialize(rows.groupBy(*STAY).count().where(f"count > {max_rows}").drop("count"))
+    if long_stays.isEmpty():
+        return if_short(rows)
+    values = measures(join_lookup(rows, long_stays, STAY, "left_semi"), *STAY)
+    counts = materialize(values.groupBy(*_SERIES, "value").agg(*columns(copies="count(*)")))
+    return if_short(join_lookup(rows, long_stays, STAY, "left_anti")).unionByName(if_long(counts))
+
+
+def _mean_of(term: str, values: str) -> str:
+    return f"(aggregate({values}, 0D, (total, value) -> total + {term}) / size({values}))"
+
+
+def _clip_in_row(rows: DataFrame) -> DataFrame:
+    """Every pass but the last discards a value, so there are at most as many passes as values."""
+    deviation = f"sqrt({_mean_of('(value - mean) * (value - mean)', 'state.kept')})"
+    survivors = "filter(state.kept, value -> abs(value - mean) <= reach)"
+    survivors = let("reach", _REACH.format(deviation=deviation), survivors)
+    survivors = let("mean", _mean_of("value", "state.kept"), survivors)
+    next_state = named_struct({"kept": "rest", "done": "size(rest) = size(state.kept)"})
+    clipped = f"""aggregate(
+        all_values,
+        named_struct('kept', all_values, 'done', false),
+        (state, step) -> IF(state.done, state, {let("rest", survivors, next_state)})).kept"""
+    series = (
+        rows.groupBy(*STAY)
+        .agg(*columns(HR="collect_list(HR)", RR="collect_list(RR)"))
+        .selectExpr(*STAY, "stack(2, 'HR', HR, 'RR', RR) AS (measure, all_values)")
+        .where("size(all_values) > 0")
+    )
+    return series.selectExpr("*", f"{clipped} AS clipped").selectExpr(
+        *_SERIES,
+        "bigint(size(clipped)) AS kept",
+        "bigint(size(all_values) - size(clipped)) AS discarded",
+        f"{_mean_of('value', 'clipped')} AS baseline",
+        "array_min(clipped) AS low",
+        "array_max(clipped) AS high",
+    )
+
+
+def _clip_in_passes(counts: DataFrame) -> DataFrame:
+    """Narrow each series' range of accepted values until a pass discards nothing anywhere."""
+
+    def statistics(values: DataFrame) -> DataFrame:
+        """Sums are taken around the previous ``baseline``, which keeps the variance accurate."""
+        drift = "sum(copies * (value - baseline)) / sum(copies)"
+        squares = "sum(copies * pow(value - baseline, 2)) / sum(copies)"
+        deviation = f"sqrt(greatest({squares} - pow({drift}, 2), 0))"
+        return materialize(
+            values.groupBy(*_SERIES).agg(
+                *columns(
+                    total="coalesce(max(total), sum(copies))",
+                    kept="sum(copies)",
+                    baseline="sum(copies * value) / sum(copies)",
+                    low="min(value)",
+                    high="max(value)",
+                    reach=_REACH.format(deviation=deviation),
+                )
+            )
+        )
+
+    state = statistics(counts.selectExpr("*", "0D AS baseline", "bigint(NULL) AS total"))
+    while not state.where("greatest(baseline - low, high - baseline) > reach").isEmpty():
+        accepted = "value BETWEEN low AND high AND abs(value - baseline) <= reach"
+        state = statistics(join_lookup(counts, state, _SERIES, "inner").where(accepted))
+    return state.selectExpr(*_SERIES, "kept", "total - kept AS discarded", "baseline", "low", "high")
+
+
+def _profile_in_group(rows: DataFrame) -> DataFrame:
+    return rows.groupBy(*STAY).agg(
+        *columns(median_hr="median(HR)", median_rr="median(RR)", fast_share=f"avg(int(RR > {FAST_RR}))")
+    )
+
+
+def _profile_from_counts(counts: DataFrame) -> DataFrame:
+    def median(measure: str) -> str:
+        lower, upper = (
+            f"min(IF(measure = '{measure}' AND 2 * running {reaches} total, value, NULL))"
+            for reaches in (">=", ">")
+        )
+        return f"({lower} + {upper}) / 2"
+
+    breaths = "IF(measure = 'RR', copies, NULL)"
+    ranked = with_running_total(counts, _SERIES, ["value"], weight="copies")
+    return ranked.groupBy(*STAY).agg(
+        *columns(
+            median_hr=median("HR"),
+            median_rr=median("RR"),
+            fast_share=f"sum({breaths} * int(value > {FAST_RR})) / sum({breaths})",
+        )
+    )

@@ -1,0 +1,66 @@
+"""Daily occupancy of the units."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+from wardflow.functions.sql import columns
+from wardflow.functions.values import DAY, period_number
+from wardflow.operators.sequences import over
+from wardflow.operators.vitals import is_reading
+from wardflow.schemas import UNIT
+
+
+def daily_census(patients: DataFrame) -> DataFrame:
+    """Per unit and UTC day: patients present, admitted, discharged and with a verified reading.
+
+    An admitted patient without a discharge date stays until the latest admission in the table.
+    Documents without a start or an end, or that end before they start, are ignored. A document
+    contributes only its arrival, its departure and its charted days, and presence is their
+    running balance, so a long stay costs no more than a short one.
+    """
+    now = patients.selectExpr("max(ICUAdmitDate)").scalar()
+    end = "coalesce(ICUDischargeDate, IF(isCurrentlyAdmitted, now, NULL))"
+    spans = patients.withColumn("now", now).where(f"{end} >= ICUAdmitDate").selectExpr(
+        *UNIT,
+        "vitals",
+        "ICUDischargeDate IS NOT NULL AS is_discharged",
+        f"{period_number('ICUAdmitDate', DAY)} AS first_day",
+        f"{period_number(end, DAY)} AS last_day",
+    )
+    charted_days = f"""filter(
+        array_distinct(transform(vitals, entry ->
+            IF({is_reading("entry")}, {period_number("entry.timestamp", DAY)}, NULL))),
+        day -> day BETWEEN first_day AND last_day)"""
+    events = spans.selectExpr(
+        *UNIT,
+        f"""inline(concat(
+            array(
+                struct(first_day AS day, 'admitted' AS event),
+                struct(last_day AS day, IF(is_discharged, 'discharged', 'still in') AS event)),
+            transform({charted_days}, day -> named_struct('day', day, 'event', 'charted'))))""",
+    )
+    days = events.groupBy(*UNIT, "day").agg(
+        *columns(
+            admissions="count_if(event = 'admitted')",
+            discharges="count_if(event = 'discharged')",
+            monitored="count_if(event = 'charted')",
+            endings="count_if(event IN ('discharged', 'still in'))",
+        )
+    )
+    window = over(UNIT, "day")
+    balances = days.selectExpr(
+        "*",
+        f"sum(admissions - endings) {window} AS overnight",
+        f"lead(day) {window} AS next_event",
+    )
+    covered = "sequence(day, IF(overnight > 0, next_event - 1, day))"
+    return balances.selectExpr("*", f"explode({covered}) AS shown").selectExpr(
+        *UNIT,
+        "date_from_unix_date(int(shown)) AS day",
+        "overnight + IF(shown = day, endings, 0) AS present",
+        *(
+            f"IF(shown = day, {count}, 0) AS {count}"
+            for count in ("admissions", "discharges", "monitored")
+        ),
+    )

@@ -1,0 +1,51 @@
+"""Drawing patients for the experiment and extracting its data."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+from wardflow.functions.sql import columns
+from wardflow.functions.values import hours_between
+from wardflow.operators.distress import FLAG_COLUMNS, with_distress_flags
+from wardflow.operators.history import with_stay
+from wardflow.operators.joins import join_lookup
+from wardflow.operators.patients import admitted, preferred
+from wardflow.operators.sequences import with_running_total
+from wardflow.schemas import READING, STAY
+
+# The leading bits of the random draw cut each hospital into this power of two of even slices.
+_SLICE_BITS = 10
+
+
+def stratified_sample(patients: DataFrame, one_in: int = 5, seed: int = 1) -> DataFrame:
+    """Mark exactly one in ``one_in`` of each hospital's admitted patients, rounded up.
+
+    Patients are ranked by a hash of the seed and their id, so the draw is uniform and does not
+    depend on the order or partitioning of the rows.
+    """
+    drawn = admitted(patients).selectExpr("_id", "hospitalName", f"xxhash64({seed}L, _id) AS draw")
+    ranked = with_running_total(
+        drawn, ["hospitalName"], ["draw", "_id"], slice_by=f"shiftright(draw, {64 - _SLICE_BITS})"
+    )
+    quota = f"(total + {one_in - 1}) div {one_in}"
+    return ranked.selectExpr(
+        "_id",
+        "hospitalName",
+        "total AS stratum_size",
+        f"{quota} AS quota",
+        f"running <= {quota} AS chosen",
+    )
+
+
+def experiment_readings(history: DataFrame, patients: DataFrame) -> DataFrame:
+    """The chosen readings, each with the flags of the document that stands for its stay."""
+    documents = (
+        with_distress_flags(patients)
+        .groupBy(*columns(cpmrn="CPMRN", encounter="encounters"))
+        .agg(*columns(document=preferred(*FLAG_COLUMNS)))
+        .select(*STAY, *(f"document.{name}" for name in ("_id", *FLAG_COLUMNS)))
+    )
+    chosen = with_stay(history).where("isChosenForExperiment").selectExpr(
+        *READING, f"{hours_between('admissionTime', 'vitalTimestamp')} AS hours_since_admission"
+    )
+    return join_lookup(chosen, documents, STAY)

@@ -1,0 +1,94 @@
+"""Summaries of the distress flags. Flags are computed in the scan; only booleans are shuffled."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from wardflow.functions.sql import columns, literal, named_struct
+from wardflow.operators.distress import FLAG_COLUMNS, FLAG_COUNT, FLAGS, with_distress_flags
+from wardflow.operators.patients import admitted
+from wardflow.operators.sequences import over
+from wardflow.schemas import UNIT
+
+_VERIFIED_RR = "filter(vitals, entry -> entry.isVerified AND entry.daysRR IS NOT NULL)"
+
+
+def prevalence(patients: DataFrame) -> DataFrame:
+    """Admitted patients with each flag by unit, by hospital and, always, for the whole network."""
+    conditions = {
+        "patients": "true",
+        **{f"with_{flag}": column for flag, column in FLAGS.items()},
+        "with_any": " OR ".join(FLAG_COLUMNS),
+    }
+    units = with_distress_flags(admitted(patients)).groupBy(*UNIT).agg(
+        *columns(**{name: f"count_if({condition})" for name, condition in conditions.items()})
+    )
+    levels = units.selectExpr(
+        """inline(array(
+            struct('unit' AS level, hospitalName, unitName),
+            struct('hospital' AS level, hospitalName, NULL AS unitName),
+            struct('network' AS level, NULL AS hospitalName, NULL AS unitName)))""",
+        *conditions,
+    )
+    network = patients.sparkSession.sql("SELECT 'network' AS level")
+    return (
+        levels.unionByName(network, allowMissingColumns=True)
+        .groupBy("level", *UNIT)
+        .agg(*columns(**{name: f"coalesce(sum({name}), 0)" for name in conditions}))
+    )
+
+
+def combinations(patients: DataFrame) -> DataFrame:
+    """Each combination of flags that occurs, with the mean of its patients' mean verified RR."""
+    rates = with_distress_flags(patients).selectExpr(*FLAG_COLUMNS, f"{_VERIFIED_RR}.daysRR AS rates")
+    mean = "try_divide(aggregate(rates, 0D, (total, rate) -> total + rate), size(rates))"
+    return (
+        rates.selectExpr(*FLAG_COLUMNS, f"{mean} AS rr")
+        .groupBy(*FLAG_COLUMNS)
+        .agg(*columns(patients="count(*)", measured_patients="count(rr)", mean_rr="avg(rr)"))
+    )
+
+
+def accuracy(patients: DataFrame, reviews: DataFrame) -> DataFrame:
+    """Each flag's confusion counts, sensitivity and specificity against the decided cases."""
+    flags = with_distress_flags(patients).select("_id", *FLAG_COLUMNS)
+    cases = flags.join(reviews.where("distress IS NOT NULL"), "_id")
+    per_flag = ", ".join(
+        named_struct(
+            {
+                "flag": literal(flag),
+                "true_positives": f"count_if({column} AND distress)",
+                "false_positives": f"count_if({column} AND NOT distress)",
+                "false_negatives": f"count_if(NOT {column} AND distress)",
+                "true_negatives": f"count_if(NOT {column} AND NOT distress)",
+            }
+        )
+        for flag, column in FLAGS.items()
+    )
+    return (
+        cases.agg(*columns(counts=f"array({per_flag})"))
+        .select(F.inline("counts"))
+        .selectExpr(
+            "*",
+            "try_divide(true_positives, true_positives + false_negatives) AS sensitivity",
+            "try_divide(true_negatives, true_negatives + false_positives) AS specificity",
+        )
+    )
+
+
+def watchlist(patients: DataFrame, per_unit: int = 3) -> DataFrame:
+    """Each unit's flagged admitted patients with the most flags, then the fastest latest RR.
+
+    Every task sends only its own top rows of a unit to the shuffle.
+    """
+    dated = f"filter({_VERIFIED_RR}, entry -> entry.timestamp IS NOT NULL)"
+    latest = f"array_max(transform({dated}, entry -> struct(entry.timestamp, entry.daysRR AS rr)))"
+    scored = with_distress_flags(admitted(patients).dropna(subset=list(UNIT))).selectExpr(
+        *UNIT, "_id", "bedNo", f"{FLAG_COUNT} AS flag_count", f"{latest}.rr AS latest_rr"
+    )
+    order = "flag_count DESC, latest_rr DESC NULLS LAST, _id"
+    ranked = scored.selectExpr(
+        *UNIT, f"row_number() {over(UNIT, order)} AS place", "_id", "bedNo", "flag_count", "latest_rr"
+    )
+    return ranked.where(f"place <= {per_unit} AND flag_count > 0")

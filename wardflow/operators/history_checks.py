@@ -1,0 +1,150 @@
+"""Read-only reports on the vitals history and on what the next run would do to it."""
+
+from __future__ import annotations
+
+from functools import reduce
+
+from pyspark.sql import DataFrame
+
+from wardflow.functions.sql import columns
+from wardflow.operators.history import (
+    HAS_STAY,
+    LATEST_FLAG,
+    admitted_stays,
+    unseen_readings,
+    with_stay,
+)
+from wardflow.operators.joins import join_lookup
+from wardflow.operators.patients import admitted
+from wardflow.operators.vitals import DOCUMENT_STAY, is_reading, vitals_snapshot
+from wardflow.schemas import READING, STAY
+
+
+def _tally_by_stay(*tallies: DataFrame) -> DataFrame:
+    """Sum count columns per stay over several tables: one pre-aggregated shuffle, no join."""
+    stacked = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), tallies)
+    sums = {name: f"coalesce(sum({name}), 0)" for name in stacked.columns if name not in STAY}
+    return stacked.groupBy(*STAY).agg(*columns(**sums))
+
+
+def _history_tally(history: DataFrame) -> DataFrame:
+    return history.selectExpr(*STAY, "1 AS history_rows", "int(isDischarged) AS discharged_rows")
+
+
+def _snapshot_tally(patients: DataFrame) -> DataFrame:
+    readings = f"array_size(filter(vitals, entry -> {is_reading('entry')}))"
+    return admitted(patients).selectExpr(
+        *DOCUMENT_STAY, "1 AS admitted_documents", f"{readings} AS snapshot_rows"
+    )
+
+
+def stay_status(history: DataFrame, patients: DataFrame) -> DataFrame:
+    """Each stay as new, continuing or departed, with the rows that a run would mark."""
+    stays = with_stay(_tally_by_stay(_history_tally(history), _snapshot_tally(patients)))
+    return stays.where("history_rows + snapshot_rows > 0").selectExpr(
+        *STAY,
+        """CASE
+            WHEN snapshot_rows = 0 THEN 'departed'
+            WHEN history_rows = 0 THEN 'new'
+            ELSE 'continuing'
+        END AS status""",
+        "history_rows",
+        "snapshot_rows",
+        "IF(snapshot_rows = 0, history_rows - discharged_rows, 0) AS rows_to_mark",
+    )
+
+
+def false_discharges(history: DataFrame, patients: DataFrame) -> DataFrame:
+    """Admitted stays that the history counts, or is about to count, as discharged.
+
+    ``no_readings``: the stay has no verified reading left, so the next run would discharge it.
+    ``returned``: it was missing from an earlier run, and its old rows stay marked.
+    """
+    stays = with_stay(_tally_by_stay(_history_tally(history), _snapshot_tally(patients)))
+    suspect = stays.where(
+        "admitted_documents > 0 AND history_rows > 0 AND (snapshot_rows = 0 OR discharged_rows > 0)"
+    )
+    return suspect.selectExpr(
+        *STAY,
+        "IF(snapshot_rows = 0, 'no_readings', 'returned') AS reason",
+        "admitted_documents",
+        "history_rows",
+        "discharged_rows",
+    )
+
+
+def refresh_preview(history: DataFrame, patients: DataFrame) -> DataFrame:
+    """One row with the counts of the next run, without writing anything."""
+    added = unseen_readings(with_stay(vitals_snapshot(patients)), with_stay(history))
+    stays = _tally_by_stay(
+        _history_tally(history),
+        _snapshot_tally(patients),
+        added.selectExpr(*STAY, "1 AS rows_added"),
+    )
+    to_mark = f"IF({HAS_STAY} AND snapshot_rows = 0, history_rows - discharged_rows, 0)"
+    if_anyone_is_admitted = "IF(sum(admitted_documents) > 0, {}, 0)".format
+    totals = {
+        "patients_read": "sum(admitted_documents)",
+        "snapshot_rows": "sum(snapshot_rows)",
+        "history_rows": "sum(history_rows)",
+        "keyless_rows": f"sum(IF({HAS_STAY}, 0, history_rows + snapshot_rows))",
+        "rows_added": "sum(rows_added)",
+        "rows_discharged": if_anyone_is_admitted(f"sum({to_mark})"),
+        "stays_discharged": if_anyone_is_admitted(f"count_if({to_mark} > 0)"),
+        "total_rows": f"sum(IF({HAS_STAY}, history_rows + rows_added, 0))",
+    }
+    return stays.agg(*columns(**{name: f"coalesce({total}, 0)" for name, total in totals.items()}))
+
+
+def stale_readings(history: DataFrame, patients: DataFrame) -> DataFrame:
+    """Stored rows of admitted stays that the source no longer has; a merge never retracts them.
+
+    A row is ``corrected`` if the source has another reading at its time, else ``withdrawn``.
+    """
+    snapshot = with_stay(vitals_snapshot(patients))
+    current = join_lookup(history.select(*READING), admitted_stays(patients), STAY, "left_semi")
+    moment = (*STAY, "vitalTimestamp")
+    charted = snapshot.select(*moment).distinct().selectExpr("*", "true AS charted")
+    stale = join_lookup(unseen_readings(current, snapshot), charted, moment)
+    return stale.selectExpr(*READING, "IF(charted, 'corrected', 'withdrawn') AS reason")
+
+
+def experiment_flags(history: DataFrame) -> DataFrame:
+    """Per stay, whether it is in the experiment now, whether it ever was, and since when."""
+    return with_stay(history).groupBy(*STAY).agg(
+        *columns(
+            last_time="max(vitalTimestamp)",
+            isChosenForExperiment=LATEST_FLAG,
+            ever_chosen="bool_or(isChosenForExperiment IS TRUE)",
+            first_chosen_time="min(IF(isChosenForExperiment, vitalTimestamp, NULL))",
+        )
+    )
+
+
+def quality_report(history: DataFrame) -> DataFrame:
+    """Per hospital, the rows that are keyless, undated, early, unflagged, repeated or in conflict.
+
+    Counts are rolled up from readings to moments to hospitals, each step pre-aggregated.
+    """
+    faults = {
+        "readings": "true",
+        "keyless": f"NOT {HAS_STAY}",
+        "undated": "vitalTimestamp IS NULL",
+        "before_admission": "vitalTimestamp < admissionTime",
+        "blank_flags": "isChosenForExperiment IS NULL OR isDischarged IS NULL",
+    }
+    sums = {name: f"sum({name})" for name in faults}
+    readings = history.groupBy("hospitalName", *READING).agg(
+        *columns(**{name: f"count_if({condition})" for name, condition in faults.items()})
+    )
+    moments = readings.groupBy("hospitalName", *STAY, "vitalTimestamp").agg(
+        *columns(**sums, rate_pairs="count(*)")
+    )
+    comparable = "keyless + undated = 0"
+    return moments.groupBy("hospitalName").agg(
+        *columns(
+            **sums,
+            repeats=f"sum(IF({comparable}, readings - rate_pairs, 0))",
+            conflicting_times=f"count_if({comparable} AND rate_pairs > 1)",
+        )
+    )

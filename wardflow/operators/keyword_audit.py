@@ -1,0 +1,160 @@
+"""What the keyword lists find, what they find by accident, and what they miss."""
+
+from __future__ import annotations
+
+from collections.abc import Mapping
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from wardflow.functions.keywords import KeywordRule
+from wardflow.functions.sql import columns, let, literal, literals, named_struct
+from wardflow.operators.distress import KEYWORD_RULES, SEARCHED_ORDERS
+from wardflow.schemas import ORDER_STATUSES
+
+Rules = Mapping[str, KeywordRule]
+
+# Words that deny what directly follows them.
+NEGATIONS = ("no", "not", "denies", "without")
+_NEGATION = f"(?<![a-z])(?:{'|'.join(NEGATIONS)}) "
+
+_NEAR_MISS_MIN_LETTERS = 6
+_NEAR_MISS_MAX_EDITS = 2
+
+
+def _terms_of_flag(terms: Mapping[str, list[str]]) -> str:
+    """The list of keywords that belongs to the row's ``flag``."""
+    entries = ", ".join(
+        f"{literal(flag)}, cast(array({literals(words)}) AS array<string>)"
+        for flag, words in terms.items()
+    )
+    return f"map({entries})[flag]"
+
+
+def _found_terms(rules: Rules, lowered: str) -> str:
+    terms = _terms_of_flag({flag: rule.terms for flag, rule in rules.items()})
+    return f"filter({terms}, term -> contains({lowered}, term))"
+
+
+def _searched_texts(patients: DataFrame, rules: Rules) -> DataFrame:
+    """Per patient and flag, all that the flag searches as one ``text``, and the terms ``found``."""
+    per_flag = ", ".join(
+        named_struct(
+            {"flag": literal(flag), "text": rule.search_text(*rule.texts(patients.schema).values())}
+        )
+        for flag, rule in rules.items()
+    )
+    texts = patients.selectExpr(f"inline(array({per_flag}))")
+    return texts.selectExpr("*", f"{_found_terms(rules, 'text')} AS found")
+
+
+def keyword_evidence(patients: DataFrame, rules: Rules = KEYWORD_RULES) -> DataFrame:
+    """Per patient, flag, keyword and field: how many texts contain it, and the first of them."""
+    per_field = ", ".join(
+        named_struct(
+            {"flag": literal(flag), "field": literal(target.partition("[")[0]), "texts": texts}
+        )
+        for flag, rule in rules.items()
+        for target, texts in rule.texts(patients.schema).items()
+    )
+    fields = patients.selectExpr(
+        "_id", f"inline(filter(array({per_field}), searched -> size(searched.texts) > 0))"
+    )
+    candidates = let("joined", "lower(array_join(texts, ' '))", _found_terms(rules, "joined"))
+    containing = "filter(texts, text -> contains(lower(text), keyword))"
+    found = f"transform({candidates}, keyword -> struct(keyword, {containing} AS containing))"
+    evidence = fields.selectExpr("_id", "flag", "field", f"inline({found})")
+    return evidence.where("size(containing) > 0").selectExpr(
+        "_id", "flag", "keyword", "field", "size(containing) AS hits", "containing[0] AS first_text"
+    )
+
+
+def match_audit(patients: DataFrame, rules: Rules = KEYWORD_RULES) -> DataFrame:
+    """Per keyword, the patients in whom it occurs: inside a word, negated, plainly, or alone."""
+
+    def occurs(before: str, after: str = "") -> str:
+        return f"text RLIKE concat({literal(before)}, pattern, {literal(after)})"
+
+    escaped = r"regexp_replace(keyword, r'\p{Punct}', r'\\$0')"
+    hits = (
+        _searched_texts(patients, rules)
+        .selectExpr("flag", "text", "size(found) = 1 AS sole", "explode(found) AS keyword")
+        .selectExpr("*", f"{escaped} AS pattern")
+    )
+    kinds = {
+        "patients": "true",
+        "embedded_patients": f"{occurs('[a-z]')} OR {occurs('', '[a-z]')}",
+        "negated_patients": occurs(_NEGATION),
+        "plain_patients": occurs(f"(?<![a-z])(?<!{_NEGATION})", "(?![a-z])"),
+        "sole_patients": "sole",
+    }
+    shipped = ", ".join(
+        f"({literals((flag, term))})" for flag, rule in rules.items() for term in rule.terms
+    )
+    every_keyword = patients.sparkSession.range(0, 1, numPartitions=1).selectExpr(
+        f"inline(array({shipped})) AS (flag, keyword)"
+    )
+    return (
+        hits.select("flag", "keyword", *columns(**kinds))
+        .unionByName(every_keyword, allowMissingColumns=True)
+        .groupBy("flag", "keyword")
+        .agg(*columns(**{kind: f"count_if({kind})" for kind in kinds}))
+    )
+
+
+def near_misses(patients: DataFrame, rules: Rules = KEYWORD_RULES) -> DataFrame:
+    """Words that are one or two edits from a one-word keyword without containing it.
+
+    Words are counted first, so each distinct word is compared with its flag's keywords once.
+    """
+    words = _searched_texts(patients, rules).selectExpr(
+        "flag",
+        "size(found) = 0 AS unflagged",
+        r"explode(array_distinct(regexp_extract_all(text, r'\p{L}+', 0))) AS word",
+    )
+    vocabulary = (
+        words.where(f"length(word) >= {_NEAR_MISS_MIN_LETTERS - _NEAR_MISS_MAX_EDITS}")
+        .groupBy("flag", "word")
+        .agg(*columns(patients="count(*)", unflagged_patients="count_if(unflagged)"))
+    )
+    single_words = {
+        flag: [term for term in rule.terms if term.isalpha() and len(term) >= _NEAR_MISS_MIN_LETTERS]
+        for flag, rule in rules.items()
+    }
+    compared = vocabulary.selectExpr("*", f"explode({_terms_of_flag(single_words)}) AS keyword")
+    return compared.selectExpr(
+        "flag",
+        "keyword",
+        "word",
+        f"levenshtein(word, keyword, {_NEAR_MISS_MAX_EDITS}) AS distance",
+        "patients",
+        "unflagged_patients",
+    ).where("distance > 0 AND NOT contains(word, keyword)")
+
+
+def order_texts(patients: DataFrame, *carried: str) -> DataFrame:
+    """One row per searched order: ``status``, ``kind``, ``position`` from 1 and ``order_text``."""
+    lists = ", ".join(
+        f"struct({literal(status)}, {literal(kind)}, orders.{status}.{kind}.{field} AS texts)"
+        for status in ORDER_STATUSES
+        for kind, field in SEARCHED_ORDERS.items()
+    )
+    per_list = patients.selectExpr(*carried, f"inline(array({lists})) AS (status, kind, texts)")
+    return per_list.selectExpr("*", "posexplode(texts) AS (index, order_text)").selectExpr(
+        *carried, "status", "kind", "index + 1 AS position", "order_text"
+    )
+
+
+def frequent_order_texts(patients: DataFrame, min_share: float = 0.005) -> DataFrame:
+    """Order texts that make up at least ``min_share`` of all, and whether a keyword catches them.
+
+    Texts are lower-cased and trimmed. Counts are exact.
+    """
+    texts = order_texts(patients).where("trim(order_text) != ''")
+    counts = texts.groupBy(*columns(order_text="lower(trim(order_text))")).agg(
+        *columns(occurrences="count(*)")
+    )
+    threshold = texts.selectExpr(f"count(*) * {min_share}").scalar()
+    return counts.where(F.col("occurrences") >= threshold).selectExpr(
+        "*", f"{KEYWORD_RULES['orders'].found_in('order_text')} AS matches_keyword"
+    )

@@ -1,0 +1,203 @@
+"""Tables built from the lab reports nested in patient documents."""
+
+from __future__ import annotations
+
+from datetime import timedelta
+
+from pyspark.sql import DataFrame
+
+from wardflow.functions.labs import (
+    LabRule,
+    ReportRule,
+    attribute,
+    lab_number,
+    latest_index,
+    report_times,
+)
+from wardflow.functions.sql import columns, let, literals, named_struct
+from wardflow.functions.values import HOUR, decimal_number, iso_time
+from wardflow.operators.distress import ABG, FLAGS, KETONES, RBS
+from wardflow.operators.trends import RATE_SUMS, TIME, points, with_trailing_rates
+from wardflow.operators.vitals import DOCUMENT_STAY, is_reading
+
+# The ways in which a urine report says that there are no ketones.
+_NEGATIVE_RESULTS = ("negative", "nil", "0")
+
+
+def lab_reports(patients: DataFrame, *carried: str) -> DataFrame:
+    """One row per non-null report, with its place in the list (from 1) and its time."""
+    reports = patients.selectExpr("_id", *carried, "posexplode(documents) AS (index, report)")
+    return reports.where("report IS NOT NULL").selectExpr(
+        "* EXCEPT (index)",
+        "index + 1 AS report_position",
+        f"{iso_time('report.reportedAt')} AS reported_at",
+    )
+
+
+def lab_results(patients: DataFrame) -> DataFrame:
+    """One row per attribute of each report. ``value`` is null unless it is decimal text."""
+    results = lab_reports(patients).selectExpr(
+        "* EXCEPT (report)", "report.label", "explode(report.attributes) AS (analyte, result)"
+    )
+    return results.selectExpr(
+        "_id",
+        "report_position",
+        "label",
+        "reported_at",
+        "analyte",
+        f"{decimal_number('result.value')} AS value",
+        "result.unit",
+    )
+
+
+def label_coverage(patients: DataFrame) -> DataFrame:
+    """Results per exact spelling of label and analyte, to show what exact rules miss."""
+    per_patient = lab_results(patients).groupBy("label", "analyte", "_id").agg(
+        *columns(
+            results="count(*)",
+            numbers="count(value)",
+            dated="count(reported_at)",
+            low="min(value)",
+            high="max(value)",
+        )
+    )
+    return per_patient.groupBy("label", "analyte").agg(
+        *columns(
+            results="sum(results)",
+            patients="count(*)",
+            numeric_results="sum(numbers)",
+            undated_results="sum(results - dated)",
+            min_value="min(low)",
+            max_value="max(high)",
+        )
+    )
+
+
+def latest_reports(patients: DataFrame) -> DataFrame:
+    """Each patient's latest report of every label, chosen as the flags do, without a shuffle."""
+    listed = patients.selectExpr(
+        "_id",
+        "documents.label AS labels",
+        "documents.reportedAt AS written_times",
+        f"{report_times('documents')} AS all_times",
+    )
+    places = "filter(sequence(0, size(labels) - 1), place -> labels[place] = label)"
+    chosen = named_struct(
+        {
+            "label": "label",
+            "report_position": "chosen + 1",
+            "reportedAt": "written_times[chosen]",
+            "reports": "size(places)",
+            "has_unreadable_time": "exists(times, time -> time IS NULL)",
+        }
+    )
+    chosen = let("chosen", f"places[{latest_index('times')}]", chosen)
+    chosen = let("times", "transform(places, place -> all_times[place])", chosen)
+    chosen = let("places", places, chosen)
+    labels = "array_distinct(array_compact(labels))"
+    return listed.selectExpr("_id", f"inline(transform({labels}, label -> {chosen}))")
+
+
+def explain_lab_rule(patients: DataFrame, rule: LabRule, flag: str) -> DataFrame:
+    """Per patient, the values that a rule tests in the latest report, and its outcome."""
+    values = {limit.analyte: lab_number("report", limit.analyte) for limit in rule.limits}
+    latest = patients.selectExpr("_id", f"{rule.latest_report()} AS report")
+    return latest.select("_id", *columns(**values, **{flag: rule.holds("report")}))
+
+
+def urine_ketones(patients: DataFrame) -> DataFrame:
+    """The ketone test on the latest urine report, and whether its result reads as negative."""
+    text = f"{attribute('report', KETONES.analyte)}.value"
+    return patients.selectExpr("_id", f"{KETONES.latest_report()} AS report").select(
+        "_id",
+        *columns(
+            has_ketones=KETONES.holds("report"),
+            ketone_text=text,
+            reads_negative=f"(lower(trim({text})) IN ({literals(_NEGATIVE_RESULTS)})) IS TRUE",
+        ),
+    )
+
+
+def flags_at_readings(patients: DataFrame) -> DataFrame:
+    """Every dated reading with the lab flags as they stood at its time.
+
+    Readings and reports of a patient share a row, so this as-of join needs no shuffle: each rule's
+    outcomes are sorted by time once, and each reading finds its own by binary search.
+    """
+    timelines = patients.select(
+        "_id",
+        "vitals",
+        *columns(abg=_timeline(ABG), rbs=_timeline(RBS), urine=_timeline(KETONES)),
+    )
+    time = "entry.timestamp"
+    reading = named_struct(
+        {
+            "entry_position": "index + 1",
+            "vitalTimestamp": time,
+            "HR": "entry.daysHR",
+            "RR": "entry.daysRR",
+            FLAGS["abg"]: _outcome_at("abg", time),
+            FLAGS["rbs"]: "high_sugar",
+            FLAGS["ketosis"]: f"high_sugar AND {_outcome_at('urine', time)}",
+        }
+    )
+    readings = f"""array_compact(transform(vitals, (entry, index) -> IF(
+        {is_reading("entry")} AND {time} IS NOT NULL,
+        {let("high_sugar", _outcome_at("rbs", time), reading)},
+        NULL)))"""
+    return timelines.selectExpr("_id", f"inline({readings})")
+
+
+def _timeline(rule: ReportRule) -> str:
+    """A rule's outcome for each dated report, by time; of equal times the first listed is last."""
+    outcome = named_struct(
+        {
+            "time": iso_time("report.reportedAt"),
+            "precedence": "-index",
+            "holds": rule.holds("report"),
+        }
+    )
+    outcomes = f"""transform(documents, (report, index) ->
+        IF({rule.applies_to("report")}, {outcome}, NULL))"""
+    return f"sort_array(filter({outcomes}, outcome -> outcome.time IS NOT NULL))"
+
+
+def _outcome_at(timeline: str, time: str) -> str:
+    """The last outcome of a timeline at or before a time; false if there is none."""
+    jump = "found + shiftleft(1, power)"
+    index = f"""aggregate(sequence(int(log2(size({timeline}) + 1)), 0), -1, (found, power) ->
+        IF(get({timeline}, {jump}).time <= {time}, {jump}, found))"""
+    return f"(size({timeline}) > 0 AND get({timeline}, {index}).holds) IS TRUE"
+
+
+def vitals_before_reports(
+    patients: DataFrame, history: DataFrame, rule: ReportRule = ABG, span: timedelta = 6 * HOUR
+) -> DataFrame:
+    """Each dated report of a rule's label beside the stay's stored rates in the ``span`` before.
+
+    Reports are sorted in among the readings and take their totals from running sums, so a stay
+    with many of both never forms their pairs.
+    """
+    reports = (
+        lab_reports(patients, *DOCUMENT_STAY)
+        .where(f"{rule.applies_to('report')} AND reported_at IS NOT NULL")
+        .selectExpr(
+            "* EXCEPT (report, reported_at)",
+            f"reported_at AS {TIME}",
+            f"{rule.holds('report')} AS abnormal",
+        )
+    )
+    timeline = points(history, **RATE_SUMS).unionByName(reports, allowMissingColumns=True)
+    return (
+        with_trailing_rates(timeline, span)
+        .where("report_position IS NOT NULL")
+        .selectExpr(
+            "_id",
+            "report_position",
+            f"{TIME} AS reported_at",
+            "abnormal",
+            "trailing_readings AS readings",
+            "trailing_hr AS mean_hr",
+            "trailing_rr AS mean_rr",
+        )
+    )

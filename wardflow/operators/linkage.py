@@ -1,0 +1,81 @@
+"""Linking the documents of one person across readmissions."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+from wardflow.functions.sql import columns, literal
+from wardflow.operators.joins import join_lookup
+from wardflow.operators.sequences import with_running_total
+from wardflow.session import materialize
+
+# The network record number that many patients share until they are registered.
+PLACEHOLDER_CPMRN = "CP-UNREGISTERED"
+
+
+def link_records(patients: DataFrame) -> DataFrame:
+    """Each document's ``person_id``, that person's number of documents, and its ``visit_no``.
+
+    Documents are linked by a network record number, or by a record number of one hospital, in
+    chains of any length. A person is named by their lowest ``_id``.
+    """
+    people = connected_components(_links(patients))
+    visits = patients.join(people.withColumnRenamed("node", "_id"), "_id", "left").selectExpr(
+        "_id", "coalesce(root, _id) AS person_id", "ICUAdmitDate"
+    )
+    order = ["ICUAdmitDate IS NULL", "ICUAdmitDate", "_id"]
+    return with_running_total(visits, ["person_id"], order).selectExpr(
+        "_id", "person_id", "total AS documents", "running AS visit_no"
+    )
+
+
+def _links(patients: DataFrame) -> DataFrame:
+    """An edge from each document to the lowest one with the same number: n - 1 edges, not n²."""
+    numbers = patients.selectExpr(
+        "_id",
+        f"""stack(2,
+            '', nullif(CPMRN, {literal(PLACEHOLDER_CPMRN)}),
+            nullif(hospitalName, ''), MRN
+        ) AS (issuer, number)""",
+    ).where("issuer IS NOT NULL AND number != ''")
+    shared = (
+        numbers.groupBy("issuer", "number")
+        .agg(*columns(root="min(_id)", holders="count(*)"))
+        .where("holders > 1")
+    )
+    linked = join_lookup(numbers, shared, ["issuer", "number"], "inner")
+    return linked.where("_id != root").selectExpr("_id AS node", "root")
+
+
+def connected_components(edges: DataFrame) -> DataFrame:
+    """Point every ``node`` that is not the lowest of its component at that lowest, its ``root``.
+
+    ``edges`` lead from a node to a lower one. This is the alternating large-star and small-star
+    method of Kiveris et al., "Connected Components in MapReduce and Beyond" (2014): it needs a
+    polylogarithmic number of passes and never gathers a node's neighbours.
+    """
+    edges = materialize(edges.distinct())
+    while not _only_stars(edges):
+        edges = materialize(_small_star(_large_star(edges)).distinct())
+    return edges
+
+
+def _lowest_neighbours(edges: DataFrame) -> DataFrame:
+    return edges.groupBy("node").agg(*columns(lowest="min(root)"))
+
+
+def _large_star(edges: DataFrame) -> DataFrame:
+    onward = _lowest_neighbours(edges).withColumnRenamed("node", "root")
+    return join_lookup(edges, onward, ["root"]).selectExpr("node", "coalesce(lowest, root) AS root")
+
+
+def _small_star(edges: DataFrame) -> DataFrame:
+    joined = join_lookup(edges, _lowest_neighbours(edges), ["node"], "inner")
+    return joined.selectExpr("IF(root = lowest, node, root) AS node", "lowest AS root")
+
+
+def _only_stars(edges: DataFrame) -> bool:
+    """Whether every node that points somewhere does so once and is not pointed at."""
+    ends = edges.selectExpr("stack(2, node, true, root, false) AS (node, points)")
+    degrees = ends.groupBy("node").agg(*columns(unsettled="bool_or(points) AND count(*) > 1"))
+    return degrees.where("unsettled").isEmpty()

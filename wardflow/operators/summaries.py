@@ -1,0 +1,76 @@
+"""Exact and estimated summaries of the vitals history."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+from wardflow.functions.sql import columns
+from wardflow.functions.values import utc_day
+from wardflow.operators.history import with_stay
+from wardflow.operators.trends import dated
+from wardflow.schemas import READING, STAY
+
+# Sketches of 2^16 registers have a standard error of 0.4% and take at most 64 KB per day.
+_SKETCH_BITS = 16
+
+
+def measures(history: DataFrame, *carried: str) -> DataFrame:
+    """One row per non-null rate: the ``carried`` columns, ``measure`` (HR or RR) and ``value``."""
+    long = history.selectExpr(*carried, "stack(2, 'HR', HR, 'RR', RR) AS (measure, value)")
+    return long.where("value IS NOT NULL")
+
+
+def stay_summary(history: DataFrame) -> DataFrame:
+    """Per stay, the span, range and mean of its distinct readings, and whether it is still open."""
+    readings = with_stay(history).groupBy(*READING).agg(
+        *columns(is_open="bool_or(isDischarged IS NOT TRUE)")
+    )
+    statistics = {
+        f"{name}_{rate.lower()}": f"{function}({rate})"
+        for rate in ("HR", "RR")
+        for name, function in (("min", "min"), ("mean", "avg"), ("max", "max"))
+    }
+    return readings.groupBy(*STAY).agg(
+        *columns(
+            readings="count(*)",
+            first_time="min(vitalTimestamp)",
+            last_time="max(vitalTimestamp)",
+            **statistics,
+            is_open="bool_or(is_open)",
+        )
+    )
+
+
+def rate_percentiles(history: DataFrame, rank_error: float = 0.001) -> DataFrame:
+    """Each hospital's 5th, 50th and 95th percentile of both rates, from mergeable sketches."""
+    estimate = f"approx_percentile(value, array(0.05, 0.5, 0.95), {round(1 / rank_error)})"
+    groups = measures(history, "hospitalName").groupBy("hospitalName", "measure")
+    return groups.agg(*columns(readings="count(*)", found=estimate)).selectExpr(
+        "* EXCEPT (found)", "found[0] AS p05", "found[1] AS p50", "found[2] AS p95"
+    )
+
+
+def monitored_stays(history: DataFrame) -> DataFrame:
+    """Estimated distinct stays with a reading on each UTC day and in the week that ends with it.
+
+    The history is read once into one sketch per day; weeks are unions of those sketches.
+    """
+    days = dated(history).groupBy(*columns(charted=utc_day("vitalTimestamp"))).agg(
+        *columns(
+            readings="count(*)",
+            sketch=f"hll_sketch_agg(xxhash64(cpmrn, encounter), {_SKETCH_BITS})",
+        )
+    )
+    weeks = days.selectExpr("*", "explode(sequence(0, 6)) AS age")
+    return (
+        weeks.groupBy(*columns(day="date_add(charted, age)"))
+        .agg(
+            *columns(
+                readings="max(IF(age = 0, readings, NULL))",
+                stays="max(IF(age = 0, hll_sketch_estimate(sketch), NULL))",
+                week="hll_sketch_estimate(hll_union_agg(sketch))",
+            )
+        )
+        .where("readings IS NOT NULL")
+        .selectExpr("* EXCEPT (week)", "greatest(stays, week) AS stays_7d")
+    )

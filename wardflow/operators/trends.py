@@ -1,0 +1,185 @@
+"""Time series per stay over the vitals history.
+
+Rows are first reduced to one per stay and time, or hour, so repeats never reach a window.
+"""
+
+from __future__ import annotations
+
+from datetime import timedelta
+
+from pyspark.sql import DataFrame
+
+from wardflow.functions.sql import columns
+from wardflow.functions.values import (
+    DAY,
+    HOUR,
+    hours_between,
+    micros,
+    micros_between,
+    period_number,
+    period_start,
+)
+from wardflow.operators.history import with_stay
+from wardflow.operators.sequences import over, with_lags, with_trailing_sums
+from wardflow.schemas import BED, STAY
+
+TIME = "vitalTimestamp"
+
+# Breaths per minute above which breathing counts as fast.
+FAST_RR = 24
+
+# Aggregates that can be added up over any stretch of time to give its count and mean rates.
+RATE_SUMS = {
+    "readings": "count(*)",
+    "hr_sum": "sum(HR)",
+    "hr_count": "count(HR)",
+    "rr_sum": "sum(RR)",
+    "rr_count": "count(RR)",
+}
+
+
+def dated(history: DataFrame) -> DataFrame:
+    """The rows that have a stay and a time."""
+    return with_stay(history).where(f"{TIME} IS NOT NULL")
+
+
+def points(history: DataFrame, **aggregates: str) -> DataFrame:
+    """One row per stay and distinct time."""
+    return dated(history).groupBy(*STAY, TIME).agg(*columns(**aggregates))
+
+
+def with_trailing_rates(rows: DataFrame, span: timedelta) -> DataFrame:
+    """Add ``trailing_readings``, ``trailing_hr`` and ``trailing_rr`` from :data:`RATE_SUMS`."""
+    totals = {f"_{name}": name for name in RATE_SUMS}
+    return with_trailing_sums(rows, STAY, TIME, span, totals).selectExpr(
+        f"* EXCEPT ({', '.join(totals)})",
+        "_readings AS trailing_readings",
+        "try_divide(_hr_sum, _hr_count) AS trailing_hr",
+        "try_divide(_rr_sum, _rr_count) AS trailing_rr",
+    )
+
+
+def hourly_vitals(history: DataFrame, carry_hours: int = 6) -> DataFrame:
+    """Mean rates on an hourly grid per stay, each carried forward for up to ``carry_hours``.
+
+    The window sees one row per hour of a stay, however many readings the stay has.
+    """
+    hours = (
+        dated(history)
+        .groupBy(*STAY, *columns(hour=period_number(TIME, HOUR)))
+        .agg(*columns(readings="count(*)", HR="avg(HR)", RR="avg(RR)"))
+    )
+    window = over(STAY, "hour")
+    last_measured = [
+        f"last(IF({rate} IS NULL, NULL, struct(hour, {rate} AS mean)), true) {window} AS {rate}"
+        for rate in ("HR", "RR")
+    ]
+    spans = hours.selectExpr(
+        *STAY,
+        "hour",
+        "readings",
+        f"least(hour + {carry_hours}, lead(hour) {window} - 1) AS until",
+        *last_measured,
+    )
+    return spans.selectExpr("*", "explode(sequence(hour, until)) AS slot").selectExpr(
+        *STAY,
+        f"{period_start('slot', HOUR)} AS hour_start",
+        "IF(slot = hour, readings, 0) AS readings",
+        f"IF(slot - HR.hour <= {carry_hours}, HR.mean, NULL) AS HR",
+        f"IF(slot - RR.hour <= {carry_hours}, RR.mean, NULL) AS RR",
+    )
+
+
+def rolling_vitals(history: DataFrame) -> DataFrame:
+    """At every time of a stay: its rates, the previous ones and the means of the last 24 hours."""
+    rates = with_trailing_rates(points(history, **RATE_SUMS), DAY).selectExpr(
+        "*", "try_divide(hr_sum, hr_count) AS HR", "try_divide(rr_sum, rr_count) AS RR"
+    )
+    return with_lags(rates, STAY, TIME, "struct(HR, RR)", {"previous": 1}).selectExpr(
+        *STAY,
+        TIME,
+        "HR",
+        "RR",
+        "previous.HR AS previous_hr",
+        "previous.RR AS previous_rr",
+        "trailing_readings AS readings_24h",
+        "trailing_hr AS mean_hr_24h",
+        "trailing_rr AS mean_rr_24h",
+    )
+
+
+def charting_gaps(history: DataFrame, longer_than: timedelta = 12 * HOUR) -> DataFrame:
+    """The stretches between two successive times of a stay that exceed ``longer_than``.
+
+    Such a gap cannot lie inside a period of that length, so only the first and last time of
+    each period are kept.
+    """
+    periods = (
+        dated(history)
+        .groupBy(*STAY, *columns(period=period_number(TIME, longer_than)))
+        .agg(*columns(gap_end=f"min({TIME})", last_time=f"max({TIME})"))
+    )
+    pairs = periods.selectExpr(
+        *STAY, f"lag(last_time) {over(STAY, 'period')} AS gap_start", "gap_end"
+    )
+    gaps = pairs.where(f"{micros_between('gap_start', 'gap_end')} > {micros(longer_than)}L")
+    return gaps.selectExpr("*", f"{hours_between('gap_start', 'gap_end')} AS gap_hours")
+
+
+def bed_moves(history: DataFrame) -> DataFrame:
+    """Each time at which a stay's bed differs from the one before; of several beds the least."""
+    beds = points(history.dropna(subset=list(BED)), bed=f"min(struct({', '.join(BED)}))")
+    moves = with_lags(beds, STAY, TIME, "bed", {"earlier": 1}).where("bed != earlier")
+    parts = dict(zip(("hospital", "unit", "bed"), BED))
+    return moves.selectExpr(
+        *STAY,
+        f"{TIME} AS moved_at",
+        *(f"earlier.{field} AS from_{part}" for part, field in parts.items()),
+        *(f"bed.{field} AS to_{part}" for part, field in parts.items()),
+    )
+
+
+def fast_breathing_episodes(
+    history: DataFrame, above: float = FAST_RR, max_gap: timedelta = 8 * HOUR
+) -> DataFrame:
+    """Series of two or more successive times at which a stay's greatest RR is over ``above``.
+
+    A slower point or a gap longer than ``max_gap`` ends a series. Series are found within each
+    day, and only those that touch an end of their day are compared across days.
+    """
+
+    def merge_series(pieces: DataFrame, partition: list[str], may_join: str) -> DataFrame:
+        window = over(partition, "start_time")
+        gap = micros_between(f"lag(end_time) {window}", "start_time")
+        continues = f"{may_join} AND fast = lag(fast) {window} AND {gap} <= {micros(max_gap)}L"
+        marked = pieces.selectExpr(
+            "*",
+            f"IF({continues}, 0, 1) AS begins",
+            f"lead(fast) {window} IS NULL AS is_last",
+        )
+        numbered = marked.selectExpr("*", f"sum(begins) {window} AS series")
+        return numbered.groupBy(*partition, "series", "fast").agg(
+            *columns(
+                start_time="min(start_time)",
+                end_time="max(end_time)",
+                points="sum(points)",
+                peak_rr="max(peak_rr)",
+                opens="series = 1",
+                closes="bool_or(is_last)",
+            )
+        )
+
+    single = points(history.where("RR IS NOT NULL"), peak_rr="max(RR)").selectExpr(
+        *STAY,
+        f"{period_number(TIME, DAY)} AS day",
+        f"peak_rr > {float(above)}D AS fast",
+        f"{TIME} AS start_time",
+        f"{TIME} AS end_time",
+        "1L AS points",
+        "peak_rr",
+    )
+    daily = merge_series(single, [*STAY, "day"], may_join="true").drop("series")
+    across_days = merge_series(daily.where("opens OR closes"), list(STAY), may_join="opens")
+    shown = (*STAY, "start_time", "end_time", "points", "peak_rr", "fast")
+    series = daily.where("NOT (opens OR closes)").select(*shown).union(across_days.select(*shown))
+    return series.where("fast AND points >= 2").drop("fast")

@@ -1,0 +1,6 @@
+"""Ready-made queries over a folder of tables.
+
+Each takes ``(spark, data_dir)`` and returns a DataFrame. Those that store something do so in a
+new folder under ``spark.checkpoint.dir`` and leave ``data_dir`` untouched. Beside a module, its
+``_sql`` twin states the same results in DuckDB SQL, which the tests compare them with.
+"""

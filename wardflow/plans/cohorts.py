@@ -1,0 +1,76 @@
+"""Queries on studies' bed lists."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+
+from wardflow.functions.notes import NOTE_HEADINGS
+from wardflow.jobs import cohorts as jobs
+from wardflow.operators import cohorts
+from wardflow.operators.distress import FLAG_COLUMNS
+from wardflow.plans import tables
+from wardflow.schemas import BED, LISTED_BED
+from wardflow.session import work_folder
+
+_OCCUPANT = ("_id", "CPMRN", "encounters", *BED, "isCurrentlyAdmitted", "ICUAdmitDate", "name")
+
+
+def read_cohort(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The study's bed list as text, checked for its three bed columns."""
+    return tables.cohort(spark, data_dir)
+
+
+def read_cohort_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The records of the uploaded bed lists; files without a bed column are reported."""
+    files = tables.read(spark, data_dir, "cohort_files")
+    return jobs.accept_bed_lists(files, work_folder(spark, "refused-lists"))
+
+
+def cohort_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The occupant of each listed bed, once."""
+    patients, cohort = tables.patients(spark, data_dir), tables.cohort(spark, data_dir)
+    return cohorts.cohort_patients(patients, cohort).select(*_OCCUPANT)
+
+
+def cohort_base_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the list's base table as CSV and return its main columns."""
+    patients, cohort = tables.patients(spark, data_dir), tables.cohort(spark, data_dir)
+    base = jobs.write_cohort_base(patients, cohort, work_folder(spark, "cohort-base")).base
+    listed = ("study_arm", "enrolled_on", "name_csv", "remarks")
+    return base.selectExpr(*_OCCUPANT, "`age.year` AS age_year", *NOTE_HEADINGS, *listed)
+
+
+def cohort_feature_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the list's base and feature tables as CSV and return each list row's flags."""
+    result = jobs.run_cohort_features(
+        spark,
+        tables.path(data_dir, "cohort_list"),
+        tables.path(data_dir, "patients"),
+        work_folder(spark, "cohort"),
+        list_format="parquet",
+    )
+    listed = (*LISTED_BED, "study_arm", "enrolled_on", "remarks")
+    return result.features.select("_id", "name", "lastName", *FLAG_COLUMNS, *listed)
+
+
+def multi_cohort_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store a feature table per uploaded bed list and return each matched record's flags."""
+    patients, files = tables.patients(spark, data_dir), tables.read(spark, data_dir, "cohort_files")
+    features = jobs.write_features_per_list(patients, files, work_folder(spark, "cohorts"))
+    return features.select("file_path", "record_no", "_id", "study_arm", *FLAG_COLUMNS)
+
+
+def cohort_match_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each listed bed, whether it finds a patient, and why not."""
+    return cohorts.match_report(tables.patients(spark, data_dir), tables.cohort(spark, data_dir))
+
+
+def cohort_occupant_at_enrolment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each list row with the patient who lay in the bed on the day of enrolment."""
+    cohort = tables.cohort(spark, data_dir).select(*LISTED_BED, "study_arm", "enrolled_on")
+    return cohorts.occupants_at_enrolment(tables.patients(spark, data_dir), cohort)
+
+
+def study_arm_balance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The study's arms compared by size, age and flag shares."""
+    return cohorts.arm_balance(tables.patients(spark, data_dir), tables.cohort(spark, data_dir))

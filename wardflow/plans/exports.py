@@ -1,0 +1,111 @@
+"""Queries on the raw JSON export."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
+
+from wardflow.functions.notes import NOTE_HEADINGS
+from wardflow.jobs import exports
+from wardflow.operators import document_shapes, documents, keyword_audit, patients
+from wardflow.operators.distress import FLAG_COLUMNS
+from wardflow.plans import tables
+from wardflow.schemas import BED, INT, PATIENT, TEXT, patient_fields, record
+from wardflow.session import work_folder
+from wardflow.sources.stored import StoredTable, export_csv
+
+_PLACE = ("CPMRN", "encounters", *BED, "isCurrentlyAdmitted")
+
+
+def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    return documents.accepted_documents(tables.export(spark, data_dir))
+
+
+def _entries(values: str) -> str:
+    return f"coalesce(array_size(array_compact({values})), 0)"
+
+
+def rejected_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The export lines that are no patient documents, each with its reason."""
+    return documents.rejected_lines(tables.export(spark, data_dir))
+
+
+def normalize_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document with its wrapped ids and dates replaced by plain text."""
+    return documents.portable_documents(_documents(spark, data_dir))
+
+
+def flatten_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document as dotted paths with typed values."""
+    return document_shapes.document_leaves(_documents(spark, data_dir))
+
+
+def export_field_shapes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The schema of the collection as it really is: each field's shapes and their frequency."""
+    return document_shapes.field_shapes(_documents(spark, data_dir))
+
+
+def export_wide_base_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store every document's kept fields as CSV; return them with underscores for the dots."""
+    wide = document_shapes.wide_base_table(_documents(spark, data_dir))
+    export_csv(wide, work_folder(spark, "wide-base"))
+    return wide.toDF(*(name.replace(".", "_") for name in wide.columns))
+
+
+def note_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The diagnosis and summary values in each document's notes."""
+    typed = documents.typed_patients(_documents(spark, data_dir), patient_fields("notes"))
+    return patients.with_note_values(typed).select("line_id", "_id", *NOTE_HEADINGS)
+
+
+def order_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The searchable text of every order in each document."""
+    typed = documents.typed_patients(_documents(spark, data_dir), patient_fields("orders"))
+    return keyword_audit.order_texts(typed, "line_id")
+
+
+def export_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The seven distress flags of each document; the other lines are quarantined."""
+    lines = tables.export(spark, data_dir)
+    exports.quarantine_lines(lines, work_folder(spark, "export-features"))
+    return exports.line_flags(lines).select("line_id", "_id", *FLAG_COLUMNS)
+
+
+def export_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the export as a typed patient table and summarize each stored document."""
+    table = StoredTable(spark, work_folder(spark, "patients"))
+    exports.ingest_export(tables.export(spark, data_dir), table)
+    return table.read().selectExpr(
+        "_id",
+        "line_id",
+        *_PLACE,
+        "ICUAdmitDate",
+        "updatedAt",
+        f"{_entries('vitals')} AS vitals_entries",
+        f"{_entries('documents')} AS lab_reports",
+        f"{_entries('notes.finalNotes')} AS final_notes",
+    )
+
+
+def export_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the patient table brought up to date from the export, and show what happened."""
+    table = StoredTable(spark, work_folder(spark, "patients"))
+    lines, stored = tables.export(spark, data_dir), tables.patients(spark, data_dir)
+    return exports.upsert_export(lines, table, stored).selectExpr(
+        "_id", "action", *_PLACE, "updatedAt", f"{_entries('vitals')} AS vitals_entries"
+    )
+
+
+def append_patients(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The collection and the exported documents, which carry more fields, as one table."""
+    wider = StructType([*PATIENT, *record(apacheScore=INT, address=record(town=TEXT))])
+    exported = documents.typed_patients(_documents(spark, data_dir), wider)
+    return patients.append_patients(tables.patients(spark, data_dir), exported).selectExpr(
+        "_id",
+        "line_id",
+        "CPMRN",
+        "bedNo",
+        "age.year AS age_year",
+        "apacheScore",
+        "address.town AS address_town",
+    )

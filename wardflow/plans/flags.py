@@ -1,0 +1,116 @@
+"""Queries on the distress flags and the keyword rules behind them."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+
+from wardflow.functions.keywords import KeywordRule
+from wardflow.jobs.features import write_feature_table
+from wardflow.operators import flag_reports, keyword_audit, rules
+from wardflow.operators.distress import (
+    FLAG_COLUMNS,
+    FLAGS,
+    KEYWORD_RULES,
+    with_distress_flags,
+    with_rules,
+)
+from wardflow.operators.patients import admitted
+from wardflow.plans import tables
+from wardflow.schemas import BED
+from wardflow.session import work_folder
+
+
+def admitted_distress_flags(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which admitted patients show which signs of respiratory distress, and where they lie."""
+    flagged = with_distress_flags(admitted(tables.patients(spark, data_dir)))
+    return flagged.select("_id", *BED, *FLAG_COLUMNS)
+
+
+def feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the 46-column feature table as CSV; return it with underscores for the dots."""
+    features = write_feature_table(tables.patients(spark, data_dir), work_folder(spark, "features"))
+    return features.toDF(*(name.replace(".", "_") for name in features.columns))
+
+
+def _keyword_flag(spark: SparkSession, data_dir: str, flag: str) -> DataFrame:
+    flagged = with_rules(tables.patients(spark, data_dir), {FLAGS[flag]: KEYWORD_RULES[flag]})
+    return flagged.select("_id", FLAGS[flag])
+
+
+def flag_diagnosis(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether signs, diagnoses or diagnosis notes name a condition linked to distress."""
+    return _keyword_flag(spark, data_dir, "diagnosis")
+
+
+def flag_symptoms(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether complaints or symptoms point to distress."""
+    return _keyword_flag(spark, data_dir, "symptoms")
+
+
+def flag_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether chronic conditions, immune status or summary notes show a relevant history."""
+    return _keyword_flag(spark, data_dir, "history")
+
+
+def flag_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether breathing support or a related treatment has been ordered."""
+    return _keyword_flag(spark, data_dir, "orders")
+
+
+def keyword_match(spark: SparkSession, data_dir: str, keyword: str = "pneumonia") -> DataFrame:
+    """Whether one keyword occurs in any searchable text of each patient."""
+    patients = tables.patients(spark, data_dir)
+    anywhere = KeywordRule([keyword], sorted(rules.rule_targets(patients.schema)))
+    return with_rules(patients, {"matched": anywhere}).select("_id", "matched")
+
+
+def keyword_rule_flags(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The outcome of each of the users' keyword rules for each patient."""
+    stored_rules = tables.read(spark, data_dir, "keyword_rules")
+    return rules.apply_keyword_rules(tables.patients(spark, data_dir), stored_rules)
+
+
+def pluck_field(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The text field of every item in the patients' searched order lists."""
+    return keyword_audit.order_texts(tables.patients(spark, data_dir), "_id")
+
+
+def keyword_evidence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Why each keyword flag is set: the keyword, the field and the text."""
+    return keyword_audit.keyword_evidence(tables.patients(spark, data_dir))
+
+
+def keyword_match_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many patients each keyword flags plainly, inside longer words or when denied."""
+    return keyword_audit.match_audit(tables.patients(spark, data_dir))
+
+
+def keyword_near_misses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Spellings in the records that the keywords narrowly miss."""
+    return keyword_audit.near_misses(tables.patients(spark, data_dir))
+
+
+def frequent_order_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The most common order texts, and whether the order keywords catch them."""
+    return keyword_audit.frequent_order_texts(tables.patients(spark, data_dir))
+
+
+def flag_prevalence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Admitted patients with each flag by unit, hospital and network."""
+    return flag_reports.prevalence(tables.patients(spark, data_dir))
+
+
+def flag_combinations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The combinations of flags that occur, and how fast their patients breathe."""
+    return flag_reports.combinations(tables.patients(spark, data_dir))
+
+
+def flag_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each flag tested against the verdicts of the case reviews."""
+    reviews = tables.read(spark, data_dir, "case_reviews")
+    return flag_reports.accuracy(tables.patients(spark, data_dir), reviews)
+
+
+def distress_watchlist(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The three most flagged admitted patients of each unit."""
+    return flag_reports.watchlist(tables.patients(spark, data_dir))

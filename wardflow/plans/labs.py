@@ -1,0 +1,68 @@
+"""Queries on lab reports."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+
+from wardflow.operators import labs, rules
+from wardflow.operators.distress import ABG, FLAGS, KETONES, RBS, with_distress_flags
+from wardflow.plans import tables
+
+
+def flag_abg(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The latest blood gas's pH and bicarbonate, and whether either is low."""
+    return labs.explain_lab_rule(tables.patients(spark, data_dir), ABG, FLAGS["abg"])
+
+
+def flag_rbs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The latest random blood sugar, and whether it is above 300."""
+    return labs.explain_lab_rule(tables.patients(spark, data_dir), RBS, FLAGS["rbs"])
+
+
+def flag_ketosis(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether a high latest blood sugar goes with a ketone entry in the latest urine report."""
+    return with_distress_flags(tables.patients(spark, data_dir)).select("_id", FLAGS["ketosis"])
+
+
+def urine_ketones(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ketone test of each patient, and where it passes although the result is negative."""
+    return labs.urine_ketones(tables.patients(spark, data_dir))
+
+
+def lab_rule_flags(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The outcome of each of the users' lab rules for each patient."""
+    stored_rules = tables.read(spark, data_dir, "lab_rules")
+    return rules.apply_lab_rules(tables.patients(spark, data_dir), stored_rules)
+
+
+def labs_by_label(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every report with a label that one of the distress flags reads."""
+    is_read = " OR ".join(rule.applies_to("report") for rule in (ABG, RBS, KETONES))
+    reports = labs.lab_reports(tables.patients(spark, data_dir)).where(is_read)
+    return reports.select("_id", "report_position", "report.label", "reported_at")
+
+
+def latest_lab_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each patient's latest report of every label."""
+    return labs.latest_reports(tables.patients(spark, data_dir))
+
+
+def lab_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All numeric lab results as a long table."""
+    return labs.lab_results(tables.patients(spark, data_dir)).where("value IS NOT NULL")
+
+
+def lab_label_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lab results counted by the spelling of label and analyte."""
+    return labs.label_coverage(tables.patients(spark, data_dir))
+
+
+def lab_flags_at_reading(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every reading with the lab flags of its own time, so that no later result leaks in."""
+    return labs.flags_at_readings(tables.patients(spark, data_dir))
+
+
+def vitals_before_abg(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each blood gas beside the stay's mean rates of the six hours before it."""
+    patients, history = tables.patients(spark, data_dir), tables.history(spark, data_dir)
+    return labs.vitals_before_reports(patients, history)

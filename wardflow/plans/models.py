@@ -1,0 +1,30 @@
+"""Queries that learn from the tables."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+
+from wardflow.models import forecast, phenotypes, risk, suggestions
+from wardflow.plans import tables
+
+
+def distress_risk_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The learned probability of distress for each held-out patient."""
+    reviews = tables.read(spark, data_dir, "case_reviews")
+    return risk.holdout_risks(tables.patients(spark, data_dir), reviews)
+
+
+def keyword_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Phrases to propose for the keyword lists, with their held-out record."""
+    reviews = tables.read(spark, data_dir, "case_reviews")
+    return suggestions.suggest_keywords(tables.patients(spark, data_dir), reviews)
+
+
+def vitals_phenotypes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stays grouped into four types by their typical vitals."""
+    return phenotypes.phenotypes(tables.history(spark, data_dir))
+
+
+def next_rr_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each stay's last respiratory rate beside its prediction from the earlier ones."""
+    return forecast.forecast_last_points(tables.history(spark, data_dir))

@@ -1,0 +1,84 @@
+"""Queries on the patient collection and its base table."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+
+from wardflow.functions.notes import NOTE_HEADINGS
+from wardflow.jobs.features import look_up_bed
+from wardflow.operators import census, experiment, linkage, patients
+from wardflow.plans import tables
+from wardflow.schemas import BED
+from wardflow.session import work_folder
+from wardflow.sources.readers import read_patients
+from wardflow.sources.stored import StoredTable
+
+DEFAULT_BED = ("Quorvane Central", "MICU 1", "01")
+
+_IDENTITY = ("_id", "CPMRN", "encounters", *BED)
+_REGISTER = (*_IDENTITY, "isCurrentlyAdmitted", "ICUAdmitDate", "name", "lastName")
+
+
+def scan_patients(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's identity, with the lengths of its lists of vitals, reports and notes."""
+    return read_patients(spark, tables.path(data_dir, "patients")).selectExpr(
+        *_REGISTER,
+        "array_size(vitals) AS vitals_entries",
+        "array_size(documents.label) AS lab_reports",
+        "array_size(notes.finalNotes) AS final_notes",
+    )
+
+
+def admitted_patients(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Who is in a unit now."""
+    return patients.admitted(tables.patients(spark, data_dir)).select(*_REGISTER)
+
+
+def lookup_by_bed(
+    spark: SparkSession, data_dir: str, bed: tuple[str, str, str] = DEFAULT_BED
+) -> DataFrame:
+    """Who is, or last was, in one bed."""
+    return patients.patient_in_bed(tables.patients(spark, data_dir), *bed).select(*_REGISTER)
+
+
+def bed_features(
+    spark: SparkSession, data_dir: str, bed: tuple[str, str, str] = DEFAULT_BED
+) -> DataFrame:
+    """The note values and distress flags of the patient in one bed."""
+    return look_up_bed(tables.patients(spark, data_dir), *bed).features
+
+
+def bed_occupants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every bed's occupant, and how many documents claim the bed."""
+    return patients.bed_occupants(tables.patients(spark, data_dir))
+
+
+def admitted_base_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main base-table columns of everyone admitted, with diagnosis and summary notes."""
+    base = patients.base_table(patients.admitted(tables.patients(spark, data_dir)))
+    return base.selectExpr(
+        *_IDENTITY, "ICUAdmitDate", "name", "lastName", "`age.year` AS age_year", *NOTE_HEADINGS
+    )
+
+
+def export_base(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the whole collection's base table as CSV and read its main columns back."""
+    table = StoredTable(spark, work_folder(spark, "base"), "csv")
+    table.replace(patients.base_table(tables.patients(spark, data_dir)))
+    notes = (f"from_json({name}, 'array<string>') AS {name}" for name in NOTE_HEADINGS)
+    return table.read().selectExpr(*_REGISTER, "`age.year` AS age_year", *notes)
+
+
+def daily_census(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Patients present, admitted, discharged and monitored per unit and day."""
+    return census.daily_census(tables.patients(spark, data_dir))
+
+
+def link_patient_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The person behind each document, found through shared record numbers."""
+    return linkage.link_records(tables.patients(spark, data_dir))
+
+
+def experiment_sample(spark: SparkSession, data_dir: str, seed: int = 1) -> DataFrame:
+    """A repeatable random fifth of each hospital's admitted patients."""
+    return experiment.stratified_sample(tables.patients(spark, data_dir), seed=seed)

@@ -1,0 +1,83 @@
+"""Queries that read a table as a stream, run until they have caught up and return their output."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+
+from wardflow.operators.history import usable
+from wardflow.plans import tables
+from wardflow.session import work_folder
+from wardflow.sources.history_store import HistoryStore
+from wardflow.sources.stored import StoredTable
+from wardflow.streaming import flags, readings, snapshots
+from wardflow.streaming.batches import stream_table
+from wardflow.streaming.snapshot_feed import SnapshotFeed
+
+
+def _stream(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
+    return stream_table(spark, tables.path(data_dir, table), tables.SCHEMAS[table])
+
+
+def _feed(spark: SparkSession, data_dir: str) -> SnapshotFeed:
+    rows, runs = tables.path(data_dir, "patient_snapshots"), tables.path(data_dir, "snapshot_runs")
+    return SnapshotFeed(spark, rows, runs, work_folder(spark, "snapshots"))
+
+
+def _merged(spark: SparkSession, data_dir: str) -> tuple[HistoryStore, StoredTable]:
+    store, log = tables.history_store(spark, data_dir), StoredTable(spark, work_folder(spark, "log"))
+    snapshots.merge_snapshots(_feed(spark, data_dir), store, log)
+    return store, log
+
+
+def live_vitals_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The history after every finished snapshot has been merged into it."""
+    store, _ = _merged(spark, data_dir)
+    return usable(store.read())
+
+
+def stream_run_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every fetch, whether the vitals job applied it and how much it added."""
+    _, log = _merged(spark, data_dir)
+    return log.read()
+
+
+def stream_stay_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each time that a stay appeared in, departed from or returned to the snapshots."""
+    events = StoredTable(spark, work_folder(spark, "stay-events"))
+    snapshots.record_stay_events(_feed(spark, data_dir), events)
+    return events.read()
+
+
+def stream_late_readings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The readings that first showed up a run or more after they were measured."""
+    sightings = StoredTable(spark, work_folder(spark, "sightings"))
+    snapshots.record_first_sightings(_feed(spark, data_dir), sightings)
+    return snapshots.late_readings(sightings.read())
+
+
+def stream_feature_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each patient's current distress flags, kept up as document versions arrive."""
+    location = work_folder(spark, "current-flags")
+    flags.keep_current_flags(_stream(spark, data_dir, "patient_export"), location).awaitTermination()
+    return flags.flags_table(spark, location).read()
+
+
+def stream_flag_versions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The dated periods of each patient's distress flags."""
+    location = work_folder(spark, "flag-periods")
+    flags.keep_flag_periods(_stream(spark, data_dir, "patient_export"), location).awaitTermination()
+    return flags.flags_table(spark, location).read()
+
+
+def stream_latest_vitals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each stay's most recent heart rate and respiratory rate."""
+    location, arriving = work_folder(spark, "latest"), _stream(spark, data_dir, "vitals_history")
+    readings.keep_latest_vitals(arriving, location).awaitTermination()
+    return readings.latest_vitals_table(spark, location).read()
+
+
+def stream_unit_windows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Six-hourly counts and mean rates per unit."""
+    location, arriving = work_folder(spark, "windows"), _stream(spark, data_dir, "vitals_history")
+    readings.keep_unit_windows(arriving, location).awaitTermination()
+    return readings.unit_windows_table(spark, location).read()

@@ -1,0 +1,52 @@
+"""The tables of a data folder, each a Parquet file or folder named ``<table>.parquet``."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+
+from wardflow import schemas
+from wardflow.session import work_folder
+from wardflow.sources import readers
+from wardflow.sources.history_store import HistoryStore
+
+SCHEMAS = {
+    "patients": schemas.PATIENT,
+    "patient_export": schemas.EXPORT_LINE,
+    "patient_snapshots": schemas.PATIENT_SNAPSHOT,
+    "snapshot_runs": schemas.SNAPSHOT_RUN,
+    "vitals_history": schemas.HISTORY,
+    "history_files": schemas.CSV_FILE,
+    "cohort_files": schemas.CSV_FILE,
+    "case_reviews": schemas.CASE_REVIEW,
+    "keyword_rules": schemas.KEYWORD_RULE,
+    "lab_rules": schemas.LAB_RULE,
+}
+
+
+def path(data_dir: str, table: str) -> str:
+    return f"{data_dir}/{table}.parquet"
+
+
+def read(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
+    return readers.read_table(spark, path(data_dir, table), SCHEMAS[table])
+
+
+def patients(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read(spark, data_dir, "patients")
+
+
+def history(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read(spark, data_dir, "vitals_history")
+
+
+def export(spark: SparkSession, data_dir: str) -> DataFrame:
+    return readers.read_export(spark, path(data_dir, "patient_export"), "parquet")
+
+
+def cohort(spark: SparkSession, data_dir: str) -> DataFrame:
+    return readers.read_cohort(spark, path(data_dir, "cohort_list"), "parquet")
+
+
+def history_store(spark: SparkSession, data_dir: str) -> HistoryStore:
+    """A new writable history that starts from the folder's own."""
+    return HistoryStore(spark, work_folder(spark, "history"), initial=history(spark, data_dir))

@@ -1,0 +1,53 @@
+"""Queries on how the stored rates are distributed and how they move over time."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+
+from wardflow.operators import baselines, summaries, trends
+from wardflow.plans import tables
+
+
+def stay_vitals_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Span, range and mean of each stay's readings."""
+    return summaries.stay_summary(tables.history(spark, data_dir))
+
+
+def approx_vitals_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each hospital's usual range of both rates."""
+    return summaries.rate_percentiles(tables.history(spark, data_dir))
+
+
+def approx_monitored_stays(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The number of stays monitored per day and per trailing week."""
+    return summaries.monitored_stays(tables.history(spark, data_dir))
+
+
+def clipped_vitals_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each stay's usual rates, with outliers such as typing slips discarded."""
+    return baselines.clipped_baselines(tables.history(spark, data_dir))
+
+
+def hourly_vitals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each stay's rates on an hourly grid, carried forward for up to six hours."""
+    return trends.hourly_vitals(tables.history(spark, data_dir))
+
+
+def rolling_vitals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Present, previous and 24-hour mean rates at every reading time."""
+    return trends.rolling_vitals(tables.history(spark, data_dir))
+
+
+def fast_breathing_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The periods in which a stay's respiratory rate stayed above 24."""
+    return trends.fast_breathing_episodes(tables.history(spark, data_dir))
+
+
+def charting_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stretches of over twelve hours without a reading."""
+    return trends.charting_gaps(tables.history(spark, data_dir))
+
+
+def bed_moves(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each stay's moves between beds."""
+    return trends.bed_moves(tables.history(spark, data_dir))

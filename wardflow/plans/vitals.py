@@ -1,0 +1,180 @@
+"""Queries that build, merge, repair and check the vitals history."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+
+from wardflow.jobs import vitals as jobs
+from wardflow.operators import experiment, history, history_checks, vitals
+from wardflow.plans import tables
+from wardflow.session import materialize, work_folder
+from wardflow.sources.csv_files import history_records
+from wardflow.sources.history_store import HistoryStore
+from wardflow.sources.stored import StoredTable
+
+
+def _history_and_patients(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    return tables.history(spark, data_dir), tables.patients(spark, data_dir)
+
+
+def _history_and_snapshot(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    return tables.history(spark, data_dir), extract_vitals(spark, data_dir)
+
+
+def explode_vitals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every charted vitals entry of every document."""
+    return vitals.explode_vitals(tables.patients(spark, data_dir))
+
+
+def verified_vitals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The charted entries that have been verified."""
+    return vitals.verified(explode_vitals(spark, data_dir))
+
+
+def measured_vitals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The charted entries that have a heart rate or a respiratory rate."""
+    return vitals.measured(explode_vitals(spark, data_dir))
+
+
+def extract_vitals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The snapshot: the verified readings of the admitted patients."""
+    return vitals.vitals_snapshot(tables.patients(spark, data_dir))
+
+
+def vitals_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per hospital, how many charted entries reach the history, and why the others do not."""
+    return vitals.vitals_funnel(tables.patients(spark, data_dir))
+
+
+def conform_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The history in its declared columns, with blank flags made false."""
+    return history.conform(tables.history(spark, data_dir))
+
+
+def distinct_stays(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stays in the history."""
+    return history.distinct_stays(tables.history(spark, data_dir))
+
+
+def departed_stays(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored stays that the snapshot no longer has."""
+    return history.departed_stays(*_history_and_snapshot(spark, data_dir))
+
+
+def mark_discharged(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored rows of all stays, those of departed stays marked as discharged."""
+    stored, snapshot = _history_and_snapshot(spark, data_dir)
+    return history.mark_discharged(history.with_stay(stored), snapshot)
+
+
+def carry_flag(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The snapshot with each stay's latest stored experiment flag."""
+    stored, snapshot = _history_and_snapshot(spark, data_dir)
+    return history.carry_flag(snapshot, stored)
+
+
+def new_readings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The change feed of one run: the readings that it would add."""
+    return history.new_readings(*_history_and_snapshot(spark, data_dir))
+
+
+def append_readings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The history with the new readings added and nobody discharged, as for a partial fetch."""
+    stored, snapshot = _history_and_snapshot(spark, data_dir)
+    return stored.unionByName(history.new_readings(stored, snapshot), allowMissingColumns=True)
+
+
+def merge_vitals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The history as one run would leave it, without storing anything."""
+    return history.merge_vitals(*_history_and_snapshot(spark, data_dir))
+
+
+def live_vitals_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Do one scheduled run and return the history that it stored."""
+    location, initial = work_folder(spark, "history"), tables.history(spark, data_dir)
+    jobs.refresh_vitals(spark, tables.path(data_dir, "patients"), location, initial=initial)
+    return history.usable(HistoryStore(spark, location, initial=initial).read())
+
+
+def live_vitals_first_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Start a CSV history from the raw export and return it as read back."""
+    location, export = work_folder(spark, "history"), tables.path(data_dir, "patient_export")
+    jobs.load_vitals_from_export(spark, export, location, export_format="parquet")
+    return HistoryStore(spark, location).read()
+
+
+def read_history_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The desks' CSV histories, whatever their layout, in the typed history columns."""
+    return history_records(tables.read(spark, data_dir, "history_files"))
+
+
+def history_files_update(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge the snapshot into the desks' histories, store them as CSV and read that back."""
+    records = materialize(read_history_files(spark, data_dir).drop("file_path", "record_no"))
+    store = HistoryStore(spark, work_folder(spark, "history"), "csv", initial=records)
+    jobs.update_history(extract_vitals(spark, data_dir), store)
+    return store.read()
+
+
+def write_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the history as CSV and return it as read back."""
+    store = HistoryStore(spark, work_folder(spark, "history"), "csv")
+    store.replace(conform_history(spark, data_dir))
+    return store.read()
+
+
+def enrol_cohort(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store and return the history with the occupants of the study's beds chosen."""
+    store = tables.history_store(spark, data_dir)
+    jobs.enrol_cohort(tables.patients(spark, data_dir), tables.cohort(spark, data_dir), store)
+    return store.read()
+
+
+def compact_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store and return the history with each reading once."""
+    store = tables.history_store(spark, data_dir)
+    jobs.compact_history(store)
+    return store.read()
+
+
+def backfill_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Add the readings that runs missed at the end of a stay, and return them."""
+    store = tables.history_store(spark, data_dir)
+    return jobs.backfill_history(tables.patients(spark, data_dir), store)
+
+
+def experiment_extract(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store and return the experiment's readings with their patients' distress flags."""
+    table = StoredTable(spark, work_folder(spark, "experiment"))
+    table.replace(experiment.experiment_readings(*_history_and_patients(spark, data_dir)))
+    return table.read()
+
+
+def stay_status(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each stay as new, continuing or departed."""
+    return history_checks.stay_status(*_history_and_patients(spark, data_dir))
+
+
+def refresh_run_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the next run would read, set aside, add and discharge."""
+    return history_checks.refresh_preview(*_history_and_patients(spark, data_dir))
+
+
+def stale_readings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored readings that the source has since corrected or withdrawn."""
+    return history_checks.stale_readings(*_history_and_patients(spark, data_dir))
+
+
+def false_discharges(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stays that count as discharged although the patient is admitted."""
+    return history_checks.false_discharges(*_history_and_patients(spark, data_dir))
+
+
+def latest_experiment_flag(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each stored stay is in the experiment now, and whether it ever was."""
+    return history_checks.experiment_flags(tables.history(spark, data_dir))
+
+
+def history_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The faulty rows of the history, counted per hospital."""
+    return history_checks.quality_report(tables.history(spark, data_dir))

@@ -1,0 +1,71 @@
+"""Distress flags kept up to date from a stream of export lines, whose versions come in any order."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
+
+from wardflow.functions.sql import columns
+from wardflow.jobs.exports import line_flags, rejected_table
+from wardflow.operators.distress import FLAG_COLUMNS
+from wardflow.operators.documents import latest_versions, rejected_lines
+from wardflow.operators.joins import join_lookup
+from wardflow.operators.sequences import with_lags
+from wardflow.sources.stored import StoredTable
+from wardflow.streaming.batches import KeyedTable, append_once, start
+
+
+def flags_table(spark: SparkSession, location: str) -> KeyedTable:
+    """The table that either job keeps at a location."""
+    return KeyedTable(spark, location, ["_id"])
+
+
+def keep_current_flags(lines: DataFrame, location: str, every: str | None = None) -> StreamingQuery:
+    """Keep one row per patient, from the latest version. An older one changes nothing."""
+    table = flags_table(lines.sparkSession, location)
+    quarantine = rejected_table(lines, location)
+
+    def on_batch(arrived: DataFrame, batch: int) -> None:
+        append_once(quarantine, rejected_lines(arrived), batch)
+        newest = latest_versions(line_flags(arrived))
+        if table.table.exists():
+            stored = table.read().selectExpr("_id", "struct(updatedAt, line_id) AS stored")
+            is_newer = "stored IS NULL OR struct(updatedAt, line_id) > stored"
+            newest = newest.join(stored, "_id", "left").where(is_newer).drop("stored")
+        table.upsert(newest, batch)
+
+    return start(lines, location, on_batch, every)
+
+
+def keep_flag_periods(lines: DataFrame, location: str, every: str | None = None) -> StreamingQuery:
+    """Keep the periods in which each patient's flags stayed the same.
+
+    A late version can split a period, so the flags of all dated versions are kept as well, and
+    each batch rebuilds the periods of just the patients that it mentions.
+    """
+    table = flags_table(lines.sparkSession, location)
+    versions = StoredTable(lines.sparkSession, f"{location}/flag_log")
+    quarantine = rejected_table(lines, location)
+
+    def on_batch(arrived: DataFrame, batch: int) -> None:
+        append_once(quarantine, rejected_lines(arrived), batch)
+        append_once(versions, line_flags(arrived).selectExpr("*", f"{batch}L AS batch"), batch)
+        known = versions.read()
+        mentioned = known.where(f"batch = {batch}").select("_id").distinct()
+        table.upsert(flag_periods(join_lookup(known, mentioned, ["_id"], "left_semi")), batch)
+
+    return start(lines, location, on_batch, every)
+
+
+def flag_periods(versions: DataFrame) -> DataFrame:
+    """One row per series of a patient's successive dated versions with the same flags.
+
+    Of versions with the same time the last line counts. ``valid_to`` is null for the open period.
+    """
+    flags = f"max_by(struct({', '.join(FLAG_COLUMNS)}), line_id)"
+    dated = versions.where("updatedAt IS NOT NULL")
+    states = dated.groupBy("_id", *columns(valid_from="updatedAt")).agg(*columns(flags=flags))
+    compared = with_lags(states, ["_id"], "valid_from", "flags", {"earlier": 1})
+    changes = compared.where("flags IS DISTINCT FROM earlier").drop("earlier")
+    periods = with_lags(changes, ["_id"], "valid_from", "valid_from", {"valid_to": -1})
+    return periods.select("_id", "valid_from", "valid_to", "flags.*")

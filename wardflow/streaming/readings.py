@@ -1,0 +1,72 @@
+"""Running summaries over a stream of readings.
+
+Both are streaming aggregations: each task pre-aggregates its rows, and the state is one small row
+per key. There is no watermark, because a reading counts however late it is charted or verified.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
+
+from wardflow.functions.sql import columns
+from wardflow.functions.values import HOUR, period_number, period_start
+from wardflow.operators.trends import FAST_RR, TIME, dated
+from wardflow.schemas import STAY, UNIT
+from wardflow.streaming.batches import KeyedTable, start
+
+_PERIOD = 6 * HOUR
+
+
+def latest_vitals(readings: DataFrame) -> DataFrame:
+    """Per stay, its most recent heart rate and respiratory rate; the greatest of equal times."""
+    latest = {
+        rate: f"max(IF({rate} IS NULL, NULL, struct({TIME} AS time, {rate} AS rate)))"
+        for rate in ("HR", "RR")
+    }
+    stays = dated(readings).groupBy(*STAY).agg(*columns(**latest, readings="count(*)"))
+    return stays.selectExpr(
+        *STAY,
+        "HR.rate AS HR",
+        "HR.time AS hr_time",
+        "RR.rate AS RR",
+        "RR.time AS rr_time",
+        "readings",
+    )
+
+
+def unit_windows(readings: DataFrame) -> DataFrame:
+    """Per unit and six-hour period (UTC), the counts of readings and the mean rates."""
+    period = columns(period_start=period_start(period_number(TIME, _PERIOD), _PERIOD))
+    return readings.where(f"{TIME} IS NOT NULL").groupBy(*UNIT, *period).agg(
+        *columns(
+            readings="count(*)",
+            fast_readings=f"count_if(RR > {FAST_RR})",
+            mean_hr="avg(HR)",
+            mean_rr="avg(RR)",
+        )
+    )
+
+
+def latest_vitals_table(spark: SparkSession, location: str) -> KeyedTable:
+    return KeyedTable(spark, location, STAY)
+
+
+def unit_windows_table(spark: SparkSession, location: str) -> KeyedTable:
+    return KeyedTable(spark, location, [*UNIT, "period_start"])
+
+
+def keep_latest_vitals(
+    readings: DataFrame, location: str, every: str | None = None
+) -> StreamingQuery:
+    """Keep :func:`latest_vitals_table` current from a stream of readings in any order."""
+    table = latest_vitals_table(readings.sparkSession, location)
+    return start(latest_vitals(readings), location, table.upsert, every)
+
+
+def keep_unit_windows(
+    readings: DataFrame, location: str, every: str | None = None
+) -> StreamingQuery:
+    """Keep :func:`unit_windows_table` current from a stream of readings in any order."""
+    table = unit_windows_table(readings.sparkSession, location)
+    return start(unit_windows(readings), location, table.upsert, every)

@@ -1,0 +1,108 @@
+"""Whole snapshots out of a stream of their rows.
+
+Discharge is inferred from absence, so half a snapshot would discharge the other half for good.
+Micro-batches may cut a snapshot anywhere; the stream therefore only files rows under their run.
+The fetcher adds a run to the ledger after its last row, and a run counts only if the ledger
+listed it as finished before the stream was drained.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame, SparkSession
+
+from wardflow.functions.sql import columns
+from wardflow.operators.patients import admitted
+from wardflow.operators.vitals import extract_readings, is_reading
+from wardflow.schemas import INT, PATIENT_SNAPSHOT, SNAPSHOT_RUN, record
+from wardflow.sources.readers import read_table
+from wardflow.streaming.batches import stream_table
+
+# The ledger has one row per fetch, whatever the size of the data: this is 68 years of four a day.
+MAX_RUNS = 100_000
+
+_LANDED = record(**{field.name: field.dataType for field in PATIENT_SNAPSHOT}, readings=INT)
+
+
+@dataclass(frozen=True, order=True)
+class Run:
+    """A fetch. Runs order by time, then id."""
+
+    at_micros: int
+    run_id: int
+    finished: bool
+    patients_read: int = 0
+    readings: int = 0
+
+    @property
+    def usable(self) -> bool:
+        """A fetch that broke off or found nobody admitted says nothing about who has left."""
+        return self.finished and self.patients_read > 0
+
+    @property
+    def position(self) -> list[int]:
+        """What a job records to remember that it has applied the runs up to this one."""
+        return [self.at_micros, self.run_id]
+
+
+def pending(runs: Sequence[Run], after: list[int] | None) -> list[Run]:
+    """The usable runs later than a recorded position, in order."""
+    return [run for run in runs if run.usable and (after is None or run.position > after)]
+
+
+@dataclass(frozen=True)
+class SnapshotFeed:
+    """The snapshot rows and the ledger of a fetcher, and a folder in which to file the rows."""
+
+    spark: SparkSession
+    snapshots_location: str
+    runs_location: str
+    landing_location: str
+    files_per_batch: int | None = None
+
+    def catch_up(self) -> list[Run]:
+        """Take in every row that has arrived and return the ledger's runs, in order."""
+        ledger = read_table(self.spark, self.runs_location, SNAPSHOT_RUN)
+        listed = ledger.selectExpr("unix_micros(run_at)", "run_id", "finished").take(MAX_RUNS + 1)
+        if len(listed) > MAX_RUNS:
+            raise ValueError(f"the ledger has over {MAX_RUNS} runs; archive the applied ones")
+        self._drain()
+        sizes = (
+            self._landed([row.run_id for row in listed if row.finished])
+            .groupBy("run_id")
+            .agg(*columns(patients="count(*)", readings="coalesce(sum(readings), 0)"))
+        )
+        counts = {row.run_id: (row.patients, row.readings) for row in sizes.collect()}
+        return sorted(Run(*row, *counts.get(row.run_id, ())) for row in listed)
+
+    def readings(self, runs: Sequence[Run]) -> DataFrame:
+        """The readings of some runs: ``run_id`` and the history's columns."""
+        return extract_readings(self._landed([run.run_id for run in runs]), "run_id")
+
+    def _landed(self, run_ids: Sequence[int]) -> DataFrame:
+        rows = read_table(self.spark, f"{self.landing_location}/rows", _LANDED)
+        return rows.where(f"run_id IN ({', '.join(map(str, run_ids)) or 'NULL'})")
+
+    def _drain(self) -> None:
+        rows = stream_table(
+            self.spark, self.snapshots_location, PATIENT_SNAPSHOT, self.files_per_batch
+        )
+        trimmed = admitted(rows).selectExpr(
+            "* EXCEPT (vitals)", f"filter(vitals, entry -> {is_reading('entry')}) AS vitals"
+        )
+        counted = trimmed.selectExpr(
+            "*", "IF(CPMRN IS NULL OR encounters IS NULL, 0, array_size(vitals)) AS readings"
+        )
+        query = counted.writeStream.partitionBy("run_id").start(
+            f"{self.landing_location}/rows",
+            format="parquet",
+            checkpointLocation=f"{self.landing_location}/_checkpoint",
+        )
+        try:
+            query.processAllAvailable()
+            if not query.isActive:
+                raise InterruptedError("the snapshot stream was stopped before it had caught up")
+        finally:
+            query.stop()
