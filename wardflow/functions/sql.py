@@ -42,9 +42,10 @@ def any_of(conditions: Iterable[str]) -> str:
 def let(variable: str, value: str, body: str) -> str:
     """Evaluate ``value`` once and use it as ``variable`` in ``body``.
 
-    Spark does not share repeated subexpressions inside lambdas and filters.
+    Spark does not share repeated subexpressions inside lambdas and filters. A fold over nothing
+    hands its starting value to its last lambda, which is the cheapest way to name a value.
     """
-    return f"transform(array({value}), {variable} -> {body})[0]"
+    return f"aggregate(array(), {value}, (held, unused) -> held, {variable} -> {body})"
 
 
 def columns(**expressions: str) -> list[Column]:

@@ -29,7 +29,7 @@ def daily_census(patients: DataFrame) -> DataFrame:
         f"{period_number(end, DAY)} AS last_day",
     )
     charted_days = f"""filter(
-        array_distinct(transform(vitals, entry ->
+        array_distinct(transform(coalesce(vitals, array()), entry ->
             IF({is_reading("entry")}, {period_number("entry.timestamp", DAY)}, NULL))),
         day -> day BETWEEN first_day AND last_day)"""
     events = spans.selectExpr(

@@ -109,11 +109,14 @@ def read_history_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def history_files_update(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge the snapshot into the desks' histories, store them as CSV and read that back."""
+    """Merge the snapshot into the desks' histories, store them as CSV and read that back.
+
+    Empty text is shown as null, as in the desks' own files.
+    """
     records = materialize(read_history_files(spark, data_dir).drop("file_path", "record_no"))
     store = HistoryStore(spark, work_folder(spark, "history"), "csv", initial=records)
     jobs.update_history(extract_vitals(spark, data_dir), store)
-    return store.read()
+    return store.read().replace("", None)
 
 
 def write_history(spark: SparkSession, data_dir: str) -> DataFrame:

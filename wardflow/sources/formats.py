@@ -43,6 +43,15 @@ def reader(spark: SparkSession, file_format: str) -> DataFrameReader:
     return spark.read.format(file_format).options(**_OPTIONS.get(file_format, {}))
 
 
+def read_back(spark: SparkSession, file_format: str) -> DataFrameReader:
+    """A reader for what :func:`write_table` wrote, which fails on a damaged record.
+
+    In such CSV an empty cell is null and a quoted one is empty text; naming a null marker that
+    never occurs keeps Spark from reading both as null.
+    """
+    return reader(spark, file_format).options(mode="FAILFAST", nullValue="\0null\0")
+
+
 def write_table(
     frame: DataFrame, location: str, file_format: str, partition_by: Sequence[str] = ()
 ) -> None:

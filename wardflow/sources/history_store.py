@@ -13,7 +13,8 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from wardflow.functions.sql import columns
 from wardflow.schemas import HISTORY
 from wardflow.sources.files import Location
-from wardflow.sources.readers import empty_table, read_history
+from wardflow.sources.formats import read_back, typed_cells
+from wardflow.sources.readers import empty_table
 from wardflow.sources.stored import StoredTable
 
 _OWN_NAMES = re.compile(r"[_.].*|quarantine|v\d{8}-[0-9a-f]{8}")
@@ -145,5 +146,6 @@ class HistoryStore:
             return empty_table(self.table.spark, HISTORY)
         folders = list(folders)
         if folders and self.table.file_format == "csv":
-            return read_history(self.table.spark, self.table.paths(folders), "csv")
+            cells = read_back(self.table.spark, "csv").load(self.table.paths(folders))
+            return typed_cells(cells, HISTORY)
         return self.table.read(folders)

@@ -19,7 +19,7 @@ from pyspark.sql.types import StructType
 
 from wardflow.functions.sql import columns
 from wardflow.sources.files import Location
-from wardflow.sources.formats import csv_ready, reader, write_table
+from wardflow.sources.formats import csv_ready, read_back, write_table
 
 
 @dataclass(frozen=True)
@@ -60,8 +60,7 @@ class StoredTable:
         if not self.exists():
             raise FileNotFoundError(f"no table has been written to {self.location}")
         schema = StructType.fromJson(self.version.schema)
-        source = reader(self.spark, self.file_format).option("mode", "FAILFAST")
-        rows = source.schema(schema).load(self.paths(folders))
+        rows = read_back(self.spark, self.file_format).schema(schema).load(self.paths(folders))
         return rows if rows.columns == schema.names else rows.to(schema)
 
     def replace(self, rows: DataFrame, partition_by: Sequence[str] = (), **note: Any) -> int:
