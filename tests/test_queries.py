@@ -3,27 +3,20 @@
 from __future__ import annotations
 
 import importlib
-import inspect
 from collections import Counter
 
 import pytest
 
 from tests import plain
 from tests.comparing import assert_matches_sql, assert_rows
-from wardflow.plans import cohorts, exports, flags, labs, patients, streams, trends, vitals
-
-MODULES = (cohorts, exports, flags, labs, patients, streams, trends, vitals)
-QUERIES = {
-    name: function
-    for module in MODULES
-    for name, function in inspect.getmembers(module, inspect.isfunction)
-    if function.__module__ == module.__name__ and not name.startswith("_")
-}
+from wardflow.plans import cohorts, exports, flags, patients
+from wardflow.plans.catalog import named_queries
+
+QUERIES = named_queries()
 STATEMENTS = {
     name.lower(): statement
-    for module in MODULES
-    if module is not exports
-    for name, statement in vars(importlib.import_module(f"{module.__name__}_sql")).items()
+    for area in ("patients", "flags", "labs", "cohorts", "vitals", "trends", "streams")
+    for name, statement in vars(importlib.import_module(f"wardflow.plans.{area}_sql")).items()
     if name.isupper() and name.lower() in QUERIES
 }
 PLAIN = {name: getattr(plain, name) for name in QUERIES if hasattr(plain, name)}

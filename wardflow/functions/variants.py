@@ -16,43 +16,64 @@ _FALSY = ("null", "false", "0", "0.0", "-0.0", '""', "[]", "{}")
 _MILLIS_RANGE = "-62135596800000 AND 253402300799999"
 
 _JSON_STRING = r'"(?:[^"\\]++|\\.)*+"'
+_NO_BRACKETS = rf'(?:{_JSON_STRING}|[^"\[\]{{}}]++)++'
 _STRING_OR_NUMBER = r'"((?:[^"\\]++|\\.)*+)"|(-?\d[\d.eE+-]*+)'
 
 # Quotes inside JSON strings are escaped, so in compact JSON text these match real objects only.
 # A wrapper that is the whole content of another one is not a wrapped value and is left alone.
-_OUTERMOST = r'\{(?<!\{"\$(?:oid|date|numberLong)":\{(?=(?:[^{}]|\{[^{}]*+\})*+\}\}))'
+_FLAT = rf'(?:{_JSON_STRING}|[^"{{}}])*+'
+_CLOSES_ITS_PARENT = rf"(?={_FLAT}(?:\{{{_FLAT}\}})?\}}\}})"
+_OUTERMOST = rf'\{{(?="\$)(?<!\{{"\$(?:oid|date|numberLong)":\{{{_CLOSES_ITS_PARENT})'
 _WRAPPED_ID = rf'{_OUTERMOST}"\$oid":({_JSON_STRING})\}}'
 _WRAPPED_DATE = rf'{_OUTERMOST}"\$date":(?:"[^"\\]*+"|\{{"\$numberLong":"?-?\d++"?\}})\}}'
 
 
-def member(value: str, *keys: str, as_type: str = "variant") -> str:
-    """The value under a path of object keys, read as ``as_type``.
+def member(value: str, *path: str | int, as_type: str = "variant") -> str:
+    """The value under a path of object keys and list indexes, read as ``as_type``.
 
-    Within a list or struct type each item that does not fit becomes null on its own.
+    Within a list or struct type each item that does not fit becomes null on its own. Reading a
+    part as ``variant`` encodes it anew, so large parts are best read straight into their type.
     """
-    path = "$"
-    for key in keys:
-        if '"' in key:
-            fields = f"try_variant_get({value}, {literal(path)}, 'map<string,variant>')"
-            value, path = f"{fields}[{literal(key)}]", "$"
+    steps = "$"
+    for step in path:
+        if isinstance(step, int):
+            steps += f"[{step}]"
+        elif '"' in step:
+            fields = f"try_variant_get({value}, {literal(steps)}, 'map<string,variant>')"
+            value, steps = f"{fields}[{literal(step)}]", "$"
         else:
-            path += f'["{key}"]'
-    return f"try_variant_get({value}, {literal(path)}, {literal(as_type)})"
+            steps += f'["{step}"]'
+    return f"try_variant_get({value}, {literal(steps)}, {literal(as_type)})"
 
 
-def as_text(value: str, *keys: str) -> str:
+def as_text(value: str, *path: str | int) -> str:
     """Text as it is, null as null, and anything else as compact JSON text with sorted keys."""
-    return member(value, *keys, as_type="string")
+    return member(value, *path, as_type="string")
 
 
-def as_list(value: str, *keys: str) -> str:
+def as_list(value: str, *path: str | int) -> str:
     """The items of a list."""
-    return member(value, *keys, as_type="array<variant>")
+    return member(value, *path, as_type="array<variant>")
 
 
-def as_object(value: str, *keys: str) -> str:
+def as_object(value: str, *path: str | int) -> str:
     """The fields of an object, as a map."""
-    return member(value, *keys, as_type="map<string,variant>")
+    return member(value, *path, as_type="map<string,variant>")
+
+
+def is_object(value: str, *path: str | int) -> str:
+    """Whether a value is an object, without reading its content."""
+    return f"({member(value, *path, as_type='struct<>')} IS NOT NULL)"
+
+
+def object_keys(value: str, *path: str | int) -> str:
+    """The keys of an object, without reading their values."""
+    return f"map_keys({member(value, *path, as_type='map<string, struct<> >')})"
+
+
+def list_length(value: str, *path: str | int) -> str:
+    """The length of a list, without reading its items."""
+    return f"array_size({member(value, *path, as_type='array<struct<> >')})"
 
 
 def one_or_many(value: str, item_type: str) -> str:
@@ -63,7 +84,7 @@ def one_or_many(value: str, item_type: str) -> str:
 
 def texts(value: str) -> str:
     """The searchable texts of a scalar or a list. An object has none."""
-    return f"IF({as_object(value)} IS NULL, {one_or_many(value, 'string')}, NULL)"
+    return f"IF({is_object(value)}, NULL, {one_or_many(value, 'string')})"
 
 
 def only_text(value: str) -> str:
@@ -87,8 +108,8 @@ def truthy(value: str) -> str:
     return f"coalesce(to_json({value}) NOT IN ({literals(_FALSY)}), false)"
 
 
-def key_text(document: str, source: str, *keys: str) -> str:
-    """An identifier: text as it is, or a number as it is written in the ``source`` text.
+def key_text(value: str, source: str, *keys: str) -> str:
+    """An identifier: text as it is, or a number as written under ``keys`` in the ``source`` text.
 
     Parsing loses the spelling of numbers such as ``1.50``, ``1e2`` and ``-0``, so for those
     alone the source is read again with its numbers in quotes.
@@ -96,10 +117,10 @@ def key_text(document: str, source: str, *keys: str) -> str:
     quoted = f"""try_parse_json(regexp_replace({source}, {literal(_STRING_OR_NUMBER)}, '"$1$2"'))"""
     return let(
         "shape",
-        f"schema_of_variant({member(document, *keys)})",
+        f"schema_of_variant({value})",
         f"""CASE
-            WHEN shape = 'STRING' OR (shape = 'BIGINT' AND {as_text(document, *keys)} != '0')
-                THEN {as_text(document, *keys)}
+            WHEN shape = 'STRING' OR (shape = 'BIGINT' AND {as_text(value)} != '0')
+                THEN {as_text(value)}
             WHEN shape IN ('BIGINT', 'DOUBLE') OR startswith(shape, 'DECIMAL')
                 THEN {as_text(quoted, *keys)}
         END""",
@@ -108,34 +129,46 @@ def key_text(document: str, source: str, *keys: str) -> str:
 
 def unwrapped(value: str, wrapper: str) -> str:
     """The content of an object whose only key is ``wrapper``; any other value unchanged."""
-    content = f"IF(size({as_object(value)}) = 1, {member(value, wrapper)}, NULL)"
-    return f"coalesce({content}, {value})"
+    is_wrapped = f"{object_keys(value)} = array({literal(wrapper)})"
+    return f"IF({is_wrapped}, {member(value, wrapper)}, {value})"
 
 
 def object_id(value: str) -> str:
     """An id given as text or wrapped."""
-    return let("id", unwrapped(value, "$oid"), only_text("id"))
+    return let("id", let("given", value, unwrapped("given", "$oid")), only_text("id"))
 
 
 def instant(value: str) -> str:
     """A date given as ISO text or wrapped."""
     millis = f"try_cast({as_text(value, '$date', '$numberLong')} AS bigint)"
     from_millis = let("ms", millis, f"IF(ms BETWEEN {_MILLIS_RANGE}, timestamp_millis(ms), NULL)")
-    from_text = let("written", as_text("dated"), iso_time("written"))
-    return let(
-        "dated",
-        unwrapped(value, "$date"),
-        f"IF(size({as_object('dated')}) = 1, {from_millis}, {from_text})",
-    )
+    written = f"coalesce({as_text(value, '$date')}, {as_text(value)})"
+    return f"""CASE
+        WHEN array_size({object_keys(value)}) > 1 THEN NULL
+        WHEN array_size({object_keys(value, "$date")}) = 1 THEN {from_millis}
+        ELSE {let("written", written, iso_time("written"))}
+    END"""
+
+
+def nesting_depth(source: str) -> str:
+    """How deeply the lists and objects of a JSON text are nested."""
+    brackets = f"split(regexp_replace({source}, {literal(_NO_BRACKETS)}, ''), '')"
+    return f"""aggregate(
+        {brackets},
+        struct(0 AS now, 0 AS most),
+        (depth, bracket) -> struct(
+            depth.now + IF(bracket IN ('[', '{{'), 1, -1) AS now,
+            greatest(depth.most, depth.now) AS most),
+        depth -> depth.most)"""
 
 
-def portable_json(value: str) -> str:
-    """A value as JSON text in which wrapped ids and dates, at any depth, are plain text.
+def portable_json(compact_json: str) -> str:
+    """Compact JSON text with its wrapped ids and dates, at any depth, made plain text.
 
     Gives ``struct<text, ids, dates>``, with the number of replacements of each kind. Compact
     JSON holds no line breaks, so they serve to cut it into pieces, every second one a date.
     """
-    cut = f"regexp_replace(to_json({value}), {literal(_WRAPPED_DATE)}, '\\n$0\\n')"
+    cut = f"regexp_replace({compact_json}, {literal(_WRAPPED_DATE)}, '\\n$0\\n')"
     date = iso_text(let("wrapper", "parse_json(piece)", instant("wrapper")))
     pieces = f"""transform(split({cut}, '\\n'), (piece, place) -> named_struct(
         'source', piece, 'date', IF(place % 2 = 1, concat('"', {date}, '"'), NULL)))"""

@@ -5,7 +5,7 @@ from __future__ import annotations
 import logging
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame, Observation, SparkSession
 
 from wardflow.functions.sql import columns
 from wardflow.operators.distress import FLAG_COLUMNS, with_distress_flags
@@ -46,16 +46,16 @@ class IngestReport(LineCounts):
     documents_written: int
 
 
-def rejected_table(lines: DataFrame, location: str) -> StoredTable:
+def rejected_table(spark: SparkSession, location: str) -> StoredTable:
     """Where the job that writes to ``location`` keeps the lines that are no documents."""
-    return StoredTable(lines.sparkSession, f"{location}/quarantine/lines")
+    return StoredTable(spark, f"{location}/quarantine/lines")
 
 
 def quarantine_lines(lines: DataFrame, location: str) -> LineCounts:
     """Store the lines that are no documents, with line number, reason and text."""
     seen = Observation()
     counted = lines.observe(seen, *columns(lines="count(*)"))
-    quarantined = rejected_table(lines, location).append(rejected_lines(counted))
+    quarantined = rejected_table(lines.sparkSession, location).append(rejected_lines(counted))
     counts = LineCounts(seen.get["lines"], quarantined)
     logger.info("checked the export: %s", counts)
     return counts

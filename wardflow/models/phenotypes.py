@@ -60,6 +60,8 @@ def _best_centres(
         .persist()
     )
     try:
+        if len(few := points.take(groups + 1)) <= groups:
+            return sorted(row.features.toArray().tolist() for row in few)
         models = [KMeans(k=groups, seed=seed, weightCol="count").fit(points) for seed in seeds]
     finally:
         points.unpersist()

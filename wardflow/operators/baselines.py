@@ -60,16 +60,24 @@ def _mean_of(term: str, values: str) -> str:
 
 
 def _clip_in_row(rows: DataFrame) -> DataFrame:
-    """Every pass but the last discards a value, so there are at most as many passes as values."""
-    deviation = f"sqrt({_mean_of('(value - mean) * (value - mean)', 'state.kept')})"
-    survivors = "filter(state.kept, value -> abs(value - mean) <= reach)"
+    """Fold over the range of accepted values, which narrows until a pass leaves it as it was.
+
+    Every pass but the last discards a value, so there are at most as many passes as values.
+    """
+    accepted = "filter(all_values, value -> value >= state.low AND value <= state.high)"
+    deviation = f"sqrt({_mean_of('(value - mean) * (value - mean)', 'kept')})"
+    survivors = "filter(kept, value -> abs(value - mean) <= reach)"
     survivors = let("reach", _REACH.format(deviation=deviation), survivors)
-    survivors = let("mean", _mean_of("value", "state.kept"), survivors)
-    next_state = named_struct({"kept": "rest", "done": "size(rest) = size(state.kept)"})
+    survivors = let("mean", _mean_of("value", "kept"), survivors)
+    narrowed = named_struct(
+        {"low": "array_min(rest)", "high": "array_max(rest)", "done": "size(rest) = size(kept)"}
+    )
     clipped = f"""aggregate(
         all_values,
-        named_struct('kept', all_values, 'done', false),
-        (state, step) -> IF(state.done, state, {let("rest", survivors, next_state)})).kept"""
+        struct(double('-inf') AS low, double('inf') AS high, false AS done),
+        (state, step) ->
+            IF(state.done, state, {let("kept", accepted, let("rest", survivors, narrowed))}),
+        state -> {accepted})"""
     series = (
         rows.groupBy(*STAY)
         .agg(*columns(HR="collect_list(HR)", RR="collect_list(RR)"))

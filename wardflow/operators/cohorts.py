@@ -7,11 +7,11 @@ before they meet, so neither a bed with many former occupants nor one listed man
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from wardflow.functions.sql import columns
+from wardflow.functions.sql import columns, identifier
 from wardflow.functions.values import iso_date, utc_day
 from wardflow.operators.distress import (
+    FEATURE_COLUMNS,
     FLAG_COLUMNS,
     FLAGS,
     project_features,
@@ -58,7 +58,7 @@ def with_list_columns(occupants: DataFrame, cohort: DataFrame) -> DataFrame:
             taken.add(names[name].lower())
     listed = cohort.toDF(*({**names, **_AS_BED}[name] for name in cohort.columns))
     joined = join_lookup(listed, occupants, BED, "inner")
-    return joined.select(*(f"`{name}`" for name in [*occupants.columns, *names.values()]))
+    return joined.selectExpr(*map(identifier, [*occupants.columns, *names.values()]))
 
 
 def cohort_base_table(
@@ -70,10 +70,15 @@ def cohort_base_table(
 
 
 def cohort_feature_table(flagged: DataFrame, cohort: DataFrame) -> DataFrame:
-    """The feature table of flagged occupants, one row per list row, then the list's columns."""
-    rows = with_list_columns(flagged, cohort)
-    rows = rows.withColumns({listed: F.col(bed) for listed, bed in _AS_BED.items()})
-    return project_features(rows, cohort.columns)
+    """The feature table of flagged occupants, one row per list row, then the list's columns.
+
+    A list column that is named like a feature, such as ``name``, gives way to the patient's.
+    """
+    taken = {name.lower() for name in FEATURE_COLUMNS}
+    listed = [name for name in cohort.columns if name.lower() not in taken]
+    features = project_features(flagged.withColumnsRenamed(_AS_LISTED), LISTED_BED)
+    joined = join_lookup(cohort.selectExpr(*map(identifier, listed)), features, LISTED_BED, "inner")
+    return joined.selectExpr(*map(identifier, [*FEATURE_COLUMNS, *listed]))
 
 
 def enrolled_stays(patients: DataFrame, cohort: DataFrame) -> DataFrame:

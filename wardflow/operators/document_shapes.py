@@ -8,8 +8,18 @@ from pyspark.sql import DataFrame
 
 from wardflow.functions.notes import NOTE_HEADINGS
 from wardflow.functions.sql import columns, let, literal, literals, named_struct
-from wardflow.functions.variants import as_list, as_object, as_text, instant, member, portable_json
-from wardflow.operators.documents import typed_fields
+from wardflow.functions.variants import (
+    as_list,
+    as_object,
+    as_text,
+    instant,
+    list_length,
+    member,
+    nesting_depth,
+    object_keys,
+    portable_json,
+)
+from wardflow.operators.documents import DOCUMENT, typed_fields
 from wardflow.operators.patients import with_note_values
 from wardflow.schemas import KEPT_FIELDS
 from wardflow.session import materialize
@@ -22,12 +32,12 @@ _NODES = "array<struct<path: string, kind: string, value: variant>>"
 def _kind(value: str) -> str:
     return let(
         "keys",
-        f"map_keys({as_object(value)})",
+        object_keys(value),
         f"""CASE
             WHEN keys = array('$oid') THEN 'id'
             WHEN keys = array('$date') THEN 'date'
             WHEN keys IS NOT NULL THEN 'object'
-            WHEN {as_list(value)} IS NOT NULL THEN 'list'
+            WHEN {list_length(value)} IS NOT NULL THEN 'list'
             ELSE coalesce(
                 map('STRING', 'text', 'BOOLEAN', 'boolean', 'VOID', 'null')[
                     schema_of_variant({value})],
@@ -43,8 +53,7 @@ def _node(path: str, value: str) -> str:
 def _walk(fields: str, open_lists: bool) -> str:
     """Every value below a map of top-level ``fields``, as (path, kind, value).
 
-    A fold opens one level per step within the row. Each level takes two brackets of the line's
-    text, which bounds the number of steps; those past the deepest level do nothing.
+    A fold within the row opens one level per step, for as many steps as the line is deep.
     """
     in_object = f"""transform(map_entries({as_object("node.value")}), field ->
         {_node("concat(node.path, '.', field.key)", "field.value")})"""
@@ -56,7 +65,7 @@ def _walk(fields: str, open_lists: bool) -> str:
         node -> IF(node.kind = 'object', {in_object}, {in_list})))"""
     top_level = f"transform(map_entries({fields}), field -> {_node('field.key', 'field.value')})"
     return f"""aggregate(
-        sequence(0, octet_length(body) div 2),
+        sequence(1, {nesting_depth("body")}),
         named_struct('seen', cast(array() AS {_NODES}), 'level', {top_level}),
         (walk, step) -> IF(
             size(walk.level) = 0,
@@ -80,9 +89,9 @@ def document_leaves(documents: DataFrame) -> DataFrame:
         END""",
         "number_value": f"IF(leaf.kind = 'number', {member('leaf.value', as_type='double')}, NULL)",
         "time_value": f"IF(leaf.kind = 'date', {instant('leaf.value')}, NULL)",
-        "items": f"array_size({as_list('leaf.value')})",
+        "items": list_length("leaf.value"),
     }
-    leaves = f"transform({_leaves(as_object('document'))}, leaf -> {named_struct(typed)})"
+    leaves = f"transform({_leaves(as_object(*DOCUMENT))}, leaf -> {named_struct(typed)})"
     return documents.selectExpr("line_id", f"inline({leaves})")
 
 
@@ -91,7 +100,7 @@ def field_shapes(documents: DataFrame) -> DataFrame:
 
     Each line also emits its distinct shapes, so lines are counted without shuffling their ids.
     """
-    nodes = _walk(as_object("document"), open_lists=True)
+    nodes = _walk(as_object(*DOCUMENT), open_lists=True)
     tagged = let(
         "shapes",
         f"transform({nodes}, found -> concat(found.kind, ' ', found.path))",
@@ -120,11 +129,11 @@ def wide_base_table(documents: DataFrame, max_columns: int = MAX_WIDE_COLUMNS) -
     Ids and dates are unwrapped and lists are JSON text. Should there be more than
     ``max_columns`` paths, the rarest go together into a column ``otherFields``.
     """
-    kept = f"map_filter({as_object('document')}, (key, value) -> key IN ({literals(KEPT_FIELDS)}))"
+    kept = f"map_filter({as_object(*DOCUMENT)}, (key, value) -> key IN ({literals(KEPT_FIELDS)}))"
     unquoted = f"""IF(startswith(json, '"'), {as_text("parse_json(json)")}, json)"""
     text = f"""IF(
         leaf.kind IN ('id', 'date', 'list'),
-        {let("json", f"{portable_json('leaf.value')}.text", unquoted)},
+        {let("json", f"{portable_json('to_json(leaf.value)')}.text", unquoted)},
         {as_text("leaf.value")})"""
     cells = f"transform({_leaves(kept)}, leaf -> named_struct('path', leaf.path, 'text', {text}))"
     rows = documents.select("line_id", *columns(cells=cells, notes=typed_fields()["notes"]))

@@ -12,7 +12,7 @@ from pyspark.sql.types import DataType, StructType
 from wardflow.functions import variants
 from wardflow.functions.sql import columns, let, literal, literals, named_struct
 from wardflow.functions.values import decimal_number, iso_text, matches
-from wardflow.functions.variants import as_object, as_text, member, one_or_many
+from wardflow.functions.variants import as_text, is_object, member, object_keys, one_or_many
 from wardflow.schemas import (
     FLAG,
     INSTANT,
@@ -26,37 +26,38 @@ from wardflow.schemas import (
     TEXTS,
 )
 
+# Where a parsed line holds its document. Spark's parser ignores whatever follows the first value,
+# so a line is parsed as the first item of a list whose second must be the line's own hash.
+DOCUMENT = ("parsed", 0)
+
 # Free-text fields that are typed as one text but may be exported as a list of lines.
 _FREE_TEXT = ("chiefComplaint", "otherComplications", "onSet")
 
 
 def parse_lines(lines: DataFrame) -> DataFrame:
-    """Add the parsed ``document``, its ``_id``, and the ``reason`` if a line is no document.
+    """Add the ``parsed`` line, its ``_id``, and the ``reason`` if it is no document.
 
     A key that an object repeats keeps its last value, for which the session is set to allow it.
     """
     lines.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
-    # The parser ignores whatever follows the first value. Parsing the line as the first item of
-    # a list that ends in the line's own hash shows whether it was exactly one value.
     framed = "try_parse_json(concat('[', body, ',', xxhash64(body), ']'))"
-    is_one_value = "try_variant_get(framed, '$[1]', 'bigint') = xxhash64(body)"
-    document = let("framed", framed, f"IF({is_one_value}, variant_get(framed, '$[0]'), NULL)")
+    is_one_value = f"{as_text('parsed', 1)} <=> string(xxhash64(body))"
     # A generator keeps later filters from being pushed below, where they would parse again.
-    parsed = lines.selectExpr("*", f"explode(array({document})) AS document")
-    identified = parsed.selectExpr("*", f"{variants.object_id(member('document', '_id'))} AS _id")
+    parsed = lines.selectExpr("*", f"explode(array({framed})) AS parsed")
+    _id = f"IF({is_one_value}, {variants.object_id(member(*DOCUMENT, '_id'))}, NULL)"
     is_blank = matches("coalesce(body, '')", r"[ \t\r\n]*+")
     reason = f"""CASE
         WHEN _id IS NOT NULL THEN NULL
         WHEN {is_blank} THEN 'blank'
-        WHEN document IS NULL THEN 'not_json'
-        WHEN {as_object("document")} IS NULL THEN 'not_object'
+        WHEN NOT {is_one_value} THEN 'not_json'
+        WHEN NOT {is_object(*DOCUMENT)} THEN 'not_object'
         ELSE 'no_id'
     END"""
-    return identified.selectExpr("*", f"{reason} AS reason")
+    return parsed.selectExpr("*", f"{_id} AS _id").selectExpr("*", f"{reason} AS reason")
 
 
 def accepted_documents(lines: DataFrame) -> DataFrame:
-    """The lines that hold one JSON object with an id: ``line_id, body, document, _id``."""
+    """The lines that hold one JSON object with an id: ``line_id, body, parsed, _id``."""
     return parse_lines(lines).where("_id IS NOT NULL").drop("reason")
 
 
@@ -76,7 +77,7 @@ def latest_versions(versions: DataFrame) -> DataFrame:
 
 def portable_documents(documents: DataFrame) -> DataFrame:
     """Each document as JSON text without id and date wrappers, and how many were replaced."""
-    portable = f"inline(array({variants.portable_json('document')}))"
+    portable = f"inline(array({variants.portable_json(as_text(*DOCUMENT))}))"
     return documents.selectExpr(
         "line_id", "_id", f"{portable} AS (document, ids_converted, dates_converted)"
     )
@@ -87,7 +88,7 @@ def typed_fields(schema: StructType = PATIENT) -> dict[str, str]:
     fields = {field.name: _typed((field.name,), field.dataType) for field in schema}
     irregular = {
         "_id": "_id",
-        **{name: _joined_lines(member("document", name)) for name in _FREE_TEXT},
+        **{name: _joined_lines(member(*DOCUMENT, name)) for name in _FREE_TEXT},
         "documents": _lab_reports(),
         "notes": _notes(),
         "orders": _orders(),
@@ -106,24 +107,24 @@ def other_fields(schema: StructType = PATIENT) -> str:
 
     These are the fields outside ``schema``, and text fields that were exported as an object.
     """
-    untyped = [name for name in KEPT_FIELDS if name not in schema.names]
-    textual = [field.name for field in schema if field.dataType in (TEXT, TEXTS)]
-    left_over = f"""map_filter({as_object("document")}, (name, content) ->
-        array_contains(cast(array({literals(untyped)}) AS array<string>), name)
-        OR (name != '_id' AND name IN ({literals(textual)})
-            AND {as_object("content")} IS NOT NULL))"""
-    portable = variants.portable_json("content")
-    return f"transform_values({left_over}, (name, content) -> {portable}.text)"
+    content = {name: member(*DOCUMENT, name) for name in KEPT_FIELDS if name not in schema.names}
+    for field in schema:
+        if field.dataType in (TEXT, TEXTS) and field.name != "_id":
+            path = (*DOCUMENT, field.name)
+            content[field.name] = f"IF({is_object(*path)}, {member(*path)}, NULL)"
+    entries = ", ".join(f"{literal(name)}, {value}" for name, value in content.items())
+    present = f"map_filter(map({entries}), (name, content) -> content IS NOT NULL)"
+    portable = variants.portable_json("to_json(content)")
+    return f"transform_values({present}, (name, content) -> {portable}.text)"
 
 
 def _typed(path: tuple[str, ...], data_type: DataType) -> str:
     """A regular field, read strictly by its declared type."""
     if isinstance(data_type, StructType):
         fields = {field.name: _typed((*path, field.name), field.dataType) for field in data_type}
-        return f"IF({as_object('document', *path)} IS NULL, NULL, {named_struct(fields)})"
-    if data_type == TEXT:
-        return variants.key_text("document", "body", *path)
+        return f"IF({is_object(*DOCUMENT, *path)}, {named_struct(fields)}, NULL)"
     readers = {
+        TEXT: lambda value: variants.key_text(value, "body", *path),
         TEXTS: variants.texts,
         INSTANT: variants.instant,
         FLAG: variants.only_boolean,
@@ -131,17 +132,17 @@ def _typed(path: tuple[str, ...], data_type: DataType) -> str:
         NUMBER: lambda value: decimal_number(as_text(value)),
     }
     if data_type not in readers:
-        return member("document", *path, as_type=data_type.simpleString())
-    return let("raw", member("document", *path), readers[data_type]("raw"))
+        return member(*DOCUMENT, *path, as_type=data_type.simpleString())
+    return let("raw", member(*DOCUMENT, *path), readers[data_type]("raw"))
 
 
 def _joined_lines(value: str) -> str:
     return let("raw", value, f"array_join({variants.texts('raw')}, '\\n')")
 
 
-def _objects(value: str, *keys: str, fields: str) -> str:
+def _objects(value: str, *path: str | int, fields: str) -> str:
     """The objects in a list, as structs of ``fields``; null where the value is no list."""
-    return f"array_compact({member(value, *keys, as_type=f'array<struct<{fields}>>')})"
+    return f"array_compact({member(value, *path, as_type=f'array<struct<{fields}>>')})"
 
 
 def _vitals() -> str:
@@ -152,7 +153,7 @@ def _vitals() -> str:
         "daysHR": decimal_number("entry.daysHR"),
         "daysRR": decimal_number("entry.daysRR"),
     }
-    entries = _objects("document", "vitals", fields=fields)
+    entries = _objects(*DOCUMENT, "vitals", fields=fields)
     return f"transform({entries}, entry -> {named_struct(entry)})"
 
 
@@ -163,18 +164,18 @@ def _lab_reports() -> str:
     """
     result_type = "struct<value: string, unit: string>"
     result = f"""CASE
-        WHEN size({as_object("raw")}) > 0 THEN {member("raw", as_type=result_type)}
+        WHEN array_size({object_keys("raw")}) > 0 THEN {member("raw", as_type=result_type)}
         WHEN {variants.truthy("raw")} THEN cast(struct(NULL, NULL) AS {result_type})
     END"""
     time = "report.reportedAt"
-    unwrapped_time = f"IF({as_object(time)} IS NULL, NULL, {iso_text(variants.instant(time))})"
+    unwrapped_time = f"IF({is_object(time)}, {iso_text(variants.instant(time))}, NULL)"
     report = {
         "label": "report.label",
         "reportedAt": f"coalesce({unwrapped_time}, {as_text(variants.unwrapped(time, '$date'))})",
         "attributes": f"transform_values(report.attributes, (analyte, raw) -> {result})",
     }
     fields = "label: string, reportedAt: variant, attributes: map<string, variant>"
-    reports = _objects("document", "documents", fields=fields)
+    reports = _objects(*DOCUMENT, "documents", fields=fields)
     return f"transform({reports}, report -> {named_struct(report)})"
 
 
@@ -183,7 +184,7 @@ def _notes() -> str:
     components = one_or_many("part.components", "struct<displayName: string, value: string>")
     parts = one_or_many("note.content", "struct<components: variant>")
     content = f"transform({parts}, part -> named_struct('components', array_compact({components})))"
-    notes = _objects("document", "notes", "finalNotes", fields="content: variant")
+    notes = _objects(*DOCUMENT, "notes", "finalNotes", fields="content: variant")
     return f"named_struct('finalNotes', transform({notes}, note -> struct({content} AS content)))"
 
 
@@ -197,6 +198,6 @@ def _orders() -> str:
         return f"transform({texts}, text -> named_struct({literal(field)}, text))"
 
     kinds = named_struct({kind: order_list(kind, field) for kind, field in ORDER_KINDS.items()})
-    raw = ", ".join(member("document", "orders", status) for status in ORDER_STATUSES)
+    raw = ", ".join(member(*DOCUMENT, "orders", status) for status in ORDER_STATUSES)
     statuses = {status: f"typed[{index}]" for index, status in enumerate(ORDER_STATUSES)}
     return let("typed", f"transform(array({raw}), lists -> {kinds})", named_struct(statuses))

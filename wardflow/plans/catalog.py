@@ -1,0 +1,22 @@
+"""The ready-made queries by name."""
+
+from __future__ import annotations
+
+import inspect
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+
+from wardflow.plans import cohorts, exports, flags, labs, models, patients, streams, trends, vitals
+
+Query = Callable[[SparkSession, str], DataFrame]
+
+
+def named_queries() -> dict[str, Query]:
+    """Every public function of the query modules."""
+    return {
+        name: function
+        for module in (patients, flags, labs, cohorts, exports, vitals, trends, streams, models)
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if function.__module__ == module.__name__ and not name.startswith("_")
+    }

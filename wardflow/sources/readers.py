@@ -8,6 +8,7 @@ from pyspark.sql.types import StructType
 from wardflow.functions.sql import columns, identifier
 from wardflow.schemas import EXPORT_LINE, HISTORY, LISTED_BED, PATIENT
 from wardflow.sources.formats import reader, typed_cells
+from wardflow.sources.stored import StoredTable
 
 JSON_LINES = "jsonl"
 
@@ -15,7 +16,7 @@ JSON_LINES = "jsonl"
 def read_table(
     spark: SparkSession, location: str, schema: StructType, file_format: str = "parquet"
 ) -> DataFrame:
-    """The declared columns of a table. A column that the files lack reads as null."""
+    """The declared columns of plain files. A column that they lack reads as null."""
     return reader(spark, file_format).schema(schema).load(location)
 
 
@@ -25,6 +26,12 @@ def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:
     return spark.range(0).select(columns(**nulls)).limit(0)
 
 
+def spread(scan: DataFrame) -> DataFrame:
+    """Share out a scan whose few splits would leave most cores idle during costly parsing."""
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    return scan.repartition(cores) if 2 * scan.rdd.getNumPartitions() <= cores else scan
+
+
 def read_patients(
     spark: SparkSession,
     location: str | None = None,
@@ -32,17 +39,17 @@ def read_patients(
     schema: StructType = PATIENT,
     **options: str,
 ) -> DataFrame:
-    """The typed patient collection, from files or any installed connector.
+    """The typed patient collection: a stored table, plain files or any installed connector.
 
     Only the fields of ``schema`` are read; widen it to carry more of them into the base table.
     ``options`` go to the data source, such as a connector's address and collection name.
     """
+    if location and (stored := StoredTable(spark, location)).exists():
+        return reader(spark, stored.file_format).schema(schema).load(stored.paths())
     return reader(spark, file_format).options(**options).schema(schema).load(location)
 
 
-def read_history(
-    spark: SparkSession, location: str | list[str], file_format: str = "parquet"
-) -> DataFrame:
+def read_history(spark: SparkSession, location: str, file_format: str = "parquet") -> DataFrame:
     """A plain table of readings. History columns get their declared types; extra ones are kept.
 
     Every error is raised, since a history mistaken for empty would be replaced by the next run.
@@ -75,7 +82,7 @@ def read_export(spark: SparkSession, location: str, file_format: str = JSON_LINE
     Lines of files are numbered from 1, by file name and then by position.
     """
     if file_format != JSON_LINES:
-        return read_table(spark, location, EXPORT_LINE, file_format)
+        return spread(read_table(spark, location, EXPORT_LINE, file_format))
     lines = spark.read.text(location, lineSep="\n").selectExpr(
         "_metadata.file_path AS file",
         "_metadata.file_block_start AS block",

@@ -23,7 +23,7 @@ def flags_table(spark: SparkSession, location: str) -> KeyedTable:
 def keep_current_flags(lines: DataFrame, location: str, every: str | None = None) -> StreamingQuery:
     """Keep one row per patient, from the latest version. An older one changes nothing."""
     table = flags_table(lines.sparkSession, location)
-    quarantine = rejected_table(lines, location)
+    quarantine = rejected_table(lines.sparkSession, location)
 
     def on_batch(arrived: DataFrame, batch: int) -> None:
         append_once(quarantine, rejected_lines(arrived), batch)
@@ -45,7 +45,7 @@ def keep_flag_periods(lines: DataFrame, location: str, every: str | None = None)
     """
     table = flags_table(lines.sparkSession, location)
     versions = StoredTable(lines.sparkSession, f"{location}/flag_log")
-    quarantine = rejected_table(lines, location)
+    quarantine = rejected_table(lines.sparkSession, location)
 
     def on_batch(arrived: DataFrame, batch: int) -> None:
         append_once(quarantine, rejected_lines(arrived), batch)

@@ -38,23 +38,26 @@ RUN_LOG = record(
 _STEPS = record(step=INT, run_id=LONG, run_at=INSTANT, previous_run_at=INSTANT)
 
 
-def merge_snapshots(feed: SnapshotFeed, store: HistoryStore, log: StoredTable) -> None:
+def merge_snapshots(
+    feed: SnapshotFeed, store: HistoryStore, log: StoredTable
+) -> dict[int, HistoryChange]:
     """Merge each new run into the history, storing it after each, and rewrite the run log.
 
     A run's counts are recorded with the version that holds its rows, and the log is derived from
-    them, so a stop between the two loses nothing.
+    them, so a stop between the two loses nothing. Returns what each new run changed.
     """
 
     def progress(run: Run, change: HistoryChange) -> dict[str, Any]:
         applied = {**store.table.version.note.get("applied", {}), str(run.run_id): asdict(change)}
         return {"position": run.position, "applied": applied}
 
-    runs = feed.catch_up()
+    runs, changes = feed.catch_up(), {}
     for run in pending(runs, store.table.version.note.get("position")):
         snapshot = feed.readings([run]).drop("run_id")
-        change = merge_snapshot(snapshot, store, partial(progress, run))
-        logger.info("run %d added %d rows", run.run_id, change.rows_added)
-    log.replace(_small_table(feed, _log_rows(runs, store), RUN_LOG).coalesce(1))
+        changes[run.run_id] = merge_snapshot(snapshot, store, partial(progress, run))
+        logger.info("run %d added %d rows", run.run_id, changes[run.run_id].rows_added)
+    log.replace(_small_table(feed, _log_rows(runs, store), RUN_LOG))
+    return changes
 
 
 def _log_rows(runs: Sequence[Run], store: HistoryStore) -> list[tuple]:
