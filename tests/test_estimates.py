@@ -148,8 +148,10 @@ def test_a_planted_phrase_is_suggested_first(spark):
         for number in range(120)
     ]
     found = suggestions.suggest_keywords(patients_of(spark, *ward), frame(spark, CASE_REVIEW, reviews))
-    shown = found.select("flag", "rank", "phrase", "cases", "holdout_distress_share")
-    assert_rows(shown, [("symptoms", 1, "blue lips", 20, 1.0)])
+    assert_rows(
+        found.select("flag", "rank", "phrase", "cases", "unflagged_cases", "holdout_distress_share"),
+        [("symptoms", 1, "blue lips", 20, 20, 1.0), ("symptoms", 2, "grunting", 20, 0, 1.0)],
+    )
 
 
 def test_suggested_phrases_hold_up_on_held_out_cases(spark, test_data):

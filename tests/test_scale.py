@@ -12,9 +12,9 @@ from tests import plain
 from tests.comparing import assert_rows, settings
 from tests.rows import at, history_of, patient, patients_of, reading
 from wardflow import distress_features, session
-from wardflow.operators import baselines, history
+from wardflow.operators import baselines, history, joins
 from wardflow.operators.linkage import link_records
-from wardflow.operators.sequences import over, with_lags, with_running_total
+from wardflow.operators.sequences import MAX_ROWS_SETTING, SlicedWindows, Windows, by_key_size
 from wardflow.operators.trends import points, rolling_vitals
 from wardflow.plans import tables
 from wardflow.plans.catalog import named_queries
@@ -30,6 +30,11 @@ AS_IF_LARGE = {
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k",
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "8k",
 }
+EITHER_WAY = pytest.mark.parametrize("max_rows", [2, 10_000], ids=["sliced", "whole"])
+
+
+def large_keys_from(spark, max_rows: int):
+    return settings(spark, {MAX_ROWS_SETTING: str(max_rows)})
 
 
 def plan_of(frame) -> str:
@@ -84,43 +89,79 @@ def test_a_hot_stay_is_split_over_tasks(spark, join):
     assert "skew=true" in plan_of(joined)
 
 
-def test_sliced_lags_equal_a_window_over_the_whole_stay(spark, data_dir):
+def test_the_key_filter_keeps_every_wanted_row_even_when_crowded(spark, monkeypatch):
+    rows = spark.range(20_000).selectExpr("nullif(string(id), '0') AS key")
+    wanted = rows.where("key IS NULL OR key LIKE '%7'")
+    assert joins.narrow_to(rows, wanted, ["key"]).count() < 1.01 * wanted.count()
+    monkeypatch.setattr(joins, "MAX_FILTER_WORDS", 64)
+    assert wanted.subtract(joins.narrow_to(rows, wanted, ["key"])).isEmpty()
+
+
+def test_only_large_keys_are_sliced(spark):
+    rows = spark.range(900).selectExpr("CASE id % 3 WHEN 0 THEN -1 WHEN 1 THEN id END AS key")
+    with large_keys_from(spark, 100):
+        routed = by_key_size(rows, ["key"], lambda part, windows: part.where(str(windows.sliced)))
+    assert_rows(routed.groupBy("key").count(), [(-1, 300), (None, 300)])
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "bed_moves",
+        "clipped_vitals_baseline",
+        "fast_breathing_episodes",
+        "link_patient_records",
+        "next_rr_forecast",
+        "rolling_vitals",
+        "stream_flag_versions",
+        "vitals_before_abg",
+    ],
+)
+def test_large_keys_get_the_same_results(spark, odd_dir, name):
+    with large_keys_from(spark, 8):
+        sliced = QUERIES[name](spark, odd_dir)
+    assert_rows(sliced, QUERIES[name](spark, odd_dir))
+
+
+def test_sliced_lags_reach_both_ways(spark, data_dir):
     series = points(tables.history(spark, data_dir), rr="max(RR)")
-    for lags in ({"a": 1}, {"a": -1}, {"a": 3, "b": 1, "c": -2}):
-        whole = (f"lag(rr, {steps}) {over(STAY, 'vitalTimestamp')}" for steps in lags.values())
-        assert_rows(with_lags(series, STAY, "vitalTimestamp", "rr", lags), series.selectExpr("*", *whole))
+    arguments = series, "vitalTimestamp", "rr", {"a": 3, "b": 1, "c": -2}
+    assert_rows(SlicedWindows(STAY).with_lags(*arguments), Windows(STAY).with_lags(*arguments))
 
 
 def test_running_totals_continue_across_range_slices(spark):
     rows = spark.range(3000).selectExpr("nullif(id % 5 div 3, 1) AS key", "hash(id) AS place", "id")
     with settings(spark, AS_IF_LARGE):
-        found = with_running_total(rows, ["key"], ["place", "id"], weight="id")
-    running = f"sum(id) {over(['key'], 'place, id')}"
-    assert_rows(found, rows.selectExpr("*", "sum(id) OVER (PARTITION BY key)", running))
+        sliced = SlicedWindows(["key"]).with_running_total(rows, ["place", "id"], "id")
+    assert_rows(sliced, Windows(["key"]).with_running_total(rows, ["place", "id"], "id"))
 
 
-def test_an_absurd_value_does_not_outlive_its_window(spark):
+@EITHER_WAY
+def test_an_absurd_value_does_not_outlive_its_window(spark, max_rows):
     rows = history_of(spark, reading("A", 1, 1e300), reading("A", 24, 70.0), reading("A", 25, 80.0))
-    assert rolling_vitals(rows).sort("vitalTimestamp").tail(1)[0].mean_hr_24h == 75.0
+    with large_keys_from(spark, max_rows):
+        assert rolling_vitals(rows).sort("vitalTimestamp").tail(1)[0].mean_hr_24h == 75.0
 
 
-def test_long_stays_get_the_same_statistics_from_counts(spark, odd_dir):
-    stored, series = tables.history(spark, odd_dir), plain.rates_by_stay(odd_dir)
-    assert_rows(baselines.clipped_baselines(stored, max_rows=15), plain.clipped_vitals_baseline(odd_dir))
+@EITHER_WAY
+def test_medians_are_exact(spark, odd_dir, max_rows):
+    series = plain.rates_by_stay(odd_dir)
     profiles = [
         (*stay, median(series[*stay, "HR"]), median(rr), sum(rate > 24 for rate in rr) / len(rr))
         for (*stay, measure), rr in list(series.items())
         if measure == "RR" and series[*stay, "HR"]
     ]
-    assert_rows(baselines.rate_profiles(stored, max_rows=15), profiles)
+    with large_keys_from(spark, max_rows):
+        assert_rows(baselines.rate_profiles(tables.history(spark, odd_dir)), profiles)
 
 
-def test_clipping_goes_on_for_as_many_passes_as_it_takes(spark):
+@EITHER_WAY
+def test_clipping_goes_on_for_as_many_passes_as_it_takes(spark, max_rows):
     values = [80.0] * 30 + [10.0**power for power in range(3, 9)]
     stored = history_of(spark, *(reading("A", 1, value, None) for value in values))
-    for max_rows in (10, 1000):
-        found = baselines.clipped_baselines(stored, max_rows)
-        assert_rows(found, [("A", "1", "HR", 30, 6, 80.0, 80.0, 80.0)])
+    with large_keys_from(spark, max_rows):
+        found = baselines.clipped_baselines(stored)
+    assert_rows(found, [("A", "1", "HR", 30, 6, 80.0, 80.0, 80.0)])
 
 
 def test_a_long_chain_and_a_large_group_each_become_one_person(spark):

@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame
 from wardflow.functions.sql import columns
 from wardflow.functions.values import DAY, hours_between, micros, period_offset
 from wardflow.models.linear import LinearModel, clamp
-from wardflow.operators.sequences import with_lags
-from wardflow.operators.trends import TIME, points
+from wardflow.operators.sequences import Windows, by_key_size
+from wardflow.operators.trends import TIME, dated, points
 from wardflow.schemas import STAY
 from wardflow.session import materialize
 
@@ -47,8 +47,12 @@ def forecast_examples(history: DataFrame) -> DataFrame:
 
     ``level`` is the median of the recent values, and ``label`` the point's distance from it.
     """
-    series = points(history.where("RR IS NOT NULL"), rr="avg(RR)")
-    lagged = with_lags(series, STAY, TIME, f"struct({TIME} AS time, rr)", {**_LAGS, "next": -1})
+
+    def compute(rows: DataFrame, windows: Windows) -> DataFrame:
+        series, lags = points(rows, rr="avg(RR)"), {**_LAGS, "next": -1}
+        return windows.with_lags(series, TIME, f"struct({TIME} AS time, rr)", lags)
+
+    lagged = by_key_size(dated(history).where("RR IS NOT NULL"), STAY, compute)
     recent = f"sort_array(array_compact(array({', '.join(f'{name}.rr' for name in _LAGS)})))"
     levelled = (
         lagged.where("back_1 IS NOT NULL")

@@ -1,4 +1,4 @@
-"""Phrases that signal respiratory distress but that no keyword list catches yet."""
+"""Phrases that signal respiratory distress and are in no keyword list yet."""
 
 from __future__ import annotations
 
@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from wardflow.functions.keywords import KeywordRule
 from wardflow.functions.sql import columns, let, literal, named_struct
 from wardflow.operators.distress import KEYWORD_RULES
+from wardflow.operators.joins import join_lookup
 from wardflow.operators.keyword_audit import NEGATIONS
 from wardflow.operators.sequences import over
 from wardflow.session import materialize
@@ -18,12 +19,21 @@ _MAX_WORDS = 3
 
 # A clause is a run of words with only single spaces between them, so each phrase cut from it is
 # a literal substring of the text and works as a keyword just as it is.
-_CLAUSE = r"[\p{L}\p{M}]++(?: [\p{L}\p{M}]++)*+"
-_DENIED = rf"(?<![\p{{L}}\p{{M}}])(?:{'|'.join(NEGATIONS)}) {_CLAUSE}"
+_LETTER = r"[\p{L}\p{M}]"
+_CLAUSE = f"{_LETTER}++(?: {_LETTER}++)*+"
+_DENIED = f"(?<!{_LETTER})(?:{'|'.join(NEGATIONS)}) {_CLAUSE}"
 
 # Words that cannot begin or end a phrase.
-_FILLERS = "a an and at by for in of on or the to with x".split()
-_HAS_LOOSE_END = "^(?:{0})(?: |$)| (?:{0})$".format("|".join(_FILLERS))
+_FILLERS = "a|an|and|at|by|for|in|of|on|or|since|the|to|with|x"
+_HAS_LOOSE_END = f"^(?:{_FILLERS})(?: |$)| (?:{_FILLERS})$"
+
+_COUNTS = {
+    "cases": "count_if(NOT holdout)",
+    "distress_cases": "count_if(NOT holdout AND distress)",
+    "unflagged_cases": "count_if(NOT holdout AND NOT flagged)",
+    "holdout_cases": "count_if(holdout)",
+    "holdout_distress_cases": "count_if(holdout AND distress)",
+}
 
 
 def suggest_keywords(
@@ -31,30 +41,25 @@ def suggest_keywords(
     reviews: DataFrame,
     per_flag: int = 20,
     min_cases: int = 3,
-    min_score: float = 1.0,
+    min_score: float = 2.0,
 ) -> DataFrame:
-    """Per flag, the best phrases of up to three words among the cases that the flag misses.
+    """Per flag, the phrases of up to three words that go most clearly with distress.
 
-    ``score`` is the z-score of the log odds ratio of distress with and without the phrase, on
-    the training cases. The held-out columns play no part in the choice and show whether a phrase
-    holds up. Denied phrases ("no cough") are not counted, and of phrases that occur in exactly
-    the same training cases only the longest is proposed.
+    Present keywords and denied phrases ("no cough") are taken out of the texts first. ``score``
+    is the z-score of the log odds ratio of distress with and without the phrase, on the training
+    cases, and ``unflagged_cases`` tells how many of them the phrase would add to its flag. The
+    held-out columns play no part in the choice and show whether a phrase holds up. Of phrases
+    that occur in exactly the same training cases only the longest is proposed.
     """
-    cases = materialize(_missed_cases(patients, reviews))
-    counts = {
-        "cases": "count_if(NOT holdout)",
-        "distress_cases": "count_if(NOT holdout AND distress)",
-        "holdout_cases": "count_if(holdout)",
-        "holdout_distress_cases": "count_if(holdout AND distress)",
-    }
-    totals = cases.groupBy("flag").agg(*columns(overall=named_struct(counts)))
+    cases = materialize(_case_texts(patients, reviews))
+    totals = cases.groupBy("flag").agg(*columns(overall=named_struct(_COUNTS)))
     phrases = (
-        cases.selectExpr("* EXCEPT (text)", f"explode({_phrases('text')}) AS phrase")
+        cases.selectExpr("* EXCEPT (clauses)", f"explode({_phrases('clauses')}) AS phrase")
         .groupBy("flag", "phrase")
-        .agg(*columns(**counts, which_cases="bit_xor(IF(holdout, 0, xxhash64(_id)))"))
+        .agg(*columns(**_COUNTS, which_cases="bit_xor(IF(holdout, 0, xxhash64(_id)))"))
         .where(f"cases >= {min_cases} AND NOT phrase RLIKE {literal(_HAS_LOOSE_END)}")
     )
-    scored = phrases.join(totals, "flag").selectExpr("*", f"{_z_score()} AS score")
+    scored = join_lookup(phrases, totals, ["flag"]).selectExpr("*", f"{_z_score()} AS score")
     twins = over(["flag", "which_cases"], "length(phrase) DESC, phrase")
     ranked = (
         scored.where(f"score >= {min_score}")
@@ -67,29 +72,36 @@ def suggest_keywords(
         "rank",
         "phrase",
         "score",
-        *counts,
+        *_COUNTS,
         "distress_cases / cases AS distress_share",
         "overall.distress_cases / overall.cases AS base_share",
         "try_divide(holdout_distress_cases, holdout_cases) AS holdout_distress_share",
     )
 
 
-def _missed_cases(patients: DataFrame, reviews: DataFrame) -> DataFrame:
-    """Per decided case and flag that is false for it, the text in which no keyword was found."""
+def _case_texts(patients: DataFrame, reviews: DataFrame) -> DataFrame:
+    """Per decided case and flag: whether it is ``flagged``, and the ``clauses`` left to mine."""
 
-    def missed_text(rule: KeywordRule) -> str:
+    def mined(flag: str, rule: KeywordRule) -> str:
+        keywords = "|".join(rf"\Q{term}\E" for term in rule.terms)
+        used_up = f"{_DENIED}|(?<!{_LETTER}){_LETTER}*?(?:{keywords}){_LETTER}*+"
+        distinct = f"array_distinct(regexp_extract_all(searched, {literal(_CLAUSE)}, 0))"
+        remaining = f"regexp_replace(array_join({distinct}, '.'), {literal(used_up)}, '.')"
+        fields = {
+            "flag": literal(flag),
+            "flagged": rule.found_in("searched"),
+            "clauses": f"regexp_extract_all({remaining}, {literal(_CLAUSE)}, 0)",
+        }
         searched = rule.search_text(*rule.texts(patients.schema).values())
-        return let("searched", searched, f"IF({rule.found_in('searched')}, NULL, searched)")
+        return let("searched", searched, named_struct(fields))
 
-    per_flag = ", ".join(f"{literal(flag)}, {missed_text(KEYWORD_RULES[flag])}" for flag in _FLAGS)
-    texts = patients.selectExpr("_id", f"explode(map({per_flag})) AS (flag, text)")
-    return texts.where("text IS NOT NULL").join(reviews.where("distress IS NOT NULL"), "_id")
+    per_flag = ", ".join(mined(flag, KEYWORD_RULES[flag]) for flag in _FLAGS)
+    texts = patients.selectExpr("_id", f"inline(array({per_flag}))")
+    return texts.join(reviews.where("distress IS NOT NULL"), "_id")
 
 
-def _phrases(text: str) -> str:
-    """The distinct phrases of a lower-cased text."""
-    affirmed = f"regexp_replace({text}, {literal(_DENIED)}, '')"
-    clauses = f"array_distinct(regexp_extract_all({affirmed}, {literal(_CLAUSE)}, 0))"
+def _phrases(clauses: str) -> str:
+    """The distinct runs of words in a list of clauses."""
     from_word = f"""transform(
         sequence(1, least({_MAX_WORDS}, size(words) - start)),
         length -> array_join(slice(words, start + 1, length), ' '))"""

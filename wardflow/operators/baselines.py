@@ -1,58 +1,52 @@
 """Robust statistics of each stay's rates: clipped means and exact medians.
 
-These need all of a stay's values at once. Stays of up to ``max_rows`` rows are handled in one
-step each; longer ones get the same exact result from distributed counts of their values.
+These need all of a stay's values at once. An ordinary stay is handled in one step; a large one
+gets the same exact result from distributed counts of its values.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame
 
 from wardflow.functions.sql import columns, let, named_struct
 from wardflow.operators.history import with_stay
 from wardflow.operators.joins import join_lookup
-from wardflow.operators.sequences import with_running_total
+from wardflow.operators.sequences import SlicedWindows, Windows, by_key_size
 from wardflow.operators.summaries import measures
 from wardflow.operators.trends import FAST_RR
 from wardflow.schemas import STAY
 from wardflow.session import materialize
 
-MAX_ROWS_IN_ONE_TASK = 100_000
-
 _SERIES = (*STAY, "measure")
 _REACH = "3 * {deviation} + 1e-6"
 
 
-def clipped_baselines(history: DataFrame, max_rows: int = MAX_ROWS_IN_ONE_TASK) -> DataFrame:
+def clipped_baselines(history: DataFrame) -> DataFrame:
     """Per stay and measure, the mean and range of the values that survive outlier clipping.
 
     Values more than three standard deviations from the mean are discarded, again and again,
     until none is left to discard.
     """
-    return _by_stay_length(history, max_rows, _clip_in_row, _clip_in_passes)
 
+    def compute(rows: DataFrame, windows: Windows) -> DataFrame:
+        return _clip_in_passes(_value_counts(rows)) if windows.sliced else _clip_in_row(rows)
+
+    return by_key_size(with_stay(history), STAY, compute)
 
-def rate_profiles(history: DataFrame, max_rows: int = MAX_ROWS_IN_ONE_TASK) -> DataFrame:
+
+def rate_profiles(history: DataFrame) -> DataFrame:
     """``median_hr``, ``median_rr`` and ``fast_share`` of each stay that has both rates."""
-    profiles = _by_stay_length(history, max_rows, _profile_in_group, _profile_from_counts)
+
+    def compute(rows: DataFrame, windows: Windows) -> DataFrame:
+        return _profile_from_counts(_value_counts(rows)) if windows.sliced else _profile(rows)
+
+    profiles = by_key_size(with_stay(history), STAY, compute)
     return profiles.where("median_hr IS NOT NULL AND median_rr IS NOT NULL")
 
 
-def _by_stay_length(
-    history: DataFrame,
-    max_rows: int,
-    if_short: Callable[[DataFrame], DataFrame],
-    if_long: Callable[[DataFrame], DataFrame],
-) -> DataFrame:
-    rows = with_stay(history).select(*STAY, "HR", "RR")
-    long_stays = materialize(rows.groupBy(*STAY).count().where(f"count > {max_rows}").drop("count"))
-    if long_stays.isEmpty():
-        return if_short(rows)
-    values = measures(join_lookup(rows, long_stays, STAY, "left_semi"), *STAY)
-    counts = materialize(values.groupBy(*_SERIES, "value").agg(*columns(copies="count(*)")))
-    return if_short(join_lookup(rows, long_stays, STAY, "left_anti")).unionByName(if_long(counts))
+def _value_counts(rows: DataFrame) -> DataFrame:
+    values = measures(rows, *STAY).groupBy(*_SERIES, "value")
+    return materialize(values.agg(*columns(copies="count(*)")))
 
 
 def _mean_of(term: str, values: str) -> str:
@@ -122,9 +116,10 @@ def _clip_in_passes(counts: DataFrame) -> DataFrame:
     return state.selectExpr(*_SERIES, "kept", "total - kept AS discarded", "baseline", "low", "high")
 
 
-def _profile_in_group(rows: DataFrame) -> DataFrame:
+def _profile(rows: DataFrame) -> DataFrame:
+    fast_share = f"avg(int(RR > {FAST_RR}))"
     return rows.groupBy(*STAY).agg(
-        *columns(median_hr="median(HR)", median_rr="median(RR)", fast_share=f"avg(int(RR > {FAST_RR}))")
+        *columns(median_hr="median(HR)", median_rr="median(RR)", fast_share=fast_share)
     )
 
 
@@ -137,7 +132,7 @@ def _profile_from_counts(counts: DataFrame) -> DataFrame:
         return f"({lower} + {upper}) / 2"
 
     breaths = "IF(measure = 'RR', copies, NULL)"
-    ranked = with_running_total(counts, _SERIES, ["value"], weight="copies")
+    ranked = SlicedWindows(_SERIES).with_running_total(counts, ["value"], weight="copies")
     return ranked.groupBy(*STAY).agg(
         *columns(
             median_hr=median("HR"),

@@ -10,7 +10,7 @@ from wardflow.operators.distress import FLAG_COLUMNS, with_distress_flags
 from wardflow.operators.history import with_stay
 from wardflow.operators.joins import join_lookup
 from wardflow.operators.patients import admitted, preferred
-from wardflow.operators.sequences import with_running_total
+from wardflow.operators.sequences import SlicedWindows
 from wardflow.schemas import READING, STAY
 
 # The leading bits of the random draw cut each hospital into this power of two of even slices.
@@ -24,8 +24,8 @@ def stratified_sample(patients: DataFrame, one_in: int = 5, seed: int = 1) -> Da
     depend on the order or partitioning of the rows.
     """
     drawn = admitted(patients).selectExpr("_id", "hospitalName", f"xxhash64({seed}L, _id) AS draw")
-    ranked = with_running_total(
-        drawn, ["hospitalName"], ["draw", "_id"], slice_by=f"shiftright(draw, {64 - _SLICE_BITS})"
+    ranked = SlicedWindows(["hospitalName"]).with_running_total(
+        drawn, ["draw", "_id"], slice_by=f"shiftright(draw, {64 - _SLICE_BITS})"
     )
     quota = f"(total + {one_in - 1}) div {one_in}"
     return ranked.selectExpr(

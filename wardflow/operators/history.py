@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardflow.functions.sql import columns, identifier
-from wardflow.operators.joins import join_lookup
+from wardflow.operators.joins import join_lookup, narrow_to
 from wardflow.operators.patients import admitted
 from wardflow.operators.vitals import DOCUMENT_STAY, extract_readings
 from wardflow.schemas import BED, HISTORY, HISTORY_FLAGS, READING, STAY
@@ -97,9 +97,16 @@ def carry_flag(readings: DataFrame, history: DataFrame) -> DataFrame:
 
 
 def new_readings(history: DataFrame, snapshot: DataFrame) -> DataFrame:
-    """What a snapshot adds: its unseen readings, late and corrected ones too, with their flag."""
-    history = with_stay(history)
-    return carry_flag(unseen_readings(with_stay(snapshot), history), history)
+    """What a snapshot adds: its unseen readings, late and corrected ones too, with their flag.
+
+    Only the stored rows of the snapshot's own stays are shuffled, a sliver of a long history.
+    """
+    snapshot = with_stay(snapshot)
+    return _additions(narrow_to(with_stay(history), snapshot, STAY), snapshot)
+
+
+def _additions(history: DataFrame, readings: DataFrame) -> DataFrame:
+    return carry_flag(unseen_readings(readings, history), history)
 
 
 def merge_vitals(history: DataFrame, snapshot: DataFrame) -> DataFrame:
@@ -115,7 +122,7 @@ def merge_vitals(history: DataFrame, snapshot: DataFrame) -> DataFrame:
 def missed_readings(history: DataFrame, patients: DataFrame) -> DataFrame:
     """The unstored readings of stays that have ended, as discharged history rows."""
     ended = join_lookup(extract_readings(patients), admitted_stays(patients), STAY, "left_anti")
-    return new_readings(history, ended).withColumn("isDischarged", F.lit(True))
+    return _additions(with_stay(history), with_stay(ended)).withColumn("isDischarged", F.lit(True))
 
 
 def compact(history: DataFrame) -> DataFrame:

@@ -14,7 +14,7 @@ from wardflow.operators.history import (
     unseen_readings,
     with_stay,
 )
-from wardflow.operators.joins import join_lookup
+from wardflow.operators.joins import join_lookup, narrow_to
 from wardflow.operators.patients import admitted
 from wardflow.operators.vitals import DOCUMENT_STAY, is_reading, vitals_snapshot
 from wardflow.schemas import READING, STAY
@@ -75,7 +75,8 @@ def false_discharges(history: DataFrame, patients: DataFrame) -> DataFrame:
 
 def refresh_preview(history: DataFrame, patients: DataFrame) -> DataFrame:
     """One row with the counts of the next run, without writing anything."""
-    added = unseen_readings(with_stay(vitals_snapshot(patients)), with_stay(history))
+    snapshot = with_stay(vitals_snapshot(patients))
+    added = unseen_readings(snapshot, narrow_to(history, admitted_stays(patients), STAY))
     stays = _tally_by_stay(
         _history_tally(history),
         _snapshot_tally(patients),
@@ -102,7 +103,8 @@ def stale_readings(history: DataFrame, patients: DataFrame) -> DataFrame:
     A row is ``corrected`` if the source has another reading at its time, else ``withdrawn``.
     """
     snapshot = with_stay(vitals_snapshot(patients))
-    current = join_lookup(history.select(*READING), admitted_stays(patients), STAY, "left_semi")
+    stays = admitted_stays(patients)
+    current = join_lookup(narrow_to(history.select(*READING), stays, STAY), stays, STAY, "left_semi")
     moment = (*STAY, "vitalTimestamp")
     charted = snapshot.select(*moment).distinct().selectExpr("*", "true AS charted")
     stale = join_lookup(unseen_readings(current, snapshot), charted, moment)

@@ -1,4 +1,4 @@
-"""Many-to-one joins that stay balanced when one key holds a large share of the rows."""
+"""Joins that stay balanced under a hot key and shuffle little of a large table."""
 
 from __future__ import annotations
 
@@ -7,7 +7,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wardflow.functions.sql import identifier
+from wardflow.functions.sql import columns, identifier
+
+# The most 64-bit words of a key filter: 16 MB of bits, selective up to tens of millions of keys.
+MAX_FILTER_WORDS = 2**21
 
 
 def join_lookup(
@@ -33,3 +36,22 @@ def join_lookup(
     ]
     joined = rows.join(lookup.withColumnsRenamed(renamed), F.expr(" AND ".join(conditions)), how)
     return joined.drop(*renamed.values())
+
+
+def narrow_to(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Drop most ``rows`` whose key is not in ``wanted``, without shuffling them; keep all that are.
+
+    This is a Bloom filter with three bits per key in one word. It has at most
+    ``MAX_FILTER_WORDS`` rows whatever the size of ``wanted``, so it is safe to broadcast. More
+    keys only let more rows through, and the exact join that follows decides.
+    """
+    key_hash = f"xxhash64({', '.join(map(identifier, keys))})"
+    bits = " | ".join(f"shiftleft(1L, int(shiftright(_hash, {start}) & 63))" for start in (32, 40, 48))
+
+    def with_bits(frame: DataFrame) -> DataFrame:
+        hashed = frame.selectExpr("*", f"{key_hash} AS _hash")
+        return hashed.selectExpr("*", f"pmod(_hash, {MAX_FILTER_WORDS}) AS _word", f"{bits} AS _bits")
+
+    words = with_bits(wanted).groupBy("_word").agg(*columns(_set="bit_or(_bits)"))
+    probed = with_bits(rows).join(F.broadcast(words), "_word")
+    return probed.where("(_bits & _set) = _bits").drop("_hash", "_word", "_bits", "_set")

@@ -17,8 +17,11 @@ from wardflow.functions.labs import (
 from wardflow.functions.sql import columns, let, literals, named_struct
 from wardflow.functions.values import HOUR, decimal_number, iso_time
 from wardflow.operators.distress import ABG, FLAGS, KETONES, RBS
-from wardflow.operators.trends import RATE_SUMS, TIME, points, with_trailing_rates
+from wardflow.operators.sequences import Windows, by_key_size
+from wardflow.operators.trends import RATE_SUMS, TIME, dated, with_trailing_rates
 from wardflow.operators.vitals import DOCUMENT_STAY, is_reading
+from wardflow.schemas import READING, STAY
+from wardflow.session import materialize
 
 # The ways in which a urine report says that there are no ketones.
 _NEGATIVE_RESULTS = ("negative", "nil", "0")
@@ -175,29 +178,23 @@ def vitals_before_reports(
 ) -> DataFrame:
     """Each dated report of a rule's label beside the stay's stored rates in the ``span`` before.
 
-    Reports are sorted in among the readings and take their totals from running sums, so a stay
-    with many of both never forms their pairs.
+    Reports are sorted in among the readings and take their totals from a window, so a stay with
+    many of both never forms their pairs.
     """
-    reports = (
-        lab_reports(patients, *DOCUMENT_STAY)
-        .where(f"{rule.applies_to('report')} AND reported_at IS NOT NULL")
-        .selectExpr(
-            "* EXCEPT (report, reported_at)",
-            f"reported_at AS {TIME}",
-            f"{rule.holds('report')} AS abnormal",
-        )
-    )
-    timeline = points(history, **RATE_SUMS).unionByName(reports, allowMissingColumns=True)
-    return (
-        with_trailing_rates(timeline, span)
-        .where("report_position IS NOT NULL")
-        .selectExpr(
-            "_id",
-            "report_position",
-            f"{TIME} AS reported_at",
-            "abnormal",
-            "trailing_readings AS readings",
-            "trailing_hr AS mean_hr",
-            "trailing_rr AS mean_rr",
-        )
+    is_wanted = f"{rule.applies_to('report')} AND reported_at IS NOT NULL"
+    report = f"struct(_id, report_position, reported_at, {rule.holds('report')} AS abnormal)"
+    reports = lab_reports(patients, *DOCUMENT_STAY).where(is_wanted)
+    reports = materialize(reports.select(*STAY, *columns(vitalTimestamp="reported_at", report=report)))
+    sums = {**RATE_SUMS, "readings": "count_if(report IS NULL)"}
+
+    def compute(rows: DataFrame, windows: Windows) -> DataFrame:
+        timeline = rows.groupBy(*STAY, TIME, "report").agg(*columns(**sums))
+        return with_trailing_rates(timeline, windows, span).where("report IS NOT NULL")
+
+    events = dated(history).select(*READING).unionByName(reports, allowMissingColumns=True)
+    return by_key_size(events, STAY, compute).selectExpr(
+        "report.*",
+        "trailing_readings AS readings",
+        "trailing_hr AS mean_hr",
+        "trailing_rr AS mean_rr",
     )

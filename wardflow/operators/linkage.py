@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from wardflow.functions.sql import columns, literal
 from wardflow.operators.joins import join_lookup
-from wardflow.operators.sequences import with_running_total
+from wardflow.operators.sequences import by_key_size
 from wardflow.session import materialize
 
 # The network record number that many patients share until they are registered.
@@ -24,9 +24,10 @@ def link_records(patients: DataFrame) -> DataFrame:
         "_id", "coalesce(root, _id) AS person_id", "ICUAdmitDate"
     )
     order = ["ICUAdmitDate IS NULL", "ICUAdmitDate", "_id"]
-    return with_running_total(visits, ["person_id"], order).selectExpr(
-        "_id", "person_id", "total AS documents", "running AS visit_no"
+    ranked = by_key_size(
+        visits, ["person_id"], lambda rows, windows: windows.with_running_total(rows, order)
     )
+    return ranked.selectExpr("_id", "person_id", "total AS documents", "running AS visit_no")
 
 
 def _links(patients: DataFrame) -> DataFrame:

@@ -1,122 +1,161 @@
-"""Ordered computations per key that never bring all rows of one key to one task.
+"""Ordered computations per key that never bring all rows of a large key to one task.
 
 A placeholder stay can hold a third of a table, so a plain window over the key would not finish.
-Each function cuts a key's rows into slices, works on the slices in parallel and passes only a
-few rows per slice across their borders.
+:func:`by_key_size` gives ordinary keys plain windows, which take one shuffle, and gives large keys
+the same results from slices that are worked on in parallel.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass
 from datetime import timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardflow.functions.sql import columns
-from wardflow.functions.values import DAY, period_number, period_offset
+from wardflow.functions.values import DAY, micros, period_number, period_offset
 from wardflow.operators.joins import join_lookup
 from wardflow.session import materialize
 
+MAX_ROWS_SETTING = "spark.wardflow.maxRowsPerKey"
+DEFAULT_MAX_ROWS = 20_000
+
+_KEY_BUCKETS = 2**16
+
 
 def over(partition: Sequence[str], order: str, frame: str = "") -> str:
     """A window clause."""
     return f"OVER (PARTITION BY {', '.join(partition)} ORDER BY {order} {frame})"
 
 
-def with_lags(
-    points: DataFrame,
-    keys: Sequence[str],
-    time: str,
-    value: str,
-    lags: Mapping[str, int],
-    span: timedelta = DAY,
+def by_key_size(
+    rows: DataFrame, keys: Sequence[str], compute: Callable[[DataFrame, Windows], DataFrame]
 ) -> DataFrame:
-    """Add, under each name of ``lags``, ``value`` as it was that many points earlier.
+    """Apply ``compute`` to the rows of ordinary keys and to those of large keys, and unite them.
 
-    A negative lag looks ahead. ``points`` has one row per key and non-null ``time``. Rows well
-    inside a slice of length ``span`` are settled there; only the rows at its two ends meet those
-    of the key's other slices.
+    A key is large if it has more rows than the setting ``spark.wardflow.maxRowsPerKey``. Large
+    keys are named by their hash bucket, so their list is bounded however many there are; an
+    ordinary key in the same bucket merely takes the longer way too.
     """
-    back, ahead = max(0, *lags.values()), -min(0, *lags.values())
-    reach = back + ahead
-
-    def lagged(window: str) -> list[str]:
-        return [f"lag({value}, {steps}) {window} AS {name}" for name, steps in lags.items()]
-
-    in_slice = [*keys, "_slice"]
-    whole_slice = "ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
-    placed = points.selectExpr("*", f"{period_number(time, span)} AS _slice").selectExpr(
-        "*",
-        f"row_number() {over(in_slice, time)} AS _place",
-        f"count(*) {over(in_slice, time, whole_slice)} AS _size",
-        *lagged(over(in_slice, time)),
-    )
-    settled = f"_place > {back} AND _place <= _size - {ahead}"
-    ends = placed.where(f"_place <= {reach} OR _place > _size - {reach}").drop(*lags)
-    stitched = ends.selectExpr("*", *lagged(over(keys, time))).where(f"NOT ({settled})")
-    return placed.where(settled).unionByName(stitched).drop("_slice", "_place", "_size")
-
-
-def with_trailing_sums(
-    rows: DataFrame, keys: Sequence[str], time: str, span: timedelta, sums: Mapping[str, str]
-) -> DataFrame:
-    """Add, under each name of ``sums``, a column's total over the key's rows in (t - span, t].
+    max_rows = int(rows.sparkSession.conf.get(MAX_ROWS_SETTING, str(DEFAULT_MAX_ROWS)))
+    key_hash = f"xxhash64({', '.join(keys)})"
+    large = rows.groupBy(*columns(key_hash=key_hash)).count().where(f"count > {max_rows}")
+    (buckets,) = large.selectExpr(f"collect_set(pmod(key_hash, {_KEY_BUCKETS}))").first()
+    if not buckets:
+        return compute(rows.repartition(*keys), Windows(keys))
+    is_large = f"pmod({key_hash}, {_KEY_BUCKETS}) IN ({', '.join(map(str, buckets))})"
+    ordinary = compute(rows.where(f"NOT {is_large}").repartition(*keys), Windows(keys))
+    return ordinary.unionByName(compute(rows.where(is_large), SlicedWindows(keys)))
+
+
+@dataclass(frozen=True)
+class Windows:
+    """Windows over whole keys, for keys whose size has been checked. Null keys form a group."""
+
+    keys: Sequence[str]
+    sliced = False
+
+    def with_lags(
+        self, points: DataFrame, time: str, value: str, lags: Mapping[str, int]
+    ) -> DataFrame:
+        """Add, under each name of ``lags``, ``value`` as it was that many points earlier.
+
+        A negative lag looks ahead. ``points`` has one row per key and non-null ``time``.
+        """
+        window = over(self.keys, time)
+        lagged = (f"lag({value}, {steps}) {window} AS {name}" for name, steps in lags.items())
+        return points.selectExpr("*", *lagged)
+
+    def with_trailing_sums(
+        self, rows: DataFrame, time: str, span: timedelta, sums: Mapping[str, str]
+    ) -> DataFrame:
+        """Add, under each name of ``sums``, a column's total over the key's rows in (t - span, t]."""
+        frame = f"RANGE BETWEEN {micros(span) - 1}L PRECEDING AND CURRENT ROW"
+        window = over(self.keys, f"unix_micros({time})", frame)
+        totals = (f"coalesce(sum({column}) {window}, 0) AS {name}" for name, column in sums.items())
+        return rows.selectExpr("*", *totals)
+
+    def with_running_total(self, rows: DataFrame, order: Sequence[str], weight: str = "1L") -> DataFrame:
+        """Add the key's ``total`` of ``weight``, and ``running``, its sum up to each row in ``order``.
+
+        With the default weight these are the key's size and the row's rank.
+        """
+        in_order = ", ".join(order)
+        whole = over(self.keys, in_order, "ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING")
+        so_far = over(self.keys, in_order, "ROWS UNBOUNDED PRECEDING")
+        return rows.selectExpr(
+            "*", f"sum({weight}) {whole} AS total", f"sum({weight}) {so_far} AS running"
+        )
 
-    Time is cut into periods of ``span``, so a window is the beginning of the row's own period
-    plus the end of the one before. Both are running sums: the work is linear however many rows
-    a window holds, and nothing is subtracted, so one absurd value cannot spoil later totals.
-    """
-    has_weight = " OR ".join(f"{column} IS NOT NULL" for column in sums.values())
-    copies = rows.selectExpr(
-        "*", f"explode(IF({has_weight}, array(0, 1), array(0))) AS _carried"
-    ).selectExpr(
-        "*",
-        f"{period_number(time, span)} + _carried AS _period",
-        f"{period_offset(time, span)} AS _offset",
-    )
-    period = [*keys, "_period"]
-    up_to_now = over(period, "_offset")
-    after_now = over(period, "_offset DESC", "RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING")
-    totals = [
-        f"""coalesce(sum(IF(_carried = 0, {column}, NULL)) {up_to_now}, 0)
-            + coalesce(sum(IF(_carried = 1, {column}, NULL)) {after_now}, 0) AS {name}"""
-        for name, column in sums.items()
-    ]
-    summed = copies.selectExpr("*", *totals)
-    return summed.where("_carried = 0").drop("_carried", "_period", "_offset")
-
-
-def with_running_total(
-    rows: DataFrame,
-    keys: Sequence[str],
-    order: Sequence[str],
-    weight: str = "1L",
-    slice_by: str | None = None,
-) -> DataFrame:
-    """Add ``running``, the sum of ``weight`` up to each row in ``order``, and the key's ``total``.
 
-    With the default weight these are the row's rank and the key's size. Null keys form a group.
-    ``slice_by`` is an expression with a bounded number of values that never decreases along
-    ``order``. Without one, slices of even size are found by range partitioning and written down,
-    so that they stay the same when a task is retried.
-    """
-    if slice_by is None:
-        ranged = rows.repartitionByRange(*map(F.expr, [*keys, *order]))
-        sliced = materialize(ranged.selectExpr("*", "spark_partition_id() AS _slice"))
-    else:
-        sliced = rows.selectExpr("*", f"{slice_by} AS _slice")
-    in_slice = [*keys, "_slice"]
-    offsets = (
-        sliced.groupBy(*in_slice)
-        .agg(*columns(_weight=f"sum({weight})"))
-        .selectExpr(
-            *in_slice,
-            f"sum(_weight) {over(keys, '_slice')} - _weight AS _before",
-            f"sum(_weight) OVER (PARTITION BY {', '.join(keys)}) AS total",
+@dataclass(frozen=True)
+class SlicedWindows(Windows):
+    """The same results for keys of any size: only a few rows per slice cross its borders."""
+
+    sliced = True
+
+    def with_lags(
+        self, points: DataFrame, time: str, value: str, lags: Mapping[str, int]
+    ) -> DataFrame:
+        """Rows well inside a day are settled there; those at its ends meet the other days' ends."""
+        back, ahead = max(0, *lags.values()), -min(0, *lags.values())
+        reach = back + ahead
+        days = points.selectExpr("*", f"{period_number(time, DAY)} AS _slice")
+        placed = self._slices().with_running_total(days, [time])
+        is_settled = f"running > {back} AND running <= total - {ahead}"
+        settled = self._slices().with_lags(placed, time, value, lags).where(is_settled)
+        ends = placed.where(f"running <= {reach} OR running > total - {reach}")
+        stitched = super().with_lags(ends, time, value, lags).where(f"NOT ({is_settled})")
+        return settled.unionByName(stitched).drop("_slice", "running", "total")
+
+    def with_trailing_sums(
+        self, rows: DataFrame, time: str, span: timedelta, sums: Mapping[str, str]
+    ) -> DataFrame:
+        """With periods of ``span``, a window is the end of one period plus the start of the next.
+
+        Both parts are running sums: the work is linear however many rows a window holds, and
+        nothing is subtracted, so one absurd value cannot spoil later totals.
+        """
+        copies = rows.selectExpr("*", "explode(array(0, 1)) AS _carried").selectExpr(
+            "*",
+            f"{period_number(time, span)} + _carried AS _slice",
+            f"{period_offset(time, span)} AS _offset",
+        )
+        period = self._slices().keys
+        up_to_now = over(period, "_offset")
+        after_now = over(period, "_offset DESC", "RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING")
+        totals = (
+            f"""coalesce(sum(IF(_carried = 0, {column}, NULL)) {up_to_now}, 0)
+                + coalesce(sum(IF(_carried = 1, {column}, NULL)) {after_now}, 0) AS {name}"""
+            for name, column in sums.items()
         )
-    )
-    so_far = over(in_slice, ", ".join(order), "ROWS UNBOUNDED PRECEDING")
-    within = sliced.selectExpr("*", f"sum({weight}) {so_far} AS _within")
-    joined = join_lookup(within, offsets, in_slice, "inner", nulls_match=True)
-    return joined.selectExpr("* EXCEPT (_slice, _within, _before)", "_before + _within AS running")
+        summed = copies.selectExpr("*", *totals)
+        return summed.where("_carried = 0").drop("_carried", "_slice", "_offset")
+
+    def with_running_total(
+        self, rows: DataFrame, order: Sequence[str], weight: str = "1L", slice_by: str | None = None
+    ) -> DataFrame:
+        """Totals within each slice are raised by the weight of the slices before it.
+
+        ``slice_by`` is an expression with a bounded number of values that never decreases along
+        ``order``. Without one, even slices are found by range partitioning and written down, so
+        that they stay the same when a task is retried.
+        """
+        if slice_by is None:
+            ranged = rows.repartitionByRange(*map(F.expr, [*self.keys, *order]))
+            sliced = materialize(ranged.selectExpr("*", "spark_partition_id() AS _slice"))
+        else:
+            sliced = rows.selectExpr("*", f"{slice_by} AS _slice")
+        in_slice = self._slices().keys
+        weights = sliced.groupBy(*in_slice).agg(*columns(_weight=f"sum({weight})"))
+        offsets = super().with_running_total(weights, ["_slice"], "_weight")
+        offsets = offsets.selectExpr(*in_slice, "total", "running - _weight AS _before")
+        within = self._slices().with_running_total(sliced, order, weight).drop("total")
+        return join_lookup(within, offsets, in_slice, "inner", nulls_match=True).selectExpr(
+            "* EXCEPT (_slice, running, _before)", "_before + running AS running"
+        )
+
+    def _slices(self) -> Windows:
+        return Windows([*self.keys, "_slice"])

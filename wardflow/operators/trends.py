@@ -5,6 +5,7 @@ Rows are first reduced to one per stay and time, or hour, so repeats never reach
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import timedelta
 
 from pyspark.sql import DataFrame
@@ -20,7 +21,7 @@ from wardflow.functions.values import (
     period_start,
 )
 from wardflow.operators.history import with_stay
-from wardflow.operators.sequences import over, with_lags, with_trailing_sums
+from wardflow.operators.sequences import Windows, by_key_size, over
 from wardflow.schemas import BED, STAY
 
 TIME = "vitalTimestamp"
@@ -48,10 +49,10 @@ def points(history: DataFrame, **aggregates: str) -> DataFrame:
     return dated(history).groupBy(*STAY, TIME).agg(*columns(**aggregates))
 
 
-def with_trailing_rates(rows: DataFrame, span: timedelta) -> DataFrame:
+def with_trailing_rates(rows: DataFrame, windows: Windows, span: timedelta) -> DataFrame:
     """Add ``trailing_readings``, ``trailing_hr`` and ``trailing_rr`` from :data:`RATE_SUMS`."""
     totals = {f"_{name}": name for name in RATE_SUMS}
-    return with_trailing_sums(rows, STAY, TIME, span, totals).selectExpr(
+    return windows.with_trailing_sums(rows, TIME, span, totals).selectExpr(
         f"* EXCEPT ({', '.join(totals)})",
         "_readings AS trailing_readings",
         "try_divide(_hr_sum, _hr_count) AS trailing_hr",
@@ -92,10 +93,14 @@ def hourly_vitals(history: DataFrame, carry_hours: int = 6) -> DataFrame:
 
 def rolling_vitals(history: DataFrame) -> DataFrame:
     """At every time of a stay: its rates, the previous ones and the means of the last 24 hours."""
-    rates = with_trailing_rates(points(history, **RATE_SUMS), DAY).selectExpr(
-        "*", "try_divide(hr_sum, hr_count) AS HR", "try_divide(rr_sum, rr_count) AS RR"
-    )
-    return with_lags(rates, STAY, TIME, "struct(HR, RR)", {"previous": 1}).selectExpr(
+
+    def compute(rows: DataFrame, windows: Windows) -> DataFrame:
+        rates = with_trailing_rates(points(rows, **RATE_SUMS), windows, DAY).selectExpr(
+            "*", "try_divide(hr_sum, hr_count) AS HR", "try_divide(rr_sum, rr_count) AS RR"
+        )
+        return windows.with_lags(rates, TIME, "struct(HR, RR)", {"previous": 1})
+
+    return by_key_size(dated(history), STAY, compute).selectExpr(
         *STAY,
         TIME,
         "HR",
@@ -128,8 +133,13 @@ def charting_gaps(history: DataFrame, longer_than: timedelta = 12 * HOUR) -> Dat
 
 def bed_moves(history: DataFrame) -> DataFrame:
     """Each time at which a stay's bed differs from the one before; of several beds the least."""
-    beds = points(history.dropna(subset=list(BED)), bed=f"min(struct({', '.join(BED)}))")
-    moves = with_lags(beds, STAY, TIME, "bed", {"earlier": 1}).where("bed != earlier")
+
+    def compute(rows: DataFrame, windows: Windows) -> DataFrame:
+        beds = points(rows, bed=f"min(struct({', '.join(BED)}))")
+        return windows.with_lags(beds, TIME, "bed", {"earlier": 1})
+
+    placed = dated(history).dropna(subset=list(BED))
+    moves = by_key_size(placed, STAY, compute).where("bed != earlier")
     parts = dict(zip(("hospital", "unit", "bed"), BED))
     return moves.selectExpr(
         *STAY,
@@ -144,42 +154,48 @@ def fast_breathing_episodes(
 ) -> DataFrame:
     """Series of two or more successive times at which a stay's greatest RR is over ``above``.
 
-    A slower point or a gap longer than ``max_gap`` ends a series. Series are found within each
-    day, and only those that touch an end of their day are compared across days.
+    A slower point or a gap longer than ``max_gap`` ends a series. In a large stay series are found
+    within each day, and only those that touch an end of their day are compared across days.
     """
+    shown = (*STAY, "start_time", "end_time", "points", "peak_rr", "fast")
 
-    def merge_series(pieces: DataFrame, partition: list[str], may_join: str) -> DataFrame:
-        window = over(partition, "start_time")
-        gap = micros_between(f"lag(end_time) {window}", "start_time")
-        continues = f"{may_join} AND fast = lag(fast) {window} AND {gap} <= {micros(max_gap)}L"
-        marked = pieces.selectExpr(
+    def compute(rows: DataFrame, windows: Windows) -> DataFrame:
+        single = points(rows, peak_rr="max(RR)").selectExpr(
             "*",
-            f"IF({continues}, 0, 1) AS begins",
-            f"lead(fast) {window} IS NULL AS is_last",
-        )
-        numbered = marked.selectExpr("*", f"sum(begins) {window} AS series")
-        return numbered.groupBy(*partition, "series", "fast").agg(
-            *columns(
-                start_time="min(start_time)",
-                end_time="max(end_time)",
-                points="sum(points)",
-                peak_rr="max(peak_rr)",
-                opens="series = 1",
-                closes="bool_or(is_last)",
-            )
+            f"peak_rr > {float(above)}D AS fast",
+            f"{TIME} AS start_time",
+            f"{TIME} AS end_time",
+            "1L AS points",
         )
+        if not windows.sliced:
+            return _merge_series(single, STAY, max_gap).select(*shown)
+        by_day = single.selectExpr("*", f"{period_number(TIME, DAY)} AS day")
+        daily = _merge_series(by_day, [*STAY, "day"], max_gap).drop("series")
+        joined = _merge_series(daily.where("opens OR closes"), STAY, max_gap, may_join="opens")
+        return daily.where("NOT (opens OR closes)").select(*shown).union(joined.select(*shown))
+
+    series = by_key_size(dated(history).where("RR IS NOT NULL"), STAY, compute)
+    return series.where("fast AND points >= 2").drop("fast")
 
-    single = points(history.where("RR IS NOT NULL"), peak_rr="max(RR)").selectExpr(
-        *STAY,
-        f"{period_number(TIME, DAY)} AS day",
-        f"peak_rr > {float(above)}D AS fast",
-        f"{TIME} AS start_time",
-        f"{TIME} AS end_time",
-        "1L AS points",
-        "peak_rr",
+
+def _merge_series(
+    pieces: DataFrame, partition: Sequence[str], max_gap: timedelta, may_join: str = "true"
+) -> DataFrame:
+    """Join close neighbours of the same pace, and tell which series opens or closes its partition."""
+    window = over(partition, "start_time")
+    gap = micros_between(f"lag(end_time) {window}", "start_time")
+    continues = f"{may_join} AND fast = lag(fast) {window} AND {gap} <= {micros(max_gap)}L"
+    marked = pieces.selectExpr(
+        "*", f"IF({continues}, 0, 1) AS begins", f"lead(fast) {window} IS NULL AS is_last"
+    )
+    numbered = marked.selectExpr("*", f"sum(begins) {window} AS series")
+    return numbered.groupBy(*partition, "series", "fast").agg(
+        *columns(
+            start_time="min(start_time)",
+            end_time="max(end_time)",
+            points="sum(points)",
+            peak_rr="max(peak_rr)",
+            opens="series = 1",
+            closes="bool_or(is_last)",
+        )
     )
-    daily = merge_series(single, [*STAY, "day"], may_join="true").drop("series")
-    across_days = merge_series(daily.where("opens OR closes"), list(STAY), may_join="opens")
-    shown = (*STAY, "start_time", "end_time", "points", "peak_rr", "fast")
-    series = daily.where("NOT (opens OR closes)").select(*shown).union(across_days.select(*shown))
-    return series.where("fast AND points >= 2").drop("fast")

@@ -10,7 +10,7 @@ from wardflow.jobs.exports import line_flags, rejected_table
 from wardflow.operators.distress import FLAG_COLUMNS
 from wardflow.operators.documents import latest_versions, rejected_lines
 from wardflow.operators.joins import join_lookup
-from wardflow.operators.sequences import with_lags
+from wardflow.operators.sequences import Windows, by_key_size
 from wardflow.sources.stored import StoredTable
 from wardflow.streaming.batches import KeyedTable, append_once, start
 
@@ -63,9 +63,12 @@ def flag_periods(versions: DataFrame) -> DataFrame:
     Of versions with the same time the last line counts. ``valid_to`` is null for the open period.
     """
     flags = f"max_by(struct({', '.join(FLAG_COLUMNS)}), line_id)"
-    dated = versions.where("updatedAt IS NOT NULL")
-    states = dated.groupBy("_id", *columns(valid_from="updatedAt")).agg(*columns(flags=flags))
-    compared = with_lags(states, ["_id"], "valid_from", "flags", {"earlier": 1})
-    changes = compared.where("flags IS DISTINCT FROM earlier").drop("earlier")
-    periods = with_lags(changes, ["_id"], "valid_from", "valid_from", {"valid_to": -1})
+
+    def compute(rows: DataFrame, windows: Windows) -> DataFrame:
+        states = rows.groupBy("_id", *columns(valid_from="updatedAt")).agg(*columns(flags=flags))
+        compared = windows.with_lags(states, "valid_from", "flags", {"earlier": 1})
+        changes = compared.where("flags IS DISTINCT FROM earlier")
+        return windows.with_lags(changes, "valid_from", "valid_from", {"valid_to": -1})
+
+    periods = by_key_size(versions.where("updatedAt IS NOT NULL"), ["_id"], compute)
     return periods.select("_id", "valid_from", "valid_to", "flags.*")
