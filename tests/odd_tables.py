@@ -39,7 +39,8 @@ PHRASES = [
     "Severe PNEUMONIA", "no pneumonia", "asthma", "ASHTMA", "pneumonías", "pnemonia", "chest",
     "pain", "denies chest pain; chest pain at night", "piano chest pain", "Universal donor", "NIV",
     "without niv", "lasix", "Lasik", " Lasix ", "heart  disease", "heart disease", "sweatings",
-    "FIÈVRE", "0.9% Na+/K+", "it's \\ \"quoted\"", "two\nlines", "${spark.app.name}", "", " ", None,
+    "FIÈVRE", "0.9% Na+/K+", "it's \\ \"quoted\"", "two\nlines", "${spark.app.name}",
+    "", " ", None,
 ]
 REPORT_TIMES = [
     "2024-03-10", "2024-03-10T00:00:00", "2024-03-10T05:30:00+05:30", "2024-03-10T02:30:00",
@@ -51,7 +52,23 @@ LAB_VALUES = [
     "7.35", "7.349", " 7.1 ", "20", "19.9", "300", "3.01e2", "+400.", ".5", "NaN", "7,31", ">600",
     "7.1d", "Infinity", "\t7", "negative", " NIL ", "0", "", None,
 ]
+LABELS = ["ABG", "ABG", "abg", "RBS", "RBS", "Urine Routine", "URINE ROUTINE", None]
 STRAYS = [None, 7, "stray", ["nested"], {}, True]
+KEYWORD_RULES = [
+    ("signs", ["fièvre", "", None, "0.9%", ".*"], ["chronic", "onSet", None]),
+    ("it's", ["'s \\", "${spark.app.name}"], ["notesSummary", "immune"]),
+    ("lines", ["o\nl", "stable\x01stable"], ["diagnoses"]),
+    ("orders", ["stable"], ["orders.pending.communications[title]"]),
+    ("unknown", ["a", "2"], ["Chronic", "documents[label]", "age.month"]),
+    ("blank", None, None),
+]
+LAB_RULES = [
+    ("gas", "ABG", [None, {"analyte": "pH", "low": 7.35, "high": 300.0}]),
+    ("urine", "URINE ROUTINE", [{"analyte": "rbs", "high": 0.0}, {"low": 9.0}]),
+    ("open", "RBS", [{"analyte": "rbs"}]),
+    ("unlabelled", None, [{"analyte": "pH", "low": 9.0}]),
+    ("blank", "RBS", None),
+]
 
 
 def write_table(folder: Path, table: str, rows: list[dict], name: str | None = None) -> None:
@@ -119,7 +136,7 @@ class OddRows(random.Random):
             for name in analytes
         }
         return {
-            "label": self.pick("ABG", "ABG", "abg", "RBS", "RBS", "Urine Routine", "URINE ROUTINE", None),
+            "label": self.choice(LABELS),
             "reportedAt": self.choice(REPORT_TIMES * 4 + BAD_TIMES),
             "attributes": self.pick(*[attributes] * 9, None),
         }
@@ -176,7 +193,8 @@ class OddRows(random.Random):
             millis = {"$numberLong": str(round(value.timestamp() * 1000))}
             plain = value.replace(tzinfo=None).isoformat()
             odd = self.pick({"$date": "never"}, {"$date": plain, "zone": 1}, {"$date": 5}, millis)
-            return self.pick(*[plain, value.isoformat(), {"$date": plain}, {"$date": millis}] * 3, odd)
+            sound = [plain, value.isoformat(), {"$date": plain}, {"$date": millis}]
+            return self.pick(*sound * 3, odd)
         if isinstance(value, dict):
             return {k: self.loosen(v, k) for k, v in value.items() if self.random() < 0.95}
         if isinstance(value, list):
@@ -198,13 +216,14 @@ class OddRows(random.Random):
             '{"_id": {"$oid": "a", "more": 1}}', '{"_id": "cut', '{"_id": "a"} {"_id": "b"}',
             '{"_id": "a"}]', '{"_id": "a"}, 1', '{"_id": "a", "x": NaN}', "{'_id': 'a'}",
             '{"_id": "first", "_id": "twice", "bedNo": 1.50, "CPMRN": 1e2, "encounters": -0}',
-            ' {"_id": "", "note": "{\\"$oid\\":\\"in text\\"}", "k\\"ey": {"": {"$oid": "q\\"$1"}}} ',
+            ' {"_id": "", "n": "{\\"$oid\\":\\"in text\\"}", "k\\"ey": {"": {"$oid": "q\\"$1"}}} ',
             '{"_id": "deep", "io": ' + '{"a": [' * 30 + '{"$date": "2024-03-10"}' + "]}" * 30 + "}",
             '{"_id": "far", "createdAt": {"$date": {"$numberLong": "9223372036854775807"}}}',
             '{"_id": "cases", "address": {"town": "x", "Town": "y"}, "apacheScore": 3000000000}',
         ]
         for _ in range(150):
-            _id = self.pick(patients[0]["_id"], self.choice(patients)["_id"], f"new{self.randrange(30)}")
+            known = patients[0]["_id"], self.choice(patients)["_id"]
+            _id = self.pick(*known, f"new{self.randrange(30)}")
             document = self.loosen(self.patient(0) | {"apacheScore": 12, "address": {"town": "Ys"}})
             if isinstance(document, dict):
                 document |= {
@@ -230,7 +249,8 @@ class OddRows(random.Random):
         for row in rows:
             cells = [cell(row.get(name, self.phrase())) for name in header]
             writer.writerow(self.pick(*[cells] * 9, cells[:-2], [*cells, "surplus"], [], [""]))
-        content = self.pick(text.getvalue(), text.getvalue().rstrip("\r\n"), "\ufeff" + text.getvalue())
+        whole = text.getvalue()
+        content = self.pick(whole, whole.rstrip("\r\n"), "\ufeff" + whole)
         return {"file_path": f"desk {number}/a=b.csv", "csv_text": content if number else ""}
 
     def listing(self) -> dict:
@@ -245,6 +265,7 @@ class OddRows(random.Random):
         history = [self.reading(patients) for _ in range(900)]
         history += self.sample(history, 60)
         bodies = self.export_bodies(patients)
+        desk_columns = [*HISTORY.names, "reviewNote", "x"]
         run_hours = {5: 30, 2: 36, 9: 42, 3: 48, 4: 48, 7: 60, 8: 72, 1: 24}
         return {
             "patients": patients,
@@ -264,7 +285,7 @@ class OddRows(random.Random):
                 if run != 7 or not row["isCurrentlyAdmitted"]
             ],
             "history_files": [
-                self.csv_file(n, self.sample(history, 30 * (n % 4)), [*HISTORY.names, "reviewNote", "x"])
+                self.csv_file(n, self.sample(history, 30 * (n % 4)), desk_columns)
                 for n in range(10)
             ],
             "cohort_list": [self.listing() for _ in range(80)],
@@ -276,19 +297,8 @@ class OddRows(random.Random):
                 {"_id": f"{number:03d}", "distress": self.flag(), "holdout": number % 3 == 0}
                 for number in range(150)
             ],
-            "keyword_rules": [
-                {"rule_name": "signs", "keywords": ["fièvre", "", None, "0.9%", ".*"], "targets": ["chronic", "onSet", None]},
-                {"rule_name": "it's", "keywords": ["'s \\", "${spark.app.name}"], "targets": ["notesSummary", "immune"]},
-                {"rule_name": "lines", "keywords": ["o\nl", "stable\x01stable"], "targets": ["diagnoses"]},
-                {"rule_name": "orders", "keywords": ["stable"], "targets": ["orders.pending.communications[title]"]},
-                {"rule_name": "unknown", "keywords": ["a", "2"], "targets": ["Chronic", "documents[label]", "age.month"]},
-                {"rule_name": "blank", "keywords": None, "targets": None},
-            ],
-            "lab_rules": [
-                {"rule_name": "gas", "label": "ABG", "thresholds": [None, {"analyte": "pH", "low": 7.35, "high": 300.0}]},
-                {"rule_name": "urine", "label": "URINE ROUTINE", "thresholds": [{"analyte": "rbs", "high": 0.0}, {"low": 9.0}]},
-                {"rule_name": "open", "label": "RBS", "thresholds": [{"analyte": "rbs"}]},
-                {"rule_name": "unlabelled", "label": None, "thresholds": [{"analyte": "pH", "low": 9.0}]},
-                {"rule_name": "blank", "label": "RBS", "thresholds": None},
-            ],
+            **{
+                table: [dict(zip(SCHEMAS[table].names, rule)) for rule in rules]
+                for table, rules in (("keyword_rules", KEYWORD_RULES), ("lab_rules", LAB_RULES))
+            },
         }

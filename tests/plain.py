@@ -11,7 +11,7 @@ import json
 import math
 import re
 from collections import Counter, defaultdict
-from datetime import UTC, datetime, timedelta
+from datetime import datetime, timedelta
 from itertools import groupby
 from statistics import fmean, pstdev
 
@@ -113,7 +113,8 @@ def classify(body: str) -> tuple[str | None, str | None, dict | None]:
 
 
 def documents(data_dir: str) -> list[tuple[int, str, dict]]:
-    lines = ((row["line_id"], *classify(row["body"])) for row in table_rows(data_dir, "patient_export"))
+    rows = table_rows(data_dir, "patient_export")
+    lines = ((row["line_id"], *classify(row["body"])) for row in rows)
     return [(line, _id, document) for line, reason, _id, document in lines if not reason]
 
 
@@ -238,7 +239,9 @@ def rejected_documents(data_dir: str):
 def flatten_documents(data_dir: str):
     for line, _, document in documents(data_dir):
         for path, kind, value in nodes(document.items(), open_lists=False):
-            shown = value["$oid"] if kind == "id" else value if kind in ("text", "boolean") else None
+            shown = value if kind in ("text", "boolean") else None
+            if kind == "id" and isinstance(value["$oid"], str):
+                shown = value["$oid"]
             if kind != "object":
                 yield (
                     line,
@@ -355,9 +358,10 @@ def read_history_files(data_dir: str):
         "boolean": lambda cell: (cell or "").lower() == "true",
         "string": lambda cell: cell,
     }
+    kinds = {field.name: field.dataType.typeName() for field in HISTORY}
     for file in table_rows(data_dir, "history_files"):
         for number, record in enumerate(csv_records(file["csv_text"])[1], 1):
-            cells = (readers[field.dataType.typeName()](record.get(field.name)) for field in HISTORY)
+            cells = (readers[kind](record.get(name)) for name, kind in kinds.items())
             yield (file["file_path"], number, *cells, record.get("reviewNote"))
 
 
@@ -372,10 +376,9 @@ def read_cohort_files(data_dir: str):
 
 def history_files_update(data_dir: str):
     stored = [row[2:] for row in read_history_files(data_dir) if None not in row[2:4]]
+    measured = ("daysHR", "daysRR", "timestamp")
     snapshot = [
-        comparable(
-            (*map(row.get, PLACE), *map(entry.get, ("daysHR", "daysRR", "timestamp")), row["ICUAdmitDate"])
-        )
+        comparable((*map(row.get, PLACE), *map(entry.get, measured), row["ICUAdmitDate"]))
         for row in table_rows(data_dir, "patients")
         if row["isCurrentlyAdmitted"] and None not in (row["CPMRN"], row["encounters"])
         for entry in objects(row["vitals"])

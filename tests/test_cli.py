@@ -61,7 +61,8 @@ def test_keeping_a_history(run, tmp_path):
 
 def test_streams_and_queries(run, spark, tmp_path):
     write_table(tmp_path / "rows", "patient_snapshots", [DOCUMENT | {"run_id": 1}])
-    write_table(tmp_path / "runs", "snapshot_runs", [{"run_id": 1, "run_at": at(6), "finished": True}])
+    ledger = [{"run_id": 1, "run_at": at(6), "finished": True}]
+    write_table(tmp_path / "runs", "snapshot_runs", ledger)
     report = run("stream-vitals --snapshots @rows --runs @runs --history @history --output @live")
     assert report["runs"]["1"]["rows_added"] == 1
     write_table(tmp_path / "data", "vitals_history", [reading("a", 1), reading("a", 20)])

@@ -19,12 +19,14 @@ from wardflow.operators.distress import FEATURE_COLUMNS
 from wardflow.schemas import CSV_FILE, LISTED_BED
 
 PATIENTS = [
-    patient("present", name=" Ada ", ICUAdmitDate=at(0), chronic=['a "b"', None], vitals=[entry(1)]),
+    patient(
+        "present", name=" Ada ", ICUAdmitDate=at(0), chronic=['a "b"', None], vitals=[entry(1)]
+    ),
     patient("former", isCurrentlyAdmitted=False, ICUAdmitDate=at(5)),
     patient("other", bedNo="1"),
 ]
 BED_LIST = (
-    "﻿hospital_name,unit_name,bed_no,name,dose.mg,SEX\r\n"
+    "\ufeffhospital_name,unit_name,bed_no,name,dose.mg,SEX\r\n"
     'North,ICU,01,Bo," 1, ""or""\n2",x\r\n'
     "North,ICU,01,Cy,,\r\n"
     "North,ICU,99,Di,,\r\n"
@@ -58,7 +60,8 @@ def test_the_job_writes_both_tables_as_standard_csv(spark, inputs, tmp_path):
     assert json.loads(base["Bo"]["vitals"])[0]["timestamp"] == "2024-01-01T01:00:00.000000Z"
 
     features = written(spark, tmp_path / "out/features")
-    assert [tuple(row) for row in features] == [(*FEATURE_COLUMNS, *LISTED_BED, "dose.mg", "SEX")] * 2
+    header = (*FEATURE_COLUMNS, *LISTED_BED, "dose.mg", "SEX")
+    assert [tuple(row) for row in features] == [header] * 2
     assert {(row["name"], row["bed_no"], row["SEX"]) for row in features} == {
         (" Ada ", "01", "x"),
         (" Ada ", "01", ""),
@@ -89,8 +92,12 @@ def test_a_missing_or_incomplete_list_fails(spark, inputs, tmp_path):
 
 
 def test_each_uploaded_list_is_reported_and_written_on_its_own(spark, tmp_path):
-    texts = {"one": BED_LIST, "two": "bed_no,unit_name,hospital_name\n1,ICU,North", "bad": "bed_no\n1"}
-    files = frame(spark, CSV_FILE, [{"file_path": path, "csv_text": t} for path, t in texts.items()])
+    texts = {
+        "one": BED_LIST,
+        "two": "bed_no,unit_name,hospital_name\n1,ICU,North",
+        "bad": "bed_no\n1",
+    }
+    files = frame(spark, CSV_FILE, [dict(zip(CSV_FILE.names, file)) for file in texts.items()])
     write_features_per_list(patients_of(spark, *PATIENTS), files, str(tmp_path))
     lacking = '["hospital_name","unit_name"]'
     assert_rows(

@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 from collections import Counter, defaultdict
 from datetime import timedelta
+from statistics import fmean
 
 import numpy as np
 import pytest
@@ -60,7 +61,8 @@ def test_the_sample_depends_on_the_seed_alone_and_favours_nobody(spark):
     ward = patients_of(spark, *(patient(f"{number:04d}") for number in range(1000)))
 
     def draw(rows, seed):
-        return {int(row._id) for row in stratified_sample(rows, seed=seed).where("chosen").collect()}
+        chosen = stratified_sample(rows, seed=seed).where("chosen")
+        return {int(row._id) for row in chosen.collect()}
 
     first, second = draw(ward, 1), draw(ward, 2)
     assert draw(ward.repartition(7), 1) == first
@@ -87,7 +89,8 @@ def test_risk_beats_the_flag_count_on_held_out_cases(spark, test_data, scale):
 def test_risk_ignores_held_out_verdicts_and_row_order(spark, odd_dir):
     everyone, reviews = tables.patients(spark, odd_dir), tables.read(spark, odd_dir, "case_reviews")
     flipped = reviews.withColumn("distress", F.expr("distress != holdout"))
-    assert_rows(risk.holdout_risks(everyone.repartition(5), flipped), risk.holdout_risks(everyone, reviews))
+    expected = risk.holdout_risks(everyone, reviews)
+    assert_rows(risk.holdout_risks(everyone.repartition(5), flipped), expected)
 
 
 def test_risk_without_training_cases_is_even(spark):
@@ -98,8 +101,8 @@ def test_risk_without_training_cases_is_even(spark):
 @pytest.mark.parametrize("scale, most", [("sf0.01", 1.0), ("sf0.1", 0.97)])
 def test_the_forecast_beats_repeating_the_previous_rate(spark, test_data, scale, most):
     found = models.next_rr_forecast(spark, str(test_data / scale))
-    errors = found.selectExpr("avg(abs(predicted_rr - actual_rr))", "avg(abs(previous_rr - actual_rr))")
-    learned, naive = errors.first()
+    errors = (f"avg(abs({guess} - actual_rr))" for guess in ("predicted_rr", "previous_rr"))
+    learned, naive = found.selectExpr(*errors).first()
     assert learned <= most * naive
 
 
@@ -110,11 +113,12 @@ def test_the_forecast_cannot_see_its_targets(spark, odd_dir):
     for row in table_rows(odd_dir, "vitals_history"):
         if None not in (row["cpmrn"], row["encounter"], row["vitalTimestamp"], row["RR"]):
             series[row["cpmrn"], row["encounter"]][row["vitalTimestamp"]].append(row["RR"])
-    last_two = {stay: sorted(rates.items())[:-3:-1] for stay, rates in series.items() if len(rates) > 3}
-    assert_rows(
-        found.drop("predicted_rr"),
-        [(*stay, two[0][0], *(float(np.mean(rr)) for _, rr in two)) for stay, two in last_two.items()],
-    )
+    expected = [
+        (*stay, times[-1], fmean(rates[times[-1]]), fmean(rates[times[-2]]))
+        for stay, rates in series.items()
+        if len(times := sorted(rates)) >= 4
+    ]
+    assert_rows(found.drop("predicted_rr"), expected)
     last = "max(IF(RR IS NULL, NULL, vitalTimestamp)) OVER (PARTITION BY cpmrn, encounter)"
     altered = stored.withColumn("RR", F.expr(f"IF(vitalTimestamp = {last}, RR + 50, RR)"))
     assert_rows(forecast.forecast_last_points(altered).drop("actual_rr"), found.drop("actual_rr"))
@@ -147,9 +151,10 @@ def test_a_planted_phrase_is_suggested_first(spark):
         {"_id": str(number), "distress": number % 4 in (0, 3), "holdout": number % 3 == 0}
         for number in range(120)
     ]
-    found = suggestions.suggest_keywords(patients_of(spark, *ward), frame(spark, CASE_REVIEW, reviews))
+    tables_in = patients_of(spark, *ward), frame(spark, CASE_REVIEW, reviews)
+    shown = ("flag", "rank", "phrase", "cases", "unflagged_cases", "holdout_distress_share")
     assert_rows(
-        found.select("flag", "rank", "phrase", "cases", "unflagged_cases", "holdout_distress_share"),
+        suggestions.suggest_keywords(*tables_in).select(*shown),
         [("symptoms", 1, "blue lips", 20, 20, 1.0), ("symptoms", 2, "grunting", 20, 0, 1.0)],
     )
 

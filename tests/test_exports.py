@@ -33,7 +33,11 @@ DOCUMENT = {
     "isCurrentlyAdmitted": True,
     "immune": {"text": "on steroids"},
     "vitals": [
-        {"timestamp": {"$date": {"$numberLong": "1704070800000"}}, "isVerified": 1, "daysHR": " 80 "},
+        {
+            "timestamp": {"$date": {"$numberLong": "1704070800000"}},
+            "isVerified": 1,
+            "daysHR": " 80 ",
+        },
         "stray",
     ],
     "documents": [{"label": "ABG", "reportedAt": {"$date": "2024-01-01T08:00:00.5+01:00"}}],
@@ -54,7 +58,8 @@ def test_json_lines_are_numbered_across_files_and_splits(spark, tmp_path):
 
 
 def test_ingest_stores_whole_typed_documents_and_sets_bad_lines_aside(spark, tmp_path):
-    lines, table = lines_of(spark, DOCUMENT, DOCUMENT, '{"_id": "cut'), StoredTable(spark, str(tmp_path))
+    lines = lines_of(spark, DOCUMENT, DOCUMENT, '{"_id": "cut')
+    table = StoredTable(spark, str(tmp_path))
     assert ingest_export(lines, table) == IngestReport(3, 1, 1)
     assert_rows(rejected_table(spark, str(tmp_path)).read(), [(3, "not_json", '{"_id": "cut')])
 
@@ -133,7 +138,8 @@ def test_the_wide_table_has_a_column_for_every_kept_leaf(spark, any_tables):
 def test_paths_beyond_the_column_limit_are_kept_together(spark):
     lines = lines_of(spark, {"_id": "a", "io": {"x": 1, "y": 2}}, {"_id": "b", "io": {"x": 3}})
     wide = wide_base_table(accepted_documents(lines), max_columns=2)
-    assert_rows(wide.select("_id", "`io.x`", "otherFields"), [("a", "1", [("io.y", "2")]), ("b", "3", [])])
+    expected = [("a", "1", [("io.y", "2")]), ("b", "3", [])]
+    assert_rows(wide.select("_id", "`io.x`", "otherFields"), expected)
 
 
 def test_the_wide_query_returns_every_document(spark, odd_dir):

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from functools import partial
 from pathlib import Path
 
 import pytest
@@ -58,7 +59,8 @@ def test_absent_columns_are_added_and_extra_ones_kept(spark):
     stored = history_of(spark, STORED[0]).drop("RR", "isDischarged").withColumn("note", F.lit("x"))
     merged = merge_vitals(stored, history_of(spark, reading("A", 11)))
     assert merged.columns == [*HISTORY.names, "note"]
-    assert_rows(merged.select("RR", "isDischarged", "note"), [(None, False, "x"), (18.0, False, None)])
+    expected = [(None, False, "x"), (18.0, False, None)]
+    assert_rows(merged.select("RR", "isDischarged", "note"), expected)
 
 
 READINGS = st.lists(
@@ -135,9 +137,10 @@ def test_the_first_snapshot_keeps_its_own_flags(spark, tmp_path):
 def test_hand_edits_to_a_csv_history_are_carried_forward(spark, tmp_path):
     store = HistoryStore(spark, str(tmp_path), "csv")
     update_history(history_of(spark, reading("A", 1)), store)
-    edited = "A,1,North,ICU,01,80,18,2024-01-01T02:00:00,,TRUE,False"
-    Path(store.table.paths()[0], "edited.csv").write_text(f"{','.join(HISTORY.names)}\r\n{edited}\r\n")
-    assert update_history(history_of(spark, reading("A", 2), reading("A", 3)), store).rows_added == 1
+    edited = ",".join(HISTORY.names) + "\r\nA,1,North,ICU,01,80,18,2024-01-01T02:00:00,,TRUE,False"
+    Path(store.table.paths()[0], "edited.csv").write_text(edited)
+    snapshot = history_of(spark, reading("A", 2), reading("A", 3))
+    assert update_history(snapshot, store).rows_added == 1
     assert store.read().where("isChosenForExperiment").count() == 2
 
 
@@ -177,7 +180,8 @@ def test_other_problems_with_the_history_stop_the_run(spark, tmp_path):
 
 def test_the_preview_agrees_with_the_run(spark, odd_dir):
     preview = refresh_run_counts(spark, odd_dir).first()
-    report = jobs.refresh_from(tables.patients(spark, odd_dir), tables.history_store(spark, odd_dir))
+    store = tables.history_store(spark, odd_dir)
+    report = jobs.refresh_from(tables.patients(spark, odd_dir), store)
     expected = (preview.rows_added, preview.keyless_rows, preview.total_rows, preview.patients_read)
     assert report == jobs.RefreshReport(*expected)
 
@@ -194,8 +198,8 @@ def test_backfill_adds_its_rows_once_and_changes_no_others(spark, odd_dir):
 def test_enrolling_or_compacting_twice_equals_once(spark, odd_dir):
     store, patients = tables.history_store(spark, odd_dir), tables.patients(spark, odd_dir)
     cohort = tables.cohort(spark, odd_dir)
-    for job in (lambda: jobs.enrol_cohort(patients, cohort, store), lambda: jobs.compact_history(store)):
-        job()
+    for job in (partial(jobs.enrol_cohort, patients, cohort), jobs.compact_history):
+        job(store)
         once = store.read()
-        job()
+        job(store)
         assert_rows(store.read(), once)

@@ -61,7 +61,8 @@ def test_work_on_single_documents_needs_no_shuffle_and_no_python(spark, data_dir
 def test_filters_and_columns_reach_the_scan(spark, data_dir):
     with settings(spark, {"spark.sql.maxMetadataStringLength": "2000"}):
         snapshot = plan_of(QUERIES["extract_vitals"](spark, data_dir))
-        orders = plan_of(distress_features(tables.patients(spark, data_dir)).select("isRelevantOrder"))
+        features = distress_features(tables.patients(spark, data_dir))
+        orders = plan_of(features.select("isRelevantOrder"))
     assert "EqualTo(isCurrentlyAdmitted,true)" in snapshot and "notes" not in snapshot
     assert "medications" in orders and not re.search("communications|vitals|documents", orders)
 
@@ -183,7 +184,8 @@ def test_a_long_chain_and_a_large_group_each_become_one_person(spark):
 
 def test_intermediate_results_go_to_the_shared_folder(spark):
     files = session.materialize(spark.range(3)).inputFiles()
-    assert files and all(session.shared_folder(spark).removeprefix("file:") in file for file in files)
+    shared = session.shared_folder(spark).removeprefix("file:")
+    assert files and all(shared in file for file in files)
 
 
 def test_a_cluster_must_name_its_shared_folder(spark, monkeypatch):

@@ -13,7 +13,8 @@ from tests.odd_tables import write_table
 from tests.rows import at, entry, patient
 from wardflow import HistoryStore, StoredTable
 from wardflow.jobs.exports import rejected_table
-from wardflow.plans import streams_sql, tables
+from wardflow.plans import streams_sql as sql
+from wardflow.plans import tables
 from wardflow.streaming import flags, readings, snapshots
 from wardflow.streaming.batches import KeyedTable, stream_table
 from wardflow.streaming.snapshot_feed import SnapshotFeed
@@ -58,8 +59,8 @@ def run_in_pieces(spark, odd_dir, folder, table, keep, crash_at) -> str:
 @pytest.mark.parametrize(
     "keep, table, statement",
     [
-        (readings.keep_latest_vitals, readings.latest_vitals_table, streams_sql.STREAM_LATEST_VITALS),
-        (readings.keep_unit_windows, readings.unit_windows_table, streams_sql.STREAM_UNIT_WINDOWS),
+        (readings.keep_latest_vitals, readings.latest_vitals_table, sql.STREAM_LATEST_VITALS),
+        (readings.keep_unit_windows, readings.unit_windows_table, sql.STREAM_UNIT_WINDOWS),
     ],
     ids=["latest vitals", "unit windows"],
 )
@@ -96,7 +97,8 @@ def test_snapshot_jobs_apply_whole_runs_only_and_resume(spark, odd_dir, tmp_path
 
     early = {1, 5, 2, 9}
     write_table(tmp_path / "rows", "patient_snapshots", rows[::2], "half of every run")
-    write_table(tmp_path / "rows", "patient_snapshots", [r for r in rows[1::2] if r["run_id"] in early])
+    early_rows = [row for row in rows[1::2] if row["run_id"] in early]
+    write_table(tmp_path / "rows", "patient_snapshots", early_rows)
     write_table(tmp_path / "runs", "snapshot_runs", [run for run in runs if run["run_id"] in early])
     catch_up()
     late_rows = [row for row in rows[1::2] if row["run_id"] not in early]
@@ -109,10 +111,10 @@ def test_snapshot_jobs_apply_whole_runs_only_and_resume(spark, odd_dir, tmp_path
     catch_up()
 
     late = snapshots.late_readings(stored("sightings").read())
-    assert_matches_sql(stored("history").read(), streams_sql.LIVE_VITALS_STREAM, odd_dir)
-    assert_matches_sql(stored("log").read(), streams_sql.STREAM_RUN_LOG, odd_dir)
-    assert_matches_sql(stored("events").read(), streams_sql.STREAM_STAY_EVENTS, odd_dir)
-    assert_matches_sql(late, streams_sql.STREAM_LATE_READINGS, odd_dir)
+    assert_matches_sql(stored("history").read(), sql.LIVE_VITALS_STREAM, odd_dir)
+    assert_matches_sql(stored("log").read(), sql.STREAM_RUN_LOG, odd_dir)
+    assert_matches_sql(stored("events").read(), sql.STREAM_STAY_EVENTS, odd_dir)
+    assert_matches_sql(late, sql.STREAM_LATE_READINGS, odd_dir)
 
 
 def test_a_run_listed_after_a_later_one_discharges_nobody(spark, tmp_path):

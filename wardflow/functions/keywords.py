@@ -39,14 +39,15 @@ class KeywordRule:
         found = {target: target_texts(schema, target) for target in self.targets if target}
         return {target: texts for target, texts in found.items() if texts}
 
-    def search_text(self, *text_lists: str) -> str:
-        """Lists of texts as one lower-cased text, so that each keyword takes a single scan.
+    def search_text(self, schema: StructType) -> str:
+        """All the targets' texts as one lower-cased text, so that each keyword takes a single scan.
 
         The separator occurs in no keyword, so no match can span two texts.
         """
         used = set("".join(self.terms))
         separator = next(code for code in count(1) if chr(code) not in used)
-        return f"lower(concat_ws({', '.join([f'char({separator})', *text_lists])}))"
+        parts = [f"char({separator})", *self.texts(schema).values()]
+        return f"lower(concat_ws({', '.join(parts)}))"
 
     def found_in(self, lowered: str) -> str:
         """Whether lower-cased text contains one of the keywords."""
@@ -54,8 +55,7 @@ class KeywordRule:
 
     def column(self, schema: StructType) -> Column:
         """The rule as a never-null boolean column of a table with this schema."""
-        searched = self.search_text(*self.texts(schema).values())
-        return F.expr(let("searched", searched, self.found_in("searched")))
+        return F.expr(let("searched", self.search_text(schema), self.found_in("searched")))
 
 
 def target_texts(schema: StructType, target: str) -> str | None:

@@ -4,13 +4,13 @@ from __future__ import annotations
 
 from pyspark.sql.types import StructType
 
-from wardflow.functions.sql import identifier, literal
+from wardflow.functions.sql import identifier, literal, text_array
 from wardflow.schemas import leaves
 
 # The note columns of the base table, with the heading that each collects.
 NOTE_HEADINGS = {"notesDiagnoses": "Diagnosis", "notesSummary": "Summary"}
 
-_NO_VALUES = "cast(array() AS array<string>)"
+_NO_VALUES = text_array([])
 
 
 def heading_values(schema: StructType, heading: str) -> str:

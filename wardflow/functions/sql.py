@@ -20,10 +20,15 @@ def literal(text: str) -> str:
 
 
 def literals(texts: Iterable[str]) -> str:
-    """Comma-separated string literals, for ``IN (...)`` or ``array(...)``."""
+    """Comma-separated string literals, as for ``IN (...)``."""
     return ", ".join(map(literal, texts))
 
 
+def text_array(texts: Iterable[str]) -> str:
+    """An ``array<string>`` literal, which keeps that type when it is empty."""
+    return f"cast(array({literals(texts)}) AS array<string>)"
+
+
 def named_struct(fields: Mapping[str, str]) -> str:
     """A struct of the given expressions under the given names."""
     pairs = ", ".join(f"{literal(name)}, {value}" for name, value in fields.items())
@@ -48,6 +53,11 @@ def let(variable: str, value: str, body: str) -> str:
     return f"aggregate(array(), {value}, (held, unused) -> held, {variable} -> {body})"
 
 
+def aliased(expressions: Mapping[str, str]) -> list[str]:
+    """SQL expressions under their names, for ``selectExpr``."""
+    return [f"{sql} AS {identifier(name)}" for name, sql in expressions.items()]
+
+
 def columns(**expressions: str) -> list[Column]:
-    """Named columns from SQL expressions, for ``select`` and ``agg``."""
-    return [F.expr(f"{sql} AS {identifier(name)}") for name, sql in expressions.items()]
+    """SQL expressions as named columns, for ``select``, ``groupBy`` and ``agg``."""
+    return [F.expr(sql) for sql in aliased(expressions)]

@@ -50,23 +50,28 @@ def run_cohort_features(
     """
     cohort = read_cohort(spark, list_location, list_format)
     patients = read_patients(spark, patients_location, patients_format)
-    occupants = materialize(with_distress_flags(with_note_values(cohort_patients(patients, cohort))))
+    occupants = with_note_values(cohort_patients(patients, cohort))
+    occupants = materialize(with_distress_flags(occupants))
     base = flatten(with_list_columns(occupants.drop(*FLAG_COLUMNS), cohort))
     features = cohort_feature_table(occupants, cohort)
-    export_csv(base, f"{output_location}/base")
-    matched = export_csv(features, f"{output_location}/features")
+    matched = 0
+    if not occupants.isEmpty():
+        StoredTable(spark, f"{output_location}/base", "csv").replace(base)
+        matched = StoredTable(spark, f"{output_location}/features", "csv").replace(features)
     return _reported(CohortResult(cohort.count(), matched, base, features))
 
 
 def write_cohort_base(
     patients: DataFrame, cohort: DataFrame, location: str, list_columns: bool = True
 ) -> CohortResult:
-    """Write a bed list's base table: a row per matched list row, or per bed without its columns."""
-    occupants = materialize(with_note_values(cohort_patients(patients, require_bed_columns(cohort))))
+    """Write a list's base table: a row per matched list row, or per bed without its columns."""
+    require_bed_columns(cohort)
+    occupants = materialize(with_note_values(cohort_patients(patients, cohort)))
     listed = with_list_columns(occupants, cohort)
     base = flatten(listed if list_columns else occupants)
     written = export_csv(base, location)
-    return _reported(CohortResult(cohort.count(), written if list_columns else listed.count(), base))
+    matched = written if list_columns else listed.count()
+    return _reported(CohortResult(cohort.count(), matched, base))
 
 
 def accept_bed_lists(files: DataFrame, refused_location: str) -> DataFrame:
@@ -78,26 +83,31 @@ def accept_bed_lists(files: DataFrame, refused_location: str) -> DataFrame:
 
 
 def write_features_per_list(patients: DataFrame, files: DataFrame, location: str) -> DataFrame:
-    """Build the feature tables of many uploaded bed lists in one pass over the patients.
+    """Build the feature tables of many uploaded bed lists together, and return them as one.
 
     ``features`` gets a folder per file. ``report`` gets a row per file: the records read and
-    matched, and the bed columns that it lacks, in which case it is skipped. Returns the features.
+    matched, and the bed columns that it lacks, in which case it is skipped.
     """
+    spark = files.sparkSession
     records = materialize(cohort_records(files))
     occupants = materialize(with_distress_flags(cohort_patients(patients, records)))
     features = cohort_feature_table(occupants, records)
     if not occupants.isEmpty():
-        tasks = int(files.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        by_file = features.repartition(tasks, "file_path", F.expr(f"record_no div {_RECORDS_PER_TASK}"))
-        StoredTable(files.sparkSession, f"{location}/features", "csv").replace(by_file, ["file_path"])
-    export_csv(_list_report(files, records, occupants), f"{location}/report")
+        # The task count is explicit because many small files take time whatever their size.
+        tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+        part_of_list = F.expr(f"record_no div {_RECORDS_PER_TASK}")
+        by_file = features.repartition(tasks, "file_path", part_of_list)
+        StoredTable(spark, f"{location}/features", "csv").replace(by_file, ["file_path"])
+    StoredTable(spark, f"{location}/report", "csv").replace(_report(files, records, occupants))
     return features
 
 
-def _list_report(files: DataFrame, records: DataFrame, occupants: DataFrame) -> DataFrame:
+def _report(files: DataFrame, records: DataFrame, occupants: DataFrame) -> DataFrame:
     found = occupants.select(*BED, "_id").toDF(*LISTED_BED, "_id")
-    counts = join_lookup(records, found, LISTED_BED).groupBy("file_path").agg(
-        *columns(records_read="count(*)", records_matched="count(_id)")
+    counts = (
+        join_lookup(records, found, LISTED_BED)
+        .groupBy("file_path")
+        .agg(*columns(records_read="count(*)", records_matched="count(_id)"))
     )
     checked = check_cohort_files(files).select("file_path", "missing_columns")
     return checked.join(counts, "file_path", "left").fillna(0)

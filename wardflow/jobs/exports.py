@@ -5,7 +5,7 @@ from __future__ import annotations
 import logging
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from wardflow.functions.sql import columns
 from wardflow.operators.distress import FLAG_COLUMNS, with_distress_flags
@@ -18,7 +18,8 @@ from wardflow.operators.documents import (
     typed_patients,
 )
 from wardflow.operators.patients import apply_changes, newer_documents
-from wardflow.session import materialize
+from wardflow.schemas import OTHER_FIELDS
+from wardflow.session import counted, materialize
 from wardflow.sources.stored import StoredTable
 
 logger = logging.getLogger(__name__)
@@ -53,9 +54,8 @@ def rejected_table(spark: SparkSession, location: str) -> StoredTable:
 
 def quarantine_lines(lines: DataFrame, location: str) -> LineCounts:
     """Store the lines that are no documents, with line number, reason and text."""
-    seen = Observation()
-    counted = lines.observe(seen, *columns(lines="count(*)"))
-    quarantined = rejected_table(lines.sparkSession, location).append(rejected_lines(counted))
+    lines, seen = counted(lines, lines="true")
+    quarantined = rejected_table(lines.sparkSession, location).append(rejected_lines(lines))
     counts = LineCounts(seen.get["lines"], quarantined)
     logger.info("checked the export: %s", counts)
     return counts
@@ -63,7 +63,7 @@ def quarantine_lines(lines: DataFrame, location: str) -> LineCounts:
 
 def current_documents(lines: DataFrame) -> DataFrame:
     """The latest version of each exported document: typed columns and ``otherFields``."""
-    fields = columns(**typed_fields(), otherFields=other_fields())
+    fields = columns(**typed_fields(), **{OTHER_FIELDS: other_fields()})
     return latest_versions(accepted_documents(lines).select(*fields, "line_id"))
 
 
@@ -93,7 +93,10 @@ def upsert_export(
     """
     quarantine_lines(lines, table.location)
     incoming = current_documents(lines)
-    stored = table.read() if table.exists() else incoming.limit(0) if initial is None else initial
+    stored = table.read() if table.exists() else initial
+    if stored is None:
+        stored = incoming.limit(0)
     updated = apply_changes(stored, materialize(newer_documents(stored, incoming)))
-    logger.info("%s now holds %d documents", table.location, table.replace(updated.drop("action")))
+    written = table.replace(updated.drop("action"))
+    logger.info("%s now holds %d documents", table.location, written)
     return updated

@@ -34,7 +34,8 @@ def write_feature_table(patients: DataFrame, location: str) -> DataFrame:
 def look_up_bed(patients: DataFrame, hospital: str, unit: str, bed: str | int) -> BedResult:
     """The note values and flags of a bed's present occupant, or else of its last one."""
     occupant = with_distress_flags(with_note_values(patient_in_bed(patients, hospital, unit, bed)))
-    features = materialize(occupant.select("_id", "name", "lastName", *NOTE_HEADINGS, *FLAG_COLUMNS))
+    shown = ("_id", "name", "lastName", *NOTE_HEADINGS, *FLAG_COLUMNS)
+    features = materialize(occupant.select(*shown))
     found = not features.isEmpty()
     if not found:
         logger.warning("no document for bed %s of %s, %s", bed, unit, hospital)

@@ -3,9 +3,7 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable
 from dataclasses import asdict, dataclass
-from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,7 +17,7 @@ from wardflow.operators.patients import admitted
 from wardflow.operators.vitals import vitals_snapshot
 from wardflow.schemas import PATIENT_SNAPSHOT, patient_fields
 from wardflow.session import materialize
-from wardflow.sources.history_store import HistoryChange, HistoryStore
+from wardflow.sources.history_store import HistoryChange, HistoryStore, Progress
 from wardflow.sources.readers import JSON_LINES, read_export, read_patients
 
 logger = logging.getLogger(__name__)
@@ -52,7 +50,8 @@ def refresh_vitals(
     A history that does not exist yet starts from ``initial``, or empty.
     """
     store = HistoryStore(spark, history_location, history_format, initial)
-    return refresh_from(read_patients(spark, patients_location, patients_format), store)
+    patients = read_patients(spark, patients_location, patients_format, _VITALS_FIELDS)
+    return refresh_from(patients, store)
 
 
 def load_vitals_from_export(
@@ -110,9 +109,7 @@ def update_history(snapshot: DataFrame, store: HistoryStore) -> HistoryChange:
 
 
 def merge_snapshot(
-    snapshot: DataFrame,
-    store: HistoryStore,
-    note: Callable[[HistoryChange], dict[str, Any]] | None = None,
+    snapshot: DataFrame, store: HistoryStore, progress: Progress | None = None
 ) -> HistoryChange:
     """Mark departed stays, append unseen readings and quarantine the rows without a stay."""
     open_rows = conform(store.read_open())
@@ -121,7 +118,7 @@ def merge_snapshot(
         changed=history.mark_discharged(with_stay(open_rows), snapshot),
         added=added.withColumn("isDischarged", F.lit(False)),
         quarantine=without_stay(open_rows.unionByName(snapshot, allowMissingColumns=True)),
-        note=note,
+        progress=progress,
     )
     logger.info("updated %s: %s", store.table.location, change)
     return change
@@ -129,8 +126,8 @@ def merge_snapshot(
 
 def enrol_cohort(patients: DataFrame, cohort: DataFrame, store: HistoryStore) -> HistoryChange:
     """Choose the stays of the admitted patients in a list's beds for the experiment."""
-    stored = history.complete_columns(store.read())
-    return store.replace(history.enrol(stored, enrolled_stays(patients, cohort)))
+    stays = materialize(enrolled_stays(patients, cohort))
+    return store.replace(history.enrol(history.complete_columns(store.read()), stays))
 
 
 def compact_history(store: HistoryStore) -> HistoryChange:

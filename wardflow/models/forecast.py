@@ -46,6 +46,8 @@ def forecast_examples(history: DataFrame) -> DataFrame:
     """One row per point of a stay but its first, with inputs from the earlier points only.
 
     ``level`` is the median of the recent values, and ``label`` the point's distance from it.
+    Points less than an hour apart share that hour's ``weight``, so that a densely charted stay,
+    such as a placeholder for many patients, cannot dominate the model.
     """
 
     def compute(rows: DataFrame, windows: Windows) -> DataFrame:
@@ -71,6 +73,7 @@ def forecast_examples(history: DataFrame) -> DataFrame:
             is_last="next IS NULL",
             has_enough_points=f"back_{_MIN_POINTS - 1} IS NOT NULL",
             label=clamp("rr - level", _MAX_DEVIATION),
+            weight=f"least({hours_between('back_1.time', TIME)}, 1D)",
             **_inputs(),
         ),
     )
@@ -80,7 +83,7 @@ def fit_forecast(examples: DataFrame) -> LinearModel:
     """Ridge regression by the normal equations, which takes one pass over the examples."""
     if examples.isEmpty():
         return LinearModel()
-    estimator = LinearRegression(solver="normal", regParam=0.01)
+    estimator = LinearRegression(solver="normal", regParam=0.01, weightCol="weight")
     return LinearModel.fit(estimator, examples, list(_inputs()))
 
 

@@ -24,7 +24,7 @@ class LinearModel:
     def fit(cls, estimator: Estimator, examples: DataFrame, inputs: Sequence[str]) -> LinearModel:
         """Fit an MLlib linear estimator to the non-null ``inputs`` and the column ``label``."""
         assembler = VectorAssembler(inputCols=list(inputs), outputCol="features")
-        fitted = estimator.fit(assembler.transform(examples).select("features", "label"))
+        fitted = estimator.fit(assembler.transform(examples))
         weights = (round(float(weight), _DECIMALS) for weight in fitted.coefficients)
         return cls(round(fitted.intercept, _DECIMALS), dict(zip(inputs, weights)))
 

@@ -14,6 +14,9 @@ _TRAITS = ("median_hr", "median_rr", "fast_share")
 _STAYS_PER_TASK = 50_000
 _DECIMALS = 9
 
+# Centres that move by less than this many standard deviations have settled.
+_SETTLED = 0.01
+
 
 def phenotypes(history: DataFrame, groups: int = 4, starts: int = 2, seed: int = 1) -> DataFrame:
     """Each stay's profile and its ``phenotype``, numbered by rising typical heart rate.
@@ -62,7 +65,8 @@ def _best_centres(
     try:
         if len(few := points.take(groups + 1)) <= groups:
             return sorted(row.features.toArray().tolist() for row in few)
-        models = [KMeans(k=groups, seed=seed, weightCol="count").fit(points) for seed in seeds]
+        k_means = KMeans(k=groups, weightCol="count", maxIter=50, tol=_SETTLED)
+        models = [k_means.setSeed(seed).fit(points) for seed in seeds]
     finally:
         points.unpersist()
     best = min(models, key=lambda model: model.summary.trainingCost)

@@ -16,6 +16,8 @@ from wardflow.session import materialize
 # The ridge penalty, in cases: it steadies a small study and fades in a large one.
 _PENALTY = 10.0
 
+_FAST_RATES = f"filter(rr, rate -> rate > {FAST_RR})"
+
 
 def _median(sorted_values: str) -> str:
     lower = f"get({sorted_values}, int((size({sorted_values}) - 1) / 2))"
@@ -31,7 +33,7 @@ _INPUTS = {
     "age_unknown": "double(age.year IS NULL)",
     "median_hr": clamp(f"({_median('hr')} - 85) / 15", 4),
     "median_rr": clamp(f"({_median('rr')} - 18) / 5", 4),
-    "fast_share": clamp(f"try_divide(array_size(filter(rr, rate -> rate > {FAST_RR})), size(rr))", 1),
+    "fast_share": clamp(f"try_divide(array_size({_FAST_RATES}), size(rr))", 1),
     "rr_unknown": "double(coalesce(array_size(rr), 0) = 0)",
 }
 
@@ -53,7 +55,8 @@ def fit_risk_model(cases: DataFrame) -> LinearModel:
     Without cases of both kinds the model is the smoothed share of distress.
     """
     examples = cases.where("distress IS NOT NULL").selectExpr("*", "double(distress) AS label")
-    positives, negatives = examples.selectExpr("count_if(distress)", "count_if(NOT distress)").first()
+    verdicts = examples.selectExpr("count_if(distress)", "count_if(NOT distress)")
+    positives, negatives = verdicts.first()
     if not (positives and negatives):
         return LinearModel(math.log((positives + 1) / (negatives + 1)))
     penalty = _PENALTY / (positives + negatives)

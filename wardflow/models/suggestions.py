@@ -92,8 +92,7 @@ def _case_texts(patients: DataFrame, reviews: DataFrame) -> DataFrame:
             "flagged": rule.found_in("searched"),
             "clauses": f"regexp_extract_all({remaining}, {literal(_CLAUSE)}, 0)",
         }
-        searched = rule.search_text(*rule.texts(patients.schema).values())
-        return let("searched", searched, named_struct(fields))
+        return let("searched", rule.search_text(patients.schema), named_struct(fields))
 
     per_flag = ", ".join(mined(flag, KEYWORD_RULES[flag]) for flag in _FLAGS)
     texts = patients.selectExpr("_id", f"inline(array({per_flag}))")

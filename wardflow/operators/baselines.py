@@ -113,7 +113,9 @@ def _clip_in_passes(counts: DataFrame) -> DataFrame:
     while not state.where("greatest(baseline - low, high - baseline) > reach").isEmpty():
         accepted = "value BETWEEN low AND high AND abs(value - baseline) <= reach"
         state = statistics(join_lookup(counts, state, _SERIES, "inner").where(accepted))
-    return state.selectExpr(*_SERIES, "kept", "total - kept AS discarded", "baseline", "low", "high")
+    return state.selectExpr(
+        *_SERIES, "kept", "total - kept AS discarded", "baseline", "low", "high"
+    )
 
 
 def _profile(rows: DataFrame) -> DataFrame:

@@ -67,7 +67,7 @@ def with_list_columns(occupants: DataFrame, cohort: DataFrame) -> DataFrame:
 def cohort_base_table(
     patients: DataFrame, cohort: DataFrame, list_columns: bool = True
 ) -> DataFrame:
-    """The base table of a bed list: one row per matched list row, or per bed without its columns."""
+    """A list's base table: one row per matched list row, or per bed without its columns."""
     occupants = with_note_values(cohort_patients(patients, cohort))
     return flatten(with_list_columns(occupants, cohort) if list_columns else occupants)
 
@@ -150,9 +150,9 @@ def arm_balance(patients: DataFrame, cohort: DataFrame) -> DataFrame:
     """Per study arm: its patients, those shared with another arm, mean age and flag shares."""
     listings = cohort.withColumnsRenamed(_AS_BED).select(*BED, "study_arm").distinct()
     arms = listings.groupBy(*BED).agg(*columns(arms="count(*)"))
-    occupants = preferred_ids(patients, BED).join(arms, list(BED)).select("_id", "arms")
-    flagged = with_distress_flags(patients).select("_id", *BED, "age.year", *FLAG_COLUMNS)
-    members = join_lookup(listings, flagged.join(occupants, "_id"), BED, "inner")
+    flagged = with_distress_flags(cohort_patients(patients, cohort))
+    occupants = flagged.select(*BED, "age.year", *FLAG_COLUMNS).join(arms, list(BED))
+    members = join_lookup(listings, occupants, BED, "inner")
     return members.groupBy("study_arm").agg(
         *columns(
             patients="count(*)",

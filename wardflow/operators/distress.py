@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from wardflow.functions.keywords import KeywordRule
 from wardflow.functions.labs import LabRule, Limit, PresenceRule, ReportRule
-from wardflow.functions.sql import columns, identifier
+from wardflow.functions.sql import aliased, identifier
 from wardflow.schemas import AGE, ORDER_KINDS, ORDER_STATUSES, PATIENT, TEXT, leaves
 
 # The short name of each flag, and its column.
@@ -133,7 +133,8 @@ FEATURE_COLUMNS = (
 
 def with_rules(patients: DataFrame, rules: Mapping[str, KeywordRule | ReportRule]) -> DataFrame:
     """Add one never-null boolean column per rule. This is how further features are built."""
-    return patients.withColumns({name: rule.column(patients.schema) for name, rule in rules.items()})
+    outcomes = {name: rule.column(patients.schema) for name, rule in rules.items()}
+    return patients.withColumns(outcomes)
 
 
 def with_distress_flags(patients: DataFrame) -> DataFrame:
@@ -161,7 +162,7 @@ def project_features(flagged: DataFrame, extra_columns: Sequence[str] = ()) -> D
         return present.get(name, f"cast(NULL AS {data_type})")
 
     names = (*FEATURE_COLUMNS, *extra_columns)
-    return flagged.select(columns(**{name: value(name) for name in names}))
+    return flagged.selectExpr(*aliased({name: value(name) for name in names}))
 
 
 def distress_features(patients: DataFrame, extra_columns: Sequence[str] = ()) -> DataFrame:

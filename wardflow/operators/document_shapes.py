@@ -17,11 +17,12 @@ from wardflow.functions.variants import (
     member,
     nesting_depth,
     object_keys,
+    only_text,
     portable_json,
 )
 from wardflow.operators.documents import DOCUMENT, typed_fields
 from wardflow.operators.patients import with_note_values
-from wardflow.schemas import KEPT_FIELDS
+from wardflow.schemas import KEPT_FIELDS, OTHER_FIELDS
 from wardflow.session import materialize
 
 MAX_WIDE_COLUMNS = 2000
@@ -84,7 +85,7 @@ def document_leaves(documents: DataFrame) -> DataFrame:
         "path": "leaf.path",
         "kind": "leaf.kind",
         "text_value": f"""CASE
-            WHEN leaf.kind = 'id' THEN {as_text("leaf.value", "$oid")}
+            WHEN leaf.kind = 'id' THEN {only_text(member("leaf.value", "$oid"))}
             WHEN leaf.kind IN ('text', 'boolean') THEN {as_text("leaf.value")}
         END""",
         "number_value": f"IF(leaf.kind = 'number', {member('leaf.value', as_type='double')}, NULL)",
@@ -147,7 +148,7 @@ def wide_base_table(documents: DataFrame, max_columns: int = MAX_WIDE_COLUMNS) -
         for name, path in zip(_distinct_names(paths), paths)
     }
     if len(found) > max_columns:
-        wide["otherFields"] = f"filter(cells, cell -> cell.path NOT IN ({literals(paths)}))"
+        wide[OTHER_FIELDS] = f"filter(cells, cell -> cell.path NOT IN ({literals(paths)}))"
     split = rows.selectExpr("*", "cells.path AS paths", "cells.text AS texts")
     return split.select("line_id", *columns(**wide), *NOTE_HEADINGS)
 

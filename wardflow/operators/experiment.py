@@ -8,7 +8,7 @@ from wardflow.functions.sql import columns
 from wardflow.functions.values import hours_between
 from wardflow.operators.distress import FLAG_COLUMNS, with_distress_flags
 from wardflow.operators.history import with_stay
-from wardflow.operators.joins import join_lookup
+from wardflow.operators.joins import join_lookup, narrow_to
 from wardflow.operators.patients import admitted, preferred
 from wardflow.operators.sequences import SlicedWindows
 from wardflow.schemas import READING, STAY
@@ -39,13 +39,13 @@ def stratified_sample(patients: DataFrame, one_in: int = 5, seed: int = 1) -> Da
 
 def experiment_readings(history: DataFrame, patients: DataFrame) -> DataFrame:
     """The chosen readings, each with the flags of the document that stands for its stay."""
+    chosen = with_stay(history).where("isChosenForExperiment")
+    by_stay = patients.withColumnsRenamed({"CPMRN": "cpmrn", "encounters": "encounter"})
     documents = (
-        with_distress_flags(patients)
-        .groupBy(*columns(cpmrn="CPMRN", encounter="encounters"))
+        with_distress_flags(narrow_to(by_stay, chosen, STAY))
+        .groupBy(*STAY)
         .agg(*columns(document=preferred(*FLAG_COLUMNS)))
         .select(*STAY, *(f"document.{name}" for name in ("_id", *FLAG_COLUMNS)))
     )
-    chosen = with_stay(history).where("isChosenForExperiment").selectExpr(
-        *READING, f"{hours_between('admissionTime', 'vitalTimestamp')} AS hours_since_admission"
-    )
-    return join_lookup(chosen, documents, STAY)
+    elapsed = columns(hours_since_admission=hours_between("admissionTime", "vitalTimestamp"))
+    return join_lookup(chosen.select(*READING, *elapsed), documents, STAY)

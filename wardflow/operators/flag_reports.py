@@ -41,7 +41,8 @@ def prevalence(patients: DataFrame) -> DataFrame:
 
 def combinations(patients: DataFrame) -> DataFrame:
     """Each combination of flags that occurs, with the mean of its patients' mean verified RR."""
-    rates = with_distress_flags(patients).selectExpr(*FLAG_COLUMNS, f"{_VERIFIED_RR}.daysRR AS rates")
+    flagged = with_distress_flags(patients)
+    rates = flagged.selectExpr(*FLAG_COLUMNS, f"{_VERIFIED_RR}.daysRR AS rates")
     mean = "try_divide(aggregate(rates, 0D, (total, rate) -> total + rate), size(rates))"
     return (
         rates.selectExpr(*FLAG_COLUMNS, f"{mean} AS rr")
@@ -87,8 +88,8 @@ def watchlist(patients: DataFrame, per_unit: int = 3) -> DataFrame:
     scored = with_distress_flags(admitted(patients).dropna(subset=list(UNIT))).selectExpr(
         *UNIT, "_id", "bedNo", f"{FLAG_COUNT} AS flag_count", f"{latest}.rr AS latest_rr"
     )
-    order = "flag_count DESC, latest_rr DESC NULLS LAST, _id"
+    window = over(UNIT, "flag_count DESC, latest_rr DESC NULLS LAST, _id")
     ranked = scored.selectExpr(
-        *UNIT, f"row_number() {over(UNIT, order)} AS place", "_id", "bedNo", "flag_count", "latest_rr"
+        *UNIT, f"row_number() {window} AS place", "_id", "bedNo", "flag_count", "latest_rr"
     )
     return ranked.where(f"place <= {per_unit} AND flag_count > 0")

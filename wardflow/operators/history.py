@@ -69,8 +69,13 @@ def admitted_stays(patients: DataFrame) -> DataFrame:
 
 
 def mark_discharged(history: DataFrame, snapshot: DataFrame) -> DataFrame:
-    """Set ``isDischarged`` on every row of a stay that the snapshot lacks. It is never cleared."""
-    return _set_flag(history, "isDischarged", distinct_stays(snapshot), "_listed IS NULL")
+    """Set ``isDischarged`` on every row of a stay that the snapshot lacks.
+
+    The flag is never cleared, so the rows that have it, most of a long history, skip the join.
+    """
+    open_rows = history.where("isDischarged IS NOT TRUE")
+    marked = _set_flag(open_rows, "isDischarged", distinct_stays(snapshot), "_listed IS NULL")
+    return history.where("isDischarged").unionByName(marked)
 
 
 def enrol(history: DataFrame, stays: DataFrame) -> DataFrame:

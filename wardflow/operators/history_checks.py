@@ -14,7 +14,7 @@ from wardflow.operators.history import (
     unseen_readings,
     with_stay,
 )
-from wardflow.operators.joins import join_lookup, narrow_to
+from wardflow.operators.joins import join_lookup, narrow_to, rows_with_keys
 from wardflow.operators.patients import admitted
 from wardflow.operators.vitals import DOCUMENT_STAY, is_reading, vitals_snapshot
 from wardflow.schemas import READING, STAY
@@ -103,8 +103,7 @@ def stale_readings(history: DataFrame, patients: DataFrame) -> DataFrame:
     A row is ``corrected`` if the source has another reading at its time, else ``withdrawn``.
     """
     snapshot = with_stay(vitals_snapshot(patients))
-    stays = admitted_stays(patients)
-    current = join_lookup(narrow_to(history.select(*READING), stays, STAY), stays, STAY, "left_semi")
+    current = rows_with_keys(history.select(*READING), admitted_stays(patients), STAY)
     moment = (*STAY, "vitalTimestamp")
     charted = snapshot.select(*moment).distinct().selectExpr("*", "true AS charted")
     stale = join_lookup(unseen_readings(current, snapshot), charted, moment)

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wardflow.functions.sql import columns, identifier
+from wardflow.functions.sql import aliased, columns, identifier
 
 # The most 64-bit words of a key filter: 16 MB of bits, selective up to tens of millions of keys.
 MAX_FILTER_WORDS = 2**21
@@ -46,12 +46,17 @@ def narrow_to(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFr
     keys only let more rows through, and the exact join that follows decides.
     """
     key_hash = f"xxhash64({', '.join(map(identifier, keys))})"
-    bits = " | ".join(f"shiftleft(1L, int(shiftright(_hash, {start}) & 63))" for start in (32, 40, 48))
+    bits = (f"shiftleft(1L, int(shiftright(_hash, {start}) & 63))" for start in (32, 40, 48))
+    place = aliased({"_word": f"pmod(_hash, {MAX_FILTER_WORDS})", "_bits": " | ".join(bits)})
 
     def with_bits(frame: DataFrame) -> DataFrame:
-        hashed = frame.selectExpr("*", f"{key_hash} AS _hash")
-        return hashed.selectExpr("*", f"pmod(_hash, {MAX_FILTER_WORDS}) AS _word", f"{bits} AS _bits")
+        return frame.selectExpr("*", f"{key_hash} AS _hash").selectExpr("*", *place)
 
     words = with_bits(wanted).groupBy("_word").agg(*columns(_set="bit_or(_bits)"))
     probed = with_bits(rows).join(F.broadcast(words), "_word")
     return probed.where("(_bits & _set) = _bits").drop("_hash", "_word", "_bits", "_set")
+
+
+def rows_with_keys(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Exactly the few ``rows`` of a large table whose key is among the distinct ``wanted``."""
+    return join_lookup(narrow_to(rows, wanted, keys), wanted, keys, "left_semi")

@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
+from itertools import starmap
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardflow.functions.keywords import KeywordRule
-from wardflow.functions.sql import columns, let, literal, literals, named_struct
+from wardflow.functions.sql import columns, let, literal, literals, named_struct, text_array
 from wardflow.operators.distress import KEYWORD_RULES, SEARCHED_ORDERS
 from wardflow.schemas import ORDER_STATUSES
 
@@ -18,34 +19,30 @@ Rules = Mapping[str, KeywordRule]
 NEGATIONS = ("no", "not", "denies", "without")
 _NEGATION = f"(?<![a-z])(?:{'|'.join(NEGATIONS)}) "
 
-_NEAR_MISS_MIN_LETTERS = 6
-_NEAR_MISS_MAX_EDITS = 2
+# Only keywords of this length have near misses; shorter ones are close to too many words.
+_MIN_LETTERS = 6
+_MAX_EDITS = 2
 
 
 def _terms_of_flag(terms: Mapping[str, list[str]]) -> str:
     """The list of keywords that belongs to the row's ``flag``."""
-    entries = ", ".join(
-        f"{literal(flag)}, cast(array({literals(words)}) AS array<string>)"
-        for flag, words in terms.items()
-    )
+    entries = ", ".join(f"{literal(flag)}, {text_array(words)}" for flag, words in terms.items())
     return f"map({entries})[flag]"
 
 
-def _found_terms(rules: Rules, lowered: str) -> str:
-    terms = _terms_of_flag({flag: rule.terms for flag, rule in rules.items()})
+def _found_terms(terms: str, lowered: str) -> str:
     return f"filter({terms}, term -> contains({lowered}, term))"
 
 
 def _searched_texts(patients: DataFrame, rules: Rules) -> DataFrame:
     """Per patient and flag, all that the flag searches as one ``text``, and the terms ``found``."""
-    per_flag = ", ".join(
-        named_struct(
-            {"flag": literal(flag), "text": rule.search_text(*rule.texts(patients.schema).values())}
-        )
-        for flag, rule in rules.items()
-    )
-    texts = patients.selectExpr(f"inline(array({per_flag}))")
-    return texts.selectExpr("*", f"{_found_terms(rules, 'text')} AS found")
+
+    def searched(flag: str, rule: KeywordRule) -> str:
+        found = _found_terms(text_array(rule.terms), "text")
+        fields = named_struct({"flag": literal(flag), "text": "text", "found": found})
+        return let("text", rule.search_text(patients.schema), fields)
+
+    return patients.selectExpr(f"inline(array({', '.join(starmap(searched, rules.items()))}))")
 
 
 def keyword_evidence(patients: DataFrame, rules: Rules = KEYWORD_RULES) -> DataFrame:
@@ -60,7 +57,8 @@ def keyword_evidence(patients: DataFrame, rules: Rules = KEYWORD_RULES) -> DataF
     fields = patients.selectExpr(
         "_id", f"inline(filter(array({per_field}), searched -> size(searched.texts) > 0))"
     )
-    candidates = let("joined", "lower(array_join(texts, ' '))", _found_terms(rules, "joined"))
+    terms = _terms_of_flag({flag: rule.terms for flag, rule in rules.items()})
+    candidates = let("joined", "lower(array_join(texts, ' '))", _found_terms(terms, "joined"))
     containing = "filter(texts, text -> contains(lower(text), keyword))"
     found = f"transform({candidates}, keyword -> struct(keyword, {containing} AS containing))"
     evidence = fields.selectExpr("_id", "flag", "field", f"inline({found})")
@@ -113,12 +111,12 @@ def near_misses(patients: DataFrame, rules: Rules = KEYWORD_RULES) -> DataFrame:
         r"explode(array_distinct(regexp_extract_all(text, r'\p{L}+', 0))) AS word",
     )
     vocabulary = (
-        words.where(f"length(word) >= {_NEAR_MISS_MIN_LETTERS - _NEAR_MISS_MAX_EDITS}")
+        words.where(f"length(word) >= {_MIN_LETTERS - _MAX_EDITS}")
         .groupBy("flag", "word")
         .agg(*columns(patients="count(*)", unflagged_patients="count_if(unflagged)"))
     )
     single_words = {
-        flag: [term for term in rule.terms if term.isalpha() and len(term) >= _NEAR_MISS_MIN_LETTERS]
+        flag: [term for term in rule.terms if term.isalpha() and len(term) >= _MIN_LETTERS]
         for flag, rule in rules.items()
     }
     compared = vocabulary.selectExpr("*", f"explode({_terms_of_flag(single_words)}) AS keyword")
@@ -126,7 +124,7 @@ def near_misses(patients: DataFrame, rules: Rules = KEYWORD_RULES) -> DataFrame:
         "flag",
         "keyword",
         "word",
-        f"levenshtein(word, keyword, {_NEAR_MISS_MAX_EDITS}) AS distance",
+        f"levenshtein(word, keyword, {_MAX_EDITS}) AS distance",
         "patients",
         "unflagged_patients",
     ).where("distance > 0 AND NOT contains(word, keyword)")

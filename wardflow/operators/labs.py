@@ -184,14 +184,15 @@ def vitals_before_reports(
     is_wanted = f"{rule.applies_to('report')} AND reported_at IS NOT NULL"
     report = f"struct(_id, report_position, reported_at, {rule.holds('report')} AS abnormal)"
     reports = lab_reports(patients, *DOCUMENT_STAY).where(is_wanted)
-    reports = materialize(reports.select(*STAY, *columns(vitalTimestamp="reported_at", report=report)))
+    reports = reports.selectExpr(*STAY, f"reported_at AS {TIME}", f"{report} AS report")
     sums = {**RATE_SUMS, "readings": "count_if(report IS NULL)"}
 
     def compute(rows: DataFrame, windows: Windows) -> DataFrame:
         timeline = rows.groupBy(*STAY, TIME, "report").agg(*columns(**sums))
         return with_trailing_rates(timeline, windows, span).where("report IS NOT NULL")
 
-    events = dated(history).select(*READING).unionByName(reports, allowMissingColumns=True)
+    readings = dated(history).select(*READING)
+    events = readings.unionByName(materialize(reports), allowMissingColumns=True)
     return by_key_size(events, STAY, compute).selectExpr(
         "report.*",
         "trailing_readings AS readings",

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardflow.functions.notes import NOTE_HEADINGS, heading_values
-from wardflow.functions.sql import columns, identifier, literal
+from wardflow.functions.sql import aliased, columns, identifier, literal
 from wardflow.schemas import BED, leaves
 
 # Which of several documents stands for a bed or a stay: the least in this order, that is an
@@ -29,7 +29,7 @@ def admitted(patients: DataFrame) -> DataFrame:
 def flatten(frame: DataFrame, separator: str = ".") -> DataFrame:
     """Nested records as one column per field, named by its path. Lists stay whole."""
     fields = {separator.join(path): identifier(*path) for path, _ in leaves(frame.schema)}
-    return frame.select(columns(**fields))
+    return frame.selectExpr(*aliased(fields))
 
 
 def with_note_values(patients: DataFrame, headings: Mapping[str, str] = NOTE_HEADINGS) -> DataFrame:

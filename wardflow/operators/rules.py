@@ -16,7 +16,7 @@ from pyspark.sql.types import StructType
 from wardflow.functions.keywords import KeywordRule
 from wardflow.functions.labs import LabRule, Limit, ReportRule
 from wardflow.functions.notes import NOTE_HEADINGS
-from wardflow.functions.sql import literal, literals
+from wardflow.functions.sql import literal, text_array
 from wardflow.schemas import ORDER_KINDS, ORDER_STATUSES, TEXT, TEXTS
 from wardflow.session import materialize
 
@@ -69,7 +69,7 @@ def _apply(
     """One scan per page of rules. A full page is written out, so that no plan outgrows a page."""
     results = []
     for page in _pages(rules, page_size):
-        names = F.expr(f"array({literals(row.rule_name for row in page)})").cast(TEXTS)
+        names = F.expr(text_array(row.rule_name for row in page))
         outcomes = F.array(*(to_rule(row).column(patients.schema) for row in page))
         by_rule = F.map_from_arrays(names, outcomes.cast("array<boolean>"))
         result = patients.select("_id", F.explode(by_rule).alias("rule_name", outcome))

@@ -23,6 +23,8 @@ MAX_ROWS_SETTING = "spark.wardflow.maxRowsPerKey"
 DEFAULT_MAX_ROWS = 20_000
 
 _KEY_BUCKETS = 2**16
+_ALL_ROWS = "ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
+_STRICTLY_BEFORE = "RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
 
 
 def over(partition: Sequence[str], order: str, frame: str = "") -> str:
@@ -71,19 +73,21 @@ class Windows:
     def with_trailing_sums(
         self, rows: DataFrame, time: str, span: timedelta, sums: Mapping[str, str]
     ) -> DataFrame:
-        """Add, under each name of ``sums``, a column's total over the key's rows in (t - span, t]."""
+        """Add, under each name of ``sums``, a column's total per key over (t - span, t]."""
         frame = f"RANGE BETWEEN {micros(span) - 1}L PRECEDING AND CURRENT ROW"
         window = over(self.keys, f"unix_micros({time})", frame)
         totals = (f"coalesce(sum({column}) {window}, 0) AS {name}" for name, column in sums.items())
         return rows.selectExpr("*", *totals)
 
-    def with_running_total(self, rows: DataFrame, order: Sequence[str], weight: str = "1L") -> DataFrame:
-        """Add the key's ``total`` of ``weight``, and ``running``, its sum up to each row in ``order``.
+    def with_running_total(
+        self, rows: DataFrame, order: Sequence[str], weight: str = "1L"
+    ) -> DataFrame:
+        """Add the key's ``total`` of ``weight``, and ``running``, its sum up to each row.
 
-        With the default weight these are the key's size and the row's rank.
+        With the default weight these are the key's size and the row's rank in ``order``.
         """
         in_order = ", ".join(order)
-        whole = over(self.keys, in_order, "ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING")
+        whole = over(self.keys, in_order, _ALL_ROWS)
         so_far = over(self.keys, in_order, "ROWS UNBOUNDED PRECEDING")
         return rows.selectExpr(
             "*", f"sum({weight}) {whole} AS total", f"sum({weight}) {so_far} AS running"
@@ -125,7 +129,7 @@ class SlicedWindows(Windows):
         )
         period = self._slices().keys
         up_to_now = over(period, "_offset")
-        after_now = over(period, "_offset DESC", "RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING")
+        after_now = over(period, "_offset DESC", _STRICTLY_BEFORE)
         totals = (
             f"""coalesce(sum(IF(_carried = 0, {column}, NULL)) {up_to_now}, 0)
                 + coalesce(sum(IF(_carried = 1, {column}, NULL)) {after_now}, 0) AS {name}"""

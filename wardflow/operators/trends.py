@@ -181,7 +181,7 @@ def fast_breathing_episodes(
 def _merge_series(
     pieces: DataFrame, partition: Sequence[str], max_gap: timedelta, may_join: str = "true"
 ) -> DataFrame:
-    """Join close neighbours of the same pace, and tell which series opens or closes its partition."""
+    """Join close neighbours of the same pace, and mark the first and last series."""
     window = over(partition, "start_time")
     gap = micros_between(f"lag(end_time) {window}", "start_time")
     continues = f"{may_join} AND fast = lag(fast) {window} AND {gap} <= {micros(max_gap)}L"

@@ -18,6 +18,7 @@ from wardflow.operators.patients import admitted
 from wardflow.plans import tables
 from wardflow.schemas import BED
 from wardflow.session import work_folder
+from wardflow.sources.readers import spread
 
 
 def admitted_distress_flags(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -28,7 +29,8 @@ def admitted_distress_flags(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the 46-column feature table as CSV; return it with underscores for the dots."""
-    features = write_feature_table(tables.patients(spark, data_dir), work_folder(spark, "features"))
+    patients = spread(tables.patients(spark, data_dir))
+    features = write_feature_table(patients, work_folder(spark, "features"))
     return features.toDF(*(name.replace(".", "_") for name in features.columns))
 
 

@@ -16,7 +16,8 @@ PREFERRED_FIRST = "isCurrentlyAdmitted IS TRUE DESC, ICUAdmitDate DESC NULLS LAS
 def same_reading(left: str, right: str) -> str:
     return f"""{left}.cpmrn = {right}.cpmrn AND {left}.encounter = {right}.encounter
         AND {left}.vitalTimestamp IS NOT DISTINCT FROM {right}.vitalTimestamp
-        AND {left}.HR IS NOT DISTINCT FROM {right}.HR AND {left}.RR IS NOT DISTINCT FROM {right}.RR"""
+        AND {left}.HR IS NOT DISTINCT FROM {right}.HR
+        AND {left}.RR IS NOT DISTINCT FROM {right}.RR"""
 
 
 def hours(start: str, end: str) -> str:

@@ -24,7 +24,8 @@ def _feed(spark: SparkSession, data_dir: str) -> SnapshotFeed:
 
 
 def _merged(spark: SparkSession, data_dir: str) -> tuple[HistoryStore, StoredTable]:
-    store, log = tables.history_store(spark, data_dir), StoredTable(spark, work_folder(spark, "log"))
+    store = tables.history_store(spark, data_dir)
+    log = StoredTable(spark, work_folder(spark, "log"))
     snapshots.merge_snapshots(_feed(spark, data_dir), store, log)
     return store, log
 
@@ -57,15 +58,15 @@ def stream_late_readings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_feature_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each patient's current distress flags, kept up as document versions arrive."""
-    location = work_folder(spark, "current-flags")
-    flags.keep_current_flags(_stream(spark, data_dir, "patient_export"), location).awaitTermination()
+    location, arriving = work_folder(spark, "flags"), _stream(spark, data_dir, "patient_export")
+    flags.keep_current_flags(arriving, location).awaitTermination()
     return flags.flags_table(spark, location).read()
 
 
 def stream_flag_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dated periods of each patient's distress flags."""
-    location = work_folder(spark, "flag-periods")
-    flags.keep_flag_periods(_stream(spark, data_dir, "patient_export"), location).awaitTermination()
+    location, arriving = work_folder(spark, "periods"), _stream(spark, data_dir, "patient_export")
+    flags.keep_flag_periods(arriving, location).awaitTermination()
     return flags.flags_table(spark, location).read()
 
 

@@ -5,7 +5,8 @@ from wardflow.plans.shared_sql import WITH, hours, same_reading
 _WITH = f"""{WITH}, runs AS (
     SELECT * REPLACE (timezone('UTC', run_at) AS run_at) FROM snapshot_runs
 ), applied AS (
-    SELECT run_id, run_at, row_number() OVER in_order AS step, lag(run_at) OVER in_order AS previous_at
+    SELECT run_id, run_at, row_number() OVER in_order AS step,
+        lag(run_at) OVER in_order AS previous_at
     FROM runs
     WHERE finished AND run_id IN (SELECT run_id FROM patient_snapshots WHERE isCurrentlyAdmitted)
     WINDOW in_order AS (ORDER BY run_at, run_id)
@@ -34,7 +35,8 @@ LIVE_VITALS_STREAM = f"""{_WITH}, stored AS (
 SELECT stored.* EXCLUDE (step) REPLACE (
     isChosenForExperiment IS TRUE AS isChosenForExperiment,
     isDischarged IS TRUE
-        OR NOT list_has_all(coalesce(steps, []), range(step + 1, (SELECT count(*) + 1 FROM applied)))
+        OR NOT list_has_all(
+            coalesce(steps, []), range(step + 1, (SELECT count(*) + 1 FROM applied)))
         AS isDischarged)
 FROM stored LEFT JOIN presence USING (cpmrn, encounter)"""
 

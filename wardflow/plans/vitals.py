@@ -10,6 +10,7 @@ from wardflow.plans import tables
 from wardflow.session import materialize, work_folder
 from wardflow.sources.csv_files import history_records
 from wardflow.sources.history_store import HistoryStore
+from wardflow.sources.readers import spread
 from wardflow.sources.stored import StoredTable
 
 
@@ -105,7 +106,7 @@ def live_vitals_first_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def read_history_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The desks' CSV histories, whatever their layout, in the typed history columns."""
-    return history_records(tables.read(spark, data_dir, "history_files"))
+    return history_records(spread(tables.read(spark, data_dir, "history_files")))
 
 
 def history_files_update(spark: SparkSession, data_dir: str) -> DataFrame:

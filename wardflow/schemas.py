@@ -53,6 +53,9 @@ KEPT_FIELDS = tuple(
     """.split()
 )
 
+# The column in which a table keeps the fields that have no column of their own.
+OTHER_FIELDS = "otherFields"
+
 TEXT = StringType()
 TEXTS = ArrayType(TEXT)
 INSTANT = TimestampType()

@@ -6,7 +6,9 @@ import tempfile
 import uuid
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+
+from wardflow.functions.sql import columns
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -57,3 +59,10 @@ def materialize(frame: DataFrame) -> DataFrame:
     folder = work_folder(spark, "stage")
     frame.write.parquet(folder)
     return spark.read.schema(frame.schema).parquet(folder)
+
+
+def counted(frame: DataFrame, **conditions: str) -> tuple[DataFrame, Observation]:
+    """Count the rows that meet each condition while the returned frame is being written."""
+    observation = Observation()
+    counts = {name: f"count_if({condition})" for name, condition in conditions.items()}
+    return frame.observe(observation, *columns(**counts)), observation

@@ -10,7 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from wardflow.functions import csv_text
-from wardflow.functions.sql import columns, let, literals
+from wardflow.functions.sql import columns, let, text_array
 from wardflow.schemas import HISTORY, LISTED_BED
 from wardflow.sources.formats import typed_cells
 
@@ -33,7 +33,7 @@ def records_by_header(files: DataFrame, names: Sequence[str]) -> DataFrame:
     Cells bind by exact header name. Empty cells, cells missing from a short record and absent
     columns are null; other columns are ignored.
     """
-    places = f"transform(array({literals(names)}), name -> int(array_position(header, name)) - 1)"
+    places = f"transform({text_array(names)}, name -> int(array_position(header, name)) - 1)"
     located = files.selectExpr(
         "file_path", "csv_text", f"{let('header', csv_text.header('csv_text'), places)} AS places"
     )
@@ -52,7 +52,7 @@ def history_records(files: DataFrame, extras: Sequence[str] = HISTORY_EXTRAS) ->
 
 def check_cohort_files(files: DataFrame) -> DataFrame:
     """Add ``missing_columns``: the bed columns that a file's header lacks."""
-    missing = f"array_except(array({literals(LISTED_BED)}), {csv_text.header('csv_text')})"
+    missing = f"array_except({text_array(LISTED_BED)}, {csv_text.header('csv_text')})"
     return files.selectExpr("*", f"{missing} AS missing_columns")
 
 

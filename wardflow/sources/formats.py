@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql.types import ArrayType, DataType, MapType, StructType, VariantType
 
-from wardflow.functions.sql import columns, identifier, literal
+from wardflow.functions.sql import aliased, identifier, literal
 from wardflow.functions.values import decimal_number, iso_time, matches
 from wardflow.schemas import FLAG, INSTANT, NUMBER, leaves
 
@@ -73,7 +73,7 @@ def csv_ready(frame: DataFrame) -> DataFrame:
         return f"to_json({value}, {_JSON_CELL})" if nested else value
 
     cells = {".".join(path): cell(identifier(*path), kind) for path, kind in leaves(frame.schema)}
-    return frame.select(columns(**cells))
+    return frame.selectExpr(*aliased(cells))
 
 
 def typed_cells(cells: DataFrame, schema: StructType) -> DataFrame:
@@ -90,4 +90,4 @@ def typed_cells(cells: DataFrame, schema: StructType) -> DataFrame:
     for field in schema:
         if field.name in typed and field.dataType in readers:
             typed[field.name] = readers[field.dataType](typed[field.name])
-    return cells.select(columns(**typed))
+    return cells.selectExpr(*aliased(typed))

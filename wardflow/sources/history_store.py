@@ -3,15 +3,14 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Collection, Mapping
 from dataclasses import dataclass
-from functools import reduce
 from typing import Any
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
-from wardflow.functions.sql import columns
 from wardflow.schemas import HISTORY
+from wardflow.session import counted
 from wardflow.sources.files import Location
 from wardflow.sources.formats import read_back, typed_cells
 from wardflow.sources.readers import empty_table
@@ -21,7 +20,7 @@ _OWN_NAMES = re.compile(r"[_.].*|quarantine|v\d{8}-[0-9a-f]{8}")
 
 # A discharged row with a stay and both flags is never changed by a run.
 _IS_CLOSED = "isDischarged AND isChosenForExperiment IS NOT NULL AND cpmrn || encounter IS NOT NULL"
-_OPEN, _CLOSED = "section=open", "section=closed"
+_SECTION = "stay_state"
 
 
 @dataclass(frozen=True)
@@ -33,12 +32,16 @@ class HistoryChange:
     total_rows: int
 
 
+# Turns the outcome of a write into a note that is recorded together with the new version.
+Progress = Callable[[HistoryChange], Mapping[str, Any]]
+
+
 class HistoryStore:
-    """A vitals history that is replaced as a whole or not at all. A missing one is empty.
+    """A vitals history that changes as a whole or not at all. A missing one is empty.
 
     ``initial`` stands in until the first write, which is how an existing plain table is taken
     over. In Parquet, discharged rows are set apart and later runs rewrite only the open stays.
-    A CSV history is always one folder, whose flags may be edited by hand between runs.
+    A CSV history is rewritten whole by each run, and its flags may be edited by hand in between.
     """
 
     def __init__(
@@ -49,7 +52,7 @@ class HistoryStore:
         initial: DataFrame | None = None,
     ):
         self.table = StoredTable(spark, location, file_format)
-        self._initial = initial
+        self._initial = empty_table(spark, HISTORY) if initial is None else initial
         names = [] if self.table.exists() else Location(spark, self.table.location).names()
         if not all(map(_OWN_NAMES.fullmatch, names)):
             raise ValueError(
@@ -59,92 +62,77 @@ class HistoryStore:
 
     def read(self) -> DataFrame:
         """Every row."""
-        return self._read(self.table.version.folders)
+        return self._read(self.table.folders)
 
     def read_open(self) -> DataFrame:
         """At least the rows that a run could change."""
-        closed = self._closed_folders()
-        return self._read(name for name in self.table.version.folders if name not in closed)
+        return self._read(sorted(self.table.folders.keys() - self._closed_folders()))
 
     def read_quarantine(self) -> DataFrame:
         """The rows that writes have set aside for lack of a stay."""
-        return self._read_folders(self.table.version.note.get("quarantine", []))
+        folders = self.table.note.get("quarantine")
+        return self._read(folders) if folders else empty_table(self.table.spark, HISTORY)
 
     def replace(self, rows: DataFrame, quarantine: DataFrame | None = None) -> HistoryChange:
         """Make ``rows`` the whole history."""
-        return self._write({}, rows, None, quarantine)
+        return self._write({}, rows, rows.limit(0), quarantine)
 
     def append(self, added: DataFrame) -> HistoryChange:
         """Add rows and leave the others as they are."""
-        taken_over = None if self.table.exists() else self.read()
-        return self._write(self.table.version.folders, taken_over, added, None)
+        if self.table.exists() and self.table.file_format != "csv":
+            return self._write(self.table.folders, self.read().limit(0), added)
+        return self._write({}, self.read(), added)
 
     def update_open(
         self,
         changed: DataFrame,
         added: DataFrame,
         quarantine: DataFrame,
-        note: Callable[[HistoryChange], dict[str, Any]] | None = None,
+        progress: Progress | None = None,
     ) -> HistoryChange:
-        """Replace the rows of :meth:`read_open` by ``changed`` and add ``added``.
-
-        ``note`` turns the outcome into progress that is recorded together with the new version.
-        """
-        return self._write(self._closed_folders(), changed, added, quarantine, note)
+        """Replace the rows of :meth:`read_open` by ``changed`` and add ``added``."""
+        return self._write(self._closed_folders(), changed, added, quarantine, progress)
 
     def _write(
         self,
-        folders: dict[str, int],
-        rewritten: DataFrame | None,
-        added: DataFrame | None,
-        quarantine: DataFrame | None,
-        note: Callable[[HistoryChange], dict[str, Any]] | None = None,
+        kept: Mapping[str, int],
+        rewritten: DataFrame,
+        added: DataFrame,
+        quarantine: DataFrame | None = None,
+        progress: Progress | None = None,
     ) -> HistoryChange:
-        rewritten = self.read().limit(0) if rewritten is None else rewritten
-        parts = [rewritten.selectExpr("*", "false AS _added")]
-        parts += [] if added is None else [added.selectExpr("*", "true AS _added")]
-        rows = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
-
-        set_aside = {} if quarantine is None else self._stage_quarantine(quarantine)
-        staged, rows_added = self._stage_rows(rows)
-        folders = {**folders, **staged}
-        change = HistoryChange(rows_added, sum(set_aside.values()), sum(folders.values()))
-        quarantined = [*self.table.version.note.get("quarantine", []), *set_aside]
-        progress = note(change) if note else {}
-        self.table.publish(folders, rows.drop("_added"), quarantine=quarantined, **progress)
-        return change
-
-    def _stage_rows(self, rows: DataFrame) -> tuple[dict[str, int], int]:
-        counts = Observation()
-        metrics = columns(rows="count(*)", added="count_if(_added)", closed=f"count_if({_IS_CLOSED})")
-        rows = rows.observe(counts, *metrics).drop("_added")
+        set_aside, rows_quarantined = list(self.table.note.get("quarantine", [])), 0
+        if quarantine is not None:
+            folder, rows_quarantined = self.table.stage(quarantine, under="quarantine/")
+            if rows_quarantined:
+                set_aside.append(folder)
+
+        marked = rewritten.selectExpr("*", "false AS _added").unionByName(
+            added.selectExpr("*", "true AS _added"), allowMissingColumns=True
+        )
+        marked, counts = counted(marked, added="_added", closed=_IS_CLOSED)
+        rows = marked.drop("_added")
         if self.table.file_format == "csv":
-            folder = self.table.stage(rows)
-            return {folder: counts.get["rows"]}, counts.get["added"]
-        sections = rows.selectExpr("*", f"IF({_IS_CLOSED}, 'closed', 'open') AS section")
-        folder, found = self.table.stage(sections, ["section"]), counts.get
-        sizes = {_OPEN: found["rows"] - found["closed"], _CLOSED: found["closed"]}
-        return {f"{folder}/{section}": size for section, size in sizes.items()}, found["added"]
-
-    def _stage_quarantine(self, rows: DataFrame) -> dict[str, int]:
-        counts = Observation()
-        counted = rows.observe(counts, *columns(rows="count(*)"))
-        folder, size = self.table.stage(counted, under="quarantine/"), counts.get["rows"]
-        return {folder: size} if size else {}
+            staged = dict([self.table.stage(rows)])
+        else:
+            sections = rows.selectExpr("*", f"IF({_IS_CLOSED}, 'closed', 'open') AS {_SECTION}")
+            folder, written = self.table.stage(sections, [_SECTION])
+            sizes = {"closed": counts.get["closed"], "open": written - counts.get["closed"]}
+            staged = {f"{folder}/{_SECTION}={section}": size for section, size in sizes.items()}
+
+        folders = {**kept, **staged}
+        change = HistoryChange(counts.get["added"], rows_quarantined, sum(folders.values()))
+        note = progress(change) if progress else {}
+        self.table.publish(folders, rows, quarantine=set_aside, **note)
+        return change
 
     def _closed_folders(self) -> dict[str, int]:
-        folders = self.table.version.folders
-        return {name: size for name, size in folders.items() if name.endswith(_CLOSED)}
+        folders = self.table.folders.items()
+        return {name: size for name, size in folders if name.endswith(f"{_SECTION}=closed")}
 
-    def _read(self, folders: Iterable[str]) -> DataFrame:
-        if self._initial is not None and not self.table.exists():
-            return self._initial
-        return self._read_folders(folders)
-
-    def _read_folders(self, folders: Iterable[str]) -> DataFrame:
+    def _read(self, folders: Collection[str]) -> DataFrame:
         if not self.table.exists():
-            return empty_table(self.table.spark, HISTORY)
-        folders = list(folders)
+            return self._initial
         if folders and self.table.file_format == "csv":
             cells = read_back(self.table.spark, "csv").load(self.table.paths(folders))
             return typed_cells(cells, HISTORY)

@@ -5,13 +5,24 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from wardflow.functions.sql import columns, identifier
-from wardflow.schemas import EXPORT_LINE, HISTORY, LISTED_BED, PATIENT
+from wardflow.functions.sql import aliased, identifier
+from wardflow.schemas import (
+    EXPORT_LINE,
+    HISTORY,
+    KEPT_FIELDS,
+    LISTED_BED,
+    OTHER_FIELDS,
+    PATIENT,
+    TEXT,
+    record,
+)
 from wardflow.sources.formats import reader, typed_cells
 from wardflow.sources.stored import StoredTable
 
 JSON_LINES = "jsonl"
 
+_SELF_DESCRIBING = ("parquet", "orc")
+
 
 def read_table(
     spark: SparkSession, location: str, schema: StructType, file_format: str = "parquet"
@@ -23,7 +34,7 @@ def read_table(
 def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:
     """A table without rows."""
     nulls = {field.name: f"cast(NULL AS {field.dataType.simpleString()})" for field in schema}
-    return spark.range(0).select(columns(**nulls)).limit(0)
+    return spark.range(0).selectExpr(*aliased(nulls)).limit(0)
 
 
 def spread(scan: DataFrame) -> DataFrame:
@@ -36,17 +47,28 @@ def read_patients(
     spark: SparkSession,
     location: str | None = None,
     file_format: str = "parquet",
-    schema: StructType = PATIENT,
+    schema: StructType | None = None,
     **options: str,
 ) -> DataFrame:
-    """The typed patient collection: a stored table, plain files or any installed connector.
+    """The patient collection, from a stored table, plain files or any installed connector.
 
-    Only the fields of ``schema`` are read; widen it to carry more of them into the base table.
-    ``options`` go to the data source, such as a connector's address and collection name.
+    Without a ``schema`` it has the declared patient columns and then the other kept fields: as the
+    files type them, or as text where the source has no schema. ``options`` go to the source.
     """
     if location and (stored := StoredTable(spark, location)).exists():
+        schema = schema or _with_kept_fields(stored.read().schema)
         return reader(spark, stored.file_format).schema(schema).load(stored.paths())
-    return reader(spark, file_format).options(**options).schema(schema).load(location)
+    source = reader(spark, file_format).options(**options)
+    if schema is None and file_format in _SELF_DESCRIBING:
+        schema = _with_kept_fields(source.load(location).schema)
+    elif schema is None:
+        schema = _with_kept_fields(record(**dict.fromkeys(KEPT_FIELDS, TEXT)))
+    return source.schema(schema).load(location)
+
+
+def _with_kept_fields(available: StructType) -> StructType:
+    wanted = {*KEPT_FIELDS, OTHER_FIELDS} - set(PATIENT.names)
+    return StructType([*PATIENT, *(field for field in available if field.name in wanted)])
 
 
 def read_history(spark: SparkSession, location: str, file_format: str = "parquet") -> DataFrame:
@@ -65,7 +87,7 @@ def read_cohort(spark: SparkSession, location: str, file_format: str = "csv") ->
     """A bed list with every column as text, so that bed ``01`` stays apart from bed ``1``."""
     cohort = require_bed_columns(reader(spark, file_format).load(location))
     as_text = {name: f"string({identifier(name)})" for name in cohort.columns}
-    return cohort.select(columns(**as_text))
+    return cohort.selectExpr(*aliased(as_text))
 
 
 def require_bed_columns(cohort: DataFrame) -> DataFrame:
@@ -79,7 +101,8 @@ def require_bed_columns(cohort: DataFrame) -> DataFrame:
 def read_export(spark: SparkSession, location: str, file_format: str = JSON_LINES) -> DataFrame:
     """Export lines (``line_id``, ``body``), from JSON-lines files or from a table of lines.
 
-    Lines of files are numbered from 1, by file name and then by position.
+    Lines of files are numbered from 1, by file name and then by position. Each split numbers its
+    own lines, and only one count per split is put in order.
     """
     if file_format != JSON_LINES:
         return spread(read_table(spark, location, EXPORT_LINE, file_format))

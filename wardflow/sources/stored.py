@@ -14,10 +14,10 @@ from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import asdict, dataclass, field
 from typing import Any
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from wardflow.functions.sql import columns
+from wardflow.session import counted
 from wardflow.sources.files import Location
 from wardflow.sources.formats import csv_ready, read_back, write_table
 
@@ -47,12 +47,20 @@ class StoredTable:
         self.version = self._newest_version()
         self.file_format = self.version.file_format or file_format
 
+    @property
+    def folders(self) -> dict[str, int]:
+        return self.version.folders
+
+    @property
+    def note(self) -> dict[str, Any]:
+        return self.version.note
+
     def exists(self) -> bool:
         return self.version.number > 0
 
     def paths(self, folders: Iterable[str] | None = None) -> list[str]:
         """Where the table's files are, for readers that do not use this library."""
-        names = self.version.folders if folders is None else folders
+        names = self.folders if folders is None else folders
         return [f"{self.location}/{name}" for name in names]
 
     def read(self, folders: Iterable[str] | None = None) -> DataFrame:
@@ -65,17 +73,24 @@ class StoredTable:
 
     def replace(self, rows: DataFrame, partition_by: Sequence[str] = (), **note: Any) -> int:
         """Make ``rows`` the whole table and return their number."""
-        return self._write(rows, {}, partition_by, note)
+        folder, written = self.stage(rows, partition_by)
+        self.publish({folder: written}, rows, **note)
+        return written
 
     def append(self, rows: DataFrame, **note: Any) -> int:
         """Add ``rows`` to the table and return their number."""
-        return self._write(rows, self.version.folders, (), note)
-
-    def stage(self, rows: DataFrame, partition_by: Sequence[str] = (), under: str = "") -> str:
-        """Write rows to a new folder that no reader sees yet, and return its name."""
+        folder, written = self.stage(rows)
+        self.publish({**self.folders, folder: written}, rows, **note)
+        return written
+
+    def stage(
+        self, rows: DataFrame, partition_by: Sequence[str] = (), under: str = ""
+    ) -> tuple[str, int]:
+        """Write rows to a new folder that no reader sees yet; return its name and their number."""
         folder = f"{under}v{self.version.number + 1:08d}-{uuid.uuid4().hex[:8]}"
+        rows, counts = counted(rows, written="true")
         write_table(rows, f"{self.location}/{folder}", self.file_format, partition_by)
-        return folder
+        return folder, counts.get["written"]
 
     def publish(self, folders: Mapping[str, int], like: DataFrame, **note: Any) -> None:
         """Make staged folders, with the columns of ``like``, the next version.
@@ -88,23 +103,11 @@ class StoredTable:
             file_format=self.file_format,
             schema=schema.toNullable().jsonValue(),
             folders={name: rows for name, rows in folders.items() if rows},
-            note={**self.version.note, **note},
+            note={**self.note, **note},
         )
         self._versions(f"{version.number:08d}.json").create(json.dumps(asdict(version)))
         self.version = version
 
-    def _write(
-        self,
-        rows: DataFrame,
-        kept: Mapping[str, int],
-        partition_by: Sequence[str],
-        note: Mapping[str, Any],
-    ) -> int:
-        counts = Observation()
-        folder = self.stage(rows.observe(counts, *columns(rows="count(*)")), partition_by)
-        self.publish({**kept, folder: counts.get["rows"]}, rows, **note)
-        return counts.get["rows"]
-
     def _newest_version(self) -> Version:
         names = [name for name in self._versions().names() if name.endswith(".json")]
         return Version(**json.loads(self._versions(names[-1]).read_text())) if names else Version()
@@ -113,8 +116,8 @@ class StoredTable:
         return Location(self.spark, f"{self.location}/_versions/{name}")
 
 
-def export_csv(frame: DataFrame, location: str, partition_by: Sequence[str] = ()) -> int:
+def export_csv(frame: DataFrame, location: str) -> int:
     """Store a table as CSV and return its number of rows. An empty table writes nothing."""
     if frame.isEmpty():
         return 0
-    return StoredTable(frame.sparkSession, location, "csv").replace(frame, partition_by)
+    return StoredTable(frame.sparkSession, location, "csv").replace(frame)

@@ -1,5 +1,5 @@
 """Structured Streaming jobs.
 
 Each job keeps its checkpoint beside its output and records its progress in the same step that
-publishes its rows, so it can be stopped at any moment and resumes without losing or repeating input.
+publishes its rows, so after a stop at any moment it resumes without losing or repeating input.
 """

@@ -10,7 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from wardflow.functions.sql import columns
-from wardflow.operators.joins import join_lookup
+from wardflow.operators.joins import join_lookup, narrow_to
 from wardflow.sources.files import Location
 from wardflow.sources.stored import StoredTable
 
@@ -48,7 +48,7 @@ def start(
 
 def append_once(table: StoredTable, rows: DataFrame, batch: int) -> None:
     """Append a micro-batch unless an earlier attempt already has."""
-    if batch > table.version.note.get("batch", -1):
+    if batch > table.note.get("batch", -1):
         table.append(rows, batch=batch)
     else:
         # A stateful query saves its state only when the batch is computed.
@@ -69,17 +69,22 @@ class KeyedTable:
         self.keys = list(keys)
         self.max_batches = max_batches
 
-    def read(self) -> DataFrame:
-        return self._current().drop("_batch")
+    def exists(self) -> bool:
+        return self.table.exists()
 
-    def upsert(self, rows: DataFrame, batch: int) -> None:
-        append_once(self.table, rows.selectExpr("*", f"{batch}L AS _batch"), batch)
-        if len(self.table.version.folders) > self.max_batches:
-            self.table.replace(self._current())
-
-    def _current(self) -> DataFrame:
+    def read(self, wanted: DataFrame | None = None) -> DataFrame:
+        """The current rows; given ``wanted``, those of its keys and perhaps a few more."""
         rows = self.table.read()
-        if len(self.table.version.folders) < 2:
-            return rows
-        newest = rows.groupBy(*self.keys).agg(*columns(_batch="max(_batch)"))
-        return join_lookup(rows, newest, [*self.keys, "_batch"], "left_semi", nulls_match=True)
+        return self._current(rows if wanted is None else narrow_to(rows, wanted, self.keys))
+
+    def upsert(self, rows: DataFrame, batch: int) -> None:
+        stamp = f"{batch}L AS _batch"
+        append_once(self.table, rows.selectExpr("*", stamp), batch)
+        if len(self.table.folders) > self.max_batches:
+            self.table.replace(self.read().selectExpr("*", stamp))
+
+    def _current(self, rows: DataFrame) -> DataFrame:
+        if len(self.table.folders) > 1:
+            newest = rows.groupBy(*self.keys).agg(*columns(_batch="max(_batch)"))
+            rows = join_lookup(rows, newest, [*self.keys, "_batch"], "left_semi", nulls_match=True)
+        return rows.drop("_batch")

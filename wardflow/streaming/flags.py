@@ -1,7 +1,9 @@
-"""Distress flags kept up to date from a stream of export lines, whose versions come in any order."""
+"""Distress flags kept current from a stream of export lines, with versions in any order."""
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
@@ -9,8 +11,10 @@ from wardflow.functions.sql import columns
 from wardflow.jobs.exports import line_flags, rejected_table
 from wardflow.operators.distress import FLAG_COLUMNS
 from wardflow.operators.documents import latest_versions, rejected_lines
-from wardflow.operators.joins import join_lookup
+from wardflow.operators.joins import rows_with_keys
 from wardflow.operators.sequences import Windows, by_key_size
+from wardflow.session import materialize
+from wardflow.sources.readers import spread
 from wardflow.sources.stored import StoredTable
 from wardflow.streaming.batches import KeyedTable, append_once, start
 
@@ -23,18 +27,17 @@ def flags_table(spark: SparkSession, location: str) -> KeyedTable:
 def keep_current_flags(lines: DataFrame, location: str, every: str | None = None) -> StreamingQuery:
     """Keep one row per patient, from the latest version. An older one changes nothing."""
     table = flags_table(lines.sparkSession, location)
-    quarantine = rejected_table(lines.sparkSession, location)
 
-    def on_batch(arrived: DataFrame, batch: int) -> None:
-        append_once(quarantine, rejected_lines(arrived), batch)
-        newest = latest_versions(line_flags(arrived))
-        if table.table.exists():
-            stored = table.read().selectExpr("_id", "struct(updatedAt, line_id) AS stored")
+    def on_versions(arrived: DataFrame, batch: int) -> None:
+        newest = latest_versions(arrived)
+        if table.exists():
+            newest = materialize(newest)
+            stored = table.read(newest).selectExpr("_id", "struct(updatedAt, line_id) AS stored")
             is_newer = "stored IS NULL OR struct(updatedAt, line_id) > stored"
             newest = newest.join(stored, "_id", "left").where(is_newer).drop("stored")
         table.upsert(newest, batch)
 
-    return start(lines, location, on_batch, every)
+    return _start_flagging(lines, location, on_versions, every)
 
 
 def keep_flag_periods(lines: DataFrame, location: str, every: str | None = None) -> StreamingQuery:
@@ -45,14 +48,31 @@ def keep_flag_periods(lines: DataFrame, location: str, every: str | None = None)
     """
     table = flags_table(lines.sparkSession, location)
     versions = StoredTable(lines.sparkSession, f"{location}/flag_log")
+
+    def on_versions(arrived: DataFrame, batch: int) -> None:
+        append_once(versions, arrived.selectExpr("*", f"{batch}L AS batch"), batch)
+        known = versions.read()
+        if table.exists():
+            ids = known.where(f"batch = {batch}").select("_id").distinct()
+            known = rows_with_keys(known, ids, ["_id"])
+        table.upsert(flag_periods(known), batch)
+
+    return _start_flagging(lines, location, on_versions, every)
+
+
+def _start_flagging(
+    lines: DataFrame,
+    location: str,
+    on_versions: Callable[[DataFrame, int], None],
+    every: str | None,
+) -> StreamingQuery:
+    """Quarantine each batch's unreadable lines and pass on the flags of the others."""
     quarantine = rejected_table(lines.sparkSession, location)
 
     def on_batch(arrived: DataFrame, batch: int) -> None:
+        arrived = spread(arrived)
         append_once(quarantine, rejected_lines(arrived), batch)
-        append_once(versions, line_flags(arrived).selectExpr("*", f"{batch}L AS batch"), batch)
-        known = versions.read()
-        mentioned = known.where(f"batch = {batch}").select("_id").distinct()
-        table.upsert(flag_periods(join_lookup(known, mentioned, ["_id"], "left_semi")), batch)
+        on_versions(line_flags(arrived), batch)
 
     return start(lines, location, on_batch, every)
 

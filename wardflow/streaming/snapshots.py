@@ -48,11 +48,11 @@ def merge_snapshots(
     """
 
     def progress(run: Run, change: HistoryChange) -> dict[str, Any]:
-        applied = {**store.table.version.note.get("applied", {}), str(run.run_id): asdict(change)}
+        applied = {**store.table.note.get("applied", {}), str(run.run_id): asdict(change)}
         return {"position": run.position, "applied": applied}
 
     runs, changes = feed.catch_up(), {}
-    for run in pending(runs, store.table.version.note.get("position")):
+    for run in pending(runs, store.table.note.get("position")):
         snapshot = feed.readings([run]).drop("run_id")
         changes[run.run_id] = merge_snapshot(snapshot, store, partial(progress, run))
         logger.info("run %d added %d rows", run.run_id, changes[run.run_id].rows_added)
@@ -64,7 +64,7 @@ def _log_rows(runs: Sequence[Run], store: HistoryStore) -> list[tuple]:
     """A usable run that the ledger listed only after a later one was applied is "superseded"."""
     applied = {
         int(run_id): HistoryChange(**change)
-        for run_id, change in store.table.version.note.get("applied", {}).items()
+        for run_id, change in store.table.note.get("applied", {}).items()
     }
     first = next(iter(applied.values()), None)
     total = first.total_rows - first.rows_added if first else usable(store.read()).count()
@@ -85,9 +85,10 @@ def record_stay_events(feed: SnapshotFeed, events: StoredTable) -> None:
     """Append an event for each stay that appeared, departed or returned in the new runs.
 
     All new runs are handled in one pass. The events so far are the state: they alternate between
-    coming and going, so a stay with an odd number of them is present.
+    coming and going, so a stay with an odd number of them was present in the last applied run,
+    step 0, and any other only before it.
     """
-    position = events.version.note.get("position")
+    position = events.note.get("position")
     runs = pending(feed.catch_up(), position)
     if events.exists() and not runs:
         return
@@ -101,12 +102,10 @@ def record_stay_events(feed: SnapshotFeed, events: StoredTable) -> None:
     neighbours = present.selectExpr(
         "*", f"lag(step) {window} AS before", f"lead(step, 1, {len(runs) + 1}) {window} AS after"
     )
+    arrival = "CASE WHEN before IS NULL THEN 'appeared' WHEN before < step - 1 THEN 'returned' END"
+    departure = "CASE WHEN after > step + 1 THEN 'departed' END"
     changes = neighbours.selectExpr(
-        *STAY,
-        """stack(2,
-            step, CASE WHEN before IS NULL THEN 'appeared' WHEN before < step - 1 THEN 'returned' END,
-            step + 1, CASE WHEN after > step + 1 THEN 'departed' END
-        ) AS (step, event)""",
+        *STAY, f"stack(2, step, {arrival}, step + 1, {departure}) AS (step, event)"
     )
     new = changes.where("event IS NOT NULL").join(steps, "step")
     events.append(new.select("run_id", *STAY, "run_at", "event"), position=_last(runs, position))
@@ -114,7 +113,7 @@ def record_stay_events(feed: SnapshotFeed, events: StoredTable) -> None:
 
 def record_first_sightings(feed: SnapshotFeed, sightings: StoredTable) -> None:
     """Append each dated reading that is new in the new runs, with the first run that held it."""
-    position = sightings.version.note.get("position")
+    position = sightings.note.get("position")
     runs = pending(feed.catch_up(), position)
     if sightings.exists() and not runs:
         return
