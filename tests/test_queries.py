@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import importlib
 from collections import Counter
+from concurrent.futures import Future, ThreadPoolExecutor
 
 import pytest
 
@@ -22,14 +23,30 @@ STATEMENTS = {
 PLAIN = {name: getattr(plain, name) for name in QUERIES if hasattr(plain, name)}
 
 
-@pytest.mark.parametrize("name", STATEMENTS)
-def test_query_matches_its_sql(spark, any_tables, name):
-    assert_matches_sql(QUERIES[name](spark, any_tables), STATEMENTS[name], any_tables)
+def compare(spark, data_dir: str, name: str) -> None:
+    result = QUERIES[name](spark, data_dir)
+    if name in STATEMENTS:
+        assert_matches_sql(result, STATEMENTS[name], data_dir)
+    else:
+        assert_rows(result, PLAIN[name](data_dir))
 
 
-@pytest.mark.parametrize("name", PLAIN)
-def test_query_matches_plain_python(spark, any_tables, name):
-    assert_rows(QUERIES[name](spark, any_tables), PLAIN[name](any_tables))
+@pytest.fixture(scope="module")
+def comparisons(spark, request) -> dict[str, Future]:
+    """Run the selected comparisons side by side, since each alone keeps only one core busy."""
+    with ThreadPoolExecutor(max_workers=5) as batch, ThreadPoolExecutor(max_workers=1) as streams:
+
+        def submit(any_tables: str, name: str) -> Future:
+            pool = streams if "stream" in name else batch
+            return pool.submit(compare, spark, request.getfixturevalue(any_tables), name)
+
+        selected = (test for test in request.session.items if "comparisons" in test.fixturenames)
+        return {test.nodeid: submit(**test.callspec.params) for test in selected}
+
+
+@pytest.mark.parametrize("name", [*STATEMENTS, *PLAIN])
+def test_query_gives_the_expected_rows(comparisons, request, any_tables, name):
+    comparisons[request.node.nodeid].result()
 
 
 def test_normalized_documents_keep_every_other_value(spark, any_tables):
