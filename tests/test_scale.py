@@ -12,10 +12,11 @@ from tests import plain
 from tests.comparing import assert_rows, settings
 from tests.rows import at, history_of, patient, patients_of, reading
 from wardflow import distress_features, session
+from wardflow.jobs.exports import current_documents
 from wardflow.operators import baselines, history, joins
 from wardflow.operators.linkage import link_records
 from wardflow.operators.sequences import MAX_ROWS_SETTING, SlicedWindows, Windows, by_key_size
-from wardflow.operators.trends import points, rolling_vitals
+from wardflow.operators.trends import fast_breathing_episodes, points, rolling_vitals
 from wardflow.plans import tables
 from wardflow.plans.catalog import named_queries
 from wardflow.schemas import STAY
@@ -34,7 +35,12 @@ EITHER_WAY = pytest.mark.parametrize("max_rows", [2, 10_000], ids=["sliced", "wh
 
 
 def large_keys_from(spark, max_rows: int):
-    return settings(spark, {MAX_ROWS_SETTING: str(max_rows)})
+    """Also keep small slices apart, so that there are borders to cross."""
+    many_slices = {
+        "spark.sql.shuffle.partitions": "16",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    }
+    return settings(spark, {MAX_ROWS_SETTING: str(max_rows), **many_slices})
 
 
 def plan_of(frame) -> str:
@@ -72,6 +78,17 @@ def test_a_line_is_parsed_once(spark, data_dir, name):
     assert plan_of(QUERIES[name](spark, data_dir)).count("parseJson") == 1
 
 
+def test_top_rows_are_picked_before_the_shuffle(spark, data_dir):
+    latest = current_documents(tables.export(spark, data_dir)).select("_id", "line_id")
+    for frame in (latest, QUERIES["distress_watchlist"](spark, data_dir)):
+        assert re.search(r"WindowGroupLimit .*Partial", plan_of(frame))
+
+
+@pytest.mark.parametrize("name", ["rolling_vitals", "bed_moves", "fast_breathing_episodes"])
+def test_ordinary_stays_take_one_shuffle(spark, data_dir, name):
+    assert plan_of(QUERIES[name](spark, data_dir)).count("Exchange") == 1
+
+
 @pytest.mark.parametrize(
     "join", [history.mark_discharged, history.carry_flag, history.unseen_readings]
 )
@@ -127,7 +144,25 @@ def test_large_keys_get_the_same_results(spark, odd_dir, name):
 def test_sliced_lags_reach_both_ways(spark, data_dir):
     series = points(tables.history(spark, data_dir), rr="max(RR)")
     arguments = series, "vitalTimestamp", "rr", {"a": 3, "b": 1, "c": -2}
-    assert_rows(SlicedWindows(STAY).with_lags(*arguments), Windows(STAY).with_lags(*arguments))
+    with large_keys_from(spark, 0):
+        sliced = SlicedWindows(STAY).with_lags(*arguments)
+    assert_rows(sliced, Windows(STAY).with_lags(*arguments))
+
+
+@pytest.mark.parametrize("operator", [rolling_vitals, fast_breathing_episodes])
+def test_a_stay_bunched_into_two_days_is_sliced_within_them(spark, operator):
+    rows = spark.range(3000).selectExpr(
+        "'hot' AS cpmrn",
+        "'1' AS encounter",
+        "timestamp_seconds(120 * pmod(hash(id), 1440)) AS vitalTimestamp",
+        "double(nullif(id % 90, 0)) AS HR",
+        "double(20 + pmod(hash(id, 1), 12)) AS RR",
+    )
+    with large_keys_from(spark, 100):
+        slices = SlicedWindows(STAY).cut(rows, ["vitalTimestamp"]).groupBy("_slice").count()
+        sliced = operator(rows)
+    assert slices.selectExpr("max(count)").first()[0] < 400
+    assert_rows(sliced, operator(rows))
 
 
 def test_running_totals_continue_across_range_slices(spark):

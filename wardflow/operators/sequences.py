@@ -14,8 +14,8 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wardflow.functions.sql import columns
-from wardflow.functions.values import DAY, micros, period_number, period_offset
+from wardflow.functions.sql import aliased, columns, named_struct
+from wardflow.functions.values import micros, period_number, period_offset
 from wardflow.operators.joins import join_lookup
 from wardflow.session import materialize
 
@@ -24,7 +24,7 @@ DEFAULT_MAX_ROWS = 20_000
 
 _KEY_BUCKETS = 2**16
 _ALL_ROWS = "ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
-_STRICTLY_BEFORE = "RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+_BEFORE = "RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
 
 
 def over(partition: Sequence[str], order: str, frame: str = "") -> str:
@@ -100,16 +100,25 @@ class SlicedWindows(Windows):
 
     sliced = True
 
+    def cut(self, rows: DataFrame, order: Sequence[str]) -> DataFrame:
+        """Add ``_slice``, which cuts the rows into even stretches along the keys and ``order``.
+
+        The slices come from range partitioning, so it does not matter how the rows are bunched.
+        They are written down so that they stay the same when a task is retried.
+        """
+        ranged = rows.repartitionByRange(*map(F.expr, [*self.keys, *order]))
+        return materialize(ranged.selectExpr("*", "spark_partition_id() AS _slice"))
+
     def with_lags(
         self, points: DataFrame, time: str, value: str, lags: Mapping[str, int]
     ) -> DataFrame:
-        """Rows well inside a day are settled there; those at its ends meet the other days' ends."""
+        """Rows well inside a slice are settled there; those at its ends meet the other ends."""
         back, ahead = max(0, *lags.values()), -min(0, *lags.values())
         reach = back + ahead
-        days = points.selectExpr("*", f"{period_number(time, DAY)} AS _slice")
-        placed = self._slices().with_running_total(days, [time])
+        per_slice = Windows([*self.keys, "_slice"])
+        placed = per_slice.with_running_total(self.cut(points, [time]), [time])
         is_settled = f"running > {back} AND running <= total - {ahead}"
-        settled = self._slices().with_lags(placed, time, value, lags).where(is_settled)
+        settled = per_slice.with_lags(placed, time, value, lags).where(is_settled)
         ends = placed.where(f"running <= {reach} OR running > total - {reach}")
         stitched = super().with_lags(ends, time, value, lags).where(f"NOT ({is_settled})")
         return settled.unionByName(stitched).drop("_slice", "running", "total")
@@ -119,47 +128,52 @@ class SlicedWindows(Windows):
     ) -> DataFrame:
         """With periods of ``span``, a window is the end of one period plus the start of the next.
 
-        Both parts are running sums: the work is linear however many rows a window holds, and
-        nothing is subtracted, so one absurd value cannot spoil later totals.
+        Each row is also carried into the next period. A row's window is then the period's own
+        rows up to its offset plus the carried ones after it. Both are running sums: the work is
+        linear, and nothing is subtracted, so one absurd value cannot spoil later totals.
         """
+
+        def own_plus_carried(earlier: str, later: str, column: str) -> str:
+            return f"""coalesce(sum(IF(_carried = 0, {column}, NULL)) {earlier}, 0)
+                + coalesce(sum(IF(_carried = 1, {column}, NULL)) {later}, 0)"""
+
         copies = rows.selectExpr("*", "explode(array(0, 1)) AS _carried").selectExpr(
             "*",
-            f"{period_number(time, span)} + _carried AS _slice",
+            f"{period_number(time, span)} + _carried AS _period",
             f"{period_offset(time, span)} AS _offset",
         )
-        period = self._slices().keys
-        up_to_now = over(period, "_offset")
-        after_now = over(period, "_offset DESC", _STRICTLY_BEFORE)
-        totals = (
-            f"""coalesce(sum(IF(_carried = 0, {column}, NULL)) {up_to_now}, 0)
-                + coalesce(sum(IF(_carried = 1, {column}, NULL)) {after_now}, 0) AS {name}"""
-            for name, column in sums.items()
+        sliced = self.cut(copies, ["_period", "_offset"])
+        period, in_slice = [*self.keys, "_period"], [*self.keys, "_period", "_slice"]
+
+        weights = {column: f"sum({column})" for column in sums.values()}
+        others = over(period, "_slice", _BEFORE), over(period, "_slice DESC", _BEFORE)
+        outside = {name: own_plus_carried(*others, column) for name, column in sums.items()}
+        elsewhere = (
+            sliced.groupBy(*in_slice, "_carried")
+            .agg(*columns(**weights))
+            .selectExpr(*in_slice, "_carried", f"{named_struct(outside)} AS _elsewhere")
         )
-        summed = copies.selectExpr("*", *totals)
-        return summed.where("_carried = 0").drop("_carried", "_slice", "_offset")
+        within = over(in_slice, "_offset"), over(in_slice, "_offset DESC", _BEFORE)
+        inside = {name: own_plus_carried(*within, column) for name, column in sums.items()}
+        summed = sliced.selectExpr("*", *aliased(inside)).where("_carried = 0")
+        joined = join_lookup(summed, elsewhere, [*in_slice, "_carried"], "inner", nulls_match=True)
+        totals = {name: F.expr(f"{name} + _elsewhere.{name}") for name in sums}
+        return joined.withColumns(totals).select(*rows.columns, *sums)
 
     def with_running_total(
         self, rows: DataFrame, order: Sequence[str], weight: str = "1L", slice_by: str | None = None
     ) -> DataFrame:
         """Totals within each slice are raised by the weight of the slices before it.
 
-        ``slice_by`` is an expression with a bounded number of values that never decreases along
-        ``order``. Without one, even slices are found by range partitioning and written down, so
-        that they stay the same when a task is retried.
+        Where even slices are known beforehand, ``slice_by`` spares :meth:`cut`. It must have a
+        bounded number of values and never decrease along ``order``.
         """
-        if slice_by is None:
-            ranged = rows.repartitionByRange(*map(F.expr, [*self.keys, *order]))
-            sliced = materialize(ranged.selectExpr("*", "spark_partition_id() AS _slice"))
-        else:
-            sliced = rows.selectExpr("*", f"{slice_by} AS _slice")
-        in_slice = self._slices().keys
+        sliced = rows.withColumn("_slice", F.expr(slice_by)) if slice_by else self.cut(rows, order)
+        in_slice = [*self.keys, "_slice"]
         weights = sliced.groupBy(*in_slice).agg(*columns(_weight=f"sum({weight})"))
         offsets = super().with_running_total(weights, ["_slice"], "_weight")
         offsets = offsets.selectExpr(*in_slice, "total", "running - _weight AS _before")
-        within = self._slices().with_running_total(sliced, order, weight).drop("total")
+        within = Windows(in_slice).with_running_total(sliced, order, weight).drop("total")
         return join_lookup(within, offsets, in_slice, "inner", nulls_match=True).selectExpr(
             "* EXCEPT (_slice, running, _before)", "_before + running AS running"
         )
-
-    def _slices(self) -> Windows:
-        return Windows([*self.keys, "_slice"])

@@ -155,7 +155,7 @@ def fast_breathing_episodes(
     """Series of two or more successive times at which a stay's greatest RR is over ``above``.
 
     A slower point or a gap longer than ``max_gap`` ends a series. In a large stay series are found
-    within each day, and only those that touch an end of their day are compared across days.
+    within each slice, and only those that touch one of its ends are compared across slices.
     """
     shown = (*STAY, "start_time", "end_time", "points", "peak_rr", "fast")
 
@@ -169,10 +169,9 @@ def fast_breathing_episodes(
         )
         if not windows.sliced:
             return _merge_series(single, STAY, max_gap).select(*shown)
-        by_day = single.selectExpr("*", f"{period_number(TIME, DAY)} AS day")
-        daily = _merge_series(by_day, [*STAY, "day"], max_gap).drop("series")
-        joined = _merge_series(daily.where("opens OR closes"), STAY, max_gap, may_join="opens")
-        return daily.where("NOT (opens OR closes)").select(*shown).union(joined.select(*shown))
+        pieces = _merge_series(windows.cut(single, [TIME]), [*STAY, "_slice"], max_gap)
+        joined = _merge_series(pieces.where("opens OR closes"), STAY, max_gap, may_join="opens")
+        return pieces.where("NOT (opens OR closes)").select(*shown).union(joined.select(*shown))
 
     series = by_key_size(dated(history).where("RR IS NOT NULL"), STAY, compute)
     return series.where("fast AND points >= 2").drop("fast")
@@ -189,7 +188,7 @@ def _merge_series(
         "*", f"IF({continues}, 0, 1) AS begins", f"lead(fast) {window} IS NULL AS is_last"
     )
     numbered = marked.selectExpr("*", f"sum(begins) {window} AS series")
-    return numbered.groupBy(*partition, "series", "fast").agg(
+    merged = numbered.groupBy(*partition, "series", "fast").agg(
         *columns(
             start_time="min(start_time)",
             end_time="max(end_time)",
@@ -199,3 +198,4 @@ def _merge_series(
             closes="bool_or(is_last)",
         )
     )
+    return merged.drop("series")
