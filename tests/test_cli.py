@@ -35,6 +35,7 @@ def test_from_an_export_to_features(run):
     bed = run("bed-features --patients @patients --hospital North --unit ICU --bed 01")
     assert bed["found"] and bed["isRelevantDiagnose"]
     assert len(run("feature-table --patients @patients --output @features")["folders"]) == 1
+    assert len(run("export-base-table --export @export.jsonl --output @wide")["folders"]) == 1
     for line in (
         "cohort-features --list @lists/beds.csv --output @study",
         "cohort-base --list @lists/beds.csv --output @base --beds-only",
@@ -52,6 +53,7 @@ def test_keeping_a_history(run, tmp_path):
     first = run(f"refresh-vitals {both} --initial @desks --initial-format mixed-csv")
     assert first == {"patients_read": 1, "rows_added": 0, "rows_quarantined": 0, "total_rows": 3}
     assert run(f"enrol-cohort {both} --list @lists/beds.csv")["total_rows"] == 3
+    assert run(f"experiment-extract {both} --output @extract")["folders"]
     assert run(f"backfill-history {both}") == {"rows_added": 0}
     assert run("compact-history --history @history")["total_rows"] == 2
     assert run("load-vitals --export @export.jsonl --history @history")["rows_added"] == 0

@@ -10,11 +10,12 @@ import pytest
 from tests import plain
 from tests.comparing import assert_matches_sql, assert_rows, table_rows
 from tests.odd_tables import write_table
-from tests.rows import at, entry, patient
+from tests.rows import at, entry, frame, patient
 from wardflow import HistoryStore, StoredTable
 from wardflow.jobs.exports import rejected_table
 from wardflow.plans import streams_sql as sql
 from wardflow.plans import tables
+from wardflow.schemas import SNAPSHOT_RUN
 from wardflow.streaming import flags, readings, snapshots
 from wardflow.streaming.batches import KeyedTable, stream_table
 from wardflow.streaming.snapshot_feed import SnapshotFeed
@@ -122,10 +123,15 @@ def test_a_run_listed_after_a_later_one_discharges_nobody(spark, tmp_path):
     write_table(tmp_path / "rows", "patient_snapshots", rows)
     feed = SnapshotFeed(spark, f"{tmp_path}/rows", f"{tmp_path}/runs", f"{tmp_path}/landing")
     store, log = HistoryStore(spark, f"{tmp_path}/history"), StoredTable(spark, f"{tmp_path}/log")
-    for run in (2, 1):
-        listed = [{"run_id": run, "run_at": at(run), "finished": True}]
-        write_table(tmp_path / "runs", "snapshot_runs", listed, f"run {run}")
-        snapshots.merge_snapshots(feed, store, log)
+    (tmp_path / "runs").mkdir()
+    query = feed.follow(lambda: snapshots.merge_snapshots(feed, store, log), "1 second")
+    try:
+        for run in (2, 1):
+            listed = [{"run_id": run, "run_at": at(run), "finished": True}]
+            frame(spark, SNAPSHOT_RUN, listed).write.parquet(feed.runs_location, mode="append")
+            query.processAllAvailable()
+    finally:
+        query.stop()
     assert_rows(store.read().select("cpmrn", "isDischarged"), [("stay 2", False)])
     assert_rows(log.read().select("run_id", "status"), [(1, "superseded"), (2, "applied")])
 

@@ -73,8 +73,8 @@ _OPTIONS: dict[str, dict[str, dict[str, Any]]] = {
     "stream": {
         "table": {"choices": _ROW_STREAMS},
         "--source": {"required": True, "help": "the folder in which Parquet files arrive"},
-        "--every": {"help": 'keep running at this interval, such as "6 hours"'},
     },
+    "every": {"--every": {"help": 'keep running at this interval, such as "6 hours"'}},
     "query": {
         "name": {"choices": named_queries(), "metavar": "NAME", "help": "%(choices)s"},
         "--data": {"required": True, "help": "a folder of tables named <table>.parquet"},
@@ -123,7 +123,15 @@ def _store(spark: SparkSession, args: Namespace) -> HistoryStore:
 @command("patients", "history", "initial")
 def refresh_vitals(spark: SparkSession, args: Namespace) -> Report:
     """Merge the admitted patients' verified readings into the history."""
-    return asdict(vitals.refresh_from(_patients(spark, args), _store(spark, args)))
+    report = vitals.refresh_vitals(
+        spark,
+        args.patients,
+        args.history,
+        patients_format=args.patients_format,
+        history_format=args.history_format,
+        initial=_initial(spark, args),
+    )
+    return asdict(report)
 
 
 @command("export", "history")
@@ -140,18 +148,27 @@ def update_history(spark: SparkSession, args: Namespace) -> Report:
     return asdict(vitals.update_history(snapshot, _store(spark, args)))
 
 
-@command("feed", "history", "initial", "output")
+@command("feed", "history", "initial", "output", "every")
 def stream_vitals(spark: SparkSession, args: Namespace) -> Report:
     """Apply the new snapshots; keep the run log, stay events and first sightings of readings."""
     feed = SnapshotFeed(spark, args.snapshots, args.runs, f"{args.output}/landing")
-    store = _store(spark, args)
-    applied = snapshots.merge_snapshots(feed, store, StoredTable(spark, f"{args.output}/run_log"))
-    snapshots.record_stay_events(feed, StoredTable(spark, f"{args.output}/stay_events"))
-    snapshots.record_first_sightings(feed, StoredTable(spark, f"{args.output}/sightings"))
+    applied = {}
+
+    def apply_new_runs() -> None:
+        names = ("run_log", "stay_events", "sightings")
+        log, events, sightings = (StoredTable(spark, f"{args.output}/{name}") for name in names)
+        applied.update(snapshots.merge_snapshots(feed, _store(spark, args), log))
+        snapshots.record_stay_events(feed, events)
+        snapshots.record_first_sightings(feed, sightings)
+
+    if args.every:
+        feed.follow(apply_new_runs, args.every).awaitTermination()
+    else:
+        apply_new_runs()
     return {"runs": {run_id: asdict(change) for run_id, change in applied.items()}}
 
 
-@command("stream", "output")
+@command("stream", "output", "every")
 def stream(spark: SparkSession, args: Namespace) -> Report:
     """Keep a table current from arriving export lines or readings."""
     schema, keep = _ROW_STREAMS[args.table]
@@ -179,6 +196,13 @@ def backfill_history(spark: SparkSession, args: Namespace) -> Report:
     return {"rows_added": added.count()}
 
 
+@command("patients", "history", "initial", "output")
+def experiment_extract(spark: SparkSession, args: Namespace) -> Report:
+    """Write the experiment's readings with their patients' distress flags."""
+    stored, patients = _store(spark, args).read(), _patients(spark, args)
+    return {"folders": vitals.write_experiment_extract(stored, patients, args.output).paths()}
+
+
 @command("list", "patients", "output")
 def cohort_features(spark: SparkSession, args: Namespace) -> Report:
     """Write a bed list's base table and feature table."""
@@ -230,6 +254,13 @@ def upsert_export(spark: SparkSession, args: Namespace) -> Report:
     return dict(updated.groupBy("action").count().collect())
 
 
+@command("export", "output")
+def export_base_table(spark: SparkSession, args: Namespace) -> Report:
+    """Write an export's base table, with a column for every kept field that occurs in it."""
+    exports.write_wide_base_table(_lines(spark, args), args.output)
+    return {"folders": StoredTable(spark, args.output).paths()}
+
+
 @command("query", "output")
 def query(spark: SparkSession, args: Namespace) -> Report:
     """Run a ready-made query over a folder of tables and write its result to a new folder."""

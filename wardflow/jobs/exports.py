@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wardflow.functions.sql import columns
 from wardflow.operators.distress import FLAG_COLUMNS, with_distress_flags
+from wardflow.operators.document_shapes import wide_base_table
 from wardflow.operators.documents import (
     accepted_documents,
     latest_versions,
@@ -20,7 +21,7 @@ from wardflow.operators.documents import (
 from wardflow.operators.patients import apply_changes, newer_documents
 from wardflow.schemas import OTHER_FIELDS
 from wardflow.session import counted, materialize
-from wardflow.sources.stored import StoredTable
+from wardflow.sources.stored import StoredTable, export_csv
 
 logger = logging.getLogger(__name__)
 
@@ -73,6 +74,14 @@ def line_flags(lines: DataFrame) -> DataFrame:
     return flagged.select("_id", "line_id", "updatedAt", *FLAG_COLUMNS)
 
 
+def write_wide_base_table(lines: DataFrame, location: str) -> DataFrame:
+    """Store every exported document as a CSV row with all its kept fields, and return the table."""
+    wide = wide_base_table(accepted_documents(lines))
+    written = export_csv(wide, location)
+    logger.info("wrote %d rows of %d columns to %s", written, len(wide.columns), location)
+    return wide
+
+
 def ingest_export(lines: DataFrame, table: StoredTable) -> IngestReport:
     """Replace a patient table by the latest version of each document of an export."""
     counts = quarantine_lines(lines, table.location)

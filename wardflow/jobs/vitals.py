@@ -12,6 +12,7 @@ from wardflow.jobs.exports import quarantine_lines
 from wardflow.operators import history
 from wardflow.operators.cohorts import enrolled_stays
 from wardflow.operators.documents import accepted_documents, latest_versions, typed_patients
+from wardflow.operators.experiment import experiment_readings
 from wardflow.operators.history import conform, with_stay, without_stay
 from wardflow.operators.patients import admitted
 from wardflow.operators.vitals import vitals_snapshot
@@ -19,6 +20,7 @@ from wardflow.schemas import PATIENT_SNAPSHOT, patient_fields
 from wardflow.session import materialize
 from wardflow.sources.history_store import HistoryChange, HistoryStore, Progress
 from wardflow.sources.readers import JSON_LINES, read_export, read_patients
+from wardflow.sources.stored import StoredTable
 
 logger = logging.getLogger(__name__)
 
@@ -141,3 +143,13 @@ def backfill_history(patients: DataFrame, store: HistoryStore) -> DataFrame:
     added = materialize(history.missed_readings(conform(store.read()), patients))
     logger.info("backfilled %s: %s", store.table.location, store.append(added))
     return added
+
+
+def write_experiment_extract(
+    readings: DataFrame, patients: DataFrame, location: str
+) -> StoredTable:
+    """Store the history's chosen readings, each with its patient's distress flags."""
+    table = StoredTable(readings.sparkSession, location)
+    written = table.replace(experiment_readings(readings, patients))
+    logger.info("wrote %d chosen readings to %s", written, location)
+    return table

@@ -6,8 +6,9 @@ from collections.abc import Sequence
 from dataclasses import dataclass, field
 
 from pyspark.ml import Estimator
-from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 # Partial sums reach the solver in varying order; rounding removes the last digits that it moves.
 _DECIMALS = 6
@@ -23,8 +24,8 @@ class LinearModel:
     @classmethod
     def fit(cls, estimator: Estimator, examples: DataFrame, inputs: Sequence[str]) -> LinearModel:
         """Fit an MLlib linear estimator to the non-null ``inputs`` and the column ``label``."""
-        assembler = VectorAssembler(inputCols=list(inputs), outputCol="features")
-        fitted = estimator.fit(assembler.transform(examples))
+        features = array_to_vector(F.expr(f"array({', '.join(inputs)})"))
+        fitted = estimator.fit(examples.withColumn("features", features))
         weights = (round(float(weight), _DECIMALS) for weight in fitted.coefficients)
         return cls(round(fitted.intercept, _DECIMALS), dict(zip(inputs, weights)))
 

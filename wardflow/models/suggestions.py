@@ -31,6 +31,7 @@ _COUNTS = {
     "cases": "count_if(NOT holdout)",
     "distress_cases": "count_if(NOT holdout AND distress)",
     "unflagged_cases": "count_if(NOT holdout AND NOT flagged)",
+    "unflagged_distress_cases": "count_if(NOT holdout AND NOT flagged AND distress)",
     "holdout_cases": "count_if(holdout)",
     "holdout_distress_cases": "count_if(holdout AND distress)",
 }

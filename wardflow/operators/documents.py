@@ -2,6 +2,8 @@
 
 Every irregular shape is settled here, once, so that rules and vitals jobs run the same code on
 exports as on the typed collection. A bad value costs only itself, never its list or document.
+Items of vitals, reports, notes and orders keep only their declared fields; for documents in full
+see :func:`portable_documents` and :mod:`wardflow.operators.document_shapes`.
 """
 
 from __future__ import annotations
@@ -107,13 +109,14 @@ def other_fields(schema: StructType = PATIENT) -> str:
 
     These are the fields outside ``schema``, and text fields that were exported as an object.
     """
-    content = {name: member(*DOCUMENT, name) for name in KEPT_FIELDS if name not in schema.names}
+    content = {name: member("line", 0, name) for name in KEPT_FIELDS if name not in schema.names}
     for field in schema:
         if field.dataType in (TEXT, TEXTS) and field.name != "_id":
-            path = (*DOCUMENT, field.name)
+            path = ("line", 0, field.name)
             content[field.name] = f"IF({is_object(*path)}, {member(*path)}, NULL)"
     entries = ", ".join(f"{literal(name)}, {value}" for name, value in content.items())
-    present = f"map_filter(map({entries}), (name, content) -> content IS NOT NULL)"
+    fields = let("line", "parsed", f"map({entries})")
+    present = f"map_filter({fields}, (name, content) -> content IS NOT NULL)"
     portable = variants.portable_json("to_json(content)")
     return f"transform_values({present}, (name, content) -> {portable}.text)"
 

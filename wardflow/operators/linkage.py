@@ -25,7 +25,9 @@ def link_records(patients: DataFrame) -> DataFrame:
     )
     order = ["ICUAdmitDate IS NULL", "ICUAdmitDate", "_id"]
     ranked = by_key_size(
-        visits, ["person_id"], lambda rows, windows: windows.with_running_total(rows, order)
+        materialize(visits),
+        ["person_id"],
+        lambda rows, windows: windows.with_running_total(rows, order),
     )
     return ranked.selectExpr("_id", "person_id", "total AS documents", "running AS visit_no")
 

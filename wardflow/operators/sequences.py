@@ -39,7 +39,8 @@ def by_key_size(
 
     A key is large if it has more rows than the setting ``spark.wardflow.maxRowsPerKey``. Large
     keys are named by their hash bucket, so their list is bounded however many there are; an
-    ordinary key in the same bucket merely takes the longer way too.
+    ordinary key in the same bucket merely takes the longer way too. ``rows`` is read up to three
+    times, so it should be a scan or a written table.
     """
     max_rows = int(rows.sparkSession.conf.get(MAX_ROWS_SETTING, str(DEFAULT_MAX_ROWS)))
     key_hash = f"xxhash64({', '.join(keys)})"

@@ -12,7 +12,7 @@ from wardflow.operators.distress import FLAG_COLUMNS
 from wardflow.plans import tables
 from wardflow.schemas import BED, INT, PATIENT, TEXT, patient_fields, record
 from wardflow.session import work_folder
-from wardflow.sources.stored import StoredTable, export_csv
+from wardflow.sources.stored import StoredTable
 
 _PLACE = ("CPMRN", "encounters", *BED, "isCurrentlyAdmitted")
 
@@ -47,8 +47,7 @@ def export_field_shapes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def export_wide_base_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store every document's kept fields as CSV; return them with underscores for the dots."""
-    wide = document_shapes.wide_base_table(_documents(spark, data_dir))
-    export_csv(wide, work_folder(spark, "wide-base"))
+    wide = exports.write_wide_base_table(tables.export(spark, data_dir), work_folder(spark, "base"))
     return wide.toDF(*(name.replace(".", "_") for name in wide.columns))
 
 

@@ -5,13 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from wardflow.jobs import vitals as jobs
-from wardflow.operators import experiment, history, history_checks, vitals
+from wardflow.operators import history, history_checks, vitals
 from wardflow.plans import tables
 from wardflow.session import materialize, work_folder
 from wardflow.sources.csv_files import history_records
 from wardflow.sources.history_store import HistoryStore
 from wardflow.sources.readers import spread
-from wardflow.sources.stored import StoredTable
 
 
 def _history_and_patients(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
@@ -149,9 +148,8 @@ def backfill_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def experiment_extract(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store and return the experiment's readings with their patients' distress flags."""
-    table = StoredTable(spark, work_folder(spark, "experiment"))
-    table.replace(experiment.experiment_readings(*_history_and_patients(spark, data_dir)))
-    return table.read()
+    stored, patients = _history_and_patients(spark, data_dir)
+    return jobs.write_experiment_extract(stored, patients, work_folder(spark, "experiment")).read()
 
 
 def stay_status(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -109,6 +109,8 @@ class StoredTable:
         self.version = version
 
     def _newest_version(self) -> Version:
+        if Location(self.spark, self.location).is_file():
+            return Version()
         names = [name for name in self._versions().names() if name.endswith(".json")]
         return Version(**json.loads(self._versions(names[-1]).read_text())) if names else Version()
 

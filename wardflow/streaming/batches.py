@@ -34,7 +34,7 @@ def stream_table(
 def start(
     stream: DataFrame,
     location: str,
-    on_batch: Callable[[DataFrame, int], None],
+    on_batch: Callable[[DataFrame, int], object],
     every: str | None = None,
 ) -> StreamingQuery:
     """Pass each micro-batch of new or changed rows to ``on_batch``.

@@ -8,27 +8,33 @@ listed it as finished before the stream was drained.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from wardflow.functions.sql import columns
 from wardflow.operators.patients import admitted
 from wardflow.operators.vitals import extract_readings, is_reading
 from wardflow.schemas import INT, PATIENT_SNAPSHOT, SNAPSHOT_RUN, record
 from wardflow.sources.readers import read_table
-from wardflow.streaming.batches import stream_table
+from wardflow.streaming.batches import start, stream_table
 
 # The ledger has one row per fetch, whatever the size of the data: this is 68 years of four a day.
 MAX_RUNS = 100_000
 
-_LANDED = record(**{field.name: field.dataType for field in PATIENT_SNAPSHOT}, readings=INT)
+_LANDED = StructType([*PATIENT_SNAPSHOT, *record(readings=INT)])
+
+# A run's time in epoch microseconds and its id. Runs are applied in this order, and a job records
+# the position of the last one that it has applied; the empty list comes before all.
+Position = list[int]
 
 
 @dataclass(frozen=True, order=True)
 class Run:
-    """A fetch. Runs order by time, then id."""
+    """A fetch, with the sizes that :meth:`SnapshotFeed.usable` has found for it."""
 
     at_micros: int
     run_id: int
@@ -37,21 +43,10 @@ class Run:
     readings: int = 0
 
     @property
-    def usable(self) -> bool:
-        """A fetch that broke off or found nobody admitted says nothing about who has left."""
-        return self.finished and self.patients_read > 0
-
-    @property
-    def position(self) -> list[int]:
-        """What a job records to remember that it has applied the runs up to this one."""
+    def position(self) -> Position:
         return [self.at_micros, self.run_id]
 
 
-def pending(runs: Sequence[Run], after: list[int] | None) -> list[Run]:
-    """The usable runs later than a recorded position, in order."""
-    return [run for run in runs if run.usable and (after is None or run.position > after)]
-
-
 @dataclass(frozen=True)
 class SnapshotFeed:
     """The snapshot rows and the ledger of a fetcher, and a folder in which to file the rows."""
@@ -69,21 +64,34 @@ class SnapshotFeed:
         if len(listed) > MAX_RUNS:
             raise ValueError(f"the ledger has over {MAX_RUNS} runs; archive the applied ones")
         self._drain()
-        sizes = (
-            self._landed([row.run_id for row in listed if row.finished])
-            .groupBy("run_id")
-            .agg(*columns(patients="count(*)", readings="coalesce(sum(readings), 0)"))
-        )
-        counts = {row.run_id: (row.patients, row.readings) for row in sizes.collect()}
-        return sorted(Run(*row, *counts.get(row.run_id, ())) for row in listed)
+        return sorted(Run(*row) for row in listed)
+
+    def usable(self, runs: Sequence[Run]) -> list[Run]:
+        """Those of some runs that can be applied, with their sizes.
+
+        A fetch that broke off or found nobody admitted says nothing about who has left.
+        """
+        landed = self._landed([run for run in runs if run.finished]).groupBy("run_id")
+        sums = landed.agg(*columns(patients_read="count(*)", readings="coalesce(sum(readings), 0)"))
+        sizes = {row.run_id: row.asDict() for row in sums.collect()}
+        return [replace(run, **sizes[run.run_id]) for run in runs if run.run_id in sizes]
+
+    def runs_after(self, position: Position) -> list[Run]:
+        """Catch up, and return the usable runs that come after a position."""
+        return self.usable([run for run in self.catch_up() if run.position > position])
 
     def readings(self, runs: Sequence[Run]) -> DataFrame:
         """The readings of some runs: ``run_id`` and the history's columns."""
-        return extract_readings(self._landed([run.run_id for run in runs]), "run_id")
+        return extract_readings(self._landed(runs), "run_id")
+
+    def follow(self, job: Callable[[], object], every: str) -> StreamingQuery:
+        """Keep running, and call ``job`` whenever a file has been added to the ledger."""
+        ledger = stream_table(self.spark, self.runs_location, SNAPSHOT_RUN)
+        return start(ledger, f"{self.landing_location}/ledger", lambda *_: job(), every)
 
-    def _landed(self, run_ids: Sequence[int]) -> DataFrame:
+    def _landed(self, runs: Sequence[Run]) -> DataFrame:
         rows = read_table(self.spark, f"{self.landing_location}/rows", _LANDED)
-        return rows.where(f"run_id IN ({', '.join(map(str, run_ids)) or 'NULL'})")
+        return rows.where(f"run_id IN ({', '.join(str(run.run_id) for run in runs) or 'NULL'})")
 
     def _drain(self) -> None:
         rows = stream_table(

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import asdict
 from functools import partial
 from typing import Any
@@ -22,7 +22,7 @@ from wardflow.operators.trends import TIME, dated
 from wardflow.schemas import INSTANT, INT, LONG, READING, STAY, TEXT, record
 from wardflow.sources.history_store import HistoryChange, HistoryStore
 from wardflow.sources.stored import StoredTable
-from wardflow.streaming.snapshot_feed import Run, SnapshotFeed, pending
+from wardflow.streaming.snapshot_feed import Position, Run, SnapshotFeed
 
 logger = logging.getLogger(__name__)
 
@@ -47,38 +47,43 @@ def merge_snapshots(
     them, so a stop between the two loses nothing. Returns what each new run changed.
     """
 
-    def progress(run: Run, change: HistoryChange) -> dict[str, Any]:
-        applied = {**store.table.note.get("applied", {}), str(run.run_id): asdict(change)}
-        return {"position": run.position, "applied": applied}
+    def applied() -> dict[str, dict[str, int]]:
+        return store.table.note.get("applied", {})
 
-    runs, changes = feed.catch_up(), {}
-    for run in pending(runs, store.table.note.get("position")):
+    def progress(run: Run, change: HistoryChange) -> dict[str, Any]:
+        counts = {"patients_read": run.patients_read, "readings": run.readings, **asdict(change)}
+        return {"position": run.position, "applied": {**applied(), str(run.run_id): counts}}
+
+    ledger, changes = feed.catch_up(), {}
+    waiting = feed.usable([run for run in ledger if str(run.run_id) not in applied()])
+    for run in waiting:
+        if run.position < store.table.note.get("position", []):
+            logger.warning("run %d was listed after a later one had been applied", run.run_id)
+            continue
         snapshot = feed.readings([run]).drop("run_id")
         changes[run.run_id] = merge_snapshot(snapshot, store, partial(progress, run))
         logger.info("run %d added %d rows", run.run_id, changes[run.run_id].rows_added)
-    log.replace(_small_table(feed, _log_rows(runs, store), RUN_LOG))
+
+    first = next(iter(applied().values()), None)
+    total = first["total_rows"] - first["rows_added"] if first else usable(store.read()).count()
+    log.replace(_small_table(feed, _log_rows(ledger, applied(), waiting, total), RUN_LOG))
     return changes
 
 
-def _log_rows(runs: Sequence[Run], store: HistoryStore) -> list[tuple]:
-    """A usable run that the ledger listed only after a later one was applied is "superseded"."""
-    applied = {
-        int(run_id): HistoryChange(**change)
-        for run_id, change in store.table.note.get("applied", {}).items()
-    }
-    first = next(iter(applied.values()), None)
-    total = first.total_rows - first.rows_added if first else usable(store.read()).count()
-    rows = []
-    for run in runs:
-        if run.run_id in applied:
-            change = applied[run.run_id]
-            total = change.total_rows
-            outcome = ("applied", run.patients_read, run.readings, change.rows_added)
+def _log_rows(
+    ledger: Sequence[Run], applied: dict[str, dict[str, int]], waiting: Sequence[Run], total: int
+) -> Iterator[tuple]:
+    """One row per run, carrying the history's ``total`` rows over the runs that were skipped."""
+    too_late = {run.run_id for run in waiting}
+    for run in ledger:
+        if counts := applied.get(str(run.run_id), {}):
+            status, total = "applied", counts["total_rows"]
+        elif run.run_id in too_late:
+            status = "superseded"
         else:
-            status = "superseded" if run.usable else "empty" if run.finished else "unfinished"
-            outcome = (status, 0, 0, 0)
-        rows.append((run.run_id, run.at_micros, *outcome, total))
-    return rows
+            status = "empty" if run.finished else "unfinished"
+        sizes = (counts.get(name, 0) for name in ("patients_read", "readings", "rows_added"))
+        yield (run.run_id, run.at_micros, status, *sizes, total)
 
 
 def record_stay_events(feed: SnapshotFeed, events: StoredTable) -> None:
@@ -88,8 +93,8 @@ def record_stay_events(feed: SnapshotFeed, events: StoredTable) -> None:
     coming and going, so a stay with an odd number of them was present in the last applied run,
     step 0, and any other only before it.
     """
-    position = events.note.get("position")
-    runs = pending(feed.catch_up(), position)
+    position = events.note.get("position", [])
+    runs = feed.runs_after(position)
     if events.exists() and not runs:
         return
     steps = _steps(feed, runs, position)
@@ -113,8 +118,8 @@ def record_stay_events(feed: SnapshotFeed, events: StoredTable) -> None:
 
 def record_first_sightings(feed: SnapshotFeed, sightings: StoredTable) -> None:
     """Append each dated reading that is new in the new runs, with the first run that held it."""
-    position = sightings.note.get("position")
-    runs = pending(feed.catch_up(), position)
+    position = sightings.note.get("position", [])
+    runs = feed.runs_after(position)
     if sightings.exists() and not runs:
         return
     steps = _steps(feed, runs, position)
@@ -136,7 +141,7 @@ def late_readings(sightings: DataFrame) -> DataFrame:
     return sightings.where("is_late").drop("is_late")
 
 
-def _steps(feed: SnapshotFeed, runs: Sequence[Run], position: list[int] | None) -> DataFrame:
+def _steps(feed: SnapshotFeed, runs: Sequence[Run], position: Position) -> DataFrame:
     """The new runs numbered from 1, each with the time of the applied run before it."""
     earlier = [position[0] if position else None, *(run.at_micros for run in runs)]
     rows = [
@@ -145,11 +150,11 @@ def _steps(feed: SnapshotFeed, runs: Sequence[Run], position: list[int] | None)
     return _small_table(feed, rows, _STEPS)
 
 
-def _last(runs: Sequence[Run], position: list[int] | None) -> list[int] | None:
+def _last(runs: Sequence[Run], position: Position) -> Position:
     return runs[-1].position if runs else position
 
 
-def _small_table(feed: SnapshotFeed, rows: Sequence[tuple], schema: StructType) -> DataFrame:
+def _small_table(feed: SnapshotFeed, rows: Iterable[tuple], schema: StructType) -> DataFrame:
     """Rows about runs, with times given in epoch microseconds."""
     records = [dict(zip(schema.names, row)) for row in rows]
     return feed.spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)))
