@@ -20,6 +20,7 @@ from wardflow.operators.trends import fast_breathing_episodes, points, rolling_v
 from wardflow.plans import tables
 from wardflow.plans.catalog import named_queries
 from wardflow.schemas import STAY
+from wardflow.sources import csv_files
 
 QUERIES = named_queries()
 
@@ -115,6 +116,11 @@ def test_the_key_filter_keeps_every_wanted_row_even_when_crowded(spark, monkeypa
     assert wanted.subtract(joins.narrow_to(rows, wanted, ["key"])).isEmpty()
 
 
+def test_the_records_of_large_files_keep_their_numbers(spark, odd_dir, monkeypatch):
+    monkeypatch.setattr(csv_files, "LARGE_FILE_BYTES", 5000)
+    assert_rows(QUERIES["read_history_files"](spark, odd_dir), plain.read_history_files(odd_dir))
+
+
 def test_only_large_keys_are_sliced(spark):
     rows = spark.range(900).selectExpr("CASE id % 3 WHEN 0 THEN -1 WHEN 1 THEN id END AS key")
     with large_keys_from(spark, 100):

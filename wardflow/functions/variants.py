@@ -19,11 +19,13 @@ _JSON_STRING = r'"(?:[^"\\]++|\\.)*+"'
 _NO_BRACKETS = rf'(?:{_JSON_STRING}|[^"\[\]{{}}]++)++'
 _STRING_OR_NUMBER = r'"((?:[^"\\]++|\\.)*+)"|(-?\d[\d.eE+-]*+)'
 
-# Quotes inside JSON strings are escaped, so in compact JSON text these match real objects only.
-# A wrapper that is the whole content of another one is not a wrapped value and is left alone.
+# The opening brace of a wrapper, unless it is the whole content of another wrapper: replacing that
+# one would make a new wrapper, and a second pass would change the document again.
 _FLAT = rf'(?:{_JSON_STRING}|[^"{{}}])*+'
 _CLOSES_ITS_PARENT = rf"(?={_FLAT}(?:\{{{_FLAT}\}})?\}}\}})"
 _OUTERMOST = rf'\{{(?="\$)(?<!\{{"\$(?:oid|date|numberLong)":\{{{_CLOSES_ITS_PARENT})'
+
+# Quotes inside JSON strings are escaped, so in compact JSON text these match real objects only.
 _WRAPPED_ID = rf'{_OUTERMOST}"\$oid":({_JSON_STRING})\}}'
 _WRAPPED_DATE = rf'{_OUTERMOST}"\$date":(?:"[^"\\]*+"|\{{"\$numberLong":"?-?\d++"?\}})\}}'
 

@@ -192,7 +192,10 @@ def _notes() -> str:
 
 
 def _orders() -> str:
-    """An order whose text is a list becomes one order per item; one without text is left out."""
+    """An order whose text is a list becomes one order per item; one without text is left out.
+
+    One lambda serves all three statuses, which keeps the plan a third of the size.
+    """
 
     def order_list(kind: str, field: str) -> str:
         orders = _objects("lists", kind, fields=f"{field}: variant")

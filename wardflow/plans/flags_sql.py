@@ -52,10 +52,14 @@ SELECT _id, flag, keyword, split_part(target, '[', 1) AS field, count(*)::INT AS
 FROM hits GROUP BY ALL"""
 
 KEYWORD_MATCH_AUDIT = f"""{WITH}, starts AS (
-    SELECT _id, flag, keyword, lowered, unnest([
-        start FOR start IN range(1, length(lowered) + 1)
-        IF substr(lowered, start, length(keyword)) = keyword]) AS start
-    FROM (SELECT *, lower(text) AS lowered FROM hits)
+    WITH RECURSIVE found AS (
+        SELECT _id, flag, keyword, lower(text) AS lowered, strpos(lowered, keyword) AS start
+        FROM hits
+        UNION ALL
+        SELECT * REPLACE (start + strpos(substr(lowered, start + 1), keyword) AS start)
+        FROM found WHERE contains(substr(lowered, start + 1), keyword)
+    )
+    SELECT * FROM found
 ), occurrences AS (
     SELECT _id, flag, keyword,
         regexp_matches(left(lowered, start - 1), '[a-z]$')

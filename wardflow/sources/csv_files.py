@@ -18,6 +18,8 @@ from wardflow.sources.formats import typed_cells
 HISTORY_EXTRAS = ("reviewNote",)
 COHORT_EXTRAS = ("study_arm", "enrolled_on", "name", "remarks")
 
+LARGE_FILE_BYTES = 4 * 2**20
+
 
 def read_csv_collection(spark: SparkSession, location: str) -> DataFrame:
     """Every ``*.csv`` file under a folder, one row each. For large uniform CSV use ``reader``."""
@@ -31,15 +33,19 @@ def records_by_header(files: DataFrame, names: Sequence[str]) -> DataFrame:
     """One row per data record, numbered from 1 per file, with the named cells as text.
 
     Cells bind by exact header name. Empty cells, cells missing from a short record and absent
-    columns are null; other columns are ignored.
+    columns are null; other columns are ignored. One task must find a file's record borders, but
+    the records of a large file are then shared out for the costlier work on their cells.
     """
     places = f"transform({text_array(names)}, name -> int(array_position(header, name)) - 1)"
     located = files.selectExpr(
         "file_path", "csv_text", f"{let('header', csv_text.header('csv_text'), places)} AS places"
     )
-    records = located.selectExpr(
-        "file_path", "places", f"posexplode({csv_text.records('csv_text')}) AS (record_no, record)"
-    )
+    exploded = f"posexplode({csv_text.records('csv_text')}) AS (record_no, record)"
+    numbered = ("file_path", "places", exploded)
+    is_large = f"octet_length(csv_text) > {LARGE_FILE_BYTES}"
+    of_large_files = located.where(is_large).selectExpr(*numbered).hint("rebalance")
+    of_other_files = located.where(f"NOT {is_large}").selectExpr(*numbered)
+    records = of_other_files.union(of_large_files)
     split = records.where("record_no > 0").selectExpr("*", f"{csv_text.cells('record')} AS cells")
     cells = {name: f"nullif(get(cells, places[{index}]), '')" for index, name in enumerate(names)}
     return split.select("file_path", "record_no", *columns(**cells))

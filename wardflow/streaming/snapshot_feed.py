@@ -34,7 +34,7 @@ Position = list[int]
 
 @dataclass(frozen=True, order=True)
 class Run:
-    """A fetch, with the sizes that :meth:`SnapshotFeed.usable` has found for it."""
+    """A fetch, with the sizes that :meth:`SnapshotFeed.applicable` has found for it."""
 
     at_micros: int
     run_id: int
@@ -66,7 +66,7 @@ class SnapshotFeed:
         self._drain()
         return sorted(Run(*row) for row in listed)
 
-    def usable(self, runs: Sequence[Run]) -> list[Run]:
+    def applicable(self, runs: Sequence[Run]) -> list[Run]:
         """Those of some runs that can be applied, with their sizes.
 
         A fetch that broke off or found nobody admitted says nothing about who has left.
@@ -77,8 +77,8 @@ class SnapshotFeed:
         return [replace(run, **sizes[run.run_id]) for run in runs if run.run_id in sizes]
 
     def runs_after(self, position: Position) -> list[Run]:
-        """Catch up, and return the usable runs that come after a position."""
-        return self.usable([run for run in self.catch_up() if run.position > position])
+        """Catch up, and return the applicable runs that come after a position."""
+        return self.applicable([run for run in self.catch_up() if run.position > position])
 
     def readings(self, runs: Sequence[Run]) -> DataFrame:
         """The readings of some runs: ``run_id`` and the history's columns."""

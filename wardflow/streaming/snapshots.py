@@ -17,6 +17,7 @@ from wardflow.functions.sql import columns
 from wardflow.functions.values import hours_between
 from wardflow.jobs.vitals import merge_snapshot
 from wardflow.operators.history import unseen_readings, usable, with_stay
+from wardflow.operators.joins import narrow_to
 from wardflow.operators.sequences import over
 from wardflow.operators.trends import TIME, dated
 from wardflow.schemas import INSTANT, INT, LONG, READING, STAY, TEXT, record
@@ -55,7 +56,7 @@ def merge_snapshots(
         return {"position": run.position, "applied": {**applied(), str(run.run_id): counts}}
 
     ledger, changes = feed.catch_up(), {}
-    waiting = feed.usable([run for run in ledger if str(run.run_id) not in applied()])
+    waiting = feed.applicable([run for run in ledger if str(run.run_id) not in applied()])
     for run in waiting:
         if run.position < store.table.note.get("position", []):
             logger.warning("run %d was listed after a later one had been applied", run.run_id)
@@ -126,7 +127,7 @@ def record_first_sightings(feed: SnapshotFeed, sightings: StoredTable) -> None:
     readings = dated(feed.readings(runs)).join(steps, "run_id")
     first = readings.groupBy(*READING).agg(*columns(step="min(step)"))
     if sightings.exists():
-        first = unseen_readings(first, sightings.read())
+        first = unseen_readings(first, narrow_to(sightings.read(), readings, STAY))
     new = first.join(steps, "step").selectExpr(
         *READING,
         "run_id",
