@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 import re
+from itertools import pairwise
 from statistics import median
 
 import pytest
@@ -116,6 +117,18 @@ def test_the_key_filter_keeps_every_wanted_row_even_when_crowded(spark, monkeypa
     assert wanted.subtract(joins.narrow_to(rows, wanted, ["key"])).isEmpty()
 
 
+@pytest.mark.parametrize(
+    "name, column", [("cohort_lookup", "name"), ("new_readings", "HR"), ("stale_readings", "HR")]
+)
+def test_large_tables_are_filtered_before_any_shuffle(spark, data_dir, name, column):
+    with settings(spark, AS_IF_LARGE):
+        steps = plan_of(QUERIES[name](spark, data_dir)).splitlines()
+    steps = [step for step in steps if re.search("Exchange|Join|FileScan", step)]
+    is_large_scan = re.compile(rf"FileScan parquet \[[^\]]*\b{column}#").search
+    consumers = [consumer for consumer, step in pairwise(steps) if is_large_scan(step)]
+    assert consumers and all("BroadcastHashJoin" in consumer for consumer in consumers)
+
+
 def test_the_records_of_large_files_keep_their_numbers(spark, odd_dir, monkeypatch):
     monkeypatch.setattr(csv_files, "LARGE_FILE_BYTES", 5000)
     assert_rows(QUERIES["read_history_files"](spark, odd_dir), plain.read_history_files(odd_dir))

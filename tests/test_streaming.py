@@ -13,8 +13,10 @@ from tests.odd_tables import write_table
 from tests.rows import at, entry, frame, patient
 from wardflow import HistoryStore, StoredTable
 from wardflow.jobs.exports import rejected_table
+from wardflow.jobs.vitals import refresh_from
 from wardflow.plans import streams_sql as sql
 from wardflow.plans import tables
+from wardflow.plans.streams import live_vitals_stream
 from wardflow.schemas import SNAPSHOT_RUN
 from wardflow.streaming import flags, readings, snapshots
 from wardflow.streaming.batches import KeyedTable, stream_table
@@ -118,6 +120,15 @@ def test_snapshot_jobs_apply_whole_runs_only_and_resume(spark, odd_dir, tmp_path
     assert_matches_sql(late, sql.STREAM_LATE_READINGS, odd_dir)
 
 
+def test_the_stream_equals_one_batch_run_per_snapshot(spark, odd_dir):
+    store = tables.history_store(spark, odd_dir)
+    rows = tables.read(spark, odd_dir, "patient_snapshots")
+    finished = tables.read(spark, odd_dir, "snapshot_runs").where("finished")
+    for run in finished.sort("run_at", "run_id").collect():
+        refresh_from(rows.where(f"run_id = {run.run_id}"), store)
+    assert_rows(live_vitals_stream(spark, odd_dir), store.read())
+
+
 def test_a_run_listed_after_a_later_one_discharges_nobody(spark, tmp_path):
     rows = [patient(f"stay {run}", run_id=run, vitals=[entry(0)]) for run in (1, 2)]
     write_table(tmp_path / "rows", "patient_snapshots", rows)

@@ -6,7 +6,6 @@ import logging
 from dataclasses import asdict, dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from wardflow.jobs.exports import quarantine_lines
 from wardflow.operators import history
@@ -98,27 +97,26 @@ def refresh_from(patients: DataFrame, store: HistoryStore) -> RefreshReport:
 def update_history(snapshot: DataFrame, store: HistoryStore) -> HistoryChange:
     """Merge a ready snapshot into a history. An empty snapshot discharges every stay.
 
-    The first snapshot of an empty history is stored with the flags that it brings.
+    The snapshot is written down first, so that every step sees the same rows even if the source
+    is live. The first snapshot of an empty history is stored with the flags that it brings.
     """
-    snapshot = conform(snapshot)
-    if not store.read().isEmpty():
-        return merge_snapshot(snapshot, store)
-    if snapshot.isEmpty():
-        return HistoryChange(0, 0, 0)
-    change = store.update_open(conform(store.read()), with_stay(snapshot), without_stay(snapshot))
-    logger.info("started %s: %s", store.table.location, change)
-    return change
+    snapshot = materialize(conform(snapshot))
+    stored = conform(store.read())
+    if not stored.isEmpty():
+        return apply_snapshot(snapshot, history.new_readings(stored, snapshot), store)
+    if not snapshot.isEmpty():
+        return apply_snapshot(snapshot, with_stay(snapshot), store)
+    return HistoryChange(0, 0, 0)
 
 
-def merge_snapshot(
-    snapshot: DataFrame, store: HistoryStore, progress: Progress | None = None
+def apply_snapshot(
+    snapshot: DataFrame, added: DataFrame, store: HistoryStore, progress: Progress | None = None
 ) -> HistoryChange:
-    """Mark departed stays, append unseen readings and quarantine the rows without a stay."""
+    """Mark the stays that a snapshot lacks, append what it adds, and quarantine keyless rows."""
     open_rows = conform(store.read_open())
-    added = history.new_readings(conform(store.read()), snapshot)
     change = store.update_open(
         changed=history.mark_discharged(with_stay(open_rows), snapshot),
-        added=added.withColumn("isDischarged", F.lit(False)),
+        added=added,
         quarantine=without_stay(open_rows.unionByName(snapshot, allowMissingColumns=True)),
         progress=progress,
     )

@@ -17,7 +17,7 @@ from wardflow.operators.distress import (
     project_features,
     with_distress_flags,
 )
-from wardflow.operators.joins import join_lookup, narrow_to
+from wardflow.operators.joins import join_lookup, rows_with_keys
 from wardflow.operators.patients import admitted, flatten, preferred_ids, with_note_values
 from wardflow.operators.vitals import DOCUMENT_STAY
 from wardflow.schemas import BED, LISTED_BED, leaves
@@ -36,13 +36,10 @@ def listed_beds(cohort: DataFrame) -> DataFrame:
 def cohort_patients(patients: DataFrame, cohort: DataFrame) -> DataFrame:
     """The document of each listed bed's present or last occupant, once.
 
-    Documents of unlisted beds are dropped in the scan. Occupants are chosen on narrow columns,
-    and their whole documents are then fetched by id.
+    Occupants are chosen on narrow columns, and only their whole documents leave the second scan.
     """
-    beds = listed_beds(cohort)
-    candidates = narrow_to(patients, beds, BED)
-    occupants = preferred_ids(candidates, BED).join(beds, list(BED), "left_semi")
-    return candidates.join(occupants.select("_id"), "_id", "left_semi")
+    occupants = preferred_ids(patients, BED).join(listed_beds(cohort), list(BED))
+    return rows_with_keys(patients, occupants.select("_id"), ["_id"])
 
 
 def with_list_columns(occupants: DataFrame, cohort: DataFrame) -> DataFrame:

@@ -107,11 +107,12 @@ def new_readings(history: DataFrame, snapshot: DataFrame) -> DataFrame:
     Only the stored rows of the snapshot's own stays are shuffled, a sliver of a long history.
     """
     snapshot = with_stay(snapshot)
-    return _additions(narrow_to(with_stay(history), snapshot, STAY), snapshot)
+    return _additions(narrow_to(with_stay(history), snapshot, STAY), snapshot, discharged=False)
 
 
-def _additions(history: DataFrame, readings: DataFrame) -> DataFrame:
-    return carry_flag(unseen_readings(readings, history), history)
+def _additions(history: DataFrame, readings: DataFrame, discharged: bool) -> DataFrame:
+    flagged = carry_flag(unseen_readings(readings, history), history)
+    return flagged.withColumn("isDischarged", F.lit(discharged))
 
 
 def merge_vitals(history: DataFrame, snapshot: DataFrame) -> DataFrame:
@@ -120,14 +121,14 @@ def merge_vitals(history: DataFrame, snapshot: DataFrame) -> DataFrame:
     Rows without a stay are left out. Merging the same snapshot again changes nothing.
     """
     history, snapshot = usable(history), conform(snapshot)
-    added = new_readings(history, snapshot).withColumn("isDischarged", F.lit(False))
+    added = new_readings(history, snapshot)
     return mark_discharged(history, snapshot).unionByName(added, allowMissingColumns=True)
 
 
 def missed_readings(history: DataFrame, patients: DataFrame) -> DataFrame:
     """The unstored readings of stays that have ended, as discharged history rows."""
     ended = join_lookup(extract_readings(patients), admitted_stays(patients), STAY, "left_anti")
-    return _additions(with_stay(history), with_stay(ended)).withColumn("isDischarged", F.lit(True))
+    return _additions(with_stay(history), with_stay(ended), discharged=True)
 
 
 def compact(history: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wardflow.functions.sql import aliased, columns, identifier
+from wardflow.functions.sql import columns, identifier
 
 # The most 64-bit words of a key filter: 16 MB of bits, selective up to tens of millions of keys.
 MAX_FILTER_WORDS = 2**21
@@ -43,18 +43,16 @@ def narrow_to(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFr
 
     This is a Bloom filter with three bits per key in one word. It has at most
     ``MAX_FILTER_WORDS`` rows whatever the size of ``wanted``, so it is safe to broadcast. More
-    keys only let more rows through, and the exact join that follows decides.
+    keys only let more rows through, and the exact join that follows decides. It is a semi join
+    because the optimizer would move that later join ahead of an inner one.
     """
-    key_hash = f"xxhash64({', '.join(map(identifier, keys))})"
-    bits = (f"shiftleft(1L, int(shiftright(_hash, {start}) & 63))" for start in (32, 40, 48))
-    place = aliased({"_word": f"pmod(_hash, {MAX_FILTER_WORDS})", "_bits": " | ".join(bits)})
-
-    def with_bits(frame: DataFrame) -> DataFrame:
-        return frame.selectExpr("*", f"{key_hash} AS _hash").selectExpr("*", *place)
-
-    words = with_bits(wanted).groupBy("_word").agg(*columns(_set="bit_or(_bits)"))
-    probed = with_bits(rows).join(F.broadcast(words), "_word")
-    return probed.where("(_bits & _set) = _bits").drop("_hash", "_word", "_bits", "_set")
+    key_hash = f"xxhash64({', '.join(map(identifier, keys))}) AS _hash"
+    word = f"pmod(_hash, {MAX_FILTER_WORDS})"
+    bits = " | ".join(f"shiftleft(1L, int(shiftright(_hash, {at}) & 63))" for at in (32, 40, 48))
+    words = wanted.selectExpr(key_hash).groupBy(*columns(_word=word))
+    key_filter = F.broadcast(words.agg(*columns(_set=f"bit_or({bits})")))
+    may_be_wanted = F.expr(f"{word} = _word AND (({bits}) & ~_set) = 0")
+    return rows.selectExpr("*", key_hash).join(key_filter, may_be_wanted, "left_semi").drop("_hash")
 
 
 def rows_with_keys(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:

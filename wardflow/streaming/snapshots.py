@@ -15,12 +15,13 @@ from pyspark.sql.types import StructType
 
 from wardflow.functions.sql import columns
 from wardflow.functions.values import hours_between
-from wardflow.jobs.vitals import merge_snapshot
-from wardflow.operators.history import unseen_readings, usable, with_stay
-from wardflow.operators.joins import narrow_to
+from wardflow.jobs.vitals import apply_snapshot
+from wardflow.operators.history import conform, new_readings, unseen_readings, usable, with_stay
+from wardflow.operators.joins import join_lookup, narrow_to
 from wardflow.operators.sequences import over
 from wardflow.operators.trends import TIME, dated
-from wardflow.schemas import INSTANT, INT, LONG, READING, STAY, TEXT, record
+from wardflow.schemas import HISTORY, INSTANT, INT, LONG, READING, STAY, TEXT, record
+from wardflow.session import materialize
 from wardflow.sources.history_store import HistoryChange, HistoryStore
 from wardflow.sources.stored import StoredTable
 from wardflow.streaming.snapshot_feed import Position, Run, SnapshotFeed
@@ -57,12 +58,12 @@ def merge_snapshots(
 
     ledger, changes = feed.catch_up(), {}
     waiting = feed.applicable([run for run in ledger if str(run.run_id) not in applied()])
-    for run in waiting:
-        if run.position < store.table.note.get("position", []):
-            logger.warning("run %d was listed after a later one had been applied", run.run_id)
-            continue
+    due = [run for run in waiting if run.position > store.table.note.get("position", [])]
+    if len(due) < len(waiting):
+        logger.warning("runs that were listed after a later one had been applied are skipped")
+    for run, added in _additions_by_run(feed, due, conform(store.read())):
         snapshot = feed.readings([run]).drop("run_id")
-        changes[run.run_id] = merge_snapshot(snapshot, store, partial(progress, run))
+        changes[run.run_id] = apply_snapshot(snapshot, added, store, partial(progress, run))
         logger.info("run %d added %d rows", run.run_id, changes[run.run_id].rows_added)
 
     first = next(iter(applied().values()), None)
@@ -71,6 +72,25 @@ def merge_snapshots(
     return changes
 
 
+def _additions_by_run(
+    feed: SnapshotFeed, runs: Sequence[Run], history: DataFrame
+) -> list[tuple[Run, DataFrame]]:
+    """What each of successive runs adds, from one look at the history however many there are.
+
+    A reading is added by the first run that holds it. Added rows inherit their stay's latest
+    flag and so leave it as it was, which is why one lookup serves all the runs.
+    """
+    if not runs:
+        return []
+    added = materialize(new_readings(history, feed.readings(runs)))
+    if len(runs) > 1:
+        numbered = added.join(_steps(feed, runs, []).select("run_id", "step"), "run_id")
+        first = numbered.groupBy(*READING).agg(*columns(step="min(step)"))
+        firsts = join_lookup(numbered, first, [*READING, "step"], "left_semi", nulls_match=True)
+        added = materialize(firsts)
+    return [(run, added.where(f"run_id = {run.run_id}").select(*HISTORY.names)) for run in runs]
+
+
 def _log_rows(
     ledger: Sequence[Run], applied: dict[str, dict[str, int]], waiting: Sequence[Run], total: int
 ) -> Iterator[tuple]:
