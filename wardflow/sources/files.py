@@ -43,3 +43,9 @@ class Location:
             stream.close()
         if self.exists() or not self._file_system.rename(draft, self._path):
             raise FileExistsError(self._path.toString())
+
+    def rename(self, name: str) -> None:
+        """Give a file another name in its folder. That name must not exist yet."""
+        target = self._path.getParent().suffix(f"/{name}")
+        if self._file_system.exists(target) or not self._file_system.rename(self._path, target):
+            raise FileExistsError(target.toString())
