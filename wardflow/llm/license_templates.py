@@ -1,0 +1,105 @@
+"""The licence wordings that a scan looks for by default."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+from dataclasses import dataclass
+
+
+@dataclass(frozen=True)
+class Template:
+    """A wording that earns ``label`` if most of it, and every key phrase, stands in a text."""
+
+    label: str
+    text: str
+    key_phrases: Sequence[str]
+
+
+# Licence names that count wherever their words stand consecutively, with their labels.
+LICENSE_NAMES = {
+    "gnu general public license": "gpl",
+    "apache license": "apache",
+    "cc by": "cc-by",
+    "mit license": "mit",
+}
+
+# The standard notices and opening sentences of common licences.
+TEMPLATES = (
+    Template(
+        "agpl",
+        "you can redistribute it and/or modify it under the terms of the GNU Affero General "
+        "Public License as published by the Free Software Foundation",
+        ["affero general public license"],
+    ),
+    Template("all-rights-reserved", "All rights reserved", ["all rights reserved"]),
+    Template("apache-2.0", "Licensed under the Apache License, Version 2.0", ["apache", "2.0"]),
+    Template(
+        "bsd",
+        "Redistribution and use in source and binary forms, with or without modification, are "
+        "permitted provided that the following conditions are met",
+        ["source and binary forms", "are permitted"],
+    ),
+    Template(
+        "cc-by",
+        "licensed under a Creative Commons Attribution 4.0 International License",
+        ["creative commons attribution"],
+    ),
+    Template("cc-by-nc", "CC BY-NC", ["cc by nc"]),
+    Template(
+        "cc-by-nc", "Creative Commons Attribution-NonCommercial", ["attribution noncommercial"]
+    ),
+    Template("cc-by-nd", "CC BY-ND", ["cc by nd"]),
+    Template(
+        "cc-by-nd", "Creative Commons Attribution-NoDerivatives", ["attribution noderivatives"]
+    ),
+    Template("cc-by-sa", "CC BY-SA", ["cc by sa"]),
+    Template("cc-by-sa", "Creative Commons Attribution-ShareAlike", ["attribution sharealike"]),
+    Template("cc0", "CC0 1.0 Universal Public Domain Dedication", ["cc0"]),
+    Template(
+        "gpl",
+        "you can redistribute it and/or modify it under the terms of the GNU General Public "
+        "License as published by the Free Software Foundation",
+        ["gnu general public"],
+    ),
+    Template("gpl-2.0", "GNU General Public License, version 2", ["gnu general", "version 2"]),
+    Template(
+        "gpl-2.0",
+        "GNU General Public License as published by the Free Software Foundation; either version 2",
+        ["gnu general", "version 2"],
+    ),
+    Template("gpl-3.0", "GNU General Public License, version 3", ["gnu general", "version 3"]),
+    Template(
+        "gpl-3.0",
+        "GNU General Public License as published by the Free Software Foundation, either version 3",
+        ["gnu general", "version 3"],
+    ),
+    Template(
+        "isc",
+        "Permission to use, copy, modify, and/or distribute this software for any purpose with "
+        "or without fee is hereby granted",
+        ["with or without fee", "hereby granted"],
+    ),
+    Template(
+        "lgpl",
+        "you can redistribute it and/or modify it under the terms of the GNU Lesser General "
+        "Public License as published by the Free Software Foundation",
+        ["lesser general public"],
+    ),
+    Template(
+        "mit",
+        "Permission is hereby granted, free of charge, to any person obtaining a copy of this "
+        "software and associated documentation files (the Software), to deal in the Software "
+        "without restriction",
+        ["free of charge", "without restriction"],
+    ),
+    Template(
+        "mpl-2.0",
+        "subject to the terms of the Mozilla Public License, v. 2.0",
+        ["mozilla public", "2.0"],
+    ),
+    Template(
+        "unlicense",
+        "This is free and unencumbered software released into the public domain",
+        ["unencumbered", "public domain"],
+    ),
+)

@@ -1,0 +1,120 @@
+"""Ready-made corpus queries over a folder of tables, each a Parquet file or folder."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from wardflow.llm.bpe import decode_tokens, encode_texts
+from wardflow.llm.embedding_dedup import near_duplicate_vectors
+from wardflow.llm.frames import stored
+from wardflow.llm.language_id import identify_languages, train_language_model
+from wardflow.llm.licenses import scan_licenses
+from wardflow.llm.minhash import near_duplicate_texts
+from wardflow.llm.packing import cut_pieces, pack_pieces
+from wardflow.llm.quality import judge_quality
+from wardflow.llm.substring_dedup import remove_repeated_passages
+from wardflow.llm.top_k import top_inner_products
+from wardflow.llm.warc import read_archives
+from wardflow.llm.warc_writer import PAGE_ID_HEADER, write_archives
+from wardflow.operators.joins import join_lookup
+from wardflow.plans.tables import path
+from wardflow.session import work_folder
+from wardflow.sources.readers import spread
+
+
+def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
+    return spark.read.parquet(path(data_dir, table))
+
+
+def trusted_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The documents that are labelled as good and not as toxic."""
+    labels = read_table(spark, data_dir, "labels")
+    return labels.where("quality = 1 AND toxic IS DISTINCT FROM 1").select("doc_id")
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's predicted language, from a model that never saw a quarter of them."""
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 4 == 2
+    docs = read_table(spark, data_dir, "documents").withColumn("held_out", held_out)
+    model = train_language_model(docs.where("NOT held_out"))
+    texts = spread(docs.select("doc_id", "held_out", "text"))
+    return identify_languages(texts, model).drop("text")
+
+
+def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Archive the pages, read the archives back and resolve each revisit to its response."""
+    folder = work_folder(spark, "archives")
+    write_archives(read_table(spark, data_dir, "pages"), folder)
+    page_id = f"bigint(headers['{PAGE_ID_HEADER.lower()}'])"
+    records = stored(
+        read_archives(spark, folder).selectExpr(
+            f"IF(error IS NULL, {page_id}, raise_error(path || ': ' || error)) AS page_id",
+            "bigint(octet_length(payload)) AS payload_bytes",
+            "payload_digest",
+            "record_type",
+            "coalesce(refers_to, record_id) AS content",
+        )
+    )
+    responses = records.where("record_type = 'response'").selectExpr(
+        "content", "page_id AS response_page", "payload_bytes", "payload_digest"
+    )
+    resolved = join_lookup(records.drop("payload_bytes", "payload_digest"), responses, ["content"])
+    return resolved.selectExpr(
+        "page_id",
+        "payload_bytes",
+        "payload_digest",
+        "record_type",
+        "IF(record_type = 'revisit', response_page, NULL) AS refers_to",
+    )
+
+
+def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The licences that each document names or quotes."""
+    return scan_licenses(read_table(spark, data_dir, "documents"))
+
+
+def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's token count, with digests of its ids and of the text they decode to."""
+    encoded = encode_texts(spread(read_table(spark, data_dir, "documents")))
+    return decode_tokens(encoded).selectExpr(
+        "doc_id",
+        "octet_length(token_ids) DIV 4 AS n_tokens",
+        "sha2(token_ids, 256) AS ids_sha256",
+        "sha2(text, 256) AS decoded_sha256",
+    )
+
+
+def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The groups of documents that share four fifths of their word pairs."""
+    return near_duplicate_texts(spread(read_table(spark, data_dir, "documents")), shingle_words=2)
+
+
+def near_duplicate_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The groups of embeddings that are linked by a cosine of 0.9 or more."""
+    return near_duplicate_vectors(read_table(spark, data_dir, "embeddings"))
+
+
+def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each piece of each document lies in sequences of 2,048 tokens."""
+    pieces = cut_pieces(spread(read_table(spark, data_dir, "documents")))
+    return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("token_ids")).drop("token_ids"))
+
+
+def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every embedding whose id is divisible by 50, the five with the highest inner product."""
+    embeddings = read_table(spark, data_dir, "embeddings")
+    return top_inner_products(embeddings.where("vec_id % 50 = 0"), embeddings)
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words of each document lie in a repeated run of 35, and a digest of the rest."""
+    cleaned = remove_repeated_passages(read_table(spark, data_dir, "documents"), window=35)
+    spaced = F.regexp_replace("kept_text", r"[\x20\x09-\x0D]{2,}|[\x09-\x0D]", " ")
+    digest = F.sha2(F.coalesce(F.trim(spaced), F.lit("")), 256)
+    return cleaned.select("doc_id", "n_words", "n_removed", digest.alias("kept_sha256"))
+
+
+def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's perplexity under a model of the trusted ones, and whether to keep it."""
+    return judge_quality(read_table(spark, data_dir, "documents"), trusted_ids(spark, data_dir))

@@ -1,0 +1,50 @@
+"""DuckDB SQL that states, by brute force, the results of the corpus queries that it can."""
+
+NEAREST_EMBEDDINGS = """
+WITH points AS (
+    SELECT vec_id, [floor(256 * x::DOUBLE) FOR x IN embedding] AS point
+    FROM embeddings
+    WHERE len([x FOR x IN embedding IF isfinite(x)]) = len(embedding)
+), scored AS (
+    SELECT q.vec_id AS query_id, c.vec_id, list_dot_product(q.point, c.point)::BIGINT AS score
+    FROM points AS q JOIN points AS c ON q.vec_id != c.vec_id
+    WHERE q.vec_id % 50 = 0
+)
+SELECT
+    query_id,
+    row_number() OVER (PARTITION BY query_id ORDER BY score DESC, vec_id)::INTEGER AS rank,
+    vec_id,
+    score
+FROM scored
+QUALIFY rank <= 5
+"""
+
+REPEATED_PASSAGES = r"""
+WITH texts AS (
+    SELECT doc_id, regexp_extract_all(coalesce(text, ''), '[^\x20\x09-\x0D]+') AS words
+    FROM documents
+), places AS (
+    SELECT doc_id, len(words) AS n, unnest(words) AS word, unnest(range(len(words))) AS place
+    FROM texts
+), windows AS (
+    SELECT *, string_agg(word, ' ') OVER (
+        PARTITION BY doc_id ORDER BY place ROWS BETWEEN CURRENT ROW AND 34 FOLLOWING
+    ) AS passage
+    FROM places
+), counted AS (
+    SELECT *, place + 35 <= n AND count(*) OVER (PARTITION BY passage) > 1 AS repeats
+    FROM windows
+), judged AS (
+    SELECT doc_id, place, word, bool_or(repeats) OVER (
+        PARTITION BY doc_id ORDER BY place ROWS 34 PRECEDING
+    ) AS removed
+    FROM counted
+)
+SELECT
+    doc_id,
+    count(word) AS n_words,
+    count(word) FILTER (removed) AS n_removed,
+    sha256(coalesce(string_agg(word, ' ' ORDER BY place) FILTER (NOT removed), '')) AS kept_sha256
+FROM texts LEFT JOIN judged USING (doc_id)
+GROUP BY doc_id
+"""

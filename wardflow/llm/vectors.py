@@ -1,0 +1,13 @@
+"""What the vector operators accept."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+# True unless the embedding is null or has a null, infinite or NaN component.
+IS_FINITE = "coalesce(forall(embedding, x -> abs(x) < double('inf')), false)"
+
+
+def vectors_of(vectors: DataFrame) -> DataFrame:
+    """``vec_id`` and ``embedding`` of the rows that have an id."""
+    return vectors.selectExpr("bigint(vec_id) AS vec_id", "embedding").where("vec_id IS NOT NULL")

@@ -1,0 +1,94 @@
+"""The tokens of the language model: frequent words, and shapes for all the others.
+
+A single token for unknown words would make gibberish look likely. A rare word is instead known by
+its length and the kinds of its first and last two bytes, so that ``WORD!!`` and ``word###`` stay
+as unusual as they are in the training text. A word that repeats the two before it is ``REPEAT``,
+which is never counted in training: a stutter, however predictable, costs as much as unseen text.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+from dataclasses import dataclass
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from wardflow.llm import arrays
+from wardflow.llm.words import Words
+
+TOKEN_BITS = 16
+BEGIN, END, REPEAT = range(3)
+
+# Kinds of byte; lower-case letters and everything beyond ASCII are kind 0.
+_KINDS = (b"ABCDEFGHIJKLMNOPQRSTUVWXYZ", b"0123456789", b".", b",;:", b"!?", b"\"'()-")
+_SYMBOL = len(_KINDS) + 1
+_KIND_OF_BYTE = np.array(
+    [
+        next((kind for kind, members in enumerate(_KINDS, 1) if byte in members), None)
+        or (0 if byte > 127 or chr(byte).islower() else _SYMBOL)
+        for byte in range(256)
+    ],
+    np.uint16,
+)
+_LENGTH_STEPS = (3, 25)
+_FIRST_SHAPE = REPEAT + 1
+_FIRST_WORD = _FIRST_SHAPE + (len(_LENGTH_STEPS) + 1) * (_SYMBOL + 1) ** 3
+
+
+@dataclass(frozen=True)
+class Vocabulary:
+    """The hashes of the words that have a token of their own."""
+
+    words: np.ndarray
+
+    def __len__(self) -> int:
+        return _FIRST_WORD + len(self.words)
+
+    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """All tokens, and each text's offsets in them. A text with any word ends in ``END``."""
+        words = Words(texts)
+        hashes = words.hashes()
+        known = pc.index_in(hashes, pa.array(self.words)).fill_null(-1).to_numpy()
+        tokens = (_FIRST_WORD + known).astype(np.uint16)
+        rare = np.flatnonzero(known < 0)
+        tokens[rare] = _FIRST_SHAPE + _shapes(words.data, words.starts[rare], words.ends[rare])
+        repeats = np.zeros(len(words) + 1, bool)
+        repeats[1:-1] = hashes[1:] == hashes[:-1]
+        repeats[words.offsets] = False
+        tokens[1:][repeats[1:-1] & repeats[:-2]] = REPEAT
+        tokens = np.insert(tokens, words.offsets[1:][words.counts > 0], END)
+        return tokens, arrays.offsets_of(words.counts + (words.counts > 0))
+
+
+def _shapes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    shapes = np.searchsorted(_LENGTH_STEPS, ends - starts, "right")
+    for place in (starts, np.maximum(ends - 2, starts), ends - 1):
+        shapes = shapes * (_SYMBOL + 1) + _KIND_OF_BYTE[data[place]]
+    return shapes
+
+
+def learn_vocabulary(texts: DataFrame, size: int) -> tuple[Vocabulary, int]:
+    """The ``size`` most frequent words of all texts, and the number of words in them.
+
+    Words seen fewer than three times are left to their shapes, so that shapes are learned too.
+    """
+    if not 0 <= size <= (1 << TOKEN_BITS) - _FIRST_WORD:
+        raise ValueError(f"a vocabulary has at most {(1 << TOKEN_BITS) - _FIRST_WORD} words")
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in arrays.slices(batches, limit=8 * arrays.SLICE_BYTES):
+            hashes = [Words(part["text"]).hashes() for part in arrays.slices([batch])]
+            words, times = np.unique(np.concatenate(hashes).view(np.int64), return_counts=True)
+            yield pa.record_batch({"word": words, "times": times})
+            yield pa.record_batch({"word": pa.nulls(1, pa.int64()), "times": [times.sum()]})
+
+    counts = texts.select("text").mapInArrow(count, "word long, times long")
+    totals = counts.groupBy("word").agg(F.sum("times").alias("times"))
+    frequent = dict(totals.orderBy(F.desc("times"), "word").take(size + 1))
+    all_words = frequent.pop(None, 0)
+    words = np.array([word for word, times in frequent.items() if times >= 3], np.int64)
+    return Vocabulary(words.view(np.uint64)), all_words

@@ -1,0 +1,136 @@
+"""Archiving web pages as ``.warc.zst`` files, with each distinct payload stored once."""
+
+from __future__ import annotations
+
+import struct
+import uuid
+from collections.abc import Iterator
+from datetime import UTC, datetime
+from urllib.parse import quote
+
+import pyarrow as pa
+import zstandard
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from wardflow.llm import arrays
+from wardflow.llm.frames import stored
+from wardflow.llm.warc import DICTIONARY_MAGIC, SKIPPABLE_MAGICS, SUFFIX, payload_digest
+from wardflow.operators.joins import join_lookup
+from wardflow.sources.files import Location
+
+# The profile that ISO 28500 names for a revisit whose payload equals an earlier record's.
+REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
+PAGE_ID_HEADER = "WARC-Page-ID"
+
+DICTIONARY_BYTES = 1 << 16
+# The dictionary is trained on this many pages, and on this many bytes of each.
+SAMPLE_PAGES = 512
+SAMPLE_BYTES = 1 << 13
+
+_EMPTY_FRAME = SKIPPABLE_MAGICS[0] + bytes(4)
+
+
+def write_archives(
+    pages: DataFrame,
+    location: str,
+    min_revisit_bytes: int = 0,
+    archive_bytes: int = 16 << 20,
+    fetched_at: datetime | None = None,
+) -> None:
+    """Write one record for each row of ``page_id``, ``url`` and ``html`` to a new folder.
+
+    The payload is the whole html in UTF-8; null is empty. Among equal payloads of at least
+    ``min_revisit_bytes`` the page with the largest id is the response and the others revisit it.
+    A repeated row is written twice. A page without an id is always a response, one without a url
+    gets ``about:blank``, and other columns are ignored. An empty table gives no records.
+
+    Files are about ``archive_bytes`` long. They go through Spark's text writer, whose commit
+    protocol discards the output of lost tasks; its line separator is an empty skippable frame.
+    """
+    spark = pages.sparkSession
+    pages = pages.selectExpr(
+        "bigint(page_id) AS page_id",
+        "string(url) AS url",
+        "binary(coalesce(string(html), '')) AS payload",
+    )
+    date = (fetched_at or datetime.now(UTC)).astimezone(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
+    dictionary = _train_dictionary(pages, date)
+
+    def archive(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        compressor = zstandard.ZstdCompressor(
+            dict_data=zstandard.ZstdCompressionDict(dictionary), write_checksum=True
+        )
+        head = DICTIONARY_MAGIC + struct.pack("<I", len(dictionary)) + dictionary
+        frames = bytearray()
+        for batch in arrays.slices(batches, "payload"):
+            for page in batch.to_pylist():
+                frames += compressor.compress(_record(date, **page))
+                if len(frames) >= archive_bytes:
+                    yield pa.record_batch({"value": [head + frames]})
+                    frames.clear()
+        if frames:
+            yield pa.record_batch({"value": [head + frames]})
+
+    records = pages.join(_revisits(pages, min_revisit_bytes), _is_revisit(), "left")
+    files = records.select(*pages.columns, "original").mapInArrow(archive, "value binary")
+    writer = files.selectExpr("string(value)").write.option("maxRecordsPerFile", 1)
+    writer.text(location, compression="none", lineSep=_EMPTY_FRAME.decode())
+    for name in Location(spark, location).names():
+        if name.endswith(".txt"):
+            Location(spark, f"{location}/{name}").rename(name.removesuffix(".txt") + SUFFIX)
+
+
+def _revisits(pages: DataFrame, min_bytes: int) -> DataFrame:
+    """The pages whose payload a page with a larger id also has. Only digests are grouped."""
+    eligible = pages.where(F.octet_length("payload") >= min_bytes)
+    digests = stored(eligible.selectExpr("page_id AS copy", "unhex(sha2(payload, 256)) AS digest"))
+    repeated = digests.groupBy("digest").agg(F.max("copy").alias("original"))
+    return join_lookup(digests, repeated, ["digest"], "inner").where("copy < original").distinct()
+
+
+def _is_revisit():
+    return F.expr("page_id = copy AND unhex(sha2(payload, 256)) = digest")
+
+
+def _train_dictionary(pages: DataFrame, date: str) -> bytes:
+    """A dictionary for records like these; too few pages to train on get a record's skeleton."""
+    share = min(1.0, SAMPLE_PAGES / max(pages.count(), 1))
+    beginnings = pages.withColumn("payload", F.substring("payload", 1, SAMPLE_BYTES))
+    sample = beginnings.sample(fraction=share, seed=0).orderBy("page_id").take(SAMPLE_PAGES)
+    records = [_record(date, page_id, url, bytes(payload)) for page_id, url, payload in sample]
+    try:
+        return zstandard.train_dictionary(DICTIONARY_BYTES, records, k=1024, d=8).as_bytes()
+    except zstandard.ZstdError:
+        return _record(date, 0, None, b"")
+
+
+def _record(
+    date: str, page_id: int | None, url: str | None, payload: bytes, original: int | None = None
+) -> bytes:
+    digest = payload_digest(payload)
+    http = {"Content-Type": "text/html; charset=utf-8", "Content-Length": len(payload)}
+    block = _head("HTTP/1.1 200 OK", http) + (payload if original is None else b"")
+    headers = {
+        "WARC-Type": "response" if original is None else "revisit",
+        "WARC-Record-ID": _record_id(url if page_id is None else page_id, digest),
+        "WARC-Date": date,
+        "WARC-Target-URI": quote(url or "about:blank", safe="%:/?#[]@!$&'()*+,;="),
+        PAGE_ID_HEADER: page_id,
+        "WARC-Payload-Digest": f"sha1:{digest}",
+        "Content-Type": "application/http; msgtype=response",
+        "Content-Length": len(block),
+    }
+    if original is not None:
+        headers |= {"WARC-Profile": REVISIT_PROFILE, "WARC-Refers-To": _record_id(original, digest)}
+    return _head("WARC/1.1", headers) + block + b"\r\n\r\n"
+
+
+def _head(first_line: str, headers: dict) -> bytes:
+    lines = "".join(f"{name}: {value}\r\n" for name, value in headers.items() if value is not None)
+    return f"{first_line}\r\n{lines}\r\n".encode()
+
+
+def _record_id(page: int | str | None, digest: str) -> str:
+    """Derived from the page, so that a revisit can name it and a retried task repeats it."""
+    return f"<{uuid.uuid5(uuid.NAMESPACE_URL, f'page:{page!r}:{digest}').urn}>"
