@@ -92,24 +92,21 @@ def _clip_in_passes(counts: DataFrame) -> DataFrame:
     """Narrow each series' range of accepted values until a pass discards nothing anywhere."""
 
     def statistics(values: DataFrame) -> DataFrame:
-        """Sums are taken around the previous ``baseline``, which keeps the variance accurate."""
-        drift = "sum(copies * (value - baseline)) / sum(copies)"
-        squares = "sum(copies * pow(value - baseline, 2)) / sum(copies)"
-        deviation = f"sqrt(greatest({squares} - pow({drift}, 2), 0))"
-        return materialize(
-            values.groupBy(*_SERIES).agg(
-                *columns(
-                    total="coalesce(max(total), sum(copies))",
-                    kept="sum(copies)",
-                    baseline="sum(copies * value) / sum(copies)",
-                    low="min(value)",
-                    high="max(value)",
-                    reach=_REACH.format(deviation=deviation),
-                )
-            )
+        """The mean first and the deviations from it second, so that nothing large cancels."""
+        means = values.groupBy(*_SERIES).agg(*columns(mean="sum(copies * value) / sum(copies)"))
+        deviation = "sqrt(sum(copies * pow(value - mean, 2)) / sum(copies))"
+        summaries = columns(
+            total="coalesce(max(total), sum(copies))",
+            kept="sum(copies)",
+            baseline="max(mean)",
+            low="min(value)",
+            high="max(value)",
+            reach=_REACH.format(deviation=deviation),
         )
+        centred = join_lookup(values, means, _SERIES, "inner")
+        return materialize(centred.groupBy(*_SERIES).agg(*summaries))
 
-    state = statistics(counts.selectExpr("*", "0D AS baseline", "bigint(NULL) AS total"))
+    state = statistics(counts.selectExpr("*", "bigint(NULL) AS total"))
     while not state.where("greatest(baseline - low, high - baseline) > reach").isEmpty():
         accepted = "value BETWEEN low AND high AND abs(value - baseline) <= reach"
         state = statistics(join_lookup(counts, state, _SERIES, "inner").where(accepted))

@@ -53,6 +53,25 @@ def by_key_size(
     return ordinary.unionByName(compute(rows.where(is_large), SlicedWindows(keys)))
 
 
+def _own_and_carried(rows: DataFrame, time: str, span: timedelta) -> DataFrame:
+    return rows.selectExpr("*", "explode(array(0, 1)) AS _carried").selectExpr(
+        "*",
+        f"{period_number(time, span)} + _carried AS _period",
+        f"{period_offset(time, span)} AS _offset",
+    )
+
+
+def _own_plus_carried(earlier: str, later: str, column: str) -> str:
+    return f"""coalesce(sum(IF(_carried = 0, {column}, NULL)) {earlier}, 0)
+        + coalesce(sum(IF(_carried = 1, {column}, NULL)) {later}, 0)"""
+
+
+def _sums_within(copies: DataFrame, group: Sequence[str], sums: Mapping[str, str]) -> DataFrame:
+    windows = over(group, "_offset"), over(group, "_offset DESC", _BEFORE)
+    totals = {name: _own_plus_carried(*windows, column) for name, column in sums.items()}
+    return copies.selectExpr("*", *aliased(totals)).where("_carried = 0")
+
+
 @dataclass(frozen=True)
 class Windows:
     """Windows over whole keys, for keys whose size has been checked. Null keys form a group."""
@@ -74,11 +93,15 @@ class Windows:
     def with_trailing_sums(
         self, rows: DataFrame, time: str, span: timedelta, sums: Mapping[str, str]
     ) -> DataFrame:
-        """Add, under each name of ``sums``, a column's total per key over (t - span, t]."""
-        frame = f"RANGE BETWEEN {micros(span) - 1}L PRECEDING AND CURRENT ROW"
-        window = over(self.keys, f"unix_micros({time})", frame)
-        totals = (f"coalesce(sum({column}) {window}, 0) AS {name}" for name, column in sums.items())
-        return rows.selectExpr("*", *totals)
+        """Add, under each name of ``sums``, a column's total per key over (t - span, t].
+
+        With periods of ``span``, a window is the end of one period plus the start of the next.
+        Each row is also carried into the next period. A row's window is then the period's own
+        rows up to its offset plus the carried ones after it. Both are running sums: the work is
+        linear, and nothing is subtracted, so one absurd value cannot spoil later totals.
+        """
+        summed = _sums_within(_own_and_carried(rows, time, span), [*self.keys, "_period"], sums)
+        return summed.select(*rows.columns, *sums)
 
     def with_running_total(
         self, rows: DataFrame, order: Sequence[str], weight: str = "1L"
@@ -127,36 +150,19 @@ class SlicedWindows(Windows):
     def with_trailing_sums(
         self, rows: DataFrame, time: str, span: timedelta, sums: Mapping[str, str]
     ) -> DataFrame:
-        """With periods of ``span``, a window is the end of one period plus the start of the next.
-
-        Each row is also carried into the next period. A row's window is then the period's own
-        rows up to its offset plus the carried ones after it. Both are running sums: the work is
-        linear, and nothing is subtracted, so one absurd value cannot spoil later totals.
-        """
-
-        def own_plus_carried(earlier: str, later: str, column: str) -> str:
-            return f"""coalesce(sum(IF(_carried = 0, {column}, NULL)) {earlier}, 0)
-                + coalesce(sum(IF(_carried = 1, {column}, NULL)) {later}, 0)"""
-
-        copies = rows.selectExpr("*", "explode(array(0, 1)) AS _carried").selectExpr(
-            "*",
-            f"{period_number(time, span)} + _carried AS _period",
-            f"{period_offset(time, span)} AS _offset",
-        )
-        sliced = self.cut(copies, ["_period", "_offset"])
+        """The running sums within a slice are raised by the totals of the period's others."""
+        sliced = self.cut(_own_and_carried(rows, time, span), ["_period", "_offset"])
         period, in_slice = [*self.keys, "_period"], [*self.keys, "_period", "_slice"]
 
         weights = {column: f"sum({column})" for column in sums.values()}
         others = over(period, "_slice", _BEFORE), over(period, "_slice DESC", _BEFORE)
-        outside = {name: own_plus_carried(*others, column) for name, column in sums.items()}
+        outside = {name: _own_plus_carried(*others, column) for name, column in sums.items()}
         elsewhere = (
             sliced.groupBy(*in_slice, "_carried")
             .agg(*columns(**weights))
             .selectExpr(*in_slice, "_carried", f"{named_struct(outside)} AS _elsewhere")
         )
-        within = over(in_slice, "_offset"), over(in_slice, "_offset DESC", _BEFORE)
-        inside = {name: own_plus_carried(*within, column) for name, column in sums.items()}
-        summed = sliced.selectExpr("*", *aliased(inside)).where("_carried = 0")
+        summed = _sums_within(sliced, in_slice, sums)
         joined = join_lookup(summed, elsewhere, [*in_slice, "_carried"], "inner", nulls_match=True)
         totals = {name: F.expr(f"{name} + _elsewhere.{name}") for name in sums}
         return joined.withColumns(totals).select(*rows.columns, *sums)
