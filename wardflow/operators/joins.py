@@ -46,13 +46,22 @@ def narrow_to(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFr
     keys only let more rows through, and the exact join that follows decides. It is a semi join
     because the optimizer would move that later join ahead of an inner one.
     """
+    return _filter_by_keys(rows, wanted, keys, "left_semi")
+
+
+def untouched_by(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Exactly the ``rows`` that :func:`narrow_to` drops, which can bypass the join."""
+    return _filter_by_keys(rows, wanted, keys, "left_anti")
+
+
+def _filter_by_keys(rows: DataFrame, wanted: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
     key_hash = f"xxhash64({', '.join(map(identifier, keys))}) AS _hash"
     word = f"pmod(_hash, {MAX_FILTER_WORDS})"
     bits = " | ".join(f"shiftleft(1L, int(shiftright(_hash, {at}) & 63))" for at in (32, 40, 48))
     words = wanted.selectExpr(key_hash).groupBy(*columns(_word=word))
     key_filter = F.broadcast(words.agg(*columns(_set=f"bit_or({bits})")))
     may_be_wanted = F.expr(f"{word} = _word AND (({bits}) & ~_set) = 0")
-    return rows.selectExpr("*", key_hash).join(key_filter, may_be_wanted, "left_semi").drop("_hash")
+    return rows.selectExpr("*", key_hash).join(key_filter, may_be_wanted, how).drop("_hash")
 
 
 def rows_with_keys(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -4,22 +4,31 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 
 from wardflow.functions.sql import columns
+from wardflow.sources.files import ScratchFolder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+# Lets a JSON object repeat a key, which then keeps its last value.
+REPEATED_KEYS_SETTING = "spark.sql.variant.allowDuplicateKeys"
+
 SESSION_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    REPEATED_KEYS_SETTING: "true",
 }
 
+_scratch: ContextVar[str | None] = ContextVar("scratch", default=None)
+
 
 def build_session(
     app_name: str = "wardflow", settings: Mapping[str, str] | None = None
@@ -47,7 +56,20 @@ def shared_folder(spark: SparkSession) -> str:
 
 def work_folder(spark: SparkSession, purpose: str) -> str:
     """A new path under the shared folder."""
-    return f"{shared_folder(spark)}/wardflow/{purpose}-{uuid.uuid4().hex}"
+    parent = _scratch.get() or f"{shared_folder(spark)}/wardflow"
+    return f"{parent}/{purpose}-{uuid.uuid4().hex}"
+
+
+@contextmanager
+def scratch_space(spark: SparkSession) -> Iterator[None]:
+    """Remove, when the block ends, the intermediate tables that were written within it."""
+    folder = ScratchFolder(spark, f"{shared_folder(spark)}/wardflow")
+    outer = _scratch.set(folder.uri)
+    try:
+        yield
+    finally:
+        _scratch.reset(outer)
+        folder.remove()
 
 
 def materialize(frame: DataFrame) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Small metadata operations on any Hadoop file system. Nothing here deletes or overwrites."""
+"""Small metadata operations on any Hadoop file system. Nothing here overwrites."""
 
 from __future__ import annotations
 
@@ -49,3 +49,14 @@ class Location:
         target = self._path.getParent().suffix(f"/{name}")
         if self._file_system.exists(target) or not self._file_system.rename(self._path, target):
             raise FileExistsError(target.toString())
+
+
+class ScratchFolder(Location):
+    """A new, uniquely named folder. It is the only kind of location that can be removed."""
+
+    def __init__(self, spark: SparkSession, parent: str):
+        self.uri = f"{parent}/scratch-{uuid.uuid4().hex}"
+        super().__init__(spark, self.uri)
+
+    def remove(self) -> None:
+        self._file_system.delete(self._path, True)

@@ -12,15 +12,29 @@ import json
 import uuid
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import asdict, dataclass, field
+from datetime import timedelta
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from wardflow.functions.values import period_number
 from wardflow.session import counted
 from wardflow.sources.files import Location
 from wardflow.sources.formats import csv_ready, read_back, write_table
 
+PART = "stored_part"
+
+
+def month_part(time: str) -> str:
+    """The part for a time. Parts last 30 days, and their numbers repeat after 21 years."""
+    return f"coalesce(string(pmod({period_number(time, timedelta(days=30))}, 256)), 'undated')"
+
+
+def part_of(folder: str) -> str:
+    """The part that a folder holds; empty if its table was written without parts."""
+    return folder.partition(f"/{PART}=")[2]
+
 
 @dataclass(frozen=True)
 class Version:
@@ -31,12 +45,14 @@ class Version:
     schema: dict[str, Any] | None = None
     folders: dict[str, int] = field(default_factory=dict)
     note: dict[str, Any] = field(default_factory=dict)
+    parent: int = 0
 
 
 class StoredTable:
     """A table at a location, as of the version that was newest when it was opened or written.
 
-    ``file_format`` applies to a new table; an existing one keeps its own.
+    ``file_format`` applies to a new table; an existing one keeps its own. Setting ``version`` to
+    an earlier one makes the next write continue from there.
     """
 
     def __init__(self, spark: SparkSession, location: str, file_format: str = "parquet"):
@@ -44,7 +60,8 @@ class StoredTable:
             raise ValueError("a stored table needs a location")
         self.spark = spark
         self.location = str(location).rstrip("/")
-        self.version = self._newest_version()
+        self._newest = self._newest_number()
+        self.version = self.version_at(self._newest)
         self.file_format = self.version.file_format or file_format
 
     @property
@@ -87,32 +104,52 @@ class StoredTable:
         self, rows: DataFrame, partition_by: Sequence[str] = (), under: str = ""
     ) -> tuple[str, int]:
         """Write rows to a new folder that no reader sees yet; return its name and their number."""
-        folder = f"{under}v{self.version.number + 1:08d}-{uuid.uuid4().hex[:8]}"
+        folder = f"{under}v{self._newest + 1:08d}-{uuid.uuid4().hex[:8]}"
         rows, counts = counted(rows, written="true")
         write_table(rows, f"{self.location}/{folder}", self.file_format, partition_by)
         return folder, counts.get["written"]
 
+    def stage_parts(self, rows: DataFrame) -> dict[str, int]:
+        """Like :meth:`stage`, with a folder for each of the few texts in the column ``PART``."""
+        folder, _ = self.stage(rows, [PART])
+        source = read_back(self.spark, self.file_format).schema(self._stored_schema(rows))
+        sizes = source.load(f"{self.location}/{folder}").groupBy(PART).count().collect()
+        return {f"{folder}/{PART}={name}": size for name, size in sorted(sizes)}
+
     def publish(self, folders: Mapping[str, int], like: DataFrame, **note: Any) -> None:
         """Make staged folders, with the columns of ``like``, the next version.
 
         ``note`` updates the version's note in the same step, so a job can record how far it got.
         """
-        schema = (csv_ready(like) if self.file_format == "csv" else like).schema
         version = Version(
-            number=self.version.number + 1,
+            number=self._newest + 1,
             file_format=self.file_format,
-            schema=schema.toNullable().jsonValue(),
+            schema=self._stored_schema(like).jsonValue(),
             folders={name: rows for name, rows in folders.items() if rows},
             note={**self.note, **note},
+            parent=self.version.number,
         )
         self._versions(f"{version.number:08d}.json").create(json.dumps(asdict(version)))
-        self.version = version
+        self.version, self._newest = version, version.number
 
-    def _newest_version(self) -> Version:
-        if Location(self.spark, self.location).is_file():
+    def version_at(self, number: int) -> Version:
+        if not number:
             return Version()
+        return Version(**json.loads(self._versions(f"{number:08d}.json").read_text()))
+
+    def notes(self, fields: str) -> DataFrame:
+        """The ``number`` of every version, with the declared ``fields`` of its ``note``."""
+        files = [f"{self.location}/_versions/*.json"] if self._newest else []
+        return self.spark.read.schema(f"number long, note struct<{fields}>").json(files)
+
+    def _stored_schema(self, rows: DataFrame) -> StructType:
+        return (csv_ready(rows) if self.file_format == "csv" else rows).schema.toNullable()
+
+    def _newest_number(self) -> int:
+        if Location(self.spark, self.location).is_file():
+            return 0
         names = [name for name in self._versions().names() if name.endswith(".json")]
-        return Version(**json.loads(self._versions(names[-1]).read_text())) if names else Version()
+        return int(names[-1].removesuffix(".json")) if names else 0
 
     def _versions(self, name: str = "") -> Location:
         return Location(self.spark, f"{self.location}/_versions/{name}")
