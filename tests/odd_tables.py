@@ -60,6 +60,8 @@ KEYWORD_RULES = [
     ("lines", ["o\nl", "stable\x01stable"], ["diagnoses"]),
     ("orders", ["stable"], ["orders.pending.communications[title]"]),
     ("unknown", ["a", "2"], ["Chronic", "documents[label]", "age.month"]),
+    ("deep", ["ys", "f00"], ["address.town", "transferHistory[by]", "address", "*"]),
+    ("items", ['"isverified":1', "t00:00"], ["vitals", "ICUAdmitDate", "billing.plan"]),
     ("blank", None, None),
 ]
 LAB_RULES = [
@@ -207,7 +209,7 @@ class OddRows(random.Random):
         if isinstance(value, float):
             return self.pick(value + 0.25, int(value), f" {value} ", "NaN")
         if isinstance(value, str) and self.random() < 0.15:
-            return self.pick([value, None, "second"], {"text": value, "rank": 1}, 12, 350, 7.25)
+            return self.pick([value, None, "second"], {"text": value, "rank": 1}, 12, 350.0, 7.25)
         return value
 
     def export_bodies(self, patients: list[dict]) -> list[str]:
@@ -219,6 +221,7 @@ class OddRows(random.Random):
             ' {"_id": "", "n": "{\\"$oid\\":\\"in text\\"}", "k\\"ey": {"": {"$oid": "q\\"$1"}}} ',
             '{"_id": "deep", "io": ' + '{"a": [' * 30 + '{"$date": "2024-03-10"}' + "]}" * 30 + "}",
             '{"_id": "far", "createdAt": {"$date": {"$numberLong": "9223372036854775807"}}}',
+            '{"_id": "in", "a": {"$date": {"$oid": "x"}}, "b": {"$oid": {"$date": "2024-03-10"}}}',
             '{"_id": "cases", "address": {"town": "x", "Town": "y"}, "apacheScore": 3000000000}',
         ]
         for _ in range(150):
@@ -267,7 +270,7 @@ class OddRows(random.Random):
         bodies = self.export_bodies(patients)
         desk_columns = [*HISTORY.names, "reviewNote", "x"]
         run_hours = {5: 30, 2: 36, 9: 42, 3: 48, 4: 48, 7: 60, 8: 72, 1: 24}
-        return {
+        tables = {
             "patients": patients,
             "vitals_history": history,
             "patient_export": [
@@ -302,3 +305,4 @@ class OddRows(random.Random):
                 for table, rules in (("keyword_rules", KEYWORD_RULES), ("lab_rules", LAB_RULES))
             },
         }
+        return tables | {"chart_reviews": tables["case_reviews"] * 2}

@@ -17,7 +17,7 @@ from statistics import fmean, pstdev
 
 from tests.comparing import comparable, table_rows
 from wardflow.operators.distress import KEYWORD_RULES, SEARCHED_ORDERS
-from wardflow.schemas import HISTORY, LISTED_BED, ORDER_STATUSES
+from wardflow.schemas import HISTORY, KEPT_FIELDS, LISTED_BED, ORDER_STATUSES
 
 PLACE = ("CPMRN", "encounters", "hospitalName", "unitName", "bedNo")
 ISO = re.compile(r"\d{4}-\d\d-\d\d(T\d\d:\d\d:\d\d(\.\d+)?(Z|[+-]\d\d(:?\d\d)?)?)?", re.ASCII)
@@ -62,7 +62,9 @@ def compact_json(value) -> str:
         return "{" + ",".join(fields) + "}"
     if isinstance(value, list):
         return "[" + ",".join(map(compact_json, value)) + "]"
-    return value.written if isinstance(value, Number) else json.dumps(value, ensure_ascii=False)
+    if isinstance(value, Number):
+        return re.sub(r"(\.\d*[1-9])0+$|\.0+$", r"\1", value.written)
+    return json.dumps(value, ensure_ascii=False)
 
 
 def to_texts(values) -> list[str]:
@@ -219,7 +221,7 @@ def portable(value, replaced: Counter):
     if kind_of(value) == "date" and to_time(value):
         replaced["dates"] += 1
         return to_time(value).isoformat()
-    if kind_of(value) == "object":
+    if isinstance(value, dict):
         return {key: portable(item, replaced) for key, item in value.items()}
     return [portable(item, replaced) for item in value] if isinstance(value, list) else value
 
@@ -292,6 +294,54 @@ def export_ingest(data_dir: str):
         )
 
 
+def kept_values(document: dict) -> dict:
+    """The unwrapped value under each dotted path of the kept fields, and the note lists."""
+    kept = portable({key: document[key] for key in document if key in KEPT_FIELDS}, Counter())
+    values = {path: value for path, kind, value in nodes(kept.items(), False) if kind != "object"}
+    headings = {"notesDiagnoses": "Diagnosis", "notesSummary": "Summary"}
+    return values | {name: notes_under(document, heading) for name, heading in headings.items()}
+
+
+def any_field_rule_flags(data_dir: str):
+    def searched(values: dict, target: str) -> list[str]:
+        name, bracket, key = target.removesuffix("]").partition("[")
+        if bracket:
+            return to_texts(v for item in objects(values.get(name)) for v in listed(item.get(key)))
+        return [] if isinstance(values.get(name), dict) else to_texts(listed(values.get(name)))
+
+    stored = table_rows(data_dir, "keyword_rules")
+    rules = {row["rule_name"]: (row["keywords"] or [], row["targets"] or []) for row in stored} | {
+        "free_text": (["inj"], ["orders.active.medications[freeText]"]),
+        "district": (["z1"], ["address.area.code"]),
+        "imaging": (["film"], ["documents[label]"]),
+    }
+    for _, _id, document in latest(data_dir):
+        values = kept_values(document)
+        for name, (keywords, targets) in rules.items():
+            texts = [text for target in targets if target for text in searched(values, target)]
+            yield _id, name, any(k.lower() in text.lower() for k in keywords if k for text in texts)
+
+
+def export_cohort_job(data_dir: str):
+    def preference(item):
+        admitted_at = to_time(item[2].get("ICUAdmitDate")) or datetime.min
+        return item[2].get("isCurrentlyAdmitted") is not True, datetime.max - admitted_at, item[1]
+
+    shown = "apacheScore address.town address.area.code transferHistory vitals".split()
+    shown += ["orders.active.medications", "orders.completed.medications"]
+    occupants = {
+        tuple(to_key(document.get(name)) for name in PLACE[2:]): (_id, document)
+        for _, _id, document in sorted(latest(data_dir), key=preference, reverse=True)
+    }
+    for row in table_rows(data_dir, "cohort_list"):
+        bed = tuple(map(row.get, LISTED_BED))
+        if None not in bed and bed in occupants:
+            _id, document = occupants[bed]
+            values = map(kept_values(document).get, shown)
+            cells = (next(iter(to_texts([value])), None) or None for value in values)
+            yield (_id, *bed, row["study_arm"], *seven_flags(document), *cells)
+
+
 def export_upsert(data_dir: str):
     table = {
         row["_id"]: (
@@ -365,6 +415,20 @@ def read_history_files(data_dir: str):
             yield (file["file_path"], number, *cells, record.get("reviewNote"))
 
 
+def import_flag_edits(data_dir: str):
+    edits = defaultdict(bool)
+    for file in table_rows(data_dir, "history_files"):
+        for record in csv_records(file["csv_text"])[1]:
+            stay = record.get("cpmrn"), record.get("encounter")
+            flag = (record.get("isChosenForExperiment") or "").lower()
+            if None not in stay and flag in ("true", "false"):
+                rates = to_number(record.get("HR")), to_number(record.get("RR"))
+                edits[*stay, *rates, to_time(record.get("vitalTimestamp"))] |= flag == "true"
+    for row in map(comparable, table_rows(data_dir, "vitals_history")):
+        flag = edits.get(row[:2] + row[5:8], row[9])
+        yield (*row[:9], flag, row[10], bool(flag) != bool(row[9]))
+
+
 def read_cohort_files(data_dir: str):
     names = (*LISTED_BED, "study_arm", "enrolled_on", "name", "remarks")
     for file in table_rows(data_dir, "cohort_files"):

@@ -13,9 +13,15 @@ from tests.comparing import assert_rows
 from tests.odd_tables import write_table
 from tests.rows import at, entry, frame, patient, patients_of
 from wardflow import StoredTable, cohort_base_table, read_cohort, run_cohort_features
-from wardflow.jobs.cohorts import accept_bed_lists, write_cohort_base, write_features_per_list
+from wardflow.jobs.cohorts import (
+    accept_bed_lists,
+    read_list_features,
+    write_cohort_base,
+    write_features_per_list,
+)
 from wardflow.jobs.features import look_up_bed, write_feature_table
 from wardflow.operators.distress import FEATURE_COLUMNS
+from wardflow.plans.patients import export_base
 from wardflow.schemas import CSV_FILE, LISTED_BED
 
 PATIENTS = [
@@ -83,6 +89,11 @@ def test_empty_results_write_nothing(spark, inputs, tmp_path):
     assert not (tmp_path / "out").exists()
 
 
+def test_an_empty_base_table_is_not_exported(spark, empty_dir, tmp_path, monkeypatch):
+    monkeypatch.setattr("wardflow.plans.patients.work_folder", lambda *_: f"{tmp_path}/out")
+    assert export_base(spark, empty_dir).isEmpty() and not (tmp_path / "out").exists()
+
+
 def test_a_missing_or_incomplete_list_fails(spark, inputs, tmp_path):
     with pytest.raises(AnalysisException):
         run_cohort_features(spark, f"{tmp_path}/absent.csv", inputs[1], f"{tmp_path}/out")
@@ -92,9 +103,10 @@ def test_a_missing_or_incomplete_list_fails(spark, inputs, tmp_path):
 
 
 def test_each_uploaded_list_is_reported_and_written_on_its_own(spark, tmp_path):
+    two = "a long/path=" * 90
     texts = {
         "one": BED_LIST,
-        "two": "bed_no,unit_name,hospital_name\n1,ICU,North",
+        two: "bed_no,unit_name,hospital_name\n1,ICU,North",
         "bad": "bed_no\n1",
     }
     files = frame(spark, CSV_FILE, [dict(zip(CSV_FILE.names, file)) for file in texts.items()])
@@ -102,12 +114,12 @@ def test_each_uploaded_list_is_reported_and_written_on_its_own(spark, tmp_path):
     lacking = '["hospital_name","unit_name"]'
     assert_rows(
         StoredTable(spark, f"{tmp_path}/report").read(),
-        [("one", "[]", 3, 2), ("two", "[]", 1, 1), ("bad", lacking, 0, 0)],
+        [("one", "[]", 3, 2), (two, "[]", 1, 1), ("bad", lacking, 0, 0)],
     )
     features = StoredTable(spark, f"{tmp_path}/features")
-    alone = spark.read.csv(f"{features.paths()[0]}/file_path=two", header=True)
-    assert_rows(alone.select("_id", "record_no"), [("other", "1")])
-    assert_rows(features.read().groupBy("file_path").count(), [("one", 2), ("two", 1)])
+    alone = read_list_features(spark, str(tmp_path), two)
+    assert_rows(alone.select("_id", "record_no"), [("other", 1)])
+    assert_rows(features.read().groupBy("file_path").count(), [("one", 2), (two, 1)])
 
     assert accept_bed_lists(files, f"{tmp_path}/refused").count() == 4
     assert_rows(written(spark, tmp_path / "refused"), [("bad", lacking)])

@@ -11,21 +11,29 @@ import pytest
 
 from tests import plain
 from tests.comparing import assert_rows, settings
-from tests.rows import at, lines_of
+from tests.odd_tables import write_table
+from tests.rows import at, lines_of, patient, patients_of
 from wardflow import (
     HistoryStore,
+    KeywordRule,
     StoredTable,
+    base_table,
+    distress_features,
     ingest_export,
     load_vitals_from_export,
     read_export,
     read_patients,
+    with_rules,
 )
 from wardflow.jobs.exports import IngestReport, rejected_table, upsert_export
 from wardflow.operators.document_shapes import wide_base_table
-from wardflow.operators.documents import accepted_documents, portable_documents
+from wardflow.operators.documents import accepted_documents, portable_documents, rejected_lines
+from wardflow.operators.patients import as_written
 from wardflow.plans import exports, tables
 from wardflow.schemas import HISTORY, KEPT_FIELDS, PATIENT
+from wardflow.session import REPEATED_KEYS_SETTING
 
+MEDICATIONS = [{"name": ["a", "b"]}, "junk", {"freeText": "Inj."}, {"name": "c", "orderedBy": "d"}]
 DOCUMENT = {
     "_id": {"$oid": "a1"},
     "CPMRN": "A",
@@ -37,17 +45,23 @@ DOCUMENT = {
             "timestamp": {"$date": {"$numberLong": "1704070800000"}},
             "isVerified": 1,
             "daysHR": " 80 ",
+            "verifiedBy": {"$oid": "n1"},
         },
         "stray",
     ],
     "documents": [{"label": "ABG", "reportedAt": {"$date": "2024-01-01T08:00:00.5+01:00"}}],
-    "orders": {"active": {"medications": [{"name": ["a", "b"]}, "junk", {}, {"name": "c"}]}},
+    "orders": {"active": {"medications": MEDICATIONS}},
+    "address": {"town": "Ys", "zip.code": "z9"},
     "transferHistory": [{"by": {"$oid": "b2"}, "at": {"$date": "2024-01-01"}}],
     "billing": {"plan": "self"},
     "syncToken": "t1",
 }
 
 
+def as_json(patients):
+    return patients.selectExpr("to_json(struct(*))")
+
+
 def test_json_lines_are_numbered_across_files_and_splits(spark, tmp_path):
     bodies = [f'{{"_id": "{number}"}}' if number % 7 else "" for number in range(300)]
     (tmp_path / "a.jsonl").write_text("\n".join(bodies[:40]) + "\n")
@@ -69,10 +83,10 @@ def test_ingest_stores_whole_typed_documents_and_sets_bad_lines_aside(spark, tmp
         stored.select("vitals", "documents.reportedAt", "orders.active.medications.name"),
         [([(at(1), True, 80.0, None)], ["2024-01-01T07:00:00.500000"], ["a", "b", "c"])],
     )
-    assert table.read().first().otherFields == {
-        "transferHistory": '[{"at":"2024-01-01T00:00:00","by":"b2"}]',
-        "immune": '{"text":"on steroids"}',
-    }
+    whole = stored.first().wholeDocument.toPython()
+    assert whole.keys() == DOCUMENT.keys() - {"billing", "syncToken"}
+    assert whole["transferHistory"] == [{"at": "2024-01-01T00:00:00", "by": "b2"}]
+    assert (whole["vitals"][0]["verifiedBy"], whole["vitals"][1]) == ("n1", "stray")
 
 
 def test_an_export_without_any_document_fails(spark, tmp_path):
@@ -102,20 +116,92 @@ def test_applying_an_export_again_changes_nothing(spark, odd_dir, tmp_path):
     upsert_export(lines, table, tables.patients(spark, odd_dir))
     once = table.read()
     assert_rows(upsert_export(lines, table).select("action").distinct(), [("kept",)])
-    assert_rows(table.read(), once)
+    assert_rows(as_json(table.read()), as_json(once))
+    assert_rows(rejected_table(spark, str(tmp_path)).read(), plain.rejected_documents(odd_dir))
+
+
+def test_an_upsert_leaves_untouched_months_in_place(spark, tmp_path):
+    old = [{"_id": month, "ICUAdmitDate": f"2024-{month}-01"} for month in ("01", "03", "05")]
+    table = StoredTable(spark, str(tmp_path))
+    ingest_export(lines_of(spark, *old), table)
+    before = set(table.paths())
+    moved = {"_id": "05", "ICUAdmitDate": "2024-07-01", "updatedAt": "2024-07-02", "name": "new"}
+    upsert_export(lines_of(spark, moved), table)
+    assert (len(before & set(table.paths())), len(table.paths())) == (2, 3)
+    assert_rows(table.read().select("_id", "name"), [("01", None), ("03", None), ("05", "new")])
+
+
+def test_every_field_reaches_the_rules_and_the_written_tables(spark, tmp_path):
+    typed = patients_of(spark, patient("b", orders={"active": {"medications": [{"name": "e"}]}}))
+    upsert_export(lines_of(spark, DOCUMENT), StoredTable(spark, str(tmp_path)), typed)
+    stored = read_patients(spark, str(tmp_path))
+    assert_rows(base_table(stored).select("_id", "`address.town`"), [("a1", "Ys"), ("b", None)])
+    for table in (as_written(stored), distress_features(stored)):
+        cells = table.sort("_id").select("`orders.active.medications`").collect()
+        assert [json.loads(cell) for (cell,) in cells] == [MEDICATIONS, [{"name": "e"}]]
+    rules = {
+        "free": KeywordRule(["inj"], ["orders.active.medications[freeText]"]),
+        "nurse": KeywordRule(["n1"], ["vitals[verifiedBy]"]),
+        "dotted": KeywordRule(["z9"], ["address.zip.code"]),
+        "no_column": KeywordRule(["ys", "self"], ["address", "billing.plan"]),
+    }
+    found = with_rules(stored, rules).select("_id", *rules)
+    assert_rows(found, [("a1", True, True, True, False), ("b", False, False, False, False)])
+
+
+def test_reading_json_agrees_with_ingesting_it(spark, tmp_path):
+    bodies = [DOCUMENT, DOCUMENT | {"diagnoses": "pneumonia"}, {"no": "id"}]
+    (tmp_path / "export.json").write_text("\n".join(map(json.dumps, bodies)))
+    ingest_export(lines_of(spark, *bodies), StoredTable(spark, f"{tmp_path}/stored"))
+    ingested = read_patients(spark, f"{tmp_path}/stored")
+    read = read_patients(spark, f"{tmp_path}/export.json", "json").select(*ingested.columns)
+    assert_rows(as_json(read), as_json(ingested))
+    assert_rows(read.selectExpr("_id", "diagnoses", "size(vitals)"), [("a1", ["pneumonia"], 1)])
+
+
+@pytest.mark.parametrize(
+    "value", ["[" * 1100 + "]" * 1100, json.dumps("x" * 21_000_000)], ids=["deep", "long"]
+)
+def test_a_valid_line_beyond_the_parser_is_not_called_broken(spark, value):
+    body = f'{{"_id": "a", "io": {value}}}'
+    with pytest.raises(Exception, match="export line 1 is valid JSON"):
+        rejected_lines(lines_of(spark, body)).collect()
+    broken = lines_of(spark, body[:-1], body.replace(",", ""))
+    assert_rows(rejected_lines(broken).select("reason"), [("not_json",)] * 2)
+
+
+def test_parsing_leaves_the_sessions_settings_alone(spark):
+    with settings(spark, {REPEATED_KEYS_SETTING: "false"}):
+        assert accepted_documents(lines_of(spark, DOCUMENT)).count() == 1
+        assert spark.conf.get(REPEATED_KEYS_SETTING) == "false"
+
+
+def normalize(spark, *bodies):
+    portable = portable_documents(accepted_documents(lines_of(spark, *bodies)))
+    return [json.loads(row.document) for row in portable.sort("line_id").collect()]
 
 
 def test_normalizing_twice_equals_once(spark):
-    nested = {"_id": "n", "a": {"$oid": {"$oid": "x"}}, "b": {"$date": {"$date": "2024-01-01"}}}
-    beside = {"_id": "m", "a": {"$oid": {"$oid": "}}"}, "more": 1}}
+    once = normalize(spark, DOCUMENT, {"_id": "m", "a": {"$oid": {"$oid": "}}"}, "more": 1}})
+    assert once[1] == {"_id": "m", "a": {"$oid": "}}", "more": 1}}
+    assert normalize(spark, *once) == once
+
+
+def test_inner_wrappers_are_replaced_and_huge_numbers_stay_numbers(spark):
+    nested = {"_id": "n", "a": {"$oid": {"$oid": "x"}}, "b": {"$date": {"$oid": "2024-01-01"}}}
+    assert normalize(spark, nested, '{"_id": { "$oid": "h" }, "n": -1e400, "t": "Infinity"}') == [
+        {"_id": "n", "a": {"$oid": "x"}, "b": {"$date": "2024-01-01"}},
+        {"_id": "h", "n": float("-inf"), "t": "Infinity"},
+    ]
 
-    def normalize(*bodies):
-        portable = portable_documents(accepted_documents(lines_of(spark, *bodies)))
-        return [json.loads(row.document) for row in portable.sort("line_id").collect()]
 
-    once = normalize(DOCUMENT, nested, beside)
-    assert once[1:] == [nested, {"_id": "m", "a": {"$oid": "}}", "more": 1}}]
-    assert normalize(*once) == once
+def test_numbers_in_notes_and_orders_lose_their_trailing_zeros(spark, tmp_path):
+    note = {"content": {"components": {"displayName": "Summary", "value": 37.0}}}
+    orders = {"active": {"diets": [{"name": {"litres": 2.0}}]}}
+    body = json.dumps({"_id": "a", "notes": {"finalNotes": [note]}, "orders": orders})
+    write_table(tmp_path, "patient_export", [{"line_id": 1, "body": body}])
+    assert exports.note_values(spark, str(tmp_path)).first().notesSummary == ["37"]
+    assert exports.order_texts(spark, str(tmp_path)).first().order_text == '{"litres":2}'
 
 
 def test_the_wide_table_has_a_column_for_every_kept_leaf(spark, any_tables):
@@ -135,11 +221,13 @@ def test_the_wide_table_has_a_column_for_every_kept_leaf(spark, any_tables):
     assert not rows
 
 
-def test_paths_beyond_the_column_limit_are_kept_together(spark):
-    lines = lines_of(spark, {"_id": "a", "io": {"x": 1, "y": 2}}, {"_id": "b", "io": {"x": 3}})
-    wide = wide_base_table(accepted_documents(lines), max_columns=2)
-    expected = [("a", "1", [("io.y", "2")]), ("b", "3", [])]
-    assert_rows(wide.select("_id", "`io.x`", "otherFields"), expected)
+def test_thousands_of_paths_each_get_a_distinctly_named_column(spark, tmp_path):
+    days = {f"d{number}": number for number in range(2100)}
+    body = {"_id": "a", "name": "N", "days": days, "address": {"zip_code": 1, "zip": {"code": 2}}}
+    write_table(tmp_path, "patient_export", [{"line_id": 1, "body": json.dumps(body)}])
+    row = exports.export_wide_base_table(spark, str(tmp_path)).first()
+    assert len(row.asDict()) == len(row) == 2107 and (row.name, row.days_d2099) == ("N", "2099")
+    assert (row.address_zip_code, row["address_zip_code#2"]) == ("2", "1")
 
 
 def test_the_wide_query_returns_every_document(spark, odd_dir):

@@ -11,18 +11,17 @@ from tests.comparing import assert_rows
 from tests.rows import at, entry, history_of, patient, patients_of, reading
 from wardflow import (
     HistoryStore,
-    append_patients,
-    base_table,
-    patient_in_bed,
+    add_bed_patient,
     read_history,
     read_patients,
     update_history,
 )
-from wardflow.schemas import HISTORY, KEPT_FIELDS, PATIENT
+from wardflow.operators.patients import flatten
+from wardflow.schemas import HISTORY, KEPT_FIELDS, PATIENT, WHOLE_DOCUMENT
 from wardflow.sources.formats import write_table
 
 
-@pytest.mark.parametrize("file_format", ["parquet", "orc", "json"])
+@pytest.mark.parametrize("file_format", ["parquet", "orc"])
 def test_patients_keep_their_kept_fields_and_no_others(spark, tmp_path, file_format):
     typed = patients_of(spark, patient("a", ICUAdmitDate=at(0.0001), vitals=[entry(1), None]))
     stored = typed.withColumns({"severity": F.lit("high"), "syncToken": F.lit("t1")})
@@ -32,18 +31,38 @@ def test_patients_keep_their_kept_fields_and_no_others(spark, tmp_path, file_for
     assert_rows(found.select(*PATIENT.names, "severity"), stored.drop("syncToken"))
 
 
+def test_typed_patients_survive_a_round_trip_through_json(spark, tmp_path):
+    typed = patients_of(spark, patient("a", ICUAdmitDate=at(0.0001), vitals=[entry(1)]))
+    stored = typed.withColumns({"severity": F.lit("high"), "syncToken": F.lit("t1")})
+    write_table(stored, f"{tmp_path}/patients", "json")
+    found = read_patients(spark, f"{tmp_path}/patients", "json")
+    assert "syncToken" not in found.columns
+    expected = flatten(stored.drop("syncToken"))
+    assert_rows(flatten(found.select(*PATIENT.names, "severity")), expected)
+
+
+def test_undeclared_nested_fields_of_files_are_kept(spark, tmp_path):
+    vitals = "array(named_struct('verifiedBy', 'n1', 'daysHR', 80D))"
+    spark.sql(f"SELECT 'a' AS _id, {vitals} AS vitals").write.parquet(f"{tmp_path}/patients")
+    found = read_patients(spark, f"{tmp_path}/patients").selectExpr("inline(vitals)")
+    assert_rows(found, [(None, None, 80.0, None, "n1")])
+
+
 def test_a_source_without_a_schema_gives_all_kept_fields(spark, tmp_path):
     (tmp_path / "patients.json").write_text(json.dumps({"_id": "a", "address": {"town": "Ys"}}))
     found = read_patients(spark, f"{tmp_path}/patients.json", "json")
-    assert sorted(found.columns) == sorted(KEPT_FIELDS) and len(KEPT_FIELDS) == 70
+    assert set(found.columns) == {*KEPT_FIELDS, WHOLE_DOCUMENT} and len(KEPT_FIELDS) == 70
     assert json.loads(found.first().address) == {"town": "Ys"}
 
 
 def test_a_beds_patient_can_be_appended_to_a_base_table(spark):
     ward = patients_of(spark, patient("a", age={"year": 40}), patient("b", bedNo="2"))
     earlier = spark.sql("SELECT 'a' AS _id, 'seen' AS remark")
-    both = append_patients(earlier, base_table(patient_in_bed(ward, "North", "ICU", "01")))
-    assert_rows(both.select("_id", "remark", "`age.year`"), [("a", "seen", None), ("a", None, 40)])
+    first = add_bed_patient(earlier, ward, "North", "ICU", "01")
+    second = add_bed_patient(first.base, ward, "North", "ICU", "1")
+    assert (first.found, second.found) == (True, False)
+    both = second.base.select("_id", "remark", "`age.year`")
+    assert_rows(both, [("a", "seen", None), ("a", None, 40)])
 
 
 @pytest.mark.parametrize("file_format", ["parquet", "csv"])

@@ -9,8 +9,9 @@ Operators take and return DataFrames; jobs take locations and return a report::
 
 from wardflow.functions.keywords import KeywordRule
 from wardflow.functions.labs import LabRule, Limit, PresenceRule
-from wardflow.jobs.cohorts import run_cohort_features
+from wardflow.jobs.cohorts import run_cohort_features, run_cohort_from_export
 from wardflow.jobs.exports import ingest_export
+from wardflow.jobs.features import add_bed_patient
 from wardflow.jobs.vitals import load_vitals_from_export, refresh_vitals, update_history
 from wardflow.operators.cohorts import cohort_base_table
 from wardflow.operators.distress import distress_features, with_distress_flags, with_rules
@@ -35,6 +36,7 @@ __all__ = [
     "Limit",
     "PresenceRule",
     "StoredTable",
+    "add_bed_patient",
     "admitted",
     "append_patients",
     "base_table",
@@ -52,6 +54,7 @@ __all__ = [
     "read_patients",
     "refresh_vitals",
     "run_cohort_features",
+    "run_cohort_from_export",
     "update_history",
     "vitals_snapshot",
     "with_distress_flags",

@@ -13,7 +13,23 @@ from pyspark.sql.types import ArrayType, DataType, MapType, StructType, VariantT
 from wardflow.functions import variants
 from wardflow.functions.notes import NOTE_HEADINGS, heading_values
 from wardflow.functions.sql import any_of, identifier, let, literal
-from wardflow.schemas import TEXTS, leaves
+from wardflow.functions.whole import value_at
+from wardflow.schemas import (
+    KEPT_FIELDS,
+    ORDER_KINDS,
+    ORDER_STATUSES,
+    TEXT,
+    TEXTS,
+    WHOLE_DOCUMENT,
+    leaves,
+)
+
+# The text of every kind of order, as a rule's target.
+ORDER_TEXTS = frozenset(
+    f"orders.{status}.{kind}[{field}]"
+    for status in ORDER_STATUSES
+    for kind, field in ORDER_KINDS.items()
+)
 
 
 @dataclass(frozen=True)
@@ -21,9 +37,11 @@ class KeywordRule:
     """True if any text of any target contains any keyword, after lower-casing both.
 
     A target is a column, a dotted path into nested records, ``notesDiagnoses`` or
-    ``notesSummary``, or ``column[field]`` for one field of each record in a list. Targets that
-    the table lacks are skipped, and so are null and empty keywords. There are no wildcards,
-    word boundaries or negations: "no chest pain" contains "chest pain".
+    ``notesSummary``, or ``column[field]`` for one field of each record in a list. In ingested
+    documents any kept field and any key of a list's items can be named. The target ``*`` is every
+    text in the typed columns, at any depth. Targets that the table lacks are skipped, and so are
+    null and empty keywords. Keywords have no wildcards, word boundaries or negations: "no chest
+    pain" contains "chest pain".
     """
 
     keywords: Sequence[str | None]
@@ -60,6 +78,46 @@ class KeywordRule:
 
 def target_texts(schema: StructType, target: str) -> str | None:
     """The ``array<string>`` that a target stands for, or None if the schema lacks it."""
+    if target == "*":
+        return _joined([_nested_texts(identifier(f.name), f.dataType) for f in schema])
+    typed = _typed_texts(schema, target)
+    lists = {field.name for field in schema if field.dataType == TEXTS}
+    is_typed_in_full = typed and target in {*lists, *ORDER_TEXTS, *NOTE_HEADINGS}
+    if is_typed_in_full or WHOLE_DOCUMENT not in schema.names:
+        return typed
+    if target.partition(".")[0].partition("[")[0] not in KEPT_FIELDS:
+        return typed
+    return f"IF({WHOLE_DOCUMENT} IS NULL, {typed or 'NULL'}, {_whole_texts(target)})"
+
+
+def _whole_texts(target: str) -> str:
+    texts = let("field", value_at(WHOLE_DOCUMENT, target), variants.texts("field"))
+    name, _, key = target.removesuffix("]").rpartition("[")
+    if not (target.endswith("]") and name):
+        return texts
+    items = variants.as_list(value_at(WHOLE_DOCUMENT, name))
+    return f"coalesce({_plucked_texts(items, ArrayType(VariantType()), key)}, {texts})"
+
+
+def _nested_texts(value: str, data_type: DataType) -> str | None:
+    """Every text within a typed value, or None if its type holds none."""
+    if isinstance(data_type, StructType):
+        fields = ((f"{value}.{identifier(field.name)}", field.dataType) for field in data_type)
+        return _joined([_nested_texts(*field) for field in fields])
+    if isinstance(data_type, MapType):
+        return _nested_texts(f"map_values({value})", ArrayType(data_type.valueType))
+    if isinstance(data_type, ArrayType) and data_type != TEXTS:
+        inner = _nested_texts("item", data_type.elementType)
+        return inner and f"flatten(array_compact(transform({value}, item -> {inner})))"
+    return _texts(value, data_type) if data_type in (TEXT, TEXTS) else None
+
+
+def _joined(lists: Sequence[str | None]) -> str | None:
+    present = ", ".join(filter(None, lists))
+    return f"flatten(array_compact(array({present})))" if present else None
+
+
+def _typed_texts(schema: StructType, target: str) -> str | None:
     fields = {".".join(path): (identifier(*path), kind) for path, kind in leaves(schema)}
     if target in fields:
         return _texts(*fields[target])

@@ -19,15 +19,14 @@ _JSON_STRING = r'"(?:[^"\\]++|\\.)*+"'
 _NO_BRACKETS = rf'(?:{_JSON_STRING}|[^"\[\]{{}}]++)++'
 _STRING_OR_NUMBER = r'"((?:[^"\\]++|\\.)*+)"|(-?\d[\d.eE+-]*+)'
 
-# The opening brace of a wrapper, unless it is the whole content of another wrapper: replacing that
-# one would make a new wrapper, and a second pass would change the document again.
-_FLAT = rf'(?:{_JSON_STRING}|[^"{{}}])*+'
-_CLOSES_ITS_PARENT = rf"(?={_FLAT}(?:\{{{_FLAT}\}})?\}}\}})"
-_OUTERMOST = rf'\{{(?="\$)(?<!\{{"\$(?:oid|date|numberLong)":\{{{_CLOSES_ITS_PARENT})'
-
 # Quotes inside JSON strings are escaped, so in compact JSON text these match real objects only.
-_WRAPPED_ID = rf'{_OUTERMOST}"\$oid":({_JSON_STRING})\}}'
-_WRAPPED_DATE = rf'{_OUTERMOST}"\$date":(?:"[^"\\]*+"|\{{"\$numberLong":"?-?\d++"?\}})\}}'
+_WRAPPED_ID = rf'\{{"\$oid":({_JSON_STRING})\}}'
+_WRAPPED_DATE = r'\{"\$date":(?:"[^"\\]*+"|\{"\$numberLong":"?-?\d++"?\})\}'
+
+# JSON's grammar: strings, other scalars, and a list or object of nothing but reduced values.
+_STRICT_STRING = r'"(?:[^"\\\x00-\x1f]++|\\["\\/bfnrt]|\\u\p{XDigit}{4})*+"'
+_STRICT_SCALAR = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][+-]?\d++)?|true|false|null"
+_INNERMOST = r'\[(?:(?:0|"")(?:,(?:0|""))*+)?\]|\{(?:"":(?:0|"")(?:,"":(?:0|""))*+)?\}'
 
 
 def member(value: str, *path: str | int, as_type: str = "variant") -> str:
@@ -49,7 +48,10 @@ def member(value: str, *path: str | int, as_type: str = "variant") -> str:
 
 
 def as_text(value: str, *path: str | int) -> str:
-    """Text as it is, null as null, and anything else as compact JSON text with sorted keys."""
+    """Text as it is, null as null, and anything else as compact JSON text with sorted keys.
+
+    Compact numbers have no trailing zeros: ``37.0`` is ``37`` and ``7.250`` is ``7.25``.
+    """
     return member(value, *path, as_type="string")
 
 
@@ -164,19 +166,46 @@ def nesting_depth(source: str) -> str:
         depth -> depth.most)"""
 
 
-def portable_json(compact_json: str) -> str:
+def is_well_formed(source: str) -> str:
+    """Whether text is exactly one JSON value, of any size and depth. This is slower than parsing.
+
+    Scalars are reduced to ``0`` or ``""``, and then the innermost lists and objects in turn.
+    """
+    reduced = source
+    for pattern, stand_in in ((_STRICT_STRING, '""'), (_STRICT_SCALAR, "0"), (r"[ \t\r\n]++", "")):
+        reduced = f"regexp_replace({reduced}, {literal(pattern)}, {literal(stand_in)})"
+    balanced = r"regexp_count(outline, r'[\[{]') = regexp_count(outline, r'[\]}]')"
+    collapsed = f"""aggregate(
+        sequence(0, {nesting_depth("outline")}),
+        outline,
+        (rest, level) -> regexp_replace(rest, {literal(_INNERMOST)}, '0'))"""
+    return let("outline", reduced, f"""{balanced} AND {collapsed} IN ('0', '""')""")
+
+
+def compact_json(value: str, source: str) -> str:
+    """A value as compact JSON text.
+
+    A number too large for a double would come out as the text "Infinity". A value that seems to
+    have one is taken from its ``source`` text instead, less the white space between tokens.
+    """
+    squeezed = f"regexp_replace({source}, {literal(rf'({_JSON_STRING})|[ \t\r\n]++')}, '$1')"
+    return let("printed", value, f"""IF(contains(printed, 'Infinity"'), {squeezed}, printed)""")
+
+
+def portable_json(compact: str) -> str:
     """Compact JSON text with its wrapped ids and dates, at any depth, made plain text.
 
     Gives ``struct<text, ids, dates>``, with the number of replacements of each kind. Compact
-    JSON holds no line breaks, so they serve to cut it into pieces, every second one a date.
+    JSON holds no line breaks, so they serve to cut it into pieces, every second one a date. A
+    wrapper that only comes about by a replacement within it is left as it is.
     """
-    cut = f"regexp_replace({compact_json}, {literal(_WRAPPED_DATE)}, '\\n$0\\n')"
+    cut = f"regexp_replace({compact}, {literal(_WRAPPED_DATE)}, '\\n$0\\n')"
+    without_ids = f"regexp_replace(cut, {literal(_WRAPPED_ID)}, '$1')"
     date = iso_text(let("wrapper", "parse_json(piece)", instant("wrapper")))
-    pieces = f"""transform(split({cut}, '\\n'), (piece, place) -> named_struct(
+    pieces = f"""transform(split({without_ids}, '\\n'), (piece, place) -> named_struct(
         'source', piece, 'date', IF(place % 2 = 1, concat('"', {date}, '"'), NULL)))"""
     summary = f"""named_struct(
-        'text', regexp_replace(joined, {literal(_WRAPPED_ID)}, '$1'),
-        'ids', regexp_count(joined, {literal(_WRAPPED_ID)}),
+        'text', array_join(transform(pieces, part -> coalesce(part.date, part.source)), ''),
+        'ids', regexp_count(cut, {literal(_WRAPPED_ID)}),
         'dates', array_size(array_compact(pieces.date)))"""
-    joined = "array_join(transform(pieces, part -> coalesce(part.date, part.source)), '')"
-    return let("pieces", pieces, let("joined", joined, summary))
+    return let("cut", cut, let("pieces", pieces, summary))

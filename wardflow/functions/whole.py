@@ -1,0 +1,95 @@
+"""Fields of a whole document, which has no schema, by their dotted paths."""
+
+from __future__ import annotations
+
+from itertools import combinations
+
+from pyspark.sql.types import StructType
+
+from wardflow.functions.sql import identifier, let, literal, named_struct
+from wardflow.functions.variants import (
+    as_list,
+    as_object,
+    as_text,
+    list_length,
+    member,
+    nesting_depth,
+    object_keys,
+)
+from wardflow.schemas import KEPT_FIELDS, WHOLE_DOCUMENT
+
+_TIME = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
+_NODES = "array<struct<path: string, kind: string, value: variant>>"
+
+
+def _kind(value: str) -> str:
+    return let(
+        "keys",
+        object_keys(value),
+        f"""CASE
+            WHEN keys = array('$oid') THEN 'id'
+            WHEN keys = array('$date') THEN 'date'
+            WHEN keys IS NOT NULL THEN 'object'
+            WHEN {list_length(value)} IS NOT NULL THEN 'list'
+            ELSE coalesce(
+                map('STRING', 'text', 'BOOLEAN', 'boolean', 'VOID', 'null')[
+                    schema_of_variant({value})],
+                'number')
+        END""",
+    )
+
+
+def _node(path: str, value: str) -> str:
+    return named_struct({"path": path, "kind": _kind(value), "value": value})
+
+
+def all_nodes(fields: str, source: str, open_lists: bool) -> str:
+    """Every value below a map of top-level ``fields``, as (path, kind, value).
+
+    A fold within the row opens one level per step, as many as the ``source`` text has.
+    """
+    in_object = f"""transform(map_entries({as_object("node.value")}), field ->
+        {_node("concat(node.path, '.', field.key)", "field.value")})"""
+    in_list = f"""transform({as_list("node.value")}, item ->
+        {_node("concat(node.path, '[]')", "item")})"""
+    opened = "('object', 'list')" if open_lists else "('object')"
+    next_level = f"""flatten(transform(
+        filter(walk.level, node -> node.kind IN {opened}),
+        node -> IF(node.kind = 'object', {in_object}, {in_list})))"""
+    top_level = f"transform(map_entries({fields}), field -> {_node('field.key', 'field.value')})"
+    return f"""aggregate(
+        sequence(1, {nesting_depth(source)}),
+        named_struct('seen', cast(array() AS {_NODES}), 'level', {top_level}),
+        (walk, step) -> IF(
+            size(walk.level) = 0,
+            walk,
+            named_struct('seen', concat(walk.seen, walk.level), 'level', {next_level})),
+        walk -> walk.seen)"""
+
+
+def leaf_nodes(fields: str, source: str) -> str:
+    """The nodes that are no objects. Lists are not opened."""
+    return f"filter({all_nodes(fields, source, open_lists=False)}, leaf -> leaf.kind != 'object')"
+
+
+def value_at(document: str, path: str) -> str:
+    """The value under a dotted path. One of its keys may itself contain dots."""
+    keys = path.split(".")
+    joined = (
+        [*keys[:first], ".".join(keys[first : last + 1]), *keys[last + 1 :]]
+        for first, last in combinations(range(len(keys)), 2)
+    )
+    return f"coalesce({', '.join(member(document, *steps) for steps in (keys, *joined))})"
+
+
+def cell_at(document: str, path: str) -> str:
+    """A path's cell in a wide table: text as it is, lists whole as JSON, an object as null."""
+    cell = f"IF({_kind('cell')} = 'object', NULL, {as_text('cell')})"
+    return let("cell", value_at(document, path), cell)
+
+
+def whole_or_typed(schema: StructType) -> str:
+    """A row's whole document. One that was never ingested is made from its typed columns."""
+    kept = [identifier(name) for name in schema.names if name.partition(".")[0] in KEPT_FIELDS]
+    options = f"map('timeZone', 'UTC', 'timestampFormat', {literal(_TIME)})"
+    return f"coalesce({WHOLE_DOCUMENT}, parse_json(to_json(struct({', '.join(kept)}), {options})))"

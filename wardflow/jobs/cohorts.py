@@ -6,23 +6,29 @@ import logging
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from wardflow.functions.sql import columns
+from wardflow.functions.sql import columns, literal
+from wardflow.jobs.exports import ingest_export
 from wardflow.operators.cohorts import cohort_feature_table, cohort_patients, with_list_columns
 from wardflow.operators.distress import FLAG_COLUMNS, with_distress_flags
 from wardflow.operators.joins import join_lookup
-from wardflow.operators.patients import flatten, with_note_values
+from wardflow.operators.patients import as_written, with_note_values
 from wardflow.schemas import BED, LISTED_BED
 from wardflow.session import materialize
 from wardflow.sources.csv_files import check_cohort_files, cohort_records, refused_cohort_files
-from wardflow.sources.readers import read_cohort, read_patients, require_bed_columns
+from wardflow.sources.readers import (
+    JSON_LINES,
+    read_cohort,
+    read_export,
+    read_patients,
+    require_bed_columns,
+)
 from wardflow.sources.stored import StoredTable, export_csv
 
 logger = logging.getLogger(__name__)
 
-# A long list is written by several tasks, each taking this many of its records.
-_RECORDS_PER_TASK = 20_000
+# The features of uploaded lists are spread over this many folders, however many lists there are.
+LIST_BUCKETS = 32
 
 
 @dataclass(frozen=True)
@@ -50,9 +56,36 @@ def run_cohort_features(
     """
     cohort = read_cohort(spark, list_location, list_format)
     patients = read_patients(spark, patients_location, patients_format)
+    return _write_cohort_tables(patients, cohort, output_location)
+
+
+def run_cohort_from_export(
+    spark: SparkSession,
+    list_location: str,
+    export_location: str,
+    output_location: str,
+    *,
+    list_format: str = "csv",
+    export_format: str = JSON_LINES,
+) -> CohortResult:
+    """Ingest an export into ``patients`` under the output location, and write a list's tables.
+
+    The base table has a column for every kept field of the matched documents, and both tables
+    have their lists whole.
+    """
+    cohort = read_cohort(spark, list_location, list_format)
+    table = StoredTable(spark, f"{output_location}/patients")
+    ingest_export(read_export(spark, export_location, export_format), table)
+    return _write_cohort_tables(table.read(), cohort, output_location)
+
+
+def _write_cohort_tables(
+    patients: DataFrame, cohort: DataFrame, output_location: str
+) -> CohortResult:
+    spark = patients.sparkSession
     occupants = with_note_values(cohort_patients(patients, cohort))
     occupants = materialize(with_distress_flags(occupants))
-    base = flatten(with_list_columns(occupants.drop(*FLAG_COLUMNS), cohort))
+    base = as_written(with_list_columns(occupants.drop(*FLAG_COLUMNS), cohort))
     features = cohort_feature_table(occupants, cohort)
     matched = 0
     if not occupants.isEmpty():
@@ -68,7 +101,7 @@ def write_cohort_base(
     require_bed_columns(cohort)
     occupants = materialize(with_note_values(cohort_patients(patients, cohort)))
     listed = with_list_columns(occupants, cohort)
-    base = flatten(listed if list_columns else occupants)
+    base = as_written(listed if list_columns else occupants)
     written = export_csv(base, location)
     matched = written if list_columns else listed.count()
     return _reported(CohortResult(cohort.count(), matched, base))
@@ -85,23 +118,34 @@ def accept_bed_lists(files: DataFrame, refused_location: str) -> DataFrame:
 def write_features_per_list(patients: DataFrame, files: DataFrame, location: str) -> DataFrame:
     """Build the feature tables of many uploaded bed lists together, and return them as one.
 
-    ``features`` gets a folder per file. ``report`` gets a row per file: the records read and
-    matched, and the bed columns that it lacks, in which case it is skipped.
+    One file's rows in ``features`` are read by :func:`read_list_features`. ``report`` gets a row
+    per file: the records read and matched, and the bed columns that it lacks, in which case it is
+    skipped.
     """
     spark = files.sparkSession
     records = materialize(cohort_records(files))
     occupants = materialize(with_distress_flags(cohort_patients(patients, records)))
     features = cohort_feature_table(occupants, records)
     if not occupants.isEmpty():
-        # The task count is explicit because many small files take time whatever their size.
-        tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
-        part_of_list = F.expr(f"record_no div {_RECORDS_PER_TASK}")
-        by_file = features.repartition(tasks, "file_path", part_of_list)
-        StoredTable(spark, f"{location}/features", "csv").replace(by_file, ["file_path"])
+        bucketed = features.selectExpr("*", f"{_bucket('file_path')} AS bucket")
+        by_file = bucketed.hint("rebalance", "bucket")
+        by_file = by_file.sortWithinPartitions("bucket", "file_path", "record_no")
+        StoredTable(spark, f"{location}/features", "csv").replace(by_file, ["bucket"])
     StoredTable(spark, f"{location}/report", "csv").replace(_report(files, records, occupants))
     return features
 
 
+def read_list_features(spark: SparkSession, location: str, file_path: str) -> DataFrame:
+    """One uploaded list's feature table. Only the folder that holds it is read."""
+    features = StoredTable(spark, f"{location}/features").read()
+    wanted = literal(file_path)
+    return features.where(f"bucket = {_bucket(wanted)} AND file_path = {wanted}").drop("bucket")
+
+
+def _bucket(file_path: str) -> str:
+    return f"pmod(xxhash64({file_path}), {LIST_BUCKETS})"
+
+
 def _report(files: DataFrame, records: DataFrame, occupants: DataFrame) -> DataFrame:
     found = occupants.select(*BED, "_id").toDF(*LISTED_BED, "_id")
     counts = (

@@ -7,24 +7,24 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wardflow.functions.sql import columns
 from wardflow.operators.distress import FLAG_COLUMNS, with_distress_flags
 from wardflow.operators.document_shapes import wide_base_table
 from wardflow.operators.documents import (
     accepted_documents,
-    latest_versions,
-    other_fields,
+    current_documents,
     rejected_lines,
-    typed_fields,
     typed_patients,
 )
+from wardflow.operators.joins import rows_with_keys
 from wardflow.operators.patients import apply_changes, newer_documents
-from wardflow.schemas import OTHER_FIELDS
-from wardflow.session import counted, materialize
-from wardflow.sources.stored import StoredTable, export_csv
+from wardflow.session import counted, materialize, scratch_space
+from wardflow.sources.stored import PART, StoredTable, export_csv, month_part, part_of
 
 logger = logging.getLogger(__name__)
 
+# Documents change while their patient is in care, so an export touches few months of admission.
+_ADMISSION_PART = f"{month_part('ICUAdmitDate')} AS {PART}"
+
 
 @dataclass(frozen=True)
 class LineCounts:
@@ -54,20 +54,21 @@ def rejected_table(spark: SparkSession, location: str) -> StoredTable:
 
 
 def quarantine_lines(lines: DataFrame, location: str) -> LineCounts:
-    """Store the lines that are no documents, with line number, reason and text."""
+    """Store the lines that are no documents, with line number, reason and text, once each."""
+    table = rejected_table(lines.sparkSession, location)
     lines, seen = counted(lines, lines="true")
-    quarantined = rejected_table(lines.sparkSession, location).append(rejected_lines(lines))
+    if table.exists():
+        with scratch_space(lines.sparkSession):
+            rejected = materialize(rejected_lines(lines))
+            quarantined = rejected.count()
+            table.append(rejected.subtract(table.read()))
+    else:
+        quarantined = table.append(rejected_lines(lines))
     counts = LineCounts(seen.get["lines"], quarantined)
     logger.info("checked the export: %s", counts)
     return counts
 
 
-def current_documents(lines: DataFrame) -> DataFrame:
-    """The latest version of each exported document: typed columns and ``otherFields``."""
-    fields = columns(**typed_fields(), **{OTHER_FIELDS: other_fields()})
-    return latest_versions(accepted_documents(lines).select(*fields, "line_id"))
-
-
 def line_flags(lines: DataFrame) -> DataFrame:
     """The seven distress flags of every line that is a document."""
     flagged = with_distress_flags(typed_patients(accepted_documents(lines)))
@@ -86,7 +87,7 @@ def ingest_export(lines: DataFrame, table: StoredTable) -> IngestReport:
     """Replace a patient table by the latest version of each document of an export."""
     counts = quarantine_lines(lines, table.location)
     counts.require_documents()
-    written = table.replace(current_documents(lines))
+    written = _store_documents(table, current_documents(lines), kept={})
     report = IngestReport(counts.lines_read, counts.lines_quarantined, written)
     logger.info("ingested into %s: %s", table.location, report)
     return report
@@ -97,15 +98,33 @@ def upsert_export(
 ) -> DataFrame:
     """Insert new documents into a patient table and replace older versions; delete nothing.
 
-    ``initial`` stands in for a table that has not been written yet. Returns the new table with
-    the ``action`` taken on each document.
+    ``initial`` stands in for a table that has not been written yet. Only the months of admission
+    that a document leaves or enters are rewritten. Returns the new table with the ``action`` taken
+    on each document.
     """
     quarantine_lines(lines, table.location)
-    incoming = current_documents(lines)
+    incoming = materialize(current_documents(lines))
     stored = table.read() if table.exists() else initial
     if stored is None:
         stored = incoming.limit(0)
-    updated = apply_changes(stored, materialize(newer_documents(stored, incoming)))
-    written = table.replace(updated.drop("action"))
+    changes = materialize(newer_documents(stored, incoming))
+    kept = _untouched_folders(table, changes)
+    affected = table.read(table.folders.keys() - kept) if table.exists() else stored
+    written = _store_documents(table, apply_changes(affected, changes).drop("action"), kept)
     logger.info("%s now holds %d documents", table.location, written)
-    return updated
+    return apply_changes(stored, changes)
+
+
+def _untouched_folders(table: StoredTable, changes: DataFrame) -> dict[str, int]:
+    if not table.exists():
+        return {}
+    replaced = rows_with_keys(table.read(), changes.select("_id"), ["_id"])
+    parts = replaced.selectExpr(_ADMISSION_PART).union(changes.selectExpr(_ADMISSION_PART))
+    touched = {"", *(row[PART] for row in parts.distinct().collect())}
+    return {name: size for name, size in table.folders.items() if part_of(name) not in touched}
+
+
+def _store_documents(table: StoredTable, documents: DataFrame, kept: dict[str, int]) -> int:
+    folders = kept | table.stage_parts(documents.selectExpr("*", _ADMISSION_PART))
+    table.publish(folders, documents)
+    return sum(folders.values())

@@ -9,7 +9,12 @@ from pyspark.sql import DataFrame
 
 from wardflow.functions.notes import NOTE_HEADINGS
 from wardflow.operators.distress import FLAG_COLUMNS, distress_features, with_distress_flags
-from wardflow.operators.patients import patient_in_bed, with_note_values
+from wardflow.operators.patients import (
+    append_patients,
+    base_table,
+    patient_in_bed,
+    with_note_values,
+)
 from wardflow.session import materialize
 from wardflow.sources.stored import export_csv
 
@@ -24,6 +29,27 @@ class BedResult:
     features: DataFrame = field(repr=False)
 
 
+@dataclass(frozen=True)
+class AddedBed:
+    """Whether a bed has a document, and the base table with that patient's row added if so."""
+
+    found: bool
+    base: DataFrame = field(repr=False)
+
+
+def add_bed_patient(
+    base: DataFrame, patients: DataFrame, hospital: str, unit: str, bed: str | int
+) -> AddedBed:
+    """Append a bed's present or last occupant to a base table, even if they are in it already.
+
+    Columns are lined up by name, and are null where one side lacks them.
+    """
+    row = materialize(base_table(patient_in_bed(patients, hospital, unit, bed)))
+    found = not row.isEmpty()
+    logger.info("bed %s of %s, %s: %s", bed, unit, hospital, "added" if found else "not found")
+    return AddedBed(found, append_patients(base, row) if found else base)
+
+
 def write_feature_table(patients: DataFrame, location: str) -> DataFrame:
     """Store the feature table of every document as CSV, unless there is none, and return it."""
     features = distress_features(patients)

@@ -18,9 +18,9 @@ from wardflow.operators.distress import (
     with_distress_flags,
 )
 from wardflow.operators.joins import join_lookup, rows_with_keys
-from wardflow.operators.patients import admitted, flatten, preferred_ids, with_note_values
+from wardflow.operators.patients import admitted, as_written, preferred_ids, with_note_values
 from wardflow.operators.vitals import DOCUMENT_STAY
-from wardflow.schemas import BED, LISTED_BED, leaves
+from wardflow.schemas import BED, KEPT_FIELDS, LISTED_BED, WHOLE_DOCUMENT, leaves
 
 CLASH_SUFFIX = "_csv"
 
@@ -49,6 +49,8 @@ def with_list_columns(occupants: DataFrame, cohort: DataFrame) -> DataFrame:
     """
     taken = {name.lower() for name in occupants.columns}
     taken |= {".".join(path).lower() for path, _ in leaves(occupants.schema)}
+    if WHOLE_DOCUMENT in occupants.columns:
+        taken |= {name.lower() for name in KEPT_FIELDS}
     names = {}
     for name in cohort.columns:
         if name not in LISTED_BED:
@@ -66,7 +68,7 @@ def cohort_base_table(
 ) -> DataFrame:
     """A list's base table: one row per matched list row, or per bed without its columns."""
     occupants = with_note_values(cohort_patients(patients, cohort))
-    return flatten(with_list_columns(occupants, cohort) if list_columns else occupants)
+    return as_written(with_list_columns(occupants, cohort) if list_columns else occupants)
 
 
 def cohort_feature_table(flagged: DataFrame, cohort: DataFrame) -> DataFrame:

@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from wardflow.functions.keywords import KeywordRule
 from wardflow.functions.labs import LabRule, Limit, PresenceRule, ReportRule
 from wardflow.functions.sql import aliased, identifier
-from wardflow.schemas import AGE, ORDER_KINDS, ORDER_STATUSES, PATIENT, TEXT, leaves
+from wardflow.functions.whole import cell_at, whole_or_typed
+from wardflow.schemas import AGE, ORDER_KINDS, ORDER_STATUSES, PATIENT, TEXT, WHOLE_DOCUMENT, leaves
 
 # The short name of each flag, and its column.
 FLAGS = {
@@ -152,10 +153,15 @@ def with_distress_flags(patients: DataFrame) -> DataFrame:
 def project_features(flagged: DataFrame, extra_columns: Sequence[str] = ()) -> DataFrame:
     """The feature columns under dotted names, then those ``extra_columns`` not among them.
 
-    A column that the input lacks is null.
+    A column that the input lacks is null. Of ingested documents the cells are shown as text, with
+    lists whole, as in their base table.
     """
     present = {".".join(path): identifier(*path) for path, _ in leaves(flagged.schema)}
     declared = {".".join(path): data_type for path, data_type in leaves(PATIENT)}
+    if WHOLE_DOCUMENT in flagged.columns:
+        flagged = flagged.withColumn(WHOLE_DOCUMENT, F.expr(whole_or_typed(flagged.schema)))
+        shown = (name for name in FEATURE_COLUMNS if name not in FLAG_COLUMNS)
+        present |= {name: cell_at(WHOLE_DOCUMENT, name) for name in shown}
 
     def value(name: str) -> str:
         data_type = "boolean" if name in FLAG_COLUMNS else declared.get(name, TEXT).simpleString()

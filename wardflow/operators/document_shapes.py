@@ -2,81 +2,16 @@
 
 from __future__ import annotations
 
-from collections import Counter
-
 from pyspark.sql import DataFrame
 
 from wardflow.functions.notes import NOTE_HEADINGS
-from wardflow.functions.sql import columns, let, literal, literals, named_struct
-from wardflow.functions.variants import (
-    as_list,
-    as_object,
-    as_text,
-    instant,
-    list_length,
-    member,
-    nesting_depth,
-    object_keys,
-    only_text,
-    portable_json,
-)
-from wardflow.operators.documents import DOCUMENT, typed_fields
+from wardflow.functions.sql import columns, let, named_struct
+from wardflow.functions.variants import as_object, as_text, instant, list_length, member, only_text
+from wardflow.functions.whole import all_nodes, leaf_nodes
+from wardflow.operators.documents import DOCUMENT, whole_patients
 from wardflow.operators.patients import with_note_values
-from wardflow.schemas import KEPT_FIELDS, OTHER_FIELDS
-from wardflow.session import materialize
-
-MAX_WIDE_COLUMNS = 2000
-
-_NODES = "array<struct<path: string, kind: string, value: variant>>"
-
-
-def _kind(value: str) -> str:
-    return let(
-        "keys",
-        object_keys(value),
-        f"""CASE
-            WHEN keys = array('$oid') THEN 'id'
-            WHEN keys = array('$date') THEN 'date'
-            WHEN keys IS NOT NULL THEN 'object'
-            WHEN {list_length(value)} IS NOT NULL THEN 'list'
-            ELSE coalesce(
-                map('STRING', 'text', 'BOOLEAN', 'boolean', 'VOID', 'null')[
-                    schema_of_variant({value})],
-                'number')
-        END""",
-    )
-
-
-def _node(path: str, value: str) -> str:
-    return named_struct({"path": path, "kind": _kind(value), "value": value})
-
-
-def _walk(fields: str, open_lists: bool) -> str:
-    """Every value below a map of top-level ``fields``, as (path, kind, value).
-
-    A fold within the row opens one level per step, for as many steps as the line is deep.
-    """
-    in_object = f"""transform(map_entries({as_object("node.value")}), field ->
-        {_node("concat(node.path, '.', field.key)", "field.value")})"""
-    in_list = f"""transform({as_list("node.value")}, item ->
-        {_node("concat(node.path, '[]')", "item")})"""
-    opened = "('object', 'list')" if open_lists else "('object')"
-    next_level = f"""flatten(transform(
-        filter(walk.level, node -> node.kind IN {opened}),
-        node -> IF(node.kind = 'object', {in_object}, {in_list})))"""
-    top_level = f"transform(map_entries({fields}), field -> {_node('field.key', 'field.value')})"
-    return f"""aggregate(
-        sequence(1, {nesting_depth("body")}),
-        named_struct('seen', cast(array() AS {_NODES}), 'level', {top_level}),
-        (walk, step) -> IF(
-            size(walk.level) = 0,
-            walk,
-            named_struct('seen', concat(walk.seen, walk.level), 'level', {next_level})),
-        walk -> walk.seen)"""
-
-
-def _leaves(fields: str) -> str:
-    return f"filter({_walk(fields, open_lists=False)}, leaf -> leaf.kind != 'object')"
+from wardflow.operators.wide import wide_table
+from wardflow.schemas import WHOLE_DOCUMENT, patient_fields
 
 
 def document_leaves(documents: DataFrame) -> DataFrame:
@@ -92,7 +27,7 @@ def document_leaves(documents: DataFrame) -> DataFrame:
         "time_value": f"IF(leaf.kind = 'date', {instant('leaf.value')}, NULL)",
         "items": list_length("leaf.value"),
     }
-    leaves = f"transform({_leaves(as_object(*DOCUMENT))}, leaf -> {named_struct(typed)})"
+    leaves = f"transform({leaf_nodes(as_object(*DOCUMENT), 'body')}, leaf -> {named_struct(typed)})"
     return documents.selectExpr("line_id", f"inline({leaves})")
 
 
@@ -101,7 +36,7 @@ def field_shapes(documents: DataFrame) -> DataFrame:
 
     Each line also emits its distinct shapes, so lines are counted without shuffling their ids.
     """
-    nodes = _walk(as_object(*DOCUMENT), open_lists=True)
+    nodes = all_nodes(as_object(*DOCUMENT), "body", open_lists=True)
     tagged = let(
         "shapes",
         f"transform({nodes}, found -> concat(found.kind, ' ', found.path))",
@@ -124,40 +59,7 @@ def field_shapes(documents: DataFrame) -> DataFrame:
     )
 
 
-def wide_base_table(documents: DataFrame, max_columns: int = MAX_WIDE_COLUMNS) -> DataFrame:
-    """One row per line, with a text column for each kept field in any document, and the notes.
-
-    Ids and dates are unwrapped and lists are JSON text. Should there be more than
-    ``max_columns`` paths, the rarest go together into a column ``otherFields``.
-    """
-    kept = f"map_filter({as_object(*DOCUMENT)}, (key, value) -> key IN ({literals(KEPT_FIELDS)}))"
-    unquoted = f"""IF(startswith(json, '"'), {as_text("parse_json(json)")}, json)"""
-    text = f"""IF(
-        leaf.kind IN ('id', 'date', 'list'),
-        {let("json", f"{portable_json('to_json(leaf.value)')}.text", unquoted)},
-        {as_text("leaf.value")})"""
-    cells = f"transform({_leaves(kept)}, leaf -> named_struct('path', leaf.path, 'text', {text}))"
-    rows = documents.select("line_id", *columns(cells=cells, notes=typed_fields()["notes"]))
-    rows = materialize(with_note_values(rows).drop("notes"))
-
-    usage = rows.selectExpr("explode(cells.path) AS path").groupBy("path").count()
-    found = [row.path for row in usage.sort(usage["count"].desc(), "path").take(max_columns + 1)]
-    paths = sorted(found[:max_columns], key=lambda path: (path != "_id", path))
-    wide = {
-        name: f"get(texts, int(array_position(paths, {literal(path)})) - 1)"
-        for name, path in zip(_distinct_names(paths), paths)
-    }
-    if len(found) > max_columns:
-        wide[OTHER_FIELDS] = f"filter(cells, cell -> cell.path NOT IN ({literals(paths)}))"
-    split = rows.selectExpr("*", "cells.path AS paths", "cells.text AS texts")
-    return split.select("line_id", *columns(**wide), *NOTE_HEADINGS)
-
-
-def _distinct_names(paths: list[str]) -> list[str]:
-    """Number the paths that differ from an earlier one only in case, as Spark cannot tell them."""
-    seen: Counter[str] = Counter()
-    names = []
-    for path in paths:
-        seen[path.lower()] += 1
-        names.append(path if seen[path.lower()] == 1 else f"{path}#{seen[path.lower()]}")
-    return names
+def wide_base_table(documents: DataFrame) -> DataFrame:
+    """One row per line, with a text column for each kept field in any document, and the notes."""
+    noted = with_note_values(whole_patients(documents, patient_fields("notes")))
+    return wide_table(noted.select("line_id", "_id", WHOLE_DOCUMENT, *NOTE_HEADINGS))

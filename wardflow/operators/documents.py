@@ -2,8 +2,7 @@
 
 Every irregular shape is settled here, once, so that rules and vitals jobs run the same code on
 exports as on the typed collection. A bad value costs only itself, never its list or document.
-Items of vitals, reports, notes and orders keep only their declared fields; for documents in full
-see :func:`portable_documents` and :mod:`wardflow.operators.document_shapes`.
+The typed columns have only the declared fields; :func:`whole_patients` also keeps all the rest.
 """
 
 from __future__ import annotations
@@ -12,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import DataType, StructType
 
 from wardflow.functions import variants
-from wardflow.functions.sql import columns, let, literal, named_struct
+from wardflow.functions.sql import columns, let, literal, literals, named_struct
 from wardflow.functions.values import decimal_number, iso_text, matches
 from wardflow.functions.variants import as_text, is_object, member, object_keys, one_or_many
 from wardflow.schemas import (
@@ -26,7 +25,9 @@ from wardflow.schemas import (
     PATIENT,
     TEXT,
     TEXTS,
+    WHOLE_DOCUMENT,
 )
+from wardflow.session import REPEATED_KEYS_SETTING
 
 # Where a parsed line holds its document. Spark's parser ignores whatever follows the first value,
 # so a line is parsed as the first item of a list whose second must be the line's own hash.
@@ -35,14 +36,21 @@ DOCUMENT = ("parsed", 0)
 # Free-text fields that are typed as one text but may be exported as a list of lines.
 _FREE_TEXT = ("chiefComplaint", "otherComplications", "onSet")
 
+_UNPARSED = (
+    " is valid JSON that Spark cannot hold: it has a text of over 20 million characters or about"
+    f" 1,000 levels, or it repeats a key while {REPEATED_KEYS_SETTING} is off"
+)
+
 
 def parse_lines(lines: DataFrame) -> DataFrame:
     """Add the ``parsed`` line, its ``_id``, and the ``reason`` if it is no document.
 
-    A key that an object repeats keeps its last value, for which the session is set to allow it.
+    A well-formed line that Spark cannot parse stops the job, rather than pass for a broken one.
     """
-    lines.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
-    framed = "try_parse_json(concat('[', body, ',', xxhash64(body), ']'))"
+    refusal = f"raise_error(concat('export line ', line_id, {literal(_UNPARSED)}))"
+    framed = f"""coalesce(
+        try_parse_json(concat('[', body, ',', xxhash64(body), ']')),
+        IF({variants.is_well_formed("body")}, {refusal}, NULL))"""
     is_one_value = f"{as_text('parsed', 1)} <=> string(xxhash64(body))"
     # A generator keeps later filters from being pushed below, where they would parse again.
     parsed = lines.selectExpr("*", f"explode(array({framed})) AS parsed")
@@ -79,7 +87,8 @@ def latest_versions(versions: DataFrame) -> DataFrame:
 
 def portable_documents(documents: DataFrame) -> DataFrame:
     """Each document as JSON text without id and date wrappers, and how many were replaced."""
-    portable = f"inline(array({variants.portable_json(as_text(*DOCUMENT))}))"
+    compact = variants.compact_json(as_text(*DOCUMENT), "body")
+    portable = f"inline(array({variants.portable_json(compact)}))"
     return documents.selectExpr(
         "line_id", "_id", f"{portable} AS (document, ids_converted, dates_converted)"
     )
@@ -104,21 +113,17 @@ def typed_patients(documents: DataFrame, schema: StructType = PATIENT) -> DataFr
     return documents.select("line_id", *columns(**typed_fields(schema)))
 
 
-def other_fields(schema: StructType = PATIENT) -> str:
-    """The kept fields that the typed columns do not hold, as a map to portable JSON text.
+def whole_patients(documents: DataFrame, schema: StructType = PATIENT) -> DataFrame:
+    """The typed columns, all kept fields as one unwrapped value, and ``line_id``."""
+    fields = variants.as_object(*DOCUMENT)
+    kept = f"to_json(map_filter({fields}, (key, value) -> key IN ({literals(KEPT_FIELDS)})))"
+    whole = {WHOLE_DOCUMENT: f"parse_json({variants.portable_json(kept)}.text)"}
+    return documents.select(*columns(**typed_fields(schema), **whole), "line_id")
 
-    These are the fields outside ``schema``, and text fields that were exported as an object.
-    """
-    content = {name: member("line", 0, name) for name in KEPT_FIELDS if name not in schema.names}
-    for field in schema:
-        if field.dataType in (TEXT, TEXTS) and field.name != "_id":
-            path = ("line", 0, field.name)
-            content[field.name] = f"IF({is_object(*path)}, {member(*path)}, NULL)"
-    entries = ", ".join(f"{literal(name)}, {value}" for name, value in content.items())
-    fields = let("line", "parsed", f"map({entries})")
-    present = f"map_filter({fields}, (name, content) -> content IS NOT NULL)"
-    portable = variants.portable_json("to_json(content)")
-    return f"transform_values({present}, (name, content) -> {portable}.text)"
+
+def current_documents(lines: DataFrame) -> DataFrame:
+    """The latest version of each exported document, typed and whole."""
+    return latest_versions(whole_patients(accepted_documents(lines)))
 
 
 def _typed(path: tuple[str, ...], data_type: DataType) -> str:

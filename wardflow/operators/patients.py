@@ -9,7 +9,9 @@ from pyspark.sql import functions as F
 
 from wardflow.functions.notes import NOTE_HEADINGS, heading_values
 from wardflow.functions.sql import aliased, columns, identifier, literal
-from wardflow.schemas import BED, leaves
+from wardflow.operators.joins import narrow_to, untouched_by
+from wardflow.operators.wide import wide_table, with_untyped_fields
+from wardflow.schemas import BED, WHOLE_DOCUMENT, leaves
 
 # Which of several documents stands for a bed or a stay: the least in this order, that is an
 # admitted one first, then the latest admission (unknown last), then the lowest id.
@@ -40,8 +42,17 @@ def with_note_values(patients: DataFrame, headings: Mapping[str, str] = NOTE_HEA
 
 
 def base_table(patients: DataFrame) -> DataFrame:
-    """The flattened documents with their diagnosis and summary notes: the input of features."""
-    return flatten(with_note_values(patients))
+    """The flattened documents with their diagnosis and summary notes: the input of features.
+
+    Ingested documents also get a text column for each kept field beyond the typed ones.
+    """
+    flat = flatten(with_note_values(patients))
+    return with_untyped_fields(flat) if WHOLE_DOCUMENT in flat.columns else flat
+
+
+def as_written(patients: DataFrame) -> DataFrame:
+    """Documents with one column per field, as jobs write them; ingested ones with lists whole."""
+    return wide_table(patients) if WHOLE_DOCUMENT in patients.columns else flatten(patients)
 
 
 def preferred(*fields: str) -> str:
@@ -91,7 +102,8 @@ def newer_documents(stored: DataFrame, incoming: DataFrame) -> DataFrame:
     Both sides have one row per ``_id``. A document replaces the stored one only if its
     ``updatedAt`` is strictly later, null being earlier than any time.
     """
-    stamps = stored.selectExpr("_id", "true AS _stored", "updatedAt AS _stored_at")
+    near = narrow_to(stored, incoming, ["_id"])
+    stamps = near.selectExpr("_id", "true AS _stored", "updatedAt AS _stored_at")
     action = """CASE
         WHEN _stored IS NULL THEN 'inserted'
         WHEN coalesce(updatedAt > _stored_at, updatedAt IS NOT NULL) THEN 'updated'
@@ -102,5 +114,6 @@ def newer_documents(stored: DataFrame, incoming: DataFrame) -> DataFrame:
 
 def apply_changes(stored: DataFrame, changes: DataFrame) -> DataFrame:
     """The stored table after :func:`newer_documents`; untouched rows have ``action`` kept."""
-    kept = stored.join(changes.select("_id"), "_id", "left_anti")
+    near = narrow_to(stored, changes, ["_id"]).join(changes.select("_id"), "_id", "left_anti")
+    kept = untouched_by(stored, changes, ["_id"]).unionByName(near)
     return append_patients(kept.selectExpr("*", "'kept' AS action"), changes)

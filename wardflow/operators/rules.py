@@ -6,18 +6,19 @@ some rule names and no patient is shuffled.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Mapping
 from functools import reduce
 
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from wardflow.functions.keywords import KeywordRule
+from wardflow.functions.keywords import ORDER_TEXTS, KeywordRule
 from wardflow.functions.labs import LabRule, Limit, ReportRule
 from wardflow.functions.notes import NOTE_HEADINGS
 from wardflow.functions.sql import literal, text_array
-from wardflow.schemas import ORDER_KINDS, ORDER_STATUSES, TEXT, TEXTS
+from wardflow.functions.whole import whole_or_typed
+from wardflow.schemas import TEXT, TEXTS, WHOLE_DOCUMENT
 from wardflow.session import materialize
 
 RULES_PER_SCAN = 200
@@ -25,13 +26,8 @@ RULES_PER_SCAN = 200
 
 def rule_targets(schema: StructType) -> set[str]:
     """What a stored keyword rule may search: text columns, order texts and note values."""
-    order_texts = {
-        f"orders.{status}.{kind}[{field}]"
-        for status in ORDER_STATUSES
-        for kind, field in ORDER_KINDS.items()
-    }
     text_columns = {field.name for field in schema if field.dataType in (TEXT, TEXTS)}
-    return text_columns | order_texts | set(NOTE_HEADINGS)
+    return text_columns | ORDER_TEXTS | set(NOTE_HEADINGS)
 
 
 def apply_keyword_rules(
@@ -47,6 +43,30 @@ def apply_keyword_rules(
     return _apply(patients, rules, to_rule, "matched", rules_per_scan)
 
 
+def apply_rules_to_any_field(
+    ingested: DataFrame, rules: DataFrame, own_rules: Mapping[str, KeywordRule] | None = None
+) -> DataFrame:
+    """``matched`` for each ingested document and rule, whose targets may be any kept field.
+
+    ``own_rules`` are applied too, and replace the stored rules of the same names.
+    """
+    for name, rule in (own_rules or {}).items():
+        own = rules.sparkSession.range(1).selectExpr(
+            f"{literal(name)} AS rule_name",
+            f"{text_array(filter(None, rule.keywords))} AS keywords",
+            f"{text_array(filter(None, rule.targets))} AS targets",
+        )
+        rules = rules.where(f"rule_name != {literal(name)}").unionByName(own, True)
+
+    def to_rule(row: Row) -> KeywordRule:
+        targets = [target for target in row.targets or () if target != "*"]
+        return KeywordRule(row.keywords or (), targets)
+
+    whole = f"{whole_or_typed(ingested.schema)} AS {WHOLE_DOCUMENT}"
+    documents = ingested.selectExpr("_id", "notes", whole)
+    return _apply(documents, rules, to_rule, "matched", RULES_PER_SCAN)
+
+
 def apply_lab_rules(
     patients: DataFrame, rules: DataFrame, rules_per_scan: int = RULES_PER_SCAN
 ) -> DataFrame:

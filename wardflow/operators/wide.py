@@ -1,0 +1,60 @@
+"""Ingested documents with a column for every kept field that any of them has."""
+
+from __future__ import annotations
+
+from collections.abc import Iterable, Sequence
+from itertools import count
+
+from pyspark.sql import DataFrame
+
+from wardflow.functions.sql import aliased, identifier, let, literal
+from wardflow.functions.variants import as_object, as_text
+from wardflow.functions.whole import leaf_nodes, whole_or_typed
+from wardflow.schemas import KEPT_FIELDS, WHOLE_DOCUMENT
+from wardflow.session import materialize
+
+
+def wide_table(patients: DataFrame) -> DataFrame:
+    """The documents' own columns replaced by a text column for each dotted path in any of them.
+
+    Lists are whole, as JSON text. ``line_id`` stays in front and any other column comes last.
+    """
+    others = [name for name in patients.columns if name not in (*KEPT_FIELDS, WHOLE_DOCUMENT)]
+    rows, paths = _with_cells(patients, others)
+    cells = dict(zip(distinct_names(paths, others), map(_cell, paths)))
+    first = [name for name in others if name == "line_id"]
+    last = [identifier(name) for name in others if name != "line_id"]
+    return rows.selectExpr(*first, *aliased(cells), *last)
+
+
+def with_untyped_fields(flat: DataFrame) -> DataFrame:
+    """A flattened table with a further text column for each path that it has no column for."""
+    rows, paths = _with_cells(flat, flat.columns)
+    paths = sorted(set(paths) - set(flat.columns))
+    cells = dict(zip(distinct_names(paths, flat.columns), map(_cell, paths)))
+    return rows.selectExpr(*map(identifier, flat.columns), *aliased(cells))
+
+
+def distinct_names(names: Iterable[str], taken: Iterable[str] = ()) -> list[str]:
+    """Number the names that repeat an earlier one in any case, as Spark cannot tell them apart."""
+    used, distinct = {name.lower() for name in taken}, []
+    for name in names:
+        choices = (f"{name}#{number}" if number > 1 else name for number in count(1))
+        distinct.append(next(choice for choice in choices if choice.lower() not in used))
+        used.add(distinct[-1].lower())
+    return distinct
+
+
+def _with_cells(patients: DataFrame, kept: Sequence[str]) -> tuple[DataFrame, list[str]]:
+    """The ``kept`` columns beside each document's paths and texts, and all the paths there are."""
+    leaves = leaf_nodes(as_object("whole"), "to_json(whole)")
+    cells = f"transform({leaves}, leaf -> struct(leaf.path, {as_text('leaf.value')} AS text))"
+    cells = let("whole", whole_or_typed(patients.schema), cells)
+    rows = materialize(patients.selectExpr(*map(identifier, kept), f"{cells} AS _cells"))
+    found = rows.selectExpr("explode(_cells.path) AS path").distinct().collect()
+    paths = ["_id", *sorted(row.path for row in found if row.path != "_id")]
+    return rows.selectExpr("*", "_cells.path AS _paths", "_cells.text AS _texts"), paths
+
+
+def _cell(path: str) -> str:
+    return f"get(_texts, int(array_position(_paths, {literal(path)})) - 1)"

@@ -5,14 +5,25 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from wardflow.functions.notes import NOTE_HEADINGS
+from wardflow.functions.sql import aliased, identifier
 from wardflow.jobs import cohorts as jobs
 from wardflow.operators import cohorts
 from wardflow.operators.distress import FLAG_COLUMNS
+from wardflow.operators.joins import join_lookup
 from wardflow.plans import tables
 from wardflow.schemas import BED, LISTED_BED
 from wardflow.session import work_folder
 
 _OCCUPANT = ("_id", "CPMRN", "encounters", *BED, "isCurrentlyAdmitted", "ICUAdmitDate", "name")
+_SHOWN_CELLS = (
+    "apacheScore",
+    "address.town",
+    "address.area.code",
+    "transferHistory",
+    "vitals",
+    "orders.active.medications",
+    "orders.completed.medications",
+)
 
 
 def read_cohort(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -53,6 +64,23 @@ def cohort_feature_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return result.features.select("_id", "name", "lastName", *FLAG_COLUMNS, *listed)
 
 
+def export_cohort_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ingest the export and store the list's tables; return each row's flags and some cells."""
+    result = jobs.run_cohort_from_export(
+        spark,
+        tables.path(data_dir, "cohort_list"),
+        tables.export_path(spark, data_dir),
+        work_folder(spark, "cohort"),
+        list_format="parquet",
+        export_format="parquet",
+    )
+    present = {name: f"nullif({identifier(name)}, '')" for name in result.base.columns}
+    cells = {name.replace(".", "_"): present.get(name, "string(NULL)") for name in _SHOWN_CELLS}
+    documents = result.base.selectExpr("_id", *aliased(cells)).dropDuplicates(["_id"])
+    rows = result.features.select("_id", *LISTED_BED, "study_arm", *FLAG_COLUMNS)
+    return join_lookup(rows, documents, ["_id"])
+
+
 def multi_cohort_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store a feature table per uploaded bed list and return each matched record's flags."""
     patients, files = tables.patients(spark, data_dir), tables.read(spark, data_dir, "cohort_files")

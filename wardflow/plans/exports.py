@@ -2,13 +2,17 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from wardflow.functions.keywords import KeywordRule
 from wardflow.functions.notes import NOTE_HEADINGS
 from wardflow.jobs import exports
-from wardflow.operators import document_shapes, documents, keyword_audit, patients
+from wardflow.operators import document_shapes, documents, keyword_audit, patients, rules
 from wardflow.operators.distress import FLAG_COLUMNS
+from wardflow.operators.wide import distinct_names
 from wardflow.plans import tables
 from wardflow.schemas import BED, INT, PATIENT, TEXT, patient_fields, record
 from wardflow.session import work_folder
@@ -16,6 +20,13 @@ from wardflow.sources.stored import StoredTable
 
 _PLACE = ("CPMRN", "encounters", *BED, "isCurrentlyAdmitted")
 
+# Rules that reach into lists and nested fields.
+EXAMPLE_RULES = {
+    "free_text": KeywordRule(["inj"], ["orders.active.medications[freeText]"]),
+    "district": KeywordRule(["z1"], ["address.area.code"]),
+    "imaging": KeywordRule(["film"], ["documents[label]"]),
+}
+
 
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return documents.accepted_documents(tables.export(spark, data_dir))
@@ -48,7 +59,7 @@ def export_field_shapes(spark: SparkSession, data_dir: str) -> DataFrame:
 def export_wide_base_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store every document's kept fields as CSV; return them with underscores for the dots."""
     wide = exports.write_wide_base_table(tables.export(spark, data_dir), work_folder(spark, "base"))
-    return wide.toDF(*(name.replace(".", "_") for name in wide.columns))
+    return wide.toDF(*distinct_names(name.replace(".", "_") for name in wide.columns))
 
 
 def note_values(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -86,6 +97,16 @@ def export_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def any_field_rule_flags(
+    spark: SparkSession, data_dir: str, own_rules: Mapping[str, KeywordRule] = EXAMPLE_RULES
+) -> DataFrame:
+    """Ingest the export, and apply the users' keyword rules and ``own_rules`` to any kept field."""
+    table = StoredTable(spark, work_folder(spark, "patients"))
+    exports.ingest_export(tables.export(spark, data_dir), table)
+    stored_rules = tables.read(spark, data_dir, "keyword_rules")
+    return rules.apply_rules_to_any_field(table.read(), stored_rules, own_rules)
+
+
 def export_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the patient table brought up to date from the export, and show what happened."""
     table = StoredTable(spark, work_folder(spark, "patients"))

@@ -60,9 +60,9 @@ def flag_orders(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def keyword_match(spark: SparkSession, data_dir: str, keyword: str = "pneumonia") -> DataFrame:
-    """Whether one keyword occurs in any searchable text of each patient."""
+    """Whether one keyword occurs in any text of each patient, notes and lab reports included."""
     patients = tables.patients(spark, data_dir)
-    anywhere = KeywordRule([keyword], sorted(rules.rule_targets(patients.schema)))
+    anywhere = KeywordRule([keyword], ["*"])
     return with_rules(patients, {"matched": anywhere}).select("_id", "matched")
 
 

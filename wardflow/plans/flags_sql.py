@@ -24,9 +24,10 @@ FLAG_HISTORY = f"{WITH} SELECT _id, isRelevantHistory FROM flags"
 
 FLAG_ORDERS = f"{WITH} SELECT _id, isRelevantOrder FROM flags"
 
-KEYWORD_MATCH = f"""{WITH}
-SELECT _id, _id IN (SELECT _id FROM texts WHERE contains(lower(text), 'pneumonia')) AS matched
-FROM docs"""
+KEYWORD_MATCH = """
+SELECT _id, bool_or(contains(lower(leaf.atom::VARCHAR), 'pneumonia')) AS matched
+FROM patients, json_tree(to_json(patients)) AS leaf
+GROUP BY _id"""
 
 KEYWORD_RULE_FLAGS = f"""{WITH}, pairs AS (
     SELECT rule_name, target, unnest(keywords) AS keyword

@@ -2,21 +2,25 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from wardflow.functions.notes import NOTE_HEADINGS
-from wardflow.jobs.features import look_up_bed
+from wardflow.jobs import features
 from wardflow.operators import census, experiment, linkage, patients
 from wardflow.plans import tables
 from wardflow.schemas import BED
 from wardflow.session import work_folder
+from wardflow.sources.formats import csv_ready
 from wardflow.sources.readers import read_patients
-from wardflow.sources.stored import StoredTable
+from wardflow.sources.stored import StoredTable, export_csv
 
 DEFAULT_BED = ("Quorvane Central", "MICU 1", "01")
 
 _IDENTITY = ("_id", "CPMRN", "encounters", *BED)
 _REGISTER = (*_IDENTITY, "isCurrentlyAdmitted", "ICUAdmitDate", "name", "lastName")
+_BASE = (*_IDENTITY, "ICUAdmitDate", "name", "lastName", "`age.year` AS age_year", *NOTE_HEADINGS)
 
 
 def scan_patients(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -45,7 +49,7 @@ def bed_features(
     spark: SparkSession, data_dir: str, bed: tuple[str, str, str] = DEFAULT_BED
 ) -> DataFrame:
     """The note values and distress flags of the patient in one bed."""
-    return look_up_bed(tables.patients(spark, data_dir), *bed).features
+    return features.look_up_bed(tables.patients(spark, data_dir), *bed).features
 
 
 def bed_occupants(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -56,17 +60,29 @@ def bed_occupants(spark: SparkSession, data_dir: str) -> DataFrame:
 def admitted_base_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main base-table columns of everyone admitted, with diagnosis and summary notes."""
     base = patients.base_table(patients.admitted(tables.patients(spark, data_dir)))
-    return base.selectExpr(
-        *_IDENTITY, "ICUAdmitDate", "name", "lastName", "`age.year` AS age_year", *NOTE_HEADINGS
-    )
+    return base.selectExpr(*_BASE)
+
+
+def add_bed_patient(
+    spark: SparkSession,
+    data_dir: str,
+    beds: Sequence[tuple[str, str, str]] = (DEFAULT_BED, (*DEFAULT_BED[:2], "999")),
+) -> DataFrame:
+    """The base table of everyone admitted, with the patients of some beds ``added`` in turn."""
+    everyone = tables.patients(spark, data_dir)
+    base = patients.base_table(patients.admitted(everyone)).selectExpr("*", "false AS added")
+    for bed in beds:
+        base = features.add_bed_patient(base, everyone, *bed).base
+    return base.selectExpr(*_BASE, "added IS NULL AS added")
 
 
 def export_base(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the whole collection's base table as CSV and read its main columns back."""
-    table = StoredTable(spark, work_folder(spark, "base"), "csv")
-    table.replace(patients.base_table(tables.patients(spark, data_dir)))
+    location = work_folder(spark, "base")
+    base = patients.base_table(tables.patients(spark, data_dir))
+    stored = StoredTable(spark, location).read() if export_csv(base, location) else csv_ready(base)
     notes = (f"from_json({name}, 'array<string>') AS {name}" for name in NOTE_HEADINGS)
-    return table.read().selectExpr(*_REGISTER, "`age.year` AS age_year", *notes)
+    return stored.selectExpr(*_REGISTER, "`age.year` AS age_year", *notes)
 
 
 def daily_census(spark: SparkSession, data_dir: str) -> DataFrame:

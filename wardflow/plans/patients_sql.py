@@ -33,6 +33,14 @@ SELECT _id, CPMRN, encounters, hospitalName, unitName, bedNo, ICUAdmitDate, name
     age.year AS age_year, notesDiagnoses, notesSummary
 FROM admitted JOIN note_lists USING (_id)"""
 
+ADD_BED_PATIENT = f"""{WITH}, chosen AS (
+    SELECT _id, false AS added FROM admitted
+    UNION ALL SELECT _id, true FROM occupants WHERE {_IN_BED}
+)
+SELECT _id, CPMRN, encounters, hospitalName, unitName, bedNo, ICUAdmitDate, name, lastName,
+    age.year AS age_year, notesDiagnoses, notesSummary, added
+FROM chosen JOIN docs USING (_id) JOIN note_lists USING (_id)"""
+
 EXPORT_BASE = f"""{WITH}
 SELECT {_REGISTER}, age.year AS age_year, notesDiagnoses, notesSummary
 FROM docs JOIN note_lists USING (_id)"""

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from wardflow import schemas
-from wardflow.session import work_folder
+from wardflow.session import REPEATED_KEYS_SETTING, work_folder
 from wardflow.sources import readers
 from wardflow.sources.history_store import HistoryStore
 
@@ -18,6 +18,7 @@ SCHEMAS = {
     "history_files": schemas.CSV_FILE,
     "cohort_files": schemas.CSV_FILE,
     "case_reviews": schemas.CASE_REVIEW,
+    "chart_reviews": schemas.CASE_REVIEW,
     "keyword_rules": schemas.KEYWORD_RULE,
     "lab_rules": schemas.LAB_RULE,
 }
@@ -39,8 +40,15 @@ def history(spark: SparkSession, data_dir: str) -> DataFrame:
     return read(spark, data_dir, "vitals_history")
 
 
+def export_path(spark: SparkSession, data_dir: str) -> str:
+    """Where the export is. Repeated JSON keys are allowed unless the session says otherwise."""
+    if spark.conf.get(REPEATED_KEYS_SETTING, None) is None:
+        spark.conf.set(REPEATED_KEYS_SETTING, "true")
+    return path(data_dir, "patient_export")
+
+
 def export(spark: SparkSession, data_dir: str) -> DataFrame:
-    return readers.read_export(spark, path(data_dir, "patient_export"), "parquet")
+    return readers.read_export(spark, export_path(spark, data_dir), "parquet")
 
 
 def cohort(spark: SparkSession, data_dir: str) -> DataFrame:

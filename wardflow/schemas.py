@@ -53,8 +53,8 @@ KEPT_FIELDS = tuple(
     """.split()
 )
 
-# The column in which a table keeps the fields that have no column of their own.
-OTHER_FIELDS = "otherFields"
+# The VARIANT column in which an ingested table has every kept field, whole and unwrapped.
+WHOLE_DOCUMENT = "wholeDocument"
 
 TEXT = StringType()
 TEXTS = ArrayType(TEXT)

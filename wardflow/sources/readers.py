@@ -3,17 +3,19 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql.types import ArrayType, DataType, MapType, StructType
 
 from wardflow.functions.sql import aliased, identifier
+from wardflow.functions.variants import as_text
+from wardflow.operators.documents import current_documents
 from wardflow.schemas import (
     EXPORT_LINE,
     HISTORY,
     KEPT_FIELDS,
     LISTED_BED,
-    OTHER_FIELDS,
     PATIENT,
     TEXT,
+    WHOLE_DOCUMENT,
     record,
 )
 from wardflow.sources.formats import reader, typed_cells
@@ -53,11 +55,19 @@ def read_patients(
     """The patient collection, from a stored table, plain files or any installed connector.
 
     Without a ``schema`` it has the declared patient columns and then the other kept fields: as the
-    files type them, or as text where the source has no schema. ``options`` go to the source.
+    files type them, nested ones included, or as text where the source has no schema. ``options``
+    go to the source. JSON lines are read as an ingest would store them: the latest version of each
+    document, typed and whole. To see the lines that are no documents, ingest them instead.
     """
     if location and (stored := StoredTable(spark, location)).exists():
         schema = schema or _with_kept_fields(stored.read().schema)
         return reader(spark, stored.file_format).schema(schema).load(stored.paths())
+    if file_format in ("json", JSON_LINES):
+        others = [name for name in KEPT_FIELDS if name not in PATIENT.names]
+        texts = aliased({name: as_text(WHOLE_DOCUMENT, name) for name in others})
+        documents = current_documents(read_export(spark, location))
+        documents = documents.selectExpr("* EXCEPT (line_id)", *texts)
+        return documents.to(schema) if schema else documents
     source = reader(spark, file_format).options(**options)
     if schema is None and file_format in _SELF_DESCRIBING:
         schema = _with_kept_fields(source.load(location).schema)
@@ -67,8 +77,23 @@ def read_patients(
 
 
 def _with_kept_fields(available: StructType) -> StructType:
-    wanted = {*KEPT_FIELDS, OTHER_FIELDS} - set(PATIENT.names)
-    return StructType([*PATIENT, *(field for field in available if field.name in wanted)])
+    kept = [field for field in available if field.name in (*KEPT_FIELDS, WHOLE_DOCUMENT)]
+    return _widened(PATIENT, StructType(kept))
+
+
+def _widened(declared: DataType, found: DataType | None) -> DataType:
+    """The declared type, with the further fields that ``found`` has at any depth."""
+    if type(declared) is not type(found):
+        return declared
+    if isinstance(declared, ArrayType):
+        return ArrayType(_widened(declared.elementType, found.elementType))
+    if isinstance(declared, MapType):
+        return MapType(declared.keyType, _widened(declared.valueType, found.valueType))
+    if not isinstance(declared, StructType):
+        return declared
+    further = {field.name: field.dataType for field in found}
+    known = {f.name: _widened(f.dataType, further.pop(f.name, None)) for f in declared}
+    return record(**known, **further)
 
 
 def read_history(spark: SparkSession, location: str, file_format: str = "parquet") -> DataFrame:
