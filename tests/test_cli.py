@@ -36,6 +36,8 @@ def test_from_an_export_to_features(run):
     assert bed["found"] and bed["isRelevantDiagnose"]
     assert len(run("feature-table --patients @patients --output @features")["folders"]) == 1
     assert len(run("export-base-table --export @export.jsonl --output @wide")["folders"]) == 1
+    from_export = "export-cohort --list @lists/beds.csv --export @export.jsonl --output @direct"
+    assert run(from_export) == {"rows_read": 1, "rows_matched": 1}
     for line in (
         "cohort-features --list @lists/beds.csv --output @study",
         "cohort-base --list @lists/beds.csv --output @base --beds-only",
@@ -54,6 +56,7 @@ def test_keeping_a_history(run, tmp_path):
     assert first == {"patients_read": 1, "rows_added": 0, "rows_quarantined": 0, "total_rows": 3}
     assert run(f"enrol-cohort {both} --list @lists/beds.csv")["total_rows"] == 3
     assert run(f"experiment-extract {both} --output @extract")["folders"]
+    assert run("import-flag-edits --edits @desks --history @history") == {"rows_changed": 0}
     assert run(f"backfill-history {both}") == {"rows_added": 0}
     assert run("compact-history --history @history")["total_rows"] == 2
     assert run("load-vitals --export @export.jsonl --history @history")["rows_added"] == 0

@@ -13,12 +13,14 @@ from pyspark.sql import functions as F
 
 from tests.comparing import assert_rows
 from tests.odd_tables import write_table
-from tests.rows import entry, history_of, patient, patients_of, reading
+from tests.rows import entry, frame, history_of, patient, patients_of, reading
 from wardflow import HistoryStore, merge_vitals, read_history, refresh_vitals, update_history
 from wardflow.jobs import vitals as jobs
+from wardflow.operators.history import merge_fetch
 from wardflow.plans import tables
 from wardflow.plans.vitals import refresh_run_counts
-from wardflow.schemas import HISTORY
+from wardflow.schemas import CSV_FILE, HISTORY
+from wardflow.session import shared_folder
 from wardflow.sources.history_store import HistoryChange
 
 FORMATS = pytest.mark.parametrize("file_format", ["parquet", "csv"])
@@ -55,6 +57,26 @@ def test_worked_merge(spark):
     assert_rows(merge_vitals(history_of(spark, *STORED), history_of(spark, *SNAPSHOT)), MERGED)
 
 
+@pytest.mark.parametrize(
+    "stored, admitted, vitals, expected",
+    [
+        (STORED[:3], False, [entry(1)], STORED[:3]),
+        ([], True, [], []),
+        ([], True, [entry(1)], [reading("A", 1)]),
+        (STORED[:3], True, [], [row | {"isDischarged": True} for row in STORED[:3]]),
+        (STORED[:3], True, [entry(8)], [*MERGED[:3], reading("A", 8, chosen=True)]),
+    ],
+    ids=["nobody admitted", "both empty", "empty history", "no readings", "both have rows"],
+)
+def test_the_five_cases_of_a_run(spark, stored, admitted, vitals, expected):
+    patients = patients_of(spark, patient("A", isCurrentlyAdmitted=admitted, vitals=vitals))
+    assert_rows(merge_fetch(history_of(spark, *stored), patients), expected)
+
+
+def test_an_empty_history_takes_a_snapshots_own_flags(spark):
+    assert_rows(merge_vitals(history_of(spark), history_of(spark, *SNAPSHOT)), SNAPSHOT[:-1])
+
+
 def test_absent_columns_are_added_and_extra_ones_kept(spark):
     stored = history_of(spark, STORED[0]).drop("RR", "isDischarged").withColumn("note", F.lit("x"))
     merged = merge_vitals(stored, history_of(spark, reading("A", 11)))
@@ -92,8 +114,9 @@ def test_a_stored_history_takes_a_snapshot_once(spark, tmp_path, file_format):
     assert_rows(store.read_quarantine(), [STORED[-1], SNAPSHOT[-1]])
 
     reopened = HistoryStore(spark, str(tmp_path))
-    assert update_history(history_of(spark, *SNAPSHOT), reopened) == HistoryChange(0, 1, 9)
+    assert update_history(history_of(spark, *SNAPSHOT), reopened) == HistoryChange(0, 0, 9)
     assert_rows(reopened.read(), MERGED)
+    assert_rows(reopened.read_quarantine(), [STORED[-1], SNAPSHOT[-1]])
 
 
 @FORMATS
@@ -119,13 +142,62 @@ def test_a_second_writer_cannot_undo_the_first(spark, tmp_path):
 def test_runs_do_not_rewrite_discharged_rows(spark, tmp_path):
     store = HistoryStore(spark, str(tmp_path))
     store.replace(history_of(spark, *MERGED))
-    closed = [path for path in store.table.paths() if path.endswith("closed")]
+    closed = [path for path in store.table.paths() if "=closed" in path]
     update_history(history_of(spark, reading("A", 20), reading("B", 10)), store)
     assert closed and set(closed) < set(store.table.paths())
     assert_rows(store.read_open().select("cpmrn").distinct(), [("A",)])
     assert store.read().count() == len(MERGED) + 1
 
 
+def store_with_closed_months(spark, location) -> tuple[HistoryStore, list[str]]:
+    """An open stay A, and closed stays B and C; the closed folders come in order of time."""
+    closed = [("B", 1, False), ("B", 2000, True), ("C", 4000, False)]
+    rows = [reading(stay, hours, chosen=flag, discharged=True) for stay, hours, flag in closed]
+    store = HistoryStore(spark, str(location))
+    store.replace(history_of(spark, reading("A", 1), *rows))
+    return store, sorted(path for path in store.table.paths() if "=closed" in path)
+
+
+def make_unreadable(folders):
+    for file in (file for folder in folders for file in Path(folder).glob("*.parquet")):
+        file.write_text("deliberately corrupt content, made up for the test")
+
+
+def test_a_run_without_a_returning_stay_opens_no_closed_file(spark, tmp_path):
+    store, closed = store_with_closed_months(spark, tmp_path)
+    make_unreadable(closed)
+    snapshot = history_of(spark, reading("A", 1), reading("A", 2), reading("D", 4000))
+    assert update_history(snapshot, store) == HistoryChange(2, 0, 6)
+
+
+def test_a_returning_stay_opens_only_the_months_of_its_readings(spark, tmp_path):
+    store, closed = store_with_closed_months(spark, tmp_path)
+    make_unreadable(closed[1:])
+    update_history(history_of(spark, reading("B", 1), reading("B", 2)), store)
+    assert_rows(store.read_open(), [reading("B", 2, chosen=True)])
+
+
+def test_enrolments_and_flag_edits_leave_other_months_in_place(spark, tmp_path):
+    store, closed = store_with_closed_months(spark, tmp_path)
+    beds = spark.sql("SELECT 'North' AS hospital_name, 'ICU' AS unit_name, '01' AS bed_no")
+    jobs.enrol_cohort(patients_of(spark, patient("C")), beds, store)
+    assert set(closed) & set(store.table.paths()) == set(closed[:2])
+
+    text = "isChosenForExperiment,RR,HR,vitalTimestamp,encounter,cpmrn\n"
+    edits = frame(spark, CSV_FILE, [{"csv_text": text + "TRUE,18,80.0,2024-01-01T01:00:00,1,B"}])
+    changed = [jobs.import_flag_edits(edits, store).where("changed").count() for _ in range(2)]
+    assert changed == [1, 0] and set(closed) & set(store.table.paths()) == {closed[1]}
+    assert store.read().columns == HISTORY.names
+    assert_rows(store.read().where("NOT isChosenForExperiment"), [reading("A", 1)])
+
+
+def test_a_run_leaves_no_copy_of_its_snapshot_behind(spark, tmp_path):
+    shared = Path(shared_folder(spark).removeprefix("file:"))
+    before = set(shared.rglob("*.parquet"))
+    update_history(history_of(spark, *SNAPSHOT), HistoryStore(spark, str(tmp_path)))
+    assert set(shared.rglob("*.parquet")) == before
+
+
 def test_the_first_snapshot_keeps_its_own_flags(spark, tmp_path):
     store = HistoryStore(spark, str(tmp_path / "new"))
     update_history(history_of(spark), store)

@@ -13,8 +13,8 @@ from tests import plain
 from tests.comparing import assert_rows, settings
 from tests.rows import at, history_of, patient, patients_of, reading
 from wardflow import distress_features, session
-from wardflow.jobs.exports import current_documents
 from wardflow.operators import baselines, history, joins
+from wardflow.operators.documents import current_documents
 from wardflow.operators.linkage import link_records
 from wardflow.operators.sequences import MAX_ROWS_SETTING, SlicedWindows, Windows, by_key_size
 from wardflow.operators.trends import fast_breathing_episodes, points, rolling_vitals
@@ -129,6 +129,14 @@ def test_large_tables_are_filtered_before_any_shuffle(spark, data_dir, name, col
     assert consumers and all("BroadcastHashJoin" in consumer for consumer in consumers)
 
 
+def test_new_readings_scan_the_history_once(spark, data_dir):
+    with settings(spark, {**AS_IF_LARGE, "spark.sql.maxMetadataStringLength": "2000"}):
+        added = QUERIES["new_readings"](spark, data_dir)
+        added.collect()
+        executed = plan_of(added).partition("== Initial Plan ==")[0]
+    assert executed.count("vitals_history.parquet") == 1
+
+
 def test_the_records_of_large_files_keep_their_numbers(spark, odd_dir, monkeypatch):
     monkeypatch.setattr(csv_files, "LARGE_FILE_BYTES", 5000)
     assert_rows(QUERIES["read_history_files"](spark, odd_dir), plain.read_history_files(odd_dir))
@@ -219,6 +227,27 @@ def test_clipping_goes_on_for_as_many_passes_as_it_takes(spark, max_rows):
     assert_rows(found, [("A", "1", "HR", 30, 6, 80.0, 80.0, 80.0)])
 
 
+@pytest.mark.parametrize("max_rows", [20_000, 20_001], ids=["sliced", "whole"])
+def test_one_huge_slip_does_not_cost_a_stay_its_baseline(spark, max_rows):
+    rows = spark.range(20_001).selectExpr("id", "explode(sequence(13, 18)) AS power")
+    stored = rows.selectExpr(
+        "string(power) AS cpmrn",
+        "'1' AS encounter",
+        "CASE id WHEN 0 THEN pow(10, power) WHEN 1 THEN 835 WHEN 2 THEN 80 ELSE 79 + id % 3 END HR",
+        "double(NULL) AS RR",
+    )
+    with large_keys_from(spark, max_rows):
+        found = baselines.clipped_baselines(stored)
+    clipped = ("1", "HR", 19_999, 2, 80.0, 79.0, 81.0)
+    assert_rows(found, [(str(power), *clipped) for power in range(13, 19)])
+
+
+@pytest.mark.parametrize("name", ["rolling_vitals", "vitals_before_abg"])
+def test_no_window_is_summed_anew_for_every_row(spark, data_dir, name):
+    starts = re.findall(r"\(RangeFrame, ([^,]+)", plan_of(QUERIES[name](spark, data_dir)))
+    assert set(starts) == {"unboundedpreceding$()"}
+
+
 def test_a_long_chain_and_a_large_group_each_become_one_person(spark):
     ids = [f"c{number:03d}" for number in random.Random(5).sample(range(120), 120)]
     chain = [

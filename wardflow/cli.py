@@ -63,6 +63,7 @@ _OPTIONS: dict[str, dict[str, dict[str, Any]]] = {
         "--list-format": {"default": "csv"},
     },
     "lists": {"--lists": {"required": True, "help": "a folder of bed lists as CSV files"}},
+    "edits": {"--edits": {"required": True, "help": "a folder of edited histories as CSV files"}},
     "beds-only": {"--beds-only": {"action": "store_true", "help": "leave out the list's columns"}},
     "bed": {name: {"required": True} for name in ("--hospital", "--unit", "--bed")},
     "output": {"--output": {"required": True, "help": "where to store the result"}},
@@ -183,6 +184,13 @@ def enrol_cohort(spark: SparkSession, args: Namespace) -> Report:
     return asdict(vitals.enrol_cohort(patients, cohort, _store(spark, args)))
 
 
+@command("edits", "history", "initial")
+def import_flag_edits(spark: SparkSession, args: Namespace) -> Report:
+    """Bring experiment flags edited in CSV copies back into the history."""
+    edited = vitals.import_flag_edits(read_csv_collection(spark, args.edits), _store(spark, args))
+    return {"rows_changed": edited.where("changed").count()}
+
+
 @command("history", "initial")
 def compact_history(spark: SparkSession, args: Namespace) -> Report:
     """Rewrite the history with each reading once."""
@@ -211,6 +219,14 @@ def cohort_features(spark: SparkSession, args: Namespace) -> Report:
     return {"rows_read": result.rows_read, "rows_matched": result.rows_matched}
 
 
+@command("list", "export", "output")
+def export_cohort(spark: SparkSession, args: Namespace) -> Report:
+    """Ingest an export and write a bed list's tables from it, with every kept field."""
+    formats = {"list_format": args.list_format, "export_format": args.export_format}
+    result = cohorts.run_cohort_from_export(spark, args.list, args.export, args.output, **formats)
+    return {"rows_read": result.rows_read, "rows_matched": result.rows_matched}
+
+
 @command("list", "patients", "output", "beds-only")
 def cohort_base(spark: SparkSession, args: Namespace) -> Report:
     """Write a bed list's base table."""

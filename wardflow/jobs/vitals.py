@@ -12,11 +12,12 @@ from wardflow.operators import history
 from wardflow.operators.cohorts import enrolled_stays
 from wardflow.operators.documents import accepted_documents, latest_versions, typed_patients
 from wardflow.operators.experiment import experiment_readings
-from wardflow.operators.history import conform, with_stay, without_stay
+from wardflow.operators.history import complete_columns, conform, with_stay, without_stay
 from wardflow.operators.patients import admitted
 from wardflow.operators.vitals import vitals_snapshot
 from wardflow.schemas import PATIENT_SNAPSHOT, patient_fields
-from wardflow.session import materialize
+from wardflow.session import materialize, scratch_space
+from wardflow.sources.csv_files import flag_edits
 from wardflow.sources.history_store import HistoryChange, HistoryStore, Progress
 from wardflow.sources.readers import JSON_LINES, read_export, read_patients
 from wardflow.sources.stored import StoredTable
@@ -72,8 +73,10 @@ def load_vitals_from_export(
     counts = quarantine_lines(lines, store.table.location)
     counts.require_documents()
     patients = latest_versions(typed_patients(accepted_documents(lines), _VITALS_FIELDS))
+    with scratch_space(spark):
+        refreshed = refresh_from(materialize(admitted(patients)), store)
     return LoadReport(
-        **asdict(refresh_from(materialize(admitted(patients)), store)),
+        **asdict(refreshed),
         documents_read=counts.documents_read,
         lines_quarantined=counts.lines_quarantined,
     )
@@ -100,13 +103,12 @@ def update_history(snapshot: DataFrame, store: HistoryStore) -> HistoryChange:
     The snapshot is written down first, so that every step sees the same rows even if the source
     is live. The first snapshot of an empty history is stored with the flags that it brings.
     """
-    snapshot = materialize(conform(snapshot))
-    stored = conform(store.read())
-    if not stored.isEmpty():
-        return apply_snapshot(snapshot, history.new_readings(stored, snapshot), store)
-    if not snapshot.isEmpty():
-        return apply_snapshot(snapshot, with_stay(snapshot), store)
-    return HistoryChange(0, 0, 0)
+    with scratch_space(snapshot.sparkSession):
+        snapshot = materialize(conform(snapshot))
+        related = conform(store.read_related(snapshot))
+        if snapshot.isEmpty() and related.isEmpty():
+            return HistoryChange(0, 0, 0)
+        return apply_snapshot(snapshot, history.run_additions(related, snapshot), store)
 
 
 def apply_snapshot(
@@ -126,13 +128,30 @@ def apply_snapshot(
 
 def enrol_cohort(patients: DataFrame, cohort: DataFrame, store: HistoryStore) -> HistoryChange:
     """Choose the stays of the admitted patients in a list's beds for the experiment."""
-    stays = materialize(enrolled_stays(patients, cohort))
-    return store.replace(history.enrol(history.complete_columns(store.read()), stays))
+    with scratch_space(patients.sparkSession):
+        stays = materialize(enrolled_stays(patients, cohort))
+        return store.edit(stays, lambda rows: history.enrol(complete_columns(rows), stays))
+
+
+def import_flag_edits(files: DataFrame, store: HistoryStore) -> DataFrame:
+    """Bring experiment flags that were edited in CSV copies back into a history.
+
+    Returns the whole new history, with ``changed`` on the rows whose flag the import turned.
+    """
+    edits = materialize(flag_edits(files))
+
+    def edited(rows: DataFrame) -> DataFrame:
+        return history.apply_flag_edits(complete_columns(rows), edits)
+
+    outcome = edited(store.read())
+    change = store.edit(edits, lambda rows: edited(rows).drop("changed"))
+    logger.info("imported flag edits into %s: %s", store.table.location, change)
+    return outcome
 
 
 def compact_history(store: HistoryStore) -> HistoryChange:
     """Rewrite a history with each reading once, which also merges its many small folders."""
-    stored = history.complete_columns(store.read())
+    stored = complete_columns(store.read())
     return store.replace(history.compact(stored), quarantine=without_stay(stored))
 
 

@@ -10,9 +10,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardflow.functions.sql import columns, identifier
-from wardflow.operators.joins import join_lookup, narrow_to
+from wardflow.operators.joins import join_lookup, narrow_to, untouched_by
 from wardflow.operators.patients import admitted
-from wardflow.operators.vitals import DOCUMENT_STAY, extract_readings
+from wardflow.operators.vitals import DOCUMENT_STAY, extract_readings, vitals_snapshot
 from wardflow.schemas import BED, HISTORY, HISTORY_FLAGS, READING, STAY
 
 HAS_STAY = "(cpmrn IS NOT NULL AND encounter IS NOT NULL)"
@@ -80,7 +80,24 @@ def mark_discharged(history: DataFrame, snapshot: DataFrame) -> DataFrame:
 
 def enrol(history: DataFrame, stays: DataFrame) -> DataFrame:
     """Set ``isChosenForExperiment`` on every row of the given stays; nothing else changes."""
-    return _set_flag(history, "isChosenForExperiment", distinct_stays(stays), "_listed")
+    near = narrow_to(history, stays, STAY)
+    chosen = _set_flag(near, "isChosenForExperiment", distinct_stays(stays), "_listed")
+    return untouched_by(history, stays, STAY).unionByName(chosen)
+
+
+def apply_flag_edits(history: DataFrame, edits: DataFrame) -> DataFrame:
+    """Give every row the experiment flag of the ``edits`` of its reading; true wins among them.
+
+    Adds ``changed``: whether the flag now differs from the stored one, null counting as false.
+    """
+    verdicts = edits.groupBy(*READING).agg(*columns(_edit="bool_or(isChosenForExperiment)"))
+    near = join_lookup(narrow_to(history, edits, STAY), verdicts, READING, nulls_match=True)
+    rows = near.unionByName(untouched_by(history, edits, STAY), allowMissingColumns=True)
+    outcome = {
+        "changed": F.expr("(_edit != (isChosenForExperiment IS TRUE)) IS TRUE"),
+        "isChosenForExperiment": F.coalesce("_edit", "isChosenForExperiment"),
+    }
+    return rows.withColumns(outcome).drop("_edit")
 
 
 def _set_flag(history: DataFrame, flag: str, stays: DataFrame, condition: str) -> DataFrame:
@@ -96,7 +113,11 @@ def unseen_readings(readings: DataFrame, known: DataFrame) -> DataFrame:
 
 def carry_flag(readings: DataFrame, history: DataFrame) -> DataFrame:
     """Give readings the experiment flag of their stay's latest stored row; false without one."""
-    chosen = history.groupBy(*STAY).agg(*columns(_chosen=LATEST_FLAG)).where("_chosen")
+    return _with_latest_flag(readings, narrow_to(history, readings, STAY), LATEST_FLAG)
+
+
+def _with_latest_flag(readings: DataFrame, history: DataFrame, latest: str) -> DataFrame:
+    chosen = history.groupBy(*STAY).agg(*columns(_chosen=latest)).where("_chosen")
     joined = join_lookup(readings, chosen, STAY)
     return joined.withColumn("isChosenForExperiment", F.expr("_chosen IS TRUE")).drop("_chosen")
 
@@ -104,25 +125,41 @@ def carry_flag(readings: DataFrame, history: DataFrame) -> DataFrame:
 def new_readings(history: DataFrame, snapshot: DataFrame) -> DataFrame:
     """What a snapshot adds: its unseen readings, late and corrected ones too, with their flag.
 
-    Only the stored rows of the snapshot's own stays are shuffled, a sliver of a long history.
+    The history is scanned once, and only the rows of the snapshot's own stays are shuffled.
     """
     snapshot = with_stay(snapshot)
     return _additions(narrow_to(with_stay(history), snapshot, STAY), snapshot, discharged=False)
 
 
 def _additions(history: DataFrame, readings: DataFrame, discharged: bool) -> DataFrame:
-    flagged = carry_flag(unseen_readings(readings, history), history)
+    # Both joins read one shuffle of `known`. With `max` in place of `max_by` the optimizer would
+    # drop the `distinct` from the second, and scan the history again for it.
+    known = history.selectExpr(*READING, "isChosenForExperiment IS TRUE AS _flag").distinct()
+    unseen = join_lookup(readings, known, READING, "left_anti", nulls_match=True)
+    flagged = _with_latest_flag(unseen, known, "max_by(_flag, struct(vitalTimestamp, _flag))")
     return flagged.withColumn("isDischarged", F.lit(discharged))
 
 
+def run_additions(history: DataFrame, snapshot: DataFrame) -> DataFrame:
+    """:func:`new_readings`, except that an empty history takes a snapshot with its own flags."""
+    return with_stay(snapshot) if history.isEmpty() else new_readings(history, snapshot)
+
+
 def merge_vitals(history: DataFrame, snapshot: DataFrame) -> DataFrame:
-    """The history after one run: departed stays marked and unseen readings appended.
+    """The history after a snapshot: departed stays marked and unseen readings appended.
 
     Rows without a stay are left out. Merging the same snapshot again changes nothing.
     """
-    history, snapshot = usable(history), conform(snapshot)
-    added = new_readings(history, snapshot)
-    return mark_discharged(history, snapshot).unionByName(added, allowMissingColumns=True)
+    history, snapshot = conform(history), conform(snapshot)
+    marked = mark_discharged(with_stay(history), snapshot)
+    return marked.unionByName(run_additions(history, snapshot), allowMissingColumns=True)
+
+
+def merge_fetch(history: DataFrame, patients: DataFrame) -> DataFrame:
+    """The history after one run. A fetch that finds nobody admitted changes nothing."""
+    if admitted(patients).isEmpty():
+        return usable(history)
+    return merge_vitals(history, vitals_snapshot(patients))
 
 
 def missed_readings(history: DataFrame, patients: DataFrame) -> DataFrame:

@@ -86,7 +86,7 @@ def append_readings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def merge_vitals(spark: SparkSession, data_dir: str) -> DataFrame:
     """The history as one run would leave it, without storing anything."""
-    return history.merge_vitals(*_history_and_snapshot(spark, data_dir))
+    return history.merge_fetch(*_history_and_patients(spark, data_dir))
 
 
 def live_vitals_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -98,7 +98,7 @@ def live_vitals_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def live_vitals_first_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Start a CSV history from the raw export and return it as read back."""
-    location, export = work_folder(spark, "history"), tables.path(data_dir, "patient_export")
+    location, export = work_folder(spark, "history"), tables.export_path(spark, data_dir)
     jobs.load_vitals_from_export(spark, export, location, export_format="parquet")
     return HistoryStore(spark, location).read()
 
@@ -133,6 +133,12 @@ def enrol_cohort(spark: SparkSession, data_dir: str) -> DataFrame:
     return store.read()
 
 
+def import_flag_edits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store and return the history with the experiment flags of the desks' CSV copies."""
+    files = tables.read(spark, data_dir, "history_files")
+    return jobs.import_flag_edits(spread(files), tables.history_store(spark, data_dir))
+
+
 def compact_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store and return the history with each reading once."""
     store = tables.history_store(spark, data_dir)

@@ -70,19 +70,14 @@ NEW_READINGS = f"{_WITH} SELECT * FROM added"
 
 APPEND_READINGS = f"{_WITH} SELECT * FROM history UNION ALL SELECT * FROM added"
 
-
-def _merged(may_discharge: str) -> str:
-    return f"""{_WITH}
-    SELECT keyed.* REPLACE (
-        isChosenForExperiment IS TRUE AS isChosenForExperiment,
-        isDischarged IS TRUE OR (snapshot_rows IS NULL AND {may_discharge}) AS isDischarged)
-    FROM keyed LEFT JOIN snapshot_stays USING (cpmrn, encounter)
-    UNION ALL SELECT * FROM added"""
-
-
-MERGE_VITALS = _merged("true")
-
-LIVE_VITALS_REFRESH = _merged("EXISTS (FROM admitted)")
+MERGE_VITALS = f"""{_WITH}
+SELECT keyed.* REPLACE (
+    isChosenForExperiment IS TRUE AS isChosenForExperiment,
+    isDischarged IS TRUE OR (snapshot_rows IS NULL AND EXISTS (FROM admitted)) AS isDischarged)
+FROM keyed LEFT JOIN snapshot_stays USING (cpmrn, encounter)
+UNION ALL SELECT * FROM added"""
+
+LIVE_VITALS_REFRESH = MERGE_VITALS
 
 ENROL_COHORT = f"""{WITH}, enrolled AS (
     SELECT DISTINCT CPMRN AS cpmrn, encounters AS encounter, true AS is_enrolled

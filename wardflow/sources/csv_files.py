@@ -11,7 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wardflow.functions import csv_text
 from wardflow.functions.sql import columns, let, text_array
-from wardflow.schemas import HISTORY, LISTED_BED
+from wardflow.functions.values import matches
+from wardflow.schemas import HISTORY, LISTED_BED, READING, STAY
 from wardflow.sources.formats import typed_cells
 
 # The columns that desks and studies add to the required ones.
@@ -56,6 +57,12 @@ def history_records(files: DataFrame, extras: Sequence[str] = HISTORY_EXTRAS) ->
     return typed_cells(records_by_header(files, [*HISTORY.names, *extras]), HISTORY)
 
 
+def flag_edits(files: DataFrame) -> DataFrame:
+    """The readings in history files that name a stay and say true or false for the experiment."""
+    cells = records_by_header(files, [*READING, "isChosenForExperiment"]).dropna(subset=list(STAY))
+    return typed_cells(cells.where(matches("isChosenForExperiment", "(?i)true|false")), HISTORY)
+
+
 def check_cohort_files(files: DataFrame) -> DataFrame:
     """Add ``missing_columns``: the bed columns that a file's header lacks."""
     missing = f"array_except({text_array(LISTED_BED)}, {csv_text.header('csv_text')})"

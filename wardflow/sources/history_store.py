@@ -1,4 +1,9 @@
-"""The stored vitals history."""
+"""The stored vitals history.
+
+In Parquet a history has an open part, which every run rewrites, and closed parts by month, which
+hold the discharged rows and grow without end. Beside the closed parts lies a summary with the
+latest row of each stay in each. Jobs read the summary, and open only the parts that concern them.
+"""
 
 from __future__ import annotations
 
@@ -8,24 +13,29 @@ from dataclasses import dataclass
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
-from wardflow.schemas import HISTORY
+from wardflow.functions.sql import columns, literal
+from wardflow.operators.joins import join_lookup, rows_with_keys
+from wardflow.schemas import HISTORY, HISTORY_FLAGS, STAY, TEXT, record
 from wardflow.session import counted
 from wardflow.sources.files import Location
 from wardflow.sources.formats import read_back, typed_cells
 from wardflow.sources.readers import empty_table
-from wardflow.sources.stored import StoredTable
+from wardflow.sources.stored import PART, StoredTable, month_part, part_of
 
 _OWN_NAMES = re.compile(r"[_.].*|quarantine|v\d{8}-[0-9a-f]{8}")
 
 # A discharged row with a stay and both flags is never changed by a run.
 _IS_CLOSED = "isDischarged AND isChosenForExperiment IS NOT NULL AND cpmrn || encounter IS NOT NULL"
-_SECTION = "stay_state"
+_CLOSED_PART = f"'closed-' || {month_part('vitalTimestamp')}"
+_LATEST = ("vitalTimestamp", "isChosenForExperiment", "HR", "RR")
+_SUMMARY = StructType([*(HISTORY[name] for name in STAY + _LATEST), *record(write=TEXT, part=TEXT)])
 
 
 @dataclass(frozen=True)
 class HistoryChange:
-    """What one write did to the history."""
+    """What one write did to the history. Rows quarantined by an earlier write do not count."""
 
     rows_added: int
     rows_quarantined: int
@@ -68,8 +78,19 @@ class HistoryStore:
         """At least the rows that a run could change."""
         return self._read(sorted(self.table.folders.keys() - self._closed_folders()))
 
+    def read_related(self, readings: DataFrame) -> DataFrame:
+        """Every row that may equal one of ``readings``, and the latest row of every stay.
+
+        Rows may come twice, or with only their reading and experiment flag. No closed part is
+        opened unless one of its stays has returned.
+        """
+        if not self._closed_folders():
+            return self.read()
+        rows = self._read(sorted(self.table.folders.keys() - self._closed_without(readings)))
+        return rows.unionByName(self._summary().drop("write", "part"), allowMissingColumns=True)
+
     def read_quarantine(self) -> DataFrame:
-        """The rows that writes have set aside for lack of a stay."""
+        """The rows that writes have set aside for lack of a stay, as first seen."""
         folders = self.table.note.get("quarantine")
         return self._read(folders) if folders else empty_table(self.table.spark, HISTORY)
 
@@ -77,11 +98,17 @@ class HistoryStore:
         """Make ``rows`` the whole history."""
         return self._write({}, rows, rows.limit(0), quarantine)
 
-    def append(self, added: DataFrame) -> HistoryChange:
+    def append(self, added: DataFrame, progress: Progress | None = None) -> HistoryChange:
         """Add rows and leave the others as they are."""
         if self.table.exists() and self.table.file_format != "csv":
-            return self._write(self.table.folders, self.read().limit(0), added)
-        return self._write({}, self.read(), added)
+            return self._write(self.table.folders, self.read().limit(0), added, None, progress)
+        return self._write({}, self.read(), added, None, progress)
+
+    def edit(self, wanted: DataFrame, change: Callable[[DataFrame], DataFrame]) -> HistoryChange:
+        """Rewrite through ``change`` only the parts that may hold ``wanted`` stays or readings."""
+        kept = self._closed_without(wanted)
+        rows = change(self._read(sorted(self.table.folders.keys() - kept)))
+        return self._write(kept, rows, rows.limit(0))
 
     def update_open(
         self,
@@ -101,34 +128,65 @@ class HistoryStore:
         quarantine: DataFrame | None = None,
         progress: Progress | None = None,
     ) -> HistoryChange:
-        set_aside, rows_quarantined = list(self.table.note.get("quarantine", [])), 0
-        if quarantine is not None:
-            folder, rows_quarantined = self.table.stage(quarantine, under="quarantine/")
-            if rows_quarantined:
-                set_aside.append(folder)
-
-        marked = rewritten.selectExpr("*", "false AS _added").unionByName(
-            added.selectExpr("*", "true AS _added"), allowMissingColumns=True
+        marked = rewritten.selectExpr("*", "'kept' AS _role").unionByName(
+            added.selectExpr("*", "'added' AS _role"), allowMissingColumns=True
         )
-        marked, counts = counted(marked, added="_added", closed=_IS_CLOSED)
-        rows = marked.drop("_added")
+        keyless = marked.drop("_role").limit(0) if quarantine is None else self._unknown(quarantine)
+        set_aside = {}
         if self.table.file_format == "csv":
-            staged = dict([self.table.stage(rows)])
+            marked, counts = counted(marked, added="_role = 'added'")
+            staged = dict([self.table.stage(marked.drop("_role"))])
+            if not keyless.isEmpty():
+                set_aside = dict([self.table.stage(keyless, under="quarantine/")])
         else:
-            sections = rows.selectExpr("*", f"IF({_IS_CLOSED}, 'closed', 'open') AS {_SECTION}")
-            folder, written = self.table.stage(sections, [_SECTION])
-            sizes = {"closed": counts.get["closed"], "open": written - counts.get["closed"]}
-            staged = {f"{folder}/{_SECTION}={section}": size for section, size in sizes.items()}
+            keyless = keyless.selectExpr("*", "'quarantine' AS _role")
+            marked = marked.unionByName(keyless, allowMissingColumns=True)
+            marked, counts = counted(marked, added="_role = 'added'")
+            staged = self._stage_parts(marked)
+            for name in [name for name in staged if part_of(name) == "quarantine"]:
+                set_aside[name] = staged.pop(name)
 
         folders = {**kept, **staged}
-        change = HistoryChange(counts.get["added"], rows_quarantined, sum(folders.values()))
+        change = HistoryChange(counts.get["added"], sum(set_aside.values()), sum(folders.values()))
         note = progress(change) if progress else {}
-        self.table.publish(folders, rows, quarantine=set_aside, **note)
+        quarantined = [*self.table.note.get("quarantine", []), *set_aside]
+        self.table.publish(folders, marked.drop("_role"), quarantine=quarantined, **note)
         return change
 
+    def _unknown(self, keyless: DataFrame) -> DataFrame:
+        """The rows that the quarantine does not hold yet; every snapshot brings them again."""
+        values = [name for name in HISTORY.names if name not in HISTORY_FLAGS]
+        held = self.read_quarantine().select(*values).distinct()
+        return join_lookup(keyless, held, values, "left_anti", nulls_match=True)
+
+    def _stage_parts(self, marked: DataFrame) -> dict[str, int]:
+        part = f"IF(_role = 'quarantine', _role, IF({_IS_CLOSED}, {_CLOSED_PART}, 'open'))"
+        staged = self.table.stage_parts(marked.selectExpr("* EXCEPT (_role)", f"{part} AS {PART}"))
+        if closed := _closed(staged):
+            (write,) = _writes(closed)
+            rows = self.table.spark.read.schema(HISTORY).parquet(*self.table.paths(closed))
+            stays = rows.groupBy(*STAY, *columns(write=literal(write), part=_CLOSED_PART))
+            summary = stays.agg(*columns(latest=f"max(struct({', '.join(_LATEST)}))"))
+            summary = summary.select(*STAY, "latest.*", "write", "part")
+            summary.write.parquet(f"{self.table.location}/{write}/summary")
+        return staged
+
+    def _summary(self) -> DataFrame:
+        folders = [f"{write}/summary" for write in _writes(self._closed_folders())]
+        return self.table.spark.read.schema(_SUMMARY).parquet(*self.table.paths(folders))
+
     def _closed_folders(self) -> dict[str, int]:
-        folders = self.table.folders.items()
-        return {name: size for name, size in folders if name.endswith(f"{_SECTION}=closed")}
+        return _closed(self.table.folders)
+
+    def _closed_without(self, wanted: DataFrame) -> dict[str, int]:
+        """The closed folders that cannot hold any of the ``wanted`` stays or readings."""
+        if not (closed := self._closed_folders()):
+            return {}
+        month = [f"{_CLOSED_PART} AS part"] if "vitalTimestamp" in wanted.columns else []
+        keys = wanted.selectExpr(*STAY, *month).distinct()
+        found = rows_with_keys(self._summary(), keys, keys.columns)
+        holding = found.selectExpr(f"write || '/{PART}=' || part").distinct().collect()
+        return {name: closed[name] for name in closed.keys() - {row[0] for row in holding}}
 
     def _read(self, folders: Collection[str]) -> DataFrame:
         if not self.table.exists():
@@ -137,3 +195,11 @@ class HistoryStore:
             cells = read_back(self.table.spark, "csv").load(self.table.paths(folders))
             return typed_cells(cells, HISTORY)
         return self.table.read(folders)
+
+
+def _closed(folders: Mapping[str, int]) -> dict[str, int]:
+    return {name: size for name, size in folders.items() if part_of(name).startswith("closed")}
+
+
+def _writes(folders: Collection[str]) -> list[str]:
+    return sorted({name.partition("/")[0] for name in folders})
