@@ -70,6 +70,7 @@ def run_in_pieces(spark, odd_dir, folder, table, keep, crash_at) -> str:
 def test_reading_streams_resume(spark, odd_dir, tmp_path, keep, table, statement):
     location = run_in_pieces(spark, odd_dir, tmp_path, "vitals_history", keep, crash_at=1)
     assert_matches_sql(table(spark, location).read(), statement, odd_dir)
+    assert not (tmp_path / "out/_checkpoint/state").exists()
 
 
 @pytest.mark.parametrize(
@@ -85,7 +86,8 @@ def test_export_streams_resume(spark, odd_dir, tmp_path, keep, expected):
     assert_rows(rejected_table(spark, location).read(), plain.rejected_documents(odd_dir))
 
 
-def test_snapshot_jobs_apply_whole_runs_only_and_resume(spark, odd_dir, tmp_path):
+@pytest.mark.parametrize("early", [{1, 5, 2, 9}, {5, 4, 8}], ids=["in order", "out of order"])
+def test_snapshot_jobs_apply_whole_runs_only_and_resume(spark, odd_dir, tmp_path, early):
     rows, runs = table_rows(odd_dir, "patient_snapshots"), table_rows(odd_dir, "snapshot_runs")
     feed = SnapshotFeed(spark, f"{tmp_path}/rows", f"{tmp_path}/runs", f"{tmp_path}/landing", 1)
 
@@ -98,7 +100,6 @@ def test_snapshot_jobs_apply_whole_runs_only_and_resume(spark, odd_dir, tmp_path
         snapshots.record_stay_events(feed, stored("events"))
         snapshots.record_first_sightings(feed, stored("sightings"))
 
-    early = {1, 5, 2, 9}
     write_table(tmp_path / "rows", "patient_snapshots", rows[::2], "half of every run")
     early_rows = [row for row in rows[1::2] if row["run_id"] in early]
     write_table(tmp_path / "rows", "patient_snapshots", early_rows)
@@ -129,7 +130,7 @@ def test_the_stream_equals_one_batch_run_per_snapshot(spark, odd_dir):
     assert_rows(live_vitals_stream(spark, odd_dir), store.read())
 
 
-def test_a_run_listed_after_a_later_one_discharges_nobody(spark, tmp_path):
+def test_a_run_listed_after_a_later_one_is_replayed_in_its_place(spark, tmp_path):
     rows = [patient(f"stay {run}", run_id=run, vitals=[entry(0)]) for run in (1, 2)]
     write_table(tmp_path / "rows", "patient_snapshots", rows)
     feed = SnapshotFeed(spark, f"{tmp_path}/rows", f"{tmp_path}/runs", f"{tmp_path}/landing")
@@ -143,8 +144,27 @@ def test_a_run_listed_after_a_later_one_discharges_nobody(spark, tmp_path):
             query.processAllAvailable()
     finally:
         query.stop()
-    assert_rows(store.read().select("cpmrn", "isDischarged"), [("stay 2", False)])
-    assert_rows(log.read().select("run_id", "status"), [(1, "superseded"), (2, "applied")])
+    assert_rows(store.read().select("cpmrn", "isDischarged"), [("stay 1", True), ("stay 2", False)])
+    logged = log.read().select("run_id", "status", "total_rows")
+    assert_rows(logged, [(1, "applied", 1), (2, "applied", 2)])
+
+
+def test_a_late_run_never_undoes_another_jobs_edit(spark, tmp_path, monkeypatch):
+    rows = [patient(f"stay {run}", run_id=run, vitals=[entry(0)]) for run in (1, 2)]
+    runs = [{"run_id": run, "run_at": at(run), "finished": True} for run in (1, 2)]
+    write_table(tmp_path / "rows", "patient_snapshots", rows)
+    write_table(tmp_path / "runs", "snapshot_runs", runs[1:])
+    feed = SnapshotFeed(spark, f"{tmp_path}/rows", f"{tmp_path}/runs", f"{tmp_path}/landing")
+    store, log = HistoryStore(spark, f"{tmp_path}/history"), StoredTable(spark, f"{tmp_path}/log")
+    snapshots.merge_snapshots(feed, store, log)
+    store.replace(store.read().replace(False, True, "isChosenForExperiment"))
+    write_table(tmp_path / "runs", "snapshot_runs", runs)
+    assert list(snapshots.merge_snapshots(feed, store, log)) == [1]
+    flags_by_stay = store.read().select("cpmrn", "isChosenForExperiment", "isDischarged")
+    assert_rows(flags_by_stay, [("stay 1", False, True), ("stay 2", True, False)])
+
+    monkeypatch.setattr(SnapshotFeed, "applicable", lambda _, unapplied: unapplied.collect())
+    assert snapshots.merge_snapshots(feed, store, log) == {}
 
 
 def test_a_keyed_table_merges_its_batches(spark, tmp_path):

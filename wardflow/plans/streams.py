@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wardflow.operators.history import usable
 from wardflow.plans import tables
+from wardflow.schemas import EXPORT_LINE
 from wardflow.session import work_folder
 from wardflow.sources.history_store import HistoryStore
 from wardflow.sources.stored import StoredTable
@@ -18,6 +19,10 @@ def _stream(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     return stream_table(spark, tables.path(data_dir, table), tables.SCHEMAS[table])
 
 
+def _export_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    return stream_table(spark, tables.export_path(spark, data_dir), EXPORT_LINE)
+
+
 def _feed(spark: SparkSession, data_dir: str) -> SnapshotFeed:
     rows, runs = tables.path(data_dir, "patient_snapshots"), tables.path(data_dir, "snapshot_runs")
     return SnapshotFeed(spark, rows, runs, work_folder(spark, "snapshots"))
@@ -58,14 +63,14 @@ def stream_late_readings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_feature_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each patient's current distress flags, kept up as document versions arrive."""
-    location, arriving = work_folder(spark, "flags"), _stream(spark, data_dir, "patient_export")
+    location, arriving = work_folder(spark, "flags"), _export_stream(spark, data_dir)
     flags.keep_current_flags(arriving, location).awaitTermination()
     return flags.flags_table(spark, location).read()
 
 
 def stream_flag_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dated periods of each patient's distress flags."""
-    location, arriving = work_folder(spark, "periods"), _stream(spark, data_dir, "patient_export")
+    location, arriving = work_folder(spark, "periods"), _export_stream(spark, data_dir)
     flags.keep_flag_periods(arriving, location).awaitTermination()
     return flags.flags_table(spark, location).read()
 

@@ -11,6 +11,7 @@ from pyspark.sql.types import StructType
 
 from wardflow.functions.sql import columns
 from wardflow.operators.joins import join_lookup, narrow_to
+from wardflow.session import scratch_space
 from wardflow.sources.files import Location
 from wardflow.sources.stored import StoredTable
 
@@ -37,12 +38,17 @@ def start(
     on_batch: Callable[[DataFrame, int], object],
     every: str | None = None,
 ) -> StreamingQuery:
-    """Pass each micro-batch of new or changed rows to ``on_batch``.
+    """Pass each micro-batch to ``on_batch``, whose intermediate tables are removed after it.
 
     The query takes what has arrived and ends, or runs on at the interval ``every`` ("6 hours").
     """
+
+    def tidily(rows: DataFrame, batch: int) -> None:
+        with scratch_space(rows.sparkSession):
+            on_batch(rows, batch)
+
     trigger = {"processingTime": every} if every else {"availableNow": True}
-    writer = stream.writeStream.outputMode("update").trigger(**trigger).foreachBatch(on_batch)
+    writer = stream.writeStream.trigger(**trigger).foreachBatch(tidily)
     return writer.option("checkpointLocation", f"{location}/_checkpoint").start()
 
 
@@ -50,9 +56,6 @@ def append_once(table: StoredTable, rows: DataFrame, batch: int) -> None:
     """Append a micro-batch unless an earlier attempt already has."""
     if batch > table.note.get("batch", -1):
         table.append(rows, batch=batch)
-    else:
-        # A stateful query saves its state only when the batch is computed.
-        rows.write.format("noop").mode("append").save()
 
 
 class KeyedTable:
@@ -72,10 +75,14 @@ class KeyedTable:
     def exists(self) -> bool:
         return self.table.exists()
 
-    def read(self, wanted: DataFrame | None = None) -> DataFrame:
-        """The current rows; given ``wanted``, those of its keys and perhaps a few more."""
-        rows = self.table.read()
-        return self._current(rows if wanted is None else narrow_to(rows, wanted, self.keys))
+    def read(self) -> DataFrame:
+        """The current rows, without the working columns, whose names begin with ``state_``."""
+        rows = self._current(self.table.read())
+        return rows.drop(*(name for name in rows.columns if name.startswith("state_")))
+
+    def state_of(self, wanted: DataFrame) -> DataFrame:
+        """The whole current rows of the ``wanted`` keys, and perhaps of a few more."""
+        return self._current(narrow_to(self.table.read(), wanted, self.keys))
 
     def upsert(self, rows: DataFrame, batch: int) -> None:
         stamp = f"{batch}L AS _batch"

@@ -32,7 +32,8 @@ def keep_current_flags(lines: DataFrame, location: str, every: str | None = None
         newest = latest_versions(arrived)
         if table.exists():
             newest = materialize(newest)
-            stored = table.read(newest).selectExpr("_id", "struct(updatedAt, line_id) AS stored")
+            stored = table.state_of(newest)
+            stored = stored.selectExpr("_id", "struct(updatedAt, line_id) AS stored")
             is_newer = "stored IS NULL OR struct(updatedAt, line_id) > stored"
             newest = newest.join(stored, "_id", "left").where(is_newer).drop("stored")
         table.upsert(newest, batch)

@@ -1,0 +1,70 @@
+"""Which runs a stored table has taken in, and going back for one that finished late.
+
+Each version's note names only the runs that it added, so progress is recorded in the same step as
+the rows, and nothing that reaches the driver grows with the number of applied runs.
+"""
+
+from __future__ import annotations
+
+import logging
+from collections.abc import Sequence
+from dataclasses import asdict
+from typing import Any
+
+from pyspark.sql import DataFrame
+
+from wardflow.functions.sql import columns
+from wardflow.sources.stored import StoredTable
+from wardflow.streaming.snapshot_feed import Position, Run, SnapshotFeed
+
+logger = logging.getLogger(__name__)
+
+_NOTED = ("run_id", "at_micros", "patients_read", "readings", "rows_added", "total_rows")
+
+
+def position_of(table: StoredTable) -> Position:
+    """The position of the latest run in a table."""
+    return table.note.get("position", [])
+
+
+def progress_note(table: StoredTable, runs: Sequence[Run], **counts: int) -> dict[str, Any]:
+    """The note for a version that adds ``runs`` to a table."""
+    return {
+        "position": max([position_of(table), *(run.position for run in runs)]),
+        "runs": [asdict(run) | counts for run in runs],
+    }
+
+
+def applied_runs(table: StoredTable) -> DataFrame:
+    """The runs in a table, each with the counts noted when it was last applied."""
+    fields = ", ".join(f"{name}: long" for name in _NOTED)
+    noted = table.notes(f"runs: array<struct<{fields}>>")
+    runs = noted.selectExpr("number", "explode(note.runs) AS run").groupBy("run.run_id")
+    latest = runs.agg(*columns(run="max_by(run, number)")).select("run.*")
+    if not position_of(table):
+        return latest.limit(0)
+    at_micros, run_id = position_of(table)
+    return latest.where(f"(at_micros, run_id) <= ({at_micros}L, {run_id}L)")
+
+
+def due_runs(feed: SnapshotFeed, ledger: DataFrame, table: StoredTable) -> list[Run]:
+    """The runs to apply next, in order.
+
+    If a run has finished after later ones were applied, the table is taken back to its last
+    version before that run, and the later ones are due again. It never goes back past a version
+    that another job wrote, so a due run may then still lie before the table's position.
+    """
+
+    def waiting() -> list[Run]:
+        return feed.applicable(ledger.join(applied_runs(table), "run_id", "left_anti"))
+
+    due = waiting()
+    if not due or due[0].position > position_of(table):
+        return due
+    logger.warning("run %d finished late; replaying %s", due[0].run_id, table.location)
+    while position_of(table) > due[0].position:
+        earlier = table.version_at(table.version.parent)
+        if earlier.note.get("position") == position_of(table):
+            break
+        table.version = earlier
+    return waiting()

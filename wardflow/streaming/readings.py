@@ -1,11 +1,13 @@
 """Running summaries over a stream of readings.
 
-Both are streaming aggregations: each task pre-aggregates its rows, and the state is one small row
-per key. There is no watermark, because a reading counts however late it is charted or verified.
+A reading counts however late it is charted or verified, so no key ever expires. The stream itself
+therefore holds no state: each batch is summarized and merged into the stored rows of its keys.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
@@ -13,39 +15,67 @@ from wardflow.functions.sql import columns
 from wardflow.functions.values import HOUR, period_number, period_start
 from wardflow.operators.trends import FAST_RR, TIME, dated
 from wardflow.schemas import STAY, UNIT
+from wardflow.session import materialize
 from wardflow.streaming.batches import KeyedTable, start
 
 _PERIOD = 6 * HOUR
 
+# What one reading adds to its unit's window.
+_WINDOW_SUMS = {
+    "readings": "1L",
+    "fast_readings": f"IF(RR > {FAST_RR}, 1L, 0L)",
+    "state_hr_sum": "HR",
+    "state_hr_count": "IF(HR IS NULL, 0L, 1L)",
+    "state_rr_sum": "RR",
+    "state_rr_count": "IF(RR IS NULL, 0L, 1L)",
+}
 
-def latest_vitals(readings: DataFrame) -> DataFrame:
-    """Per stay, its most recent heart rate and respiratory rate; the greatest of equal times."""
-    latest = {
-        rate: f"max(IF({rate} IS NULL, NULL, struct({TIME} AS time, {rate} AS rate)))"
-        for rate in ("HR", "RR")
-    }
-    stays = dated(readings).groupBy(*STAY).agg(*columns(**latest, readings="count(*)"))
-    return stays.selectExpr(
-        *STAY,
-        "HR.rate AS HR",
-        "HR.time AS hr_time",
-        "RR.rate AS RR",
-        "RR.time AS rr_time",
-        "readings",
-    )
 
+def _as_latest_vitals(readings: DataFrame) -> DataFrame:
+    times = (f"IF({rate} IS NULL, NULL, {TIME}) AS {rate.lower()}_time" for rate in ("HR", "RR"))
+    return dated(readings).selectExpr(*STAY, "HR", "RR", *times, "1L AS readings")
 
-def unit_windows(readings: DataFrame) -> DataFrame:
-    """Per unit and six-hour period (UTC), the counts of readings and the mean rates."""
-    period = columns(period_start=period_start(period_number(TIME, _PERIOD), _PERIOD))
-    return readings.where(f"{TIME} IS NOT NULL").groupBy(*UNIT, *period).agg(
+
+def _merge_latest_vitals(summaries: DataFrame) -> DataFrame:
+    """Per stay, its most recent heart rate and respiratory rate; the greatest of equal times."""
+    merged = summaries.groupBy(*STAY).agg(
         *columns(
-            readings="count(*)",
-            fast_readings=f"count_if(RR > {FAST_RR})",
-            mean_hr="avg(HR)",
-            mean_rr="avg(RR)",
+            heart="max(struct(hr_time, HR))",
+            breath="max(struct(rr_time, RR))",
+            readings="sum(readings)",
         )
     )
+    latest = ("heart.HR", "heart.hr_time", "breath.RR", "breath.rr_time")
+    return merged.select(*STAY, *latest, "readings")
+
+
+def _as_unit_windows(readings: DataFrame) -> DataFrame:
+    start_time = period_start(period_number(TIME, _PERIOD), _PERIOD)
+    values = columns(period_start=start_time, **_WINDOW_SUMS)
+    return readings.where(f"{TIME} IS NOT NULL").select(*UNIT, *values)
+
+
+def _merge_unit_windows(summaries: DataFrame) -> DataFrame:
+    """Per unit and six-hour period (UTC), the counts of readings and the mean rates."""
+    sums = columns(**{name: f"sum({name})" for name in _WINDOW_SUMS})
+    means = (f"try_divide(state_{r}_sum, state_{r}_count) AS mean_{r}" for r in ("hr", "rr"))
+    return summaries.groupBy(*UNIT, "period_start").agg(*sums).selectExpr("*", *means)
+
+
+def _keep_merged(
+    summaries: DataFrame,
+    merge: Callable[[DataFrame], DataFrame],
+    stored: KeyedTable,
+    every: str | None,
+) -> StreamingQuery:
+    def on_batch(arrived: DataFrame, batch: int) -> None:
+        merged = merge(arrived)
+        if stored.exists():
+            merged = materialize(merged)
+            merged = merge(merged.unionByName(stored.state_of(merged)))
+        stored.upsert(merged, batch)
+
+    return start(summaries, stored.table.location, on_batch, every)
 
 
 def latest_vitals_table(spark: SparkSession, location: str) -> KeyedTable:
@@ -61,7 +91,7 @@ def keep_latest_vitals(
 ) -> StreamingQuery:
     """Keep :func:`latest_vitals_table` current from a stream of readings in any order."""
     table = latest_vitals_table(readings.sparkSession, location)
-    return start(latest_vitals(readings), location, table.upsert, every)
+    return _keep_merged(_as_latest_vitals(readings), _merge_latest_vitals, table, every)
 
 
 def keep_unit_windows(
@@ -69,4 +99,4 @@ def keep_unit_windows(
 ) -> StreamingQuery:
     """Keep :func:`unit_windows_table` current from a stream of readings in any order."""
     table = unit_windows_table(readings.sparkSession, location)
-    return start(unit_windows(readings), location, table.upsert, every)
+    return _keep_merged(_as_unit_windows(readings), _merge_unit_windows, table, every)

@@ -19,12 +19,10 @@ from wardflow.functions.sql import columns
 from wardflow.operators.patients import admitted
 from wardflow.operators.vitals import extract_readings, is_reading
 from wardflow.schemas import INT, PATIENT_SNAPSHOT, SNAPSHOT_RUN, record
+from wardflow.session import materialize
 from wardflow.sources.readers import read_table
 from wardflow.streaming.batches import start, stream_table
 
-# The ledger has one row per fetch, whatever the size of the data: this is 68 years of four a day.
-MAX_RUNS = 100_000
-
 _LANDED = StructType([*PATIENT_SNAPSHOT, *record(readings=INT)])
 
 # A run's time in epoch microseconds and its id. Runs are applied in this order, and a job records
@@ -34,11 +32,10 @@ Position = list[int]
 
 @dataclass(frozen=True, order=True)
 class Run:
-    """A fetch, with the sizes that :meth:`SnapshotFeed.applicable` has found for it."""
+    """A finished fetch, with the sizes that :meth:`SnapshotFeed.applicable` has found for it."""
 
     at_micros: int
     run_id: int
-    finished: bool
     patients_read: int = 0
     readings: int = 0
 
@@ -57,29 +54,24 @@ class SnapshotFeed:
     landing_location: str
     files_per_batch: int | None = None
 
-    def catch_up(self) -> list[Run]:
-        """Take in every row that has arrived and return the ledger's runs, in order."""
-        ledger = read_table(self.spark, self.runs_location, SNAPSHOT_RUN)
-        listed = ledger.selectExpr("unix_micros(run_at)", "run_id", "finished").take(MAX_RUNS + 1)
-        if len(listed) > MAX_RUNS:
-            raise ValueError(f"the ledger has over {MAX_RUNS} runs; archive the applied ones")
+    def ledger(self) -> DataFrame:
+        """The ledger's runs as of now, once every row that had arrived by then is taken in."""
+        listed = materialize(read_table(self.spark, self.runs_location, SNAPSHOT_RUN))
         self._drain()
-        return sorted(Run(*row) for row in listed)
+        return listed
 
-    def applicable(self, runs: Sequence[Run]) -> list[Run]:
-        """Those of some runs that can be applied, with their sizes.
+    def applicable(self, listed: DataFrame) -> list[Run]:
+        """Those of some ledger rows that can be applied, in order and with their sizes.
 
         A fetch that broke off or found nobody admitted says nothing about who has left.
         """
-        landed = self._landed([run for run in runs if run.finished]).groupBy("run_id")
+        finished = listed.where("finished").selectExpr("unix_micros(run_at)", "run_id")
+        runs = sorted({Run(*row) for row in finished.collect()})
+        landed = self._landed(runs).groupBy("run_id")
         sums = landed.agg(*columns(patients_read="count(*)", readings="coalesce(sum(readings), 0)"))
         sizes = {row.run_id: row.asDict() for row in sums.collect()}
         return [replace(run, **sizes[run.run_id]) for run in runs if run.run_id in sizes]
 
-    def runs_after(self, position: Position) -> list[Run]:
-        """Catch up, and return the applicable runs that come after a position."""
-        return self.applicable([run for run in self.catch_up() if run.position > position])
-
     def readings(self, runs: Sequence[Run]) -> DataFrame:
         """The readings of some runs: ``run_id`` and the history's columns."""
         return extract_readings(self._landed(runs), "run_id")

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Sequence
 from dataclasses import asdict
 from functools import partial
 from typing import Any
@@ -11,32 +11,30 @@ from typing import Any
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
 
 from wardflow.functions.sql import columns
 from wardflow.functions.values import hours_between
 from wardflow.jobs.vitals import apply_snapshot
-from wardflow.operators.history import conform, new_readings, unseen_readings, usable, with_stay
+from wardflow.operators.history import (
+    conform,
+    mark_discharged,
+    new_readings,
+    unseen_readings,
+    usable,
+    with_stay,
+)
 from wardflow.operators.joins import join_lookup, narrow_to
 from wardflow.operators.sequences import over
 from wardflow.operators.trends import TIME, dated
-from wardflow.schemas import HISTORY, INSTANT, INT, LONG, READING, STAY, TEXT, record
-from wardflow.session import materialize
+from wardflow.schemas import HISTORY, INSTANT, INT, LONG, READING, STAY, record
+from wardflow.session import materialize, scratch_space
 from wardflow.sources.history_store import HistoryChange, HistoryStore
 from wardflow.sources.stored import StoredTable
+from wardflow.streaming.progress import applied_runs, due_runs, position_of, progress_note
 from wardflow.streaming.snapshot_feed import Position, Run, SnapshotFeed
 
 logger = logging.getLogger(__name__)
 
-RUN_LOG = record(
-    run_id=LONG,
-    run_at=INSTANT,
-    status=TEXT,
-    patients_read=LONG,
-    readings=LONG,
-    rows_added=LONG,
-    total_rows=LONG,
-)
 _STEPS = record(step=INT, run_id=LONG, run_at=INSTANT, previous_run_at=INSTANT)
 
 
@@ -46,34 +44,31 @@ def merge_snapshots(
     """Merge each new run into the history, storing it after each, and rewrite the run log.
 
     A run's counts are recorded with the version that holds its rows, and the log is derived from
-    them, so a stop between the two loses nothing. Returns what each new run changed.
+    them, so a stop between the two loses nothing. A run that finishes late is replayed in its
+    place. Only if that would undo another job's change, such as an enrolment, are its readings
+    added to the history as it is, discharging nobody. Returns what each applied run changed.
     """
 
-    def applied() -> dict[str, dict[str, int]]:
-        return store.table.note.get("applied", {})
-
     def progress(run: Run, change: HistoryChange) -> dict[str, Any]:
-        counts = {"patients_read": run.patients_read, "readings": run.readings, **asdict(change)}
-        return {"position": run.position, "applied": {**applied(), str(run.run_id): counts}}
-
-    ledger, changes = feed.catch_up(), {}
-    waiting = feed.applicable([run for run in ledger if str(run.run_id) not in applied()])
-    due = [run for run in waiting if run.position > store.table.note.get("position", [])]
-    if len(due) < len(waiting):
-        logger.warning("runs that were listed after a later one had been applied are skipped")
-    for run, added in _additions_by_run(feed, due, conform(store.read())):
-        snapshot = feed.readings([run]).drop("run_id")
-        changes[run.run_id] = apply_snapshot(snapshot, added, store, partial(progress, run))
-        logger.info("run %d added %d rows", run.run_id, changes[run.run_id].rows_added)
-
-    first = next(iter(applied().values()), None)
-    total = first["total_rows"] - first["rows_added"] if first else usable(store.read()).count()
-    log.replace(_small_table(feed, _log_rows(ledger, applied(), waiting, total), RUN_LOG))
+        return progress_note(store.table, [run], **asdict(change))
+
+    with scratch_space(feed.spark):
+        ledger, changes = feed.ledger(), {}
+        for run, added in _additions_by_run(feed, due_runs(feed, ledger, store.table), store):
+            if run.position > position_of(store.table):
+                snapshot = feed.readings([run]).drop("run_id")
+                change = apply_snapshot(snapshot, added, store, partial(progress, run))
+            else:
+                present = store.read_open().where("isDischarged IS NOT TRUE")
+                change = store.append(mark_discharged(added, present), partial(progress, run))
+            changes[run.run_id] = change
+            logger.info("run %d added %d rows", run.run_id, change.rows_added)
+        log.replace(_run_log(ledger, store))
     return changes
 
 
 def _additions_by_run(
-    feed: SnapshotFeed, runs: Sequence[Run], history: DataFrame
+    feed: SnapshotFeed, runs: Sequence[Run], store: HistoryStore
 ) -> list[tuple[Run, DataFrame]]:
     """What each of successive runs adds, from one look at the history however many there are.
 
@@ -82,7 +77,8 @@ def _additions_by_run(
     """
     if not runs:
         return []
-    added = materialize(new_readings(history, feed.readings(runs)))
+    readings = feed.readings(runs)
+    added = materialize(new_readings(conform(store.read_related(readings)), readings))
     if len(runs) > 1:
         numbered = added.join(_steps(feed, runs, []).select("run_id", "step"), "run_id")
         first = numbered.groupBy(*READING).agg(*columns(step="min(step)"))
@@ -91,20 +87,22 @@ def _additions_by_run(
     return [(run, added.where(f"run_id = {run.run_id}").select(*HISTORY.names)) for run in runs]
 
 
-def _log_rows(
-    ledger: Sequence[Run], applied: dict[str, dict[str, int]], waiting: Sequence[Run], total: int
-) -> Iterator[tuple]:
-    """One row per run, carrying the history's ``total`` rows over the runs that were skipped."""
-    too_late = {run.run_id for run in waiting}
-    for run in ledger:
-        if counts := applied.get(str(run.run_id), {}):
-            status, total = "applied", counts["total_rows"]
-        elif run.run_id in too_late:
-            status = "superseded"
-        else:
-            status = "empty" if run.finished else "unfinished"
-        sizes = (counts.get(name, 0) for name in ("patients_read", "readings", "rows_added"))
-        yield (run.run_id, run.at_micros, status, *sizes, total)
+def _run_log(ledger: DataFrame, store: HistoryStore) -> DataFrame:
+    """One row per run, carrying the history's total rows over the runs that were skipped."""
+    in_order = "OVER (ORDER BY run_at, run_id)"
+    if position_of(store.table):
+        start = "min_by(total_rows - rows_added, IF(applied, (run_at, run_id), NULL)) OVER ()"
+    else:
+        start = f"{usable(store.read()).count()}L"
+    runs = ledger.groupBy("run_id").agg(*columns(run_at="max(run_at)", finished="max(finished)"))
+    applied = applied_runs(store.table).selectExpr("*", "true AS applied")
+    return runs.join(applied, "run_id", "left").selectExpr(
+        "run_id",
+        "run_at",
+        "IF(applied, 'applied', IF(finished, 'empty', 'unfinished')) AS status",
+        *(f"coalesce({name}, 0) AS {name}" for name in ("patients_read", "readings", "rows_added")),
+        f"coalesce(last(total_rows, true) {in_order}, {start}) AS total_rows",
+    )
 
 
 def record_stay_events(feed: SnapshotFeed, events: StoredTable) -> None:
@@ -114,11 +112,11 @@ def record_stay_events(feed: SnapshotFeed, events: StoredTable) -> None:
     coming and going, so a stay with an odd number of them was present in the last applied run,
     step 0, and any other only before it.
     """
-    position = events.note.get("position", [])
-    runs = feed.runs_after(position)
+    with scratch_space(feed.spark):
+        runs = due_runs(feed, feed.ledger(), events)
     if events.exists() and not runs:
         return
-    steps = _steps(feed, runs, position)
+    steps = _steps(feed, runs, position_of(events))
     present = with_stay(feed.readings(runs)).select("run_id", *STAY).distinct()
     present = present.join(steps, "run_id").select(*STAY, "step")
     if events.exists():
@@ -134,16 +132,16 @@ def record_stay_events(feed: SnapshotFeed, events: StoredTable) -> None:
         *STAY, f"stack(2, step, {arrival}, step + 1, {departure}) AS (step, event)"
     )
     new = changes.where("event IS NOT NULL").join(steps, "step")
-    events.append(new.select("run_id", *STAY, "run_at", "event"), position=_last(runs, position))
+    events.append(new.select("run_id", *STAY, "run_at", "event"), **progress_note(events, runs))
 
 
 def record_first_sightings(feed: SnapshotFeed, sightings: StoredTable) -> None:
     """Append each dated reading that is new in the new runs, with the first run that held it."""
-    position = sightings.note.get("position", [])
-    runs = feed.runs_after(position)
+    with scratch_space(feed.spark):
+        runs = due_runs(feed, feed.ledger(), sightings)
     if sightings.exists() and not runs:
         return
-    steps = _steps(feed, runs, position)
+    steps = _steps(feed, runs, position_of(sightings))
     readings = dated(feed.readings(runs)).join(steps, "run_id")
     first = readings.groupBy(*READING).agg(*columns(step="min(step)"))
     if sightings.exists():
@@ -154,7 +152,7 @@ def record_first_sightings(feed: SnapshotFeed, sightings: StoredTable) -> None:
         f"{hours_between(TIME, 'run_at')} AS delay_hours",
         f"({TIME} <= previous_run_at) IS TRUE AS is_late",
     )
-    sightings.append(new, position=_last(runs, position))
+    sightings.append(new, **progress_note(sightings, runs))
 
 
 def late_readings(sightings: DataFrame) -> DataFrame:
@@ -165,17 +163,8 @@ def late_readings(sightings: DataFrame) -> DataFrame:
 def _steps(feed: SnapshotFeed, runs: Sequence[Run], position: Position) -> DataFrame:
     """The new runs numbered from 1, each with the time of the applied run before it."""
     earlier = [position[0] if position else None, *(run.at_micros for run in runs)]
-    rows = [
-        (step, run.run_id, run.at_micros, earlier[step - 1]) for step, run in enumerate(runs, 1)
+    steps = [
+        dict(zip(_STEPS.names, (step, run.run_id, run.at_micros, earlier[step - 1])))
+        for step, run in enumerate(runs, 1)
     ]
-    return _small_table(feed, rows, _STEPS)
-
-
-def _last(runs: Sequence[Run], position: Position) -> Position:
-    return runs[-1].position if runs else position
-
-
-def _small_table(feed: SnapshotFeed, rows: Iterable[tuple], schema: StructType) -> DataFrame:
-    """Rows about runs, with times given in epoch microseconds."""
-    records = [dict(zip(schema.names, row)) for row in rows]
-    return feed.spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)))
+    return feed.spark.createDataFrame(pa.Table.from_pylist(steps, to_arrow_schema(_STEPS)))
