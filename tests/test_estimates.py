@@ -143,7 +143,7 @@ def test_identical_stays_share_a_phenotype(spark):
     assert_rows(found.select("phenotype"), [(0,), (0,)])
 
 
-def test_a_planted_phrase_is_suggested_first(spark):
+def test_a_planted_phrase_is_suggested_but_a_keywords_neighbour_is_not(spark):
     # Complaints and verdicts are made up: "blue lips" marks distress unless it is denied.
     complaints = ["Blue lips, cough", "cough, no blue lips", "cough", "chest pain with grunting"]
     ward = [patient(str(number), chiefComplaint=complaints[number % 4]) for number in range(120)]
@@ -152,15 +152,16 @@ def test_a_planted_phrase_is_suggested_first(spark):
         for number in range(120)
     ]
     tables_in = patients_of(spark, *ward), frame(spark, CASE_REVIEW, reviews)
-    shown = ("flag", "rank", "phrase", "cases", "unflagged_cases", "holdout_distress_share")
+    shown = ("flag", "rank", "phrase", "cases", "holdout_distress_share")
     assert_rows(
         suggestions.suggest_keywords(*tables_in).select(*shown),
-        [("symptoms", 1, "blue lips", 20, 20, 1.0), ("symptoms", 2, "grunting", 20, 0, 1.0)],
+        [("symptoms", 1, "blue lips", 20, 1.0)],
     )
 
 
 def test_suggested_phrases_hold_up_on_held_out_cases(spark, test_data):
-    best = models.keyword_suggestions(spark, str(test_data / "sf0.1")).where("rank <= 3").collect()
+    proposals = models.chart_keyword_suggestions(spark, str(test_data / "sf0.1"))
+    best = proposals.where("rank <= 3").collect()
     assert np.mean([row.holdout_distress_share - row.base_share for row in best]) > 0.1
 
 

@@ -30,8 +30,6 @@ _HAS_LOOSE_END = f"^(?:{_FILLERS})(?: |$)| (?:{_FILLERS})$"
 _COUNTS = {
     "cases": "count_if(NOT holdout)",
     "distress_cases": "count_if(NOT holdout AND distress)",
-    "unflagged_cases": "count_if(NOT holdout AND NOT flagged)",
-    "unflagged_distress_cases": "count_if(NOT holdout AND NOT flagged AND distress)",
     "holdout_cases": "count_if(holdout)",
     "holdout_distress_cases": "count_if(holdout AND distress)",
 }
@@ -46,11 +44,13 @@ def suggest_keywords(
 ) -> DataFrame:
     """Per flag, the phrases of up to three words that go most clearly with distress.
 
-    Present keywords and denied phrases ("no cough") are taken out of the texts first. ``score``
-    is the z-score of the log odds ratio of distress with and without the phrase, on the training
-    cases, and ``unflagged_cases`` tells how many of them the phrase would add to its flag. The
-    held-out columns play no part in the choice and show whether a phrase holds up. Of phrases
-    that occur in exactly the same training cases only the longest is proposed.
+    Only cases that none of these flags catches yet are counted, so every proposal adds patients
+    and a word that merely stands beside a present keyword is never one. Denied phrases ("no
+    cough") are taken out first. ``score`` is the z-score of the log odds ratio of distress with
+    and without the phrase, on the training cases. The held-out columns play no part in the choice
+    and show whether a phrase holds up. Of phrases that occur in exactly the same training cases
+    only the longest is proposed. A document with several reviews gets their majority verdict, and
+    is held out if any of them is.
     """
     cases = materialize(_case_texts(patients, reviews))
     totals = cases.groupBy("flag").agg(*columns(overall=named_struct(_COUNTS)))
@@ -81,23 +81,25 @@ def suggest_keywords(
 
 
 def _case_texts(patients: DataFrame, reviews: DataFrame) -> DataFrame:
-    """Per decided case and flag: whether it is ``flagged``, and the ``clauses`` left to mine."""
+    """Per decided, unflagged case and flag, the ``clauses`` to mine."""
 
     def mined(flag: str, rule: KeywordRule) -> str:
-        keywords = "|".join(rf"\Q{term}\E" for term in rule.terms)
-        used_up = f"{_DENIED}|(?<!{_LETTER}){_LETTER}*?(?:{keywords}){_LETTER}*+"
         distinct = f"array_distinct(regexp_extract_all(searched, {literal(_CLAUSE)}, 0))"
-        remaining = f"regexp_replace(array_join({distinct}, '.'), {literal(used_up)}, '.')"
+        remaining = f"regexp_replace(array_join({distinct}, '.'), {literal(_DENIED)}, '.')"
         fields = {
             "flag": literal(flag),
-            "flagged": rule.found_in("searched"),
             "clauses": f"regexp_extract_all({remaining}, {literal(_CLAUSE)}, 0)",
         }
         return let("searched", rule.search_text(patients.schema), named_struct(fields))
 
+    for flag in _FLAGS:
+        patients = patients.where(~KEYWORD_RULES[flag].column(patients.schema))
     per_flag = ", ".join(mined(flag, KEYWORD_RULES[flag]) for flag in _FLAGS)
+    verdicts = reviews.groupBy("_id").agg(
+        *columns(distress="nullif(avg(int(distress)), 0.5) > 0.5", holdout="bool_or(holdout)")
+    )
     texts = patients.selectExpr("_id", f"inline(array({per_flag}))")
-    return texts.join(reviews.where("distress IS NOT NULL"), "_id")
+    return texts.join(verdicts.where("distress IS NOT NULL"), "_id")
 
 
 def _phrases(clauses: str) -> str:

@@ -20,6 +20,12 @@ def keyword_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
     return suggestions.suggest_keywords(tables.patients(spark, data_dir), reviews)
 
 
+def chart_keyword_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same proposals, learned from the panel that read the charts' wording."""
+    reviews = tables.read(spark, data_dir, "chart_reviews")
+    return suggestions.suggest_keywords(tables.patients(spark, data_dir), reviews)
+
+
 def vitals_phenotypes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stays grouped into four types by their typical vitals."""
     return phenotypes.phenotypes(tables.history(spark, data_dir))
