@@ -33,6 +33,7 @@ _ENCODE_BYTES = 4 << 20
 def encode_texts(
     docs: DataFrame,
     vocabulary_path: str | None = None,
+    round_trip: bool = False,
     chunk_bytes: int = 1024,
     max_broadcast_ids: int = MAX_BROADCAST_IDS,
 ) -> DataFrame:
@@ -41,7 +42,8 @@ def encode_texts(
     ``token_ids`` is binary: little-endian unsigned 32-bit integers. No special token is added and
     nothing is truncated or padded. A null or empty text has no ids. Repeated rows and rows
     without an id are encoded like any other, and an empty table gives no rows. ``chunk_bytes``,
-    the typical chunk length, changes how much is reused but never the result.
+    the typical chunk length, changes how much is reused but never the result. ``round_trip`` adds
+    the ``text`` that :func:`decode_tokens` would, without the memory of a second Python worker.
     """
     vocabulary = share_vocabulary(docs.sparkSession, vocabulary_path)
     docs = texts_of(docs)
@@ -72,9 +74,11 @@ def encode_texts(
                 _join(codec, map(ids.get, chunks.fingerprints[start:end]))
                 for start, end in pairwise(chunks.offsets.tolist())
             ]
-            yield pa.record_batch({"doc_id": batch["doc_id"], "token_ids": joined})
+            rows = pa.record_batch({"doc_id": batch["doc_id"], "token_ids": joined})
+            yield rows.append_column("text", codec.decode(rows[1])) if round_trip else rows
 
-    return supplied.mapInArrow(assemble, "doc_id long, token_ids binary")
+    schema = "doc_id long, token_ids binary"
+    return supplied.mapInArrow(assemble, f"{schema}, text string" if round_trip else schema)
 
 
 def decode_tokens(encoded: DataFrame, vocabulary_path: str | None = None) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardflow.llm.bpe import decode_tokens, encode_texts
+from wardflow.llm.bpe import encode_texts
 from wardflow.llm.embedding_dedup import near_duplicate_vectors
 from wardflow.llm.frames import stored
 from wardflow.llm.language_id import identify_languages, train_language_model
@@ -76,8 +76,8 @@ def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's token count, with digests of its ids and of the text they decode to."""
-    encoded = encode_texts(spread(read_table(spark, data_dir, "documents")))
-    return decode_tokens(encoded).selectExpr(
+    docs = spread(read_table(spark, data_dir, "documents"))
+    return encode_texts(docs, round_trip=True).selectExpr(
         "doc_id",
         "octet_length(token_ids) DIV 4 AS n_tokens",
         "sha2(token_ids, 256) AS ids_sha256",
