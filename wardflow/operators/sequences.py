@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardflow.functions.sql import aliased, columns, named_struct
-from wardflow.functions.values import micros, period_number, period_offset
+from wardflow.functions.values import period_number, period_offset
 from wardflow.operators.joins import join_lookup
 from wardflow.session import materialize
 
