@@ -22,8 +22,8 @@ ODD_TEXTS = [
     " \t\r\n",
     "x",
     "12 34 !!",
-    "a b c\x1cd\x00e \x0b\x0c f",
-    "ÉCOLE İstanbul Kelvin 😀 日本語のテキスト",
+    "a\u00a0b\u2003c\x1cd\x00e \x0b\x0c f",
+    "ÉCOLE İstanbul \u212aelvin 😀 日本語のテキスト",
     "  it's <|endoftext|> they'll\n\n\n  go  ",
     "z" * 30_000,
     "again " * 3_000,

@@ -27,7 +27,7 @@ def test_names_are_found_at_every_place(spark):
         "MIT License",
         "license mit",
         "general public license gnu general",
-        "submit license, mit licenses, mit license, MİT license, cc x by",
+        "submit license, mit licenses, mit\u00a0license, MİT license, cc x by",
         "cc_BY-cc cc by; GNU\nGeneral  Public--License (Apache/License)",
         "cc by " * 5_000,
         f"{prose(1, 30_000)} mit license",
