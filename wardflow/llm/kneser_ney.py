@@ -7,7 +7,8 @@ by the vocabulary.
 
 A row for each token would shuffle many times the corpus. N-grams therefore travel as parcels:
 sorted, delta-coded and compressed arrays, one for each slice of documents and shard. The parcels
-of a frequent context are salted over several tasks, in training and in scoring.
+of a frequent context are salted over several tasks, in training and in scoring. The salt is the
+sender's partition, so a retried task reaches the same receivers even if it slices its rows anew.
 """
 
 from __future__ import annotations
@@ -72,7 +73,7 @@ def train_ngram_model(
 
     parcels = texts.select("text").mapInArrow(count, _PARCEL)
     if (salts := parts_for(tokens, 4 * task_tokens)) > 1:
-        salted = parcels.withColumn("salt", F.pmod(F.crc32("parcel"), F.lit(salts)))
+        salted = parcels.withColumn("salt", F.spark_partition_id() % salts)
         parcels = _merged(salted, "shard", "salt")
     counts = stored(_merged(parcels, "shard"))
     discounts, unigrams = _global_estimates(counts, order, len(vocabulary))
@@ -110,7 +111,7 @@ def score_texts(docs: DataFrame, model: NgramModel, task_tokens: int = 4_000_000
 
     copies = _copies_of_shard(model, docs, task_tokens)
     requests = docs.mapInArrow(ask, f"{_PARCEL}, doc_ids binary")
-    requests = requests.withColumn("salt", F.pmod(F.hash("doc_ids"), copies))
+    requests = requests.withColumn("salt", F.spark_partition_id() % copies)
     counts = model.counts.withColumn("salt", F.explode(F.sequence(F.lit(0), copies - 1)))
     sums = (
         _by(requests, "shard", "salt")
