@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardflow.functions.sql import identifier
-from wardflow.llm.frames import id_lookup, stored
+from wardflow.llm.frames import id_lookup, prefer_small_batches, stored
 from wardflow.llm.language_id import UNDETERMINED, identify_languages, train_language_model
 from wardflow.llm.minhash import near_duplicate_texts
 from wardflow.llm.packing import cut_pieces, pack_pieces
@@ -30,6 +30,7 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
     Rows without an id and null or blank texts go too. A null language gets the common band, and
     repeated rows stay or go together.
     """
+    prefer_small_batches(spark)
     verdicts = judge_quality(docs, trusted_ids(spark, sf_dir))
     return _without(docs, verdicts.where("NOT keep"))
 
@@ -40,6 +41,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     The model is learned from the rows that have a language. Null and empty texts and those
     without a letter go, as does everything if no row has a language. Repeated rows are kept.
     """
+    prefer_small_batches(spark)
     identified = identify_languages(_boxed(docs), train_language_model(docs))
     clear = (F.col("lang_pred") != UNDETERMINED) & (F.col("score") >= MIN_LANGUAGE_SCORE)
     return _unboxed(identified.where(clear), lang=F.col("lang_pred"))
@@ -50,6 +52,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
     One of several repeated rows stays. Rows without an id go; null and blank texts all stay.
     """
+    prefer_small_batches(spark)
     verdicts = near_duplicate_texts(docs).groupBy("doc_id", "kept").count()
     special = stored(verdicts.where("NOT kept OR count > 1"))
     single = _without(docs, special)
@@ -65,6 +68,7 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     A document that loses all its words goes, as do repeated rows of that length. All others,
     null and empty texts and null ids included, stay, and are unchanged if nothing was cut.
     """
+    prefer_small_batches(spark)
     cleaned = remove_repeated_passages(_boxed(docs), REPEATED_WORDS, carry=["row"])
     left = cleaned.where("n_removed = 0 OR n_removed < n_words")
     n_chars = F.when(F.col("n_removed") > 0, F.length("text")).otherwise(F.col("row.n_chars"))
@@ -76,6 +80,7 @@ def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
     A null or empty text is one end token. Only ``doc_id`` and ``text`` are read.
     """
+    prefer_small_batches(spark)
     return pack_pieces(cut_pieces(docs))
 
 

@@ -15,10 +15,10 @@ from tokenizers import Tokenizer
 from tests.llm.corpus import ODD_TEXTS, documents, prose, rows_of
 from wardflow.llm import bpe
 from wardflow.llm.frames import texts_of
-from wardflow.llm.tokenizer import DEFAULT_VOCABULARY, Codec, share_vocabulary
+from wardflow.llm.tokenizer import DEFAULT_VOCABULARY, codec_for, share_vocabulary
 
-TRICKY = [" ", "  ", "\n", "\t", "'s", "'", "ll", "a", "the", "é", "à", "7", ".", " "]
-TRICKY += [" ", "\x85", "\x1c", "😀", "語", "<|endoftext|>", "<|", "\x00"]
+TRICKY = [" ", "  ", "\n", "\t", "'s", "'", "ll", "a", "the", "é", "à", "7", ".", "\u00a0"]
+TRICKY += ["\u2003", "\x85", "\x1c", "😀", "語", "<|endoftext|>", "<|", "\x00"]
 
 
 @pytest.fixture(scope="module")
@@ -33,7 +33,7 @@ def library(vocabulary_file):
 
 @pytest.fixture(scope="module")
 def codec(spark):
-    return Codec(share_vocabulary(spark))
+    return codec_for(share_vocabulary(spark))
 
 
 def packed(library, text):

@@ -27,8 +27,11 @@ def slices(
     """Whole rows in runs of about ``limit`` bytes of ``column``, to bound a task's work arrays."""
     for batch in batches:
         sizes = pc.binary_length(batch[column]).fill_null(0).to_numpy().astype(np.int64)
-        for start, end in bounded_runs(sizes + row_cost, limit):
+        total = sizes.sum() + row_cost * len(sizes)
+        for start, end in bounded_runs(sizes + row_cost, total // max(round(total / limit), 1) + 1):
             yield batch.slice(start, end - start)
+        # Workers outlive their tasks, and Arrow's allocator would hold on to what they have freed.
+        pa.default_memory_pool().release_unused()
 
 
 def sorted_groups(batches: Iterable[pa.RecordBatch], key: str) -> Iterator[pa.RecordBatch]:

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from wardflow.functions.sql import columns
 from wardflow.llm import arrays
 from wardflow.llm.frames import MAX_BROADCAST_IDS, id_lookup, stored, texts_of
-from wardflow.llm.tokenizer import Codec, share_vocabulary, word_starts
+from wardflow.llm.tokenizer import Codec, codec_for, share_vocabulary, word_starts
 from wardflow.operators.joins import join_lookup
 
 _GEAR = arrays.mix(np.arange(1, 257, dtype=np.uint64)).astype(np.uint32)
@@ -64,9 +64,8 @@ def encode_texts(
         supplied = docs.join(reusable, "doc_id", "left")
 
     def assemble(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        codec = None
         for batch in arrays.slices(batches, limit=_ENCODE_BYTES):
-            codec = codec or Codec(vocabulary)
+            codec = codec_for(vocabulary)
             chunks = _Chunks(batch["text"], chunk_bytes)
             ids = dict(zip(*(part.to_pylist() for part in batch["reused"].flatten().flatten())))
             ids |= chunks.encode(codec, set(chunks.fingerprints) - ids.keys())
@@ -90,9 +89,8 @@ def decode_tokens(encoded: DataFrame, vocabulary_path: str | None = None) -> Dat
 
     @F.arrow_udf("string")
     def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        codec = None
         for ids in batches:
-            codec = codec or Codec(vocabulary)
+            codec = codec_for(vocabulary)
             parts = arrays.slices([pa.record_batch({"ids": ids})], "ids")
             yield pa.concat_arrays([codec.decode(part["ids"]) for part in parts])
 
@@ -153,9 +151,8 @@ def _encode_shared_chunks(
     docs: DataFrame, uses: DataFrame, vocabulary: Broadcast, chunk_bytes: int
 ) -> DataFrame:
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        codec = None
         for batch in arrays.slices(batches, limit=_ENCODE_BYTES):
-            codec = codec or Codec(vocabulary)
+            codec = codec_for(vocabulary)
             wanted = set(batch["chunks"].flatten().to_pylist())
             ids = _Chunks(batch["text"], chunk_bytes).encode(codec, wanted)
             found = [pa.array(ids.keys(), pa.binary()), pa.array(ids.values(), pa.binary())]

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardflow.session import work_folder
@@ -10,6 +10,17 @@ from wardflow.session import work_folder
 # The most 64-bit ids that are broadcast: 8 MB of values.
 MAX_BROADCAST_IDS = 1_000_000
 
+ARROW_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def prefer_small_batches(spark: SparkSession) -> None:
+    """Send Python 4 MB of rows at a time, unless the session has chosen a size.
+
+    Each task holds its batch twice outside the JVM's heap, and Spark's default is 64 MB.
+    """
+    if spark.conf.get(ARROW_BATCH_SETTING, None) is None:
+        spark.conf.set(ARROW_BATCH_SETTING, "4m")
+
 
 def stored(frame: DataFrame) -> DataFrame:
     """Compute a frame once into a compact table in the shared folder, and continue from that.

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from wardflow.llm import arrays
 from wardflow.llm.cutting_stock import Configuration, plan_sequences
 from wardflow.llm.frames import parts_for, stored, task_count, texts_of
-from wardflow.llm.tokenizer import TOKEN, Codec, share_vocabulary
+from wardflow.llm.tokenizer import TOKEN, codec_for, share_vocabulary
 
 _ENCODE_BYTES = 4 << 20
 
@@ -34,9 +34,8 @@ def cut_pieces(
     vocabulary = share_vocabulary(docs.sparkSession, vocabulary_path)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        codec = None
         for batch in arrays.slices(batches, limit=_ENCODE_BYTES):
-            codec = codec or Codec(vocabulary)
+            codec = codec_for(vocabulary)
             packed, offsets = arrays.flat_bytes(codec.encode(batch["text"]))
             offsets = offsets // TOKEN.itemsize
             ids = np.insert(packed.view(TOKEN), offsets[1:], end_id)

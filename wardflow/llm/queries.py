@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from wardflow.llm.bpe import encode_texts
 from wardflow.llm.embedding_dedup import near_duplicate_vectors
-from wardflow.llm.frames import stored
+from wardflow.llm.frames import prefer_small_batches, stored
 from wardflow.llm.language_id import identify_languages, train_language_model
 from wardflow.llm.licenses import scan_licenses
 from wardflow.llm.minhash import near_duplicate_texts
@@ -24,6 +24,8 @@ from wardflow.sources.readers import spread
 
 
 def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
+    """One of the folder's tables. The session is set up to hand it to Python in small batches."""
+    prefer_small_batches(spark)
     return spark.read.parquet(path(data_dir, table))
 
 

@@ -21,7 +21,7 @@ DEFAULT_VOCABULARY = "byte_bpe_50k.json"
 # Token ids are stored as binary values of little-endian unsigned 32-bit integers.
 TOKEN = np.dtype("<u4")
 
-# The most words whose ids a task remembers.
+# The most words whose ids a codec remembers.
 REMEMBERED_WORDS = 500_000
 
 _WHITE_SPACE = np.isin(np.arange(256), list(b" \t\n\v\f\r"))
@@ -50,7 +50,15 @@ def share_vocabulary(spark: SparkSession, path: str | None = None) -> Broadcast:
         and splitter.get("use_regex", True)
         and not any(letter.isspace() for token in added for letter in token["content"])
     )
-    return spark.sparkContext.broadcast((definition, _spellings(settings), splits_at_spaces))
+    parts = definition, _spellings(settings), splits_at_spaces
+    return spark.sparkContext.broadcast({"parts": parts})
+
+
+def codec_for(vocabulary: Broadcast) -> Codec:
+    """A worker's codec. It is kept with the broadcast value, so successive tasks share it."""
+    if "codec" not in vocabulary.value:
+        vocabulary.value["codec"] = Codec(*vocabulary.value["parts"])
+    return vocabulary.value["codec"]
 
 
 def _spellings(settings: dict) -> list[bytes]:
@@ -71,10 +79,10 @@ def word_starts(data: np.ndarray) -> np.ndarray:
 
 
 class Codec:
-    """One task's encoder and decoder, giving the same results as the ``tokenizers`` library."""
+    """An encoder and decoder that give the same results as the ``tokenizers`` library."""
 
-    def __init__(self, vocabulary: Broadcast):
-        definition, self.spellings, self._splits_at_spaces = vocabulary.value
+    def __init__(self, definition: bytes, spellings: list[bytes], splits_at_spaces: bool):
+        self.spellings, self._splits_at_spaces = spellings, splits_at_spaces
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._library = Tokenizer.from_buffer(definition)
         self._library.no_truncation()
