@@ -1,7 +1,7 @@
 """Which runs a stored table has taken in, and going back for one that finished late.
 
 Each version's note names only the runs that it added, so progress is recorded in the same step as
-the rows, and nothing that reaches the driver grows with the number of applied runs.
+the rows, and nothing that is collected grows with the number of applied runs.
 """
 
 from __future__ import annotations
