@@ -44,30 +44,30 @@ def suggest_keywords(
 ) -> DataFrame:
     """Per flag, the phrases of up to three words that go most clearly with distress.
 
-    Only cases that none of these flags catches yet are counted, so every proposal adds patients
-    and a word that merely stands beside a present keyword is never one. Denied phrases ("no
-    cough") are taken out first. ``score`` is the z-score of the log odds ratio of distress with
-    and without the phrase, on the training cases. The held-out columns play no part in the choice
-    and show whether a phrase holds up. Of phrases that occur in exactly the same training cases
-    only the longest is proposed. A document with several reviews gets their majority verdict, and
-    is held out if any of them is.
+    Only cases that none of these flags catches yet are counted, and each of them only for the
+    strongest phrase that it has. Every proposal therefore adds patients, and a word that merely
+    stands beside a keyword or a better phrase is never one. Denied phrases ("no cough") are taken
+    out first. ``score`` is the z-score of the log odds ratio of distress between the training
+    cases that a phrase adds and all other ones. The held-out columns play no part in the choice
+    and show whether a phrase holds up. Of phrases with the same cases the longest is proposed. A
+    document with several reviews gets their majority verdict, and is held out if any of them is.
     """
     cases = materialize(_case_texts(patients, reviews))
-    totals = cases.groupBy("flag").agg(*columns(overall=named_struct(_COUNTS)))
-    phrases = (
-        cases.selectExpr("* EXCEPT (clauses)", f"explode({_phrases('clauses')}) AS phrase")
-        .groupBy("flag", "phrase")
-        .agg(*columns(**_COUNTS, which_cases="bit_xor(IF(holdout, 0, xxhash64(_id)))"))
-        .where(f"cases >= {min_cases} AND NOT phrase RLIKE {literal(_HAS_LOOSE_END)}")
-    )
-    scored = join_lookup(phrases, totals, ["flag"]).selectExpr("*", f"{_z_score()} AS score")
-    twins = over(["flag", "which_cases"], "length(phrase) DESC, phrase")
-    ranked = (
-        scored.where(f"score >= {min_score}")
-        .withColumn("twin", F.expr(f"row_number() {twins}"))
-        .where("twin = 1")
-        .withColumn("rank", F.expr(f"row_number() {over(['flag'], 'score DESC, phrase')}"))
-    )
+    overall = cases.where(f"flag = '{_FLAGS[0]}'").agg(*columns(**_COUNTS)).first()
+    uses = cases.selectExpr("* EXCEPT (clauses)", f"explode({_phrases('clauses')}) AS phrase")
+
+    def convincing(rows: DataFrame) -> DataFrame:
+        counts = rows.groupBy("flag", "phrase").agg(*columns(**_COUNTS))
+        scored = counts.withColumn("score", F.expr(_z_score(overall.cases, overall.distress_cases)))
+        return scored.where(f"cases >= {min_cases} AND score >= {min_score}")
+
+    turn = "struct(-score, -length(phrase), flag, phrase) AS turn"
+    candidates = convincing(uses.where(f"NOT phrase RLIKE {literal(_HAS_LOOSE_END)}"))
+    candidates = candidates.selectExpr("flag", "phrase", turn)
+    claims = join_lookup(uses, candidates, ["flag", "phrase"], "inner")
+    claimed = claims.groupBy("_id", "holdout", "distress").agg(*columns(turn="min(turn)"))
+    rank = F.expr(f"row_number() {over(['flag'], 'score DESC, phrase')}")
+    ranked = convincing(claimed.select("*", "turn.flag", "turn.phrase")).withColumn("rank", rank)
     return ranked.where(f"rank <= {per_flag}").selectExpr(
         "flag",
         "rank",
@@ -75,7 +75,7 @@ def suggest_keywords(
         "score",
         *_COUNTS,
         "distress_cases / cases AS distress_share",
-        "overall.distress_cases / overall.cases AS base_share",
+        f"try_divide({overall.distress_cases}, {overall.cases}) AS base_share",
         "try_divide(holdout_distress_cases, holdout_cases) AS holdout_distress_share",
     )
 
@@ -113,15 +113,15 @@ def _phrases(clauses: str) -> str:
     return f"array_distinct(flatten(transform({clauses}, clause -> {in_clause})))"
 
 
-def _z_score() -> str:
+def _z_score(all_cases: int, all_distress_cases: int) -> str:
     """Half a case is added to each cell of the two-by-two table, so empty cells stay finite."""
     both, phrase_only, distress_only, neither = (
         f"({cell} + 0.5D)"
         for cell in (
             "distress_cases",
             "cases - distress_cases",
-            "overall.distress_cases - distress_cases",
-            "overall.cases - overall.distress_cases - cases + distress_cases",
+            f"{all_distress_cases} - distress_cases",
+            f"{all_cases - all_distress_cases} - cases + distress_cases",
         )
     )
     error = f"sqrt(1 / {both} + 1 / {phrase_only} + 1 / {distress_only} + 1 / {neither})"
