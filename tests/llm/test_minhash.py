@@ -1,31 +1,14 @@
 """Near-duplicate groups against the Jaccard similarity of every pair."""
 
-from itertools import combinations
-
 import numpy as np
 import pytest
 
-from tests.llm import corpus
+from tests.llm.brute_force import lowest_linked, text_groups
 from tests.llm.corpus import ODD_TEXTS, documents, edited, prose, rows_of
 from wardflow.llm.components import component_roots, connect_within_groups
 from wardflow.llm.minhash import near_duplicate_texts
 
 
-def expected_groups(texts, width):
-    sets = []
-    for text in texts:
-        words = corpus.words_of(corpus.ascii_lower(text))
-        starts = range(max(len(words) - width + 1, 1) if words else 0)
-        sets.append({tuple(words[at : at + width]) for at in starts})
-    links = [
-        (a, b)
-        for a, b in combinations(range(len(sets)), 2)
-        if sets[a] and 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b])
-    ]
-    lowest = corpus.lowest_linked(range(len(sets)), links)
-    return [(n, len(own), lowest[n], lowest[n] == n) for n, own in enumerate(sets)]
-
-
 def sample_texts():
     chain = [prose(1, 200)]
     for step in range(12):
@@ -48,7 +31,7 @@ def sample_texts():
 def test_groups_equal_those_of_all_pairs(spark, width, block):
     texts = sample_texts()
     found = near_duplicate_texts(documents(spark, texts), width, block_shingles=block)
-    assert sorted(map(tuple, found.collect())) == expected_groups(texts, width)
+    assert sorted(map(tuple, found.collect())) == text_groups(texts, width)
 
 
 def test_repeated_rows_agree_and_null_ids_are_left_out(spark):
@@ -66,15 +49,26 @@ def test_links_between_blocks_of_a_large_group_are_found(spark):
         values = payloads.to_numpy()
         return lambda row, others: np.abs(values[others] - values[row]) == 2
 
-    nodes = spark.range(60).selectExpr("id AS node", "0L AS group", "1 AS weight", "id AS payload")
-    members, payloads = nodes.drop("payload"), nodes.select("node", "payload")
+    payloads = spark.range(60).selectExpr("id AS node", "id AS payload")
+    members = payloads.selectExpr("node", "0L AS group", "1 AS weight", "1 AS overlap")
     roots = connect_within_groups(members, payloads, differ_by_two, block_weight=7)
     assert dict(roots.collect()) == {node: node % 2 for node in range(2, 60)}
 
 
+def test_nodes_that_share_only_a_crowded_group_are_never_compared(spark):
+    def all_alike(payloads):
+        return lambda row, others: np.ones(len(others), bool)
+
+    payloads = spark.range(60).selectExpr("id AS node", "id AS payload")
+    groups = "explode(array(-1, node DIV 2)) AS group"
+    members = payloads.selectExpr("node", groups, "1 AS weight", "2 AS overlap")
+    roots = connect_within_groups(members, payloads, all_alike, block_weight=7)
+    assert dict(roots.collect()) == {node: node - 1 for node in range(1, 60, 2)}
+
+
 @pytest.mark.parametrize("task_edges", [1, 1_000])
 def test_components_do_not_depend_on_the_size_of_the_graph(spark, task_edges):
     links = np.random.default_rng(0).integers(-60, 60, (80, 2)).tolist()
-    lowest = corpus.lowest_linked(range(-60, 60), links)
+    lowest = lowest_linked(range(-60, 60), links)
     found = component_roots(spark.createDataFrame(links, "node long, root long"), task_edges)
     assert dict(found.collect()) == {node: root for node, root in lowest.items() if node != root}

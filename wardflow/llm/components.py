@@ -39,18 +39,18 @@ def lowest_reachable(size: int, left: np.ndarray, right: np.ndarray) -> np.ndarr
 def component_roots(edges: DataFrame, task_edges: int = TASK_EDGES) -> DataFrame:
     """Point each ``node`` that is not the lowest of its component at that lowest, its ``root``.
 
-    Each batch of edges is first replaced by a spanning forest. If at most ``task_edges`` remain,
-    one task finishes them; more go through distributed star contraction, with the same result.
+    Up to ``task_edges`` edges are resolved by one task. Of more, each batch is replaced by a
+    spanning forest, and distributed star contraction gives the same result.
     """
-    forests = stored(edges.select("node", "root").mapInArrow(lambda b: map(_stars, b), _EDGE))
-    if forests.count() > task_edges:
-        return connected_components(forests)
+    edges = stored(edges.select("node", "root"))
+    if edges.count() > task_edges:
+        return connected_components(edges.mapInArrow(lambda batches: map(_stars, batches), _EDGE))
 
     def finish(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         if held := list(batches):
             yield _stars(pa.concat_batches(held))
 
-    return stored(forests.coalesce(1).mapInArrow(finish, _EDGE))
+    return stored(edges.coalesce(1).mapInArrow(finish, _EDGE))
 
 
 def _stars(edges: pa.RecordBatch) -> pa.RecordBatch:
@@ -65,44 +65,48 @@ def connect_within_groups(
 ) -> DataFrame:
     """Components (``node``, ``root``) of the graph that links similar nodes of one group.
 
-    ``members`` has ``group``, ``node`` and ``weight``; ``payloads`` has ``node`` and ``payload``.
+    ``members`` has ``group``, ``node``, its ``weight`` and its ``overlap``: the fewest groups that
+    it shares with any similar node. ``payloads`` has ``node`` and ``payload``. A node stays out of
+    its ``overlap - 1`` largest groups, as a similar pair still meets in the smallest one that it
+    shares (prefix filtering, Chaudhuri et al. 2006).
+
     A task compares one tile at a time, skips pairs that are already connected and emits only a
     spanning forest. A group heavier than ``block_weight`` is cut into blocks that all get its
     lowest node, which joins a crowd of near copies in linear time. A second pass then holds
     whatever stayed outside the group's largest component against every block, so no link is lost.
     """
-    groups = _distinct_groups(members, block_weight)
-    members = stored(join_lookup(members, groups, ["group"], "inner"))
-    payloads = narrow_to(payloads, members, ["node"])
-    roots = component_roots(_compare_tiles(_block_seats(members), payloads, comparer))
-    divided = members.where("blocks > 1")
+    sized = members.join(_distinct_groups(members, block_weight), "group")
+    larger = "sum(repeats) OVER (PARTITION BY node ORDER BY nodes DESC, group) AS larger"
+    needed = sized.selectExpr("*", larger).where("larger >= overlap")
+    needed = stored(needed.select("group", "node", "weight", "hub", "blocks"))
+    first = _compare_tiles(_block_seats(needed), narrow_to(payloads, needed, ["node"]), comparer)
+    roots = component_roots(first)
+    divided = needed.where("blocks > 1")
     if divided.isEmpty():
         return roots
-    labelled = divided.join(roots, "node", "left").selectExpr(
-        "group", "node", "weight", "coalesce(root, node) AS root"
-    )
+    labelled = divided.join(roots, "node", "left")
+    labelled = labelled.selectExpr("group", "node", "weight", "coalesce(root, node) AS root")
     seats = _remaining_seats(stored(labelled), block_weight)
     late = _compare_tiles(seats, narrow_to(payloads, divided, ["node"]), comparer)
     return component_roots(roots.unionByName(late))
 
 
 def _distinct_groups(members: DataFrame, block_weight: int) -> DataFrame:
-    """The groups of two or more nodes; of several with the same nodes, only one."""
+    """The groups of two or more nodes; one stands for all its ``repeats`` with the same nodes."""
     groups = members.groupBy("group").agg(
         *columns(
             hub="min(node)",
-            last="max(node)",
-            roster="sum(xxhash64(node) >> 32)",
-            parity="bit_xor(xxhash64(node))",
+            nodes="count(*)",
+            roster="sum(xxhash64(node) >> 24)",
             blocks=f"ceil(sum(weight) / {block_weight})",
         )
     )
-    alike = groups.where("hub < last").groupBy("hub", "last", "roster", "parity", "blocks")
-    return alike.agg(F.min("group").alias("group")).select("group", "hub", "blocks")
+    alike = groups.where("nodes > 1").groupBy("hub", "nodes", "roster", "blocks")
+    return alike.agg(*columns(group="min(group)", repeats="count(*)")).drop("roster")
 
 
 def _block_seats(members: DataFrame) -> DataFrame:
-    blocks = "IF(node = hub, sequence(0L, blocks - 1), array(pmod(xxhash64(node), blocks)))"
+    blocks = "IF(node = hub, sequence(0L, blocks - 1), array(pmod(xxhash64(group, node), blocks)))"
     seats = members.selectExpr("group", "node", f"explode({blocks}) AS block")
     return seats.selectExpr("xxhash64(group, block) AS tile", "node", "node AS root")
 

@@ -3,7 +3,8 @@
 One hash function orders all shingles, and a document retains its ``k`` lowest values.
 
 1. Documents with equal shingle sets are collapsed into one representative.
-2. Inverted lists of the lowest retained values bring together the sketches that overlap.
+2. Inverted lists of the retained values bring together the sketches that overlap. A true link
+   shares many lists, so a document can skip its longest ones, which is where boilerplate lands.
 3. The ``k`` lowest values of two sketches' union estimate their similarity. Pairs that are not
    far below the threshold join into neighbourhoods.
 4. Each text travels once, to its neighbourhood, where exact Jaccard on full sets decides.
@@ -17,7 +18,7 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator
 from fractions import Fraction
-from itertools import accumulate, pairwise
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -67,7 +68,7 @@ def near_duplicate_texts(
         .agg(*columns(node="min(doc_id)", size="first(n_shingles)", payload="first(sketch)"))
     )
     neighbourhoods = connect_within_groups(
-        _inverted_lists(distinct, shingle_words, threshold, miss_rate),
+        _inverted_lists(distinct, shingle_words, sketch_size, threshold, miss_rate),
         distinct.select("node", "payload"),
         _by_estimate(sketch_size, threshold, miss_rate),
         block_shingles,
@@ -75,7 +76,7 @@ def near_duplicate_texts(
     members = neighbourhoods.union(neighbourhoods.select("root", "root").distinct())
     roots = connect_within_groups(
         members.join(distinct, "node").selectExpr(
-            "root AS group", "node", f"size + {_ROW_WEIGHT} AS weight"
+            "root AS group", "node", f"size + {_ROW_WEIGHT} AS weight", "1 AS overlap"
         ),
         docs.selectExpr("doc_id AS node", "text AS payload"),
         _by_jaccard(shingle_words, Fraction(str(threshold))),
@@ -120,39 +121,42 @@ def _sketches(docs: DataFrame, width: int, size: int) -> DataFrame:
     return docs.mapInArrow(sketch, schema)
 
 
-def _inverted_lists(distinct: DataFrame, width: int, threshold: float, miss_rate: float):
-    """One row for each of a sketch's lowest values, keyed by it and its next ``run - 1``.
+def _inverted_lists(
+    distinct: DataFrame, width: int, size: int, threshold: float, miss_rate: float
+) -> DataFrame:
+    """One row for each retained value, keyed by it and its next ``run - 1``.
 
-    Runs wrap around, so two small sets at the threshold are certain to share one.
+    Runs wrap around. Each unshared value then breaks at most ``run - 1`` runs of shared ones, so
+    small sets at the threshold are certain to have a share of their runs in common.
     """
     run = math.ceil(_WORDS_PER_LIST_KEY / width)
-    while run > 1 and run * (1 - threshold) > threshold:
+    while (certain := 1 - run * (1 - threshold)) < 0.3 and run > 1:
         run -= 1
-    posted = f"least(size(payload), {_values_to_post(run, threshold, miss_rate)})"
-    values = ", ".join(f"payload[(i + {step}) % {posted}]" for step in range(run))
+    likely = max(_fewest_shared(size, run, threshold, miss_rate), 1)
+    values = ", ".join(f"payload[(at + {step}) % size(payload)]" for step in range(run))
     return distinct.selectExpr(
-        f"explode(transform(sequence(0, {posted} - 1), i -> xxhash64({values}))) AS group",
+        f"explode(transform(payload, (value, at) -> xxhash64({values}))) AS group",
         "node",
         f"{_ROW_WEIGHT} AS weight",
+        f"least({likely}, ceil(size * {certain}D - 1e-9)) AS overlap",
     )
 
 
-def _values_to_post(run: int, threshold: float, miss_rate: float) -> int:
-    """How many of a union's lowest values it takes for ``run`` in a row to be shared."""
-    streaks, values = [1.0] + [0.0] * (run - 1), 0
-    while sum(streaks) > miss_rate:
-        streaks = [sum(streaks) * (1 - threshold), *(p * threshold for p in streaks[:-1])]
-        values += 1
-    return values
+def _fewest_shared(size: int, run: int, threshold: float, miss_rate: float) -> int:
+    """How many runs of shared values a union sketch at the threshold has, but for ``miss_rate``."""
+    # chances[streak, runs]: the probability of each state after so many of the sketch's values.
+    chances = np.zeros((run, size + 1))
+    chances[0, 0] = 1
+    for _ in range(size):
+        completed = np.roll(chances[-1], 1) * threshold
+        chances = np.vstack([chances.sum(0) * (1 - threshold), chances[:-1] * threshold])
+        chances[-1] += completed
+    return int((chances.sum(0).cumsum() <= miss_rate).sum())
 
 
 def _by_estimate(size: int, threshold: float, miss_rate: float) -> Comparer:
     """Pass pairs whose union sketch has as many shared values as a true link plausibly has."""
-    chances = (
-        math.comb(size, shared) * threshold**shared * (1 - threshold) ** (size - shared)
-        for shared in range(size + 1)
-    )
-    fewest = sum(tail <= miss_rate for tail in accumulate(chances))
+    fewest = _fewest_shared(size, 1, threshold, miss_rate)
 
     def prepare(payloads: pa.Array):
         sketches = arrays.padded_matrix(payloads, size, np.int64, _PADDING)
