@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from wardflow.llm import arrays
-from wardflow.llm.frames import parts_for, stored, texts_of
+from wardflow.llm.frames import parts_for, stored, task_count, texts_of
 from wardflow.llm.words import Words, gram_hashes
 from wardflow.operators.joins import join_lookup
 
@@ -48,7 +48,7 @@ def remove_repeated_passages(
     window: int = 50,
     carry: Sequence[str] = (),
     shard_bytes: int = 1 << 20,
-    crowded_anchor: int = 5_000,
+    crowded_anchor: int = 500,
 ) -> DataFrame:
     """Remove every word covered by a run of ``window`` words that also starts anywhere else.
 
@@ -79,8 +79,9 @@ def remove_repeated_passages(
         )
 
     passages = nominations(anchors.where(F.col("times") <= crowded_anchor), singly=False)
+    buckets = max(shards, 4 * task_count(docs))
     phrases = (
-        passages.withColumn("anchor", F.pmod("anchor", F.lit(shards)))
+        passages.withColumn("anchor", F.pmod("anchor", F.lit(buckets)))
         .groupBy("anchor")
         .applyInArrow(lambda rows: _confirm(rows, window), "shard long, passage binary")
     )
