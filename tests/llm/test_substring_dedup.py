@@ -5,21 +5,13 @@ from collections import Counter
 
 import pytest
 
-from tests.llm.corpus import ODD_TEXTS, documents, edited, prose, words_of
+from tests.comparing import settings as session_settings
+from tests.llm.brute_force import removed_places, words_of
+from tests.llm.corpus import ODD_TEXTS, documents, edited, prose
 from wardflow.llm import substring_dedup
 from wardflow.llm.substring_dedup import remove_repeated_passages
 
 
-def removed_places(texts, window):
-    split = [words_of(text) for text in texts]
-    windows = [[tuple(w[at : at + window]) for at in range(len(w) - window + 1)] for w in split]
-    times = Counter(each for own in windows for each in own)
-    return [
-        {at + step for at, each in enumerate(own) if times[each] > 1 for step in range(window)}
-        for own in windows
-    ]
-
-
 def sample_texts():
     shared, rng = prose(1, 60), random.Random(0)
     return [
@@ -65,6 +57,13 @@ def test_phrases_may_fill_several_automata(spark, monkeypatch):
     assert sorted(row.kept_text for row in found.collect()) == [f"own{n}" for n in range(6)]
 
 
+def test_a_shard_may_arrive_in_several_batches(spark):
+    texts = [None if n % 5 == 0 else f"own{n} {prose(n // 2, 60)}" for n in range(12)]
+    with session_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "2"}):
+        in_batches = sorted(remove_repeated_passages(documents(spark, texts)).collect())
+    assert in_batches == sorted(remove_repeated_passages(documents(spark, texts)).collect())
+
+
 def test_kept_text_keeps_its_layout(spark):
     texts = [" one\n\nA B C  two\tthree ", "A  B\nC four", "five A B C\n"]
     found = sorted(remove_repeated_passages(documents(spark, texts), 3, carry=["lang"]).collect())

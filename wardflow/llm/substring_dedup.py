@@ -213,8 +213,10 @@ def _occurrences(text_words: pa.Array, phrases: Words) -> tuple[np.ndarray, np.n
     return (last + 1 - letters) // 2, (last + 1) // 2
 
 
-def _remove_phrases(docs, phrases):
-    words = Words(docs["text"])
+def _remove_phrases(docs: pa.Table, phrases: pa.Table) -> pa.Table:
+    """One shard's documents without the occurrences of its phrases."""
+    texts = arrays.whole(docs["text"])
+    words = Words(texts)
     covered = np.flatnonzero(_covered_words(words, pc.unique(arrays.whole(phrases["passage"]))))
     owners = np.searchsorted(words.offsets, covered, "right") - 1
     runs = arrays.run_starts(covered + owners - np.arange(len(covered)))
@@ -228,7 +230,7 @@ def _remove_phrases(docs, phrases):
         "n_words": words.counts,
         "n_removed": np.bincount(owners, minlength=len(docs)),
         "removed": arrays.list_column(spans, np.searchsorted(owner, np.arange(len(docs) + 1))),
-        "kept_text": pc.if_else(docs["text"].is_valid(), kept, pa.scalar(None, pa.string())),
+        "kept_text": pc.if_else(texts.is_valid(), kept, pa.scalar(None, pa.string())),
     }
     carried = docs.drop_columns(["text", "_shard"])
     return pa.table({**dict(zip(carried.column_names, carried.columns)), **added})
