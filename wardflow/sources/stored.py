@@ -15,9 +15,10 @@ from dataclasses import asdict, dataclass, field
 from datetime import timedelta
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql.types import StructType
 
+from wardflow.functions.sql import columns
 from wardflow.functions.values import period_number
 from wardflow.session import counted
 from wardflow.sources.files import Location
@@ -111,10 +112,12 @@ class StoredTable:
 
     def stage_parts(self, rows: DataFrame) -> dict[str, int]:
         """Like :meth:`stage`, with a folder for each of the few texts in the column ``PART``."""
-        folder, _ = self.stage(rows, [PART])
-        source = read_back(self.spark, self.file_format).schema(self._stored_schema(rows))
-        sizes = source.load(f"{self.location}/{folder}").groupBy(PART).count().collect()
-        return {f"{folder}/{PART}={name}": size for name, size in sorted(sizes)}
+        # The sketch tracks far more values than there are parts, so its counts are exact.
+        written = Observation()
+        sizes = columns(sizes=f"to_json(approx_top_k({PART}, 1000, 10000))")
+        folder, _ = self.stage(rows.observe(written, *sizes), [PART])
+        parts = json.loads(written.get["sizes"])
+        return dict(sorted((f"{folder}/{PART}={part['item']}", part["count"]) for part in parts))
 
     def publish(self, folders: Mapping[str, int], like: DataFrame, **note: Any) -> None:
         """Make staged folders, with the columns of ``like``, the next version.
