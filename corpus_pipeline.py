@@ -11,14 +11,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardflow.functions.sql import identifier
-from wardflow.llm.frames import id_lookup, prefer_small_batches, stored
+from wardflow.llm.frames import prefer_small_batches, split_by_ids, stored
 from wardflow.llm.language_id import UNDETERMINED, identify_languages, train_language_model
 from wardflow.llm.minhash import near_duplicate_texts
 from wardflow.llm.packing import cut_pieces, pack_pieces
 from wardflow.llm.quality import judge_quality
 from wardflow.llm.queries import read_table, trusted_ids
 from wardflow.llm.substring_dedup import remove_repeated_passages
+from wardflow.sources.readers import spread
 
 MIN_LANGUAGE_SCORE = 0.4
 REPEATED_WORDS = 50
@@ -95,7 +95,7 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the folder's ``documents``, writing each result as Parquet."""
-    docs = read_table(spark, sf_dir, "documents")
+    docs = spread(read_table(spark, sf_dir, "documents"))
     for _, stage in STAGES:
         docs = stored(stage(spark, docs, sf_dir))
     return docs
@@ -103,9 +103,9 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def _without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
     """The rows that have an id which is not among the ``dropped``."""
-    ids = id_lookup(stored(dropped.select("doc_id")))
-    kept = docs.where("doc_id IS NOT NULL").join(ids, "doc_id", "left_anti")
-    return kept.select(*map(identifier, docs.columns))
+    identified = docs.where("doc_id IS NOT NULL").select("doc_id", F.struct("*").alias("row"))
+    _, kept = split_by_ids(identified, stored(dropped.select("doc_id")))
+    return kept.select("row.*")
 
 
 def _boxed(docs: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
-from tokenizers import Tokenizer
+from tokenizers import Tokenizer, pre_tokenizers
 
 from tests.llm.corpus import ODD_TEXTS, documents, prose, rows_of
 from wardflow.llm import bpe
@@ -50,13 +50,14 @@ def sample_texts():
     ]
 
 
-@pytest.mark.parametrize(
-    "options", [{}, {"chunk_bytes": 4}, {"chunk_bytes": 64, "max_broadcast_ids": 0}]
-)
-def test_ids_equal_the_librarys_and_decode_to_the_text(spark, library, options):
+@pytest.mark.parametrize(("chunk_bytes", "broadcast_ids"), [(1024, 999), (4, 999), (64, 0)])
+def test_ids_equal_the_librarys_and_decode_to_the_text(
+    spark, library, monkeypatch, chunk_bytes, broadcast_ids
+):
+    monkeypatch.setattr("wardflow.llm.frames.MAX_BROADCAST_IDS", broadcast_ids)
     texts = sample_texts()
     extra = [(None, texts[-40], None), *[(900, texts[-38], None)] * 2]
-    encoded = bpe.encode_texts(documents(spark, texts, extra), **options)
+    encoded = bpe.encode_texts(documents(spark, texts, extra), chunk_bytes=chunk_bytes)
     given_rows = [*enumerate(texts), *(row[:2] for row in extra)]
     expected = [(number, packed(library, text), text or "") for number, text in given_rows]
     assert rows_of(bpe.decode_tokens(encoded)) == sorted(expected, key=repr)
@@ -82,6 +83,15 @@ def test_a_shifted_passage_is_encoded_by_one_holder(spark):
     assert set(uses.sum()) == {1} and (uses.size() == 5).sum() > 40
 
 
+def test_joins_are_mended_under_another_splitter(spark, vocabulary_file, tmp_path):
+    other = Tokenizer.from_file(str(vocabulary_file))
+    other.pre_tokenizer = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
+    other.save(str(tmp_path / "other.json"))
+    texts = sample_texts()[-20:]
+    found = bpe.encode_texts(documents(spark, texts), str(tmp_path / "other.json"), chunk_bytes=8)
+    assert [row.token_ids for row in sorted(found.collect())] == [packed(other, t) for t in texts]
+
+
 def test_truncation_and_padding_in_the_file_are_ignored(spark, vocabulary_file, library, tmp_path):
     limited = Tokenizer.from_file(str(vocabulary_file))
     limited.enable_truncation(4)

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from wardflow.functions.sql import columns
 from wardflow.llm import arrays
-from wardflow.llm.frames import MAX_BROADCAST_IDS, id_lookup, stored, texts_of
+from wardflow.llm.frames import split_by_ids, stored, texts_of
 from wardflow.llm.tokenizer import Codec, codec_for, share_vocabulary, word_starts
 from wardflow.operators.joins import join_lookup
 
@@ -35,7 +35,6 @@ def encode_texts(
     vocabulary_path: str | None = None,
     round_trip: bool = False,
     chunk_bytes: int = 1024,
-    max_broadcast_ids: int = MAX_BROADCAST_IDS,
 ) -> DataFrame:
     """``doc_id`` and ``token_ids`` of each row, exactly as ``tokenizers`` encodes its whole text.
 
@@ -54,14 +53,9 @@ def encode_texts(
         .groupBy("doc_id")
         .agg(*columns(reused="collect_list(struct(chunk, token_ids))"))
     )
-    sharing = stored(uses.select("doc_id").distinct())
-    if sharing.count() <= max_broadcast_ids:
-        # Documents that share nothing go from the scan to the encoder without a shuffle.
-        alone = docs.join(F.broadcast(sharing), "doc_id", "left_anti")
-        others = docs.join(F.broadcast(sharing), "doc_id", "left_semi")
-        supplied = others.join(reusable, "doc_id", "left").unionByName(alone, True)
-    else:
-        supplied = docs.join(reusable, "doc_id", "left")
+    # Documents that share nothing go from the scan to the encoder without a shuffle.
+    sharing, alone = split_by_ids(docs, stored(uses.select("doc_id").distinct()))
+    supplied = sharing.join(reusable, "doc_id", "left").unionByName(alone, allowMissingColumns=True)
 
     def assemble(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in arrays.slices(batches, limit=_ENCODE_BYTES):
@@ -160,7 +154,7 @@ def _encode_shared_chunks(
 
     duties = uses.where("encodes").groupBy("doc_id").agg(*columns(chunks="collect_set(chunk)"))
     duties = stored(duties)
-    encoders = docs.join(id_lookup(duties.select("doc_id")), "doc_id", "left_semi")
+    encoders, _ = split_by_ids(docs, duties.select("doc_id"))
     work = encoders.join(duties, "doc_id")
     return work.mapInArrow(encode, "chunk binary, token_ids binary")
 

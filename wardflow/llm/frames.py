@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wardflow.operators.joins import narrow_to, untouched_by
 from wardflow.session import work_folder
 
 # The most 64-bit ids that are broadcast: 8 MB of values.
@@ -33,9 +34,17 @@ def stored(frame: DataFrame) -> DataFrame:
     return spark.read.schema(frame.schema).parquet(folder)
 
 
-def id_lookup(ids: DataFrame) -> DataFrame:
-    """A stored table of ids, marked for broadcast if it is counted and found small enough."""
-    return F.broadcast(ids) if ids.count() <= MAX_BROADCAST_IDS else ids
+def split_by_ids(rows: DataFrame, ids: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The ``rows`` whose id is in a stored table of ``ids``, and the others.
+
+    Few ids are broadcast. Of more, a Bloom filter of bounded size is, and only the rows that pass
+    it are shuffled.
+    """
+    key = ids.columns
+    if ids.count() <= MAX_BROADCAST_IDS:
+        return rows.join(F.broadcast(ids), key, "semi"), rows.join(F.broadcast(ids), key, "anti")
+    near, far = narrow_to(rows, ids, key), untouched_by(rows, ids, key)
+    return near.join(ids, key, "semi"), far.unionByName(near.join(ids, key, "anti"))
 
 
 def texts_of(docs: DataFrame, *others: str) -> DataFrame:

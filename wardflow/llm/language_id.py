@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wardflow.llm import arrays
-from wardflow.llm.frames import id_lookup, parts_for, stored
+from wardflow.llm.frames import parts_for, split_by_ids, stored
 
 UNDETERMINED = "und"
 
@@ -179,7 +179,8 @@ def _sample(labelled: DataFrame, size: int) -> DataFrame:
     lane = F.row_number().over(Window.partitionBy("lang", F.col("key") % 64).orderBy("key"))
     leading = keys.withColumn("place", lane).where(F.col("place") <= size)
     chosen = stored(leading.withColumn("place", place).where(F.col("place") <= size))
-    return usable.join(id_lookup(chosen), ["lang", "key"]).dropDuplicates(["lang", "key"])
+    texts, _ = split_by_ids(usable, chosen.select("key"))
+    return texts.dropDuplicates(["lang", "key"]).join(chosen, ["lang", "key"])
 
 
 def _landmark_spectra(landmarks: DataFrame) -> list[np.ndarray]:

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardflow.functions.sql import columns
-from wardflow.llm.frames import id_lookup, stored, texts_of
+from wardflow.llm.frames import split_by_ids, stored, texts_of
 from wardflow.llm.kneser_ney import score_texts, train_ngram_model
 from wardflow.operators.joins import join_lookup
 
@@ -44,7 +44,7 @@ def judge_quality(
     docs = texts_of(docs, "lang")
     ids = stored(trusted_ids.selectExpr("bigint(doc_id) AS doc_id").distinct())
     held_out = F.xxhash64("text") % HELD_OUT_ONE_IN == 0
-    trusted = docs.join(id_lookup(ids), "doc_id", "left_semi")
+    trusted, _ = split_by_ids(docs, ids)
     model = train_ngram_model(trusted.where(~held_out), order, vocabulary_size)
     yardsticks = trusted.where(held_out).selectExpr("doc_id", "true AS held_out").distinct()
     scored = stored(

@@ -119,4 +119,5 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's perplexity under a model of the trusted ones, and whether to keep it."""
-    return judge_quality(read_table(spark, data_dir, "documents"), trusted_ids(spark, data_dir))
+    docs = spread(read_table(spark, data_dir, "documents"))
+    return judge_quality(docs, trusted_ids(spark, data_dir))
