@@ -44,16 +44,18 @@ class LanguageModel:
 def train_language_model(
     labelled: DataFrame,
     texts_per_language: int = 1000,
+    max_languages: int = 256,
     landmarks: int = 256,
     ridge: float = 1e-4,
 ) -> LanguageModel:
     """Learn ``lang`` from ``text``; no other column is read.
 
-    The fit uses at most ``texts_per_language`` distinct whole texts of each language, those with
-    the lowest hashes, and about ``landmarks`` of them, shared evenly, as landmarks. Rows without
-    a language or a letter are ignored; if none is left, the model knows no language.
+    The fit uses at most ``texts_per_language`` distinct whole texts, those with the lowest hashes,
+    of each of the ``max_languages`` most frequent languages. About ``landmarks`` of them, shared
+    evenly, are landmarks. Rows without a language or a letter are ignored; if none is left, the
+    model knows no language.
     """
-    sample = stored(_sample(labelled, texts_per_language))
+    sample = stored(_sample(labelled, texts_per_language, max_languages))
     languages = tuple(sorted(row.lang for row in sample.select("lang").distinct().collect()))
     if not languages:
         return LanguageModel((), np.empty(0, np.int32), np.empty((0, 0), np.float32))
@@ -167,18 +169,20 @@ def _decide(outputs: np.ndarray, readable: np.ndarray) -> tuple[np.ndarray, np.n
     return np.where(readable, outputs.argmax(1), languages), np.where(readable, share, 0.0)
 
 
-def _sample(labelled: DataFrame, size: int) -> DataFrame:
+def _sample(labelled: DataFrame, size: int, languages: int) -> DataFrame:
     """Only hashes are ranked; the texts that they choose are fetched by a second scan."""
     usable = (
         labelled.selectExpr("string(lang) AS lang", "string(text) AS text")
         .where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
         .withColumn("key", F.xxhash64("text"))
     )
+    keys = stored(usable.select("lang", "key").distinct())
+    frequent = keys.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(languages)
+    counted = keys.join(F.broadcast(frequent), "lang")
+    # Hashes are uniform, so this leaves a language amply more than `size`, whatever its share.
+    leading = counted.where((F.col("key") / 2.0**64 + 0.5) * F.col("count") <= 2 * size + 100)
     place = F.row_number().over(Window.partitionBy("lang").orderBy("key"))
-    keys = usable.select("lang", "key").distinct()
-    lane = F.row_number().over(Window.partitionBy("lang", F.col("key") % 64).orderBy("key"))
-    leading = keys.withColumn("place", lane).where(F.col("place") <= size)
-    chosen = stored(leading.withColumn("place", place).where(F.col("place") <= size))
+    chosen = stored(leading.select("lang", "key", place.alias("place")).where(f"place <= {size}"))
     texts, _ = split_by_ids(usable, chosen.select("key"))
     return texts.dropDuplicates(["lang", "key"]).join(chosen, ["lang", "key"])
 
