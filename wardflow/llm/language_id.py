@@ -101,15 +101,14 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
 def spectra_of(texts: pa.Array) -> list[np.ndarray]:
     """Each text's hashed n-grams, in lower case and with ASCII non-letters as spaces."""
-    framed = pc.binary_join_element_wise(" ", pc.utf8_lower(texts), "   ", "")
+    framed = pc.binary_join_element_wise(" ", pc.utf8_lower(texts), "    ", "")
     data, offsets = arrays.flat_bytes(framed)
     padded = np.concatenate([_LETTERS_ONLY[data], np.zeros(3, np.uint8)])
     fours = np.ndarray(len(data), ">u4", padded, strides=(1,)).astype(np.uint32)
-    for start, end in pairwise(offsets.tolist()):
-        fours[max(start, end - 3) : end] = 0x20202020
-        fours[start:end].sort()
-    grams = arrays.owners_of(offsets) << 32 | fours
-    found = []
+    ordered = (np.sort(fours[start:end][:-3]) for start, end in pairwise(offsets.tolist()))
+    distinct = [own[arrays.run_starts(own)] for own in ordered]
+    owners = np.repeat(np.arange(len(texts)), [len(own) for own in distinct])
+    grams, found = owners << 32 | np.concatenate(distinct), []
     for length in (4, 3, 2, 1):
         # Sorted n-grams have sorted prefixes, so one sort serves every length.
         grams = grams & -(1 << 8 * (4 - length))
