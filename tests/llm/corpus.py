@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import random
-import re
 from collections.abc import Iterable
 
 from pyspark.sql import functions as F
@@ -67,28 +66,5 @@ def with_clashes(frame):
     return frame.withColumns(dict.fromkeys(CLASHING, F.lit("extra")))
 
 
-def words_of(text: str | None) -> list[str]:
-    return re.findall(r"[^\x20\x09-\x0D]+", text or "")
-
-
-def ascii_lower(text: str | None) -> str:
-    return (text or "").encode().lower().decode()
-
-
-def lowest_linked(nodes: Iterable[int], links: Iterable[tuple[int, int]]) -> dict[int, int]:
-    """The lowest node that each node reaches."""
-    parent = {node: node for node in nodes}
-
-    def find(node: int) -> int:
-        while parent[node] != node:
-            node = parent[node]
-        return node
-
-    for pair in links:
-        low, high = sorted(map(find, pair))
-        parent[high] = low
-    return {node: find(node) for node in parent}
-
-
 def rows_of(frame) -> list[tuple]:
     return sorted(map(tuple, frame.collect()), key=repr)

@@ -2,25 +2,14 @@
 
 import re
 
-from tests.llm.corpus import ODD_TEXTS, ascii_lower, documents, prose
-from wardflow.llm.license_templates import LICENSE_NAMES, TEMPLATES, Template
+from tests.llm.brute_force import named_in
+from tests.llm.corpus import ODD_TEXTS, documents, prose
+from wardflow.llm.license_templates import TEMPLATES, Template
 from wardflow.llm.licenses import scan_licenses
 
 MIT = next(template.text for template in TEMPLATES if template.label == "mit")
 
 
-def named_in(text):
-    words = re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", ascii_lower(text))
-    found = [
-        (at, label)
-        for name, label in LICENSE_NAMES.items()
-        for at in range(len(words))
-        if words[at : at + len(name.split())] == name.split()
-    ]
-    places, labels = [at for at, _ in found], ",".join(sorted({label for _, label in found}))
-    return len(words), len(found), min(places, default=None), max(places, default=None), labels
-
-
 def test_names_are_found_at_every_place(spark):
     texts = [
         *ODD_TEXTS,

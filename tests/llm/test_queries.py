@@ -8,7 +8,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from tests.llm import test_licenses, test_minhash, test_packing, test_vectors
+from tests.llm import brute_force
 from wardflow.llm import queries, queries_sql
 
 
@@ -53,7 +53,7 @@ def test_archived_pages_have_their_payloads(spark, data_dir):
 
 def test_licence_names_are_all_found(spark, data_dir, docs):
     found = sorted(queries.document_licenses(spark, data_dir).collect())
-    assert [row[1:6] for row in found] == list(map(test_licenses.named_in, docs.text))
+    assert [row[1:6] for row in found] == list(map(brute_force.named_in, docs.text))
 
 
 def test_tokens_decode_to_the_texts_and_are_all_packed(spark, data_dir, docs):
@@ -63,14 +63,14 @@ def test_tokens_decode_to_the_texts_and_are_all_packed(spark, data_dir, docs):
     pieces = queries.packed_sequences(spark, data_dir).collect()
     tokens = sum(row.n_tokens + 1 for row in encoded)
     assert sum(row.length for row in pieces) == tokens
-    assert test_packing.assert_gapless(pieces, 2048) <= 1.005 * tokens / 2048
+    assert brute_force.assert_gapless(pieces, 2048) <= 1.005 * tokens / 2048
 
 
 def test_duplicate_groups_equal_those_of_all_pairs(spark, test_data):
     folder = test_data / "sf0.001"
     texts = pd.read_parquet(folder / "documents.parquet").sort_values("doc_id").text
     found = queries.near_duplicate_documents(spark, str(folder)).collect()
-    assert sorted(map(tuple, found)) == test_minhash.expected_groups(texts, 2)
+    assert sorted(map(tuple, found)) == brute_force.text_groups(texts, 2)
     points = pd.read_parquet(folder / "embeddings.parquet").sort_values("vec_id").embedding
     found = queries.near_duplicate_embeddings(spark, str(folder)).collect()
-    assert sorted(map(tuple, found)) == test_vectors.expected_groups(np.stack(points).astype(float))
+    assert sorted(map(tuple, found)) == brute_force.vector_groups(np.stack(points).astype(float))

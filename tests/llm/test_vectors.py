@@ -5,41 +5,31 @@ import math
 import numpy as np
 import pytest
 
-from tests.llm.corpus import embeddings, lowest_linked, rows_of
+from tests.llm.brute_force import unit, vector_groups
+from tests.llm.corpus import embeddings, rows_of
 from wardflow.llm.embedding_dedup import near_duplicate_vectors
 from wardflow.llm.top_k import best_first, distance_bounds, top_inner_products
 
 UNUSABLE = [None, [1.0, None], [math.nan, 1.0], [1.0, math.inf], [-math.inf, 1.0]]
 
 
-def unit(matrix):
-    return matrix / np.linalg.norm(matrix, axis=1, keepdims=True)
-
-
 def at_cosine(rng, units, cosine):
     noise = rng.standard_normal(units.shape)
     across = unit(noise - (noise * units).sum(1, keepdims=True) * units)
     return cosine * units + math.sqrt(1 - cosine**2) * across
 
 
-def expected_groups(points):
-    linked = unit(points) @ unit(points).T >= 0.9
-    np.fill_diagonal(linked, False)
-    lowest = lowest_linked(range(len(points)), np.argwhere(linked).tolist())
-    return [(n, linked[n].sum(), lowest[n], lowest[n] == n) for n in range(len(points))]
-
-
 @pytest.mark.parametrize("leaf_size", [24, 5_000])
 def test_links_are_counted_once_in_crowds_chains_and_copies(spark, leaf_size):
     rng = np.random.default_rng(0)
     base = unit(rng.standard_normal((300, 32)))
     near = at_cosine(rng, base[:60], 0.94)
-    crowd = at_cosine(rng, base[[70] * 200], 0.98)
+    crowd = np.vstack([at_cosine(rng, base[[70] * 100], cosine) for cosine in (0.999, 0.98, 0.97)])
     parts = [base, near, at_cosine(rng, near, 0.94), at_cosine(rng, base[100:160], 0.899)]
     points = np.vstack([*parts, crowd, crowd[[0] * 30], 1e150 * base[200:205]])
     vectors = embeddings(spark, enumerate(points.tolist()))
     found = near_duplicate_vectors(vectors, leaf_size=leaf_size)
-    assert sorted(map(tuple, found.collect())) == expected_groups(points)
+    assert sorted(map(tuple, found.collect())) == vector_groups(points)
 
 
 @pytest.mark.parametrize("offset", [0.0, 0.7])
@@ -52,6 +42,15 @@ def test_pairs_at_the_threshold_are_recalled(spark, offset):
     assert max(links) == 1 and np.mean(links) >= 0.99
 
 
+def test_a_large_crowd_of_near_copies_is_counted_without_comparing_it(spark):
+    near = "transform(sequence(1, 32), at -> 1 + xxhash64(id, at) / 1e20)"
+    scattered = "transform(sequence(1, 32), at -> xxhash64(id, at) / 1e19)"
+    embedding = f"IF(id % 3 = 0, {near}, {scattered}) AS embedding"
+    found = near_duplicate_vectors(spark.range(30_000).selectExpr("id AS vec_id", embedding))
+    outcomes = found.selectExpr("vec_id % 3 = 0", "n_links", "component_id = 0").distinct()
+    assert rows_of(outcomes) == [(False, 0, False), (True, 9_999, True)]
+
+
 def test_unusable_vectors_link_with_nothing(spark):
     odd = [*UNUSABLE, [], [0.0, -0.0]] * 2
     rows = [*enumerate(odd), (None, [1.0]), (50, [1.0]), (50, [1.0]), (51, [2.0, 0.0])]
@@ -60,9 +59,12 @@ def test_unusable_vectors_link_with_nothing(spark):
     assert found == [*alone, (50, 2, 50, True), (50, 2, 50, True), (51, 2, 50, False)]
 
 
-@pytest.mark.parametrize(("width", "block_rows"), [(2, 8192), (3, 40), (64, 150)])
-def test_search_equals_scoring_every_pair(spark, width, block_rows):
-    points = np.random.default_rng(2).integers(-9, 9, (400, width)) / 700
+@pytest.mark.parametrize(
+    ("width", "block_rows", "size"),
+    [(2, 8192, 1), (3, 40, 1), (64, 150, 1), (8, 8192, 10_007), (8, 8192, 100_000_007)],
+)
+def test_search_equals_scoring_every_pair(spark, width, block_rows, size):
+    points = np.random.default_rng(2).integers(-9, 9, (400, width)) * size / 700
     vectors = embeddings(spark, enumerate(points.tolist()))
     whole = np.floor(256 * points).astype(int)
     expected = []

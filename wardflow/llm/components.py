@@ -112,25 +112,37 @@ def _block_seats(members: DataFrame) -> DataFrame:
 
 
 def _remaining_seats(labelled: DataFrame, block_weight: int) -> DataFrame:
-    """Tiles that pair each block of outsiders with every block; the core never meets itself."""
+    """The tiles that hold each group's largest component against the rest of the group."""
     weights = labelled.groupBy("group", "root").agg(F.sum("weight").alias("weight"))
     layout = weights.groupBy("group").agg(
         *columns(
             core="max(struct(weight, root)).root",
-            inner=f"ceil(max(weight) / {block_weight})",
-            outer=f"ceil((sum(weight) - max(weight)) / {block_weight})",
+            core_blocks=f"ceil(max(weight) / {block_weight})",
+            other_blocks=f"ceil((sum(weight) - max(weight)) / {block_weight})",
         )
     )
-    seats = join_lookup(labelled, layout.where("`outer` > 0"), ["group"], "inner").selectExpr(
-        "group",
-        "node",
-        "root",
-        """IF(root = core, `outer` + pmod(xxhash64(node), `inner`), pmod(xxhash64(node), `outer`))
-            AS block""",
-        "explode(sequence(0L, `outer` + IF(root = core, 0, `inner`) - 1)) AS other",
+    members = join_lookup(labelled, layout.where("other_blocks > 0"), ["group"], "inner")
+    return seats_around_core(members, "root = core").select("tile", "node", "root")
+
+
+def seats_around_core(members: DataFrame, in_core: str) -> DataFrame:
+    """Seat the nodes of each ``group`` in tiles of two blocks, so that the core never meets itself.
+
+    ``members`` says how many ``core_blocks`` and ``other_blocks`` the group has. Every other pair
+    of blocks, and each other block alone, is one ``tile``; ``side`` tells its two blocks apart.
+    """
+    dealt = members.selectExpr(
+        "*",
+        f"""IF({in_core},
+            other_blocks + pmod(xxhash64(node), core_blocks),
+            pmod(xxhash64(node), other_blocks)) AS block""",
+        f"other_blocks + IF({in_core}, 0, core_blocks) AS partners",
+    )
+    return dealt.selectExpr("*", "explode(sequence(0L, partners - 1)) AS partner").selectExpr(
+        "*",
+        "xxhash64(group, least(block, partner), greatest(block, partner)) AS tile",
+        "int(sign(block - partner)) AS side",
     )
-    tile = "xxhash64(group, least(block, other), greatest(block, other)) AS tile"
-    return seats.selectExpr(tile, "node", "root")
 
 
 def _compare_tiles(seats: DataFrame, payloads: DataFrame, comparer: Comparer) -> DataFrame:

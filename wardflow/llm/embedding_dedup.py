@@ -7,13 +7,14 @@ by their exact cosine.
 
 A pair is counted in the first leaf that it shares and nowhere else. Tasks therefore emit only
 degrees and a spanning forest, never the pairs. Identical vectors travel once, with a weight, and
-an overfull leaf is compared in tiles of bounded size.
+an overfull leaf is compared in tiles of bounded size. Vectors within half the linking angle of such
+a leaf's centre form a clique: they all link with each other, so they are counted, not compared.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import cached_property
 from statistics import NormalDist
@@ -25,7 +26,7 @@ from pyspark.sql import functions as F
 
 from wardflow.functions.sql import columns
 from wardflow.llm import arrays
-from wardflow.llm.components import component_roots, lowest_reachable
+from wardflow.llm.components import component_roots, lowest_reachable, seats_around_core
 from wardflow.llm.frames import stored, task_count
 from wardflow.llm.vectors import IS_FINITE, vectors_of
 from wardflow.operators.joins import join_lookup
@@ -33,6 +34,9 @@ from wardflow.operators.joins import join_lookup
 # The nodes of one level choose among this many directions.
 _DIRECTIONS_PER_LEVEL = 4
 
+# Cliques are sought in this many of the fullest leaves; any further crowds are compared in tiles.
+MAX_CLIQUES = 256
+
 
 @dataclass(frozen=True)
 class Forest:
@@ -93,7 +97,9 @@ def near_duplicate_vectors(
         .agg(*columns(node="min(vec_id)", copies="count(*)", embedding="first(embedding)"))
     )
     forest = _plan_forest(distinct, threshold, recall, spill, leaf_size, seed)
-    found = stored(_compare_tiles(_seats(distinct, forest, 2 * leaf_size), forest, threshold))
+    distinct = _with_cliques(distinct, forest, threshold, leaf_size)
+    compared = _compare_tiles(_seats(distinct, forest, leaf_size), forest, threshold)
+    found = stored(compared.unionByName(_clique_links(distinct)))
     degrees = found.groupBy("node").agg(F.sum("links").alias("links"))
     roots = component_roots(found.where("node != root"))
     classes = distinct.drop("embedding").join(degrees, "node", "left").join(roots, "node", "left")
@@ -121,13 +127,7 @@ def _plan_forest(
     count, width = distinct.agg(F.count("*"), F.max(F.size("embedding"))).first()
     if count <= leaf_size:
         return Forest(1, 0, 0.0, np.zeros(width or 0), seed)
-
-    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield pa.record_batch([np.arange(width), _units(batch[0], width).sum(0)], ["at", "sum"])
-
-    sums = distinct.select("embedding").mapInArrow(add_up, "at long, sum double")
-    centre = np.array([total for _, total in sorted(sums.groupBy("at").sum("sum").collect())])
+    centre = _sums(distinct, (1, width), lambda units: units.sum(0))[0]
     centre = (centre / count).round(6)
     # If the corpus is tighter than the threshold, splits can separate nothing: one leaf, in tiles.
     deviation = math.sqrt(max(1 - centre @ centre, 1e-12))
@@ -143,26 +143,79 @@ def _plan_forest(
     return Forest(trees, depth, spill * deviation, centre, seed)
 
 
-def _seats(distinct: DataFrame, forest: Forest, block_size: int) -> DataFrame:
-    """Each vector in each tile of each of its leaves. A tile is a pair of a leaf's blocks."""
+def _sums(vectors: DataFrame, shape: tuple[int, int], of_batch: Callable) -> np.ndarray:
+    """The total of a small matrix that is computed from each batch of unit vectors."""
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = sum((of_batch(_units(batch[0], shape[1])) for batch in batches), np.zeros(shape))
+        yield pa.record_batch({"cell": np.arange(total.size), "sum": total.ravel()})
+
+    cells = vectors.select("embedding").mapInArrow(add_up, "cell long, sum double")
+    return cells.groupBy("cell").sum("sum").toArrow().sort_by("cell")[1].to_numpy().reshape(shape)
+
+
+def _routed(distinct: DataFrame, forest: Forest, trees: int) -> DataFrame:
+    """Each ``node`` and its ``clique`` with each leaf, its ``group``, in the first ``trees``."""
 
     def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             units = _units(batch["embedding"], len(forest.centre))
-            for tree in range(forest.trees):
+            for tree in range(trees):
                 rows, leaves = forest.leaves(units, tree)
-                yield pa.record_batch({"node": batch["node"].take(rows), "leaf": leaves})
-
-    routed = distinct.select("node", "embedding").mapInArrow(route, "node long, leaf long")
-    sizes = routed.groupBy("leaf").agg(*columns(blocks=f"ceil(count(*) / {block_size})"))
-    seats = join_lookup(routed, sizes, ["leaf"], "inner").selectExpr(
-        "node",
-        "leaf",
-        "pmod(xxhash64(node), blocks) AS block",
-        "explode(sequence(0L, blocks - 1)) AS other",
+                yield batch.select(["node", "clique"]).take(rows).append_column("group", leaves)
+
+    vectors = distinct.select("node", "clique", "embedding")
+    return vectors.mapInArrow(route, "node long, clique int, group long")
+
+
+def _with_cliques(distinct: DataFrame, forest: Forest, threshold: float, leaf_size: int):
+    """Add ``clique``: the first crowded leaf whose centre is close enough, or -1 for none."""
+    distinct = distinct.withColumn("clique", F.lit(-1))
+    sizes = _routed(distinct, forest, 1).groupBy("group").count().where(f"count > {2 * leaf_size}")
+    crowded = [row.group for row in sizes.orderBy(F.desc("count"), "group").take(MAX_CLIQUES)]
+    if not crowded:
+        return distinct
+
+    def by_leaf(units: np.ndarray) -> np.ndarray:
+        rows, leaves = forest.leaves(units, 0)
+        return np.equal.outer(crowded, leaves) @ units[rows]
+
+    centres = _sums(distinct, (len(crowded), len(forest.centre)), by_leaf)
+    reach = (math.sqrt((1 + threshold) / 2) + 1e-9) * np.linalg.norm(centres, axis=1)
+
+    @F.arrow_udf("int")
+    def clique(embeddings: pa.Array) -> pa.Array:
+        inside = _units(embeddings, len(forest.centre)) @ centres.T > reach
+        return pa.array(np.where(inside.any(1), inside.argmax(1), -1), pa.int32())
+
+    return stored(distinct.withColumn("clique", clique("embedding")))
+
+
+def _clique_links(distinct: DataFrame) -> DataFrame:
+    members = distinct.where("clique >= 0").select("node", "clique", "copies")
+    cliques = members.groupBy("clique").agg(*columns(total="sum(copies)", root="min(node)"))
+    joined = join_lookup(members, cliques, ["clique"], "inner")
+    return joined.selectExpr("node", "total - copies AS links", "root")
+
+
+def _seats(distinct: DataFrame, forest: Forest, leaf_size: int) -> DataFrame:
+    """Each vector in each tile of each of its leaves. A leaf's core is its largest big clique."""
+    routed, block = _routed(distinct, forest, forest.trees), 2 * leaf_size
+    core = f"max(IF(clique >= 0 AND count > {leaf_size}, struct(count, clique), NULL))"
+    layout = (
+        routed.groupBy("group", "clique")
+        .count()
+        .groupBy("group")
+        .agg(
+            *columns(
+                core=f"{core}.clique",
+                core_blocks=f"ceil(coalesce({core}.count, 0) / {block})",
+                other_blocks=f"ceil((sum(count) - coalesce({core}.count, 0)) / {block})",
+            )
+        )
     )
-    tile = "xxhash64(leaf, least(block, other), greatest(block, other)) AS tile"
-    seats = seats.selectExpr(tile, "leaf", "int(sign(block - other)) AS side", "node")
+    members = join_lookup(routed, layout.where("other_blocks > 0"), ["group"], "inner")
+    seats = seats_around_core(members, "clique = core").select("tile", "group", "side", "node")
     return seats.join(distinct.drop("digest"), "node")
 
 
@@ -171,42 +224,40 @@ def _compare_tiles(seats: DataFrame, forest: Forest, threshold: float) -> DataFr
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for tile in arrays.sorted_groups(batches, "tile"):
-            units = _units(tile["embedding"], len(forest.centre))
-            left, right = _close_pairs(units, tile["side"].to_numpy(), threshold)
-            if not len(left):
-                continue
-            new = ~_met_earlier(units, left, right, forest, tile["leaf"][0].as_py())
-            left, right = left[new], right[new]
-            nodes, copies = tile["node"].to_numpy(), tile["copies"].to_numpy()
-            links = np.bincount(left, copies[right], len(tile))
-            links += np.bincount(right, copies[left], len(tile))
-            roots = nodes[lowest_reachable(len(tile), left, right)]
-            found = pa.record_batch({"node": nodes, "links": links.astype(np.int64), "root": roots})
-            yield found.filter(links > 0)
+            left, right = _new_pairs(tile, forest, threshold)
+            if len(left):
+                nodes, copies = tile["node"].to_numpy(), tile["copies"].to_numpy()
+                links = np.bincount(left, copies[right], len(tile)).astype(np.int64)
+                links += np.bincount(right, copies[left], len(tile)).astype(np.int64)
+                roots = nodes[lowest_reachable(len(tile), left, right)]
+                found = pa.record_batch({"node": nodes, "links": links, "root": roots})
+                yield found.filter(links > 0)
 
     tiles = seats.repartition(task_count(seats), "tile").sortWithinPartitions("tile")
     return tiles.mapInArrow(compare, "node long, links long, root long")
 
 
-def _close_pairs(units: np.ndarray, side: np.ndarray, threshold: float):
-    """Linked rows across the tile's two blocks, or within its only one."""
+def _new_pairs(tile: pa.RecordBatch, forest: Forest, threshold: float):
+    """The linked rows across a tile's two blocks, or within its only one, that count here.
+
+    Pairs within a clique do not, nor those that share a leaf with a lower number, which is found
+    by routing their ends again.
+    """
+    units, leaf = _units(tile["embedding"], len(forest.centre)), tile["group"][0].as_py()
+    side, clique = tile["side"].to_numpy(), tile["clique"].to_numpy()
     first, second = np.flatnonzero(side <= 0), np.flatnonzero(side >= 0)
-    left, right = np.nonzero(units[first] @ units[second].T >= threshold)
-    left, right = first[left], second[right]
-    wanted = (side[left] != 0) | (left < right)
-    return left[wanted], right[wanted]
-
-
-def _met_earlier(units: np.ndarray, left: np.ndarray, right: np.ndarray, forest: Forest, leaf: int):
-    """Whether each pair shares a leaf with a lower number, found by routing its ends again."""
-    involved = np.zeros(len(units), bool)
-    involved[left] = involved[right] = True
-    place, units = np.cumsum(involved) - 1, units[involved]
-    met = np.zeros((len(units), len(units)), bool)
+    close = units[first] @ units[second].T >= threshold
+    close = close if side.any() else np.triu(close, 1)
+    rows, others = close.any(1), close.any(0)
+    first, second, close = first[rows], second[others], close[rows][:, others]
+    close &= (clique[first, None] != clique[second]) | (clique[second] < 0)
     for tree in range((leaf >> forest.depth) + 1):
-        rows, leaves = forest.leaves(units, tree)
+        if not close.any():
+            break
+        rows, leaves = forest.leaves(units[np.concatenate([first, second])], tree)
         earlier, column = np.unique(leaves[leaves < leaf], return_inverse=True)
-        reached = np.zeros((len(units), len(earlier)), np.float32)
+        reached = np.zeros((len(first) + len(second), len(earlier)), np.float32)
         reached[rows[leaves < leaf], column] = 1
-        met |= reached @ reached.T > 0
-    return met[place[left], place[right]]
+        close &= reached[: len(first)] @ reached[len(first) :].T == 0
+    left, right = np.nonzero(close)
+    return first[left], second[right]
