@@ -79,8 +79,9 @@ def top_inner_products(
     )
     number = F.col("query_block") * candidate_blocks + F.col("candidate_block")
     tiles = asking.unionByName(offered).withColumn("tile", number)
+    tasks = min(task_count(tiles), query_blocks * candidate_blocks)
     found = (
-        tiles.repartition(task_count(tiles), "tile")
+        tiles.repartitionById(tasks, (F.col("tile") % tasks).cast("int"))
         .sortWithinPartitions("tile", "vec_id")
         .mapInArrow(search, "query_id long, vec_id long, score long")
     )
@@ -127,17 +128,24 @@ class _Block:
 
 
 def _search_block(queries: _Block, candidates: _Block, k: int) -> pa.RecordBatch:
-    found = []
+    exact = _exact_type(max(queries.squared_norms.max(), candidates.squared_norms.max()))
+    asked, offered, found = queries.points.astype(exact), candidates.points.astype(exact), []
     for query, query_id in enumerate(queries.ids):
         apart = distance_bounds(queries.distances[:, query], candidates.distances)
         norms = (queries.squared_norms[query] + candidates.squared_norms) * (1 + _ROUNDING)
         bounds = (norms - np.square(apart)) / 2
         others = np.flatnonzero(candidates.ids != query_id)
-        rows, scores, _ = best_first(queries.points[query], candidates.points, others, bounds, k)
+        rows, scores, _ = best_first(asked[query], offered, others, bounds, k)
         found.append(np.stack([np.full(len(rows), query_id), candidates.ids[rows], scores]))
     return pa.record_batch(list(np.hstack(found)), ["query_id", "vec_id", "score"])
 
 
+def _exact_type(largest_product: float) -> type:
+    """The fastest type in which every partial sum of an inner product is exact."""
+    fitting = (t for t in (np.float32, np.float64) if largest_product < 2 ** np.finfo(t).nmant)
+    return next(fitting, np.int64)
+
+
 def distance_bounds(query: np.ndarray, table: np.ndarray) -> np.ndarray:
     """The best lower bound on each candidate's distance; ``table`` has a row for each pivot."""
     apart = np.zeros(table.shape[1])
@@ -158,7 +166,7 @@ def best_first(
     done, step = 0, 4 * k
     while done < len(order) and (len(best) < k or bounds[order[done]] >= scores[-1]):
         batch = order[done : done + step]
-        products = np.einsum("ij,j->i", points[batch], query)
+        products = (points[batch] @ query).astype(np.int64)
         hopeful = products >= scores[-1] if len(best) == k else slice(None)
         best = np.concatenate([best, batch[hopeful]])
         scores = np.concatenate([scores, products[hopeful]])
