@@ -1,9 +1,8 @@
 """Packing is lossless and gapless, and at least as tight as best-fit decreasing."""
 
-import bisect
 import math
 import os
-from collections import Counter, defaultdict
+from collections import defaultdict
 
 import numpy as np
 import pytest
@@ -11,20 +10,13 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
+from tests.llm.brute_force import assert_gapless, best_fit_decreasing
 from tests.llm.corpus import ODD_TEXTS, documents, prose
 from wardflow.llm.cutting_stock import knapsack_values, plan_sequences, solve_fractional
 from wardflow.llm.packing import cut_pieces, pack_pieces
 from wardflow.llm.tokenizer import DEFAULT_VOCABULARY
 
 
-def best_fit_decreasing(lengths, capacity):
-    gaps = []
-    for length in sorted(lengths, reverse=True):
-        at = bisect.bisect_left(gaps, length)
-        bisect.insort(gaps, (gaps.pop(at) if at < len(gaps) else capacity) - length)
-    return len(gaps)
-
-
 def held_by(plan, capacity):
     held = np.zeros(capacity + 1)
     for chosen, uses in plan.items():
@@ -34,15 +26,6 @@ def held_by(plan, capacity):
     return held
 
 
-def assert_gapless(rows, capacity):
-    filled = Counter()
-    for row in sorted(rows, key=lambda row: row.offset):
-        assert row.offset == filled[row.sequence_id]
-        filled[row.sequence_id] += row.length
-    assert max(filled.values()) <= capacity
-    return len(filled)
-
-
 @settings(max_examples=100, deadline=None, database=None)
 @given(st.lists(st.integers(0, 5) | st.integers(0, 10**11), min_size=1, max_size=16))
 def test_a_plan_holds_exactly_the_demand(counts):
@@ -65,6 +48,12 @@ def test_the_program_solves_a_case_that_defeats_greedy_packing():
     assert (plan_sequences(demand).total(), best_fit_decreasing(lengths, 100)) == (900, 1100)
 
 
+def test_pieces_of_middling_length_pack_better_than_by_best_fit():
+    lengths = np.random.default_rng(2).integers(62, 138, 20_000)
+    plan = plan_sequences(np.bincount(lengths, minlength=257))
+    assert plan.total() < 0.97 * best_fit_decreasing(lengths, 256)
+
+
 def test_the_knapsack_finds_the_dearest_filling():
     assert knapsack_values(np.array([0, 0, 3, 5, 0, 0, 0, 0.0])).tolist()[4:] == [6, 8, 10, 11]
 

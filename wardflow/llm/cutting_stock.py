@@ -15,9 +15,9 @@ import numpy as np
 # Pairs of a length and how often it is used, longest first.
 Configuration = tuple[tuple[int, int], ...]
 
-PHASES = 24
+PHASES = 48
 # A price falls by this many natural-log units while its whole demand is being covered.
-PRICE_DECAY = 1.0
+PRICE_DECAY = 8.0
 
 
 def plan_sequences(demand: np.ndarray) -> Counter[Configuration]:
@@ -83,11 +83,17 @@ def _dearest_with(length: int, prices: np.ndarray, best: np.ndarray, wanted: lis
 
 
 def _round(fractions: dict[Configuration, float], demand: np.ndarray) -> Counter[Configuration]:
-    """Round to whole uses, longest pieces first; what is left of a length gets its best fit."""
+    """Round to whole uses, longest pieces first; what is left of a length gets its best fit.
+
+    Each rounding error is carried to the next, similar configuration, so small fractions add up.
+    """
     stock, plan = demand.copy(), Counter()
-    by_longest = defaultdict(list)
-    for chosen in sorted(fractions, key=fractions.get, reverse=True):
-        by_longest[chosen[0][0]].append(chosen)
+    by_longest, owed = defaultdict(list), 0.0
+    for chosen in sorted(fractions, reverse=True):
+        owed += fractions[chosen]
+        if uses := round(owed):
+            by_longest[chosen[0][0]].append((uses, chosen))
+            owed -= uses
 
     def take(chosen: Configuration, most: float) -> None:
         if uses := int(min(most, *(stock[size] // times for size, times in chosen))):
@@ -96,8 +102,8 @@ def _round(fractions: dict[Configuration, float], demand: np.ndarray) -> Counter
                 stock[size] -= uses * times
 
     for length in np.flatnonzero(demand)[::-1].tolist():
-        for chosen in by_longest[length]:
-            take(chosen, round(fractions[chosen]))
+        for uses, chosen in sorted(by_longest[length], reverse=True):
+            take(chosen, uses)
         while stock[length]:
             take(_best_fit(length, stock), math.inf)
     return plan
