@@ -51,6 +51,22 @@ def test_archived_pages_have_their_payloads(spark, data_dir):
     assert sorted(row[:3] for row in found) == sorted(expected)
 
 
+def test_revisits_are_resolved_to_the_latest_equal_page(spark, tmp_path):
+    # The pages are made up for the test.
+    pages = [(1, "é"), (5, "é"), (3, "é"), (2, None), (4, ""), (4, ""), (6, "other")]
+    table = pd.DataFrame(pages, columns=["page_id", "html"]).assign(url="http://site.test/")
+    table.to_parquet(tmp_path / "pages.parquet")
+    found = queries.archived_pages(spark, str(tmp_path)).drop("payload_digest").collect()
+    assert sorted(map(tuple, found)) == [
+        (1, 2, "revisit", 5),
+        (2, 0, "revisit", 4),
+        (3, 2, "revisit", 5),
+        *[(4, 0, "response", None)] * 2,
+        (5, 2, "response", None),
+        (6, 5, "response", None),
+    ]
+
+
 def test_licence_names_are_all_found(spark, data_dir, docs):
     found = sorted(queries.document_licenses(spark, data_dir).collect())
     assert [row[1:6] for row in found] == list(map(brute_force.named_in, docs.text))

@@ -61,7 +61,8 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     responses = records.where("record_type = 'response'").selectExpr(
         "content", "page_id AS response_page", "payload_bytes", "payload_digest"
     )
-    resolved = join_lookup(records.drop("payload_bytes", "payload_digest"), responses, ["content"])
+    pages = records.drop("payload_bytes", "payload_digest")
+    resolved = join_lookup(pages, responses.distinct(), ["content"])
     return resolved.selectExpr(
         "page_id",
         "payload_bytes",

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardflow.llm import arrays
-from wardflow.llm.frames import stored
+from wardflow.llm.frames import split_by_ids, stored
 from wardflow.llm.warc import DICTIONARY_MAGIC, SKIPPABLE_MAGICS, SUFFIX, payload_digest
 from wardflow.operators.joins import join_lookup
 from wardflow.sources.files import Location
@@ -72,8 +72,7 @@ def write_archives(
         if frames:
             yield pa.record_batch({"value": [head + frames]})
 
-    records = pages.join(_revisits(pages, min_revisit_bytes), _is_revisit(), "left")
-    files = records.select(*pages.columns, "original").mapInArrow(archive, "value binary")
+    files = _with_originals(pages, min_revisit_bytes).mapInArrow(archive, "value binary")
     writer = files.selectExpr("string(value)").write.option("maxRecordsPerFile", 1)
     writer.text(location, compression="none", lineSep=_EMPTY_FRAME.decode())
     for name in Location(spark, location).names():
@@ -81,16 +80,20 @@ def write_archives(
             Location(spark, f"{location}/{name}").rename(name.removesuffix(".txt") + SUFFIX)
 
 
-def _revisits(pages: DataFrame, min_bytes: int) -> DataFrame:
-    """The pages whose payload a page with a larger id also has. Only digests are grouped."""
-    eligible = pages.where(F.octet_length("payload") >= min_bytes)
-    digests = stored(eligible.selectExpr("page_id AS copy", "unhex(sha2(payload, 256)) AS digest"))
-    repeated = digests.groupBy("digest").agg(F.max("copy").alias("original"))
-    return join_lookup(digests, repeated, ["digest"], "inner").where("copy < original").distinct()
+def _with_originals(pages: DataFrame, min_bytes: int) -> DataFrame:
+    """Add ``original``: the largest id of a page with the same payload, if that is another page.
 
-
-def _is_revisit():
-    return F.expr("page_id = copy AND unhex(sha2(payload, 256)) = digest")
+    Only digests are grouped, and only the pages that are revisits are shuffled.
+    """
+    digested = pages.withColumn("digest", F.unhex(F.sha2("payload", 256)))
+    eligible = digested.where(F.octet_length("payload") >= min_bytes)
+    digests = stored(eligible.select("page_id", "digest"))
+    latest = digests.groupBy("digest").agg(F.max("page_id").alias("original"))
+    revisits = join_lookup(digests, latest, ["digest"], "inner").where("page_id < original")
+    revisits = stored(revisits.distinct())
+    repeated, others = split_by_ids(digested, revisits.select("page_id"))
+    repeated = repeated.join(revisits, ["page_id", "digest"], "left")
+    return repeated.unionByName(others, allowMissingColumns=True).drop("digest")
 
 
 def _train_dictionary(pages: DataFrame, date: str) -> bytes:
