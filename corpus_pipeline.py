@@ -18,6 +18,7 @@ from wardflow.llm.packing import cut_pieces, pack_pieces
 from wardflow.llm.quality import judge_quality
 from wardflow.llm.queries import read_table, trusted_ids
 from wardflow.llm.substring_dedup import remove_repeated_passages
+from wardflow.session import scratch_space, work_folder
 from wardflow.sources.readers import spread
 
 MIN_LANGUAGE_SCORE = 0.4
@@ -94,10 +95,15 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the folder's ``documents``, writing each result as Parquet."""
+    """Apply the stages to the folder's ``documents``, writing each result as Parquet.
+
+    A stage's working tables are removed as soon as its result is written.
+    """
     docs = spread(read_table(spark, sf_dir, "documents"))
-    for _, stage in STAGES:
-        docs = stored(stage(spark, docs, sf_dir))
+    for name, stage in STAGES:
+        result = work_folder(spark, name)
+        with scratch_space(spark):
+            docs = stored(stage(spark, docs, sf_dir), result)
     return docs
 
 

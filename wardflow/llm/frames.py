@@ -23,13 +23,13 @@ def prefer_small_batches(spark: SparkSession) -> None:
         spark.conf.set(ARROW_BATCH_SETTING, "4m")
 
 
-def stored(frame: DataFrame) -> DataFrame:
+def stored(frame: DataFrame, folder: str | None = None) -> DataFrame:
     """Compute a frame once into a compact table in the shared folder, and continue from that.
 
     Small row groups keep the writer's and the readers' memory low when rows are large.
     """
     spark = frame.sparkSession
-    folder = work_folder(spark, "corpus")
+    folder = folder or work_folder(spark, "corpus")
     frame.write.option("parquet.block.size", 8 << 20).parquet(folder, compression="zstd")
     return spark.read.schema(frame.schema).parquet(folder)
 
