@@ -30,8 +30,9 @@ def slices(
         total = sizes.sum() + row_cost * len(sizes)
         for start, end in bounded_runs(sizes + row_cost, total // max(round(total / limit), 1) + 1):
             yield batch.slice(start, end - start)
-        # Workers outlive their tasks, and Arrow's allocator would hold on to what they have freed.
         pa.default_memory_pool().release_unused()
+    # Workers outlive their tasks, and like Arrow's allocator the system's keeps what they free.
+    pa.system_memory_pool().release_unused()
 
 
 def sorted_groups(batches: Iterable[pa.RecordBatch], key: str) -> Iterator[pa.RecordBatch]:
