@@ -51,11 +51,12 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the lowest id of each group that shares 80% of its five-word shingles.
 
-    One of several repeated rows stays. Rows without an id go; null and blank texts all stay.
+    Of rows that share an id one stays. Rows without an id go; null and blank texts all stay.
     """
     prefer_small_batches(spark)
-    verdicts = near_duplicate_texts(docs).groupBy("doc_id", "kept").count()
-    special = stored(verdicts.where("NOT kept OR count > 1"))
+    by_id = near_duplicate_texts(docs).groupBy("doc_id")
+    verdicts = by_id.agg(F.bool_or("kept").alias("kept"), F.count("*").alias("copies"))
+    special = stored(verdicts.where("NOT kept OR copies > 1"))
     single = _without(docs, special)
     repeated = special.where("kept").select("doc_id")
     if repeated.isEmpty():

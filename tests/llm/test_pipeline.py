@@ -69,3 +69,9 @@ def test_odd_rows_and_empty_tables_have_defined_results(spark, tables, name, kep
     found = found.where("piece = 0") if name == "packing" else found
     assert [row.doc_id for row in found.select("doc_id").orderBy("doc_id").collect()] == kept_ids
     assert stage(spark, documents(spark, []), tables).collect() == []
+
+
+def test_an_id_stays_if_any_of_its_rows_is_no_duplicate(spark, tables):
+    docs = documents(spark, ["one text", "one text"], [(1, "another", None)])
+    kept = corpus_pipeline.drop_near_duplicates(spark, docs.selectExpr("*", "1 AS `a.b`"), tables)
+    assert rows_of(kept.select("doc_id", "`a.b`")) == [(0, 1), (1, 1)]

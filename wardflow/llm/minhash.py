@@ -55,8 +55,9 @@ def near_duplicate_texts(
     null or blank one has none and links with nothing. Rows without an id are left out, repeated
     rows get the same answer, and an empty table gives no rows.
 
-    No link is false. The lists and the estimate each miss a pair that is exactly at the threshold
-    with probability ``miss_rate``. ``block_shingles`` bounds a task's memory, not the result.
+    Every link is confirmed on the full sets, with shingles known by their 63-bit hashes. The lists
+    and the estimate each miss a pair that is exactly at the threshold with probability
+    ``miss_rate``. ``block_shingles`` bounds a task's memory, not the result.
     """
     if not 0 < threshold <= 1 or shingle_words < 1:
         raise ValueError("the threshold lies in (0, 1] and a shingle has at least one word")
