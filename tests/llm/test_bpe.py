@@ -14,7 +14,6 @@ from tokenizers import Tokenizer, pre_tokenizers
 
 from tests.llm.corpus import ODD_TEXTS, documents, prose, rows_of
 from wardflow.llm import bpe
-from wardflow.llm.frames import texts_of
 from wardflow.llm.tokenizer import DEFAULT_VOCABULARY, codec_for, share_vocabulary
 
 TRICKY = [" ", "  ", "\n", "\t", "'s", "'", "ll", "a", "the", "é", "à", "7", ".", "\u00a0"]
@@ -79,7 +78,8 @@ def test_any_ids_decode_as_in_the_library(codec, library, ids):
 
 def test_a_shifted_passage_is_encoded_by_one_holder(spark):
     docs = documents(spark, [f"{prose(n, n)} {prose(99, 3_000)}" for n in range(5)])
-    uses = bpe._shared_chunk_uses(texts_of(docs), 256).toPandas().groupby("chunk")["encodes"]
+    texts = docs.select("doc_id", "text")
+    uses = bpe._shared_chunk_uses(texts, 256).toPandas().groupby("chunk")["encodes"]
     assert set(uses.sum()) == {1} and (uses.size() == 5).sum() > 40
 
 

@@ -4,8 +4,7 @@ import re
 
 from tests.llm.brute_force import named_in
 from tests.llm.corpus import ODD_TEXTS, documents, prose
-from wardflow.llm.license_templates import TEMPLATES, Template
-from wardflow.llm.licenses import scan_licenses
+from wardflow.llm.licenses import TEMPLATES, Template, scan_licenses
 
 MIT = next(template.text for template in TEMPLATES if template.label == "mit")
 

@@ -12,8 +12,13 @@ from tokenizers import Tokenizer
 
 from tests.llm.brute_force import assert_gapless, best_fit_decreasing
 from tests.llm.corpus import ODD_TEXTS, documents, prose
-from wardflow.llm.cutting_stock import knapsack_values, plan_sequences, solve_fractional
-from wardflow.llm.packing import cut_pieces, pack_pieces
+from wardflow.llm.packing import (
+    cut_pieces,
+    knapsack_values,
+    pack_pieces,
+    plan_sequences,
+    solve_fractional,
+)
 from wardflow.llm.tokenizer import DEFAULT_VOCABULARY
 
 

@@ -7,9 +7,14 @@ import pyarrow as pa
 import pytest
 
 from tests.llm.corpus import ODD_TEXTS, documents, prose
-from wardflow.llm.kneser_ney import modified_discounts, score_texts, train_ngram_model
-from wardflow.llm.quality import judge_quality
-from wardflow.llm.vocabulary import BEGIN, REPEAT
+from wardflow.llm.quality import (
+    BEGIN,
+    REPEAT,
+    judge_quality,
+    modified_discounts,
+    score_texts,
+    train_ngram_model,
+)
 
 
 class PlainKneserNey:

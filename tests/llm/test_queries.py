@@ -9,7 +9,16 @@ import pandas as pd
 import pytest
 
 from tests.llm import brute_force
-from wardflow.llm import queries, queries_sql
+from wardflow.llm.bpe import token_round_trip
+from wardflow.llm.embedding_dedup import near_duplicate_embeddings
+from wardflow.llm.language_id import document_languages
+from wardflow.llm.licenses import document_licenses
+from wardflow.llm.minhash import near_duplicate_documents
+from wardflow.llm.packing import packed_sequences
+from wardflow.llm.quality import document_quality
+from wardflow.llm.substring_dedup import REPEATED_PASSAGES_SQL, repeated_passages
+from wardflow.llm.top_k import NEAREST_EMBEDDINGS_SQL, nearest_embeddings
+from wardflow.llm.warc import archived_pages
 
 
 @pytest.fixture(scope="module")
@@ -17,26 +26,30 @@ def docs(data_dir):
     return pd.read_parquet(f"{data_dir}/documents.parquet").set_index("doc_id").sort_index()
 
 
-@pytest.mark.parametrize("name", ["nearest_embeddings", "repeated_passages"])
-def test_a_query_equals_its_sql(spark, data_dir, name):
+@pytest.mark.parametrize(
+    "query, statement",
+    [(nearest_embeddings, NEAREST_EMBEDDINGS_SQL), (repeated_passages, REPEATED_PASSAGES_SQL)],
+    ids=["nearest_embeddings", "repeated_passages"],
+)
+def test_a_query_equals_its_sql(spark, data_dir, query, statement):
     database = duckdb.connect()
     for table in ("documents", "embeddings"):
         database.execute(f"CREATE VIEW {table} AS FROM '{data_dir}/{table}.parquet'")
-    expected = database.sql(getattr(queries_sql, name.upper()))
-    found = getattr(queries, name)(spark, data_dir)
+    expected = database.sql(statement)
+    found = query(spark, data_dir)
     assert found.columns == expected.columns
     assert sorted(map(tuple, found.collect())) == sorted(expected.fetchall())
 
 
 def test_held_out_languages_are_right(spark, data_dir, docs):
-    found = queries.document_languages(spark, data_dir).toPandas().join(docs, on="doc_id")
+    found = document_languages(spark, data_dir).toPandas().join(docs, on="doc_id")
     held_out = found[found.held_out]
     assert len(found) == len(docs) and (held_out.lang_pred == held_out.lang).mean() >= 0.99
 
 
 def test_quality_agrees_with_the_labels(spark, data_dir):
     labels = pd.read_parquet(f"{data_dir}/labels.parquet")
-    found = queries.document_quality(spark, data_dir).toPandas().merge(labels)
+    found = document_quality(spark, data_dir).toPandas().merge(labels)
     kept = found.groupby("quality").keep.mean()
     assert kept[1] >= 0.99 and kept[0] <= 0.05
 
@@ -47,7 +60,7 @@ def test_archived_pages_have_their_payloads(spark, data_dir):
         (number, len(payload), base64.b32encode(hashlib.sha1(payload).digest()).decode())
         for number, payload in zip(pages.page_id, pages.html.str.encode("utf-8"))
     ]
-    found = queries.archived_pages(spark, data_dir).collect()
+    found = archived_pages(spark, data_dir).collect()
     assert sorted(row[:3] for row in found) == sorted(expected)
 
 
@@ -56,7 +69,7 @@ def test_revisits_are_resolved_to_the_latest_equal_page(spark, tmp_path):
     pages = [(1, "é"), (5, "é"), (3, "é"), (2, None), (4, ""), (4, ""), (6, "other")]
     table = pd.DataFrame(pages, columns=["page_id", "html"]).assign(url="http://site.test/")
     table.to_parquet(tmp_path / "pages.parquet")
-    found = queries.archived_pages(spark, str(tmp_path)).drop("payload_digest").collect()
+    found = archived_pages(spark, str(tmp_path)).drop("payload_digest").collect()
     assert sorted(map(tuple, found)) == [
         (1, 2, "revisit", 5),
         (2, 0, "revisit", 4),
@@ -68,15 +81,15 @@ def test_revisits_are_resolved_to_the_latest_equal_page(spark, tmp_path):
 
 
 def test_licence_names_are_all_found(spark, data_dir, docs):
-    found = sorted(queries.document_licenses(spark, data_dir).collect())
+    found = sorted(document_licenses(spark, data_dir).collect())
     assert [row[1:6] for row in found] == list(map(brute_force.named_in, docs.text))
 
 
 def test_tokens_decode_to_the_texts_and_are_all_packed(spark, data_dir, docs):
-    encoded = sorted(queries.token_round_trip(spark, data_dir).collect())
+    encoded = sorted(token_round_trip(spark, data_dir).collect())
     digests = [hashlib.sha256(text.encode()).hexdigest() for text in docs.text]
     assert [row.decoded_sha256 for row in encoded] == digests
-    pieces = queries.packed_sequences(spark, data_dir).collect()
+    pieces = packed_sequences(spark, data_dir).collect()
     tokens = sum(row.n_tokens + 1 for row in encoded)
     assert sum(row.length for row in pieces) == tokens
     assert brute_force.assert_gapless(pieces, 2048) <= 1.005 * tokens / 2048
@@ -85,8 +98,8 @@ def test_tokens_decode_to_the_texts_and_are_all_packed(spark, data_dir, docs):
 def test_duplicate_groups_equal_those_of_all_pairs(spark, test_data):
     folder = test_data / "sf0.001"
     texts = pd.read_parquet(folder / "documents.parquet").sort_values("doc_id").text
-    found = queries.near_duplicate_documents(spark, str(folder)).collect()
+    found = near_duplicate_documents(spark, str(folder)).collect()
     assert sorted(map(tuple, found)) == brute_force.text_groups(texts, 2)
     points = pd.read_parquet(folder / "embeddings.parquet").sort_values("vec_id").embedding
-    found = queries.near_duplicate_embeddings(spark, str(folder)).collect()
+    found = near_duplicate_embeddings(spark, str(folder)).collect()
     assert sorted(map(tuple, found)) == brute_force.vector_groups(np.stack(points).astype(float))

@@ -9,8 +9,7 @@ import pytest
 import zstandard
 
 from tests.llm.corpus import ODD_TEXTS, prose, with_clashes
-from wardflow.llm.warc import archive_records, read_archives
-from wardflow.llm.warc_writer import write_archives
+from wardflow.llm.warc import archive_records, read_archives, write_archives
 
 PAGE = "page_id long, url string, html string"
 

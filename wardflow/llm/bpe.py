@@ -17,19 +17,31 @@ import numpy as np
 import pyarrow as pa
 import xxhash
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardflow.functions.sql import columns
 from wardflow.llm import arrays
-from wardflow.llm.frames import split_by_ids, stored, texts_of
+from wardflow.llm.frames import ARROW_BATCH_SETTING, ARROW_BATCH_SIZE, split_by_ids, stored
 from wardflow.llm.tokenizer import Codec, codec_for, share_vocabulary, word_starts
 from wardflow.operators.joins import join_lookup
+from wardflow.sources.readers import spread
 
 _GEAR = arrays.mix(np.arange(1, 257, dtype=np.uint64)).astype(np.uint32)
 _ENCODE_BYTES = 4 << 20
 
 
+def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's token count, with digests of its ids and of the text they decode to."""
+    spark.conf.set(ARROW_BATCH_SETTING, spark.conf.get(ARROW_BATCH_SETTING, ARROW_BATCH_SIZE))
+    docs = spread(spark.read.parquet(f"{data_dir}/documents.parquet"))
+    return encode_texts(docs, round_trip=True).select(
+        "doc_id",
+        (F.octet_length("token_ids") / 4).cast("long").alias("n_tokens"),
+        F.sha2("token_ids", 256).alias("ids_sha256"),
+        F.sha2("text", 256).alias("decoded_sha256"),
+    )
+
+
 def encode_texts(
     docs: DataFrame,
     vocabulary_path: str | None = None,
@@ -45,13 +57,13 @@ def encode_texts(
     the ``text`` that :func:`decode_tokens` would, without the memory of a second Python worker.
     """
     vocabulary = share_vocabulary(docs.sparkSession, vocabulary_path)
-    docs = texts_of(docs)
+    docs = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
     uses = stored(_shared_chunk_uses(docs, chunk_bytes))
     encoded = _encode_shared_chunks(docs, uses, vocabulary, chunk_bytes)
     reusable = (
         uses.join(encoded, "chunk")
         .groupBy("doc_id")
-        .agg(*columns(reused="collect_list(struct(chunk, token_ids))"))
+        .agg(F.collect_list(F.struct("chunk", "token_ids")).alias("reused"))
     )
     # Documents that share nothing go from the scan to the encoder without a shuffle.
     sharing, alone = split_by_ids(docs, stored(uses.select("doc_id").distinct()))
@@ -134,11 +146,15 @@ def _shared_chunk_uses(docs: DataFrame, chunk_bytes: int) -> DataFrame:
             distinct = pa.table(held).group_by(list(held), use_threads=False).aggregate([])
             yield from distinct.to_batches()
 
-    identified = docs.where("doc_id IS NOT NULL")
+    identified = docs.where(F.col("doc_id").isNotNull())
     uses = stored(identified.mapInArrow(fingerprint, "doc_id long, chunk binary"))
-    holders = uses.groupBy("chunk").agg(*columns(lowest="min(doc_id)", highest="max(doc_id)"))
-    shared = join_lookup(uses, holders.where("lowest < highest"), ["chunk"], "inner")
-    return shared.selectExpr("doc_id", "chunk", "doc_id = lowest AS encodes")
+    holders = (
+        uses.groupBy("chunk")
+        .agg(F.min("doc_id").alias("lowest"), F.max("doc_id").alias("highest"))
+        .where(F.col("lowest") < F.col("highest"))
+    )
+    shared = join_lookup(uses, holders, ["chunk"], "inner")
+    return shared.select("doc_id", "chunk", (F.col("doc_id") == F.col("lowest")).alias("encodes"))
 
 
 def _encode_shared_chunks(
@@ -152,8 +168,9 @@ def _encode_shared_chunks(
             found = [pa.array(ids.keys(), pa.binary()), pa.array(ids.values(), pa.binary())]
             yield pa.record_batch(found, ["chunk", "token_ids"])
 
-    duties = uses.where("encodes").groupBy("doc_id").agg(*columns(chunks="collect_set(chunk)"))
-    duties = stored(duties)
+    duties = stored(
+        uses.where(F.col("encodes")).groupBy("doc_id").agg(F.collect_set("chunk").alias("chunks"))
+    )
     encoders, _ = split_by_ids(docs, duties.select("doc_id"))
     work = encoders.join(duties, "doc_id")
     return work.mapInArrow(encode, "chunk binary, token_ids binary")

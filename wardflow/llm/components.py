@@ -6,12 +6,11 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from wardflow.functions.sql import columns
 from wardflow.llm.arrays import sorted_groups
-from wardflow.llm.frames import stored, task_count
+from wardflow.llm.frames import PARTITIONS_SETTING, stored
 from wardflow.operators.joins import join_lookup, narrow_to
 from wardflow.operators.linkage import connected_components
 
@@ -76,16 +75,16 @@ def connect_within_groups(
     whatever stayed outside the group's largest component against every block, so no link is lost.
     """
     sized = members.join(_distinct_groups(members, block_weight), "group")
-    larger = "sum(repeats) OVER (PARTITION BY node ORDER BY nodes DESC, group) AS larger"
-    needed = sized.selectExpr("*", larger).where("larger >= overlap")
+    larger = F.sum("repeats").over(Window.partitionBy("node").orderBy(F.desc("nodes"), "group"))
+    needed = sized.withColumn("larger", larger).where(F.col("larger") >= F.col("overlap"))
     needed = stored(needed.select("group", "node", "weight", "hub", "blocks"))
     first = _compare_tiles(_block_seats(needed), narrow_to(payloads, needed, ["node"]), comparer)
     roots = component_roots(first)
-    divided = needed.where("blocks > 1")
+    divided = needed.where(F.col("blocks") > 1)
     if divided.isEmpty():
         return roots
     labelled = divided.join(roots, "node", "left")
-    labelled = labelled.selectExpr("group", "node", "weight", "coalesce(root, node) AS root")
+    labelled = labelled.select("group", "node", "weight", F.coalesce("root", "node").alias("root"))
     seats = _remaining_seats(stored(labelled), block_weight)
     late = _compare_tiles(seats, narrow_to(payloads, divided, ["node"]), comparer)
     return component_roots(roots.unionByName(late))
@@ -94,54 +93,57 @@ def connect_within_groups(
 def _distinct_groups(members: DataFrame, block_weight: int) -> DataFrame:
     """The groups of two or more nodes; one stands for all its ``repeats`` with the same nodes."""
     groups = members.groupBy("group").agg(
-        *columns(
-            hub="min(node)",
-            nodes="count(*)",
-            roster="sum(xxhash64(node) >> 24)",
-            blocks=f"ceil(sum(weight) / {block_weight})",
-        )
+        F.min("node").alias("hub"),
+        F.count("*").alias("nodes"),
+        F.sum(F.shiftright(F.xxhash64("node"), 24)).alias("roster"),
+        F.ceil(F.sum("weight") / block_weight).alias("blocks"),
+    )
+    return (
+        groups.where(F.col("nodes") > 1)
+        .groupBy("hub", "nodes", "roster", "blocks")
+        .agg(F.min("group").alias("group"), F.count("*").alias("repeats"))
+        .drop("roster")
     )
-    alike = groups.where("nodes > 1").groupBy("hub", "nodes", "roster", "blocks")
-    return alike.agg(*columns(group="min(group)", repeats="count(*)")).drop("roster")
 
 
 def _block_seats(members: DataFrame) -> DataFrame:
-    blocks = "IF(node = hub, sequence(0L, blocks - 1), array(pmod(xxhash64(group, node), blocks)))"
-    seats = members.selectExpr("group", "node", f"explode({blocks}) AS block")
-    return seats.selectExpr("xxhash64(group, block) AS tile", "node", "node AS root")
+    """Seat a group's hub in each of its blocks, and every other node in one."""
+    every_block = F.sequence(F.lit(0), F.col("blocks") - 1)
+    own_block = F.array(F.pmod(F.xxhash64("group", "node"), F.col("blocks")))
+    blocks = F.when(F.col("node") == F.col("hub"), every_block).otherwise(own_block)
+    return members.withColumn("block", F.explode(blocks)).select(
+        F.xxhash64("group", "block").alias("tile"), "node", F.col("node").alias("root")
+    )
 
 
 def _remaining_seats(labelled: DataFrame, block_weight: int) -> DataFrame:
     """The tiles that hold each group's largest component against the rest of the group."""
     weights = labelled.groupBy("group", "root").agg(F.sum("weight").alias("weight"))
     layout = weights.groupBy("group").agg(
-        *columns(
-            core="max(struct(weight, root)).root",
-            core_blocks=f"ceil(max(weight) / {block_weight})",
-            other_blocks=f"ceil((sum(weight) - max(weight)) / {block_weight})",
-        )
+        F.max(F.struct("weight", "root"))["root"].alias("core"),
+        F.ceil(F.max("weight") / block_weight).alias("core_blocks"),
+        F.ceil((F.sum("weight") - F.max("weight")) / block_weight).alias("other_blocks"),
     )
-    members = join_lookup(labelled, layout.where("other_blocks > 0"), ["group"], "inner")
-    return seats_around_core(members, "root = core").select("tile", "node", "root")
+    members = join_lookup(labelled, layout.where(F.col("other_blocks") > 0), ["group"], "inner")
+    return seats_around_core(members, F.col("root") == F.col("core")).select("tile", "node", "root")
 
 
-def seats_around_core(members: DataFrame, in_core: str) -> DataFrame:
+def seats_around_core(members: DataFrame, in_core: Column) -> DataFrame:
     """Seat the nodes of each ``group`` in tiles of two blocks, so that the core never meets itself.
 
     ``members`` says how many ``core_blocks`` and ``other_blocks`` the group has. Every other pair
     of blocks, and each other block alone, is one ``tile``; ``side`` tells its two blocks apart.
     """
-    dealt = members.selectExpr(
-        "*",
-        f"""IF({in_core},
-            other_blocks + pmod(xxhash64(node), core_blocks),
-            pmod(xxhash64(node), other_blocks)) AS block""",
-        f"other_blocks + IF({in_core}, 0, core_blocks) AS partners",
-    )
-    return dealt.selectExpr("*", "explode(sequence(0L, partners - 1)) AS partner").selectExpr(
-        "*",
-        "xxhash64(group, least(block, partner), greatest(block, partner)) AS tile",
-        "int(sign(block - partner)) AS side",
+    core_blocks, other_blocks = F.col("core_blocks"), F.col("other_blocks")
+    core_block = other_blocks + F.pmod(F.xxhash64("node"), core_blocks)
+    other_block = F.pmod(F.xxhash64("node"), other_blocks)
+    partners = other_blocks + F.when(in_core, 0).otherwise(core_blocks)
+    pair = F.least("block", "partner"), F.greatest("block", "partner")
+    return (
+        members.withColumn("block", F.when(in_core, core_block).otherwise(other_block))
+        .withColumn("partner", F.explode(F.sequence(F.lit(0), partners - 1)))
+        .withColumn("tile", F.xxhash64("group", *pair))
+        .withColumn("side", F.signum(F.col("block") - F.col("partner")).cast("int"))
     )
 
 
@@ -157,7 +159,8 @@ def _compare_tiles(seats: DataFrame, payloads: DataFrame, comparer: Comparer) ->
                 edges = set()
         yield _edge_batch(edges)
 
-    tiles = seats.join(payloads, "node").repartition(task_count(seats), "tile")
+    tasks = int(seats.sparkSession.conf.get(PARTITIONS_SETTING))
+    tiles = seats.join(payloads, "node").repartition(tasks, "tile")
     return tiles.sortWithinPartitions("tile", "node").drop("node").mapInArrow(link, _EDGE)
 
 

@@ -21,14 +21,12 @@ from statistics import NormalDist
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardflow.functions.sql import columns
 from wardflow.llm import arrays
 from wardflow.llm.components import component_roots, lowest_reachable, seats_around_core
-from wardflow.llm.frames import stored, task_count
-from wardflow.llm.vectors import IS_FINITE, vectors_of
+from wardflow.llm.frames import ARROW_BATCH_SETTING, ARROW_BATCH_SIZE, PARTITIONS_SETTING, stored
 from wardflow.operators.joins import join_lookup
 
 # The nodes of one level choose among this many directions.
@@ -66,6 +64,12 @@ class Forest:
         return rows, nodes
 
 
+def near_duplicate_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The groups of a folder's embeddings that are linked by a cosine of 0.9 or more."""
+    spark.conf.set(ARROW_BATCH_SETTING, spark.conf.get(ARROW_BATCH_SETTING, ARROW_BATCH_SIZE))
+    return near_duplicate_vectors(spark.read.parquet(f"{data_dir}/embeddings.parquet"))
+
+
 def near_duplicate_vectors(
     vectors: DataFrame,
     threshold: float = 0.9,
@@ -87,29 +91,33 @@ def near_duplicate_vectors(
     """
     if not (0 < threshold < 1 and 0 < recall < 1):
         raise ValueError("threshold and recall lie between 0 and 1")
-    usable = f"{IS_FINITE} AND exists(embedding, x -> x != 0)"
-    rows = vectors_of(vectors).selectExpr(
-        "*", f"IF({usable}, struct(xxhash64(embedding), xxhash64(1, embedding)), NULL) AS digest"
-    )
+    finite = F.forall("embedding", lambda x: F.abs(x) < math.inf)
+    usable = finite & F.exists("embedding", lambda x: x != 0)
+    digest = F.struct(F.xxhash64("embedding"), F.xxhash64(F.lit(1), "embedding"))
+    rows = vectors.select(
+        F.col("vec_id").cast("long"), "embedding", F.when(usable, digest).alias("digest")
+    ).where(F.col("vec_id").isNotNull())
     distinct = stored(
-        rows.where("digest IS NOT NULL")
+        rows.where(F.col("digest").isNotNull())
         .groupBy("digest")
-        .agg(*columns(node="min(vec_id)", copies="count(*)", embedding="first(embedding)"))
+        .agg(
+            F.min("vec_id").alias("node"),
+            F.count("*").alias("copies"),
+            F.first("embedding").alias("embedding"),
+        )
     )
     forest = _plan_forest(distinct, threshold, recall, spill, leaf_size, seed)
     distinct = _with_cliques(distinct, forest, threshold, leaf_size)
     compared = _compare_tiles(_seats(distinct, forest, leaf_size), forest, threshold)
     found = stored(compared.unionByName(_clique_links(distinct)))
     degrees = found.groupBy("node").agg(F.sum("links").alias("links"))
-    roots = component_roots(found.where("node != root"))
+    roots = component_roots(found.where(F.col("node") != F.col("root")))
     classes = distinct.drop("embedding").join(degrees, "node", "left").join(roots, "node", "left")
+    n_links = F.coalesce(F.col("copies") - 1, F.lit(0)) + F.coalesce("links", F.lit(0))
+    component_id = F.coalesce("root", "node", "vec_id")
     return (
         join_lookup(rows.drop("embedding"), classes, ["digest"])
-        .selectExpr(
-            "vec_id",
-            "coalesce(copies - 1, 0) + coalesce(links, 0) AS n_links",
-            "coalesce(root, node, vec_id) AS component_id",
-        )
+        .select("vec_id", n_links.alias("n_links"), component_id.alias("component_id"))
         .withColumn("kept", F.col("vec_id") == F.col("component_id"))
     )
 
@@ -171,7 +179,8 @@ def _routed(distinct: DataFrame, forest: Forest, trees: int) -> DataFrame:
 def _with_cliques(distinct: DataFrame, forest: Forest, threshold: float, leaf_size: int):
     """Add ``clique``: the first crowded leaf whose centre is close enough, or -1 for none."""
     distinct = distinct.withColumn("clique", F.lit(-1))
-    sizes = _routed(distinct, forest, 1).groupBy("group").count().where(f"count > {2 * leaf_size}")
+    sizes = _routed(distinct, forest, 1).groupBy("group").count()
+    sizes = sizes.where(F.col("count") > 2 * leaf_size)
     crowded = [row.group for row in sizes.orderBy(F.desc("count"), "group").take(MAX_CLIQUES)]
     if not crowded:
         return distinct
@@ -192,31 +201,33 @@ def _with_cliques(distinct: DataFrame, forest: Forest, threshold: float, leaf_si
 
 
 def _clique_links(distinct: DataFrame) -> DataFrame:
-    members = distinct.where("clique >= 0").select("node", "clique", "copies")
-    cliques = members.groupBy("clique").agg(*columns(total="sum(copies)", root="min(node)"))
+    members = distinct.where(F.col("clique") >= 0).select("node", "clique", "copies")
+    cliques = members.groupBy("clique").agg(
+        F.sum("copies").alias("total"), F.min("node").alias("root")
+    )
     joined = join_lookup(members, cliques, ["clique"], "inner")
-    return joined.selectExpr("node", "total - copies AS links", "root")
+    return joined.select("node", (F.col("total") - F.col("copies")).alias("links"), "root")
 
 
 def _seats(distinct: DataFrame, forest: Forest, leaf_size: int) -> DataFrame:
     """Each vector in each tile of each of its leaves. A leaf's core is its largest big clique."""
     routed, block = _routed(distinct, forest, forest.trees), 2 * leaf_size
-    core = f"max(IF(clique >= 0 AND count > {leaf_size}, struct(count, clique), NULL))"
+    is_big_clique = (F.col("clique") >= 0) & (F.col("count") > leaf_size)
+    core = F.max(F.when(is_big_clique, F.struct("count", "clique")))
+    core_size = F.coalesce(core["count"], F.lit(0))
     layout = (
         routed.groupBy("group", "clique")
         .count()
         .groupBy("group")
         .agg(
-            *columns(
-                core=f"{core}.clique",
-                core_blocks=f"ceil(coalesce({core}.count, 0) / {block})",
-                other_blocks=f"ceil((sum(count) - coalesce({core}.count, 0)) / {block})",
-            )
+            core["clique"].alias("core"),
+            F.ceil(core_size / block).alias("core_blocks"),
+            F.ceil((F.sum("count") - core_size) / block).alias("other_blocks"),
         )
     )
-    members = join_lookup(routed, layout.where("other_blocks > 0"), ["group"], "inner")
-    seats = seats_around_core(members, "clique = core").select("tile", "group", "side", "node")
-    return seats.join(distinct.drop("digest"), "node")
+    members = join_lookup(routed, layout.where(F.col("other_blocks") > 0), ["group"], "inner")
+    seats = seats_around_core(members, F.col("clique") == F.col("core"))
+    return seats.select("tile", "group", "side", "node").join(distinct.drop("digest"), "node")
 
 
 def _compare_tiles(seats: DataFrame, forest: Forest, threshold: float) -> DataFrame:
@@ -233,7 +244,8 @@ def _compare_tiles(seats: DataFrame, forest: Forest, threshold: float) -> DataFr
                 found = pa.record_batch({"node": nodes, "links": links, "root": roots})
                 yield found.filter(links > 0)
 
-    tiles = seats.repartition(task_count(seats), "tile").sortWithinPartitions("tile")
+    tasks = int(seats.sparkSession.conf.get(PARTITIONS_SETTING))
+    tiles = seats.repartition(tasks, "tile").sortWithinPartitions("tile")
     return tiles.mapInArrow(compare, "node long, links long, root long")
 
 

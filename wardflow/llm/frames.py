@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardflow.operators.joins import narrow_to, untouched_by
@@ -11,16 +11,13 @@ from wardflow.session import work_folder
 # The most 64-bit ids that are broadcast: 8 MB of values.
 MAX_BROADCAST_IDS = 1_000_000
 
+# Each task holds its batch twice outside the JVM's heap, so jobs send Python less than Spark's
+# default of 64 MB at a time, unless the session has chosen a size.
 ARROW_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+ARROW_BATCH_SIZE = "4m"
 
-
-def prefer_small_batches(spark: SparkSession) -> None:
-    """Send Python 4 MB of rows at a time, unless the session has chosen a size.
-
-    Each task holds its batch twice outside the JVM's heap, and Spark's default is 64 MB.
-    """
-    if spark.conf.get(ARROW_BATCH_SETTING, None) is None:
-        spark.conf.set(ARROW_BATCH_SETTING, "4m")
+# A shuffle whose few bytes cause much work names its partition count, so that it is not coalesced.
+PARTITIONS_SETTING = "spark.sql.shuffle.partitions"
 
 
 def stored(frame: DataFrame, folder: str | None = None) -> DataFrame:
@@ -47,16 +44,6 @@ def split_by_ids(rows: DataFrame, ids: DataFrame) -> tuple[DataFrame, DataFrame]
     return near.join(ids, key, "semi"), far.unionByName(near.join(ids, key, "anti"))
 
 
-def texts_of(docs: DataFrame, *others: str) -> DataFrame:
-    """The two columns that text operators read, in the types that they expect."""
-    return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"), *others)
-
-
 def parts_for(total: int | None, per_part: int) -> int:
     """How many parts hold ``total`` at ``per_part`` each; at least one."""
     return max(1, -(-(total or 0) // per_part))
-
-
-def task_count(frame: DataFrame) -> int:
-    """Partitions for a shuffle whose few bytes cause much work, and so must not be coalesced."""
-    return int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions"))

@@ -16,11 +16,18 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wardflow.llm import arrays
-from wardflow.llm.frames import parts_for, split_by_ids, stored
+from wardflow.llm.frames import (
+    ARROW_BATCH_SETTING,
+    ARROW_BATCH_SIZE,
+    parts_for,
+    split_by_ids,
+    stored,
+)
+from wardflow.sources.readers import spread
 
 UNDETERMINED = "und"
 
@@ -41,6 +48,16 @@ class LanguageModel:
     weights: np.ndarray
 
 
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's predicted language, from a model that never saw a quarter of them."""
+    spark.conf.set(ARROW_BATCH_SETTING, spark.conf.get(ARROW_BATCH_SETTING, ARROW_BATCH_SIZE))
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 4 == 2
+    docs = spark.read.parquet(f"{data_dir}/documents.parquet").withColumn("held_out", held_out)
+    model = train_language_model(docs.where(~F.col("held_out")))
+    texts = spread(docs.select("doc_id", "held_out", "text"))
+    return identify_languages(texts, model).drop("text")
+
+
 def train_language_model(
     labelled: DataFrame,
     texts_per_language: int = 1000,
@@ -171,7 +188,7 @@ def _decide(outputs: np.ndarray, readable: np.ndarray) -> tuple[np.ndarray, np.n
 def _sample(labelled: DataFrame, size: int, languages: int) -> DataFrame:
     """Only hashes are ranked; the texts that they choose are fetched by a second scan."""
     usable = (
-        labelled.selectExpr("string(lang) AS lang", "string(text) AS text")
+        labelled.select(F.col("lang").cast("string"), F.col("text").cast("string"))
         .where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
         .withColumn("key", F.xxhash64("text"))
     )
@@ -181,7 +198,8 @@ def _sample(labelled: DataFrame, size: int, languages: int) -> DataFrame:
     # Hashes are uniform, so this leaves a language amply more than `size`, whatever its share.
     leading = counted.where((F.col("key") / 2.0**64 + 0.5) * F.col("count") <= 2 * size + 100)
     place = F.row_number().over(Window.partitionBy("lang").orderBy("key"))
-    chosen = stored(leading.select("lang", "key", place.alias("place")).where(f"place <= {size}"))
+    ranked = leading.select("lang", "key", place.alias("place"))
+    chosen = stored(ranked.where(F.col("place") <= size))
     texts, _ = split_by_ids(usable, chosen.select("key"))
     return texts.dropDuplicates(["lang", "key"]).join(chosen, ["lang", "key"])
 

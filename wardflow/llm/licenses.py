@@ -1,4 +1,4 @@
-"""Licence scanning with a positional index of rare words, in Spark SQL alone.
+"""Licence scanning with a positional index of rare words, in built-in functions alone.
 
 One pass counts in how many documents each licence word occurs. A template is then posted under
 its highest-IDF words: just so many that the rest could not reach the required coverage, which
@@ -18,24 +18,123 @@ import re
 import string
 from collections import defaultdict
 from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
-
-from wardflow.functions.sql import literal, literals, text_array
-from wardflow.llm.frames import texts_of
-from wardflow.llm.license_templates import LICENSE_NAMES, TEMPLATES, Template
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 # Digits, lower-case ASCII letters and everything beyond ASCII.
 WORD_PATTERN = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 
 _LOWER_CASE = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
-_WORDS = f"""regexp_extract_all(
-    translate(coalesce(text, ''), '{string.ascii_uppercase}', '{string.ascii_lowercase}'),
-    {literal(WORD_PATTERN)}, 0)"""
 _TEMPLATE = """struct<label: string, is_name: boolean, slack: int, words: array<string>,
     weights: array<double>, key_phrases: array<string>>"""
 
 
+@dataclass(frozen=True)
+class Template:
+    """A wording that earns ``label`` if most of it, and every key phrase, stands in a text."""
+
+    label: str
+    text: str
+    key_phrases: Sequence[str]
+
+
+# Licence names that count wherever their words stand consecutively, with their labels.
+LICENSE_NAMES = {
+    "gnu general public license": "gpl",
+    "apache license": "apache",
+    "cc by": "cc-by",
+    "mit license": "mit",
+}
+
+# The standard notices and opening sentences of common licences.
+TEMPLATES = (
+    Template(
+        "agpl",
+        "you can redistribute it and/or modify it under the terms of the GNU Affero General "
+        "Public License as published by the Free Software Foundation",
+        ["affero general public license"],
+    ),
+    Template("all-rights-reserved", "All rights reserved", ["all rights reserved"]),
+    Template("apache-2.0", "Licensed under the Apache License, Version 2.0", ["apache", "2.0"]),
+    Template(
+        "bsd",
+        "Redistribution and use in source and binary forms, with or without modification, are "
+        "permitted provided that the following conditions are met",
+        ["source and binary forms", "are permitted"],
+    ),
+    Template(
+        "cc-by",
+        "licensed under a Creative Commons Attribution 4.0 International License",
+        ["creative commons attribution"],
+    ),
+    Template("cc-by-nc", "CC BY-NC", ["cc by nc"]),
+    Template(
+        "cc-by-nc", "Creative Commons Attribution-NonCommercial", ["attribution noncommercial"]
+    ),
+    Template("cc-by-nd", "CC BY-ND", ["cc by nd"]),
+    Template(
+        "cc-by-nd", "Creative Commons Attribution-NoDerivatives", ["attribution noderivatives"]
+    ),
+    Template("cc-by-sa", "CC BY-SA", ["cc by sa"]),
+    Template("cc-by-sa", "Creative Commons Attribution-ShareAlike", ["attribution sharealike"]),
+    Template("cc0", "CC0 1.0 Universal Public Domain Dedication", ["cc0"]),
+    Template(
+        "gpl",
+        "you can redistribute it and/or modify it under the terms of the GNU General Public "
+        "License as published by the Free Software Foundation",
+        ["gnu general public"],
+    ),
+    Template("gpl-2.0", "GNU General Public License, version 2", ["gnu general", "version 2"]),
+    Template(
+        "gpl-2.0",
+        "GNU General Public License as published by the Free Software Foundation; either version 2",
+        ["gnu general", "version 2"],
+    ),
+    Template("gpl-3.0", "GNU General Public License, version 3", ["gnu general", "version 3"]),
+    Template(
+        "gpl-3.0",
+        "GNU General Public License as published by the Free Software Foundation, either version 3",
+        ["gnu general", "version 3"],
+    ),
+    Template(
+        "isc",
+        "Permission to use, copy, modify, and/or distribute this software for any purpose with "
+        "or without fee is hereby granted",
+        ["with or without fee", "hereby granted"],
+    ),
+    Template(
+        "lgpl",
+        "you can redistribute it and/or modify it under the terms of the GNU Lesser General "
+        "Public License as published by the Free Software Foundation",
+        ["lesser general public"],
+    ),
+    Template(
+        "mit",
+        "Permission is hereby granted, free of charge, to any person obtaining a copy of this "
+        "software and associated documentation files (the Software), to deal in the Software "
+        "without restriction",
+        ["free of charge", "without restriction"],
+    ),
+    Template(
+        "mpl-2.0",
+        "subject to the terms of the Mozilla Public License, v. 2.0",
+        ["mozilla public", "2.0"],
+    ),
+    Template(
+        "unlicense",
+        "This is free and unencumbered software released into the public domain",
+        ["unencumbered", "public domain"],
+    ),
+)
+
+
+def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The licences that each of a folder's documents names or quotes."""
+    return scan_licenses(spark.read.parquet(f"{data_dir}/documents.parquet"))
+
+
 def scan_licenses(
     docs: DataFrame,
     templates: Sequence[Template] = TEMPLATES,
@@ -57,7 +156,10 @@ def scan_licenses(
     """
     if not 0 < min_coverage <= 1 or not (names or templates):
         raise ValueError("a scan needs a name or template, and a coverage in (0, 1]")
-    docs = texts_of(docs).selectExpr("doc_id", f"{_WORDS} AS words")
+    text = F.coalesce(F.col("text").cast("string"), F.lit(""))
+    lowered = F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
+    words = F.regexp_extract_all(lowered, F.lit(WORD_PATTERN), 0)
+    docs = docs.select(F.col("doc_id").cast("long"), words.alias("words"))
     wordings = [Template(label, name, [name]) for name, label in names.items()] + list(templates)
     idf = _inverse_frequencies(docs, {word for each in wordings for word in words_of(each.text)})
     index, postings = [], defaultdict(list)
@@ -67,16 +169,16 @@ def scan_licenses(
         for position in _rarest_positions(index[-1]["weights"], 1 if is_name else min_coverage):
             postings[index[-1]["words"][position]].append(number - position * len(wordings))
     found = _matches(index, postings, min_coverage)
-    matched = docs.selectExpr("doc_id", "size(words) AS n_words", f"{found} AS found")
-    return matched.selectExpr("*", "filter(found, match -> match.is_name) AS named").selectExpr(
+    matched = docs.select("doc_id", F.size("words").alias("n_words"), found.alias("found"))
+    return matched.withColumn("named", F.filter("found", lambda match: match["is_name"])).select(
         "doc_id",
-        "bigint(n_words) AS n_words",
-        "bigint(size(named)) AS n_base",
-        "array_min(named.start) AS first_word",
-        "array_max(named.start) AS last_word",
-        "array_join(array_sort(array_distinct(named.label)), ',') AS base_labels",
-        "array_join(array_sort(array_distinct(found.label)), ',') AS labels",
-        "coalesce(array_max(found.coverage), 0D) AS score",
+        F.col("n_words").cast("long"),
+        F.size("named").cast("long").alias("n_base"),
+        F.array_min("named.start").alias("first_word"),
+        F.array_max("named.start").alias("last_word"),
+        F.array_join(F.array_sort(F.array_distinct("named.label")), ",").alias("base_labels"),
+        F.array_join(F.array_sort(F.array_distinct("found.label")), ",").alias("labels"),
+        F.coalesce(F.array_max("found.coverage"), F.lit(0.0)).alias("score"),
     )
 
 
@@ -87,8 +189,9 @@ def words_of(wording: str) -> list[str]:
 
 def _inverse_frequencies(docs: DataFrame, vocabulary: set[str]) -> dict[str, float]:
     """Smoothed IDF over all documents. The empty word, added to each, counts them."""
-    held = f"array_append(array_intersect(words, {text_array(sorted(vocabulary))}), '')"
-    counts = dict(docs.selectExpr(f"explode({held}) AS word").groupBy("word").count().collect())
+    licence_words = F.split(F.lit(" ".join(sorted(vocabulary))), " ")
+    held = F.array_append(F.array_intersect("words", licence_words), "")
+    counts = dict(docs.select(F.explode(held).alias("word")).groupBy("word").count().collect())
     total = counts.get("", 0)
     return {word: 1 + math.log((1 + total) / (1 + counts.get(word, 0))) for word in vocabulary}
 
@@ -119,36 +222,57 @@ def _rarest_positions(weights: Sequence[float], coverage: float) -> list[int]:
     return positions
 
 
-def _matches(index: list[dict], postings: Mapping[str, list[int]], min_coverage: float) -> str:
-    """SQL for the matches in ``words``.
+def _matches(index: list[dict], postings: Mapping[str, list[int]], min_coverage: float) -> Column:
+    """The matches in ``words``.
 
     An alignment is one number, ``start * len(index) + template``, so that the postings which
     agree on it are merged by a hash set and not by comparing structs pairwise.
     """
     count = len(index)
-    lookup = _constant(postings, "map<string, array<bigint>>")
-    alignments = f"""array_distinct(flatten(array_compact(transform(words, (word, at) ->
-        IF(word IN ({literals(postings)}),
-           transform({lookup}[word], posting -> bigint(at) * {count} + posting), NULL)))))"""
-    placed = f"""transform({alignments}, alignment -> named_struct(
-        'template', {_constant(index, f"array<{_TEMPLATE}>")}[int(pmod(alignment, {count}))],
-        'start', (alignment - pmod(alignment, {count})) DIV {count}))"""
-
-    def around(first: str, length: str) -> str:
-        begin = f"greatest({first} - c.template.slack, 0)"
-        end = f"greatest({first} + {length} + c.template.slack, 0)"
-        return f"slice(words, int({begin}) + 1, int({end} - {begin}))"
-
-    coverage = f"""round(aggregate(transform(c.template.words, (word, at) ->
-        IF(array_contains({around("c.start + at", "1")}, word), c.template.weights[at], 0D)),
-        0D, (total, weight) -> total + weight), 6)"""
-    passage = f"' ' || array_join({around('c.start', 'size(c.template.words)')}, ' ') || ' '"
-    scored = f"transform({placed}, c -> struct(c.template, c.start, {coverage} AS coverage))"
-    return f"""transform(
-        filter({scored}, c -> c.coverage >= {min_coverage}
-            AND forall(c.template.key_phrases, phrase -> contains({passage}, phrase))),
-        c -> struct(c.template.label, c.template.is_name, c.start, c.coverage))"""
-
-
-def _constant(value, data_type: str) -> str:
-    return f"from_json({literal(json.dumps(value))}, {literal(data_type)})"
+    lookup = F.from_json(F.lit(json.dumps(postings)), "map<string, array<bigint>>")
+    templates = F.from_json(F.lit(json.dumps(index)), f"array<{_TEMPLATE}>")
+
+    def alignments_of(word: Column, at: Column) -> Column:
+        shifted = F.transform(lookup[word], lambda posting: at.cast("long") * count + posting)
+        return F.when(word.isin(list(postings)), shifted)
+
+    def candidate(alignment: Column) -> Column:
+        template = templates[F.pmod(alignment, F.lit(count)).cast("int")]
+        return F.struct(template.alias("template"), F.floor(alignment / count).alias("start"))
+
+    def words_around(first: Column, length: Column | int, slack: Column) -> Column:
+        begin = F.greatest(first - slack, F.lit(0))
+        end = F.greatest(first + length + slack, F.lit(0))
+        return F.slice("words", begin.cast("int") + 1, (end - begin).cast("int"))
+
+    def with_coverage(match: Column) -> Column:
+        template, start = match["template"], match["start"]
+
+        def weight_found(word: Column, at: Column) -> Column:
+            is_there = F.array_contains(words_around(start + at, 1, template["slack"]), word)
+            return F.when(is_there, template["weights"][at]).otherwise(0.0)
+
+        weights = F.transform(template["words"], weight_found)
+        coverage = F.round(F.aggregate(weights, F.lit(0.0), lambda total, one: total + one), 6)
+        return F.struct(
+            template.alias("template"), start.alias("start"), coverage.alias("coverage")
+        )
+
+    def is_verified(match: Column) -> Column:
+        template = match["template"]
+        nearby = words_around(match["start"], F.size(template["words"]), template["slack"])
+        passage = F.concat(F.lit(" "), F.array_join(nearby, " "), F.lit(" "))
+        has_phrases = F.forall(template["key_phrases"], lambda phrase: passage.contains(phrase))
+        return (match["coverage"] >= min_coverage) & has_phrases
+
+    def summary(match: Column) -> Column:
+        return F.struct(
+            match["template"]["label"].alias("label"),
+            match["template"]["is_name"].alias("is_name"),
+            match["start"].alias("start"),
+            match["coverage"].alias("coverage"),
+        )
+
+    alignments = F.array_distinct(F.flatten(F.array_compact(F.transform("words", alignments_of))))
+    scored = F.transform(F.transform(alignments, candidate), with_coverage)
+    return F.transform(F.filter(scored, is_verified), summary)

@@ -24,21 +24,28 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardflow.functions.sql import columns
 from wardflow.llm import arrays
 from wardflow.llm.components import Comparer, connect_within_groups
-from wardflow.llm.frames import stored, texts_of
+from wardflow.llm.frames import ARROW_BATCH_SETTING, ARROW_BATCH_SIZE, stored
 from wardflow.llm.words import Words, gram_hashes
 from wardflow.operators.joins import join_lookup
+from wardflow.sources.readers import spread
 
 _WORDS_PER_LIST_KEY = 5
 _ROW_WEIGHT = 256
 _PADDING = np.iinfo(np.int64).max
 
 
+def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The groups of a folder's documents that share four fifths of their word pairs."""
+    spark.conf.set(ARROW_BATCH_SETTING, spark.conf.get(ARROW_BATCH_SETTING, ARROW_BATCH_SIZE))
+    docs = spread(spark.read.parquet(f"{data_dir}/documents.parquet"))
+    return near_duplicate_texts(docs, shingle_words=2)
+
+
 def near_duplicate_texts(
     docs: DataFrame,
     shingle_words: int = 5,
@@ -61,12 +68,17 @@ def near_duplicate_texts(
     """
     if not 0 < threshold <= 1 or shingle_words < 1:
         raise ValueError("the threshold lies in (0, 1] and a shingle has at least one word")
-    docs = texts_of(docs).where("doc_id IS NOT NULL")
+    docs = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
+    docs = docs.where(F.col("doc_id").isNotNull())
     sketches = stored(_sketches(docs, shingle_words, sketch_size))
     distinct = stored(
-        sketches.where("n_shingles > 0")
+        sketches.where(F.col("n_shingles") > 0)
         .groupBy("digest")
-        .agg(*columns(node="min(doc_id)", size="first(n_shingles)", payload="first(sketch)"))
+        .agg(
+            F.min("doc_id").alias("node"),
+            F.first("n_shingles").alias("size"),
+            F.first("sketch").alias("payload"),
+        )
     )
     neighbourhoods = connect_within_groups(
         _inverted_lists(distinct, shingle_words, sketch_size, threshold, miss_rate),
@@ -76,17 +88,20 @@ def near_duplicate_texts(
     )
     members = neighbourhoods.union(neighbourhoods.select("root", "root").distinct())
     roots = connect_within_groups(
-        members.join(distinct, "node").selectExpr(
-            "root AS group", "node", f"size + {_ROW_WEIGHT} AS weight", "1 AS overlap"
+        members.join(distinct, "node").select(
+            F.col("root").alias("group"),
+            "node",
+            (F.col("size") + _ROW_WEIGHT).alias("weight"),
+            F.lit(1).alias("overlap"),
         ),
-        docs.selectExpr("doc_id AS node", "text AS payload"),
+        docs.select(F.col("doc_id").alias("node"), F.col("text").alias("payload")),
         _by_jaccard(shingle_words, Fraction(str(threshold))),
         block_shingles,
     )
     classes = distinct.join(roots, "node", "left").select("digest", "node", "root")
     return (
         join_lookup(sketches.drop("sketch"), classes, ["digest"])
-        .selectExpr("doc_id", "n_shingles", "coalesce(root, node, doc_id) AS component_id")
+        .select("doc_id", "n_shingles", F.coalesce("root", "node", "doc_id").alias("component_id"))
         .withColumn("kept", F.col("doc_id") == F.col("component_id"))
     )
 
@@ -134,12 +149,16 @@ def _inverted_lists(
     while (certain := 1 - run * (1 - threshold)) < 0.3 and run > 1:
         run -= 1
     likely = max(_fewest_shared(size, run, threshold, miss_rate), 1)
-    values = ", ".join(f"payload[(at + {step}) % size(payload)]" for step in range(run))
-    return distinct.selectExpr(
-        f"explode(transform(payload, (value, at) -> xxhash64({values}))) AS group",
+    sketch = F.col("payload")
+
+    def list_key(value: Column, at: Column) -> Column:
+        return F.xxhash64(value, *(sketch[(at + step) % F.size(sketch)] for step in range(1, run)))
+
+    return distinct.select(
+        F.explode(F.transform(sketch, list_key)).alias("group"),
         "node",
-        f"{_ROW_WEIGHT} AS weight",
-        f"least({likely}, ceil(size * {certain}D - 1e-9)) AS overlap",
+        F.lit(_ROW_WEIGHT).alias("weight"),
+        F.least(F.lit(likely), F.ceil(F.col("size") * certain - 1e-9)).alias("overlap"),
     )
 
 

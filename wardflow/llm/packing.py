@@ -2,25 +2,52 @@
 
 Only the histogram of lengths leaves the executors. The plan made from it numbers a slot for every
 piece, and the pieces find their slots by a distributed ranking.
+
+The configuration linear program of bin packing, over a histogram of lengths.
+
+A configuration is a multiset of lengths that fits one sequence (Gilmore and Gomory 1961). The
+program asks for the fewest configurations, in fractions, that cover the histogram. Its size
+depends on the capacity alone, never on the number of pieces.
 """
 
 from __future__ import annotations
 
-from collections import Counter
+import math
+from collections import Counter, defaultdict
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wardflow.llm import arrays
-from wardflow.llm.cutting_stock import Configuration, plan_sequences
-from wardflow.llm.frames import parts_for, stored, task_count, texts_of
+from wardflow.llm.frames import (
+    ARROW_BATCH_SETTING,
+    ARROW_BATCH_SIZE,
+    PARTITIONS_SETTING,
+    parts_for,
+    stored,
+)
 from wardflow.llm.tokenizer import TOKEN, codec_for, share_vocabulary
+from wardflow.sources.readers import spread
 
 _ENCODE_BYTES = 4 << 20
 
+# Pairs of a length and how often it is used, longest first.
+Configuration = tuple[tuple[int, int], ...]
+
+PHASES = 48
+# A price falls by this many natural-log units while its whole demand is being covered.
+PRICE_DECAY = 8.0
+
+
+def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each piece of each of a folder's documents lies in sequences of 2,048 tokens."""
+    spark.conf.set(ARROW_BATCH_SETTING, spark.conf.get(ARROW_BATCH_SETTING, ARROW_BATCH_SIZE))
+    pieces = cut_pieces(spread(spark.read.parquet(f"{data_dir}/documents.parquet")))
+    return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("token_ids")).drop("token_ids"))
+
 
 def cut_pieces(
     docs: DataFrame, capacity: int = 2048, end_id: int = 0, vocabulary_path: str | None = None
@@ -54,7 +81,8 @@ def cut_pieces(
             )
 
     schema = "doc_id long, piece int, start long, length long, token_ids binary"
-    return texts_of(docs).mapInArrow(cut, schema)
+    texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
+    return texts.mapInArrow(cut, schema)
 
 
 def pack_pieces(pieces: DataFrame, capacity: int = 2048) -> DataFrame:
@@ -83,8 +111,10 @@ def pack_pieces(pieces: DataFrame, capacity: int = 2048) -> DataFrame:
         return pa.array(first_position[run] + sequence * capacity + place * length[run])
 
     placed = _ranked_by_length(pieces, demand).select("row", position("rank").alias("position"))
-    return placed.selectExpr(
-        "row.*", f"position DIV {capacity} AS sequence_id", f"position % {capacity} AS offset"
+    return placed.select(
+        "row.*",
+        F.floor(F.col("position") / capacity).alias("sequence_id"),
+        (F.col("position") % capacity).alias("offset"),
     )
 
 
@@ -109,7 +139,8 @@ def _ranked_by_length(pieces: DataFrame, demand: np.ndarray) -> DataFrame:
 
     A frequent length is dealt into lanes that are ranked separately and then laid end to end.
     """
-    lane_rows = parts_for(int(demand.sum()), 8 * task_count(pieces))
+    tasks = int(pieces.sparkSession.conf.get(PARTITIONS_SETTING))
+    lane_rows = parts_for(int(demand.sum()), 8 * tasks)
 
     def of_length(values: np.ndarray):
         return F.from_json(F.lit(str(values.tolist())), "array<long>")[F.col("length").cast("int")]
@@ -123,3 +154,114 @@ def _ranked_by_length(pieces: DataFrame, demand: np.ndarray) -> DataFrame:
     place = F.row_number().over(Window.partitionBy("length", "lane").orderBy(*order))
     ranked = rows.join(lanes.hint("shuffle_hash"), ["length", "lane"])
     return ranked.select("row", (F.col("first_rank") + place - 1).alias("rank"))
+
+
+def plan_sequences(demand: np.ndarray) -> Counter[Configuration]:
+    """Whole configurations that hold exactly ``demand[length]`` pieces of each length.
+
+    The capacity is ``len(demand) - 1``. The fractional solution is rounded twice, with and
+    without its configurations that leave a gap, and the plan with fewer sequences is taken.
+    """
+    fractions = solve_fractional(demand)
+    gapless = {each: share for each, share in fractions.items() if _used(each) == len(demand) - 1}
+    return min((_round(gapless, demand), _round(fractions, demand)), key=Counter.total)
+
+
+def solve_fractional(demand: np.ndarray) -> dict[Configuration, float]:
+    """Cover the demand by multiplicative weights, in phases (Garg and Könemann 1998).
+
+    Each length has a price. A phase solves the knapsack for the present prices and then covers
+    one more share of every length with the dearest configuration that holds it. Covering a length
+    multiplies its price down, which steers later configurations to the lengths that lag.
+    """
+    prices = np.arange(len(demand), dtype=float) * (demand > 0)
+    wanted, covered = demand.tolist(), [0.0] * len(demand)
+    fractions: dict[Configuration, float] = defaultdict(float)
+    for phase in range(1, PHASES + 1):
+        best = knapsack_values(prices)
+        for length in np.flatnonzero(prices)[::-1].tolist():
+            while covered[length] < phase / PHASES - 1e-9:
+                chosen = _dearest_with(length, prices, best, wanted)
+                step = min(
+                    min(1 / PHASES, 1 - covered[size]) * wanted[size] / times
+                    for size, times in chosen
+                )
+                fractions[chosen] += step
+                for size, times in chosen:
+                    share = step * times / wanted[size]
+                    covered[size] += share
+                    prices[size] *= math.exp(-PRICE_DECAY * share) * (covered[size] < 1 - 1e-9)
+    return fractions
+
+
+def knapsack_values(prices: np.ndarray) -> np.ndarray:
+    """The highest total price that fits each amount of room, by dynamic programming."""
+    best = np.zeros(len(prices))
+    for room in range(1, len(prices)):
+        best[room] = (prices[1 : room + 1] + best[room - 1 :: -1]).max()
+    return best
+
+
+def _dearest_with(length: int, prices: np.ndarray, best: np.ndarray, wanted: list[int]):
+    """Trace the knapsack table back from the room beside ``length``, within the demand."""
+    chosen, room = {length: 1}, len(prices) - 1 - length
+    offers = np.where(prices[: room + 1] > 0, prices[: room + 1], -np.inf)
+    while room:
+        if length <= room and chosen[length] == wanted[length]:
+            offers[length] = -np.inf
+        length = int((offers[: room + 1] + best[room::-1]).argmax())
+        if not length:
+            break
+        chosen[length] = chosen.get(length, 0) + 1
+        offers[length] *= math.exp(-PRICE_DECAY / PHASES)
+        room -= length
+    return tuple(sorted(chosen.items(), reverse=True))
+
+
+def _round(fractions: dict[Configuration, float], demand: np.ndarray) -> Counter[Configuration]:
+    """Round to whole uses, longest pieces first; what is left of a length gets its best fit.
+
+    Each rounding error is carried to the next, similar configuration, so small fractions add up.
+    """
+    stock, plan = demand.copy(), Counter()
+    by_longest, owed = defaultdict(list), 0.0
+    for chosen in sorted(fractions, reverse=True):
+        owed += fractions[chosen]
+        if uses := round(owed):
+            by_longest[chosen[0][0]].append((uses, chosen))
+            owed -= uses
+
+    def take(chosen: Configuration, most: float) -> None:
+        if uses := int(min(most, *(stock[size] // times for size, times in chosen))):
+            plan[chosen] += uses
+            for size, times in chosen:
+                stock[size] -= uses * times
+
+    for length in np.flatnonzero(demand)[::-1].tolist():
+        for uses, chosen in sorted(by_longest[length], reverse=True):
+            take(chosen, uses)
+        while stock[length]:
+            take(_best_fit(length, stock), math.inf)
+    return plan
+
+
+def _best_fit(length: int, stock: np.ndarray) -> Configuration:
+    """The fullest configuration around ``length`` that the stock allows, from long pieces."""
+    room = len(stock) - 1 - length
+    gaps, tried = 1 << room, []
+    for size in np.flatnonzero(stock[: room + 1])[::-1].tolist():
+        for _ in range(min(int(stock[size]) - (size == length), room // size)):
+            tried.append((size, gaps))
+            gaps |= gaps >> size
+        if gaps & 1:
+            break
+    gap, chosen = (gaps & -gaps).bit_length() - 1, Counter([length])
+    for size, without in reversed(tried):
+        if not without >> gap & 1:
+            chosen[size] += 1
+            gap += size
+    return tuple(sorted(chosen.items(), reverse=True))
+
+
+def _used(chosen: Configuration) -> int:
+    return sum(size * times for size, times in chosen)

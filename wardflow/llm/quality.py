@@ -2,21 +2,97 @@
 
 Each language's limit comes from a quantile of its *trusted* documents that were kept out of
 training. The filter therefore removes no fixed share: a clean corpus passes whole.
+
+The model
+---------
+It is an interpolated modified Kneser-Ney model (Chen and Goodman 1999), held in shards.
+Every count that the probability of a token needs, above the unigram level, has the token before
+it as its last context token. N-grams are sharded by that token, so one shard can estimate and
+answer all orders on its own. Only the discounts and the unigrams are global, and both are bounded
+by the vocabulary.
+
+A row for each token would shuffle many times the corpus. N-grams therefore travel as parcels:
+sorted, delta-coded and compressed arrays, one for each slice of documents and shard. The parcels
+of a frequent context are salted over several tasks, in training and in scoring. The salt is the
+sender's partition, so a retried task reaches the same receivers even if it slices its rows anew.
+
+Its tokens
+----------
+Frequent words are tokens of their own, and all the others are known by their shapes.
+A single token for unknown words would make gibberish look likely. A rare word is instead known by
+its length and the kinds of its first and last two bytes, so that ``WORD!!`` and ``word###`` stay
+as unusual as they are in the training text. A word that repeats the two before it is ``REPEAT``,
+which is never counted in training: a stutter, however predictable, costs as much as unseen text.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Iterator
+from dataclasses import dataclass
+from itertools import pairwise
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+import zstandard
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardflow.functions.sql import columns
-from wardflow.llm.frames import split_by_ids, stored, texts_of
-from wardflow.llm.kneser_ney import score_texts, train_ngram_model
+from wardflow.llm import arrays
+from wardflow.llm.frames import (
+    ARROW_BATCH_SETTING,
+    ARROW_BATCH_SIZE,
+    PARTITIONS_SETTING,
+    parts_for,
+    split_by_ids,
+    stored,
+)
+from wardflow.llm.words import Words
 from wardflow.operators.joins import join_lookup
+from wardflow.sources.readers import spread
 
 # One in so many distinct trusted texts is kept out of training, to show what unseen text scores.
 HELD_OUT_ONE_IN = 5
 
+# Used for an order whose counts of counts give no valid discounts, as in a tiny corpus.
+FALLBACK_DISCOUNTS = (0.0, 0.5, 1.0, 1.5)
+
+MIN_SHARDS = 16
+
+TOKEN_BITS = 16
+BEGIN, END, REPEAT = range(3)
+
+_PARCEL = "shard int, parcel binary"
+_SLICE_BYTES = 4 << 20
+_TOKEN = np.uint64((1 << TOKEN_BITS) - 1)
+_SHIFT = np.uint64(TOKEN_BITS)
+# Log probabilities are summed as integers, so totals do not depend on how rows are partitioned.
+_TICKS_PER_NAT = 10_000
+
+# Kinds of byte; lower-case letters and everything beyond ASCII are kind 0.
+_KINDS = (b"ABCDEFGHIJKLMNOPQRSTUVWXYZ", b"0123456789", b".", b",;:", b"!?", b"\"'()-")
+_SYMBOL = len(_KINDS) + 1
+_KIND_OF_BYTE = np.array(
+    [
+        next((kind for kind, members in enumerate(_KINDS, 1) if byte in members), None)
+        or (0 if byte > 127 or chr(byte).islower() else _SYMBOL)
+        for byte in range(256)
+    ],
+    np.uint16,
+)
+_LENGTH_STEPS = (3, 25)
+_FIRST_SHAPE = REPEAT + 1
+_FIRST_WORD = _FIRST_SHAPE + (len(_LENGTH_STEPS) + 1) * (_SYMBOL + 1) ** 3
+
+
+def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's perplexity and verdict, trusting those labelled good and not toxic."""
+    spark.conf.set(ARROW_BATCH_SETTING, spark.conf.get(ARROW_BATCH_SETTING, ARROW_BATCH_SIZE))
+    docs = spread(spark.read.parquet(f"{data_dir}/documents.parquet"))
+    labels = spark.read.parquet(f"{data_dir}/labels.parquet")
+    trusted = labels.where((F.col("quality") == 1) & ~F.col("toxic").eqNullSafe(1))
+    return judge_quality(docs, trusted)
+
 
 def judge_quality(
     docs: DataFrame,
@@ -41,24 +117,24 @@ def judge_quality(
     is kept. A row without an id, or with a null or blank text, has no perplexity and is rejected.
     Rows that share an id are scored as one, and an empty table gives no rows.
     """
-    docs = texts_of(docs, "lang")
-    ids = stored(trusted_ids.selectExpr("bigint(doc_id) AS doc_id").distinct())
+    docs = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"), "lang")
+    ids = stored(trusted_ids.select(F.col("doc_id").cast("long")).distinct())
     held_out = F.xxhash64("text") % HELD_OUT_ONE_IN == 0
     trusted, _ = split_by_ids(docs, ids)
     model = train_ngram_model(trusted.where(~held_out), order, vocabulary_size)
-    yardsticks = trusted.where(held_out).selectExpr("doc_id", "true AS held_out").distinct()
+    yardsticks = trusted.where(held_out).select("doc_id", F.lit(True).alias("held_out")).distinct()
     scored = stored(
-        docs.selectExpr("doc_id", "string(lang) AS lang")
+        docs.select("doc_id", F.col("lang").cast("string"))
         .join(score_texts(docs, model), "doc_id", "left")
         .join(yardsticks, "doc_id", "left")
         .withColumn("entropy", -F.col("log_probability") / F.col("n_tokens"))
     )
 
     # Rounded values make the exact quantile a histogram of bounded size.
-    high = f"percentile(round(entropy, 3), {quantile})"
-    usual = columns(usual=f"IF(count(entropy) >= {min_trusted}, {high}, NULL)")
-    pooled = scored.where("held_out").agg(*usual).first().usual
-    by_language = scored.where("held_out").groupBy("lang").agg(*usual)
+    high = F.percentile(F.round("entropy", 3), quantile)
+    usual = F.when(F.count("entropy") >= min_trusted, high).alias("usual")
+    pooled = scored.where(F.col("held_out")).agg(usual).first().usual
+    by_language = scored.where(F.col("held_out")).groupBy("lang").agg(usual)
     limit = F.coalesce("usual", F.lit(pooled)) + margin + token_noise / F.sqrt("n_tokens")
     return join_lookup(scored, by_language, ["lang"]).select(
         "doc_id",
@@ -68,3 +144,309 @@ def judge_quality(
         F.exp(limit).alias("max_perplexity"),
         F.coalesce(F.col("entropy") <= limit, F.col("entropy").isNotNull()).alias("keep"),
     )
+
+
+@dataclass(frozen=True)
+class Vocabulary:
+    """The hashes of the words that have a token of their own."""
+
+    words: np.ndarray
+
+    def __len__(self) -> int:
+        return _FIRST_WORD + len(self.words)
+
+    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """All tokens, and each text's offsets in them. A text with any word ends in ``END``."""
+        words = Words(texts)
+        hashes = words.hashes()
+        known = pc.index_in(hashes, pa.array(self.words)).fill_null(-1).to_numpy()
+        tokens = (_FIRST_WORD + known).astype(np.uint16)
+        rare = np.flatnonzero(known < 0)
+        tokens[rare] = _FIRST_SHAPE + _shapes(words.data, words.starts[rare], words.ends[rare])
+        repeats = np.zeros(len(words) + 1, bool)
+        repeats[1:-1] = hashes[1:] == hashes[:-1]
+        repeats[words.offsets] = False
+        tokens[1:][repeats[1:-1] & repeats[:-2]] = REPEAT
+        tokens = np.insert(tokens, words.offsets[1:][words.counts > 0], END)
+        return tokens, arrays.offsets_of(words.counts + (words.counts > 0))
+
+
+def _shapes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    shapes = np.searchsorted(_LENGTH_STEPS, ends - starts, "right")
+    for place in (starts, np.maximum(ends - 2, starts), ends - 1):
+        shapes = shapes * (_SYMBOL + 1) + _KIND_OF_BYTE[data[place]]
+    return shapes
+
+
+def learn_vocabulary(texts: DataFrame, size: int) -> tuple[Vocabulary, int]:
+    """The ``size`` most frequent words of all texts, and the number of words in them.
+
+    Words seen fewer than three times are left to their shapes, so that shapes are learned too.
+    """
+    if not 0 <= size <= (1 << TOKEN_BITS) - _FIRST_WORD:
+        raise ValueError(f"a vocabulary has at most {(1 << TOKEN_BITS) - _FIRST_WORD} words")
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in arrays.slices(batches, limit=8 * arrays.SLICE_BYTES):
+            hashes = [Words(part["text"]).hashes() for part in arrays.slices([batch])]
+            words, times = np.unique(np.concatenate(hashes).view(np.int64), return_counts=True)
+            yield pa.record_batch({"word": words, "times": times})
+            yield pa.record_batch({"word": pa.nulls(1, pa.int64()), "times": [times.sum()]})
+
+    counts = texts.select("text").mapInArrow(count, "word long, times long")
+    totals = counts.groupBy("word").agg(F.sum("times").alias("times"))
+    frequent = dict(totals.orderBy(F.desc("times"), "word").take(size + 1))
+    all_words = frequent.pop(None, 0)
+    words = np.array([word for word, times in frequent.items() if times >= 3], np.int64)
+    return Vocabulary(words.view(np.uint64)), all_words
+
+
+@dataclass(frozen=True)
+class NgramModel:
+    """``counts`` is a stored table of parcels by ``shard``; ``discounts[n]`` is for order ``n``."""
+
+    order: int
+    vocabulary: Vocabulary
+    shards: int
+    counts: DataFrame
+    discounts: dict[int, np.ndarray]
+    unigrams: np.ndarray
+    tokens: int
+
+
+def train_ngram_model(
+    texts: DataFrame, order: int = 3, vocabulary_size: int = 8192, task_tokens: int = 4_000_000
+) -> NgramModel:
+    """Count every n-gram of every whole ``text``. Null and blank texts add nothing.
+
+    A model of no text at all is uniform. ``task_tokens`` sizes the tasks, not the model.
+    """
+    if not 2 <= order <= 64 // TOKEN_BITS:
+        raise ValueError(f"the order lies between 2 and {64 // TOKEN_BITS}")
+    vocabulary, tokens = learn_vocabulary(texts, vocabulary_size)
+    shards = min(max(MIN_SHARDS, parts_for(tokens, task_tokens)), len(vocabulary))
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in arrays.slices(batches, limit=_SLICE_BYTES):
+            keys, _ = ngram_keys(vocabulary, batch["text"], order)
+            keys = keys[keys & _TOKEN != REPEAT]
+            yield _parcels(order, shards, *np.unique(keys, return_counts=True))
+
+    parcels = texts.select("text").mapInArrow(count, _PARCEL)
+    if (salts := parts_for(tokens, 4 * task_tokens)) > 1:
+        salted = parcels.withColumn("salt", F.spark_partition_id() % salts)
+        parcels = _merged(salted, "shard", "salt")
+    counts = stored(_merged(parcels, "shard"))
+    discounts, unigrams = _global_estimates(counts, order, len(vocabulary))
+    return NgramModel(order, vocabulary, shards, counts, discounts, unigrams, tokens)
+
+
+def score_texts(docs: DataFrame, model: NgramModel, task_tokens: int = 4_000_000) -> DataFrame:
+    """``doc_id``, ``n_tokens`` (its words and its end) and the natural ``log_probability``.
+
+    Documents without an id or a word get no row. Rows that share an id are summed.
+    """
+    docs = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
+    docs = docs.where(F.col("doc_id").isNotNull())
+    vocabulary, order, shards = model.vocabulary, model.order, model.shards
+    discounts, unigrams = model.discounts, model.unigrams
+
+    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in arrays.slices(batches, limit=_SLICE_BYTES):
+            keys, owners = ngram_keys(vocabulary, batch["text"], order)
+            ascending = np.argsort(keys, kind="stable")
+            parcels = _parcels(order, shards, keys[ascending], owners[ascending])
+            roster = _pack(batch["doc_id"].to_numpy().view(np.uint64))
+            yield parcels.append_column("doc_ids", pa.repeat(roster, len(parcels)))
+
+    def answer(requests, counts):
+        shard = _Shard(*_add_up(counts["parcel"]), order, discounts, unigrams)
+        sums = [np.empty((3, 0), np.int64)]
+        for parcel, roster in zip(requests["parcel"], requests["doc_ids"]):
+            keys, owners = _unpack(parcel.as_py(), 2)
+            ticks = np.rint(np.log(shard.probabilities(keys)) * _TICKS_PER_NAT)
+            tokens, ticks = np.bincount(owners.view(int)), np.bincount(owners.view(int), ticks)
+            asked = np.flatnonzero(tokens)
+            ids = _unpack(roster.as_py(), 1)[0].view(np.int64)
+            sums.append(np.stack([ids[asked], tokens[asked], ticks[asked].astype(np.int64)]))
+        return pa.table(list(np.hstack(sums)), ["doc_id", "tokens", "ticks"])
+
+    copies = _copies_of_shard(model, docs, task_tokens)
+    requests = docs.mapInArrow(ask, f"{_PARCEL}, doc_ids binary")
+    requests = requests.withColumn("salt", F.spark_partition_id() % copies)
+    counts = model.counts.withColumn("salt", F.explode(F.sequence(F.lit(0), copies - 1)))
+    tasks = int(docs.sparkSession.conf.get(PARTITIONS_SETTING))
+    sums = (
+        requests.repartition(tasks, "shard", "salt")
+        .groupBy("shard", "salt")
+        .cogroup(counts.repartition(tasks, "shard", "salt").groupBy("shard", "salt"))
+        .applyInArrow(answer, "doc_id long, tokens long, ticks long")
+    )
+    return sums.groupBy("doc_id").agg(
+        F.sum("tokens").alias("n_tokens"),
+        (F.sum("ticks") / _TICKS_PER_NAT).alias("log_probability"),
+    )
+
+
+def ngram_keys(vocabulary: Vocabulary, texts: pa.Array, order: int):
+    """A key for the n-gram that ends at each token, and the number of the text that holds it.
+
+    From the highest bits down, a key has the context from nearest to farthest, then the token.
+    """
+    tokens, offsets = vocabulary.encode(texts)
+    owners = arrays.owners_of(offsets)
+    places = np.arange(len(tokens)) - offsets[owners]
+    keys = np.zeros(len(tokens), np.uint64)
+    for back in range(1, order):
+        keys |= np.where(places >= back, np.roll(tokens, back), BEGIN)
+        keys <<= _SHIFT
+    return keys | tokens, owners
+
+
+def _shorter(keys: np.ndarray) -> np.ndarray:
+    """The keys without their farthest context token."""
+    return (keys >> _SHIFT) & ~_TOKEN | keys & _TOKEN
+
+
+def _adjusted_counts(keys: np.ndarray, counts: np.ndarray, order: int):
+    """Each order with its keys and counts, from the highest down.
+
+    A lower order counts the distinct tokens seen before an n-gram, unless it begins a text.
+    """
+    yield order, keys, counts
+    for lower in range(order - 1, 0, -1):
+        shorter = _shorter(keys)
+        begins = (lower > 1) & ((shorter >> _SHIFT) & _TOKEN == BEGIN)
+        keys, kinds = np.unique(shorter, return_inverse=True)
+        counts = np.bincount(kinds, np.where(begins, counts, 1)).astype(np.int64)
+        yield lower, keys, counts
+
+
+class _Shard:
+    """The interpolated estimates for the n-grams of one shard."""
+
+    def __init__(self, keys, counts, order: int, discounts: dict, unigrams: np.ndarray):
+        self._unigrams, self._levels = unigrams, []
+        for n, grams, seen in _adjusted_counts(keys, counts, order):
+            if n == 1 or not len(grams):
+                break
+            starts = arrays.run_starts(grams >> _SHIFT)
+            withheld = discounts[n][np.minimum(seen, 3)]
+            totals = np.add.reduceat(seen, starts)
+            own = (seen - withheld) / np.repeat(totals, np.diff(starts, append=len(grams)))
+            left_over = np.add.reduceat(withheld, starts) / totals
+            self._levels.append((grams, own, grams[starts] >> _SHIFT, left_over))
+
+    def probabilities(self, keys: np.ndarray) -> np.ndarray:
+        total, weight = np.zeros(len(keys)), np.ones(len(keys))
+        for grams, own, contexts, left_over in self._levels:
+            total += weight * _look_up(grams, own, keys, 0.0)
+            weight *= _look_up(contexts, left_over, keys >> _SHIFT, 1.0)
+            keys = _shorter(keys)
+        return total + weight * self._unigrams[keys & _TOKEN]
+
+
+def _look_up(known: np.ndarray, values: np.ndarray, keys: np.ndarray, default: float):
+    at = np.minimum(np.searchsorted(known, keys), len(known) - 1)
+    return np.where(known[at] == keys, values[at], default)
+
+
+def _global_estimates(counts: DataFrame, order: int, size: int):
+    """The discounts of every order and the unigram distribution, from sums over the shards."""
+
+    def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for parcel in (parcel for batch in batches for parcel in batch["parcel"]):
+            for n, keys, seen in _adjusted_counts(*_add_up([parcel]), order):
+                if n > 1:
+                    keys, seen = np.unique(seen[seen <= 4], return_counts=True)
+                found = {"n": np.full(len(keys), n), "at": keys.astype(int), "sum": seen}
+                yield pa.record_batch(found)
+
+    tallies = counts.mapInArrow(tally, "n long, at long, sum long").groupBy("n", "at").sum("sum")
+    sums = {n: np.zeros(size if n == 1 else 5, np.int64) for n in range(1, order + 1)}
+    for n, at, total in tallies.collect():
+        sums[n][at] = total
+    continuations, sums[1] = sums[1], np.bincount(np.minimum(sums[1], 5), minlength=5)
+    discounts = {n: modified_discounts(*sums[n][1:5].tolist()) for n in sums}
+    if not continuations.any():
+        return discounts, np.full(size, 1 / size)
+    withheld = discounts[1][np.minimum(continuations, 3)]
+    return discounts, (continuations - withheld + withheld.sum() / size) / continuations.sum()
+
+
+def modified_discounts(*counts_of_counts: int) -> np.ndarray:
+    """The discounts for counts of 0, 1, 2 and more, given how many n-grams occur 1 to 4 times."""
+    if all(counts_of_counts):
+        base = counts_of_counts[0] / (counts_of_counts[0] + 2 * counts_of_counts[1])
+        steps = enumerate(pairwise(counts_of_counts), 1)
+        discounts = [count - (count + 1) * base * more / these for count, (these, more) in steps]
+        if min(discounts) > 0:
+            return np.array([0.0, *discounts])
+    return np.array(FALLBACK_DISCOUNTS)
+
+
+def _copies_of_shard(model: NgramModel, docs: DataFrame, task_tokens: int):
+    """How many tasks share a row's shard, judged by its share of the training tokens."""
+    expected = (docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // 6
+    seen = dict(model.counts.select("shard", "tokens").collect())
+    shares = np.array([seen.get(shard, 0) + 1 for shard in range(model.shards)])
+    copies = np.ceil(shares / shares.sum() * max(expected, 1) / task_tokens).astype(int)
+    return F.from_json(F.lit(str(copies.tolist())), "array<int>")[F.col("shard")]
+
+
+def _merged(parcels: DataFrame, *keys: str) -> DataFrame:
+    def merge(rows):
+        grams, counts = _add_up(rows["parcel"])
+        merged = [rows["shard"][:1], [_pack(grams, counts)], [counts.sum()]]
+        return pa.table(merged, ["shard", "parcel", "tokens"])
+
+    tasks = int(parcels.sparkSession.conf.get(PARTITIONS_SETTING))
+    groups = parcels.repartition(tasks, *keys).groupBy(*keys)
+    return groups.applyInArrow(merge, f"{_PARCEL}, tokens long")
+
+
+def _add_up(parcels) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct keys of count parcels with their total counts, merged as they pile up."""
+
+    def merge(held: list[np.ndarray]) -> np.ndarray:
+        keys, counts = np.hstack(held)
+        ascending = np.argsort(keys, kind="stable")
+        starts = arrays.run_starts(keys[ascending])
+        return np.stack([keys[ascending[starts]], np.add.reduceat(counts[ascending], starts)])
+
+    held, waiting = [np.empty((2, 0), np.uint64)], 0
+    for parcel in parcels:
+        held.append(_unpack(parcel.as_py(), 2))
+        waiting += held[-1].shape[1]
+        if waiting > max(1 << 20, held[0].shape[1]):
+            held, waiting = [merge(held)], 0
+    keys, counts = merge(held)
+    return keys, counts.astype(np.int64)
+
+
+def _parcels(order: int, shards: int, keys: np.ndarray, values: np.ndarray) -> pa.RecordBatch:
+    """Sorted keys with their values, dealt out by their nearest context token."""
+    shard = ((keys >> np.uint64(TOKEN_BITS * (order - 1))) % np.uint64(shards)).astype(np.uint16)
+    dealt = np.argsort(shard, kind="stable")
+    starts = arrays.run_starts(shard[dealt])
+    parcels = [_pack(keys[rows], values[rows]) for rows in np.split(dealt, starts)[1:]]
+    numbers = shard[dealt[starts]].astype(np.int32)
+    return pa.record_batch({"shard": numbers, "parcel": pa.array(parcels, pa.binary())})
+
+
+def _pack(keys: np.ndarray, *values: np.ndarray) -> bytes:
+    """Compress each byte position of the keys' differences, and of the values, on its own."""
+    stream, parts = zstandard.ZstdCompressor(level=1).compressobj(), []
+    for column in (np.diff(keys, prepend=np.uint64(0)), *values):
+        for plane in column.astype("<u8").view(np.uint8).reshape(-1, 8).T:
+            parts.append(stream.compress(plane.tobytes()))
+            parts.append(stream.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK))
+    return b"".join([*parts, stream.flush()])
+
+
+def _unpack(parcel: bytes, columns: int) -> np.ndarray:
+    content = zstandard.ZstdDecompressor().decompressobj().decompress(parcel)
+    planes = np.frombuffer(content, np.uint8).reshape(columns, 8, -1)
+    table = planes.transpose(0, 2, 1).copy().view("<u8")[..., 0]
+    table[0] = table[0].cumsum()
+    return table

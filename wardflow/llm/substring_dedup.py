@@ -23,12 +23,18 @@ import ahocorasick
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from wardflow.llm import arrays
-from wardflow.llm.frames import parts_for, stored, task_count, texts_of
+from wardflow.llm.frames import (
+    ARROW_BATCH_SETTING,
+    ARROW_BATCH_SIZE,
+    PARTITIONS_SETTING,
+    parts_for,
+    stored,
+)
 from wardflow.llm.words import Words, gram_hashes
 from wardflow.operators.joins import join_lookup
 
@@ -43,6 +49,16 @@ _RESULT = (
 )
 
 
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words of each document lie in a repeated run of 35, and a digest of the rest."""
+    spark.conf.set(ARROW_BATCH_SETTING, spark.conf.get(ARROW_BATCH_SETTING, ARROW_BATCH_SIZE))
+    docs = spark.read.parquet(f"{data_dir}/documents.parquet")
+    cleaned = remove_repeated_passages(docs, window=35)
+    spaced = F.regexp_replace("kept_text", r"[\x20\x09-\x0D]{2,}|[\x09-\x0D]", " ")
+    digest = F.sha2(F.coalesce(F.trim(spaced), F.lit("")), 256)
+    return cleaned.select("doc_id", "n_words", "n_removed", digest.alias("kept_sha256"))
+
+
 def remove_repeated_passages(
     docs: DataFrame,
     window: int = 50,
@@ -62,7 +78,7 @@ def remove_repeated_passages(
     """
     if window < 1:
         raise ValueError("a window has at least one word")
-    docs = texts_of(docs, *carry)
+    docs = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"), *carry)
     shards = parts_for(docs.agg(F.sum(F.octet_length("text"))).first()[0], shard_bytes)
     sharded = docs.withColumn("_shard", F.pmod(F.xxhash64("doc_id", "text"), F.lit(shards)))
     anchors = stored(_repeated_anchors(sharded, window))
@@ -79,7 +95,7 @@ def remove_repeated_passages(
         )
 
     passages = nominations(anchors.where(F.col("times") <= crowded_anchor), singly=False)
-    buckets = max(shards, 4 * task_count(docs))
+    buckets = max(shards, 4 * int(docs.sparkSession.conf.get(PARTITIONS_SETTING)))
     phrases = (
         passages.withColumn("anchor", F.pmod("anchor", F.lit(buckets)))
         .groupBy("anchor")
@@ -107,7 +123,8 @@ def _repeated_anchors(sharded: DataFrame, window: int) -> DataFrame:
     found = sharded.select("_shard", "text").mapInArrow(
         anchors_in, "anchor long, shard long, count_all long"
     )
-    repeated = found.groupBy("anchor").agg(F.sum("count_all").alias("times")).where("times > 1")
+    totals = found.groupBy("anchor").agg(F.sum("count_all").alias("times"))
+    repeated = totals.where(F.col("times") > 1)
     return join_lookup(found.drop("count_all"), repeated, ["anchor"], "inner")
 
 
@@ -174,7 +191,8 @@ def _window_kinds(words: Words, window: int) -> np.ndarray:
 def _confirm_by_counting(windows: DataFrame) -> DataFrame:
     spaced = F.regexp_replace(F.col("passage").cast("string"), r"[\x20\x09-\x0D]+", " ")
     windows = windows.select("shard", spaced.cast("binary").alias("passage"), "times")
-    recurring = windows.groupBy("passage").agg(F.sum("times").alias("total")).where("total > 1")
+    totals = windows.groupBy("passage").agg(F.sum("times").alias("total"))
+    recurring = totals.where(F.col("total") > 1)
     return join_lookup(windows.drop("times"), recurring, ["passage"], "left_semi")
 
 
@@ -246,3 +264,35 @@ def _without_spans(words: Words, owner: np.ndarray, first: np.ndarray, after: np
     cut = np.bincount(owner, cut_to - cut_from, len(words.counts)).astype(np.int64)
     offsets = arrays.offsets_of(np.diff(words.text_offsets) - cut)
     return arrays.binary_column(data, offsets).cast(pa.string())
+
+
+# What `repeated_passages` returns, stated by brute force for DuckDB.
+REPEATED_PASSAGES_SQL = r"""
+WITH texts AS (
+    SELECT doc_id, regexp_extract_all(coalesce(text, ''), '[^\x20\x09-\x0D]+') AS words
+    FROM documents
+), places AS (
+    SELECT doc_id, len(words) AS n, unnest(words) AS word, unnest(range(len(words))) AS place
+    FROM texts
+), windows AS (
+    SELECT *, string_agg(word, ' ') OVER (
+        PARTITION BY doc_id ORDER BY place ROWS BETWEEN CURRENT ROW AND 34 FOLLOWING
+    ) AS passage
+    FROM places
+), counted AS (
+    SELECT *, place + 35 <= n AND count(*) OVER (PARTITION BY passage) > 1 AS repeats
+    FROM windows
+), judged AS (
+    SELECT doc_id, place, word, bool_or(repeats) OVER (
+        PARTITION BY doc_id ORDER BY place ROWS 34 PRECEDING
+    ) AS removed
+    FROM counted
+)
+SELECT
+    doc_id,
+    count(word) AS n_words,
+    count(word) FILTER (removed) AS n_removed,
+    sha256(coalesce(string_agg(word, ' ' ORDER BY place) FILTER (NOT removed), '')) AS kept_sha256
+FROM texts LEFT JOIN judged USING (doc_id)
+GROUP BY doc_id
+"""

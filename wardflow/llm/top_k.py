@@ -11,16 +11,22 @@ work and yields at most k rows for each query.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wardflow.llm import arrays
-from wardflow.llm.frames import parts_for, stored, task_count
-from wardflow.llm.vectors import IS_FINITE, vectors_of
+from wardflow.llm.frames import (
+    ARROW_BATCH_SETTING,
+    ARROW_BATCH_SIZE,
+    PARTITIONS_SETTING,
+    parts_for,
+    stored,
+)
 
 # Vectors with a larger squared length could have products that do not fit 64 bits.
 MAX_SQUARED_NORM = 2.0**62
@@ -29,6 +35,13 @@ MAX_SQUARED_NORM = 2.0**62
 _ROUNDING = 1e-9
 
 
+def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every embedding whose id is divisible by 50, the five with the highest inner product."""
+    spark.conf.set(ARROW_BATCH_SETTING, spark.conf.get(ARROW_BATCH_SETTING, ARROW_BATCH_SIZE))
+    embeddings = spark.read.parquet(f"{data_dir}/embeddings.parquet")
+    return top_inner_products(embeddings.where(F.col("vec_id") % 50 == 0), embeddings)
+
+
 def top_inner_products(
     queries: DataFrame,
     candidates: DataFrame,
@@ -65,21 +78,22 @@ def top_inner_products(
                 blocks = (_Block(tile.filter(mask), *chosen.shape) for mask in (asked, ~asked))
                 yield _search_block(*blocks, k)
 
-    asking = _pivot_table(queries, chosen).selectExpr(
+    asking = _pivot_table(queries, chosen).select(
         "*",
-        "true AS is_query",
-        f"pmod(xxhash64(vec_id), {query_blocks}) AS query_block",
-        f"explode(sequence(0L, {candidate_blocks - 1})) AS candidate_block",
+        F.lit(True).alias("is_query"),
+        F.pmod(F.xxhash64("vec_id"), F.lit(query_blocks)).alias("query_block"),
+        F.explode(F.sequence(F.lit(0), F.lit(candidate_blocks - 1))).alias("candidate_block"),
     )
-    offered = _pivot_table(candidates, chosen).selectExpr(
+    offered = _pivot_table(candidates, chosen).select(
         "*",
-        "false AS is_query",
-        f"explode(sequence(0L, {query_blocks - 1})) AS query_block",
-        f"pmod(xxhash64(vec_id), {candidate_blocks}) AS candidate_block",
+        F.lit(False).alias("is_query"),
+        F.explode(F.sequence(F.lit(0), F.lit(query_blocks - 1))).alias("query_block"),
+        F.pmod(F.xxhash64("vec_id"), F.lit(candidate_blocks)).alias("candidate_block"),
     )
     number = F.col("query_block") * candidate_blocks + F.col("candidate_block")
     tiles = asking.unionByName(offered).withColumn("tile", number)
-    tasks = min(task_count(tiles), query_blocks * candidate_blocks)
+    partitions = int(tiles.sparkSession.conf.get(PARTITIONS_SETTING))
+    tasks = min(partitions, query_blocks * candidate_blocks)
     found = (
         tiles.repartitionById(tasks, (F.col("tile") % tasks).cast("int"))
         .sortWithinPartitions("tile", "vec_id")
@@ -90,10 +104,16 @@ def top_inner_products(
 
 
 def _quantized(vectors: DataFrame, scale: int) -> DataFrame:
-    squared_norm = f"aggregate(embedding, 0D, (sum, x) -> sum + pow({scale} * double(x), 2))"
-    usable = vectors_of(vectors).where(f"{IS_FINITE} AND {squared_norm} <= {MAX_SQUARED_NORM}D")
-    point = f"transform(embedding, x -> floor({scale} * double(x))) AS point"
-    return stored(usable.selectExpr("vec_id", point))
+    scaled = F.transform("embedding", lambda x: scale * x.cast("double"))
+    squared_norm = F.aggregate(scaled, F.lit(0.0), lambda total, x: total + x * x)
+    finite = F.forall("embedding", lambda x: F.abs(x) < math.inf)
+    return stored(
+        vectors.where(finite & (squared_norm <= MAX_SQUARED_NORM))
+        .select(
+            F.col("vec_id").cast("long"), F.transform(scaled, lambda x: F.floor(x)).alias("point")
+        )
+        .where(F.col("vec_id").isNotNull())
+    )
 
 
 def _farthest_first(points: np.ndarray, count: int) -> np.ndarray:
@@ -173,3 +193,24 @@ def best_first(
         leading = np.lexsort((best, -scores))[:k]
         best, scores, done, step = best[leading], scores[leading], done + len(batch), 2 * step
     return best, scores, done
+
+
+# What `nearest_embeddings` returns, stated by brute force for DuckDB.
+NEAREST_EMBEDDINGS_SQL = """
+WITH points AS (
+    SELECT vec_id, [floor(256 * x::DOUBLE) FOR x IN embedding] AS point
+    FROM embeddings
+    WHERE len([x FOR x IN embedding IF isfinite(x)]) = len(embedding)
+), scored AS (
+    SELECT q.vec_id AS query_id, c.vec_id, list_dot_product(q.point, c.point)::BIGINT AS score
+    FROM points AS q JOIN points AS c ON q.vec_id != c.vec_id
+    WHERE q.vec_id % 50 = 0
+)
+SELECT
+    query_id,
+    row_number() OVER (PARTITION BY query_id ORDER BY score DESC, vec_id)::INTEGER AS rank,
+    vec_id,
+    score
+FROM scored
+QUALIFY rank <= 5
+"""

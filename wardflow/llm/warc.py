@@ -1,7 +1,8 @@
-"""Reading Zstandard-compressed WARC archives (``.warc.zst``).
+"""Reading and writing Zstandard-compressed WARC archives (``.warc.zst``).
 
 An archive may begin with a skippable frame that holds its compression dictionary, plain or itself
-compressed. Each record is one Zstandard frame. Other skippable frames are ignored.
+compressed. Each record is one Zstandard frame. Other skippable frames are ignored. The writer
+stores each distinct payload once, and its other pages as revisit records.
 """
 
 from __future__ import annotations
@@ -11,8 +12,11 @@ import hashlib
 import io
 import re
 import struct
+import uuid
 from collections.abc import Iterator
+from datetime import UTC, datetime
 from typing import BinaryIO
+from urllib.parse import quote
 
 import pyarrow as pa
 import pyarrow.fs
@@ -22,6 +26,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from wardflow.llm import arrays
+from wardflow.llm.frames import ARROW_BATCH_SETTING, ARROW_BATCH_SIZE, split_by_ids, stored
+from wardflow.operators.joins import join_lookup
+from wardflow.session import work_folder
+from wardflow.sources.files import Location
+
 SUFFIX = ".warc.zst"
 
 # Frame magic numbers of the Zstandard format, and the one that WARC reserves for a dictionary.
@@ -43,11 +53,51 @@ _BATCH_BYTES = 4 << 20
 _MAX_DICTIONARY_BYTES = 1 << 24
 _BLANK_LINE = b"\r\n\r\n"
 
+# The profile that ISO 28500 names for a revisit whose payload equals an earlier record's.
+REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
+PAGE_ID_HEADER = "WARC-Page-ID"
+
+DICTIONARY_BYTES = 1 << 16
+# The dictionary is trained on this many pages, and on this many bytes of each.
+SAMPLE_PAGES = 512
+SAMPLE_BYTES = 1 << 13
+
+_EMPTY_FRAME = SKIPPABLE_MAGICS[0] + bytes(4)
+
 
 class DamagedRecord(ValueError):
     """A frame or record that breaks its format."""
 
 
+def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Archive a folder's pages, read them back and resolve each revisit to its response."""
+    spark.conf.set(ARROW_BATCH_SETTING, spark.conf.get(ARROW_BATCH_SETTING, ARROW_BATCH_SIZE))
+    folder = work_folder(spark, "archives")
+    write_archives(spark.read.parquet(f"{data_dir}/pages.parquet"), folder)
+    page_id = F.col("headers")[PAGE_ID_HEADER.lower()].cast("long")
+    damage = F.raise_error(F.concat_ws(": ", "path", "error"))
+    records = stored(
+        read_archives(spark, folder).select(
+            F.when(F.col("error").isNull(), page_id).otherwise(damage).alias("page_id"),
+            F.octet_length("payload").cast("long").alias("payload_bytes"),
+            "payload_digest",
+            "record_type",
+            F.coalesce("refers_to", "record_id").alias("content"),
+        )
+    )
+    responses = records.where(F.col("record_type") == "response").select(
+        "content", F.col("page_id").alias("response_page"), "payload_bytes", "payload_digest"
+    )
+    pages = records.drop("payload_bytes", "payload_digest")
+    return join_lookup(pages, responses.distinct(), ["content"]).select(
+        "page_id",
+        "payload_bytes",
+        "payload_digest",
+        "record_type",
+        F.when(F.col("record_type") == "revisit", F.col("response_page")).alias("refers_to"),
+    )
+
+
 def read_archives(
     spark: SparkSession, location: str, whole_file_bytes: int = 64 << 20
 ) -> DataFrame:
@@ -222,3 +272,111 @@ def payload_digest(payload: bytes) -> str:
 
 def _base32(digest: bytes) -> str:
     return base64.b32encode(digest).decode().rstrip("=")
+
+
+def write_archives(
+    pages: DataFrame,
+    location: str,
+    min_revisit_bytes: int = 0,
+    archive_bytes: int = 16 << 20,
+    fetched_at: datetime | None = None,
+) -> None:
+    """Write one record for each row of ``page_id``, ``url`` and ``html`` to a new folder.
+
+    The payload is the whole html in UTF-8; null is empty. Among equal payloads of at least
+    ``min_revisit_bytes`` the page with the largest id is the response and the others revisit it.
+    A repeated row is written twice. A page without an id is always a response, one without a url
+    gets ``about:blank``, and other columns are ignored. An empty table gives no records.
+
+    Files are about ``archive_bytes`` long. They go through Spark's text writer, whose commit
+    protocol discards the output of lost tasks; its line separator is an empty skippable frame.
+    """
+    spark = pages.sparkSession
+    pages = pages.select(
+        F.col("page_id").cast("long"),
+        F.col("url").cast("string"),
+        F.coalesce(F.col("html").cast("string"), F.lit("")).cast("binary").alias("payload"),
+    )
+    date = (fetched_at or datetime.now(UTC)).astimezone(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
+    dictionary = _train_dictionary(pages, date)
+
+    def archive(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        compressor = zstandard.ZstdCompressor(
+            dict_data=zstandard.ZstdCompressionDict(dictionary), write_checksum=True
+        )
+        head = DICTIONARY_MAGIC + struct.pack("<I", len(dictionary)) + dictionary
+        frames = bytearray()
+        for batch in arrays.slices(batches, "payload"):
+            for page in batch.to_pylist():
+                frames += compressor.compress(_record(date, **page))
+                if len(frames) >= archive_bytes:
+                    yield pa.record_batch({"value": [head + frames]})
+                    frames.clear()
+        if frames:
+            yield pa.record_batch({"value": [head + frames]})
+
+    files = _with_originals(pages, min_revisit_bytes).mapInArrow(archive, "value binary")
+    writer = files.select(F.col("value").cast("string")).write.option("maxRecordsPerFile", 1)
+    writer.text(location, compression="none", lineSep=_EMPTY_FRAME.decode())
+    for name in Location(spark, location).names():
+        if name.endswith(".txt"):
+            Location(spark, f"{location}/{name}").rename(name.removesuffix(".txt") + SUFFIX)
+
+
+def _with_originals(pages: DataFrame, min_bytes: int) -> DataFrame:
+    """Add ``original``: the largest id of a page with the same payload, if that is another page.
+
+    Only digests are grouped, and only the pages that are revisits are shuffled.
+    """
+    digested = pages.withColumn("digest", F.unhex(F.sha2("payload", 256)))
+    eligible = digested.where(F.octet_length("payload") >= min_bytes)
+    digests = stored(eligible.select("page_id", "digest"))
+    latest = digests.groupBy("digest").agg(F.max("page_id").alias("original"))
+    paired = join_lookup(digests, latest, ["digest"], "inner")
+    revisits = stored(paired.where(F.col("page_id") < F.col("original")).distinct())
+    repeated, others = split_by_ids(digested, revisits.select("page_id"))
+    repeated = repeated.join(revisits, ["page_id", "digest"], "left")
+    return repeated.unionByName(others, allowMissingColumns=True).drop("digest")
+
+
+def _train_dictionary(pages: DataFrame, date: str) -> bytes:
+    """A dictionary for records like these; too few pages to train on get a record's skeleton."""
+    share = min(1.0, SAMPLE_PAGES / max(pages.count(), 1))
+    beginnings = pages.withColumn("payload", F.substring("payload", 1, SAMPLE_BYTES))
+    sample = beginnings.sample(fraction=share, seed=0).orderBy("page_id").take(SAMPLE_PAGES)
+    records = [_record(date, page_id, url, bytes(payload)) for page_id, url, payload in sample]
+    try:
+        return zstandard.train_dictionary(DICTIONARY_BYTES, records, k=1024, d=8).as_bytes()
+    except zstandard.ZstdError:
+        return _record(date, 0, None, b"")
+
+
+def _record(
+    date: str, page_id: int | None, url: str | None, payload: bytes, original: int | None = None
+) -> bytes:
+    digest = payload_digest(payload)
+    http = {"Content-Type": "text/html; charset=utf-8", "Content-Length": len(payload)}
+    block = _head("HTTP/1.1 200 OK", http) + (payload if original is None else b"")
+    headers = {
+        "WARC-Type": "response" if original is None else "revisit",
+        "WARC-Record-ID": _record_id(url if page_id is None else page_id, digest),
+        "WARC-Date": date,
+        "WARC-Target-URI": quote(url or "about:blank", safe="%:/?#[]@!$&'()*+,;="),
+        PAGE_ID_HEADER: page_id,
+        "WARC-Payload-Digest": f"sha1:{digest}",
+        "Content-Type": "application/http; msgtype=response",
+        "Content-Length": len(block),
+    }
+    if original is not None:
+        headers |= {"WARC-Profile": REVISIT_PROFILE, "WARC-Refers-To": _record_id(original, digest)}
+    return _head("WARC/1.1", headers) + block + b"\r\n\r\n"
+
+
+def _head(first_line: str, headers: dict) -> bytes:
+    lines = "".join(f"{name}: {value}\r\n" for name, value in headers.items() if value is not None)
+    return f"{first_line}\r\n{lines}\r\n".encode()
+
+
+def _record_id(page: int | str | None, digest: str) -> str:
+    """Derived from the page, so that a revisit can name it and a retried task repeats it."""
+    return f"<{uuid.uuid5(uuid.NAMESPACE_URL, f'page:{page!r}:{digest}').urn}>"
