@@ -11,12 +11,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardflow.llm.frames import prefer_small_batches, split_by_ids, stored
+from wardflow.llm.frames import ARROW_BATCH_SETTING, ARROW_BATCH_SIZE, split_by_ids, stored
 from wardflow.llm.language_id import UNDETERMINED, identify_languages, train_language_model
 from wardflow.llm.minhash import near_duplicate_texts
 from wardflow.llm.packing import cut_pieces, pack_pieces
 from wardflow.llm.quality import judge_quality
-from wardflow.llm.queries import read_table, trusted_ids
 from wardflow.llm.substring_dedup import remove_repeated_passages
 from wardflow.session import scratch_space, work_folder
 from wardflow.sources.readers import spread
@@ -31,9 +30,10 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
     Rows without an id and null or blank texts go too. A null language gets the common band, and
     repeated rows stay or go together.
     """
-    prefer_small_batches(spark)
-    verdicts = judge_quality(docs, trusted_ids(spark, sf_dir))
-    return _without(docs, verdicts.where("NOT keep"))
+    spark.conf.set(ARROW_BATCH_SETTING, spark.conf.get(ARROW_BATCH_SETTING, ARROW_BATCH_SIZE))
+    labels = spark.read.parquet(f"{sf_dir}/labels.parquet")
+    trusted = labels.where((F.col("quality") == 1) & ~F.col("toxic").eqNullSafe(1))
+    return _without(docs, judge_quality(docs, trusted).where(~F.col("keep")))
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -42,7 +42,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     The model is learned from the rows that have a language. Null and empty texts and those
     without a letter go, as does everything if no row has a language. Repeated rows are kept.
     """
-    prefer_small_batches(spark)
+    spark.conf.set(ARROW_BATCH_SETTING, spark.conf.get(ARROW_BATCH_SETTING, ARROW_BATCH_SIZE))
     identified = identify_languages(_boxed(docs), train_language_model(docs))
     clear = (F.col("lang_pred") != UNDETERMINED) & (F.col("score") >= MIN_LANGUAGE_SCORE)
     return _unboxed(identified.where(clear), lang=F.col("lang_pred"))
@@ -53,12 +53,12 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
     Of rows that share an id one stays. Rows without an id go; null and blank texts all stay.
     """
-    prefer_small_batches(spark)
+    spark.conf.set(ARROW_BATCH_SETTING, spark.conf.get(ARROW_BATCH_SETTING, ARROW_BATCH_SIZE))
     by_id = near_duplicate_texts(docs).groupBy("doc_id")
     verdicts = by_id.agg(F.bool_or("kept").alias("kept"), F.count("*").alias("copies"))
-    special = stored(verdicts.where("NOT kept OR copies > 1"))
+    special = stored(verdicts.where(~F.col("kept") | (F.col("copies") > 1)))
     single = _without(docs, special)
-    repeated = special.where("kept").select("doc_id")
+    repeated = special.where(F.col("kept")).select("doc_id")
     if repeated.isEmpty():
         return single
     return single.unionByName(docs.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id"]))
@@ -70,9 +70,9 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     A document that loses all its words goes, as do repeated rows of that length. All others,
     null and empty texts and null ids included, stay, and are unchanged if nothing was cut.
     """
-    prefer_small_batches(spark)
+    spark.conf.set(ARROW_BATCH_SETTING, spark.conf.get(ARROW_BATCH_SETTING, ARROW_BATCH_SIZE))
     cleaned = remove_repeated_passages(_boxed(docs), REPEATED_WORDS, carry=["row"])
-    left = cleaned.where("n_removed = 0 OR n_removed < n_words")
+    left = cleaned.where((F.col("n_removed") == 0) | (F.col("n_removed") < F.col("n_words")))
     n_chars = F.when(F.col("n_removed") > 0, F.length("text")).otherwise(F.col("row.n_chars"))
     return _unboxed(left.withColumnRenamed("kept_text", "text"), n_chars=n_chars)
 
@@ -82,7 +82,7 @@ def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
     A null or empty text is one end token. Only ``doc_id`` and ``text`` are read.
     """
-    prefer_small_batches(spark)
+    spark.conf.set(ARROW_BATCH_SETTING, spark.conf.get(ARROW_BATCH_SETTING, ARROW_BATCH_SIZE))
     return pack_pieces(cut_pieces(docs))
 
 
@@ -100,7 +100,7 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
 
     A stage's working tables are removed as soon as its result is written.
     """
-    docs = spread(read_table(spark, sf_dir, "documents"))
+    docs = spread(spark.read.parquet(f"{sf_dir}/documents.parquet"))
     for name, stage in STAGES:
         result = work_folder(spark, name)
         with scratch_space(spark):
@@ -110,8 +110,8 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def _without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
     """The rows that have an id which is not among the ``dropped``."""
-    identified = docs.where("doc_id IS NOT NULL").select("doc_id", F.struct("*").alias("row"))
-    _, kept = split_by_ids(identified, stored(dropped.select("doc_id")))
+    rows = docs.where(F.col("doc_id").isNotNull()).select("doc_id", F.struct("*").alias("row"))
+    _, kept = split_by_ids(rows, stored(dropped.select("doc_id")))
     return kept.select("row.*")
 
 
