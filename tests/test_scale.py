@@ -8,6 +8,7 @@ from itertools import pairwise
 from statistics import median
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests import plain
 from tests.comparing import assert_rows, settings
@@ -17,7 +18,7 @@ from wardflow.operators import baselines, history, joins
 from wardflow.operators.documents import current_documents
 from wardflow.operators.linkage import link_records
 from wardflow.operators.sequences import MAX_ROWS_SETTING, SlicedWindows, Windows, by_key_size
-from wardflow.operators.trends import fast_breathing_episodes, points, rolling_vitals
+from wardflow.operators.trends import dated, fast_breathing_episodes, rolling_vitals
 from wardflow.plans import tables
 from wardflow.plans.catalog import named_queries
 from wardflow.schemas import STAY
@@ -169,7 +170,8 @@ def test_large_keys_get_the_same_results(spark, odd_dir, name):
 
 
 def test_sliced_lags_reach_both_ways(spark, data_dir):
-    series = points(tables.history(spark, data_dir), rr="max(RR)")
+    readings = dated(tables.history(spark, data_dir))
+    series = readings.groupBy(*STAY, "vitalTimestamp").agg(F.max("RR").alias("rr"))
     arguments = series, "vitalTimestamp", "rr", {"a": 3, "b": 1, "c": -2}
     with large_keys_from(spark, 0):
         sliced = SlicedWindows(STAY).with_lags(*arguments)

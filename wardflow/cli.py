@@ -10,6 +10,7 @@ from dataclasses import asdict
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from wardflow.jobs import cohorts, exports, features, vitals
 from wardflow.plans.catalog import named_queries
@@ -188,7 +189,7 @@ def enrol_cohort(spark: SparkSession, args: Namespace) -> Report:
 def import_flag_edits(spark: SparkSession, args: Namespace) -> Report:
     """Bring experiment flags edited in CSV copies back into the history."""
     edited = vitals.import_flag_edits(read_csv_collection(spark, args.edits), _store(spark, args))
-    return {"rows_changed": edited.where("changed").count()}
+    return {"rows_changed": edited.where(F.col("changed")).count()}
 
 
 @command("history", "initial")

@@ -1,6 +1 @@
-"""Expressions over the values of one row.
-
-Most helpers take and return Spark SQL text, for use with ``selectExpr`` or ``expr``: nested
-lambdas read best in SQL, and a whole expression reaches the JVM in one call. Values from users
-or data enter that text only through :mod:`wardflow.functions.sql`.
-"""
+"""Column expressions over the values of one row: rules, times, numbers and JSON."""

@@ -12,7 +12,7 @@ from pyspark.sql.types import ArrayType, DataType, MapType, StructType, VariantT
 
 from wardflow.functions import variants
 from wardflow.functions.notes import NOTE_HEADINGS, heading_values
-from wardflow.functions.sql import any_of, identifier, let, literal
+from wardflow.functions.values import any_of, identifier, let
 from wardflow.functions.whole import value_at
 from wardflow.schemas import (
     KEPT_FIELDS,
@@ -52,84 +52,96 @@ class KeywordRule:
         """The distinct keywords in lower case."""
         return list(dict.fromkeys(keyword.lower() for keyword in self.keywords if keyword))
 
-    def texts(self, schema: StructType) -> dict[str, str]:
+    def texts(self, schema: StructType) -> dict[str, Column]:
         """For each target that the schema has, its list of texts."""
         found = {target: target_texts(schema, target) for target in self.targets if target}
-        return {target: texts for target, texts in found.items() if texts}
+        return {target: texts for target, texts in found.items() if texts is not None}
 
-    def search_text(self, schema: StructType) -> str:
+    def search_text(self, schema: StructType) -> Column:
         """All the targets' texts as one lower-cased text, so that each keyword takes a single scan.
 
         The separator occurs in no keyword, so no match can span two texts.
         """
         used = set("".join(self.terms))
         separator = next(code for code in count(1) if chr(code) not in used)
-        parts = [f"char({separator})", *self.texts(schema).values()]
-        return f"lower(concat_ws({', '.join(parts)}))"
+        return F.lower(F.concat_ws(chr(separator), *self.texts(schema).values()))
 
-    def found_in(self, lowered: str) -> str:
+    def found_in(self, lowered: Column) -> Column:
         """Whether lower-cased text contains one of the keywords."""
-        return any_of(f"contains({lowered}, {literal(term)})" for term in self.terms)
+        return any_of(lowered.contains(term) for term in self.terms)
 
     def column(self, schema: StructType) -> Column:
         """The rule as a never-null boolean column of a table with this schema."""
-        return F.expr(let("searched", self.search_text(schema), self.found_in("searched")))
+        return let(self.search_text(schema), self.found_in)
 
 
-def target_texts(schema: StructType, target: str) -> str | None:
+def target_texts(schema: StructType, target: str) -> Column | None:
     """The ``array<string>`` that a target stands for, or None if the schema lacks it."""
     if target == "*":
-        return _joined([_nested_texts(identifier(f.name), f.dataType) for f in schema])
+        return _joined([_nested_texts(F.col(identifier(f.name)), f.dataType) for f in schema])
     typed = _typed_texts(schema, target)
     lists = {field.name for field in schema if field.dataType == TEXTS}
-    is_typed_in_full = typed and target in {*lists, *ORDER_TEXTS, *NOTE_HEADINGS}
+    is_typed_in_full = typed is not None and target in {*lists, *ORDER_TEXTS, *NOTE_HEADINGS}
     if is_typed_in_full or WHOLE_DOCUMENT not in schema.names:
         return typed
     if target.partition(".")[0].partition("[")[0] not in KEPT_FIELDS:
         return typed
-    return f"IF({WHOLE_DOCUMENT} IS NULL, {typed or 'NULL'}, {_whole_texts(target)})"
+    return F.when(F.col(WHOLE_DOCUMENT).isNull(), typed).otherwise(_whole_texts(target))
 
 
-def _whole_texts(target: str) -> str:
-    texts = let("field", value_at(WHOLE_DOCUMENT, target), variants.texts("field"))
+def _whole_texts(target: str) -> Column:
+    texts = let(value_at(WHOLE_DOCUMENT, target), variants.texts)
     name, _, key = target.removesuffix("]").rpartition("[")
     if not (target.endswith("]") and name):
         return texts
     items = variants.as_list(value_at(WHOLE_DOCUMENT, name))
-    return f"coalesce({_plucked_texts(items, ArrayType(VariantType()), key)}, {texts})"
+    return F.coalesce(_plucked_texts(items, ArrayType(VariantType()), key), texts)
 
 
-def _nested_texts(value: str, data_type: DataType) -> str | None:
+def _nested_texts(value: Column, data_type: DataType) -> Column | None:
     """Every text within a typed value, or None if its type holds none."""
+    if not _holds_text(data_type):
+        return None
     if isinstance(data_type, StructType):
-        fields = ((f"{value}.{identifier(field.name)}", field.dataType) for field in data_type)
-        return _joined([_nested_texts(*field) for field in fields])
+        return _joined([_nested_texts(value[field.name], field.dataType) for field in data_type])
     if isinstance(data_type, MapType):
-        return _nested_texts(f"map_values({value})", ArrayType(data_type.valueType))
+        return _nested_texts(F.map_values(value), ArrayType(data_type.valueType))
     if isinstance(data_type, ArrayType) and data_type != TEXTS:
-        inner = _nested_texts("item", data_type.elementType)
-        return inner and f"flatten(array_compact(transform({value}, item -> {inner})))"
-    return _texts(value, data_type) if data_type in (TEXT, TEXTS) else None
+        per_item = F.transform(value, lambda item: _nested_texts(item, data_type.elementType))
+        return F.flatten(F.array_compact(per_item))
+    return _texts(value, data_type)
+
+
+def _holds_text(data_type: DataType) -> bool:
+    if isinstance(data_type, StructType):
+        return any(_holds_text(field.dataType) for field in data_type)
+    if isinstance(data_type, MapType):
+        return _holds_text(data_type.valueType)
+    if isinstance(data_type, ArrayType):
+        return _holds_text(data_type.elementType)
+    return data_type == TEXT
 
 
-def _joined(lists: Sequence[str | None]) -> str | None:
-    present = ", ".join(filter(None, lists))
-    return f"flatten(array_compact(array({present})))" if present else None
+def _joined(lists: Sequence[Column | None]) -> Column | None:
+    present = [texts for texts in lists if texts is not None]
+    return F.flatten(F.array_compact(F.array(*present))) if present else None
 
 
-def _typed_texts(schema: StructType, target: str) -> str | None:
+def _typed_texts(schema: StructType, target: str) -> Column | None:
     fields = {".".join(path): (identifier(*path), kind) for path, kind in leaves(schema)}
     if target in fields:
-        return _texts(*fields[target])
+        quoted, data_type = fields[target]
+        return _texts(F.col(quoted), data_type)
     if target in NOTE_HEADINGS:
         return heading_values(schema, NOTE_HEADINGS[target])
     name, _, key = target.removesuffix("]").rpartition("[")
     if target.endswith("]") and name in fields:
-        return _plucked_texts(*fields[name], key)
+        quoted, data_type = fields[name]
+        return _plucked_texts(F.col(quoted), data_type, key)
     return None
 
 
-def _texts(value: str, data_type: DataType) -> str | None:
+def _texts(value: Column, data_type: DataType) -> Column | None:
     """The texts of a scalar or list. Items that are no text are searched as JSON text."""
     if data_type == TEXTS:
         return value
@@ -138,22 +150,28 @@ def _texts(value: str, data_type: DataType) -> str | None:
     if isinstance(data_type, (MapType, StructType)):
         return None
     if not isinstance(data_type, ArrayType):
-        return f"array(string({value}))"
+        return F.array(value.cast("string"))
     nested = isinstance(data_type.elementType, (ArrayType, MapType, StructType))
-    return f"transform({value}, item -> {'to_json' if nested else 'string'}(item))"
+    return F.transform(value, lambda item: F.to_json(item) if nested else item.cast("string"))
 
 
-def _plucked_texts(records: str, data_type: DataType, key: str) -> str | None:
+def _plucked_texts(records: Column, data_type: DataType, key: str) -> Column | None:
     """The texts under ``key`` in each record of a list, with list values spliced in."""
     item_type = data_type.elementType if isinstance(data_type, ArrayType) else None
+    if isinstance(item_type, VariantType):
+        per_record = F.transform(
+            records, lambda entry: variants.one_or_many(variants.member(entry, key), "string")
+        )
+        return F.flatten(F.array_compact(per_record))
     if isinstance(item_type, StructType) and key in item_type.names:
-        if ArrayType(item_type[key].dataType) == TEXTS:
-            return f"{records}.{identifier(key)}"
-        per_record = _texts(f"entry.{identifier(key)}", item_type[key].dataType)
+        value_type = item_type[key].dataType
+        if value_type == TEXT:
+            return records[key]
     elif isinstance(item_type, MapType):
-        per_record = _texts(f"entry[{literal(key)}]", item_type.valueType)
-    elif isinstance(item_type, VariantType):
-        per_record = variants.one_or_many(variants.member("entry", key), "string")
+        value_type = item_type.valueType
     else:
         return None
-    return per_record and f"flatten(array_compact(transform({records}, entry -> {per_record})))"
+    if isinstance(value_type, (MapType, StructType)):
+        return None
+    per_record = F.transform(records, lambda entry: _texts(entry[key], value_type))
+    return F.flatten(F.array_compact(per_record))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import operator
 from abc import ABC, abstractmethod
 from collections.abc import Sequence
 from dataclasses import dataclass, field
@@ -11,37 +12,34 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from wardflow.functions.sql import any_of, let, literal
-from wardflow.functions.values import decimal_number, iso_time
+from wardflow.functions.values import any_of, decimal_number, iso_time, let
 
 # The time that stands in for a null or empty report time.
-_UNDATED = "TIMESTAMP_LTZ '1900-01-01T00:00:00Z'"
+_UNDATED = "1900-01-01T00:00:00Z"
 
 
-def report_times(reports: str) -> str:
+def report_times(reports: Column) -> Column:
     """The time by which each report of a list is ranked; null where it is unreadable."""
-    return f"""transform({reports}.reportedAt, written ->
-        IF(written IS NULL OR written = '', {_UNDATED}, {iso_time("written")}))"""
+    undated = F.lit(_UNDATED).cast("timestamp_ltz")
+    return F.transform(
+        reports["reportedAt"],
+        lambda text: F.when(text.isNull() | (text == ""), undated).otherwise(iso_time(text)),
+    )
 
 
-def latest_index(times: str) -> str:
+def latest_index(times: Column) -> Column:
     """The index of the latest of :func:`report_times`.
 
     Ties go to the earlier position. One unreadable time leaves the order unknown, and the first
     report is taken.
     """
-    latest = f"int(array_position({times}, array_max({times}))) - 1"
-    return f"IF(exists({times}, time -> time IS NULL), 0, {latest})"
+    latest = F.array_position(times, F.array_max(times)).cast("int") - 1
+    return F.when(F.exists(times, lambda time: time.isNull()), 0).otherwise(latest)
 
 
-def attribute(report: str, analyte: str) -> str:
-    """A report's entry for an exactly named analyte."""
-    return f"{report}.attributes[{literal(analyte)}]"
-
-
-def lab_number(report: str, analyte: str) -> str:
+def lab_number(report: Column, analyte: str) -> Column:
     """An analyte's value if it is decimal text. Units are ignored."""
-    return let("result", f"{attribute(report, analyte)}.value", decimal_number("result"))
+    return let(report["attributes"][analyte]["value"], decimal_number)
 
 
 class Limit(NamedTuple):
@@ -60,31 +58,31 @@ class ReportRule(ABC):
     ignore_case: bool = field(default=False, kw_only=True)
 
     @abstractmethod
-    def holds(self, report: str) -> str:
+    def holds(self, report: Column) -> Column:
         """The never-null outcome for one report; false for a null report."""
 
-    def applies_to(self, report: str) -> str:
+    def applies_to(self, report: Column) -> Column:
         """Whether a report has the rule's label."""
         if self.label is None:
-            return "false"
+            return F.lit(False)
         if self.ignore_case:
-            return f"lower({report}.label) = {literal(self.label.lower())}"
-        return f"{report}.label = {literal(self.label)}"
+            return F.lower(report["label"]) == self.label.lower()
+        return report["label"] == self.label
+
+    def latest_report(self) -> Column:
+        """The latest of the patient's reports with the rule's label, or null."""
 
-    def reports(self) -> str:
-        """The patient's reports with the rule's label, in list order."""
-        return f"filter(documents, candidate -> {self.applies_to('candidate')})"
+        def latest(reports: Column) -> Column:
+            index = let(report_times(reports), latest_index)
+            return F.get(reports, F.when(F.size(reports) > 1, index).otherwise(0))
 
-    def latest_report(self) -> str:
-        """The latest of :meth:`reports`, or null."""
-        index = let("times", report_times("reports"), latest_index("times"))
-        return let("reports", self.reports(), f"get(reports, IF(size(reports) > 1, {index}, 0))")
+        return let(F.filter("documents", self.applies_to), latest)
 
     def column(self, schema: StructType) -> Column:
         """The rule as a never-null boolean column of a table with this schema."""
         if "documents" not in schema.names:
             return F.lit(False)
-        return F.expr(let("report", self.latest_report(), self.holds("report")))
+        return let(self.latest_report(), self.holds)
 
 
 @dataclass(frozen=True)
@@ -93,14 +91,14 @@ class LabRule(ReportRule):
 
     limits: Sequence[Limit]
 
-    def holds(self, report: str) -> str:
+    def holds(self, report: Column) -> Column:
         breaches = (
-            f"{lab_number(report, limit.analyte)} {beyond} double('{float(bound)}')"
+            beyond(lab_number(report, limit.analyte), float(bound))
             for limit in self.limits
-            for beyond, bound in (("<", limit.low), (">", limit.high))
+            for beyond, bound in ((operator.lt, limit.low), (operator.gt, limit.high))
             if limit.analyte is not None and bound is not None
         )
-        return f"coalesce({any_of(breaches)}, false)"
+        return F.coalesce(any_of(breaches), F.lit(False))
 
 
 @dataclass(frozen=True)
@@ -109,5 +107,5 @@ class PresenceRule(ReportRule):
 
     analyte: str
 
-    def holds(self, report: str) -> str:
-        return f"({attribute(report, self.analyte)} IS NOT NULL)"
+    def holds(self, report: Column) -> Column:
+        return report["attributes"][self.analyte].isNotNull()

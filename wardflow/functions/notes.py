@@ -2,27 +2,32 @@
 
 from __future__ import annotations
 
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from wardflow.functions.sql import identifier, literal, text_array
+from wardflow.functions.values import identifier
 from wardflow.schemas import leaves
 
 # The note columns of the base table, with the heading that each collects.
 NOTE_HEADINGS = {"notesDiagnoses": "Diagnosis", "notesSummary": "Summary"}
 
-_NO_VALUES = text_array([])
 
-
-def heading_values(schema: StructType, heading: str) -> str:
+def heading_values(schema: StructType, heading: str) -> Column:
     """The non-null values under a heading in ``notes.finalNotes``, in order, repeats kept.
 
     The heading must match exactly, and only the first content item of a note counts. The list
     is empty, never null, without values or without a notes column.
     """
     path = next((path for path, _ in leaves(schema) if ".".join(path) == "notes.finalNotes"), None)
+    no_values = F.array().cast("array<string>")
     if path is None:
-        return _NO_VALUES
-    per_note = f"""transform({identifier(*path)}, note -> filter(
-        get(note.content, 0).components,
-        component -> component.displayName = {literal(heading)} AND component.value IS NOT NULL))"""
-    return f"coalesce(flatten(array_compact({per_note})).value, {_NO_VALUES})"
+        return no_values
+
+    def is_wanted(component: Column) -> Column:
+        return (component["displayName"] == heading) & component["value"].isNotNull()
+
+    per_note = F.transform(
+        identifier(*path), lambda note: F.filter(F.get(note["content"], 0)["components"], is_wanted)
+    )
+    return F.coalesce(F.flatten(F.array_compact(per_note))["value"], no_values)

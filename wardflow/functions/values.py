@@ -1,13 +1,16 @@
-"""Strict readers for times and numbers, and time arithmetic in UTC.
+"""Strict readers for times and numbers, time arithmetic in UTC, and means to combine them.
 
 Nothing here raises on bad input or depends on the session's time zone.
 """
 
 from __future__ import annotations
 
+import math
+from collections.abc import Callable, Iterable
 from datetime import timedelta
 
-from wardflow.functions.sql import let, literal
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
 HOUR = timedelta(hours=1)
 DAY = timedelta(days=1)
@@ -18,39 +21,62 @@ _ZONE = r"(?:Z|[+-]\d\d(?::?\d\d)?)"
 _DECIMAL = r" *+[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)? *+"
 
 
-def matches(text: str, pattern: str) -> str:
+def identifier(*path: str) -> str:
+    """The quoted name of a column or nested field, whatever characters its parts hold."""
+    return ".".join("`" + part.replace("`", "``") + "`" for part in path)
+
+
+def any_of(conditions: Iterable[Column]) -> Column:
+    """True if any condition is. The tree is balanced, so long lists do not nest deeply."""
+    conditions = list(conditions)
+    if len(conditions) < 2:
+        return conditions[0] if conditions else F.lit(False)
+    half = len(conditions) // 2
+    return any_of(conditions[:half]) | any_of(conditions[half:])
+
+
+def let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """Evaluate ``value`` once, however often ``body`` uses it.
+
+    Spark does not share repeated subexpressions inside lambdas and filters. A fold over nothing
+    hands its starting value to its last lambda, which is the cheapest way to name a value.
+    """
+    return F.aggregate(F.array(), value, lambda held, _: held, body)
+
+
+def matches(text: Column, pattern: str) -> Column:
     """Whether the whole text matches a Java regular expression."""
-    whole = literal(rf"^(?:{pattern})\z")
-    return f"({text} RLIKE {whole})"
+    return text.rlike(rf"^(?:{pattern})\z")
 
 
-def decimal_number(text: str) -> str:
+def decimal_number(text: Column) -> Column:
     """The finite number in decimal text (outer spaces allowed); null for ``NaN`` or ``7,31``."""
-    number = f"try_cast({text} AS double)"
-    return f"IF({matches(text, _DECIMAL)} AND abs({number}) < double('inf'), {number}, NULL)"
+    number = text.try_cast("double")
+    return F.when(matches(text, _DECIMAL) & (F.abs(number) < math.inf), number)
 
 
-def iso_date(text: str) -> str:
+def iso_date(text: Column) -> Column:
     """The date written exactly ``YYYY-MM-DD``, else null."""
-    return f"IF({matches(text, _DATE)}, try_cast({text} AS date), NULL)"
+    return F.when(matches(text, _DATE), text.try_cast("date"))
 
 
-def iso_time(text: str) -> str:
+def iso_time(text: Column) -> Column:
     """The instant of an ISO date or time, in UTC unless it names a zone; else null."""
-    return f"""try_cast(CASE
-        WHEN {matches(text, _DATE + _CLOCK + _ZONE)} THEN {text}
-        WHEN {matches(text, _DATE + _CLOCK)} THEN concat({text}, 'Z')
-        WHEN {matches(text, _DATE)} THEN concat({text}, 'T00:00:00Z')
-    END AS timestamp_ltz)"""
+    return (
+        F.when(matches(text, _DATE + _CLOCK + _ZONE), text)
+        .when(matches(text, _DATE + _CLOCK), F.concat(text, F.lit("Z")))
+        .when(matches(text, _DATE), F.concat(text, F.lit("T00:00:00Z")))
+        .try_cast("timestamp_ltz")
+    )
 
 
-def iso_text(time: str) -> str:
+def iso_text(time: Column) -> Column:
     """An instant as UTC text without a zone, with six decimals only if they are not all zero."""
-    clock = f"TIMESTAMP_NTZ '1970-01-01' + unix_micros({time}) * INTERVAL '0.000001' SECOND"
+    microsecond = F.make_dt_interval(secs=F.lit(0.000001))
+    clock = F.lit("1970-01-01").cast("timestamp_ntz") + microsecond * F.unix_micros(time)
     return let(
-        "stamp",
-        f"replace(string({clock}), ' ', 'T')",
-        "IF(contains(stamp, '.'), rpad(stamp, 26, '0'), stamp)",
+        F.replace(clock.cast("string"), F.lit(" "), F.lit("T")),
+        lambda stamp: F.when(stamp.contains("."), F.rpad(stamp, 26, "0")).otherwise(stamp),
     )
 
 
@@ -59,31 +85,27 @@ def micros(span: timedelta) -> int:
     return span // timedelta(microseconds=1)
 
 
-def period_offset(time: str, span: timedelta) -> str:
+def period_offset(time: Column | str, span: timedelta) -> Column:
     """Microseconds from the start of the period that holds the instant."""
-    return f"pmod(unix_micros({time}), {micros(span)}L)"
+    return F.pmod(F.unix_micros(time), F.lit(micros(span)))
 
 
-def period_number(time: str, span: timedelta) -> str:
+def period_number(time: Column | str, span: timedelta) -> Column:
     """The number of the period that holds the instant, counted from 1970-01-01 UTC."""
-    return f"((unix_micros({time}) - {period_offset(time, span)}) div {micros(span)}L)"
+    start = F.unix_micros(time) - period_offset(time, span)
+    return F.call_function("div", start, F.lit(micros(span)))
 
 
-def period_start(number: str, span: timedelta) -> str:
+def period_start(number: Column, span: timedelta) -> Column:
     """The instant at which a numbered period begins."""
-    return f"timestamp_micros(({number}) * {micros(span)}L)"
+    return F.timestamp_micros(number * micros(span))
 
 
-def utc_day(time: str) -> str:
+def utc_day(time: Column | str) -> Column:
     """The UTC date of an instant."""
-    return f"date_from_unix_date(int({period_number(time, DAY)}))"
-
-
-def micros_between(start: str, end: str) -> str:
-    """Elapsed microseconds; negative if ``end`` comes first."""
-    return f"(unix_micros({end}) - unix_micros({start}))"
+    return F.date_from_unix_date(period_number(time, DAY).cast("int"))
 
 
-def hours_between(start: str, end: str) -> str:
+def hours_between(start: Column | str, end: Column | str) -> Column:
     """Elapsed fractional hours; negative if ``end`` comes first."""
-    return f"({micros_between(start, end)} / {micros(HOUR)}D)"
+    return (F.unix_micros(end) - F.unix_micros(start)) / micros(HOUR)

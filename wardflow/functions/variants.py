@@ -6,14 +6,16 @@ A value of the wrong shape reads as null. Exports wrap ids as ``{"$oid": text}``
 
 from __future__ import annotations
 
-from wardflow.functions.sql import let, literal, literals
-from wardflow.functions.values import iso_text, iso_time, matches
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from wardflow.functions.values import iso_text, iso_time, let, matches
 
 # The JSON values that count as "no", as Spark prints them.
 _FALSY = ("null", "false", "0", "0.0", "-0.0", '""', "[]", "{}")
 
 # The epoch milliseconds of the years 1 to 9999.
-_MILLIS_RANGE = "-62135596800000 AND 253402300799999"
+_MILLIS_RANGE = (-62_135_596_800_000, 253_402_300_799_999)
 
 _JSON_STRING = r'"(?:[^"\\]++|\\.)*+"'
 _NO_BRACKETS = rf'(?:{_JSON_STRING}|[^"\[\]{{}}]++)++'
@@ -29,7 +31,7 @@ _STRICT_SCALAR = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][+-]?\d++)?|true|false|nul
 _INNERMOST = r'\[(?:(?:0|"")(?:,(?:0|""))*+)?\]|\{(?:"":(?:0|"")(?:,"":(?:0|""))*+)?\}'
 
 
-def member(value: str, *path: str | int, as_type: str = "variant") -> str:
+def member(value: Column | str, *path: str | int, as_type: str = "variant") -> Column:
     """The value under a path of object keys and list indexes, read as ``as_type``.
 
     Within a list or struct type each item that does not fit becomes null on its own. Reading a
@@ -40,14 +42,13 @@ def member(value: str, *path: str | int, as_type: str = "variant") -> str:
         if isinstance(step, int):
             steps += f"[{step}]"
         elif '"' in step:
-            fields = f"try_variant_get({value}, {literal(steps)}, 'map<string,variant>')"
-            value, steps = f"{fields}[{literal(step)}]", "$"
+            value, steps = F.try_variant_get(value, steps, "map<string,variant>")[step], "$"
         else:
             steps += f'["{step}"]'
-    return f"try_variant_get({value}, {literal(steps)}, {literal(as_type)})"
+    return F.try_variant_get(value, steps, as_type)
 
 
-def as_text(value: str, *path: str | int) -> str:
+def as_text(value: Column | str, *path: str | int) -> Column:
     """Text as it is, null as null, and anything else as compact JSON text with sorted keys.
 
     Compact numbers have no trailing zeros: ``37.0`` is ``37`` and ``7.250`` is ``7.25``.
@@ -55,157 +56,173 @@ def as_text(value: str, *path: str | int) -> str:
     return member(value, *path, as_type="string")
 
 
-def as_list(value: str, *path: str | int) -> str:
+def as_list(value: Column | str, *path: str | int) -> Column:
     """The items of a list."""
     return member(value, *path, as_type="array<variant>")
 
 
-def as_object(value: str, *path: str | int) -> str:
+def as_object(value: Column | str, *path: str | int) -> Column:
     """The fields of an object, as a map."""
     return member(value, *path, as_type="map<string,variant>")
 
 
-def is_object(value: str, *path: str | int) -> str:
+def is_object(value: Column | str, *path: str | int) -> Column:
     """Whether a value is an object, without reading its content."""
-    return f"({member(value, *path, as_type='struct<>')} IS NOT NULL)"
+    return member(value, *path, as_type="struct<>").isNotNull()
 
 
-def object_keys(value: str, *path: str | int) -> str:
+def object_keys(value: Column | str, *path: str | int) -> Column:
     """The keys of an object, without reading their values."""
-    return f"map_keys({member(value, *path, as_type='map<string, struct<> >')})"
+    return F.map_keys(member(value, *path, as_type="map<string, struct<> >"))
 
 
-def list_length(value: str, *path: str | int) -> str:
+def list_length(value: Column | str, *path: str | int) -> Column:
     """The length of a list, without reading its items."""
-    return f"array_size({member(value, *path, as_type='array<struct<> >')})"
+    return F.array_size(member(value, *path, as_type="array<struct<> >"))
 
 
-def one_or_many(value: str, item_type: str) -> str:
+def one_or_many(value: Column, item_type: str) -> Column:
     """A list as it is, or a single item as a list of one."""
-    single = let("item", member(value, as_type=item_type), "IF(item IS NULL, NULL, array(item))")
-    return f"coalesce({member(value, as_type=f'array<{item_type}>')}, {single})"
+    item = member(value, as_type=item_type)
+    single = let(item, lambda found: F.when(found.isNotNull(), F.array(found)))
+    return F.coalesce(member(value, as_type=f"array<{item_type}>"), single)
 
 
-def texts(value: str) -> str:
+def texts(value: Column) -> Column:
     """The searchable texts of a scalar or a list. An object has none."""
-    return f"IF({is_object(value)}, NULL, {one_or_many(value, 'string')})"
+    return F.when(~is_object(value), one_or_many(value, "string"))
 
 
-def only_text(value: str) -> str:
+def only_text(value: Column) -> Column:
     """A JSON string."""
-    return f"IF(schema_of_variant({value}) = 'STRING', {as_text(value)}, NULL)"
+    return F.when(F.schema_of_variant(value) == "STRING", as_text(value))
 
 
-def only_boolean(value: str) -> str:
+def only_boolean(value: Column) -> Column:
     """A JSON boolean; ``1`` and ``"true"`` are none."""
-    return f"CASE to_json({value}) WHEN 'true' THEN true WHEN 'false' THEN false END"
+    printed = F.to_json(value)
+    return F.when(printed == "true", True).when(printed == "false", False)
 
 
-def whole_number(value: str) -> str:
+def whole_number(value: Column) -> Column:
     """A JSON number without a fraction that fits an ``int``."""
-    is_whole = matches(f"to_json({value})", r"-?\d+(?:\.0)?")
-    return f"IF({is_whole}, {member(value, as_type='int')}, NULL)"
+    return F.when(matches(F.to_json(value), r"-?\d+(?:\.0)?"), member(value, as_type="int"))
 
 
-def truthy(value: str) -> str:
+def truthy(value: Column) -> Column:
     """False for a missing value, null, false, zero and empty text, lists or objects."""
-    return f"coalesce(to_json({value}) NOT IN ({literals(_FALSY)}), false)"
+    return F.coalesce(~F.to_json(value).isin(*_FALSY), F.lit(False))
 
 
-def key_text(value: str, source: str, *keys: str) -> str:
+def key_text(value: Column, source: Column, *keys: str) -> Column:
     """An identifier: text as it is, or a number as written under ``keys`` in the ``source`` text.
 
     Parsing loses the spelling of numbers such as ``1.50``, ``1e2`` and ``-0``, so for those
     alone the source is read again with its numbers in quotes.
     """
-    quoted = f"""try_parse_json(regexp_replace({source}, {literal(_STRING_OR_NUMBER)}, '"$1$2"'))"""
-    return let(
-        "shape",
-        f"schema_of_variant({value})",
-        f"""CASE
-            WHEN shape = 'STRING' OR (shape = 'BIGINT' AND {as_text(value)} != '0')
-                THEN {as_text(value)}
-            WHEN shape IN ('BIGINT', 'DOUBLE') OR startswith(shape, 'DECIMAL')
-                THEN {as_text(quoted, *keys)}
-        END""",
-    )
+    quoted = F.try_parse_json(F.regexp_replace(source, _STRING_OR_NUMBER, '"$1$2"'))
+    parsed = as_text(value)
+
+    def spelling(shape: Column) -> Column:
+        is_intact = (shape == "STRING") | ((shape == "BIGINT") & (parsed != "0"))
+        is_number = (shape == "BIGINT") | (shape == "DOUBLE") | shape.startswith("DECIMAL")
+        return F.when(is_intact, parsed).when(is_number, as_text(quoted, *keys))
+
+    return let(F.schema_of_variant(value), spelling)
 
 
-def unwrapped(value: str, wrapper: str) -> str:
+def unwrapped(value: Column, wrapper: str) -> Column:
     """The content of an object whose only key is ``wrapper``; any other value unchanged."""
-    is_wrapped = f"{object_keys(value)} = array({literal(wrapper)})"
-    return f"IF({is_wrapped}, {member(value, wrapper)}, {value})"
+    is_wrapped = object_keys(value) == F.lit([wrapper])
+    return F.when(is_wrapped, member(value, wrapper)).otherwise(value)
 
 
-def object_id(value: str) -> str:
+def object_id(value: Column) -> Column:
     """An id given as text or wrapped."""
-    return let("id", let("given", value, unwrapped("given", "$oid")), only_text("id"))
+    return let(let(value, lambda given: unwrapped(given, "$oid")), only_text)
 
 
-def instant(value: str) -> str:
+def instant(value: Column) -> Column:
     """A date given as ISO text or wrapped."""
-    millis = f"try_cast({as_text(value, '$date', '$numberLong')} AS bigint)"
-    from_millis = let("ms", millis, f"IF(ms BETWEEN {_MILLIS_RANGE}, timestamp_millis(ms), NULL)")
-    written = f"coalesce({as_text(value, '$date')}, {as_text(value)})"
-    return f"""CASE
-        WHEN array_size({object_keys(value)}) > 1 THEN NULL
-        WHEN array_size({object_keys(value, "$date")}) = 1 THEN {from_millis}
-        ELSE {let("written", written, iso_time("written"))}
-    END"""
+    from_millis = let(
+        as_text(value, "$date", "$numberLong").try_cast("long"),
+        lambda millis: F.when(millis.between(*_MILLIS_RANGE), F.timestamp_millis(millis)),
+    )
+    written = F.coalesce(as_text(value, "$date"), as_text(value))
+    return (
+        F.when(F.array_size(object_keys(value)) > 1, None)
+        .when(F.array_size(object_keys(value, "$date")) == 1, from_millis)
+        .otherwise(let(written, iso_time))
+    )
 
 
-def nesting_depth(source: str) -> str:
+def nesting_depth(source: Column) -> Column:
     """How deeply the lists and objects of a JSON text are nested."""
-    brackets = f"split(regexp_replace({source}, {literal(_NO_BRACKETS)}, ''), '')"
-    return f"""aggregate(
-        {brackets},
-        struct(0 AS now, 0 AS most),
-        (depth, bracket) -> struct(
-            depth.now + IF(bracket IN ('[', '{{'), 1, -1) AS now,
-            greatest(depth.most, depth.now) AS most),
-        depth -> depth.most)"""
+    brackets = F.split(F.regexp_replace(source, _NO_BRACKETS, ""), "")
+
+    def step(depth: Column, bracket: Column) -> Column:
+        now = depth["now"] + F.when(bracket.isin("[", "{"), 1).otherwise(-1)
+        return F.struct(now.alias("now"), F.greatest(depth["most"], depth["now"]).alias("most"))
 
+    outside = F.struct(F.lit(0).alias("now"), F.lit(0).alias("most"))
+    return F.aggregate(brackets, outside, step, lambda depth: depth["most"])
 
-def is_well_formed(source: str) -> str:
+
+def is_well_formed(source: Column) -> Column:
     """Whether text is exactly one JSON value, of any size and depth. This is slower than parsing.
 
     Scalars are reduced to ``0`` or ``""``, and then the innermost lists and objects in turn.
     """
     reduced = source
     for pattern, stand_in in ((_STRICT_STRING, '""'), (_STRICT_SCALAR, "0"), (r"[ \t\r\n]++", "")):
-        reduced = f"regexp_replace({reduced}, {literal(pattern)}, {literal(stand_in)})"
-    balanced = r"regexp_count(outline, r'[\[{]') = regexp_count(outline, r'[\]}]')"
-    collapsed = f"""aggregate(
-        sequence(0, {nesting_depth("outline")}),
-        outline,
-        (rest, level) -> regexp_replace(rest, {literal(_INNERMOST)}, '0'))"""
-    return let("outline", reduced, f"""{balanced} AND {collapsed} IN ('0', '""')""")
+        reduced = F.regexp_replace(reduced, pattern, stand_in)
+
+    def is_one_value(outline: Column) -> Column:
+        opening = F.regexp_count(outline, F.lit(r"[\[{]"))
+        closing = F.regexp_count(outline, F.lit(r"[\]}]"))
+        collapsed = F.aggregate(
+            F.sequence(F.lit(0), nesting_depth(outline)),
+            outline,
+            lambda rest, _: F.regexp_replace(rest, _INNERMOST, "0"),
+        )
+        return (opening == closing) & collapsed.isin("0", '""')
 
+    return let(reduced, is_one_value)
 
-def compact_json(value: str, source: str) -> str:
+
+def compact_json(value: Column, source: Column) -> Column:
     """A value as compact JSON text.
 
     A number too large for a double would come out as the text "Infinity". A value that seems to
     have one is taken from its ``source`` text instead, less the white space between tokens.
     """
-    squeezed = f"regexp_replace({source}, {literal(rf'({_JSON_STRING})|[ \t\r\n]++')}, '$1')"
-    return let("printed", value, f"""IF(contains(printed, 'Infinity"'), {squeezed}, printed)""")
+    squeezed = F.regexp_replace(source, rf"({_JSON_STRING})|[ \t\r\n]++", "$1")
+    return let(value, lambda text: F.when(text.contains('Infinity"'), squeezed).otherwise(text))
 
 
-def portable_json(compact: str) -> str:
+def portable_json(compact: Column) -> Column:
     """Compact JSON text with its wrapped ids and dates, at any depth, made plain text.
 
     Gives ``struct<text, ids, dates>``, with the number of replacements of each kind. Compact
     JSON holds no line breaks, so they serve to cut it into pieces, every second one a date. A
     wrapper that only comes about by a replacement within it is left as it is.
     """
-    cut = f"regexp_replace({compact}, {literal(_WRAPPED_DATE)}, '\\n$0\\n')"
-    without_ids = f"regexp_replace(cut, {literal(_WRAPPED_ID)}, '$1')"
-    date = iso_text(let("wrapper", "parse_json(piece)", instant("wrapper")))
-    pieces = f"""transform(split({without_ids}, '\\n'), (piece, place) -> named_struct(
-        'source', piece, 'date', IF(place % 2 = 1, concat('"', {date}, '"'), NULL)))"""
-    summary = f"""named_struct(
-        'text', array_join(transform(pieces, part -> coalesce(part.date, part.source)), ''),
-        'ids', regexp_count(cut, {literal(_WRAPPED_ID)}),
-        'dates', array_size(array_compact(pieces.date)))"""
-    return let("cut", cut, let("pieces", pieces, summary))
+    cut = F.regexp_replace(compact, _WRAPPED_DATE, "\n$0\n")
+
+    def read_piece(piece: Column, place: Column) -> Column:
+        date = F.concat(F.lit('"'), iso_text(let(F.parse_json(piece), instant)), F.lit('"'))
+        return F.struct(piece.alias("source"), F.when(place % 2 == 1, date).alias("date"))
+
+    def summary(text: Column, pieces: Column) -> Column:
+        plain = F.transform(pieces, lambda piece: F.coalesce(piece["date"], piece["source"]))
+        return F.struct(
+            F.array_join(plain, "").alias("text"),
+            F.regexp_count(text, F.lit(_WRAPPED_ID)).alias("ids"),
+            F.array_size(F.array_compact(pieces["date"])).alias("dates"),
+        )
+
+    def unwrap(text: Column) -> Column:
+        pieces = F.split(F.regexp_replace(text, _WRAPPED_ID, "$1"), "\n")
+        return let(F.transform(pieces, read_piece), lambda read: summary(text, read))
+
+    return let(cut, unwrap)

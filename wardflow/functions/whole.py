@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+from functools import cache
 from itertools import combinations
 
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from wardflow.functions.sql import identifier, let, literal, named_struct
+from wardflow.functions.values import identifier, let
 from wardflow.functions.variants import (
     as_list,
     as_object,
@@ -22,74 +25,88 @@ _TIME = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
 _NODES = "array<struct<path: string, kind: string, value: variant>>"
 
 
-def _kind(value: str) -> str:
+def _kind(value: Column) -> Column:
+    scalar = let(
+        F.schema_of_variant(value),
+        lambda shape: F.when(shape == "STRING", "text")
+        .when(shape == "BOOLEAN", "boolean")
+        .when(shape == "VOID", "null")
+        .otherwise("number"),
+    )
     return let(
-        "keys",
         object_keys(value),
-        f"""CASE
-            WHEN keys = array('$oid') THEN 'id'
-            WHEN keys = array('$date') THEN 'date'
-            WHEN keys IS NOT NULL THEN 'object'
-            WHEN {list_length(value)} IS NOT NULL THEN 'list'
-            ELSE coalesce(
-                map('STRING', 'text', 'BOOLEAN', 'boolean', 'VOID', 'null')[
-                    schema_of_variant({value})],
-                'number')
-        END""",
+        lambda keys: F.when(keys == F.lit(["$oid"]), "id")
+        .when(keys == F.lit(["$date"]), "date")
+        .when(keys.isNotNull(), "object")
+        .when(list_length(value).isNotNull(), "list")
+        .otherwise(scalar),
     )
 
 
-def _node(path: str, value: str) -> str:
-    return named_struct({"path": path, "kind": _kind(value), "value": value})
+def _node(path: Column, value: Column) -> Column:
+    return F.struct(path.alias("path"), _kind(value).alias("kind"), value.alias("value"))
 
 
-def all_nodes(fields: str, source: str, open_lists: bool) -> str:
+def all_nodes(fields: Column, source: Column, open_lists: bool) -> Column:
     """Every value below a map of top-level ``fields``, as (path, kind, value).
 
     A fold within the row opens one level per step, as many as the ``source`` text has.
     """
-    in_object = f"""transform(map_entries({as_object("node.value")}), field ->
-        {_node("concat(node.path, '.', field.key)", "field.value")})"""
-    in_list = f"""transform({as_list("node.value")}, item ->
-        {_node("concat(node.path, '[]')", "item")})"""
-    opened = "('object', 'list')" if open_lists else "('object')"
-    next_level = f"""flatten(transform(
-        filter(walk.level, node -> node.kind IN {opened}),
-        node -> IF(node.kind = 'object', {in_object}, {in_list})))"""
-    top_level = f"transform(map_entries({fields}), field -> {_node('field.key', 'field.value')})"
-    return f"""aggregate(
-        sequence(1, {nesting_depth(source)}),
-        named_struct('seen', cast(array() AS {_NODES}), 'level', {top_level}),
-        (walk, step) -> IF(
-            size(walk.level) = 0,
-            walk,
-            named_struct('seen', concat(walk.seen, walk.level), 'level', {next_level})),
-        walk -> walk.seen)"""
-
-
-def leaf_nodes(fields: str, source: str) -> str:
+    opened = ["object", "list"] if open_lists else ["object"]
+
+    def children(node: Column) -> Column:
+        path, value = node["path"], node["value"]
+        in_object = F.transform(
+            F.map_entries(as_object(value)),
+            lambda field: _node(F.concat(path, F.lit("."), field["key"]), field["value"]),
+        )
+        in_list = F.transform(as_list(value), lambda item: _node(F.concat(path, F.lit("[]")), item))
+        return F.when(node["kind"] == "object", in_object).otherwise(in_list)
+
+    def descend(walk: Column, _: Column) -> Column:
+        parents = F.filter(walk["level"], lambda node: node["kind"].isin(opened))
+        deeper = F.struct(
+            F.concat(walk["seen"], walk["level"]).alias("seen"),
+            F.flatten(F.transform(parents, children)).alias("level"),
+        )
+        return F.when(F.size(walk["level"]) == 0, walk).otherwise(deeper)
+
+    top_level = F.transform(F.map_entries(fields), lambda each: _node(each["key"], each["value"]))
+    start = F.struct(F.array().cast(_NODES).alias("seen"), top_level.alias("level"))
+    levels = F.sequence(F.lit(1), nesting_depth(source))
+    return F.aggregate(levels, start, descend, lambda walk: walk["seen"])
+
+
+def leaf_nodes(fields: Column, source: Column) -> Column:
     """The nodes that are no objects. Lists are not opened."""
-    return f"filter({all_nodes(fields, source, open_lists=False)}, leaf -> leaf.kind != 'object')"
+    nodes = all_nodes(fields, source, open_lists=False)
+    return F.filter(nodes, lambda node: node["kind"] != "object")
 
 
-def value_at(document: str, path: str) -> str:
+def value_at(document: str, path: str) -> Column:
     """The value under a dotted path. One of its keys may itself contain dots."""
     keys = path.split(".")
     joined = (
         [*keys[:first], ".".join(keys[first : last + 1]), *keys[last + 1 :]]
         for first, last in combinations(range(len(keys)), 2)
     )
-    return f"coalesce({', '.join(member(document, *steps) for steps in (keys, *joined))})"
+    return F.coalesce(*(member(document, *steps) for steps in (keys, *joined)))
 
 
-def cell_at(document: str, path: str) -> str:
+@cache
+def cell_at(document: str, path: str) -> Column:
     """A path's cell in a wide table: text as it is, lists whole as JSON, an object as null."""
-    cell = f"IF({_kind('cell')} = 'object', NULL, {as_text('cell')})"
-    return let("cell", value_at(document, path), cell)
+    wrappers = F.lit(["$oid"]), F.lit(["$date"])
+
+    def shown(cell: Column) -> Column:
+        is_record = ~object_keys(cell).isin(*wrappers)
+        return F.when(is_record, None).otherwise(as_text(cell))
+
+    return let(value_at(document, path), shown)
 
 
-def whole_or_typed(schema: StructType) -> str:
+def whole_or_typed(schema: StructType) -> Column:
     """A row's whole document. One that was never ingested is made from its typed columns."""
     kept = [identifier(name) for name in schema.names if name.partition(".")[0] in KEPT_FIELDS]
-    options = f"map('timeZone', 'UTC', 'timestampFormat', {literal(_TIME)})"
-    return f"coalesce({WHOLE_DOCUMENT}, parse_json(to_json(struct({', '.join(kept)}), {options})))"
+    printed = F.to_json(F.struct(*kept), {"timeZone": "UTC", "timestampFormat": _TIME})
+    return F.coalesce(WHOLE_DOCUMENT, F.parse_json(printed))

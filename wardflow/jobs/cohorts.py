@@ -5,9 +5,9 @@ from __future__ import annotations
 import logging
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from wardflow.functions.sql import columns, literal
 from wardflow.jobs.exports import ingest_export
 from wardflow.operators.cohorts import cohort_feature_table, cohort_patients, with_list_columns
 from wardflow.operators.distress import FLAG_COLUMNS, with_distress_flags
@@ -127,7 +127,7 @@ def write_features_per_list(patients: DataFrame, files: DataFrame, location: str
     occupants = materialize(with_distress_flags(cohort_patients(patients, records)))
     features = cohort_feature_table(occupants, records)
     if not occupants.isEmpty():
-        bucketed = features.selectExpr("*", f"{_bucket('file_path')} AS bucket")
+        bucketed = features.withColumn("bucket", _bucket(F.col("file_path")))
         by_file = bucketed.hint("rebalance", "bucket")
         by_file = by_file.sortWithinPartitions("bucket", "file_path", "record_no")
         StoredTable(spark, f"{location}/features", "csv").replace(by_file, ["bucket"])
@@ -138,12 +138,12 @@ def write_features_per_list(patients: DataFrame, files: DataFrame, location: str
 def read_list_features(spark: SparkSession, location: str, file_path: str) -> DataFrame:
     """One uploaded list's feature table. Only the folder that holds it is read."""
     features = StoredTable(spark, f"{location}/features").read()
-    wanted = literal(file_path)
-    return features.where(f"bucket = {_bucket(wanted)} AND file_path = {wanted}").drop("bucket")
+    in_bucket = features.where(F.col("bucket") == _bucket(F.lit(file_path)))
+    return in_bucket.where(F.col("file_path") == file_path).drop("bucket")
 
 
-def _bucket(file_path: str) -> str:
-    return f"pmod(xxhash64({file_path}), {LIST_BUCKETS})"
+def _bucket(file_path: Column) -> Column:
+    return F.pmod(F.xxhash64(file_path), F.lit(LIST_BUCKETS))
 
 
 def _report(files: DataFrame, records: DataFrame, occupants: DataFrame) -> DataFrame:
@@ -151,7 +151,7 @@ def _report(files: DataFrame, records: DataFrame, occupants: DataFrame) -> DataF
     counts = (
         join_lookup(records, found, LISTED_BED)
         .groupBy("file_path")
-        .agg(*columns(records_read="count(*)", records_matched="count(_id)"))
+        .agg(F.count("*").alias("records_read"), F.count("_id").alias("records_matched"))
     )
     checked = check_cohort_files(files).select("file_path", "missing_columns")
     return checked.join(counts, "file_path", "left").fillna(0)

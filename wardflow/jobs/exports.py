@@ -5,7 +5,8 @@ from __future__ import annotations
 import logging
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from wardflow.operators.distress import FLAG_COLUMNS, with_distress_flags
 from wardflow.operators.document_shapes import wide_base_table
@@ -17,13 +18,13 @@ from wardflow.operators.documents import (
 )
 from wardflow.operators.joins import rows_with_keys
 from wardflow.operators.patients import apply_changes, newer_documents
-from wardflow.session import counted, materialize, scratch_space
+from wardflow.session import materialize, scratch_space
 from wardflow.sources.stored import PART, StoredTable, export_csv, month_part, part_of
 
 logger = logging.getLogger(__name__)
 
 # Documents change while their patient is in care, so an export touches few months of admission.
-_ADMISSION_PART = f"{month_part('ICUAdmitDate')} AS {PART}"
+_PARTITION_TIME = "ICUAdmitDate"
 
 
 @dataclass(frozen=True)
@@ -56,7 +57,8 @@ def rejected_table(spark: SparkSession, location: str) -> StoredTable:
 def quarantine_lines(lines: DataFrame, location: str) -> LineCounts:
     """Store the lines that are no documents, with line number, reason and text, once each."""
     table = rejected_table(lines.sparkSession, location)
-    lines, seen = counted(lines, lines="true")
+    seen = Observation()
+    lines = lines.observe(seen, F.count("*").alias("lines"))
     if table.exists():
         with scratch_space(lines.sparkSession):
             rejected = materialize(rejected_lines(lines))
@@ -119,12 +121,13 @@ def _untouched_folders(table: StoredTable, changes: DataFrame) -> dict[str, int]
     if not table.exists():
         return {}
     replaced = rows_with_keys(table.read(), changes.select("_id"), ["_id"])
-    parts = replaced.selectExpr(_ADMISSION_PART).union(changes.selectExpr(_ADMISSION_PART))
+    part = month_part(_PARTITION_TIME).alias(PART)
+    parts = replaced.select(part).union(changes.select(part))
     touched = {"", *(row[PART] for row in parts.distinct().collect())}
     return {name: size for name, size in table.folders.items() if part_of(name) not in touched}
 
 
 def _store_documents(table: StoredTable, documents: DataFrame, kept: dict[str, int]) -> int:
-    folders = kept | table.stage_parts(documents.selectExpr("*", _ADMISSION_PART))
+    folders = kept | table.stage_parts(documents.withColumn(PART, month_part(_PARTITION_TIME)))
     table.publish(folders, documents)
     return sum(folders.values())

@@ -2,14 +2,16 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from wardflow.functions.sql import columns
 from wardflow.functions.values import DAY, hours_between, micros, period_offset
-from wardflow.models.linear import LinearModel, clamp
+from wardflow.models.linear import LinearModel, clamp, sorted_median
 from wardflow.operators.sequences import Windows, by_key_size
-from wardflow.operators.trends import TIME, dated, points
+from wardflow.operators.trends import TIME, dated
 from wardflow.schemas import STAY
 from wardflow.session import materialize
 
@@ -20,25 +22,24 @@ _MIN_POINTS = 4
 _MAX_DEVIATION = 8
 
 
-def _daily_wave(wave: str, time: str) -> str:
-    return f"{wave}(2 * pi() * {period_offset(time, DAY)} / {micros(DAY)}D)"
-
-
-def _inputs() -> dict[str, str]:
+def _forecast_inputs() -> dict[str, Column]:
     """Recent values relative to the level, and the time of day of the target and of each."""
-    deviations = {name: clamp(f"{name}.rr - level", _MAX_DEVIATION) for name in _LAGS}
-    freshness = f"exp(-{hours_between('back_1.time', TIME)} / 6)"
-    known = " + ".join(f"int({name} IS NOT NULL)" for name in _LAGS)
-    level = clamp("level - 18", 20)
-    inputs = {f"{name}_deviation": value for name, value in deviations.items()}
-    inputs["fresh_deviation"] = f"{deviations['back_1']} * {freshness}"
-    inputs["unusual_level"] = level
-    inputs["uncertain_level"] = f"{level} / ({known})"
-    for wave in ("sin", "cos"):
-        past = [f"coalesce({_daily_wave(wave, f'{name}.time')}, 0)" for name in _LAGS]
-        inputs[f"{wave}_target"] = _daily_wave(wave, TIME)
-        inputs[f"{wave}_previous"] = past[0]
-        inputs[f"{wave}_level"] = f"({' + '.join(past)}) / ({known})"
+    level, earlier = F.col("level"), [F.col(name) for name in _LAGS]
+
+    def time_of_day(time: Column) -> Column:
+        return 2 * math.pi * period_offset(time, DAY) / micros(DAY)
+
+    deviations = [clamp(point["rr"] - level, _MAX_DEVIATION) for point in earlier]
+    known = sum(point.isNotNull().cast("int") for point in earlier)
+    inputs = {f"{name}_deviation": value for name, value in zip(_LAGS, deviations)}
+    inputs["fresh_deviation"] = deviations[0] * F.exp(-hours_between("back_1.time", TIME) / 6)
+    inputs["unusual_level"] = clamp(level - 18, 20)
+    inputs["uncertain_level"] = inputs["unusual_level"] / known
+    for name, wave in (("sin", F.sin), ("cos", F.cos)):
+        past = [F.coalesce(wave(time_of_day(point["time"])), F.lit(0.0)) for point in earlier]
+        inputs[f"{name}_target"] = wave(time_of_day(F.col(TIME)))
+        inputs[f"{name}_previous"] = past[0]
+        inputs[f"{name}_level"] = sum(past) / known
     return inputs
 
 
@@ -51,31 +52,28 @@ def forecast_examples(history: DataFrame) -> DataFrame:
     """
 
     def compute(rows: DataFrame, windows: Windows) -> DataFrame:
-        series, lags = points(rows, rr="avg(RR)"), {**_LAGS, "next": -1}
-        return windows.with_lags(series, TIME, f"struct({TIME} AS time, rr)", lags)
+        points = rows.groupBy(*STAY, TIME).agg(F.avg("RR").alias("rr"))
+        point = F.struct(F.col(TIME).alias("time"), "rr")
+        return windows.with_lags(points, TIME, point, {**_LAGS, "next": -1})
 
-    lagged = by_key_size(dated(history).where("RR IS NOT NULL"), STAY, compute)
-    recent = f"sort_array(array_compact(array({', '.join(f'{name}.rr' for name in _LAGS)})))"
+    lagged = by_key_size(dated(history).where(F.col("RR").isNotNull()), STAY, compute)
+    recent = F.sort_array(F.array_compact(F.array(*(f"{name}.rr" for name in _LAGS))))
     levelled = (
-        lagged.where("back_1 IS NOT NULL")
-        .selectExpr("*", f"{recent} AS recent")
-        .selectExpr(
-            "*", "(recent[(size(recent) - 1) div 2] + recent[size(recent) div 2]) / 2 AS level"
-        )
+        lagged.where(F.col("back_1").isNotNull())
+        .withColumn("recent", recent)
+        .withColumn("level", sorted_median("recent"))
     )
     return levelled.select(
         *STAY,
         "level",
-        *columns(
-            target_time=TIME,
-            actual_rr="rr",
-            previous_rr="back_1.rr",
-            is_last="next IS NULL",
-            has_enough_points=f"back_{_MIN_POINTS - 1} IS NOT NULL",
-            label=clamp("rr - level", _MAX_DEVIATION),
-            weight=f"least({hours_between('back_1.time', TIME)}, 1D)",
-            **_inputs(),
-        ),
+        F.col(TIME).alias("target_time"),
+        F.col("rr").alias("actual_rr"),
+        F.col("back_1.rr").alias("previous_rr"),
+        F.col("next").isNull().alias("is_last"),
+        F.col(f"back_{_MIN_POINTS - 1}").isNotNull().alias("has_enough_points"),
+        clamp(F.col("rr") - F.col("level"), _MAX_DEVIATION).alias("label"),
+        F.least(hours_between("back_1.time", TIME), F.lit(1.0)).alias("weight"),
+        *(value.alias(name) for name, value in _forecast_inputs().items()),
     )
 
 
@@ -84,13 +82,14 @@ def fit_forecast(examples: DataFrame) -> LinearModel:
     if examples.isEmpty():
         return LinearModel()
     estimator = LinearRegression(solver="normal", regParam=0.01, weightCol="weight")
-    return LinearModel.fit(estimator, examples, list(_inputs()))
+    return LinearModel.fit(estimator, examples, list(_forecast_inputs()))
 
 
 def forecast_last_points(history: DataFrame) -> DataFrame:
     """Hold out each stay's last point, learn from all other points and predict the last."""
     examples = materialize(forecast_examples(history))
-    model = fit_forecast(examples.where("NOT is_last"))
-    return examples.where("is_last AND has_enough_points").selectExpr(
-        *STAY, "target_time", "actual_rr", "previous_rr", f"level + {model.score()} AS predicted_rr"
+    model = fit_forecast(examples.where(~F.col("is_last")))
+    predicted = F.col("level") + model.score()
+    return examples.where(F.col("is_last") & F.col("has_enough_points")).select(
+        *STAY, "target_time", "actual_rr", "previous_rr", predicted.alias("predicted_rr")
     )

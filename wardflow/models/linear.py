@@ -7,7 +7,7 @@ from dataclasses import dataclass, field
 
 from pyspark.ml import Estimator
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Partial sums reach the solver in varying order; rounding removes the last digits that it moves.
@@ -24,17 +24,24 @@ class LinearModel:
     @classmethod
     def fit(cls, estimator: Estimator, examples: DataFrame, inputs: Sequence[str]) -> LinearModel:
         """Fit an MLlib linear estimator to the non-null ``inputs`` and the column ``label``."""
-        features = array_to_vector(F.expr(f"array({', '.join(inputs)})"))
+        features = array_to_vector(F.array(*inputs))
         fitted = estimator.fit(examples.withColumn("features", features))
         weights = (round(float(weight), _DECIMALS) for weight in fitted.coefficients)
         return cls(round(fitted.intercept, _DECIMALS), dict(zip(inputs, weights)))
 
-    def score(self) -> str:
+    def score(self) -> Column:
         """The weighted sum, over a table that has the input columns."""
-        terms = [f"{weight}D * {name}" for name, weight in self.weights.items()]
-        return f"({' + '.join([f'{self.intercept}D', *terms])})"
+        terms = (weight * F.col(name) for name, weight in self.weights.items())
+        return sum(terms, F.lit(self.intercept))
 
 
-def clamp(value: str, limit: float) -> str:
+def clamp(value: Column, limit: float) -> Column:
     """A value held within ``limit`` of zero, so that a typing slip cannot dominate; 0 for null."""
-    return f"least(greatest(coalesce({value}, 0D), {-limit}D), {limit}D)"
+    return F.least(F.greatest(F.coalesce(value, F.lit(0.0)), F.lit(-limit)), F.lit(limit))
+
+
+def sorted_median(values: str) -> Column:
+    """The median of a column of sorted lists; null for an empty one."""
+    lower = F.get(values, ((F.size(values) - 1) / 2).cast("int"))
+    upper = F.get(values, (F.size(values) / 2).cast("int"))
+    return (lower + upper) / 2

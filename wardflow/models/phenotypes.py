@@ -4,15 +4,15 @@ from __future__ import annotations
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from wardflow.functions.sql import columns
 from wardflow.operators.baselines import rate_profiles
 from wardflow.session import materialize
 
 _TRAITS = ("median_hr", "median_rr", "fast_share")
 _STAYS_PER_TASK = 50_000
-_DECIMALS = 9
+_CENTRE_DECIMALS = 9
 
 # Centres that move by less than this many standard deviations have settled.
 _SETTLED = 0.01
@@ -25,37 +25,33 @@ def phenotypes(history: DataFrame, groups: int = 4, starts: int = 2, seed: int =
     """
     profiles = materialize(rate_profiles(history))
     moments = profiles.agg(
-        *columns(
-            stays="count(*)",
-            **{trait: f"array(avg({trait}), stddev_pop({trait}))" for trait in _TRAITS},
-        )
+        F.count("*").alias("stays"),
+        *(F.array(F.avg(trait), F.stddev_pop(trait)).alias(trait) for trait in _TRAITS),
     ).first()
     if not moments.stays:
-        return profiles.selectExpr("*", "0 AS phenotype")
+        return profiles.withColumn("phenotype", F.lit(0))
     point = [_standardized(trait, *moments[trait]) for trait in _TRAITS]
     tasks = 1 + moments.stays // _STAYS_PER_TASK
     centres = _best_centres(profiles, point, tasks, groups, range(seed, seed + starts))
-    distances = ", ".join(
-        " + ".join(f"pow({value} - {middle}D, 2)" for value, middle in zip(point, centre))
-        for centre in centres
-    )
-    return profiles.selectExpr("*", f"array({distances}) AS distances").selectExpr(
-        "* EXCEPT (distances)",
-        "int(array_position(distances, array_min(distances))) - 1 AS phenotype",
-    )
+    distances = [
+        sum((value - middle) ** 2 for value, middle in zip(point, centre)) for centre in centres
+    ]
+    nearest = F.array_position("distances", F.array_min("distances")).cast("int") - 1
+    measured = profiles.withColumn("distances", F.array(*distances))
+    return measured.withColumn("phenotype", nearest).drop("distances")
 
 
-def _standardized(trait: str, mean: float, deviation: float) -> str:
-    mean, deviation = round(mean, _DECIMALS), round(deviation, _DECIMALS)
-    return f"(({trait} - {mean}D) / {deviation}D)" if deviation else "0D"
+def _standardized(trait: str, mean: float, deviation: float) -> Column:
+    mean, deviation = round(mean, _CENTRE_DECIMALS), round(deviation, _CENTRE_DECIMALS)
+    return (F.col(trait) - mean) / deviation if deviation else F.lit(0.0)
 
 
 def _best_centres(
-    profiles: DataFrame, point: list[str], tasks: int, groups: int, seeds: range
+    profiles: DataFrame, point: list[Column], tasks: int, groups: int, seeds: range
 ) -> list[list[float]]:
     """Points are laid out by value, so the seeded start does not depend on how they were read."""
     points = (
-        profiles.groupBy(*columns(point=f"array({', '.join(point)})"))
+        profiles.groupBy(F.array(*point).alias("point"))
         .count()
         .repartition(tasks, "point")
         .sortWithinPartitions("point")
@@ -70,4 +66,4 @@ def _best_centres(
     finally:
         points.unpersist()
     best = min(models, key=lambda model: model.summary.trainingCost)
-    return sorted(centre.round(_DECIMALS).tolist() for centre in best.clusterCenters())
+    return sorted(centre.round(_CENTRE_DECIMALS).tolist() for centre in best.clusterCenters())

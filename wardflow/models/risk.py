@@ -5,48 +5,48 @@ from __future__ import annotations
 import math
 
 from pyspark.ml.regression import GeneralizedLinearRegression
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from wardflow.functions.sql import columns
-from wardflow.models.linear import LinearModel, clamp
-from wardflow.operators.distress import FLAG_COUNT, FLAGS, with_distress_flags
+from wardflow.models.linear import LinearModel, clamp, sorted_median
+from wardflow.operators.distress import FLAG_COLUMNS, FLAGS, with_distress_flags
 from wardflow.operators.trends import FAST_RR
 from wardflow.session import materialize
 
 # The ridge penalty, in cases: it steadies a small study and fades in a large one.
 _PENALTY = 10.0
 
-_FAST_RATES = f"filter(rr, rate -> rate > {FAST_RR})"
 
+def _risk_factors() -> dict[str, Column]:
+    """Numbers are centred on a usual adult value and scaled by a usual spread.
 
-def _median(sorted_values: str) -> str:
-    lower = f"get({sorted_values}, int((size({sorted_values}) - 1) / 2))"
-    upper = f"get({sorted_values}, int(size({sorted_values}) / 2))"
-    return f"({lower} + {upper}) / 2"
-
-
-# Numbers are centred on a usual adult value and scaled by a usual spread. A missing one counts
-# as usual, and its absence is an input of its own.
-_INPUTS = {
-    **{f"has_{flag}": f"double({column})" for flag, column in FLAGS.items()},
-    "age_years": clamp("(age.year - 60D) / 20", 4),
-    "age_unknown": "double(age.year IS NULL)",
-    "median_hr": clamp(f"({_median('hr')} - 85) / 15", 4),
-    "median_rr": clamp(f"({_median('rr')} - 18) / 5", 4),
-    "fast_share": clamp(f"try_divide(array_size({_FAST_RATES}), size(rr))", 1),
-    "rr_unknown": "double(coalesce(array_size(rr), 0) = 0)",
-}
+    A missing one counts as usual, and its absence is an input of its own.
+    """
+    fast_rates = F.filter("rr", lambda rate: rate > FAST_RR)
+    return {
+        **{f"has_{flag}": F.col(column).cast("double") for flag, column in FLAGS.items()},
+        "age_years": clamp((F.col("age.year") - 60.0) / 20, 4),
+        "age_unknown": F.col("age.year").isNull().cast("double"),
+        "median_hr": clamp((sorted_median("hr") - 85) / 15, 4),
+        "median_rr": clamp((sorted_median("rr") - 18) / 5, 4),
+        "fast_share": clamp(F.try_divide(F.array_size(fast_rates), F.size("rr")), 1),
+        "rr_unknown": (F.coalesce(F.array_size("rr"), F.lit(0)) == 0).cast("double"),
+    }
 
 
 def risk_inputs(patients: DataFrame) -> DataFrame:
     """Per patient, ``flag_count`` and the model's inputs: flags, age and verified vitals."""
-    verified = "filter(vitals, entry -> entry.isVerified)"
-    rates = with_distress_flags(patients).selectExpr(
-        "*",
-        f"sort_array(array_compact({verified}.daysHR)) AS hr",
-        f"sort_array(array_compact({verified}.daysRR)) AS rr",
+    verified = F.filter("vitals", lambda entry: entry["isVerified"])
+    return (
+        with_distress_flags(patients)
+        .withColumn("hr", F.sort_array(F.array_compact(verified["daysHR"])))
+        .withColumn("rr", F.sort_array(F.array_compact(verified["daysRR"])))
+        .select(
+            "_id",
+            sum(F.col(column).cast("int") for column in FLAG_COLUMNS).alias("flag_count"),
+            *(value.alias(name) for name, value in _risk_factors().items()),
+        )
     )
-    return rates.select("_id", *columns(flag_count=FLAG_COUNT, **_INPUTS))
 
 
 def fit_risk_model(cases: DataFrame) -> LinearModel:
@@ -54,23 +54,23 @@ def fit_risk_model(cases: DataFrame) -> LinearModel:
 
     Without cases of both kinds the model is the smoothed share of distress.
     """
-    examples = cases.where("distress IS NOT NULL").selectExpr("*", "double(distress) AS label")
-    verdicts = examples.selectExpr("count_if(distress)", "count_if(NOT distress)")
-    positives, negatives = verdicts.first()
+    distress = F.col("distress")
+    examples = cases.where(distress.isNotNull()).withColumn("label", distress.cast("double"))
+    positives, negatives = examples.agg(F.count_if(distress), F.count_if(~distress)).first()
     if not (positives and negatives):
         return LinearModel(math.log((positives + 1) / (negatives + 1)))
     penalty = _PENALTY / (positives + negatives)
     estimator = GeneralizedLinearRegression(family="binomial", regParam=penalty, tol=1e-4)
-    return LinearModel.fit(estimator, examples, list(_INPUTS))
+    return LinearModel.fit(estimator, examples, list(_risk_factors()))
 
 
 def with_risk(inputs: DataFrame, model: LinearModel) -> DataFrame:
     """Add ``risk``, the probability of distress."""
-    return inputs.selectExpr("*", f"1 / (1 + exp(-{model.score()})) AS risk")
+    return inputs.withColumn("risk", 1 / (1 + F.exp(-model.score())))
 
 
 def holdout_risks(patients: DataFrame, reviews: DataFrame) -> DataFrame:
     """Train on the cases that are not held out and score those that are."""
     cases = materialize(risk_inputs(patients).join(reviews, "_id"))
-    model = fit_risk_model(cases.where("NOT holdout"))
-    return with_risk(cases.where("holdout"), model).select("_id", "flag_count", "risk")
+    model = fit_risk_model(cases.where(~F.col("holdout")))
+    return with_risk(cases.where(F.col("holdout")), model).select("_id", "flag_count", "risk")

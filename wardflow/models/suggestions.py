@@ -2,15 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from wardflow.functions.keywords import KeywordRule
-from wardflow.functions.sql import columns, let, literal, named_struct
+from wardflow.functions.values import let
 from wardflow.operators.distress import KEYWORD_RULES
 from wardflow.operators.joins import join_lookup
 from wardflow.operators.keyword_audit import NEGATIONS
-from wardflow.operators.sequences import over
 from wardflow.session import materialize
 
 # The flags whose texts are clinicians' own words: diagnoses, complaints, history and notes.
@@ -27,13 +25,6 @@ _DENIED = f"(?<!{_LETTER})(?:{'|'.join(NEGATIONS)}) {_CLAUSE}"
 _FILLERS = "a|an|and|at|by|for|in|of|on|or|since|the|to|with|x"
 _HAS_LOOSE_END = f"^(?:{_FILLERS})(?: |$)| (?:{_FILLERS})$"
 
-_COUNTS = {
-    "cases": "count_if(NOT holdout)",
-    "distress_cases": "count_if(NOT holdout AND distress)",
-    "holdout_cases": "count_if(holdout)",
-    "holdout_distress_cases": "count_if(holdout AND distress)",
-}
-
 
 def suggest_keywords(
     patients: DataFrame,
@@ -52,77 +43,85 @@ def suggest_keywords(
     and show whether a phrase holds up. Of phrases with the same cases the longest is proposed. A
     document with several reviews gets their majority verdict, and is held out if any of them is.
     """
+    holdout, distress, score = F.col("holdout"), F.col("distress"), F.col("score")
+    counted = {
+        "cases": ~holdout,
+        "distress_cases": ~holdout & distress,
+        "holdout_cases": holdout,
+        "holdout_distress_cases": holdout & distress,
+    }
+    counts = [F.count_if(condition).alias(name) for name, condition in counted.items()]
     cases = materialize(_case_texts(patients, reviews))
-    overall = cases.where(f"flag = '{_FLAGS[0]}'").agg(*columns(**_COUNTS)).first()
-    uses = cases.selectExpr("* EXCEPT (clauses)", f"explode({_phrases('clauses')}) AS phrase")
+    overall = cases.where(F.col("flag") == _FLAGS[0]).agg(*counts).first()
+    uses = cases.withColumn("phrase", F.explode(_phrases("clauses"))).drop("clauses")
 
     def convincing(rows: DataFrame) -> DataFrame:
-        counts = rows.groupBy("flag", "phrase").agg(*columns(**_COUNTS))
-        scored = counts.withColumn("score", F.expr(_z_score(overall.cases, overall.distress_cases)))
-        return scored.where(f"cases >= {min_cases} AND score >= {min_score}")
+        return (
+            rows.groupBy("flag", "phrase")
+            .agg(*counts)
+            .withColumn("score", _z_score(overall.cases, overall.distress_cases))
+            .where((F.col("cases") >= min_cases) & (score >= min_score))
+        )
 
-    turn = "struct(-score, -length(phrase), flag, phrase) AS turn"
-    candidates = convincing(uses.where(f"NOT phrase RLIKE {literal(_HAS_LOOSE_END)}"))
-    candidates = candidates.selectExpr("flag", "phrase", turn)
+    turn = F.struct(-score, -F.length("phrase"), "flag", "phrase")
+    candidates = convincing(uses.where(~F.col("phrase").rlike(_HAS_LOOSE_END)))
+    candidates = candidates.select("flag", "phrase", turn.alias("turn"))
     claims = join_lookup(uses, candidates, ["flag", "phrase"], "inner")
-    claimed = claims.groupBy("_id", "holdout", "distress").agg(*columns(turn="min(turn)"))
-    rank = F.expr(f"row_number() {over(['flag'], 'score DESC, phrase')}")
+    claimed = claims.groupBy("_id", "holdout", "distress").agg(F.min("turn").alias("turn"))
+    rank = F.row_number().over(Window.partitionBy("flag").orderBy(score.desc(), "phrase"))
     ranked = convincing(claimed.select("*", "turn.flag", "turn.phrase")).withColumn("rank", rank)
-    return ranked.where(f"rank <= {per_flag}").selectExpr(
+    return ranked.where(F.col("rank") <= per_flag).select(
         "flag",
         "rank",
         "phrase",
         "score",
-        *_COUNTS,
-        "distress_cases / cases AS distress_share",
-        f"try_divide({overall.distress_cases}, {overall.cases}) AS base_share",
-        "try_divide(holdout_distress_cases, holdout_cases) AS holdout_distress_share",
+        *counted,
+        (F.col("distress_cases") / F.col("cases")).alias("distress_share"),
+        F.try_divide(F.lit(overall.distress_cases), F.lit(overall.cases)).alias("base_share"),
+        F.try_divide("holdout_distress_cases", "holdout_cases").alias("holdout_distress_share"),
     )
 
 
 def _case_texts(patients: DataFrame, reviews: DataFrame) -> DataFrame:
     """Per decided, unflagged case and flag, the ``clauses`` to mine."""
 
-    def mined(flag: str, rule: KeywordRule) -> str:
-        distinct = f"array_distinct(regexp_extract_all(searched, {literal(_CLAUSE)}, 0))"
-        remaining = f"regexp_replace(array_join({distinct}, '.'), {literal(_DENIED)}, '.')"
-        fields = {
-            "flag": literal(flag),
-            "clauses": f"regexp_extract_all({remaining}, {literal(_CLAUSE)}, 0)",
-        }
-        return let("searched", rule.search_text(patients.schema), named_struct(fields))
+    def mined(flag: str) -> Column:
+        searched = KEYWORD_RULES[flag].search_text(patients.schema)
+        distinct = F.array_distinct(F.regexp_extract_all(searched, F.lit(_CLAUSE), 0))
+        remaining = F.regexp_replace(F.array_join(distinct, "."), _DENIED, ".")
+        clauses = F.regexp_extract_all(remaining, F.lit(_CLAUSE), 0)
+        return F.struct(F.lit(flag).alias("flag"), clauses.alias("clauses"))
 
     for flag in _FLAGS:
         patients = patients.where(~KEYWORD_RULES[flag].column(patients.schema))
-    per_flag = ", ".join(mined(flag, KEYWORD_RULES[flag]) for flag in _FLAGS)
+    majority = F.nullif(F.avg(F.col("distress").cast("int")), F.lit(0.5)) > 0.5
     verdicts = reviews.groupBy("_id").agg(
-        *columns(distress="nullif(avg(int(distress)), 0.5) > 0.5", holdout="bool_or(holdout)")
+        majority.alias("distress"), F.bool_or("holdout").alias("holdout")
     )
-    texts = patients.selectExpr("_id", f"inline(array({per_flag}))")
-    return texts.join(verdicts.where("distress IS NOT NULL"), "_id")
+    texts = patients.select("_id", F.inline(F.array(*map(mined, _FLAGS))))
+    return texts.join(verdicts.where(F.col("distress").isNotNull()), "_id")
 
 
-def _phrases(clauses: str) -> str:
+def _phrases(clauses: str) -> Column:
     """The distinct runs of words in a list of clauses."""
-    from_word = f"""transform(
-        sequence(1, least({_MAX_WORDS}, size(words) - start)),
-        length -> array_join(slice(words, start + 1, length), ' '))"""
-    in_clause = let(
-        "words", "split(clause, ' ')", f"flatten(transform(words, (word, start) -> {from_word}))"
-    )
-    return f"array_distinct(flatten(transform({clauses}, clause -> {in_clause})))"
+    per_clause = F.transform(clauses, lambda clause: let(F.split(clause, " "), _word_runs))
+    return F.array_distinct(F.flatten(per_clause))
+
 
+def _word_runs(words: Column) -> Column:
+    def starting_at(_: Column, start: Column) -> Column:
+        sizes = F.sequence(F.lit(1), F.least(F.lit(_MAX_WORDS), F.size(words) - start))
+        return F.transform(sizes, lambda size: F.array_join(F.slice(words, start + 1, size), " "))
 
-def _z_score(all_cases: int, all_distress_cases: int) -> str:
+    return F.flatten(F.transform(words, starting_at))
+
+
+def _z_score(all_cases: int, all_distress_cases: int) -> Column:
     """Half a case is added to each cell of the two-by-two table, so empty cells stay finite."""
-    both, phrase_only, distress_only, neither = (
-        f"({cell} + 0.5D)"
-        for cell in (
-            "distress_cases",
-            "cases - distress_cases",
-            f"{all_distress_cases} - distress_cases",
-            f"{all_cases - all_distress_cases} - cases + distress_cases",
-        )
-    )
-    error = f"sqrt(1 / {both} + 1 / {phrase_only} + 1 / {distress_only} + 1 / {neither})"
-    return f"ln({both} * {neither} / ({phrase_only} * {distress_only})) / {error}"
+    cases, distress_cases = F.col("cases"), F.col("distress_cases")
+    both = distress_cases + 0.5
+    phrase_only = cases - distress_cases + 0.5
+    distress_only = all_distress_cases - distress_cases + 0.5
+    neither = all_cases - all_distress_cases - cases + distress_cases + 0.5
+    error = F.sqrt(1 / both + 1 / phrase_only + 1 / distress_only + 1 / neither)
+    return F.ln(both * neither / (phrase_only * distress_only)) / error

@@ -6,9 +6,13 @@ gets the same exact result from distributed counts of its values.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import math
+from collections.abc import Callable
 
-from wardflow.functions.sql import columns, let, named_struct
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from wardflow.functions.values import let
 from wardflow.operators.history import with_stay
 from wardflow.operators.joins import join_lookup
 from wardflow.operators.sequences import SlicedWindows, Windows, by_key_size
@@ -18,7 +22,9 @@ from wardflow.schemas import STAY
 from wardflow.session import materialize
 
 _SERIES = (*STAY, "measure")
-_REACH = "3 * {deviation} + 1e-6"
+# Values within this many standard deviations are kept, with a margin for rounding.
+_DEVIATIONS = 3
+_MARGIN = 1e-6
 
 
 def clipped_baselines(history: DataFrame) -> DataFrame:
@@ -41,16 +47,17 @@ def rate_profiles(history: DataFrame) -> DataFrame:
         return _profile_from_counts(_value_counts(rows)) if windows.sliced else _profile(rows)
 
     profiles = by_key_size(with_stay(history), STAY, compute)
-    return profiles.where("median_hr IS NOT NULL AND median_rr IS NOT NULL")
+    return profiles.where(F.col("median_hr").isNotNull() & F.col("median_rr").isNotNull())
 
 
 def _value_counts(rows: DataFrame) -> DataFrame:
     values = measures(rows, *STAY).groupBy(*_SERIES, "value")
-    return materialize(values.agg(*columns(copies="count(*)")))
+    return materialize(values.agg(F.count("*").alias("copies")))
 
 
-def _mean_of(term: str, values: str) -> str:
-    return f"(aggregate({values}, 0D, (total, value) -> total + {term}) / size({values}))"
+def _mean_of(values: Column, term: Callable[[Column], Column] = lambda value: value) -> Column:
+    total = F.aggregate(values, F.lit(0.0), lambda so_far, value: so_far + term(value))
+    return total / F.size(values)
 
 
 def _clip_in_row(rows: DataFrame) -> DataFrame:
@@ -58,84 +65,100 @@ def _clip_in_row(rows: DataFrame) -> DataFrame:
 
     Every pass but the last discards a value, so there are at most as many passes as values.
     """
-    accepted = "filter(all_values, value -> value >= state.low AND value <= state.high)"
-    deviation = f"sqrt({_mean_of('(value - mean) * (value - mean)', 'kept')})"
-    survivors = "filter(kept, value -> abs(value - mean) <= reach)"
-    survivors = let("reach", _REACH.format(deviation=deviation), survivors)
-    survivors = let("mean", _mean_of("value", "kept"), survivors)
-    narrowed = named_struct(
-        {"low": "array_min(rest)", "high": "array_max(rest)", "done": "size(rest) = size(kept)"}
+    all_values, clipped = F.col("all_values"), F.col("clipped")
+
+    def accepted(state: Column) -> Column:
+        return F.filter(all_values, lambda value: value.between(state["low"], state["high"]))
+
+    def survivors(kept: Column, mean: Column) -> Column:
+        deviation = F.sqrt(_mean_of(kept, lambda value: (value - mean) * (value - mean)))
+        return let(
+            _DEVIATIONS * deviation + _MARGIN,
+            lambda reach: F.filter(kept, lambda value: F.abs(value - mean) <= reach),
+        )
+
+    def narrowed(kept: Column) -> Column:
+        return let(
+            let(_mean_of(kept), lambda mean: survivors(kept, mean)),
+            lambda rest: F.struct(
+                F.array_min(rest).alias("low"),
+                F.array_max(rest).alias("high"),
+                (F.size(rest) == F.size(kept)).alias("done"),
+            ),
+        )
+
+    def one_pass(state: Column, _: Column) -> Column:
+        return F.when(state["done"], state).otherwise(let(accepted(state), narrowed))
+
+    everything = F.struct(
+        F.lit(-math.inf).alias("low"), F.lit(math.inf).alias("high"), F.lit(False).alias("done")
     )
-    clipped = f"""aggregate(
-        all_values,
-        struct(double('-inf') AS low, double('inf') AS high, false AS done),
-        (state, step) ->
-            IF(state.done, state, {let("kept", accepted, let("rest", survivors, narrowed))}),
-        state -> {accepted})"""
-    series = (
+    return (
         rows.groupBy(*STAY)
-        .agg(*columns(HR="collect_list(HR)", RR="collect_list(RR)"))
-        .selectExpr(*STAY, "stack(2, 'HR', HR, 'RR', RR) AS (measure, all_values)")
-        .where("size(all_values) > 0")
-    )
-    return series.selectExpr("*", f"{clipped} AS clipped").selectExpr(
-        *_SERIES,
-        "bigint(size(clipped)) AS kept",
-        "bigint(size(all_values) - size(clipped)) AS discarded",
-        f"{_mean_of('value', 'clipped')} AS baseline",
-        "array_min(clipped) AS low",
-        "array_max(clipped) AS high",
+        .agg(F.collect_list("HR").alias("HR"), F.collect_list("RR").alias("RR"))
+        .unpivot(list(STAY), ["HR", "RR"], "measure", "all_values")
+        .where(F.size(all_values) > 0)
+        .withColumn("clipped", F.aggregate(all_values, everything, one_pass, accepted))
+        .select(
+            *_SERIES,
+            F.size(clipped).cast("long").alias("kept"),
+            (F.size(all_values) - F.size(clipped)).cast("long").alias("discarded"),
+            _mean_of(clipped).alias("baseline"),
+            F.array_min(clipped).alias("low"),
+            F.array_max(clipped).alias("high"),
+        )
     )
 
 
 def _clip_in_passes(counts: DataFrame) -> DataFrame:
     """Narrow each series' range of accepted values until a pass discards nothing anywhere."""
+    value, copies = F.col("value"), F.col("copies")
+    baseline, low, high, reach = map(F.col, ("baseline", "low", "high", "reach"))
 
     def statistics(values: DataFrame) -> DataFrame:
         """The mean first and the deviations from it second, so that nothing large cancels."""
-        means = values.groupBy(*_SERIES).agg(*columns(mean="sum(copies * value) / sum(copies)"))
-        deviation = "sqrt(sum(copies * pow(value - mean, 2)) / sum(copies))"
-        summaries = columns(
-            total="coalesce(max(total), sum(copies))",
-            kept="sum(copies)",
-            baseline="max(mean)",
-            low="min(value)",
-            high="max(value)",
-            reach=_REACH.format(deviation=deviation),
-        )
+        means = values.groupBy(*_SERIES).agg((F.sum(copies * value) / F.sum(copies)).alias("mean"))
+        deviation = F.sqrt(F.sum(copies * (value - F.col("mean")) ** 2) / F.sum(copies))
         centred = join_lookup(values, means, _SERIES, "inner")
-        return materialize(centred.groupBy(*_SERIES).agg(*summaries))
+        summaries = centred.groupBy(*_SERIES).agg(
+            F.coalesce(F.max("total"), F.sum(copies)).alias("total"),
+            F.sum(copies).alias("kept"),
+            F.max("mean").alias("baseline"),
+            F.min(value).alias("low"),
+            F.max(value).alias("high"),
+            (_DEVIATIONS * deviation + _MARGIN).alias("reach"),
+        )
+        return materialize(summaries)
 
-    state = statistics(counts.selectExpr("*", "bigint(NULL) AS total"))
-    while not state.where("greatest(baseline - low, high - baseline) > reach").isEmpty():
-        accepted = "value BETWEEN low AND high AND abs(value - baseline) <= reach"
+    state = statistics(counts.withColumn("total", F.lit(None).cast("long")))
+    while not state.where(F.greatest(baseline - low, high - baseline) > reach).isEmpty():
+        accepted = value.between(low, high) & (F.abs(value - baseline) <= reach)
         state = statistics(join_lookup(counts, state, _SERIES, "inner").where(accepted))
-    return state.selectExpr(
-        *_SERIES, "kept", "total - kept AS discarded", "baseline", "low", "high"
-    )
+    discarded = F.col("total") - F.col("kept")
+    return state.select(*_SERIES, "kept", discarded.alias("discarded"), baseline, low, high)
 
 
 def _profile(rows: DataFrame) -> DataFrame:
-    fast_share = f"avg(int(RR > {FAST_RR}))"
     return rows.groupBy(*STAY).agg(
-        *columns(median_hr="median(HR)", median_rr="median(RR)", fast_share=fast_share)
+        F.median("HR").alias("median_hr"),
+        F.median("RR").alias("median_rr"),
+        F.avg((F.col("RR") > FAST_RR).cast("int")).alias("fast_share"),
     )
 
 
 def _profile_from_counts(counts: DataFrame) -> DataFrame:
-    def median(measure: str) -> str:
-        lower, upper = (
-            f"min(IF(measure = '{measure}' AND 2 * running {reaches} total, value, NULL))"
-            for reaches in (">=", ">")
-        )
-        return f"({lower} + {upper}) / 2"
+    value, twice_running, total = F.col("value"), 2 * F.col("running"), F.col("total")
 
-    breaths = "IF(measure = 'RR', copies, NULL)"
+    def median(measure: str) -> Column:
+        is_measure = F.col("measure") == measure
+        lower = F.min(F.when(is_measure & (twice_running >= total), value))
+        upper = F.min(F.when(is_measure & (twice_running > total), value))
+        return (lower + upper) / 2
+
+    breaths = F.when(F.col("measure") == "RR", F.col("copies"))
     ranked = SlicedWindows(_SERIES).with_running_total(counts, ["value"], weight="copies")
     return ranked.groupBy(*STAY).agg(
-        *columns(
-            median_hr=median("HR"),
-            median_rr=median("RR"),
-            fast_share=f"sum({breaths} * int(value > {FAST_RR})) / sum({breaths})",
-        )
+        median("HR").alias("median_hr"),
+        median("RR").alias("median_rr"),
+        (F.sum(breaths * (value > FAST_RR).cast("int")) / F.sum(breaths)).alias("fast_share"),
     )

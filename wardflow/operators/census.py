@@ -2,11 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
 
-from wardflow.functions.sql import columns
 from wardflow.functions.values import DAY, period_number
-from wardflow.operators.sequences import over
 from wardflow.operators.vitals import is_reading
 from wardflow.schemas import UNIT
 
@@ -19,48 +18,51 @@ def daily_census(patients: DataFrame) -> DataFrame:
     contributes only its arrival, its departure and its charted days, and presence is their
     running balance, so a long stay costs no more than a short one.
     """
-    now = patients.selectExpr("max(ICUAdmitDate)").scalar()
-    end = "coalesce(ICUDischargeDate, IF(isCurrentlyAdmitted, now, NULL))"
-    spans = patients.withColumn("now", now).where(f"{end} >= ICUAdmitDate").selectExpr(
+    now = patients.select(F.max("ICUAdmitDate")).scalar()
+    end = F.coalesce("ICUDischargeDate", F.when(F.col("isCurrentlyAdmitted"), F.col("now")))
+    spans = patients.withColumn("now", now).where(end >= F.col("ICUAdmitDate")).select(
         *UNIT,
         "vitals",
-        "ICUDischargeDate IS NOT NULL AS is_discharged",
-        f"{period_number('ICUAdmitDate', DAY)} AS first_day",
-        f"{period_number(end, DAY)} AS last_day",
+        F.col("ICUDischargeDate").isNotNull().alias("is_discharged"),
+        period_number("ICUAdmitDate", DAY).alias("first_day"),
+        period_number(end, DAY).alias("last_day"),
     )
-    charted_days = f"""filter(
-        array_distinct(transform(coalesce(vitals, array()), entry ->
-            IF({is_reading("entry")}, {period_number("entry.timestamp", DAY)}, NULL))),
-        day -> day BETWEEN first_day AND last_day)"""
-    events = spans.selectExpr(
-        *UNIT,
-        f"""inline(concat(
-            array(
-                struct(first_day AS day, 'admitted' AS event),
-                struct(last_day AS day, IF(is_discharged, 'discharged', 'still in') AS event)),
-            transform({charted_days}, day -> named_struct('day', day, 'event', 'charted'))))""",
+
+    def event(day: Column, kind: Column) -> Column:
+        return F.struct(day.alias("day"), kind.alias("event"))
+
+    first_day, last_day = F.col("first_day"), F.col("last_day")
+    reading_days = F.transform(
+        F.coalesce("vitals", F.array()),
+        lambda entry: F.when(is_reading(entry), period_number(entry["timestamp"], DAY)),
+    )
+    charted = F.filter(F.array_distinct(reading_days), lambda day: day.between(first_day, last_day))
+    ending = F.when(F.col("is_discharged"), "discharged").otherwise("still in")
+    events = F.concat(
+        F.array(event(first_day, F.lit("admitted")), event(last_day, ending)),
+        F.transform(charted, lambda day: event(day, F.lit("charted"))),
     )
-    days = events.groupBy(*UNIT, "day").agg(
-        *columns(
-            admissions="count_if(event = 'admitted')",
-            discharges="count_if(event = 'discharged')",
-            monitored="count_if(event = 'charted')",
-            endings="count_if(event IN ('discharged', 'still in'))",
-        )
+    days = spans.select(*UNIT, F.inline(events)).groupBy(*UNIT, "day").agg(
+        F.count_if(F.col("event") == "admitted").alias("admissions"),
+        F.count_if(F.col("event") == "discharged").alias("discharges"),
+        F.count_if(F.col("event") == "charted").alias("monitored"),
+        F.count_if(F.col("event").isin("discharged", "still in")).alias("endings"),
     )
-    window = over(UNIT, "day")
-    balances = days.selectExpr(
+
+    in_order = Window.partitionBy(*UNIT).orderBy("day")
+    balances = days.select(
         "*",
-        f"sum(admissions - endings) {window} AS overnight",
-        f"lead(day) {window} AS next_event",
+        F.sum(F.col("admissions") - F.col("endings")).over(in_order).alias("overnight"),
+        F.lead("day").over(in_order).alias("next_event"),
     )
-    covered = "sequence(day, IF(overnight > 0, next_event - 1, day))"
-    return balances.selectExpr("*", f"explode({covered}) AS shown").selectExpr(
+
+    def on_its_day(count: str) -> Column:
+        return F.when(F.col("shown") == F.col("day"), F.col(count)).otherwise(0)
+
+    until = F.when(F.col("overnight") > 0, F.col("next_event") - 1).otherwise(F.col("day"))
+    return balances.withColumn("shown", F.explode(F.sequence("day", until))).select(
         *UNIT,
-        "date_from_unix_date(int(shown)) AS day",
-        "overnight + IF(shown = day, endings, 0) AS present",
-        *(
-            f"IF(shown = day, {count}, 0) AS {count}"
-            for count in ("admissions", "discharges", "monitored")
-        ),
+        F.date_from_unix_date(F.col("shown").cast("int")).alias("day"),
+        (F.col("overnight") + on_its_day("endings")).alias("present"),
+        *(on_its_day(count).alias(count) for count in ("admissions", "discharges", "monitored")),
     )

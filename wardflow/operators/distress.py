@@ -3,13 +3,15 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from functools import lru_cache
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from wardflow.functions.keywords import KeywordRule
 from wardflow.functions.labs import LabRule, Limit, PresenceRule, ReportRule
-from wardflow.functions.sql import aliased, identifier
+from wardflow.functions.values import identifier
 from wardflow.functions.whole import cell_at, whole_or_typed
 from wardflow.schemas import AGE, ORDER_KINDS, ORDER_STATUSES, PATIENT, TEXT, WHOLE_DOCUMENT, leaves
 
@@ -24,7 +26,6 @@ FLAGS = {
     "ketosis": "isDiabeticKetosis",
 }
 FLAG_COLUMNS = tuple(FLAGS.values())
-FLAG_COUNT = " + ".join(f"int({column})" for column in FLAG_COLUMNS)
 
 # Communications are messages, not treatments, and are not searched.
 SEARCHED_ORDERS = {kind: field for kind, field in ORDER_KINDS.items() if kind != "communications"}
@@ -144,10 +145,17 @@ def with_distress_flags(patients: DataFrame) -> DataFrame:
     Ketosis needs both a high latest blood sugar and a ketone entry in the latest urine report,
     however far apart the two are.
     """
+    flags, has_ketones = _shipped_rules(patients.schema)
+    ketosis = F.col(FLAGS["rbs"]) & has_ketones
+    return patients.withColumns(flags).withColumn(FLAGS["ketosis"], ketosis)
+
+
+@lru_cache(maxsize=16)
+def _shipped_rules(schema: StructType) -> tuple[dict[str, Column], Column]:
+    """Six flags and the ketone test. They are kept, as a stream needs them in every micro-batch."""
     rules = {**KEYWORD_RULES, "abg": ABG, "rbs": RBS}
-    flagged = with_rules(patients, {FLAGS[flag]: rule for flag, rule in rules.items()})
-    ketosis = F.col(FLAGS["rbs"]) & KETONES.column(patients.schema)
-    return flagged.withColumn(FLAGS["ketosis"], ketosis)
+    flags = {FLAGS[flag]: rule.column(schema) for flag, rule in rules.items()}
+    return flags, KETONES.column(schema)
 
 
 def project_features(flagged: DataFrame, extra_columns: Sequence[str] = ()) -> DataFrame:
@@ -158,17 +166,20 @@ def project_features(flagged: DataFrame, extra_columns: Sequence[str] = ()) -> D
     """
     present = {".".join(path): identifier(*path) for path, _ in leaves(flagged.schema)}
     declared = {".".join(path): data_type for path, data_type in leaves(PATIENT)}
-    if WHOLE_DOCUMENT in flagged.columns:
-        flagged = flagged.withColumn(WHOLE_DOCUMENT, F.expr(whole_or_typed(flagged.schema)))
-        shown = (name for name in FEATURE_COLUMNS if name not in FLAG_COLUMNS)
-        present |= {name: cell_at(WHOLE_DOCUMENT, name) for name in shown}
-
-    def value(name: str) -> str:
+    is_ingested = WHOLE_DOCUMENT in flagged.columns
+    if is_ingested:
+        flagged = flagged.withColumn(WHOLE_DOCUMENT, whole_or_typed(flagged.schema))
+
+    def value(name: str) -> Column:
+        if is_ingested and name in FEATURE_COLUMNS and name not in FLAG_COLUMNS:
+            return cell_at(WHOLE_DOCUMENT, name)
+        if name in present:
+            return F.col(present[name])
         data_type = "boolean" if name in FLAG_COLUMNS else declared.get(name, TEXT).simpleString()
-        return present.get(name, f"cast(NULL AS {data_type})")
+        return F.lit(None).cast(data_type)
 
-    names = (*FEATURE_COLUMNS, *extra_columns)
-    return flagged.selectExpr(*aliased({name: value(name) for name in names}))
+    names = dict.fromkeys((*FEATURE_COLUMNS, *extra_columns))
+    return flagged.select([value(name).alias(name) for name in names])
 
 
 def distress_features(patients: DataFrame, extra_columns: Sequence[str] = ()) -> DataFrame:

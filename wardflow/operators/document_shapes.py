@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from wardflow.functions.notes import NOTE_HEADINGS
-from wardflow.functions.sql import columns, let, named_struct
+from wardflow.functions.values import let
 from wardflow.functions.variants import as_object, as_text, instant, list_length, member, only_text
 from wardflow.functions.whole import all_nodes, leaf_nodes
 from wardflow.operators.documents import DOCUMENT, whole_patients
@@ -16,19 +17,22 @@ from wardflow.schemas import WHOLE_DOCUMENT, patient_fields
 
 def document_leaves(documents: DataFrame) -> DataFrame:
     """One row per line and leaf, with its dotted path and typed value. Lists are not opened."""
-    typed = {
-        "path": "leaf.path",
-        "kind": "leaf.kind",
-        "text_value": f"""CASE
-            WHEN leaf.kind = 'id' THEN {only_text(member("leaf.value", "$oid"))}
-            WHEN leaf.kind IN ('text', 'boolean') THEN {as_text("leaf.value")}
-        END""",
-        "number_value": f"IF(leaf.kind = 'number', {member('leaf.value', as_type='double')}, NULL)",
-        "time_value": f"IF(leaf.kind = 'date', {instant('leaf.value')}, NULL)",
-        "items": list_length("leaf.value"),
-    }
-    leaves = f"transform({leaf_nodes(as_object(*DOCUMENT), 'body')}, leaf -> {named_struct(typed)})"
-    return documents.selectExpr("line_id", f"inline({leaves})")
+    leaves = leaf_nodes(as_object(*DOCUMENT), F.col("body"))
+
+    def typed(leaf: Column) -> Column:
+        kind, value = leaf["kind"], leaf["value"]
+        object_id = only_text(member(value, "$oid"))
+        text = F.when(kind == "id", object_id).when(kind.isin("text", "boolean"), as_text(value))
+        return F.struct(
+            leaf["path"].alias("path"),
+            kind.alias("kind"),
+            text.alias("text_value"),
+            F.when(kind == "number", member(value, as_type="double")).alias("number_value"),
+            F.when(kind == "date", instant(value)).alias("time_value"),
+            list_length(value).alias("items"),
+        )
+
+    return documents.select("line_id", F.inline(F.transform(leaves, typed)))
 
 
 def field_shapes(documents: DataFrame) -> DataFrame:
@@ -36,27 +40,23 @@ def field_shapes(documents: DataFrame) -> DataFrame:
 
     Each line also emits its distinct shapes, so lines are counted without shuffling their ids.
     """
-    nodes = all_nodes(as_object(*DOCUMENT), "body", open_lists=True)
+    nodes = all_nodes(as_object(*DOCUMENT), F.col("body"), open_lists=True)
     tagged = let(
-        "shapes",
-        f"transform({nodes}, found -> concat(found.kind, ' ', found.path))",
-        "map(false, shapes, true, array_distinct(shapes))",
+        F.transform(nodes, lambda node: F.concat(node["kind"], F.lit(" "), node["path"])),
+        lambda shapes: F.create_map(F.lit(False), shapes, F.lit(True), F.array_distinct(shapes)),
     )
-    shapes = documents.selectExpr("line_id", f"explode({tagged}) AS (per_line, shapes)")
     counts = (
-        shapes.selectExpr("line_id", "per_line", "explode(shapes) AS shape")
+        documents.select("line_id", F.explode(tagged).alias("per_line", "shapes"))
+        .select("line_id", "per_line", F.explode("shapes").alias("shape"))
         .groupBy("shape")
         .agg(
-            *columns(
-                occurrences="count_if(NOT per_line)",
-                documents="count_if(per_line)",
-                first_line_id="min(line_id)",
-            )
+            F.count_if(~F.col("per_line")).alias("occurrences"),
+            F.count_if("per_line").alias("documents"),
+            F.min("line_id").alias("first_line_id"),
         )
     )
-    return counts.selectExpr(
-        "split(shape, ' ', 2)[1] AS path", "split(shape, ' ', 2)[0] AS kind", "* EXCEPT (shape)"
-    )
+    parts = F.split("shape", " ", 2)
+    return counts.select(parts[1].alias("path"), parts[0].alias("kind"), "*").drop("shape")
 
 
 def wide_base_table(documents: DataFrame) -> DataFrame:

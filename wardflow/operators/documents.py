@@ -7,12 +7,14 @@ The typed columns have only the declared fields; :func:`whole_patients` also kee
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from functools import cache
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StructType
 
 from wardflow.functions import variants
-from wardflow.functions.sql import columns, let, literal, literals, named_struct
-from wardflow.functions.values import decimal_number, iso_text, matches
+from wardflow.functions.values import decimal_number, iso_text, let, matches
 from wardflow.functions.variants import as_text, is_object, member, object_keys, one_or_many
 from wardflow.schemas import (
     FLAG,
@@ -47,33 +49,38 @@ def parse_lines(lines: DataFrame) -> DataFrame:
 
     A well-formed line that Spark cannot parse stops the job, rather than pass for a broken one.
     """
-    refusal = f"raise_error(concat('export line ', line_id, {literal(_UNPARSED)}))"
-    framed = f"""coalesce(
-        try_parse_json(concat('[', body, ',', xxhash64(body), ']')),
-        IF({variants.is_well_formed("body")}, {refusal}, NULL))"""
-    is_one_value = f"{as_text('parsed', 1)} <=> string(xxhash64(body))"
+    checksum = F.xxhash64("body").cast("string")
+    is_one_value = as_text("parsed", 1).eqNullSafe(checksum)
+    _id = F.when(is_one_value, variants.object_id(member(*DOCUMENT, "_id")))
+    reason = (
+        F.when(F.col("_id").isNotNull(), None)
+        .when(matches(F.coalesce("body", F.lit("")), r"[ \t\r\n]*+"), "blank")
+        .when(~is_one_value, "not_json")
+        .when(~is_object(*DOCUMENT), "not_object")
+        .otherwise("no_id")
+    )
     # A generator keeps later filters from being pushed below, where they would parse again.
-    parsed = lines.selectExpr("*", f"explode(array({framed})) AS parsed")
-    _id = f"IF({is_one_value}, {variants.object_id(member(*DOCUMENT, '_id'))}, NULL)"
-    is_blank = matches("coalesce(body, '')", r"[ \t\r\n]*+")
-    reason = f"""CASE
-        WHEN _id IS NOT NULL THEN NULL
-        WHEN {is_blank} THEN 'blank'
-        WHEN NOT {is_one_value} THEN 'not_json'
-        WHEN NOT {is_object(*DOCUMENT)} THEN 'not_object'
-        ELSE 'no_id'
-    END"""
-    return parsed.selectExpr("*", f"{_id} AS _id").selectExpr("*", f"{reason} AS reason")
+    parsed = lines.withColumn("parsed", F.explode(F.array(_parsed_line())))
+    return parsed.withColumn("_id", _id).withColumn("reason", reason)
+
+
+@cache
+def _parsed_line() -> Column:
+    body = F.col("body")
+    framed = F.concat(F.lit("["), body, F.lit(","), F.xxhash64(body).cast("string"), F.lit("]"))
+    message = F.concat(F.lit("export line "), F.col("line_id").cast("string"), F.lit(_UNPARSED))
+    refusal = F.when(variants.is_well_formed(body), F.raise_error(message))
+    return F.coalesce(F.try_parse_json(framed), refusal)
 
 
 def accepted_documents(lines: DataFrame) -> DataFrame:
     """The lines that hold one JSON object with an id: ``line_id, body, parsed, _id``."""
-    return parse_lines(lines).where("_id IS NOT NULL").drop("reason")
+    return parse_lines(lines).where(F.col("_id").isNotNull()).drop("reason")
 
 
 def rejected_lines(lines: DataFrame) -> DataFrame:
     """All other lines, with the reason: blank, not_json, not_object or no_id."""
-    return parse_lines(lines).where("_id IS NULL").select("line_id", "reason", "body")
+    return parse_lines(lines).where(F.col("_id").isNull()).select("line_id", "reason", "body")
 
 
 def latest_versions(versions: DataFrame) -> DataFrame:
@@ -81,44 +88,45 @@ def latest_versions(versions: DataFrame) -> DataFrame:
 
     Spark keeps only each task's best version of an id before it shuffles.
     """
-    rank = "row_number() OVER (PARTITION BY _id ORDER BY updatedAt DESC NULLS LAST, line_id DESC)"
-    return versions.selectExpr("*", f"{rank} AS _rank").where("_rank = 1").drop("_rank")
+    newest_first = Window.partitionBy("_id").orderBy(F.desc("updatedAt"), F.desc("line_id"))
+    ranked = versions.withColumn("_rank", F.row_number().over(newest_first))
+    return ranked.where(F.col("_rank") == 1).drop("_rank")
 
 
 def portable_documents(documents: DataFrame) -> DataFrame:
     """Each document as JSON text without id and date wrappers, and how many were replaced."""
-    compact = variants.compact_json(as_text(*DOCUMENT), "body")
-    portable = f"inline(array({variants.portable_json(compact)}))"
-    return documents.selectExpr(
-        "line_id", "_id", f"{portable} AS (document, ids_converted, dates_converted)"
+    compact = variants.compact_json(as_text(*DOCUMENT), F.col("body"))
+    portable = F.inline(F.array(variants.portable_json(compact)))
+    return documents.select(
+        "line_id", "_id", portable.alias("document", "ids_converted", "dates_converted")
     )
 
 
-def typed_fields(schema: StructType = PATIENT) -> dict[str, str]:
-    """For each field of ``schema``, the expression that reads it from a parsed line."""
-    fields = {field.name: _typed((field.name,), field.dataType) for field in schema}
-    irregular = {
-        "_id": "_id",
-        **{name: _joined_lines(member(*DOCUMENT, name)) for name in _FREE_TEXT},
-        "documents": _lab_reports(),
-        "notes": _notes(),
-        "orders": _orders(),
-        "vitals": _vitals(),
-    }
-    return {name: irregular.get(name, regular) for name, regular in fields.items()}
+@cache
+def _typed_field(name: str, data_type: DataType) -> Column:
+    """A top-level field of a parsed line. These expressions are large, so each is built once."""
+    irregular = {"documents": _lab_reports, "notes": _notes, "orders": _orders, "vitals": _vitals}
+    if name == "_id":
+        return F.col("_id")
+    if name in irregular:
+        return irregular[name]().alias(name)
+    if name in _FREE_TEXT:
+        return F.array_join(let(member(*DOCUMENT, name), variants.texts), "\n").alias(name)
+    return _typed((name,), data_type).alias(name)
 
 
 def typed_patients(documents: DataFrame, schema: StructType = PATIENT) -> DataFrame:
     """Parsed lines as ``line_id`` and the columns of ``schema``; versions and repeats stay."""
-    return documents.select("line_id", *columns(**typed_fields(schema)))
+    typed = [_typed_field(field.name, field.dataType) for field in schema]
+    return documents.select("line_id", *typed)
 
 
 def whole_patients(documents: DataFrame, schema: StructType = PATIENT) -> DataFrame:
     """The typed columns, all kept fields as one unwrapped value, and ``line_id``."""
-    fields = variants.as_object(*DOCUMENT)
-    kept = f"to_json(map_filter({fields}, (key, value) -> key IN ({literals(KEPT_FIELDS)})))"
-    whole = {WHOLE_DOCUMENT: f"parse_json({variants.portable_json(kept)}.text)"}
-    return documents.select(*columns(**typed_fields(schema), **whole), "line_id")
+    typed = [_typed_field(field.name, field.dataType) for field in schema]
+    kept = F.map_filter(variants.as_object(*DOCUMENT), lambda key, _: key.isin(*KEPT_FIELDS))
+    whole = F.parse_json(variants.portable_json(F.to_json(kept))["text"])
+    return documents.select(*typed, whole.alias(WHOLE_DOCUMENT), "line_id")
 
 
 def current_documents(lines: DataFrame) -> DataFrame:
@@ -126,13 +134,13 @@ def current_documents(lines: DataFrame) -> DataFrame:
     return latest_versions(whole_patients(accepted_documents(lines)))
 
 
-def _typed(path: tuple[str, ...], data_type: DataType) -> str:
+def _typed(path: tuple[str, ...], data_type: DataType) -> Column:
     """A regular field, read strictly by its declared type."""
     if isinstance(data_type, StructType):
-        fields = {field.name: _typed((*path, field.name), field.dataType) for field in data_type}
-        return f"IF({is_object(*DOCUMENT, *path)}, {named_struct(fields)}, NULL)"
+        fields = (_typed((*path, part.name), part.dataType).alias(part.name) for part in data_type)
+        return F.when(is_object(*DOCUMENT, *path), F.struct(*fields))
     readers = {
-        TEXT: lambda value: variants.key_text(value, "body", *path),
+        TEXT: lambda value: variants.key_text(value, F.col("body"), *path),
         TEXTS: variants.texts,
         INSTANT: variants.instant,
         FLAG: variants.only_boolean,
@@ -141,74 +149,84 @@ def _typed(path: tuple[str, ...], data_type: DataType) -> str:
     }
     if data_type not in readers:
         return member(*DOCUMENT, *path, as_type=data_type.simpleString())
-    return let("raw", member(*DOCUMENT, *path), readers[data_type]("raw"))
+    return let(member(*DOCUMENT, *path), readers[data_type])
 
 
-def _joined_lines(value: str) -> str:
-    return let("raw", value, f"array_join({variants.texts('raw')}, '\\n')")
-
-
-def _objects(value: str, *path: str | int, fields: str) -> str:
+def _objects(value: Column | str, *path: str | int, fields: str) -> Column:
     """The objects in a list, as structs of ``fields``; null where the value is no list."""
-    return f"array_compact({member(value, *path, as_type=f'array<struct<{fields}>>')})"
+    return F.array_compact(member(value, *path, as_type=f"array<struct<{fields}>>"))
 
 
-def _vitals() -> str:
+def _vitals() -> Column:
     fields = "timestamp: variant, isVerified: variant, daysHR: string, daysRR: string"
-    entry = {
-        "timestamp": variants.instant("entry.timestamp"),
-        "isVerified": variants.truthy("entry.isVerified"),
-        "daysHR": decimal_number("entry.daysHR"),
-        "daysRR": decimal_number("entry.daysRR"),
-    }
-    entries = _objects(*DOCUMENT, "vitals", fields=fields)
-    return f"transform({entries}, entry -> {named_struct(entry)})"
+    return F.transform(
+        _objects(*DOCUMENT, "vitals", fields=fields),
+        lambda entry: F.struct(
+            variants.instant(entry["timestamp"]).alias("timestamp"),
+            variants.truthy(entry["isVerified"]).alias("isVerified"),
+            decimal_number(entry["daysHR"]).alias("daysHR"),
+            decimal_number(entry["daysRR"]).alias("daysRR"),
+        ),
+    )
 
 
-def _lab_reports() -> str:
+def _lab_reports() -> Column:
     """Reports keep their time as text, because an unreadable one changes which is the latest.
 
     An attribute that says "no" (false, 0, empty) is null; a bare one is present without a value.
     """
     result_type = "struct<value: string, unit: string>"
-    result = f"""CASE
-        WHEN array_size({object_keys("raw")}) > 0 THEN {member("raw", as_type=result_type)}
-        WHEN {variants.truthy("raw")} THEN cast(struct(NULL, NULL) AS {result_type})
-    END"""
-    time = "report.reportedAt"
-    unwrapped_time = f"IF({is_object(time)}, {iso_text(variants.instant(time))}, NULL)"
-    report = {
-        "label": "report.label",
-        "reportedAt": f"coalesce({unwrapped_time}, {as_text(variants.unwrapped(time, '$date'))})",
-        "attributes": f"transform_values(report.attributes, (analyte, raw) -> {result})",
-    }
+    bare = F.struct(F.lit(None), F.lit(None)).cast(result_type)
+
+    def result(_: Column, raw: Column) -> Column:
+        has_fields = F.array_size(object_keys(raw)) > 0
+        return F.when(has_fields, member(raw, as_type=result_type)).when(variants.truthy(raw), bare)
+
+    def typed(report: Column) -> Column:
+        time = report["reportedAt"]
+        readable = F.when(is_object(time), iso_text(variants.instant(time)))
+        return F.struct(
+            report["label"].alias("label"),
+            F.coalesce(readable, as_text(variants.unwrapped(time, "$date"))).alias("reportedAt"),
+            F.transform_values(report["attributes"], result).alias("attributes"),
+        )
+
     fields = "label: string, reportedAt: variant, attributes: map<string, variant>"
-    reports = _objects(*DOCUMENT, "documents", fields=fields)
-    return f"transform({reports}, report -> {named_struct(report)})"
+    return F.transform(_objects(*DOCUMENT, "documents", fields=fields), typed)
 
 
-def _notes() -> str:
+def _notes() -> Column:
     """A stray item in ``content`` keeps its place, since only the first item counts."""
-    components = one_or_many("part.components", "struct<displayName: string, value: string>")
-    parts = one_or_many("note.content", "struct<components: variant>")
-    content = f"transform({parts}, part -> named_struct('components', array_compact({components})))"
     notes = _objects(*DOCUMENT, "notes", "finalNotes", fields="content: variant")
-    return f"named_struct('finalNotes', transform({notes}, note -> struct({content} AS content)))"
 
+    def typed_part(part: Column) -> Column:
+        components = one_or_many(part["components"], "struct<displayName: string, value: string>")
+        return F.struct(F.array_compact(components).alias("components"))
+
+    def typed_note(note: Column) -> Column:
+        parts = one_or_many(note["content"], "struct<components: variant>")
+        return F.struct(F.transform(parts, typed_part).alias("content"))
 
-def _orders() -> str:
+    return F.struct(F.transform(notes, typed_note).alias("finalNotes"))
+
+
+def _orders() -> Column:
     """An order whose text is a list becomes one order per item; one without text is left out.
 
     One lambda serves all three statuses, which keeps the plan a third of the size.
     """
+    raw = F.array(*(member(*DOCUMENT, "orders", status) for status in ORDER_STATUSES))
+
+    def order_list(lists: Column, kind: str, field: str) -> Column:
+        orders = _objects(lists, kind, fields=f"{field}: variant")
+        per_order = F.transform(orders[field], lambda value: one_or_many(value, "string"))
+        texts = F.array_compact(F.flatten(F.array_compact(per_order)))
+        return F.transform(texts, lambda text: F.struct(text.alias(field))).alias(kind)
+
+    def by_kind(lists: Column) -> Column:
+        return F.struct(*(order_list(lists, kind, field) for kind, field in ORDER_KINDS.items()))
 
-    def order_list(kind: str, field: str) -> str:
-        orders = _objects("lists", kind, fields=f"{field}: variant")
-        per_order = f"transform({orders}.{field}, raw -> {one_or_many('raw', 'string')})"
-        texts = f"array_compact(flatten(array_compact({per_order})))"
-        return f"transform({texts}, text -> named_struct({literal(field)}, text))"
+    def by_status(typed: Column) -> Column:
+        return F.struct(*(typed[at].alias(status) for at, status in enumerate(ORDER_STATUSES)))
 
-    kinds = named_struct({kind: order_list(kind, field) for kind, field in ORDER_KINDS.items()})
-    raw = ", ".join(member(*DOCUMENT, "orders", status) for status in ORDER_STATUSES)
-    statuses = {status: f"typed[{index}]" for index, status in enumerate(ORDER_STATUSES)}
-    return let("typed", f"transform(array({raw}), lists -> {kinds})", named_struct(statuses))
+    return let(F.transform(raw, by_kind), by_status)

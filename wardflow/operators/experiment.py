@@ -3,8 +3,8 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from wardflow.functions.sql import columns
 from wardflow.functions.values import hours_between
 from wardflow.operators.distress import FLAG_COLUMNS, with_distress_flags
 from wardflow.operators.history import with_stay
@@ -23,29 +23,30 @@ def stratified_sample(patients: DataFrame, one_in: int = 5, seed: int = 1) -> Da
     Patients are ranked by a hash of the seed and their id, so the draw is uniform and does not
     depend on the order or partitioning of the rows.
     """
-    drawn = admitted(patients).selectExpr("_id", "hospitalName", f"xxhash64({seed}L, _id) AS draw")
+    draw = F.xxhash64(F.lit(seed).cast("long"), "_id")
+    drawn = admitted(patients).select("_id", "hospitalName", draw.alias("draw"))
     ranked = SlicedWindows(["hospitalName"]).with_running_total(
-        drawn, ["draw", "_id"], slice_by=f"shiftright(draw, {64 - _SLICE_BITS})"
+        drawn, ["draw", "_id"], slice_by=F.shiftright("draw", 64 - _SLICE_BITS)
     )
-    quota = f"(total + {one_in - 1}) div {one_in}"
-    return ranked.selectExpr(
+    quota = F.ceil(F.col("total") / one_in)
+    return ranked.select(
         "_id",
         "hospitalName",
-        "total AS stratum_size",
-        f"{quota} AS quota",
-        f"running <= {quota} AS chosen",
+        F.col("total").alias("stratum_size"),
+        quota.alias("quota"),
+        (F.col("running") <= quota).alias("chosen"),
     )
 
 
 def experiment_readings(history: DataFrame, patients: DataFrame) -> DataFrame:
     """The chosen readings, each with the flags of the document that stands for its stay."""
-    chosen = with_stay(history).where("isChosenForExperiment")
+    chosen = with_stay(history).where(F.col("isChosenForExperiment"))
     by_stay = patients.withColumnsRenamed({"CPMRN": "cpmrn", "encounters": "encounter"})
     documents = (
         with_distress_flags(narrow_to(by_stay, chosen, STAY))
         .groupBy(*STAY)
-        .agg(*columns(document=preferred(*FLAG_COLUMNS)))
+        .agg(preferred(*FLAG_COLUMNS).alias("document"))
         .select(*STAY, *(f"document.{name}" for name in ("_id", *FLAG_COLUMNS)))
     )
-    elapsed = columns(hours_since_admission=hours_between("admissionTime", "vitalTimestamp"))
-    return join_lookup(chosen.select(*READING, *elapsed), documents, STAY)
+    elapsed = hours_between("admissionTime", "vitalTimestamp").alias("hours_since_admission")
+    return join_lookup(chosen.select(*READING, elapsed), documents, STAY)

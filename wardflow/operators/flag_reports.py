@@ -2,79 +2,83 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from wardflow.functions.sql import columns, literal, named_struct
-from wardflow.operators.distress import FLAG_COLUMNS, FLAG_COUNT, FLAGS, with_distress_flags
+from wardflow.operators.distress import FLAG_COLUMNS, FLAGS, with_distress_flags
 from wardflow.operators.patients import admitted
-from wardflow.operators.sequences import over
 from wardflow.schemas import UNIT
 
-_VERIFIED_RR = "filter(vitals, entry -> entry.isVerified AND entry.daysRR IS NOT NULL)"
+
+def _has_verified_rr(entry: Column) -> Column:
+    return entry["isVerified"] & entry["daysRR"].isNotNull()
 
 
 def prevalence(patients: DataFrame) -> DataFrame:
     """Admitted patients with each flag by unit, by hospital and, always, for the whole network."""
     conditions = {
-        "patients": "true",
-        **{f"with_{flag}": column for flag, column in FLAGS.items()},
-        "with_any": " OR ".join(FLAG_COLUMNS),
+        "patients": F.lit(True),
+        **{f"with_{flag}": F.col(column) for flag, column in FLAGS.items()},
+        "with_any": F.greatest(*FLAG_COLUMNS),
     }
     units = with_distress_flags(admitted(patients)).groupBy(*UNIT).agg(
-        *columns(**{name: f"count_if({condition})" for name, condition in conditions.items()})
+        *(F.count_if(condition).alias(name) for name, condition in conditions.items())
     )
-    levels = units.selectExpr(
-        """inline(array(
-            struct('unit' AS level, hospitalName, unitName),
-            struct('hospital' AS level, hospitalName, NULL AS unitName),
-            struct('network' AS level, NULL AS hospitalName, NULL AS unitName)))""",
+    level = F.col("level")
+    levels = units.withColumn("level", F.explode(F.lit(["unit", "hospital", "network"]))).select(
+        level,
+        F.when(level != "network", F.col("hospitalName")).alias("hospitalName"),
+        F.when(level == "unit", F.col("unitName")).alias("unitName"),
         *conditions,
     )
-    network = patients.sparkSession.sql("SELECT 'network' AS level")
+    one_row = patients.sparkSession.range(0, 1, numPartitions=1)
+    network = one_row.select(F.lit("network").alias("level"))
     return (
         levels.unionByName(network, allowMissingColumns=True)
         .groupBy("level", *UNIT)
-        .agg(*columns(**{name: f"coalesce(sum({name}), 0)" for name in conditions}))
+        .agg(*(F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in conditions))
     )
 
 
 def combinations(patients: DataFrame) -> DataFrame:
     """Each combination of flags that occurs, with the mean of its patients' mean verified RR."""
-    flagged = with_distress_flags(patients)
-    rates = flagged.selectExpr(*FLAG_COLUMNS, f"{_VERIFIED_RR}.daysRR AS rates")
-    mean = "try_divide(aggregate(rates, 0D, (total, rate) -> total + rate), size(rates))"
+    rates = F.filter("vitals", _has_verified_rr)["daysRR"]
+    total = F.aggregate("rates", F.lit(0.0), lambda so_far, rate: so_far + rate)
     return (
-        rates.selectExpr(*FLAG_COLUMNS, f"{mean} AS rr")
+        with_distress_flags(patients)
+        .select(*FLAG_COLUMNS, rates.alias("rates"))
+        .select(*FLAG_COLUMNS, F.try_divide(total, F.size("rates")).alias("rr"))
         .groupBy(*FLAG_COLUMNS)
-        .agg(*columns(patients="count(*)", measured_patients="count(rr)", mean_rr="avg(rr)"))
+        .agg(
+            F.count("*").alias("patients"),
+            F.count("rr").alias("measured_patients"),
+            F.avg("rr").alias("mean_rr"),
+        )
     )
 
 
 def accuracy(patients: DataFrame, reviews: DataFrame) -> DataFrame:
     """Each flag's confusion counts, sensitivity and specificity against the decided cases."""
+    distress = F.col("distress")
     flags = with_distress_flags(patients).select("_id", *FLAG_COLUMNS)
-    cases = flags.join(reviews.where("distress IS NOT NULL"), "_id")
-    per_flag = ", ".join(
-        named_struct(
-            {
-                "flag": literal(flag),
-                "true_positives": f"count_if({column} AND distress)",
-                "false_positives": f"count_if({column} AND NOT distress)",
-                "false_negatives": f"count_if(NOT {column} AND distress)",
-                "true_negatives": f"count_if(NOT {column} AND NOT distress)",
-            }
+    cases = flags.join(reviews.where(distress.isNotNull()), "_id")
+    per_flag = [
+        F.struct(
+            F.lit(flag).alias("flag"),
+            F.count_if(F.col(column) & distress).alias("true_positives"),
+            F.count_if(F.col(column) & ~distress).alias("false_positives"),
+            F.count_if(~F.col(column) & distress).alias("false_negatives"),
+            F.count_if(~F.col(column) & ~distress).alias("true_negatives"),
         )
         for flag, column in FLAGS.items()
-    )
+    ]
+    with_distress = F.col("true_positives") + F.col("false_negatives")
+    without_distress = F.col("true_negatives") + F.col("false_positives")
     return (
-        cases.agg(*columns(counts=f"array({per_flag})"))
+        cases.agg(F.array(*per_flag).alias("counts"))
         .select(F.inline("counts"))
-        .selectExpr(
-            "*",
-            "try_divide(true_positives, true_positives + false_negatives) AS sensitivity",
-            "try_divide(true_negatives, true_negatives + false_positives) AS specificity",
-        )
+        .withColumn("sensitivity", F.try_divide("true_positives", with_distress))
+        .withColumn("specificity", F.try_divide("true_negatives", without_distress))
     )
 
 
@@ -83,13 +87,18 @@ def watchlist(patients: DataFrame, per_unit: int = 3) -> DataFrame:
 
     Every task sends only its own top rows of a unit to the shuffle.
     """
-    dated = f"filter({_VERIFIED_RR}, entry -> entry.timestamp IS NOT NULL)"
-    latest = f"array_max(transform({dated}, entry -> struct(entry.timestamp, entry.daysRR AS rr)))"
-    scored = with_distress_flags(admitted(patients).dropna(subset=list(UNIT))).selectExpr(
-        *UNIT, "_id", "bedNo", f"{FLAG_COUNT} AS flag_count", f"{latest}.rr AS latest_rr"
+    dated = F.filter("vitals", lambda item: _has_verified_rr(item) & item["timestamp"].isNotNull())
+    timed = F.transform(
+        dated, lambda entry: F.struct(entry["timestamp"].alias("time"), entry["daysRR"].alias("rr"))
     )
-    window = over(UNIT, "flag_count DESC, latest_rr DESC NULLS LAST, _id")
-    ranked = scored.selectExpr(
-        *UNIT, f"row_number() {window} AS place", "_id", "bedNo", "flag_count", "latest_rr"
+    scored = with_distress_flags(admitted(patients).dropna(subset=list(UNIT))).select(
+        *UNIT,
+        "_id",
+        "bedNo",
+        sum(F.col(column).cast("int") for column in FLAG_COLUMNS).alias("flag_count"),
+        F.array_max(timed)["rr"].alias("latest_rr"),
     )
-    return ranked.where(f"place <= {per_unit} AND flag_count > 0")
+    urgency = Window.partitionBy(*UNIT).orderBy(F.desc("flag_count"), F.desc("latest_rr"), "_id")
+    place = F.row_number().over(urgency)
+    ranked = scored.select(*UNIT, place.alias("place"), "_id", "bedNo", "flag_count", "latest_rr")
+    return ranked.where((F.col("place") <= per_unit) & (F.col("flag_count") > 0))

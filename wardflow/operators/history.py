@@ -6,41 +6,48 @@ every reading of the admitted patients, so a stay that is missing from it has le
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wardflow.functions.sql import columns, identifier
+from wardflow.functions.values import identifier
 from wardflow.operators.joins import join_lookup, narrow_to, untouched_by
 from wardflow.operators.patients import admitted
-from wardflow.operators.vitals import DOCUMENT_STAY, extract_readings, vitals_snapshot
+from wardflow.operators.vitals import document_stay, extract_readings, vitals_snapshot
 from wardflow.schemas import BED, HISTORY, HISTORY_FLAGS, READING, STAY
 
-HAS_STAY = "(cpmrn IS NOT NULL AND encounter IS NOT NULL)"
 
-# An aggregate over a stay's rows: the experiment flag of its latest row. An undated row is the
-# earliest, a null flag is false, and true wins a tie.
-_RECENCY = "coalesce(unix_micros(vitalTimestamp), -9223372036854775808L)"
-LATEST_FLAG = f"max(IF(isChosenForExperiment, {_RECENCY}, NULL)) <=> max({_RECENCY})"
+def has_stay() -> Column:
+    """Whether a row names both parts of its stay."""
+    return F.col("cpmrn").isNotNull() & F.col("encounter").isNotNull()
+
+
+def latest_flag() -> Column:
+    """An aggregate over a stay's rows: the experiment flag of its latest row.
+
+    An undated row is the earliest, a null flag is false, and true wins a tie.
+    """
+    recency = F.coalesce(F.unix_micros("vitalTimestamp"), F.lit(-(2**63)))
+    return F.max(F.when(F.col("isChosenForExperiment"), recency)).eqNullSafe(F.max(recency))
 
 
 def with_stay(readings: DataFrame) -> DataFrame:
     """The rows that name a stay."""
-    return readings.where(HAS_STAY)
+    return readings.where(has_stay())
 
 
 def without_stay(readings: DataFrame) -> DataFrame:
     """The rows with a null in their stay, which can be neither matched nor discharged."""
-    return readings.where(f"NOT {HAS_STAY}")
+    return readings.where(~has_stay())
 
 
 def complete_columns(readings: DataFrame) -> DataFrame:
     """The history columns in order and type, absent ones null, followed by any extra columns."""
-    values = {name: identifier(name) for name in readings.columns}
-    declared = {
-        field.name: f"cast({values.pop(field.name, 'NULL')} AS {field.dataType.simpleString()})"
+    given = {name: F.col(identifier(name)) for name in readings.columns}
+    declared = [
+        given.pop(field.name, F.lit(None)).cast(field.dataType.simpleString()).alias(field.name)
         for field in HISTORY
-    }
-    return readings.select(columns(**declared, **values))
+    ]
+    return readings.select(*declared, *given.values())
 
 
 def conform(readings: DataFrame) -> DataFrame:
@@ -65,7 +72,7 @@ def departed_stays(history: DataFrame, snapshot: DataFrame) -> DataFrame:
 
 def admitted_stays(patients: DataFrame) -> DataFrame:
     """Each stay that has the document of an admitted patient."""
-    return distinct_stays(admitted(patients).selectExpr(*DOCUMENT_STAY))
+    return distinct_stays(admitted(patients).select(document_stay()))
 
 
 def mark_discharged(history: DataFrame, snapshot: DataFrame) -> DataFrame:
@@ -73,15 +80,15 @@ def mark_discharged(history: DataFrame, snapshot: DataFrame) -> DataFrame:
 
     The flag is never cleared, so the rows that have it, most of a long history, skip the join.
     """
-    open_rows = history.where("isDischarged IS NOT TRUE")
-    marked = _set_flag(open_rows, "isDischarged", distinct_stays(snapshot), "_listed IS NULL")
-    return history.where("isDischarged").unionByName(marked)
+    open_rows = history.where(~F.col("isDischarged").eqNullSafe(True))
+    marked = _set_flag(open_rows, "isDischarged", distinct_stays(snapshot), if_listed=False)
+    return history.where(F.col("isDischarged")).unionByName(marked)
 
 
 def enrol(history: DataFrame, stays: DataFrame) -> DataFrame:
     """Set ``isChosenForExperiment`` on every row of the given stays; nothing else changes."""
     near = narrow_to(history, stays, STAY)
-    chosen = _set_flag(near, "isChosenForExperiment", distinct_stays(stays), "_listed")
+    chosen = _set_flag(near, "isChosenForExperiment", distinct_stays(stays), if_listed=True)
     return untouched_by(history, stays, STAY).unionByName(chosen)
 
 
@@ -90,19 +97,22 @@ def apply_flag_edits(history: DataFrame, edits: DataFrame) -> DataFrame:
 
     Adds ``changed``: whether the flag now differs from the stored one, null counting as false.
     """
-    verdicts = edits.groupBy(*READING).agg(*columns(_edit="bool_or(isChosenForExperiment)"))
+    verdicts = edits.groupBy(*READING).agg(F.bool_or("isChosenForExperiment").alias("_edit"))
     near = join_lookup(narrow_to(history, edits, STAY), verdicts, READING, nulls_match=True)
     rows = near.unionByName(untouched_by(history, edits, STAY), allowMissingColumns=True)
+    was_chosen = F.col("isChosenForExperiment").eqNullSafe(True)
     outcome = {
-        "changed": F.expr("(_edit != (isChosenForExperiment IS TRUE)) IS TRUE"),
+        "changed": (F.col("_edit") != was_chosen).eqNullSafe(True),
         "isChosenForExperiment": F.coalesce("_edit", "isChosenForExperiment"),
     }
     return rows.withColumns(outcome).drop("_edit")
 
 
-def _set_flag(history: DataFrame, flag: str, stays: DataFrame, condition: str) -> DataFrame:
-    joined = join_lookup(history, stays.selectExpr("*", "true AS _listed"), STAY)
-    return joined.withColumn(flag, F.expr(f"IF({condition}, true, {flag})")).drop("_listed")
+def _set_flag(history: DataFrame, flag: str, stays: DataFrame, if_listed: bool) -> DataFrame:
+    """Make a flag true on the rows of the listed ``stays``, or on those of all other stays."""
+    joined = join_lookup(history, stays.withColumn("_listed", F.lit(True)), STAY)
+    applies = F.col("_listed") if if_listed else F.col("_listed").isNull()
+    return joined.withColumn(flag, F.when(applies, True).otherwise(F.col(flag))).drop("_listed")
 
 
 def unseen_readings(readings: DataFrame, known: DataFrame) -> DataFrame:
@@ -113,13 +123,16 @@ def unseen_readings(readings: DataFrame, known: DataFrame) -> DataFrame:
 
 def carry_flag(readings: DataFrame, history: DataFrame) -> DataFrame:
     """Give readings the experiment flag of their stay's latest stored row; false without one."""
-    return _with_latest_flag(readings, narrow_to(history, readings, STAY), LATEST_FLAG)
+    return _with_latest_flag(readings, narrow_to(history, readings, STAY), latest_flag())
 
 
-def _with_latest_flag(readings: DataFrame, history: DataFrame, latest: str) -> DataFrame:
-    chosen = history.groupBy(*STAY).agg(*columns(_chosen=latest)).where("_chosen")
-    joined = join_lookup(readings, chosen, STAY)
-    return joined.withColumn("isChosenForExperiment", F.expr("_chosen IS TRUE")).drop("_chosen")
+def _with_latest_flag(readings: DataFrame, history: DataFrame, latest: Column) -> DataFrame:
+    chosen = history.groupBy(*STAY).agg(latest.alias("_chosen")).where(F.col("_chosen"))
+    return (
+        join_lookup(readings, chosen, STAY)
+        .withColumn("isChosenForExperiment", F.col("_chosen").eqNullSafe(True))
+        .drop("_chosen")
+    )
 
 
 def new_readings(history: DataFrame, snapshot: DataFrame) -> DataFrame:
@@ -134,9 +147,11 @@ def new_readings(history: DataFrame, snapshot: DataFrame) -> DataFrame:
 def _additions(history: DataFrame, readings: DataFrame, discharged: bool) -> DataFrame:
     # Both joins read one shuffle of `known`. With `max` in place of `max_by` the optimizer would
     # drop the `distinct` from the second, and scan the history again for it.
-    known = history.selectExpr(*READING, "isChosenForExperiment IS TRUE AS _flag").distinct()
+    is_chosen = F.col("isChosenForExperiment").eqNullSafe(True)
+    known = history.select(*READING, is_chosen.alias("_flag")).distinct()
     unseen = join_lookup(readings, known, READING, "left_anti", nulls_match=True)
-    flagged = _with_latest_flag(unseen, known, "max_by(_flag, struct(vitalTimestamp, _flag))")
+    latest = F.max_by("_flag", F.struct("vitalTimestamp", "_flag"))
+    flagged = _with_latest_flag(unseen, known, latest)
     return flagged.withColumn("isDischarged", F.lit(discharged))
 
 
@@ -176,13 +191,13 @@ def compact(history: DataFrame) -> DataFrame:
     """
     place = (*BED, "admissionTime")
     extras = [name for name in history.columns if name not in (*HISTORY.names, "copies")]
-    copies = "coalesce(bigint(copies), 1)" if "copies" in history.columns else "1L"
+    copies = F.lit(1)
+    if "copies" in history.columns:
+        copies = F.coalesce(F.col("copies").cast("long"), copies)
     merged = with_stay(history).groupBy(*READING).agg(
-        *columns(
-            _place=f"max(struct({', '.join(place)}))",
-            **{flag: f"bool_or({flag} IS TRUE)" for flag in HISTORY_FLAGS},
-            **{name: f"max({identifier(name)})" for name in extras},
-            copies=f"sum({copies})",
-        )
+        F.max(F.struct(*place)).alias("_place"),
+        *(F.bool_or(F.col(flag).eqNullSafe(True)).alias(flag) for flag in HISTORY_FLAGS),
+        *(F.max(identifier(name)).alias(name) for name in extras),
+        F.sum(copies).alias("copies"),
     )
     return complete_columns(merged.select("*", "_place.*").drop("_place"))

@@ -5,52 +5,53 @@ from __future__ import annotations
 from functools import reduce
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from wardflow.functions.sql import columns
 from wardflow.operators.history import (
-    HAS_STAY,
-    LATEST_FLAG,
     admitted_stays,
+    has_stay,
+    latest_flag,
     unseen_readings,
     with_stay,
 )
 from wardflow.operators.joins import join_lookup, narrow_to, rows_with_keys
 from wardflow.operators.patients import admitted
-from wardflow.operators.vitals import DOCUMENT_STAY, is_reading, vitals_snapshot
+from wardflow.operators.vitals import document_stay, is_reading, vitals_snapshot
 from wardflow.schemas import READING, STAY
 
 
 def _tally_by_stay(*tallies: DataFrame) -> DataFrame:
     """Sum count columns per stay over several tables: one pre-aggregated shuffle, no join."""
     stacked = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), tallies)
-    sums = {name: f"coalesce(sum({name}), 0)" for name in stacked.columns if name not in STAY}
-    return stacked.groupBy(*STAY).agg(*columns(**sums))
+    counts = [name for name in stacked.columns if name not in STAY]
+    sums = (F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in counts)
+    return stacked.groupBy(*STAY).agg(*sums)
 
 
 def _history_tally(history: DataFrame) -> DataFrame:
-    return history.selectExpr(*STAY, "1 AS history_rows", "int(isDischarged) AS discharged_rows")
+    discharged = F.col("isDischarged").cast("int").alias("discharged_rows")
+    return history.select(*STAY, F.lit(1).alias("history_rows"), discharged)
 
 
 def _snapshot_tally(patients: DataFrame) -> DataFrame:
-    readings = f"array_size(filter(vitals, entry -> {is_reading('entry')}))"
-    return admitted(patients).selectExpr(
-        *DOCUMENT_STAY, "1 AS admitted_documents", f"{readings} AS snapshot_rows"
+    return admitted(patients).select(
+        *document_stay(),
+        F.lit(1).alias("admitted_documents"),
+        F.array_size(F.filter("vitals", is_reading)).alias("snapshot_rows"),
     )
 
 
 def stay_status(history: DataFrame, patients: DataFrame) -> DataFrame:
     """Each stay as new, continuing or departed, with the rows that a run would mark."""
     stays = with_stay(_tally_by_stay(_history_tally(history), _snapshot_tally(patients)))
-    return stays.where("history_rows + snapshot_rows > 0").selectExpr(
+    stored, fetched = F.col("history_rows"), F.col("snapshot_rows")
+    status = F.when(fetched == 0, "departed").when(stored == 0, "new").otherwise("continuing")
+    return stays.where(stored + fetched > 0).select(
         *STAY,
-        """CASE
-            WHEN snapshot_rows = 0 THEN 'departed'
-            WHEN history_rows = 0 THEN 'new'
-            ELSE 'continuing'
-        END AS status""",
+        status.alias("status"),
         "history_rows",
         "snapshot_rows",
-        "IF(snapshot_rows = 0, history_rows - discharged_rows, 0) AS rows_to_mark",
+        F.when(fetched == 0, stored - F.col("discharged_rows")).otherwise(0).alias("rows_to_mark"),
     )
 
 
@@ -61,12 +62,12 @@ def false_discharges(history: DataFrame, patients: DataFrame) -> DataFrame:
     ``returned``: it was missing from an earlier run, and its old rows stay marked.
     """
     stays = with_stay(_tally_by_stay(_history_tally(history), _snapshot_tally(patients)))
-    suspect = stays.where(
-        "admitted_documents > 0 AND history_rows > 0 AND (snapshot_rows = 0 OR discharged_rows > 0)"
-    )
-    return suspect.selectExpr(
+    is_admitted_and_stored = (F.col("admitted_documents") > 0) & (F.col("history_rows") > 0)
+    no_readings = F.col("snapshot_rows") == 0
+    suspect = stays.where(is_admitted_and_stored & (no_readings | (F.col("discharged_rows") > 0)))
+    return suspect.select(
         *STAY,
-        "IF(snapshot_rows = 0, 'no_readings', 'returned') AS reason",
+        F.when(no_readings, "no_readings").otherwise("returned").alias("reason"),
         "admitted_documents",
         "history_rows",
         "discharged_rows",
@@ -80,21 +81,22 @@ def refresh_preview(history: DataFrame, patients: DataFrame) -> DataFrame:
     stays = _tally_by_stay(
         _history_tally(history),
         _snapshot_tally(patients),
-        added.selectExpr(*STAY, "1 AS rows_added"),
+        added.select(*STAY, F.lit(1).alias("rows_added")),
     )
-    to_mark = f"IF({HAS_STAY} AND snapshot_rows = 0, history_rows - discharged_rows, 0)"
-    if_anyone_is_admitted = "IF(sum(admitted_documents) > 0, {}, 0)".format
+    stored, fetched = F.col("history_rows"), F.col("snapshot_rows")
+    to_mark = F.when(has_stay() & (fetched == 0), stored - F.col("discharged_rows"))
+    anyone_is_admitted = F.sum("admitted_documents") > 0
     totals = {
-        "patients_read": "sum(admitted_documents)",
-        "snapshot_rows": "sum(snapshot_rows)",
-        "history_rows": "sum(history_rows)",
-        "keyless_rows": f"sum(IF({HAS_STAY}, 0, history_rows + snapshot_rows))",
-        "rows_added": "sum(rows_added)",
-        "rows_discharged": if_anyone_is_admitted(f"sum({to_mark})"),
-        "stays_discharged": if_anyone_is_admitted(f"count_if({to_mark} > 0)"),
-        "total_rows": f"sum(IF({HAS_STAY}, history_rows + rows_added, 0))",
+        "patients_read": F.sum("admitted_documents"),
+        "snapshot_rows": F.sum(fetched),
+        "history_rows": F.sum(stored),
+        "keyless_rows": F.sum(F.when(~has_stay(), stored + fetched)),
+        "rows_added": F.sum("rows_added"),
+        "rows_discharged": F.when(anyone_is_admitted, F.sum(to_mark)),
+        "stays_discharged": F.when(anyone_is_admitted, F.count_if(to_mark > 0)),
+        "total_rows": F.sum(F.when(has_stay(), stored + F.col("rows_added"))),
     }
-    return stays.agg(*columns(**{name: f"coalesce({total}, 0)" for name, total in totals.items()}))
+    return stays.agg(*(F.coalesce(total, F.lit(0)).alias(name) for name, total in totals.items()))
 
 
 def stale_readings(history: DataFrame, patients: DataFrame) -> DataFrame:
@@ -105,20 +107,20 @@ def stale_readings(history: DataFrame, patients: DataFrame) -> DataFrame:
     snapshot = with_stay(vitals_snapshot(patients))
     current = rows_with_keys(history.select(*READING), admitted_stays(patients), STAY)
     moment = (*STAY, "vitalTimestamp")
-    charted = snapshot.select(*moment).distinct().selectExpr("*", "true AS charted")
+    charted = snapshot.select(*moment).distinct().withColumn("charted", F.lit(True))
     stale = join_lookup(unseen_readings(current, snapshot), charted, moment)
-    return stale.selectExpr(*READING, "IF(charted, 'corrected', 'withdrawn') AS reason")
+    reason = F.when(F.col("charted"), "corrected").otherwise("withdrawn")
+    return stale.select(*READING, reason.alias("reason"))
 
 
 def experiment_flags(history: DataFrame) -> DataFrame:
     """Per stay, whether it is in the experiment now, whether it ever was, and since when."""
+    is_chosen = F.col("isChosenForExperiment").eqNullSafe(True)
     return with_stay(history).groupBy(*STAY).agg(
-        *columns(
-            last_time="max(vitalTimestamp)",
-            isChosenForExperiment=LATEST_FLAG,
-            ever_chosen="bool_or(isChosenForExperiment IS TRUE)",
-            first_chosen_time="min(IF(isChosenForExperiment, vitalTimestamp, NULL))",
-        )
+        F.max("vitalTimestamp").alias("last_time"),
+        latest_flag().alias("isChosenForExperiment"),
+        F.bool_or(is_chosen).alias("ever_chosen"),
+        F.min(F.when(is_chosen, F.col("vitalTimestamp"))).alias("first_chosen_time"),
     )
 
 
@@ -128,24 +130,22 @@ def quality_report(history: DataFrame) -> DataFrame:
     Counts are rolled up from readings to moments to hospitals, each step pre-aggregated.
     """
     faults = {
-        "readings": "true",
-        "keyless": f"NOT {HAS_STAY}",
-        "undated": "vitalTimestamp IS NULL",
-        "before_admission": "vitalTimestamp < admissionTime",
-        "blank_flags": "isChosenForExperiment IS NULL OR isDischarged IS NULL",
+        "readings": F.lit(True),
+        "keyless": ~has_stay(),
+        "undated": F.col("vitalTimestamp").isNull(),
+        "before_admission": F.col("vitalTimestamp") < F.col("admissionTime"),
+        "blank_flags": F.col("isChosenForExperiment").isNull() | F.col("isDischarged").isNull(),
     }
-    sums = {name: f"sum({name})" for name in faults}
+    sums = [F.sum(name).alias(name) for name in faults]
     readings = history.groupBy("hospitalName", *READING).agg(
-        *columns(**{name: f"count_if({condition})" for name, condition in faults.items()})
+        *(F.count_if(condition).alias(name) for name, condition in faults.items())
     )
     moments = readings.groupBy("hospitalName", *STAY, "vitalTimestamp").agg(
-        *columns(**sums, rate_pairs="count(*)")
+        *sums, F.count("*").alias("rate_pairs")
     )
-    comparable = "keyless + undated = 0"
+    comparable, rate_pairs = F.col("keyless") + F.col("undated") == 0, F.col("rate_pairs")
     return moments.groupBy("hospitalName").agg(
-        *columns(
-            **sums,
-            repeats=f"sum(IF({comparable}, readings - rate_pairs, 0))",
-            conflicting_times=f"count_if({comparable} AND rate_pairs > 1)",
-        )
+        *sums,
+        F.sum(F.when(comparable, F.col("readings") - rate_pairs).otherwise(0)).alias("repeats"),
+        F.count_if(comparable & (rate_pairs > 1)).alias("conflicting_times"),
     )

@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wardflow.functions.sql import columns, identifier
+from wardflow.functions.values import identifier
 
 # The most 64-bit words of a key filter: 16 MB of bits, selective up to tens of millions of keys.
 MAX_FILTER_WORDS = 2**21
@@ -28,13 +29,12 @@ def join_lookup(
     the split available. Whether a side is small enough to broadcast is left to Spark's own check.
     """
     renamed = {key: f"_lookup_{key}" for key in keys}
-    ours, theirs = list(map(identifier, keys)), list(map(identifier, renamed.values()))
-    equals = "<=>" if nulls_match else "="
-    conditions = [
-        f"xxhash64({', '.join(ours)}) = xxhash64({', '.join(theirs)})",
-        *(f"{left} {equals} {right}" for left, right in zip(ours, theirs)),
-    ]
-    joined = rows.join(lookup.withColumnsRenamed(renamed), F.expr(" AND ".join(conditions)), how)
+    ours = [F.col(identifier(key)) for key in keys]
+    theirs = [F.col(identifier(key)) for key in renamed.values()]
+    condition = F.xxhash64(*ours) == F.xxhash64(*theirs)
+    for left, right in zip(ours, theirs):
+        condition &= left.eqNullSafe(right) if nulls_match else left == right
+    joined = rows.join(lookup.withColumnsRenamed(renamed), condition, how)
     return joined.drop(*renamed.values())
 
 
@@ -55,13 +55,14 @@ def untouched_by(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> Dat
 
 
 def _filter_by_keys(rows: DataFrame, wanted: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
-    key_hash = f"xxhash64({', '.join(map(identifier, keys))}) AS _hash"
-    word = f"pmod(_hash, {MAX_FILTER_WORDS})"
-    bits = " | ".join(f"shiftleft(1L, int(shiftright(_hash, {at}) & 63))" for at in (32, 40, 48))
-    words = wanted.selectExpr(key_hash).groupBy(*columns(_word=word))
-    key_filter = F.broadcast(words.agg(*columns(_set=f"bit_or({bits})")))
-    may_be_wanted = F.expr(f"{word} = _word AND (({bits}) & ~_set) = 0")
-    return rows.selectExpr("*", key_hash).join(key_filter, may_be_wanted, how).drop("_hash")
+    key_hash = F.xxhash64(*map(identifier, keys)).alias("_hash")
+    word = F.pmod("_hash", F.lit(MAX_FILTER_WORDS))
+    places = (F.shiftright("_hash", at).bitwiseAND(63).cast("int") for at in (32, 40, 48))
+    masks = (F.call_function("shiftleft", F.lit(1).cast("long"), place) for place in places)
+    bits = reduce(lambda left, right: left.bitwiseOR(right), masks)
+    words = wanted.select(key_hash).groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_set"))
+    may_be_wanted = (word == F.col("_word")) & (bits.bitwiseAND(F.bitwise_not("_set")) == 0)
+    return rows.select("*", key_hash).join(F.broadcast(words), may_be_wanted, how).drop("_hash")
 
 
 def rows_with_keys(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
+from decimal import Decimal
 from itertools import starmap
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardflow.functions.keywords import KeywordRule
-from wardflow.functions.sql import columns, let, literal, literals, named_struct, text_array
+from wardflow.functions.values import let
 from wardflow.operators.distress import KEYWORD_RULES, SEARCHED_ORDERS
 from wardflow.schemas import ORDER_STATUSES
 
@@ -24,79 +25,93 @@ _MIN_LETTERS = 6
 _MAX_EDITS = 2
 
 
-def _terms_of_flag(terms: Mapping[str, list[str]]) -> str:
+def _terms_of_flag(terms: Mapping[str, list[str]]) -> Column:
     """The list of keywords that belongs to the row's ``flag``."""
-    entries = ", ".join(f"{literal(flag)}, {text_array(words)}" for flag, words in terms.items())
-    return f"map({entries})[flag]"
+    lists = F.lit(list(terms.values())).cast("array<array<string>>")
+    return F.map_from_arrays(F.lit(list(terms)), lists)[F.col("flag")]
 
 
-def _found_terms(terms: str, lowered: str) -> str:
-    return f"filter({terms}, term -> contains({lowered}, term))"
+def _found_terms(terms: Column, lowered: Column) -> Column:
+    return F.filter(terms, lambda term: lowered.contains(term))
 
 
 def _searched_texts(patients: DataFrame, rules: Rules) -> DataFrame:
     """Per patient and flag, all that the flag searches as one ``text``, and the terms ``found``."""
 
-    def searched(flag: str, rule: KeywordRule) -> str:
-        found = _found_terms(text_array(rule.terms), "text")
-        fields = named_struct({"flag": literal(flag), "text": "text", "found": found})
-        return let("text", rule.search_text(patients.schema), fields)
+    def searched(flag: str, rule: KeywordRule) -> Column:
+        terms = F.lit(rule.terms).cast("array<string>")
+        return let(
+            rule.search_text(patients.schema),
+            lambda text: F.struct(
+                F.lit(flag).alias("flag"),
+                text.alias("text"),
+                _found_terms(terms, text).alias("found"),
+            ),
+        )
 
-    return patients.selectExpr(f"inline(array({', '.join(starmap(searched, rules.items()))}))")
+    return patients.select(F.inline(F.array(*starmap(searched, rules.items()))))
 
 
 def keyword_evidence(patients: DataFrame, rules: Rules = KEYWORD_RULES) -> DataFrame:
     """Per patient, flag, keyword and field: how many texts contain it, and the first of them."""
-    per_field = ", ".join(
-        named_struct(
-            {"flag": literal(flag), "field": literal(target.partition("[")[0]), "texts": texts}
+    per_field = [
+        F.struct(
+            F.lit(flag).alias("flag"),
+            F.lit(target.partition("[")[0]).alias("field"),
+            texts.alias("texts"),
         )
         for flag, rule in rules.items()
         for target, texts in rule.texts(patients.schema).items()
-    )
-    fields = patients.selectExpr(
-        "_id", f"inline(filter(array({per_field}), searched -> size(searched.texts) > 0))"
-    )
+    ]
+    filled = F.filter(F.array(*per_field), lambda searched: F.size(searched["texts"]) > 0)
     terms = _terms_of_flag({flag: rule.terms for flag, rule in rules.items()})
-    candidates = let("joined", "lower(array_join(texts, ' '))", _found_terms(terms, "joined"))
-    containing = "filter(texts, text -> contains(lower(text), keyword))"
-    found = f"transform({candidates}, keyword -> struct(keyword, {containing} AS containing))"
-    evidence = fields.selectExpr("_id", "flag", "field", f"inline({found})")
-    return evidence.where("size(containing) > 0").selectExpr(
-        "_id", "flag", "keyword", "field", "size(containing) AS hits", "containing[0] AS first_text"
+    candidates = let(F.lower(F.array_join("texts", " ")), lambda text: _found_terms(terms, text))
+
+    def with_texts(keyword: Column) -> Column:
+        containing = F.filter("texts", lambda text: F.lower(text).contains(keyword))
+        return F.struct(keyword.alias("keyword"), containing.alias("containing"))
+
+    hits, first_text = F.size("containing"), F.col("containing")[0]
+    return (
+        patients.select("_id", F.inline(filled))
+        .select("_id", "flag", "field", F.inline(F.transform(candidates, with_texts)))
+        .where(hits > 0)
+        .select(
+            "_id", "flag", "keyword", "field", hits.alias("hits"), first_text.alias("first_text")
+        )
     )
 
 
 def match_audit(patients: DataFrame, rules: Rules = KEYWORD_RULES) -> DataFrame:
     """Per keyword, the patients in whom it occurs: inside a word, negated, plainly, or alone."""
 
-    def occurs(before: str, after: str = "") -> str:
-        return f"text RLIKE concat({literal(before)}, pattern, {literal(after)})"
+    def occurs(before: str, after: str = "") -> Column:
+        return F.rlike("text", F.concat(F.lit(before), "pattern", F.lit(after)))
 
-    escaped = r"regexp_replace(keyword, r'\p{Punct}', r'\\$0')"
+    sole = F.size("found") == 1
     hits = (
         _searched_texts(patients, rules)
-        .selectExpr("flag", "text", "size(found) = 1 AS sole", "explode(found) AS keyword")
-        .selectExpr("*", f"{escaped} AS pattern")
+        .select("flag", "text", sole.alias("sole"), F.explode("found").alias("keyword"))
+        .withColumn("pattern", F.regexp_replace("keyword", r"\p{Punct}", r"\\$0"))
     )
     kinds = {
-        "patients": "true",
-        "embedded_patients": f"{occurs('[a-z]')} OR {occurs('', '[a-z]')}",
+        "patients": F.lit(True),
+        "embedded_patients": occurs("[a-z]") | occurs("", "[a-z]"),
         "negated_patients": occurs(_NEGATION),
         "plain_patients": occurs(f"(?<![a-z])(?<!{_NEGATION})", "(?![a-z])"),
-        "sole_patients": "sole",
+        "sole_patients": F.col("sole"),
     }
-    shipped = ", ".join(
-        f"({literals((flag, term))})" for flag, rule in rules.items() for term in rule.terms
-    )
-    every_keyword = patients.sparkSession.range(0, 1, numPartitions=1).selectExpr(
-        f"inline(array({shipped})) AS (flag, keyword)"
+    terms = _terms_of_flag({flag: rule.terms for flag, rule in rules.items()})
+    every_keyword = (
+        patients.sparkSession.range(0, 1, numPartitions=1)
+        .select(F.explode(F.lit(list(rules))).alias("flag"))
+        .withColumn("keyword", F.explode(terms))
     )
     return (
-        hits.select("flag", "keyword", *columns(**kinds))
+        hits.select("flag", "keyword", *(holds.alias(kind) for kind, holds in kinds.items()))
         .unionByName(every_keyword, allowMissingColumns=True)
         .groupBy("flag", "keyword")
-        .agg(*columns(**{kind: f"count_if({kind})" for kind in kinds}))
+        .agg(*(F.count_if(kind).alias(kind) for kind in kinds))
     )
 
 
@@ -105,41 +120,45 @@ def near_misses(patients: DataFrame, rules: Rules = KEYWORD_RULES) -> DataFrame:
 
     Words are counted first, so each distinct word is compared with its flag's keywords once.
     """
-    words = _searched_texts(patients, rules).selectExpr(
-        "flag",
-        "size(found) = 0 AS unflagged",
-        r"explode(array_distinct(regexp_extract_all(text, r'\p{L}+', 0))) AS word",
+    distinct_words = F.array_distinct(F.regexp_extract_all("text", F.lit(r"\p{L}+"), 0))
+    words = _searched_texts(patients, rules).select(
+        "flag", (F.size("found") == 0).alias("unflagged"), F.explode(distinct_words).alias("word")
     )
     vocabulary = (
-        words.where(f"length(word) >= {_MIN_LETTERS - _MAX_EDITS}")
+        words.where(F.length("word") >= _MIN_LETTERS - _MAX_EDITS)
         .groupBy("flag", "word")
-        .agg(*columns(patients="count(*)", unflagged_patients="count_if(unflagged)"))
+        .agg(F.count("*").alias("patients"), F.count_if("unflagged").alias("unflagged_patients"))
     )
     single_words = {
         flag: [term for term in rule.terms if term.isalpha() and len(term) >= _MIN_LETTERS]
         for flag, rule in rules.items()
     }
-    compared = vocabulary.selectExpr("*", f"explode({_terms_of_flag(single_words)}) AS keyword")
-    return compared.selectExpr(
+    compared = vocabulary.withColumn("keyword", F.explode(_terms_of_flag(single_words)))
+    return compared.select(
         "flag",
         "keyword",
         "word",
-        f"levenshtein(word, keyword, {_MAX_EDITS}) AS distance",
+        F.levenshtein("word", "keyword", _MAX_EDITS).alias("distance"),
         "patients",
         "unflagged_patients",
-    ).where("distance > 0 AND NOT contains(word, keyword)")
+    ).where((F.col("distance") > 0) & ~F.col("word").contains(F.col("keyword")))
 
 
 def order_texts(patients: DataFrame, *carried: str) -> DataFrame:
     """One row per searched order: ``status``, ``kind``, ``position`` from 1 and ``order_text``."""
-    lists = ", ".join(
-        f"struct({literal(status)}, {literal(kind)}, orders.{status}.{kind}.{field} AS texts)"
+    lists = [
+        F.struct(
+            F.lit(status).alias("status"),
+            F.lit(kind).alias("kind"),
+            F.col(f"orders.{status}.{kind}.{field}").alias("texts"),
+        )
         for status in ORDER_STATUSES
         for kind, field in SEARCHED_ORDERS.items()
-    )
-    per_list = patients.selectExpr(*carried, f"inline(array({lists})) AS (status, kind, texts)")
-    return per_list.selectExpr("*", "posexplode(texts) AS (index, order_text)").selectExpr(
-        *carried, "status", "kind", "index + 1 AS position", "order_text"
+    ]
+    return (
+        patients.select(*carried, F.inline(F.array(*lists)))
+        .select(*carried, "status", "kind", F.posexplode("texts").alias("position", "order_text"))
+        .withColumn("position", F.col("position") + 1)
     )
 
 
@@ -148,11 +167,11 @@ def frequent_order_texts(patients: DataFrame, min_share: float = 0.005) -> DataF
 
     Texts are lower-cased and trimmed. Counts are exact.
     """
-    texts = order_texts(patients).where("trim(order_text) != ''")
-    counts = texts.groupBy(*columns(order_text="lower(trim(order_text))")).agg(
-        *columns(occurrences="count(*)")
-    )
-    threshold = texts.selectExpr(f"count(*) * {min_share}").scalar()
-    return counts.where(F.col("occurrences") >= threshold).selectExpr(
-        "*", f"{KEYWORD_RULES['orders'].found_in('order_text')} AS matches_keyword"
+    texts = order_texts(patients).where(F.trim("order_text") != "")
+    threshold = texts.select(F.count("*") * F.lit(Decimal(str(min_share)))).scalar()
+    return (
+        texts.groupBy(F.lower(F.trim("order_text")).alias("order_text"))
+        .agg(F.count("*").alias("occurrences"))
+        .where(F.col("occurrences") >= threshold)
+        .withColumn("matches_keyword", KEYWORD_RULES["orders"].found_in(F.col("order_text")))
     )

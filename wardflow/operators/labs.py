@@ -4,22 +4,15 @@ from __future__ import annotations
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
-
-from wardflow.functions.labs import (
-    LabRule,
-    ReportRule,
-    attribute,
-    lab_number,
-    latest_index,
-    report_times,
-)
-from wardflow.functions.sql import columns, let, literals, named_struct
-from wardflow.functions.values import HOUR, decimal_number, iso_time
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from wardflow.functions.labs import LabRule, ReportRule, lab_number, latest_index, report_times
+from wardflow.functions.values import HOUR, decimal_number, iso_time, let
 from wardflow.operators.distress import ABG, FLAGS, KETONES, RBS
 from wardflow.operators.sequences import Windows, by_key_size
-from wardflow.operators.trends import RATE_SUMS, TIME, dated, with_trailing_rates
-from wardflow.operators.vitals import DOCUMENT_STAY, is_reading
+from wardflow.operators.trends import TIME, dated, rate_sums, with_trailing_rates
+from wardflow.operators.vitals import document_stay, is_reading
 from wardflow.schemas import READING, STAY
 from wardflow.session import materialize
 
@@ -27,28 +20,30 @@ from wardflow.session import materialize
 _NEGATIVE_RESULTS = ("negative", "nil", "0")
 
 
-def lab_reports(patients: DataFrame, *carried: str) -> DataFrame:
+def lab_reports(patients: DataFrame, *carried: Column) -> DataFrame:
     """One row per non-null report, with its place in the list (from 1) and its time."""
-    reports = patients.selectExpr("_id", *carried, "posexplode(documents) AS (index, report)")
-    return reports.where("report IS NOT NULL").selectExpr(
-        "* EXCEPT (index)",
-        "index + 1 AS report_position",
-        f"{iso_time('report.reportedAt')} AS reported_at",
+    return (
+        patients.select("_id", *carried, F.posexplode("documents").alias("index", "report"))
+        .where(F.col("report").isNotNull())
+        .withColumn("report_position", F.col("index") + 1)
+        .withColumn("reported_at", iso_time(F.col("report.reportedAt")))
+        .drop("index")
     )
 
 
 def lab_results(patients: DataFrame) -> DataFrame:
     """One row per attribute of each report. ``value`` is null unless it is decimal text."""
-    results = lab_reports(patients).selectExpr(
-        "* EXCEPT (report)", "report.label", "explode(report.attributes) AS (analyte, result)"
+    attribute = F.explode("report.attributes").alias("analyte", "result")
+    results = lab_reports(patients).select(
+        "_id", "report_position", "reported_at", "report.label", attribute
     )
-    return results.selectExpr(
+    return results.select(
         "_id",
         "report_position",
         "label",
         "reported_at",
         "analyte",
-        f"{decimal_number('result.value')} AS value",
+        decimal_number(F.col("result.value")).alias("value"),
         "result.unit",
     )
 
@@ -56,68 +51,76 @@ def lab_results(patients: DataFrame) -> DataFrame:
 def label_coverage(patients: DataFrame) -> DataFrame:
     """Results per exact spelling of label and analyte, to show what exact rules miss."""
     per_patient = lab_results(patients).groupBy("label", "analyte", "_id").agg(
-        *columns(
-            results="count(*)",
-            numbers="count(value)",
-            dated="count(reported_at)",
-            low="min(value)",
-            high="max(value)",
-        )
+        F.count("*").alias("results"),
+        F.count("value").alias("numbers"),
+        F.count("reported_at").alias("dated"),
+        F.min("value").alias("low"),
+        F.max("value").alias("high"),
     )
     return per_patient.groupBy("label", "analyte").agg(
-        *columns(
-            results="sum(results)",
-            patients="count(*)",
-            numeric_results="sum(numbers)",
-            undated_results="sum(results - dated)",
-            min_value="min(low)",
-            max_value="max(high)",
-        )
+        F.sum("results").alias("results"),
+        F.count("*").alias("patients"),
+        F.sum("numbers").alias("numeric_results"),
+        F.sum(F.col("results") - F.col("dated")).alias("undated_results"),
+        F.min("low").alias("min_value"),
+        F.max("high").alias("max_value"),
     )
 
 
 def latest_reports(patients: DataFrame) -> DataFrame:
     """Each patient's latest report of every label, chosen as the flags do, without a shuffle."""
-    listed = patients.selectExpr(
+    listed = patients.select(
         "_id",
-        "documents.label AS labels",
-        "documents.reportedAt AS written_times",
-        f"{report_times('documents')} AS all_times",
+        F.col("documents.label").alias("labels"),
+        F.col("documents.reportedAt").alias("written_times"),
+        report_times(F.col("documents")).alias("all_times"),
     )
-    places = "filter(sequence(0, size(labels) - 1), place -> labels[place] = label)"
-    chosen = named_struct(
-        {
-            "label": "label",
-            "report_position": "chosen + 1",
-            "reportedAt": "written_times[chosen]",
-            "reports": "size(places)",
-            "has_unreadable_time": "exists(times, time -> time IS NULL)",
-        }
-    )
-    chosen = let("chosen", f"places[{latest_index('times')}]", chosen)
-    chosen = let("times", "transform(places, place -> all_times[place])", chosen)
-    chosen = let("places", places, chosen)
-    labels = "array_distinct(array_compact(labels))"
-    return listed.selectExpr("_id", f"inline(transform({labels}, label -> {chosen}))")
+    labels = F.col("labels")
+
+    def summary(label: Column, places: Column, times: Column) -> Column:
+        return let(
+            places[latest_index(times)],
+            lambda chosen: F.struct(
+                label.alias("label"),
+                (chosen + 1).alias("report_position"),
+                F.col("written_times")[chosen].alias("reportedAt"),
+                F.size(places).alias("reports"),
+                F.exists(times, lambda time: time.isNull()).alias("has_unreadable_time"),
+            ),
+        )
+
+    def latest_among(label: Column, places: Column) -> Column:
+        own_times = F.transform(places, lambda place: F.col("all_times")[place])
+        return let(own_times, lambda times: summary(label, places, times))
+
+    def latest_of(label: Column) -> Column:
+        every_place = F.sequence(F.lit(0), F.size(labels) - 1)
+        own_places = F.filter(every_place, lambda place: labels[place] == label)
+        return let(own_places, lambda places: latest_among(label, places))
+
+    distinct_labels = F.array_distinct(F.array_compact(labels))
+    return listed.select("_id", F.inline(F.transform(distinct_labels, latest_of)))
 
 
 def explain_lab_rule(patients: DataFrame, rule: LabRule, flag: str) -> DataFrame:
     """Per patient, the values that a rule tests in the latest report, and its outcome."""
-    values = {limit.analyte: lab_number("report", limit.analyte) for limit in rule.limits}
-    latest = patients.selectExpr("_id", f"{rule.latest_report()} AS report")
-    return latest.select("_id", *columns(**values, **{flag: rule.holds("report")}))
+    report = F.col("report")
+    analytes = dict.fromkeys(limit.analyte for limit in rule.limits)
+    return patients.select("_id", rule.latest_report().alias("report")).select(
+        "_id",
+        *(lab_number(report, analyte).alias(analyte) for analyte in analytes),
+        rule.holds(report).alias(flag),
+    )
 
 
 def urine_ketones(patients: DataFrame) -> DataFrame:
     """The ketone test on the latest urine report, and whether its result reads as negative."""
-    text = f"{attribute('report', KETONES.analyte)}.value"
-    return patients.selectExpr("_id", f"{KETONES.latest_report()} AS report").select(
+    text = F.col("report.attributes")[KETONES.analyte]["value"]
+    return patients.select("_id", KETONES.latest_report().alias("report")).select(
         "_id",
-        *columns(
-            has_ketones=KETONES.holds("report"),
-            ketone_text=text,
-            reads_negative=f"(lower(trim({text})) IN ({literals(_NEGATIVE_RESULTS)})) IS TRUE",
-        ),
+        KETONES.holds(F.col("report")).alias("has_ketones"),
+        text.alias("ketone_text"),
+        F.lower(F.trim(text)).isin(*_NEGATIVE_RESULTS).eqNullSafe(True).alias("reads_negative"),
     )
 
 
@@ -130,47 +133,56 @@ def flags_at_readings(patients: DataFrame) -> DataFrame:
     timelines = patients.select(
         "_id",
         "vitals",
-        *columns(abg=_timeline(ABG), rbs=_timeline(RBS), urine=_timeline(KETONES)),
-    )
-    time = "entry.timestamp"
-    reading = named_struct(
-        {
-            "entry_position": "index + 1",
-            "vitalTimestamp": time,
-            "HR": "entry.daysHR",
-            "RR": "entry.daysRR",
-            FLAGS["abg"]: _outcome_at("abg", time),
-            FLAGS["rbs"]: "high_sugar",
-            FLAGS["ketosis"]: f"high_sugar AND {_outcome_at('urine', time)}",
-        }
+        _timeline(ABG).alias("abg"),
+        _timeline(RBS).alias("rbs"),
+        _timeline(KETONES).alias("urine"),
     )
-    readings = f"""array_compact(transform(vitals, (entry, index) -> IF(
-        {is_reading("entry")} AND {time} IS NOT NULL,
-        {let("high_sugar", _outcome_at("rbs", time), reading)},
-        NULL)))"""
-    return timelines.selectExpr("_id", f"inline({readings})")
+
+    def flagged(entry: Column, index: Column) -> Column:
+        time = entry["timestamp"]
+        reading = let(
+            _outcome_at("rbs", time),
+            lambda high_sugar: F.struct(
+                (index + 1).alias("entry_position"),
+                time.alias("vitalTimestamp"),
+                entry["daysHR"].alias("HR"),
+                entry["daysRR"].alias("RR"),
+                _outcome_at("abg", time).alias(FLAGS["abg"]),
+                high_sugar.alias(FLAGS["rbs"]),
+                (high_sugar & _outcome_at("urine", time)).alias(FLAGS["ketosis"]),
+            ),
+        )
+        return F.when(is_reading(entry) & time.isNotNull(), reading)
+
+    return timelines.select("_id", F.inline(F.array_compact(F.transform("vitals", flagged))))
 
 
-def _timeline(rule: ReportRule) -> str:
+def _timeline(rule: ReportRule) -> Column:
     """A rule's outcome for each dated report, by time; of equal times the first listed is last."""
-    outcome = named_struct(
-        {
-            "time": iso_time("report.reportedAt"),
-            "precedence": "-index",
-            "holds": rule.holds("report"),
-        }
+    outcomes = F.transform(
+        "documents",
+        lambda report, index: F.when(
+            rule.applies_to(report),
+            F.struct(
+                iso_time(report["reportedAt"]).alias("time"),
+                (-index).alias("precedence"),
+                rule.holds(report).alias("holds"),
+            ),
+        ),
     )
-    outcomes = f"""transform(documents, (report, index) ->
-        IF({rule.applies_to("report")}, {outcome}, NULL))"""
-    return f"sort_array(filter({outcomes}, outcome -> outcome.time IS NOT NULL))"
+    return F.sort_array(F.filter(outcomes, lambda outcome: outcome["time"].isNotNull()))
 
 
-def _outcome_at(timeline: str, time: str) -> str:
+def _outcome_at(timeline: str, time: Column) -> Column:
     """The last outcome of a timeline at or before a time; false if there is none."""
-    jump = "found + shiftleft(1, power)"
-    index = f"""aggregate(sequence(int(log2(size({timeline}) + 1)), 0), -1, (found, power) ->
-        IF(get({timeline}, {jump}).time <= {time}, {jump}, found))"""
-    return f"(size({timeline}) > 0 AND get({timeline}, {index}).holds) IS TRUE"
+    powers = F.sequence(F.log2(F.size(timeline) + 1).cast("int"), F.lit(0))
+
+    def advance(found: Column, power: Column) -> Column:
+        jump = found + F.call_function("shiftleft", F.lit(1), power)
+        return F.when(F.get(timeline, jump)["time"] <= time, jump).otherwise(found)
+
+    last = F.get(timeline, F.aggregate(powers, F.lit(-1), advance))
+    return ((F.size(timeline) > 0) & last["holds"]).eqNullSafe(True)
 
 
 def vitals_before_reports(
@@ -181,21 +193,25 @@ def vitals_before_reports(
     Reports are sorted in among the readings and take their totals from a window, so a stay with
     many of both never forms their pairs.
     """
-    is_wanted = f"{rule.applies_to('report')} AND reported_at IS NOT NULL"
-    report = f"struct(_id, report_position, reported_at, {rule.holds('report')} AS abnormal)"
-    reports = lab_reports(patients, *DOCUMENT_STAY).where(is_wanted)
-    reports = reports.selectExpr(*STAY, f"reported_at AS {TIME}", f"{report} AS report")
-    sums = {**RATE_SUMS, "readings": "count_if(report IS NULL)"}
+    report, time = F.col("report"), F.col("reported_at")
+    summary = F.struct("_id", "report_position", time, rule.holds(report).alias("abnormal"))
+    reports = (
+        lab_reports(patients, *document_stay())
+        .where(rule.applies_to(report) & time.isNotNull())
+        .select(*STAY, time.alias(TIME), summary.alias("report"))
+    )
 
     def compute(rows: DataFrame, windows: Windows) -> DataFrame:
-        timeline = rows.groupBy(*STAY, TIME, "report").agg(*columns(**sums))
-        return with_trailing_rates(timeline, windows, span).where("report IS NOT NULL")
+        timeline = rows.groupBy(*STAY, TIME, "report").agg(
+            F.count_if(report.isNull()).alias("readings"), *rate_sums()
+        )
+        return with_trailing_rates(timeline, windows, span).where(report.isNotNull())
 
     readings = dated(history).select(*READING)
     events = readings.unionByName(materialize(reports), allowMissingColumns=True)
-    return by_key_size(events, STAY, compute).selectExpr(
+    return by_key_size(events, STAY, compute).select(
         "report.*",
-        "trailing_readings AS readings",
-        "trailing_hr AS mean_hr",
-        "trailing_rr AS mean_rr",
+        F.col("trailing_readings").alias("readings"),
+        F.col("trailing_hr").alias("mean_hr"),
+        F.col("trailing_rr").alias("mean_rr"),
     )

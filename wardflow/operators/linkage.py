@@ -3,8 +3,8 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from wardflow.functions.sql import columns, literal
 from wardflow.operators.joins import join_lookup
 from wardflow.operators.sequences import by_key_size
 from wardflow.session import materialize
@@ -20,34 +20,34 @@ def link_records(patients: DataFrame) -> DataFrame:
     chains of any length. A person is named by their lowest ``_id``.
     """
     people = connected_components(_links(patients))
-    visits = patients.join(people.withColumnRenamed("node", "_id"), "_id", "left").selectExpr(
-        "_id", "coalesce(root, _id) AS person_id", "ICUAdmitDate"
+    visits = patients.join(people.withColumnRenamed("node", "_id"), "_id", "left").select(
+        "_id", F.coalesce("root", "_id").alias("person_id"), "ICUAdmitDate"
     )
-    order = ["ICUAdmitDate IS NULL", "ICUAdmitDate", "_id"]
+    order = [F.asc_nulls_last("ICUAdmitDate"), "_id"]
     ranked = by_key_size(
         materialize(visits),
         ["person_id"],
         lambda rows, windows: windows.with_running_total(rows, order),
     )
-    return ranked.selectExpr("_id", "person_id", "total AS documents", "running AS visit_no")
+    return ranked.select(
+        "_id", "person_id", F.col("total").alias("documents"), F.col("running").alias("visit_no")
+    )
 
 
 def _links(patients: DataFrame) -> DataFrame:
     """An edge from each document to the lowest one with the same number: n - 1 edges, not n²."""
-    numbers = patients.selectExpr(
-        "_id",
-        f"""stack(2,
-            '', nullif(CPMRN, {literal(PLACEHOLDER_CPMRN)}),
-            nullif(hospitalName, ''), MRN
-        ) AS (issuer, number)""",
-    ).where("issuer IS NOT NULL AND number != ''")
+    of_network = F.lit(""), F.nullif("CPMRN", F.lit(PLACEHOLDER_CPMRN))
+    of_hospital = F.nullif("hospitalName", F.lit("")), F.col("MRN")
+    numbers = patients.select(
+        "_id", F.stack(F.lit(2), *of_network, *of_hospital).alias("issuer", "number")
+    ).where(F.col("issuer").isNotNull() & (F.col("number") != ""))
     shared = (
         numbers.groupBy("issuer", "number")
-        .agg(*columns(root="min(_id)", holders="count(*)"))
-        .where("holders > 1")
+        .agg(F.min("_id").alias("root"), F.count("*").alias("holders"))
+        .where(F.col("holders") > 1)
     )
     linked = join_lookup(numbers, shared, ["issuer", "number"], "inner")
-    return linked.where("_id != root").selectExpr("_id AS node", "root")
+    return linked.where(F.col("_id") != F.col("root")).select(F.col("_id").alias("node"), "root")
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -64,21 +64,24 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
 
 def _lowest_neighbours(edges: DataFrame) -> DataFrame:
-    return edges.groupBy("node").agg(*columns(lowest="min(root)"))
+    return edges.groupBy("node").agg(F.min("root").alias("lowest"))
 
 
 def _large_star(edges: DataFrame) -> DataFrame:
     onward = _lowest_neighbours(edges).withColumnRenamed("node", "root")
-    return join_lookup(edges, onward, ["root"]).selectExpr("node", "coalesce(lowest, root) AS root")
+    joined = join_lookup(edges, onward, ["root"])
+    return joined.select("node", F.coalesce("lowest", "root").alias("root"))
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     joined = join_lookup(edges, _lowest_neighbours(edges), ["node"], "inner")
-    return joined.selectExpr("IF(root = lowest, node, root) AS node", "lowest AS root")
+    moved = F.when(F.col("root") == F.col("lowest"), F.col("node")).otherwise(F.col("root"))
+    return joined.select(moved.alias("node"), F.col("lowest").alias("root"))
 
 
 def _only_stars(edges: DataFrame) -> bool:
     """Whether every node that points somewhere does so once and is not pointed at."""
-    ends = edges.selectExpr("stack(2, node, true, root, false) AS (node, points)")
-    degrees = ends.groupBy("node").agg(*columns(unsettled="bool_or(points) AND count(*) > 1"))
-    return degrees.where("unsettled").isEmpty()
+    ends = edges.unpivot([], ["node", "root"], "end", "vertex")
+    is_unsettled = F.bool_or(F.col("end") == "node") & (F.count("*") > 1)
+    degrees = ends.groupBy("vertex").agg(is_unsettled.alias("unsettled"))
+    return degrees.where(F.col("unsettled")).isEmpty()

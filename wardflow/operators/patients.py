@@ -4,40 +4,31 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardflow.functions.notes import NOTE_HEADINGS, heading_values
-from wardflow.functions.sql import aliased, columns, identifier, literal
+from wardflow.functions.values import identifier
 from wardflow.operators.joins import narrow_to, untouched_by
 from wardflow.operators.wide import wide_table, with_untyped_fields
 from wardflow.schemas import BED, WHOLE_DOCUMENT, leaves
 
-# Which of several documents stands for a bed or a stay: the least in this order, that is an
-# admitted one first, then the latest admission (unknown last), then the lowest id.
-_PREFERENCE = (
-    "isCurrentlyAdmitted IS NOT TRUE",
-    "ICUAdmitDate IS NULL",
-    "-unix_micros(ICUAdmitDate)",
-    "_id",
-)
-
 
 def admitted(patients: DataFrame) -> DataFrame:
     """The documents of patients who are in a unit now."""
-    return patients.where("isCurrentlyAdmitted")
+    return patients.where(F.col("isCurrentlyAdmitted"))
 
 
 def flatten(frame: DataFrame, separator: str = ".") -> DataFrame:
     """Nested records as one column per field, named by its path. Lists stay whole."""
     fields = {separator.join(path): identifier(*path) for path, _ in leaves(frame.schema)}
-    return frame.selectExpr(*aliased(fields))
+    return frame.select([F.col(field).alias(name) for name, field in fields.items()])
 
 
 def with_note_values(patients: DataFrame, headings: Mapping[str, str] = NOTE_HEADINGS) -> DataFrame:
     """Add, under each name of ``headings``, the list of note values under that heading."""
     return patients.withColumns(
-        {name: F.expr(heading_values(patients.schema, text)) for name, text in headings.items()}
+        {name: heading_values(patients.schema, text) for name, text in headings.items()}
     )
 
 
@@ -55,9 +46,22 @@ def as_written(patients: DataFrame) -> DataFrame:
     return wide_table(patients) if WHOLE_DOCUMENT in patients.columns else flatten(patients)
 
 
-def preferred(*fields: str) -> str:
+def _preference() -> list[Column]:
+    """The order in which documents stand for a bed or a stay.
+
+    An admitted one comes first, then the latest admission (unknown last), then the lowest id.
+    """
+    return [
+        ~F.col("isCurrentlyAdmitted").eqNullSafe(True),
+        F.col("ICUAdmitDate").isNull(),
+        -F.unix_micros("ICUAdmitDate"),
+        F.col("_id"),
+    ]
+
+
+def preferred(*fields: str) -> Column:
     """An aggregate: the ``_id`` and other ``fields`` of the document that stands for its group."""
-    return f"min(struct({', '.join([*_PREFERENCE, *fields])}))"
+    return F.min(F.struct(*_preference(), *fields))
 
 
 def preferred_ids(patients: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -65,15 +69,16 @@ def preferred_ids(patients: DataFrame, keys: Sequence[str]) -> DataFrame:
 
     Only a few narrow columns are read, and each task sends one row per key.
     """
-    complete = patients.where(" AND ".join(f"{key} IS NOT NULL" for key in keys))
-    return complete.groupBy(*keys).agg(*columns(_id=f"{preferred()}._id"))
+    for key in keys:
+        patients = patients.where(F.col(key).isNotNull())
+    return patients.groupBy(*keys).agg(preferred()["_id"].alias("_id"))
 
 
 def patient_in_bed(patients: DataFrame, hospital: str, unit: str, bed: str | int) -> DataFrame:
     """The document of a bed's present occupant, or else of its last one; no row if it has none."""
-    wanted = zip(BED, (hospital, unit, str(bed)))
-    in_bed = patients.where(" AND ".join(f"{key} = {literal(value)}" for key, value in wanted))
-    return in_bed.orderBy(*map(F.expr, _PREFERENCE)).limit(1)
+    for key, value in zip(BED, (hospital, unit, str(bed))):
+        patients = patients.where(F.col(key) == value)
+    return patients.orderBy(*_preference()).limit(1)
 
 
 def bed_occupants(patients: DataFrame) -> DataFrame:
@@ -81,11 +86,9 @@ def bed_occupants(patients: DataFrame) -> DataFrame:
     shown = ("CPMRN", "isCurrentlyAdmitted", "ICUAdmitDate")
     beds = patients.dropna(subset=list(BED)).groupBy(*BED)
     return beds.agg(
-        *columns(
-            occupant=preferred(*shown),
-            documents="count(*)",
-            admitted_documents="count_if(isCurrentlyAdmitted)",
-        )
+        preferred(*shown).alias("occupant"),
+        F.count("*").alias("documents"),
+        F.count_if("isCurrentlyAdmitted").alias("admitted_documents"),
     ).select(
         *BED, *(f"occupant.{name}" for name in ("_id", *shown)), "documents", "admitted_documents"
     )
@@ -103,17 +106,16 @@ def newer_documents(stored: DataFrame, incoming: DataFrame) -> DataFrame:
     ``updatedAt`` is strictly later, null being earlier than any time.
     """
     near = narrow_to(stored, incoming, ["_id"])
-    stamps = near.selectExpr("_id", "true AS _stored", "updatedAt AS _stored_at")
-    action = """CASE
-        WHEN _stored IS NULL THEN 'inserted'
-        WHEN coalesce(updatedAt > _stored_at, updatedAt IS NOT NULL) THEN 'updated'
-    END"""
-    compared = incoming.join(stamps, "_id", "left").selectExpr("*", f"{action} AS action")
-    return compared.where("action IS NOT NULL").drop("_stored", "_stored_at")
+    updated_at = F.col("updatedAt")
+    stamps = near.select("_id", F.lit(True).alias("_stored"), updated_at.alias("_stored_at"))
+    is_newer = F.coalesce(updated_at > F.col("_stored_at"), updated_at.isNotNull())
+    action = F.when(F.col("_stored").isNull(), "inserted").when(is_newer, "updated")
+    compared = incoming.join(stamps, "_id", "left").withColumn("action", action)
+    return compared.where(F.col("action").isNotNull()).drop("_stored", "_stored_at")
 
 
 def apply_changes(stored: DataFrame, changes: DataFrame) -> DataFrame:
     """The stored table after :func:`newer_documents`; untouched rows have ``action`` kept."""
     near = narrow_to(stored, changes, ["_id"]).join(changes.select("_id"), "_id", "left_anti")
     kept = untouched_by(stored, changes, ["_id"]).unionByName(near)
-    return append_patients(kept.selectExpr("*", "'kept' AS action"), changes)
+    return kept.withColumn("action", F.lit("kept")).unionByName(changes, allowMissingColumns=True)

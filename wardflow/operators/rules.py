@@ -16,7 +16,6 @@ from pyspark.sql.types import StructType
 from wardflow.functions.keywords import ORDER_TEXTS, KeywordRule
 from wardflow.functions.labs import LabRule, Limit, ReportRule
 from wardflow.functions.notes import NOTE_HEADINGS
-from wardflow.functions.sql import literal, text_array
 from wardflow.functions.whole import whole_or_typed
 from wardflow.schemas import TEXT, TEXTS, WHOLE_DOCUMENT
 from wardflow.session import materialize
@@ -51,19 +50,19 @@ def apply_rules_to_any_field(
     ``own_rules`` are applied too, and replace the stored rules of the same names.
     """
     for name, rule in (own_rules or {}).items():
-        own = rules.sparkSession.range(1).selectExpr(
-            f"{literal(name)} AS rule_name",
-            f"{text_array(filter(None, rule.keywords))} AS keywords",
-            f"{text_array(filter(None, rule.targets))} AS targets",
+        own = rules.sparkSession.range(1).select(
+            F.lit(name).alias("rule_name"),
+            F.lit(list(rule.keywords)).cast("array<string>").alias("keywords"),
+            F.lit(list(rule.targets)).cast("array<string>").alias("targets"),
         )
-        rules = rules.where(f"rule_name != {literal(name)}").unionByName(own, True)
+        rules = rules.where(F.col("rule_name") != name).unionByName(own, allowMissingColumns=True)
 
     def to_rule(row: Row) -> KeywordRule:
         targets = [target for target in row.targets or () if target != "*"]
         return KeywordRule(row.keywords or (), targets)
 
-    whole = f"{whole_or_typed(ingested.schema)} AS {WHOLE_DOCUMENT}"
-    documents = ingested.selectExpr("_id", "notes", whole)
+    whole = whole_or_typed(ingested.schema).alias(WHOLE_DOCUMENT)
+    documents = ingested.select("_id", "notes", whole)
     return _apply(documents, rules, to_rule, "matched", RULES_PER_SCAN)
 
 
@@ -89,7 +88,7 @@ def _apply(
     """One scan per page of rules. A full page is written out, so that no plan outgrows a page."""
     results = []
     for page in _pages(rules, page_size):
-        names = F.expr(text_array(row.rule_name for row in page))
+        names = F.lit([row.rule_name for row in page]).cast("array<string>")
         outcomes = F.array(*(to_rule(row).column(patients.schema) for row in page))
         by_rule = F.map_from_arrays(names, outcomes.cast("array<boolean>"))
         result = patients.select("_id", F.explode(by_rule).alias("rule_name", outcome))
@@ -105,4 +104,4 @@ def _pages(rules: DataFrame, size: int) -> Iterator[list[Row]]:
         yield page
         if len(page) < size:
             return
-        remaining = rules.where(f"rule_name > {literal(page[-1].rule_name)}")
+        remaining = rules.where(F.col("rule_name") > page[-1].rule_name)

@@ -11,11 +11,10 @@ from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from wardflow.functions.sql import aliased, columns, named_struct
-from wardflow.functions.values import period_number, period_offset
+from wardflow.functions.values import identifier, period_number, period_offset
 from wardflow.operators.joins import join_lookup
 from wardflow.session import materialize
 
@@ -23,13 +22,7 @@ MAX_ROWS_SETTING = "spark.wardflow.maxRowsPerKey"
 DEFAULT_MAX_ROWS = 20_000
 
 _KEY_BUCKETS = 2**16
-_ALL_ROWS = "ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
-_BEFORE = "RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
-
-
-def over(partition: Sequence[str], order: str, frame: str = "") -> str:
-    """A window clause."""
-    return f"OVER (PARTITION BY {', '.join(partition)} ORDER BY {order} {frame})"
+_BEFORE = (Window.unboundedPreceding, -1)
 
 
 def by_key_size(
@@ -43,33 +36,36 @@ def by_key_size(
     times, so it should be a scan or a written table.
     """
     max_rows = int(rows.sparkSession.conf.get(MAX_ROWS_SETTING, str(DEFAULT_MAX_ROWS)))
-    key_hash = f"xxhash64({', '.join(keys)})"
-    large = rows.groupBy(*columns(key_hash=key_hash)).count().where(f"count > {max_rows}")
-    (buckets,) = large.selectExpr(f"collect_set(pmod(key_hash, {_KEY_BUCKETS}))").first()
+    key_hash = F.xxhash64(*keys)
+    large = rows.groupBy(key_hash.alias("key_hash")).count().where(F.col("count") > max_rows)
+    (buckets,) = large.select(F.collect_set(F.pmod("key_hash", F.lit(_KEY_BUCKETS)))).first()
     if not buckets:
         return compute(rows.repartition(*keys), Windows(keys))
-    is_large = f"pmod({key_hash}, {_KEY_BUCKETS}) IN ({', '.join(map(str, buckets))})"
-    ordinary = compute(rows.where(f"NOT {is_large}").repartition(*keys), Windows(keys))
+    is_large = F.pmod(key_hash, F.lit(_KEY_BUCKETS)).isin(buckets)
+    ordinary = compute(rows.where(~is_large).repartition(*keys), Windows(keys))
     return ordinary.unionByName(compute(rows.where(is_large), SlicedWindows(keys)))
 
 
 def _own_and_carried(rows: DataFrame, time: str, span: timedelta) -> DataFrame:
-    return rows.selectExpr("*", "explode(array(0, 1)) AS _carried").selectExpr(
+    return rows.withColumn("_carried", F.explode(F.lit([0, 1]))).select(
         "*",
-        f"{period_number(time, span)} + _carried AS _period",
-        f"{period_offset(time, span)} AS _offset",
+        (period_number(time, span) + F.col("_carried")).alias("_period"),
+        period_offset(time, span).alias("_offset"),
     )
 
 
-def _own_plus_carried(earlier: str, later: str, column: str) -> str:
-    return f"""coalesce(sum(IF(_carried = 0, {column}, NULL)) {earlier}, 0)
-        + coalesce(sum(IF(_carried = 1, {column}, NULL)) {later}, 0)"""
+def _own_plus_carried(earlier: WindowSpec, later: WindowSpec, column: str) -> Column:
+    value, is_carried = F.col(column), F.col("_carried") == 1
+    own = F.sum(F.when(~is_carried, value)).over(earlier)
+    carried = F.sum(F.when(is_carried, value)).over(later)
+    return F.coalesce(own, F.lit(0)) + F.coalesce(carried, F.lit(0))
 
 
 def _sums_within(copies: DataFrame, group: Sequence[str], sums: Mapping[str, str]) -> DataFrame:
-    windows = over(group, "_offset"), over(group, "_offset DESC", _BEFORE)
-    totals = {name: _own_plus_carried(*windows, column) for name, column in sums.items()}
-    return copies.selectExpr("*", *aliased(totals)).where("_carried = 0")
+    earlier = Window.partitionBy(*group).orderBy("_offset")
+    later = Window.partitionBy(*group).orderBy(F.desc("_offset")).rangeBetween(*_BEFORE)
+    totals = {name: _own_plus_carried(earlier, later, column) for name, column in sums.items()}
+    return copies.withColumns(totals).where(F.col("_carried") == 0)
 
 
 @dataclass(frozen=True)
@@ -80,15 +76,15 @@ class Windows:
     sliced = False
 
     def with_lags(
-        self, points: DataFrame, time: str, value: str, lags: Mapping[str, int]
+        self, points: DataFrame, time: str, value: Column | str, lags: Mapping[str, int]
     ) -> DataFrame:
         """Add, under each name of ``lags``, ``value`` as it was that many points earlier.
 
         A negative lag looks ahead. ``points`` has one row per key and non-null ``time``.
         """
-        window = over(self.keys, time)
-        lagged = (f"lag({value}, {steps}) {window} AS {name}" for name, steps in lags.items())
-        return points.selectExpr("*", *lagged)
+        window = Window.partitionBy(*self.keys).orderBy(time)
+        lagged = {name: F.lag(value, steps).over(window) for name, steps in lags.items()}
+        return points.withColumns(lagged)
 
     def with_trailing_sums(
         self, rows: DataFrame, time: str, span: timedelta, sums: Mapping[str, str]
@@ -104,18 +100,17 @@ class Windows:
         return summed.select(*rows.columns, *sums)
 
     def with_running_total(
-        self, rows: DataFrame, order: Sequence[str], weight: str = "1L"
+        self, rows: DataFrame, order: Sequence[Column | str], weight: str | None = None
     ) -> DataFrame:
         """Add the key's ``total`` of ``weight``, and ``running``, its sum up to each row.
 
-        With the default weight these are the key's size and the row's rank in ``order``.
+        Without a weight these are the key's size and the row's rank in ``order``.
         """
-        in_order = ", ".join(order)
-        whole = over(self.keys, in_order, _ALL_ROWS)
-        so_far = over(self.keys, in_order, "ROWS UNBOUNDED PRECEDING")
-        return rows.selectExpr(
-            "*", f"sum({weight}) {whole} AS total", f"sum({weight}) {so_far} AS running"
-        )
+        in_order = Window.partitionBy(*self.keys).orderBy(*order)
+        whole = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+        so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        total = F.sum(weight or F.lit(1))
+        return rows.withColumns({"total": total.over(whole), "running": total.over(so_far)})
 
 
 @dataclass(frozen=True)
@@ -124,27 +119,28 @@ class SlicedWindows(Windows):
 
     sliced = True
 
-    def cut(self, rows: DataFrame, order: Sequence[str]) -> DataFrame:
+    def cut(self, rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
         """Add ``_slice``, which cuts the rows into even stretches along the keys and ``order``.
 
         The slices come from range partitioning, so it does not matter how the rows are bunched.
         They are written down so that they stay the same when a task is retried.
         """
-        ranged = rows.repartitionByRange(*map(F.expr, [*self.keys, *order]))
-        return materialize(ranged.selectExpr("*", "spark_partition_id() AS _slice"))
+        ranged = rows.repartitionByRange(*self.keys, *order)
+        return materialize(ranged.withColumn("_slice", F.spark_partition_id()))
 
     def with_lags(
-        self, points: DataFrame, time: str, value: str, lags: Mapping[str, int]
+        self, points: DataFrame, time: str, value: Column | str, lags: Mapping[str, int]
     ) -> DataFrame:
         """Rows well inside a slice are settled there; those at its ends meet the other ends."""
         back, ahead = max(0, *lags.values()), -min(0, *lags.values())
         reach = back + ahead
         per_slice = Windows([*self.keys, "_slice"])
         placed = per_slice.with_running_total(self.cut(points, [time]), [time])
-        is_settled = f"running > {back} AND running <= total - {ahead}"
+        place, size = F.col("running"), F.col("total")
+        is_settled = (place > back) & (place <= size - ahead)
         settled = per_slice.with_lags(placed, time, value, lags).where(is_settled)
-        ends = placed.where(f"running <= {reach} OR running > total - {reach}")
-        stitched = super().with_lags(ends, time, value, lags).where(f"NOT ({is_settled})")
+        ends = placed.where((place <= reach) | (place > size - reach))
+        stitched = super().with_lags(ends, time, value, lags).where(~is_settled)
         return settled.unionByName(stitched).drop("_slice", "running", "total")
 
     def with_trailing_sums(
@@ -154,33 +150,38 @@ class SlicedWindows(Windows):
         sliced = self.cut(_own_and_carried(rows, time, span), ["_period", "_offset"])
         period, in_slice = [*self.keys, "_period"], [*self.keys, "_period", "_slice"]
 
-        weights = {column: f"sum({column})" for column in sums.values()}
-        others = over(period, "_slice", _BEFORE), over(period, "_slice DESC", _BEFORE)
-        outside = {name: _own_plus_carried(*others, column) for name, column in sums.items()}
+        earlier = Window.partitionBy(*period).orderBy("_slice").rangeBetween(*_BEFORE)
+        later = Window.partitionBy(*period).orderBy(F.desc("_slice")).rangeBetween(*_BEFORE)
+        outside = (_own_plus_carried(earlier, later, sums[name]).alias(name) for name in sums)
         elsewhere = (
             sliced.groupBy(*in_slice, "_carried")
-            .agg(*columns(**weights))
-            .selectExpr(*in_slice, "_carried", f"{named_struct(outside)} AS _elsewhere")
+            .agg(*(F.sum(column).alias(column) for column in dict.fromkeys(sums.values())))
+            .select(*in_slice, "_carried", F.struct(*outside).alias("_elsewhere"))
         )
         summed = _sums_within(sliced, in_slice, sums)
         joined = join_lookup(summed, elsewhere, [*in_slice, "_carried"], "inner", nulls_match=True)
-        totals = {name: F.expr(f"{name} + _elsewhere.{name}") for name in sums}
+        totals = {name: F.col(name) + F.col("_elsewhere")[name] for name in sums}
         return joined.withColumns(totals).select(*rows.columns, *sums)
 
     def with_running_total(
-        self, rows: DataFrame, order: Sequence[str], weight: str = "1L", slice_by: str | None = None
+        self,
+        rows: DataFrame,
+        order: Sequence[Column | str],
+        weight: str | None = None,
+        slice_by: Column | None = None,
     ) -> DataFrame:
         """Totals within each slice are raised by the weight of the slices before it.
 
         Where even slices are known beforehand, ``slice_by`` spares :meth:`cut`. It must have a
         bounded number of values and never decrease along ``order``.
         """
-        sliced = rows.withColumn("_slice", F.expr(slice_by)) if slice_by else self.cut(rows, order)
+        sliced = self.cut(rows, order) if slice_by is None else rows.withColumn("_slice", slice_by)
         in_slice = [*self.keys, "_slice"]
-        weights = sliced.groupBy(*in_slice).agg(*columns(_weight=f"sum({weight})"))
+        weights = sliced.groupBy(*in_slice).agg(F.sum(weight or F.lit(1)).alias("_weight"))
         offsets = super().with_running_total(weights, ["_slice"], "_weight")
-        offsets = offsets.selectExpr(*in_slice, "total", "running - _weight AS _before")
+        before = F.col("running") - F.col("_weight")
+        offsets = offsets.select(*in_slice, "total", before.alias("_before"))
         within = Windows(in_slice).with_running_total(sliced, order, weight).drop("total")
-        return join_lookup(within, offsets, in_slice, "inner", nulls_match=True).selectExpr(
-            "* EXCEPT (_slice, running, _before)", "_before + running AS running"
-        )
+        joined = join_lookup(within, offsets, in_slice, "inner", nulls_match=True)
+        running = F.col("_before") + F.col("running")
+        return joined.select(*map(identifier, rows.columns), "total", running.alias("running"))

@@ -3,8 +3,8 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from wardflow.functions.sql import columns
 from wardflow.functions.values import utc_day
 from wardflow.operators.history import with_stay
 from wardflow.operators.trends import dated
@@ -16,37 +16,37 @@ _SKETCH_BITS = 16
 
 def measures(history: DataFrame, *carried: str) -> DataFrame:
     """One row per non-null rate: the ``carried`` columns, ``measure`` (HR or RR) and ``value``."""
-    long = history.selectExpr(*carried, "stack(2, 'HR', HR, 'RR', RR) AS (measure, value)")
-    return long.where("value IS NOT NULL")
+    long = history.unpivot(list(carried), ["HR", "RR"], "measure", "value")
+    return long.where(F.col("value").isNotNull())
 
 
 def stay_summary(history: DataFrame) -> DataFrame:
     """Per stay, the span, range and mean of its distinct readings, and whether it is still open."""
-    readings = with_stay(history).groupBy(*READING).agg(
-        *columns(is_open="bool_or(isDischarged IS NOT TRUE)")
-    )
-    statistics = {
-        f"{name}_{rate.lower()}": f"{function}({rate})"
+    is_open = F.bool_or(~F.col("isDischarged").eqNullSafe(True))
+    readings = with_stay(history).groupBy(*READING).agg(is_open.alias("is_open"))
+    statistics = (
+        function(rate).alias(f"{name}_{rate.lower()}")
         for rate in ("HR", "RR")
-        for name, function in (("min", "min"), ("mean", "avg"), ("max", "max"))
-    }
+        for name, function in (("min", F.min), ("mean", F.avg), ("max", F.max))
+    )
     return readings.groupBy(*STAY).agg(
-        *columns(
-            readings="count(*)",
-            first_time="min(vitalTimestamp)",
-            last_time="max(vitalTimestamp)",
-            **statistics,
-            is_open="bool_or(is_open)",
-        )
+        F.count("*").alias("readings"),
+        F.min("vitalTimestamp").alias("first_time"),
+        F.max("vitalTimestamp").alias("last_time"),
+        *statistics,
+        F.bool_or("is_open").alias("is_open"),
     )
 
 
 def rate_percentiles(history: DataFrame, rank_error: float = 0.001) -> DataFrame:
     """Each hospital's 5th, 50th and 95th percentile of both rates, from mergeable sketches."""
-    estimate = f"approx_percentile(value, array(0.05, 0.5, 0.95), {round(1 / rank_error)})"
-    groups = measures(history, "hospitalName").groupBy("hospitalName", "measure")
-    return groups.agg(*columns(readings="count(*)", found=estimate)).selectExpr(
-        "* EXCEPT (found)", "found[0] AS p05", "found[1] AS p50", "found[2] AS p95"
+    estimate = F.approx_percentile("value", [0.05, 0.5, 0.95], round(1 / rank_error))
+    return (
+        measures(history, "hospitalName")
+        .groupBy("hospitalName", "measure")
+        .agg(F.count("*").alias("readings"), estimate.alias("found"))
+        .withColumns({name: F.col("found")[at] for at, name in enumerate(("p05", "p50", "p95"))})
+        .drop("found")
     )
 
 
@@ -55,22 +55,19 @@ def monitored_stays(history: DataFrame) -> DataFrame:
 
     The history is read once into one sketch per day; weeks are unions of those sketches.
     """
-    days = dated(history).groupBy(*columns(charted=utc_day("vitalTimestamp"))).agg(
-        *columns(
-            readings="count(*)",
-            sketch=f"hll_sketch_agg(xxhash64(cpmrn, encounter), {_SKETCH_BITS})",
-        )
+    days = dated(history).groupBy(utc_day("vitalTimestamp").alias("charted")).agg(
+        F.count("*").alias("readings"),
+        F.hll_sketch_agg(F.xxhash64(*STAY), _SKETCH_BITS).alias("sketch"),
     )
-    weeks = days.selectExpr("*", "explode(sequence(0, 6)) AS age")
+    is_same_day = F.col("age") == 0
     return (
-        weeks.groupBy(*columns(day="date_add(charted, age)"))
+        days.withColumn("age", F.explode(F.sequence(F.lit(0), F.lit(6))))
+        .groupBy(F.date_add("charted", "age").alias("day"))
         .agg(
-            *columns(
-                readings="max(IF(age = 0, readings, NULL))",
-                stays="max(IF(age = 0, hll_sketch_estimate(sketch), NULL))",
-                week="hll_sketch_estimate(hll_union_agg(sketch))",
-            )
+            F.max(F.when(is_same_day, F.col("readings"))).alias("readings"),
+            F.max(F.when(is_same_day, F.hll_sketch_estimate("sketch"))).alias("stays"),
+            F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("week"),
         )
-        .where("readings IS NOT NULL")
-        .selectExpr("* EXCEPT (week)", "greatest(stays, week) AS stays_7d")
+        .where(F.col("readings").isNotNull())
+        .select("day", "readings", "stays", F.greatest("stays", "week").alias("stays_7d"))
     )

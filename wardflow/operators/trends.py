@@ -8,20 +8,12 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
-
-from wardflow.functions.sql import columns
-from wardflow.functions.values import (
-    DAY,
-    HOUR,
-    hours_between,
-    micros,
-    micros_between,
-    period_number,
-    period_start,
-)
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from wardflow.functions.values import DAY, HOUR, hours_between, micros, period_number, period_start
 from wardflow.operators.history import with_stay
-from wardflow.operators.sequences import Windows, by_key_size, over
+from wardflow.operators.sequences import Windows, by_key_size
 from wardflow.schemas import BED, STAY
 
 TIME = "vitalTimestamp"
@@ -29,34 +21,34 @@ TIME = "vitalTimestamp"
 # Breaths per minute above which breathing counts as fast.
 FAST_RR = 24
 
-# Aggregates that can be added up over any stretch of time to give its count and mean rates.
-RATE_SUMS = {
-    "readings": "count(*)",
-    "hr_sum": "sum(HR)",
-    "hr_count": "count(HR)",
-    "rr_sum": "sum(RR)",
-    "rr_count": "count(RR)",
-}
-
 
 def dated(history: DataFrame) -> DataFrame:
     """The rows that have a stay and a time."""
-    return with_stay(history).where(f"{TIME} IS NOT NULL")
+    return with_stay(history).where(F.col(TIME).isNotNull())
 
 
-def points(history: DataFrame, **aggregates: str) -> DataFrame:
-    """One row per stay and distinct time."""
-    return dated(history).groupBy(*STAY, TIME).agg(*columns(**aggregates))
+def rate_sums() -> list[Column]:
+    """Aggregates that can be added up over any stretch of time to give its mean rates."""
+    return [
+        F.sum("HR").alias("hr_sum"),
+        F.count("HR").alias("hr_count"),
+        F.sum("RR").alias("rr_sum"),
+        F.count("RR").alias("rr_count"),
+    ]
 
 
 def with_trailing_rates(rows: DataFrame, windows: Windows, span: timedelta) -> DataFrame:
-    """Add ``trailing_readings``, ``trailing_hr`` and ``trailing_rr`` from :data:`RATE_SUMS`."""
-    totals = {f"_{name}": name for name in RATE_SUMS}
-    return windows.with_trailing_sums(rows, TIME, span, totals).selectExpr(
-        f"* EXCEPT ({', '.join(totals)})",
-        "_readings AS trailing_readings",
-        "try_divide(_hr_sum, _hr_count) AS trailing_hr",
-        "try_divide(_rr_sum, _rr_count) AS trailing_rr",
+    """Add ``trailing_readings``, ``trailing_hr`` and ``trailing_rr`` over the last ``span``.
+
+    ``rows`` has a count of ``readings`` and the columns of :func:`rate_sums`.
+    """
+    sums = ("readings", "hr_sum", "hr_count", "rr_sum", "rr_count")
+    summed = windows.with_trailing_sums(rows, TIME, span, {f"_{name}": name for name in sums})
+    return summed.select(
+        *rows.columns,
+        F.col("_readings").alias("trailing_readings"),
+        F.try_divide("_hr_sum", "_hr_count").alias("trailing_hr"),
+        F.try_divide("_rr_sum", "_rr_count").alias("trailing_rr"),
     )
 
 
@@ -67,27 +59,29 @@ def hourly_vitals(history: DataFrame, carry_hours: int = 6) -> DataFrame:
     """
     hours = (
         dated(history)
-        .groupBy(*STAY, *columns(hour=period_number(TIME, HOUR)))
-        .agg(*columns(readings="count(*)", HR="avg(HR)", RR="avg(RR)"))
+        .groupBy(*STAY, period_number(TIME, HOUR).alias("hour"))
+        .agg(F.count("*").alias("readings"), F.avg("HR").alias("HR"), F.avg("RR").alias("RR"))
     )
-    window = over(STAY, "hour")
-    last_measured = [
-        f"last(IF({rate} IS NULL, NULL, struct(hour, {rate} AS mean)), true) {window} AS {rate}"
-        for rate in ("HR", "RR")
-    ]
-    spans = hours.selectExpr(
-        *STAY,
-        "hour",
-        "readings",
-        f"least(hour + {carry_hours}, lead(hour) {window} - 1) AS until",
-        *last_measured,
+    hour, slot = F.col("hour"), F.col("slot")
+    in_order = Window.partitionBy(*STAY).orderBy(hour)
+
+    def last_measured(rate: str) -> Column:
+        measured = F.when(F.col(rate).isNotNull(), F.struct(hour, F.col(rate).alias("mean")))
+        return F.last(measured, ignorenulls=True).over(in_order).alias(rate)
+
+    def if_recent(rate: str) -> Column:
+        return F.when(slot - F.col(rate)["hour"] <= carry_hours, F.col(rate)["mean"]).alias(rate)
+
+    until = F.least(hour + carry_hours, F.lead(hour).over(in_order) - 1)
+    spans = hours.select(
+        *STAY, hour, "readings", until.alias("until"), last_measured("HR"), last_measured("RR")
     )
-    return spans.selectExpr("*", "explode(sequence(hour, until)) AS slot").selectExpr(
+    return spans.withColumn("slot", F.explode(F.sequence(hour, "until"))).select(
         *STAY,
-        f"{period_start('slot', HOUR)} AS hour_start",
-        "IF(slot = hour, readings, 0) AS readings",
-        f"IF(slot - HR.hour <= {carry_hours}, HR.mean, NULL) AS HR",
-        f"IF(slot - RR.hour <= {carry_hours}, RR.mean, NULL) AS RR",
+        period_start(slot, HOUR).alias("hour_start"),
+        F.when(slot == hour, F.col("readings")).otherwise(0).alias("readings"),
+        if_recent("HR"),
+        if_recent("RR"),
     )
 
 
@@ -95,21 +89,22 @@ def rolling_vitals(history: DataFrame) -> DataFrame:
     """At every time of a stay: its rates, the previous ones and the means of the last 24 hours."""
 
     def compute(rows: DataFrame, windows: Windows) -> DataFrame:
-        rates = with_trailing_rates(points(rows, **RATE_SUMS), windows, DAY).selectExpr(
-            "*", "try_divide(hr_sum, hr_count) AS HR", "try_divide(rr_sum, rr_count) AS RR"
+        points = rows.groupBy(*STAY, TIME).agg(F.count("*").alias("readings"), *rate_sums())
+        rates = with_trailing_rates(points, windows, DAY).withColumns(
+            {"HR": F.try_divide("hr_sum", "hr_count"), "RR": F.try_divide("rr_sum", "rr_count")}
         )
-        return windows.with_lags(rates, TIME, "struct(HR, RR)", {"previous": 1})
+        return windows.with_lags(rates, TIME, F.struct("HR", "RR"), {"previous": 1})
 
-    return by_key_size(dated(history), STAY, compute).selectExpr(
+    return by_key_size(dated(history), STAY, compute).select(
         *STAY,
         TIME,
         "HR",
         "RR",
-        "previous.HR AS previous_hr",
-        "previous.RR AS previous_rr",
-        "trailing_readings AS readings_24h",
-        "trailing_hr AS mean_hr_24h",
-        "trailing_rr AS mean_rr_24h",
+        F.col("previous.HR").alias("previous_hr"),
+        F.col("previous.RR").alias("previous_rr"),
+        F.col("trailing_readings").alias("readings_24h"),
+        F.col("trailing_hr").alias("mean_hr_24h"),
+        F.col("trailing_rr").alias("mean_rr_24h"),
     )
 
 
@@ -121,31 +116,32 @@ def charting_gaps(history: DataFrame, longer_than: timedelta = 12 * HOUR) -> Dat
     """
     periods = (
         dated(history)
-        .groupBy(*STAY, *columns(period=period_number(TIME, longer_than)))
-        .agg(*columns(gap_end=f"min({TIME})", last_time=f"max({TIME})"))
+        .groupBy(*STAY, period_number(TIME, longer_than).alias("period"))
+        .agg(F.min(TIME).alias("gap_end"), F.max(TIME).alias("last_time"))
     )
-    pairs = periods.selectExpr(
-        *STAY, f"lag(last_time) {over(STAY, 'period')} AS gap_start", "gap_end"
+    gap_start = F.lag("last_time").over(Window.partitionBy(*STAY).orderBy("period"))
+    return (
+        periods.select(*STAY, gap_start.alias("gap_start"), "gap_end")
+        .where(F.unix_micros("gap_end") - F.unix_micros("gap_start") > micros(longer_than))
+        .withColumn("gap_hours", hours_between("gap_start", "gap_end"))
     )
-    gaps = pairs.where(f"{micros_between('gap_start', 'gap_end')} > {micros(longer_than)}L")
-    return gaps.selectExpr("*", f"{hours_between('gap_start', 'gap_end')} AS gap_hours")
 
 
 def bed_moves(history: DataFrame) -> DataFrame:
     """Each time at which a stay's bed differs from the one before; of several beds the least."""
 
     def compute(rows: DataFrame, windows: Windows) -> DataFrame:
-        beds = points(rows, bed=f"min(struct({', '.join(BED)}))")
+        beds = rows.groupBy(*STAY, TIME).agg(F.min(F.struct(*BED)).alias("bed"))
         return windows.with_lags(beds, TIME, "bed", {"earlier": 1})
 
     placed = dated(history).dropna(subset=list(BED))
-    moves = by_key_size(placed, STAY, compute).where("bed != earlier")
+    moves = by_key_size(placed, STAY, compute).where(F.col("bed") != F.col("earlier"))
     parts = dict(zip(("hospital", "unit", "bed"), BED))
-    return moves.selectExpr(
+    return moves.select(
         *STAY,
-        f"{TIME} AS moved_at",
-        *(f"earlier.{field} AS from_{part}" for part, field in parts.items()),
-        *(f"bed.{field} AS to_{part}" for part, field in parts.items()),
+        F.col(TIME).alias("moved_at"),
+        *(F.col("earlier")[field].alias(f"from_{part}") for part, field in parts.items()),
+        *(F.col("bed")[field].alias(f"to_{part}") for part, field in parts.items()),
     )
 
 
@@ -160,42 +156,46 @@ def fast_breathing_episodes(
     shown = (*STAY, "start_time", "end_time", "points", "peak_rr", "fast")
 
     def compute(rows: DataFrame, windows: Windows) -> DataFrame:
-        single = points(rows, peak_rr="max(RR)").selectExpr(
+        peaks = rows.groupBy(*STAY, TIME).agg(F.max("RR").alias("peak_rr"))
+        single = peaks.select(
             "*",
-            f"peak_rr > {float(above)}D AS fast",
-            f"{TIME} AS start_time",
-            f"{TIME} AS end_time",
-            "1L AS points",
+            (F.col("peak_rr") > above).alias("fast"),
+            F.col(TIME).alias("start_time"),
+            F.col(TIME).alias("end_time"),
+            F.lit(1).alias("points"),
         )
         if not windows.sliced:
             return _merge_series(single, STAY, max_gap).select(*shown)
         pieces = _merge_series(windows.cut(single, [TIME]), [*STAY, "_slice"], max_gap)
-        joined = _merge_series(pieces.where("opens OR closes"), STAY, max_gap, may_join="opens")
-        return pieces.where("NOT (opens OR closes)").select(*shown).union(joined.select(*shown))
+        touches_end = F.col("opens") | F.col("closes")
+        joined = _merge_series(pieces.where(touches_end), STAY, max_gap, across_slices=True)
+        return pieces.where(~touches_end).select(*shown).union(joined.select(*shown))
 
-    series = by_key_size(dated(history).where("RR IS NOT NULL"), STAY, compute)
-    return series.where("fast AND points >= 2").drop("fast")
+    series = by_key_size(dated(history).where(F.col("RR").isNotNull()), STAY, compute)
+    return series.where(F.col("fast") & (F.col("points") >= 2)).drop("fast")
 
 
 def _merge_series(
-    pieces: DataFrame, partition: Sequence[str], max_gap: timedelta, may_join: str = "true"
+    pieces: DataFrame, partition: Sequence[str], max_gap: timedelta, across_slices: bool = False
 ) -> DataFrame:
     """Join close neighbours of the same pace, and mark the first and last series."""
-    window = over(partition, "start_time")
-    gap = micros_between(f"lag(end_time) {window}", "start_time")
-    continues = f"{may_join} AND fast = lag(fast) {window} AND {gap} <= {micros(max_gap)}L"
-    marked = pieces.selectExpr(
-        "*", f"IF({continues}, 0, 1) AS begins", f"lead(fast) {window} IS NULL AS is_last"
+    in_order = Window.partitionBy(*partition).orderBy("start_time")
+    gap = F.unix_micros("start_time") - F.unix_micros(F.lag("end_time").over(in_order))
+    continues = (F.col("fast") == F.lag("fast").over(in_order)) & (gap <= micros(max_gap))
+    if across_slices:
+        continues &= F.col("opens")
+    marked = pieces.select(
+        "*",
+        F.when(continues, 0).otherwise(1).alias("begins"),
+        F.lead("fast").over(in_order).isNull().alias("is_last"),
     )
-    numbered = marked.selectExpr("*", f"sum(begins) {window} AS series")
+    numbered = marked.withColumn("series", F.sum("begins").over(in_order))
     merged = numbered.groupBy(*partition, "series", "fast").agg(
-        *columns(
-            start_time="min(start_time)",
-            end_time="max(end_time)",
-            points="sum(points)",
-            peak_rr="max(peak_rr)",
-            opens="series = 1",
-            closes="bool_or(is_last)",
-        )
+        F.min("start_time").alias("start_time"),
+        F.max("end_time").alias("end_time"),
+        F.sum("points").alias("points"),
+        F.max("peak_rr").alias("peak_rr"),
+        (F.col("series") == 1).alias("opens"),
+        F.bool_or("is_last").alias("closes"),
     )
     return merged.drop("series")

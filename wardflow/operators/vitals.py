@@ -2,53 +2,54 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from wardflow.functions.sql import columns
 from wardflow.operators.patients import admitted
+from wardflow.schemas import BED, HISTORY_FLAGS
+
 
-# A document's stay under the column names of the history.
-DOCUMENT_STAY = ("CPMRN AS cpmrn", "encounters AS encounter")
+def document_stay() -> list[Column]:
+    """A document's stay under the column names of the history."""
+    return [F.col("CPMRN").alias("cpmrn"), F.col("encounters").alias("encounter")]
 
 
-def is_reading(entry: str) -> str:
+def is_reading(entry: Column) -> Column:
     """Whether a vitals entry is verified and has a rate. Zero is a rate; no range is checked."""
-    return f"({entry}.isVerified AND coalesce({entry}.daysHR, {entry}.daysRR) IS NOT NULL)"
+    return entry["isVerified"] & (entry["daysHR"].isNotNull() | entry["daysRR"].isNotNull())
 
 
 def explode_vitals(patients: DataFrame, *carried: str) -> DataFrame:
     """One row per non-null vitals entry, with the stay, bed and ``carried`` document columns."""
-    entries = patients.selectExpr("*", "explode(vitals) AS entry").where("entry IS NOT NULL")
-    return entries.selectExpr(
+    entries = patients.withColumn("entry", F.explode("vitals")).where(F.col("entry").isNotNull())
+    return entries.select(
         *carried,
-        *DOCUMENT_STAY,
-        "hospitalName",
-        "unitName",
-        "bedNo",
-        "entry.daysHR AS HR",
-        "entry.daysRR AS RR",
-        "entry.timestamp AS vitalTimestamp",
-        "ICUAdmitDate AS admissionTime",
-        "entry.isVerified AS isVerified",
+        *document_stay(),
+        *BED,
+        F.col("entry.daysHR").alias("HR"),
+        F.col("entry.daysRR").alias("RR"),
+        F.col("entry.timestamp").alias("vitalTimestamp"),
+        F.col("ICUAdmitDate").alias("admissionTime"),
+        "entry.isVerified",
     )
 
 
 def verified(entries: DataFrame) -> DataFrame:
     """The exploded entries that a clinician has verified."""
-    return entries.where("isVerified")
+    return entries.where(F.col("isVerified"))
 
 
 def measured(entries: DataFrame) -> DataFrame:
     """The exploded entries that have a heart rate or a respiratory rate."""
-    return entries.where("HR IS NOT NULL OR RR IS NOT NULL")
+    return entries.where(F.col("HR").isNotNull() | F.col("RR").isNotNull())
 
 
 def extract_readings(patients: DataFrame, *carried: str) -> DataFrame:
     """The documents' readings in the history's columns, both flags false. Repeats stay."""
     readings = measured(verified(explode_vitals(patients, *carried)))
-    return readings.selectExpr(
-        "* EXCEPT (isVerified)", "false AS isChosenForExperiment", "false AS isDischarged"
-    )
+    return readings.drop("isVerified").withColumns(dict.fromkeys(HISTORY_FLAGS, F.lit(False)))
 
 
 def vitals_snapshot(patients: DataFrame) -> DataFrame:
@@ -59,26 +60,23 @@ def vitals_snapshot(patients: DataFrame) -> DataFrame:
 def vitals_funnel(patients: DataFrame) -> DataFrame:
     """Per hospital, how many entries of admitted patients reach the history, and why not."""
 
-    def entries_where(condition: str) -> str:
-        return f"coalesce(array_size(filter(vitals, entry -> {condition})), 0)"
+    def entries_where(condition: Callable[[Column], Column]) -> Column:
+        return F.coalesce(F.array_size(F.filter("vitals", condition)), F.lit(0))
 
     per_document = admitted(patients).select(
         "hospitalName",
-        *columns(
-            charted=entries_where("entry IS NOT NULL"),
-            verified=entries_where("entry.isVerified"),
-            readings=entries_where(is_reading("entry")),
-            has_stay="CPMRN IS NOT NULL AND encounters IS NOT NULL",
-        ),
+        entries_where(lambda entry: entry.isNotNull()).alias("charted"),
+        entries_where(lambda entry: entry["isVerified"]).alias("verified"),
+        entries_where(is_reading).alias("readings"),
+        (F.col("CPMRN").isNull() | F.col("encounters").isNull()).alias("is_keyless"),
     )
+    readings, is_keyless = F.col("readings"), F.col("is_keyless")
     return per_document.groupBy("hospitalName").agg(
-        *columns(
-            patients="count(*)",
-            entries="sum(charted)",
-            unverified="sum(charted - verified)",
-            unmeasured="sum(verified - readings)",
-            keyless="sum(IF(has_stay, 0, readings))",
-            kept="sum(IF(has_stay, readings, 0))",
-            patients_without_readings="count_if(readings = 0 OR NOT has_stay)",
-        )
+        F.count("*").alias("patients"),
+        F.sum("charted").alias("entries"),
+        F.sum(F.col("charted") - F.col("verified")).alias("unverified"),
+        F.sum(F.col("verified") - readings).alias("unmeasured"),
+        F.sum(F.when(is_keyless, readings).otherwise(0)).alias("keyless"),
+        F.sum(F.when(is_keyless, 0).otherwise(readings)).alias("kept"),
+        F.count_if((readings == 0) | is_keyless).alias("patients_without_readings"),
     )

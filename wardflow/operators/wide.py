@@ -5,9 +5,10 @@ from __future__ import annotations
 from collections.abc import Iterable, Sequence
 from itertools import count
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from wardflow.functions.sql import aliased, identifier, let, literal
+from wardflow.functions.values import identifier, let
 from wardflow.functions.variants import as_object, as_text
 from wardflow.functions.whole import leaf_nodes, whole_or_typed
 from wardflow.schemas import KEPT_FIELDS, WHOLE_DOCUMENT
@@ -21,18 +22,16 @@ def wide_table(patients: DataFrame) -> DataFrame:
     """
     others = [name for name in patients.columns if name not in (*KEPT_FIELDS, WHOLE_DOCUMENT)]
     rows, paths = _with_cells(patients, others)
-    cells = dict(zip(distinct_names(paths, others), map(_cell, paths)))
     first = [name for name in others if name == "line_id"]
     last = [identifier(name) for name in others if name != "line_id"]
-    return rows.selectExpr(*first, *aliased(cells), *last)
+    return rows.select(*first, *_cell_columns(paths, others), *last)
 
 
 def with_untyped_fields(flat: DataFrame) -> DataFrame:
     """A flattened table with a further text column for each path that it has no column for."""
     rows, paths = _with_cells(flat, flat.columns)
     paths = sorted(set(paths) - set(flat.columns))
-    cells = dict(zip(distinct_names(paths, flat.columns), map(_cell, paths)))
-    return rows.selectExpr(*map(identifier, flat.columns), *aliased(cells))
+    return rows.select(*map(identifier, flat.columns), *_cell_columns(paths, flat.columns))
 
 
 def distinct_names(names: Iterable[str], taken: Iterable[str] = ()) -> list[str]:
@@ -47,14 +46,23 @@ def distinct_names(names: Iterable[str], taken: Iterable[str] = ()) -> list[str]
 
 def _with_cells(patients: DataFrame, kept: Sequence[str]) -> tuple[DataFrame, list[str]]:
     """The ``kept`` columns beside each document's paths and texts, and all the paths there are."""
-    leaves = leaf_nodes(as_object("whole"), "to_json(whole)")
-    cells = f"transform({leaves}, leaf -> struct(leaf.path, {as_text('leaf.value')} AS text))"
-    cells = let("whole", whole_or_typed(patients.schema), cells)
-    rows = materialize(patients.selectExpr(*map(identifier, kept), f"{cells} AS _cells"))
-    found = rows.selectExpr("explode(_cells.path) AS path").distinct().collect()
+    cells = let(
+        whole_or_typed(patients.schema),
+        lambda whole: F.transform(
+            leaf_nodes(as_object(whole), F.to_json(whole)),
+            lambda leaf: F.struct(leaf["path"].alias("path"), as_text(leaf["value"]).alias("text")),
+        ),
+    )
+    rows = materialize(patients.select(*map(identifier, kept), cells.alias("_cells")))
+    found = rows.select(F.explode("_cells.path").alias("path")).distinct().collect()
     paths = ["_id", *sorted(row.path for row in found if row.path != "_id")]
-    return rows.selectExpr("*", "_cells.path AS _paths", "_cells.text AS _texts"), paths
+    return rows.withColumns({"_paths": F.col("_cells.path"), "_texts": F.col("_cells.text")}), paths
 
 
-def _cell(path: str) -> str:
-    return f"get(_texts, int(array_position(_paths, {literal(path)})) - 1)"
+def _cell_columns(paths: Sequence[str], taken: Sequence[str]) -> list[Column]:
+    """Each path's text, under a name that is not ``taken``."""
+    own_paths, texts = F.col("_paths"), F.col("_texts")
+    return [
+        F.get(texts, F.array_position(own_paths, path).cast("int") - 1).alias(name)
+        for path, name in zip(paths, distinct_names(paths, taken))
+    ]

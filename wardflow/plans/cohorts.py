@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from wardflow.functions.notes import NOTE_HEADINGS
-from wardflow.functions.sql import aliased, identifier
+from wardflow.functions.values import identifier
 from wardflow.jobs import cohorts as jobs
 from wardflow.operators import cohorts
 from wardflow.operators.distress import FLAG_COLUMNS
@@ -48,7 +49,7 @@ def cohort_base_table(spark: SparkSession, data_dir: str) -> DataFrame:
     patients, cohort = tables.patients(spark, data_dir), tables.cohort(spark, data_dir)
     base = jobs.write_cohort_base(patients, cohort, work_folder(spark, "cohort-base")).base
     listed = ("study_arm", "enrolled_on", "name_csv", "remarks")
-    return base.selectExpr(*_OCCUPANT, "`age.year` AS age_year", *NOTE_HEADINGS, *listed)
+    return base.select(*_OCCUPANT, F.col("`age.year`").alias("age_year"), *NOTE_HEADINGS, *listed)
 
 
 def cohort_feature_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -74,9 +75,11 @@ def export_cohort_job(spark: SparkSession, data_dir: str) -> DataFrame:
         list_format="parquet",
         export_format="parquet",
     )
-    present = {name: f"nullif({identifier(name)}, '')" for name in result.base.columns}
-    cells = {name.replace(".", "_"): present.get(name, "string(NULL)") for name in _SHOWN_CELLS}
-    documents = result.base.selectExpr("_id", *aliased(cells)).dropDuplicates(["_id"])
+    cells = {name: F.lit(None).cast("string") for name in _SHOWN_CELLS}
+    for name in cells.keys() & result.base.columns:
+        cells[name] = F.nullif(identifier(name), F.lit(""))
+    shown = (cell.alias(name.replace(".", "_")) for name, cell in cells.items())
+    documents = result.base.select("_id", *shown).dropDuplicates(["_id"])
     rows = result.features.select("_id", *LISTED_BED, "study_arm", *FLAG_COLUMNS)
     return join_lookup(rows, documents, ["_id"])
 

@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from wardflow.functions.keywords import KeywordRule
@@ -32,8 +33,9 @@ def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return documents.accepted_documents(tables.export(spark, data_dir))
 
 
-def _entries(values: str) -> str:
-    return f"coalesce(array_size(array_compact({values})), 0)"
+def _entries(values: str) -> Column:
+    """The number of non-null items in a list; 0 without the list."""
+    return F.coalesce(F.array_size(F.array_compact(values)), F.lit(0))
 
 
 def rejected_documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -85,15 +87,15 @@ def export_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the export as a typed patient table and summarize each stored document."""
     table = StoredTable(spark, work_folder(spark, "patients"))
     exports.ingest_export(tables.export(spark, data_dir), table)
-    return table.read().selectExpr(
+    return table.read().select(
         "_id",
         "line_id",
         *_PLACE,
         "ICUAdmitDate",
         "updatedAt",
-        f"{_entries('vitals')} AS vitals_entries",
-        f"{_entries('documents')} AS lab_reports",
-        f"{_entries('notes.finalNotes')} AS final_notes",
+        _entries("vitals").alias("vitals_entries"),
+        _entries("documents").alias("lab_reports"),
+        _entries("notes.finalNotes").alias("final_notes"),
     )
 
 
@@ -111,8 +113,8 @@ def export_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the patient table brought up to date from the export, and show what happened."""
     table = StoredTable(spark, work_folder(spark, "patients"))
     lines, stored = tables.export(spark, data_dir), tables.patients(spark, data_dir)
-    return exports.upsert_export(lines, table, stored).selectExpr(
-        "_id", "action", *_PLACE, "updatedAt", f"{_entries('vitals')} AS vitals_entries"
+    return exports.upsert_export(lines, table, stored).select(
+        "_id", "action", *_PLACE, "updatedAt", _entries("vitals").alias("vitals_entries")
     )
 
 
@@ -120,12 +122,12 @@ def append_patients(spark: SparkSession, data_dir: str) -> DataFrame:
     """The collection and the exported documents, which carry more fields, as one table."""
     wider = StructType([*PATIENT, *record(apacheScore=INT, address=record(town=TEXT))])
     exported = documents.typed_patients(_documents(spark, data_dir), wider)
-    return patients.append_patients(tables.patients(spark, data_dir), exported).selectExpr(
+    return patients.append_patients(tables.patients(spark, data_dir), exported).select(
         "_id",
         "line_id",
         "CPMRN",
         "bedNo",
-        "age.year AS age_year",
+        F.col("age.year").alias("age_year"),
         "apacheScore",
-        "address.town AS address_town",
+        F.col("address.town").alias("address_town"),
     )

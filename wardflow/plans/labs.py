@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from wardflow.functions.values import any_of
 from wardflow.operators import labs, rules
 from wardflow.operators.distress import ABG, FLAGS, KETONES, RBS, with_distress_flags
 from wardflow.plans import tables
@@ -37,7 +39,7 @@ def lab_rule_flags(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def labs_by_label(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every report with a label that one of the distress flags reads."""
-    is_read = " OR ".join(rule.applies_to("report") for rule in (ABG, RBS, KETONES))
+    is_read = any_of(rule.applies_to(F.col("report")) for rule in (ABG, RBS, KETONES))
     reports = labs.lab_reports(tables.patients(spark, data_dir)).where(is_read)
     return reports.select("_id", "report_position", "report.label", "reported_at")
 
@@ -49,7 +51,7 @@ def latest_lab_reports(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def lab_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """All numeric lab results as a long table."""
-    return labs.lab_results(tables.patients(spark, data_dir)).where("value IS NOT NULL")
+    return labs.lab_results(tables.patients(spark, data_dir)).where(F.col("value").isNotNull())
 
 
 def lab_label_coverage(spark: SparkSession, data_dir: str) -> DataFrame:

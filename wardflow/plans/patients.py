@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from wardflow.functions.notes import NOTE_HEADINGS
 from wardflow.jobs import features
@@ -20,16 +21,16 @@ DEFAULT_BED = ("Quorvane Central", "MICU 1", "01")
 
 _IDENTITY = ("_id", "CPMRN", "encounters", *BED)
 _REGISTER = (*_IDENTITY, "isCurrentlyAdmitted", "ICUAdmitDate", "name", "lastName")
-_BASE = (*_IDENTITY, "ICUAdmitDate", "name", "lastName", "`age.year` AS age_year", *NOTE_HEADINGS)
+_BASE = (*_IDENTITY, "ICUAdmitDate", "name", "lastName", "age_year", *NOTE_HEADINGS)
 
 
 def scan_patients(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's identity, with the lengths of its lists of vitals, reports and notes."""
-    return read_patients(spark, tables.path(data_dir, "patients")).selectExpr(
+    return read_patients(spark, tables.path(data_dir, "patients")).select(
         *_REGISTER,
-        "array_size(vitals) AS vitals_entries",
-        "array_size(documents.label) AS lab_reports",
-        "array_size(notes.finalNotes) AS final_notes",
+        F.array_size("vitals").alias("vitals_entries"),
+        F.array_size("documents.label").alias("lab_reports"),
+        F.array_size("notes.finalNotes").alias("final_notes"),
     )
 
 
@@ -60,7 +61,7 @@ def bed_occupants(spark: SparkSession, data_dir: str) -> DataFrame:
 def admitted_base_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main base-table columns of everyone admitted, with diagnosis and summary notes."""
     base = patients.base_table(patients.admitted(tables.patients(spark, data_dir)))
-    return base.selectExpr(*_BASE)
+    return base.withColumnRenamed("age.year", "age_year").select(*_BASE)
 
 
 def add_bed_patient(
@@ -70,10 +71,11 @@ def add_bed_patient(
 ) -> DataFrame:
     """The base table of everyone admitted, with the patients of some beds ``added`` in turn."""
     everyone = tables.patients(spark, data_dir)
-    base = patients.base_table(patients.admitted(everyone)).selectExpr("*", "false AS added")
+    base = patients.base_table(patients.admitted(everyone)).withColumn("added", F.lit(False))
     for bed in beds:
         base = features.add_bed_patient(base, everyone, *bed).base
-    return base.selectExpr(*_BASE, "added IS NULL AS added")
+    added = F.col("added").isNull().alias("added")
+    return base.withColumnRenamed("age.year", "age_year").select(*_BASE, added)
 
 
 def export_base(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -81,8 +83,8 @@ def export_base(spark: SparkSession, data_dir: str) -> DataFrame:
     location = work_folder(spark, "base")
     base = patients.base_table(tables.patients(spark, data_dir))
     stored = StoredTable(spark, location).read() if export_csv(base, location) else csv_ready(base)
-    notes = (f"from_json({name}, 'array<string>') AS {name}" for name in NOTE_HEADINGS)
-    return stored.selectExpr(*_REGISTER, "`age.year` AS age_year", *notes)
+    notes = (F.from_json(name, "array<string>").alias(name) for name in NOTE_HEADINGS)
+    return stored.select(*_REGISTER, F.col("`age.year`").alias("age_year"), *notes)
 
 
 def daily_census(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,9 +8,8 @@ from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 from contextvars import ContextVar
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
-from wardflow.functions.sql import columns
 from wardflow.sources.files import ScratchFolder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
@@ -25,6 +24,8 @@ SESSION_SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     REPEATED_KEYS_SETTING: "true",
+    # Recording the Python call site of every operator makes large expressions slow to build.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 _scratch: ContextVar[str | None] = ContextVar("scratch", default=None)
@@ -81,10 +82,3 @@ def materialize(frame: DataFrame) -> DataFrame:
     folder = work_folder(spark, "stage")
     frame.write.parquet(folder)
     return spark.read.schema(frame.schema).parquet(folder)
-
-
-def counted(frame: DataFrame, **conditions: str) -> tuple[DataFrame, Observation]:
-    """Count the rows that meet each condition while the returned frame is being written."""
-    observation = Observation()
-    counts = {name: f"count_if({condition})" for name, condition in conditions.items()}
-    return frame.observe(observation, *columns(**counts)), observation

@@ -1,17 +1,19 @@
 """Collections of hand-kept CSV files, each with a layout of its own.
 
-A collection is a table with one row per file: ``file_path`` and ``csv_text``.
+A collection is a table with one row per file: ``file_path`` and ``csv_text``. Spark's CSV reader
+binds every file of a scan to one layout, and ``from_csv`` reads one record, so records and cells
+are found by expressions that let each file bring its own header. Lines end in LF or CRLF, and a
+quoted cell may hold commas, doubled quotes and line breaks.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from wardflow.functions import csv_text
-from wardflow.functions.sql import columns, let, text_array
-from wardflow.functions.values import matches
+from wardflow.functions.values import let, matches
 from wardflow.schemas import HISTORY, LISTED_BED, READING, STAY
 from wardflow.sources.formats import typed_cells
 
@@ -21,13 +23,32 @@ COHORT_EXTRAS = ("study_arm", "enrolled_on", "name", "remarks")
 
 LARGE_FILE_BYTES = 4 * 2**20
 
+_QUOTED_TEXT = r'(?:[^"]++|"")*+'
+_CELL = rf'(?:"{_QUOTED_TEXT}"?)?+(?:[^,\r\n]++|\r(?!\n))*+'
+
+# A record with the byte-order mark and the empty lines that may precede it.
+_RECORD = rf"\G(?:\A\uFEFF)?+(?:\r?\n)*+(?!\z)({_CELL}(?:,{_CELL})*+)"
+
 
 def read_csv_collection(spark: SparkSession, location: str) -> DataFrame:
     """Every ``*.csv`` file under a folder, one row each. For large uniform CSV use ``reader``."""
     files = spark.read.text(
         location, wholetext=True, recursiveFileLookup=True, pathGlobFilter="*.csv"
     )
-    return files.selectExpr("_metadata.file_path AS file_path", "value AS csv_text")
+    return files.select("_metadata.file_path", F.col("value").alias("csv_text"))
+
+
+def _cells(record: Column) -> Column:
+    """The cells of a record, unquoted and untrimmed."""
+
+    def unquoted(cell: Column) -> Column:
+        content = F.regexp_replace(cell, f'^"({_QUOTED_TEXT})"?', "$1")
+        undoubled = F.replace(content, F.lit('""'), F.lit('"'))
+        return F.when(cell.startswith('"'), undoubled).otherwise(cell)
+
+    written = F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(f",({_CELL})"), 1)
+    quote_aware = F.transform(written, unquoted)
+    return F.when(record.contains('"'), quote_aware).otherwise(F.split(record, ","))
 
 
 def records_by_header(files: DataFrame, names: Sequence[str]) -> DataFrame:
@@ -37,19 +58,22 @@ def records_by_header(files: DataFrame, names: Sequence[str]) -> DataFrame:
     columns are null; other columns are ignored. One task must find a file's record borders, but
     the records of a large file are then shared out for the costlier work on their cells.
     """
-    places = f"transform({text_array(names)}, name -> int(array_position(header, name)) - 1)"
-    located = files.selectExpr(
-        "file_path", "csv_text", f"{let('header', csv_text.header('csv_text'), places)} AS places"
+    places = let(
+        _cells(F.regexp_extract("csv_text", _RECORD, 1)),
+        lambda header: F.array(*(F.array_position(header, name).cast("int") - 1 for name in names)),
+    )
+    located = files.select("file_path", "csv_text", places.alias("places"))
+    every_record = F.regexp_extract_all("csv_text", F.lit(_RECORD), 1)
+    numbered = ("file_path", "places", F.posexplode(every_record).alias("record_no", "record"))
+    is_large = F.octet_length("csv_text") > LARGE_FILE_BYTES
+    of_large_files = located.where(is_large).select(*numbered).hint("rebalance")
+    records = located.where(~is_large).select(*numbered).union(of_large_files)
+    split = records.where(F.col("record_no") > 0).withColumn("cells", _cells(F.col("record")))
+    cells = (
+        F.nullif(F.get("cells", F.col("places")[index]), F.lit("")).alias(name)
+        for index, name in enumerate(names)
     )
-    exploded = f"posexplode({csv_text.records('csv_text')}) AS (record_no, record)"
-    numbered = ("file_path", "places", exploded)
-    is_large = f"octet_length(csv_text) > {LARGE_FILE_BYTES}"
-    of_large_files = located.where(is_large).selectExpr(*numbered).hint("rebalance")
-    of_other_files = located.where(f"NOT {is_large}").selectExpr(*numbered)
-    records = of_other_files.union(of_large_files)
-    split = records.where("record_no > 0").selectExpr("*", f"{csv_text.cells('record')} AS cells")
-    cells = {name: f"nullif(get(cells, places[{index}]), '')" for index, name in enumerate(names)}
-    return split.select("file_path", "record_no", *columns(**cells))
+    return split.select("file_path", "record_no", *cells)
 
 
 def history_records(files: DataFrame, extras: Sequence[str] = HISTORY_EXTRAS) -> DataFrame:
@@ -60,22 +84,23 @@ def history_records(files: DataFrame, extras: Sequence[str] = HISTORY_EXTRAS) ->
 def flag_edits(files: DataFrame) -> DataFrame:
     """The readings in history files that name a stay and say true or false for the experiment."""
     cells = records_by_header(files, [*READING, "isChosenForExperiment"]).dropna(subset=list(STAY))
-    return typed_cells(cells.where(matches("isChosenForExperiment", "(?i)true|false")), HISTORY)
+    is_decided = matches(F.col("isChosenForExperiment"), "(?i)true|false")
+    return typed_cells(cells.where(is_decided), HISTORY)
 
 
 def check_cohort_files(files: DataFrame) -> DataFrame:
     """Add ``missing_columns``: the bed columns that a file's header lacks."""
-    missing = f"array_except({text_array(LISTED_BED)}, {csv_text.header('csv_text')})"
-    return files.selectExpr("*", f"{missing} AS missing_columns")
+    header = _cells(F.regexp_extract("csv_text", _RECORD, 1))
+    return files.withColumn("missing_columns", F.array_except(F.lit(list(LISTED_BED)), header))
 
 
 def refused_cohort_files(files: DataFrame) -> DataFrame:
     """The bed lists that cannot be used, each with the required columns that it lacks."""
-    refused = check_cohort_files(files).where("size(missing_columns) > 0")
+    refused = check_cohort_files(files).where(F.size("missing_columns") > 0)
     return refused.select("file_path", "missing_columns")
 
 
 def cohort_records(files: DataFrame, extras: Sequence[str] = COHORT_EXTRAS) -> DataFrame:
     """The records of the bed lists that have all three bed columns, as untrimmed text."""
-    accepted = check_cohort_files(files).where("size(missing_columns) = 0")
+    accepted = check_cohort_files(files).where(F.size("missing_columns") == 0)
     return records_by_header(accepted, [*LISTED_BED, *extras])

@@ -5,16 +5,14 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
-from pyspark.sql.types import ArrayType, DataType, MapType, StructType, VariantType
+from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, MapType, StructType, VariantType
 
-from wardflow.functions.sql import aliased, identifier, literal
-from wardflow.functions.values import decimal_number, iso_time, matches
+from wardflow.functions.values import decimal_number, identifier, iso_time, matches
 from wardflow.schemas import FLAG, INSTANT, NUMBER, leaves
 
 _ISO_TIME = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
-_JSON_CELL = (
-    f"map('timeZone', 'UTC', 'timestampFormat', {literal(_ISO_TIME)}, 'ignoreNullFields', 'false')"
-)
+_JSON_CELL = {"timeZone": "UTC", "timestampFormat": _ISO_TIME, "ignoreNullFields": "false"}
 
 # Standard CSV. Spark's defaults would trim cells, escape with a backslash, end a record at a
 # quoted line break and bind columns by position whatever the header says.
@@ -67,13 +65,12 @@ def write_table(
 
 def csv_ready(frame: DataFrame) -> DataFrame:
     """Flatten records into dotted columns and turn lists and maps into JSON text."""
-
-    def cell(value: str, data_type: DataType) -> str:
-        nested = isinstance(data_type, (ArrayType, MapType, VariantType))
-        return f"to_json({value}, {_JSON_CELL})" if nested else value
-
-    cells = {".".join(path): cell(identifier(*path), kind) for path, kind in leaves(frame.schema)}
-    return frame.selectExpr(*aliased(cells))
+    cells = {}
+    for path, data_type in leaves(frame.schema):
+        value = F.col(identifier(*path))
+        is_nested = isinstance(data_type, (ArrayType, MapType, VariantType))
+        cells[".".join(path)] = F.to_json(value, _JSON_CELL) if is_nested else value
+    return frame.select([cell.alias(name) for name, cell in cells.items()])
 
 
 def typed_cells(cells: DataFrame, schema: StructType) -> DataFrame:
@@ -84,10 +81,11 @@ def typed_cells(cells: DataFrame, schema: StructType) -> DataFrame:
     readers = {
         NUMBER: decimal_number,
         INSTANT: iso_time,
-        FLAG: lambda cell: f"coalesce({matches(cell, '(?i)true')}, false)",
+        FLAG: lambda cell: F.coalesce(matches(cell, "(?i)true"), F.lit(False)),
+    }
+    typed = {
+        field.name: readers[field.dataType](F.col(identifier(field.name)))
+        for field in schema
+        if field.name in cells.columns and field.dataType in readers
     }
-    typed = {name: identifier(name) for name in cells.columns}
-    for field in schema:
-        if field.name in typed and field.dataType in readers:
-            typed[field.name] = readers[field.dataType](typed[field.name])
-    return cells.selectExpr(*aliased(typed))
+    return cells.withColumns(typed)

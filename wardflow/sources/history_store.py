@@ -12,13 +12,12 @@ from collections.abc import Callable, Collection, Mapping
 from dataclasses import dataclass
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from wardflow.functions.sql import columns, literal
 from wardflow.operators.joins import join_lookup, rows_with_keys
 from wardflow.schemas import HISTORY, HISTORY_FLAGS, STAY, TEXT, record
-from wardflow.session import counted
 from wardflow.sources.files import Location
 from wardflow.sources.formats import read_back, typed_cells
 from wardflow.sources.readers import empty_table
@@ -26,9 +25,6 @@ from wardflow.sources.stored import PART, StoredTable, month_part, part_of
 
 _OWN_NAMES = re.compile(r"[_.].*|quarantine|v\d{8}-[0-9a-f]{8}")
 
-# A discharged row with a stay and both flags is never changed by a run.
-_IS_CLOSED = "isDischarged AND isChosenForExperiment IS NOT NULL AND cpmrn || encounter IS NOT NULL"
-_CLOSED_PART = f"'closed-' || {month_part('vitalTimestamp')}"
 _LATEST = ("vitalTimestamp", "isChosenForExperiment", "HR", "RR")
 _SUMMARY = StructType([*(HISTORY[name] for name in STAY + _LATEST), *record(write=TEXT, part=TEXT)])
 
@@ -128,20 +124,21 @@ class HistoryStore:
         quarantine: DataFrame | None = None,
         progress: Progress | None = None,
     ) -> HistoryChange:
-        marked = rewritten.selectExpr("*", "'kept' AS _role").unionByName(
-            added.selectExpr("*", "'added' AS _role"), allowMissingColumns=True
+        marked = rewritten.withColumn("_role", F.lit("kept")).unionByName(
+            added.withColumn("_role", F.lit("added")), allowMissingColumns=True
         )
         keyless = marked.drop("_role").limit(0) if quarantine is None else self._unknown(quarantine)
+        counts, rows_added = Observation(), F.count_if(F.col("_role") == "added").alias("added")
         set_aside = {}
         if self.table.file_format == "csv":
-            marked, counts = counted(marked, added="_role = 'added'")
+            marked = marked.observe(counts, rows_added)
             staged = dict([self.table.stage(marked.drop("_role"))])
             if not keyless.isEmpty():
                 set_aside = dict([self.table.stage(keyless, under="quarantine/")])
         else:
-            keyless = keyless.selectExpr("*", "'quarantine' AS _role")
+            keyless = keyless.withColumn("_role", F.lit("quarantine"))
             marked = marked.unionByName(keyless, allowMissingColumns=True)
-            marked, counts = counted(marked, added="_role = 'added'")
+            marked = marked.observe(counts, rows_added)
             staged = self._stage_parts(marked)
             for name in [name for name in staged if part_of(name) == "quarantine"]:
                 set_aside[name] = staged.pop(name)
@@ -160,14 +157,24 @@ class HistoryStore:
         return join_lookup(keyless, held, values, "left_anti", nulls_match=True)
 
     def _stage_parts(self, marked: DataFrame) -> dict[str, int]:
-        part = f"IF(_role = 'quarantine', _role, IF({_IS_CLOSED}, {_CLOSED_PART}, 'open'))"
-        staged = self.table.stage_parts(marked.selectExpr("* EXCEPT (_role)", f"{part} AS {PART}"))
+        # A discharged row with a stay and both flags is never changed by a run.
+        is_closed = F.col("isDischarged")
+        for name in (*STAY, "isChosenForExperiment"):
+            is_closed &= F.col(name).isNotNull()
+        part = (
+            F.when(F.col("_role") == "quarantine", "quarantine")
+            .when(is_closed, _closed_part())
+            .otherwise("open")
+        )
+        staged = self.table.stage_parts(marked.withColumn(PART, part).drop("_role"))
         if closed := _closed(staged):
             (write,) = _writes(closed)
             rows = self.table.spark.read.schema(HISTORY).parquet(*self.table.paths(closed))
-            stays = rows.groupBy(*STAY, *columns(write=literal(write), part=_CLOSED_PART))
-            summary = stays.agg(*columns(latest=f"max(struct({', '.join(_LATEST)}))"))
-            summary = summary.select(*STAY, "latest.*", "write", "part")
+            summary = (
+                rows.groupBy(*STAY, _closed_part().alias("part"))
+                .agg(F.max(F.struct(*_LATEST)).alias("latest"))
+                .select(*STAY, "latest.*", F.lit(write).alias("write"), "part")
+            )
             summary.write.parquet(f"{self.table.location}/{write}/summary")
         return staged
 
@@ -182,10 +189,10 @@ class HistoryStore:
         """The closed folders that cannot hold any of the ``wanted`` stays or readings."""
         if not (closed := self._closed_folders()):
             return {}
-        month = [f"{_CLOSED_PART} AS part"] if "vitalTimestamp" in wanted.columns else []
-        keys = wanted.selectExpr(*STAY, *month).distinct()
+        month = [_closed_part().alias("part")] if "vitalTimestamp" in wanted.columns else []
+        keys = wanted.select(*STAY, *month).distinct()
         found = rows_with_keys(self._summary(), keys, keys.columns)
-        holding = found.selectExpr(f"write || '/{PART}=' || part").distinct().collect()
+        holding = found.select(F.concat("write", F.lit(f"/{PART}="), "part")).distinct().collect()
         return {name: closed[name] for name in closed.keys() - {row[0] for row in holding}}
 
     def _read(self, folders: Collection[str]) -> DataFrame:
@@ -197,6 +204,10 @@ class HistoryStore:
         return self.table.read(folders)
 
 
+def _closed_part() -> Column:
+    return F.concat(F.lit("closed-"), month_part("vitalTimestamp"))
+
+
 def _closed(folders: Mapping[str, int]) -> dict[str, int]:
     return {name: size for name, size in folders.items() if part_of(name).startswith("closed")}
 

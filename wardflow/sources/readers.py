@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, MapType, StructType
 
-from wardflow.functions.sql import aliased, identifier
+from wardflow.functions.values import identifier
 from wardflow.functions.variants import as_text
 from wardflow.operators.documents import current_documents
 from wardflow.schemas import (
@@ -35,8 +36,8 @@ def read_table(
 
 def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:
     """A table without rows."""
-    nulls = {field.name: f"cast(NULL AS {field.dataType.simpleString()})" for field in schema}
-    return spark.range(0).selectExpr(*aliased(nulls)).limit(0)
+    nulls = [F.lit(None).cast(field.dataType.simpleString()).alias(field.name) for field in schema]
+    return spark.range(0).select(nulls).limit(0)
 
 
 def spread(scan: DataFrame) -> DataFrame:
@@ -64,9 +65,9 @@ def read_patients(
         return reader(spark, stored.file_format).schema(schema).load(stored.paths())
     if file_format in ("json", JSON_LINES):
         others = [name for name in KEPT_FIELDS if name not in PATIENT.names]
-        texts = aliased({name: as_text(WHOLE_DOCUMENT, name) for name in others})
+        texts = {name: as_text(WHOLE_DOCUMENT, name) for name in others}
         documents = current_documents(read_export(spark, location))
-        documents = documents.selectExpr("* EXCEPT (line_id)", *texts)
+        documents = documents.drop("line_id").withColumns(texts)
         return documents.to(schema) if schema else documents
     source = reader(spark, file_format).options(**options)
     if schema is None and file_format in _SELF_DESCRIBING:
@@ -111,8 +112,8 @@ def read_history(spark: SparkSession, location: str, file_format: str = "parquet
 def read_cohort(spark: SparkSession, location: str, file_format: str = "csv") -> DataFrame:
     """A bed list with every column as text, so that bed ``01`` stays apart from bed ``1``."""
     cohort = require_bed_columns(reader(spark, file_format).load(location))
-    as_text = {name: f"string({identifier(name)})" for name in cohort.columns}
-    return cohort.selectExpr(*aliased(as_text))
+    texts = [F.col(identifier(name)).cast("string").alias(name) for name in cohort.columns]
+    return cohort.select(texts)
 
 
 def require_bed_columns(cohort: DataFrame) -> DataFrame:
@@ -131,18 +132,17 @@ def read_export(spark: SparkSession, location: str, file_format: str = JSON_LINE
     """
     if file_format != JSON_LINES:
         return spread(read_table(spark, location, EXPORT_LINE, file_format))
-    lines = spark.read.text(location, lineSep="\n").selectExpr(
-        "_metadata.file_path AS file",
-        "_metadata.file_block_start AS block",
-        "monotonically_increasing_id() AS serial",
-        "value AS body",
+    lines = spark.read.text(location, lineSep="\n").select(
+        F.col("_metadata.file_path").alias("file"),
+        F.col("_metadata.file_block_start").alias("block"),
+        F.monotonically_increasing_id().alias("serial"),
+        F.col("value").alias("body"),
     )
-    sizes = lines.groupBy("file", "block").count()
-    starts = sizes.selectExpr(
-        "file", "block", "sum(count) OVER (ORDER BY file, block) - count AS lines_before"
-    )
-    place = "row_number() OVER (PARTITION BY file, block ORDER BY serial)"
-    numbered = lines.selectExpr("file", "block", f"{place} AS place", "body")
-    return numbered.join(starts, ["file", "block"]).selectExpr(
-        "lines_before + place AS line_id", "body"
+    before = F.sum("count").over(Window.orderBy("file", "block")) - F.col("count")
+    starts = lines.groupBy("file", "block").count().select("file", "block", before.alias("before"))
+    place = F.row_number().over(Window.partitionBy("file", "block").orderBy("serial"))
+    return (
+        lines.select("file", "block", place.alias("place"), "body")
+        .join(starts, ["file", "block"])
+        .select((F.col("before") + F.col("place")).alias("line_id"), "body")
     )

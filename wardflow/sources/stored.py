@@ -15,21 +15,21 @@ from dataclasses import asdict, dataclass, field
 from datetime import timedelta
 from typing import Any
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from wardflow.functions.sql import columns
 from wardflow.functions.values import period_number
-from wardflow.session import counted
 from wardflow.sources.files import Location
 from wardflow.sources.formats import csv_ready, read_back, write_table
 
 PART = "stored_part"
 
 
-def month_part(time: str) -> str:
+def month_part(time: str) -> Column:
     """The part for a time. Parts last 30 days, and their numbers repeat after 21 years."""
-    return f"coalesce(string(pmod({period_number(time, timedelta(days=30))}, 256)), 'undated')"
+    month = F.pmod(period_number(time, timedelta(days=30)), F.lit(256))
+    return F.coalesce(month.cast("string"), F.lit("undated"))
 
 
 def part_of(folder: str) -> str:
@@ -106,7 +106,8 @@ class StoredTable:
     ) -> tuple[str, int]:
         """Write rows to a new folder that no reader sees yet; return its name and their number."""
         folder = f"{under}v{self._newest + 1:08d}-{uuid.uuid4().hex[:8]}"
-        rows, counts = counted(rows, written="true")
+        counts = Observation()
+        rows = rows.observe(counts, F.count("*").alias("written"))
         write_table(rows, f"{self.location}/{folder}", self.file_format, partition_by)
         return folder, counts.get["written"]
 
@@ -114,8 +115,8 @@ class StoredTable:
         """Like :meth:`stage`, with a folder for each of the few texts in the column ``PART``."""
         # The sketch tracks far more values than there are parts, so its counts are exact.
         written = Observation()
-        sizes = columns(sizes=f"to_json(approx_top_k({PART}, 1000, 10000))")
-        folder, _ = self.stage(rows.observe(written, *sizes), [PART])
+        sizes = F.call_function("approx_top_k", F.col(PART), F.lit(1000), F.lit(10_000))
+        folder, _ = self.stage(rows.observe(written, F.to_json(sizes).alias("sizes")), [PART])
         parts = json.loads(written.get["sizes"])
         return dict(sorted((f"{folder}/{PART}={part['item']}", part["count"]) for part in parts))
 

@@ -6,10 +6,10 @@ import re
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from wardflow.functions.sql import columns
 from wardflow.operators.joins import join_lookup, narrow_to
 from wardflow.session import scratch_space
 from wardflow.sources.files import Location
@@ -85,13 +85,13 @@ class KeyedTable:
         return self._current(narrow_to(self.table.read(), wanted, self.keys))
 
     def upsert(self, rows: DataFrame, batch: int) -> None:
-        stamp = f"{batch}L AS _batch"
-        append_once(self.table, rows.selectExpr("*", stamp), batch)
+        stamp = F.lit(batch).cast("long")
+        append_once(self.table, rows.withColumn("_batch", stamp), batch)
         if len(self.table.folders) > self.max_batches:
-            self.table.replace(self.read().selectExpr("*", stamp))
+            self.table.replace(self.read().withColumn("_batch", stamp))
 
     def _current(self, rows: DataFrame) -> DataFrame:
         if len(self.table.folders) > 1:
-            newest = rows.groupBy(*self.keys).agg(*columns(_batch="max(_batch)"))
+            newest = rows.groupBy(*self.keys).agg(F.max("_batch").alias("_batch"))
             rows = join_lookup(rows, newest, [*self.keys, "_batch"], "left_semi", nulls_match=True)
         return rows.drop("_batch")

@@ -5,9 +5,9 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from wardflow.functions.sql import columns
 from wardflow.jobs.exports import line_flags, rejected_table
 from wardflow.operators.distress import FLAG_COLUMNS
 from wardflow.operators.documents import latest_versions, rejected_lines
@@ -32,9 +32,9 @@ def keep_current_flags(lines: DataFrame, location: str, every: str | None = None
         newest = latest_versions(arrived)
         if table.exists():
             newest = materialize(newest)
-            stored = table.state_of(newest)
-            stored = stored.selectExpr("_id", "struct(updatedAt, line_id) AS stored")
-            is_newer = "stored IS NULL OR struct(updatedAt, line_id) > stored"
+            version = F.struct("updatedAt", "line_id")
+            stored = table.state_of(newest).select("_id", version.alias("stored"))
+            is_newer = F.col("stored").isNull() | (version > F.col("stored"))
             newest = newest.join(stored, "_id", "left").where(is_newer).drop("stored")
         table.upsert(newest, batch)
 
@@ -51,10 +51,10 @@ def keep_flag_periods(lines: DataFrame, location: str, every: str | None = None)
     versions = StoredTable(lines.sparkSession, f"{location}/flag_log")
 
     def on_versions(arrived: DataFrame, batch: int) -> None:
-        append_once(versions, arrived.selectExpr("*", f"{batch}L AS batch"), batch)
+        append_once(versions, arrived.withColumn("batch", F.lit(batch).cast("long")), batch)
         known = versions.read()
         if table.exists():
-            ids = known.where(f"batch = {batch}").select("_id").distinct()
+            ids = known.where(F.col("batch") == batch).select("_id").distinct()
             known = rows_with_keys(known, ids, ["_id"])
         table.upsert(flag_periods(known), batch)
 
@@ -83,13 +83,13 @@ def flag_periods(versions: DataFrame) -> DataFrame:
 
     Of versions with the same time the last line counts. ``valid_to`` is null for the open period.
     """
-    flags = f"max_by(struct({', '.join(FLAG_COLUMNS)}), line_id)"
+    flags = F.max_by(F.struct(*FLAG_COLUMNS), "line_id").alias("flags")
 
     def compute(rows: DataFrame, windows: Windows) -> DataFrame:
-        states = rows.groupBy("_id", *columns(valid_from="updatedAt")).agg(*columns(flags=flags))
+        states = rows.groupBy("_id", F.col("updatedAt").alias("valid_from")).agg(flags)
         compared = windows.with_lags(states, "valid_from", "flags", {"earlier": 1})
-        changes = compared.where("flags IS DISTINCT FROM earlier")
+        changes = compared.where(~F.col("flags").eqNullSafe(F.col("earlier")))
         return windows.with_lags(changes, "valid_from", "valid_from", {"valid_to": -1})
 
-    periods = by_key_size(versions.where("updatedAt IS NOT NULL"), ["_id"], compute)
+    periods = by_key_size(versions.where(F.col("updatedAt").isNotNull()), ["_id"], compute)
     return periods.select("_id", "valid_from", "valid_to", "flags.*")

@@ -12,8 +12,8 @@ from dataclasses import asdict
 from typing import Any
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from wardflow.functions.sql import columns
 from wardflow.sources.stored import StoredTable
 from wardflow.streaming.snapshot_feed import Position, Run, SnapshotFeed
 
@@ -39,12 +39,13 @@ def applied_runs(table: StoredTable) -> DataFrame:
     """The runs in a table, each with the counts noted when it was last applied."""
     fields = ", ".join(f"{name}: long" for name in _NOTED)
     noted = table.notes(f"runs: array<struct<{fields}>>")
-    runs = noted.selectExpr("number", "explode(note.runs) AS run").groupBy("run.run_id")
-    latest = runs.agg(*columns(run="max_by(run, number)")).select("run.*")
+    runs = noted.select("number", F.explode("note.runs").alias("run")).groupBy("run.run_id")
+    latest = runs.agg(F.max_by("run", "number").alias("run")).select("run.*")
     if not position_of(table):
         return latest.limit(0)
     at_micros, run_id = position_of(table)
-    return latest.where(f"(at_micros, run_id) <= ({at_micros}L, {run_id}L)")
+    up_to_run = (F.col("at_micros") == at_micros) & (F.col("run_id") <= run_id)
+    return latest.where((F.col("at_micros") < at_micros) | up_to_run)
 
 
 def due_runs(feed: SnapshotFeed, ledger: DataFrame, table: StoredTable) -> list[Run]:

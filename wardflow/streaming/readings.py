@@ -9,9 +9,9 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from wardflow.functions.sql import columns
 from wardflow.functions.values import HOUR, period_number, period_start
 from wardflow.operators.trends import FAST_RR, TIME, dated
 from wardflow.schemas import STAY, UNIT
@@ -20,46 +20,52 @@ from wardflow.streaming.batches import KeyedTable, start
 
 _PERIOD = 6 * HOUR
 
-# What one reading adds to its unit's window.
-_WINDOW_SUMS = {
-    "readings": "1L",
-    "fast_readings": f"IF(RR > {FAST_RR}, 1L, 0L)",
-    "state_hr_sum": "HR",
-    "state_hr_count": "IF(HR IS NULL, 0L, 1L)",
-    "state_rr_sum": "RR",
-    "state_rr_count": "IF(RR IS NULL, 0L, 1L)",
-}
-
 
 def _as_latest_vitals(readings: DataFrame) -> DataFrame:
-    times = (f"IF({rate} IS NULL, NULL, {TIME}) AS {rate.lower()}_time" for rate in ("HR", "RR"))
-    return dated(readings).selectExpr(*STAY, "HR", "RR", *times, "1L AS readings")
+    return dated(readings).select(
+        *STAY,
+        "HR",
+        "RR",
+        F.when(F.col("HR").isNotNull(), F.col(TIME)).alias("hr_time"),
+        F.when(F.col("RR").isNotNull(), F.col(TIME)).alias("rr_time"),
+        F.lit(1).alias("readings"),
+    )
 
 
 def _merge_latest_vitals(summaries: DataFrame) -> DataFrame:
     """Per stay, its most recent heart rate and respiratory rate; the greatest of equal times."""
     merged = summaries.groupBy(*STAY).agg(
-        *columns(
-            heart="max(struct(hr_time, HR))",
-            breath="max(struct(rr_time, RR))",
-            readings="sum(readings)",
-        )
+        F.max(F.struct("hr_time", "HR")).alias("heart"),
+        F.max(F.struct("rr_time", "RR")).alias("breath"),
+        F.sum("readings").alias("readings"),
     )
     latest = ("heart.HR", "heart.hr_time", "breath.RR", "breath.rr_time")
     return merged.select(*STAY, *latest, "readings")
 
 
 def _as_unit_windows(readings: DataFrame) -> DataFrame:
-    start_time = period_start(period_number(TIME, _PERIOD), _PERIOD)
-    values = columns(period_start=start_time, **_WINDOW_SUMS)
-    return readings.where(f"{TIME} IS NOT NULL").select(*UNIT, *values)
+    """What each dated reading adds to its unit's window."""
+    return readings.where(F.col(TIME).isNotNull()).select(
+        *UNIT,
+        period_start(period_number(TIME, _PERIOD), _PERIOD).alias("period_start"),
+        F.lit(1).alias("readings"),
+        F.when(F.col("RR") > FAST_RR, 1).otherwise(0).alias("fast_readings"),
+        F.col("HR").alias("state_hr_sum"),
+        F.col("HR").isNotNull().cast("int").alias("state_hr_count"),
+        F.col("RR").alias("state_rr_sum"),
+        F.col("RR").isNotNull().cast("int").alias("state_rr_count"),
+    )
 
 
 def _merge_unit_windows(summaries: DataFrame) -> DataFrame:
     """Per unit and six-hour period (UTC), the counts of readings and the mean rates."""
-    sums = columns(**{name: f"sum({name})" for name in _WINDOW_SUMS})
-    means = (f"try_divide(state_{r}_sum, state_{r}_count) AS mean_{r}" for r in ("hr", "rr"))
-    return summaries.groupBy(*UNIT, "period_start").agg(*sums).selectExpr("*", *means)
+    state = ("state_hr_sum", "state_hr_count", "state_rr_sum", "state_rr_count")
+    return (
+        summaries.groupBy(*UNIT, "period_start")
+        .agg(*(F.sum(name).alias(name) for name in ("readings", "fast_readings", *state)))
+        .withColumn("mean_hr", F.try_divide("state_hr_sum", "state_hr_count"))
+        .withColumn("mean_rr", F.try_divide("state_rr_sum", "state_rr_count"))
+    )
 
 
 def _keep_merged(

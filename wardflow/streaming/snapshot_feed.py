@@ -12,10 +12,10 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from wardflow.functions.sql import columns
 from wardflow.operators.patients import admitted
 from wardflow.operators.vitals import extract_readings, is_reading
 from wardflow.schemas import INT, PATIENT_SNAPSHOT, SNAPSHOT_RUN, record
@@ -65,10 +65,13 @@ class SnapshotFeed:
 
         A fetch that broke off or found nobody admitted says nothing about who has left.
         """
-        finished = listed.where("finished").selectExpr("unix_micros(run_at)", "run_id")
+        finished = listed.where(F.col("finished")).select(F.unix_micros("run_at"), "run_id")
         runs = sorted({Run(*row) for row in finished.collect()})
         landed = self._landed(runs).groupBy("run_id")
-        sums = landed.agg(*columns(patients_read="count(*)", readings="coalesce(sum(readings), 0)"))
+        sums = landed.agg(
+            F.count("*").alias("patients_read"),
+            F.coalesce(F.sum("readings"), F.lit(0)).alias("readings"),
+        )
         sizes = {row.run_id: row.asDict() for row in sums.collect()}
         return [replace(run, **sizes[run.run_id]) for run in runs if run.run_id in sizes]
 
@@ -83,18 +86,16 @@ class SnapshotFeed:
 
     def _landed(self, runs: Sequence[Run]) -> DataFrame:
         rows = read_table(self.spark, f"{self.landing_location}/rows", _LANDED)
-        return rows.where(f"run_id IN ({', '.join(str(run.run_id) for run in runs) or 'NULL'})")
+        return rows.where(F.col("run_id").isin([run.run_id for run in runs]))
 
     def _drain(self) -> None:
         rows = stream_table(
             self.spark, self.snapshots_location, PATIENT_SNAPSHOT, self.files_per_batch
         )
-        trimmed = admitted(rows).selectExpr(
-            "* EXCEPT (vitals)", f"filter(vitals, entry -> {is_reading('entry')}) AS vitals"
-        )
-        counted = trimmed.selectExpr(
-            "*", "IF(CPMRN IS NULL OR encounters IS NULL, 0, array_size(vitals)) AS readings"
-        )
+        trimmed = admitted(rows).withColumn("vitals", F.filter("vitals", is_reading))
+        is_keyless = F.col("CPMRN").isNull() | F.col("encounters").isNull()
+        readings = F.when(is_keyless, 0).otherwise(F.array_size("vitals"))
+        counted = trimmed.withColumn("readings", readings)
         query = counted.writeStream.partitionBy("run_id").start(
             f"{self.landing_location}/rows",
             format="parquet",

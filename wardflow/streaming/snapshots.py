@@ -9,10 +9,10 @@ from functools import partial
 from typing import Any
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from wardflow.functions.sql import columns
 from wardflow.functions.values import hours_between
 from wardflow.jobs.vitals import apply_snapshot
 from wardflow.operators.history import (
@@ -24,7 +24,6 @@ from wardflow.operators.history import (
     with_stay,
 )
 from wardflow.operators.joins import join_lookup, narrow_to
-from wardflow.operators.sequences import over
 from wardflow.operators.trends import TIME, dated
 from wardflow.schemas import HISTORY, INSTANT, INT, LONG, READING, STAY, record
 from wardflow.session import materialize, scratch_space
@@ -59,7 +58,7 @@ def merge_snapshots(
                 snapshot = feed.readings([run]).drop("run_id")
                 change = apply_snapshot(snapshot, added, store, partial(progress, run))
             else:
-                present = store.read_open().where("isDischarged IS NOT TRUE")
+                present = store.read_open().where(~F.col("isDischarged").eqNullSafe(True))
                 change = store.append(mark_discharged(added, present), partial(progress, run))
             changes[run.run_id] = change
             logger.info("run %d added %d rows", run.run_id, change.rows_added)
@@ -81,27 +80,34 @@ def _additions_by_run(
     added = materialize(new_readings(conform(store.read_related(readings)), readings))
     if len(runs) > 1:
         numbered = added.join(_steps(feed, runs, []).select("run_id", "step"), "run_id")
-        first = numbered.groupBy(*READING).agg(*columns(step="min(step)"))
+        first = numbered.groupBy(*READING).agg(F.min("step").alias("step"))
         firsts = join_lookup(numbered, first, [*READING, "step"], "left_semi", nulls_match=True)
         added = materialize(firsts)
-    return [(run, added.where(f"run_id = {run.run_id}").select(*HISTORY.names)) for run in runs]
+    return [(run, added.where(F.col("run_id") == run.run_id).select(HISTORY.names)) for run in runs]
 
 
 def _run_log(ledger: DataFrame, store: HistoryStore) -> DataFrame:
     """One row per run, carrying the history's total rows over the runs that were skipped."""
-    in_order = "OVER (ORDER BY run_at, run_id)"
+    runs = ledger.groupBy("run_id").agg(
+        F.max("run_at").alias("run_at"), F.max("finished").alias("finished")
+    )
+    applied = applied_runs(store.table).withColumn("applied", F.lit(True))
+    is_applied = F.col("applied")
+    status = F.when(is_applied, "applied").when(F.col("finished"), "empty").otherwise("unfinished")
+    latest = F.last("total_rows", ignorenulls=True).over(Window.orderBy("run_at", "run_id"))
     if position_of(store.table):
-        start = "min_by(total_rows - rows_added, IF(applied, (run_at, run_id), NULL)) OVER ()"
+        rows_before = F.col("total_rows") - F.col("rows_added")
+        turn = F.when(is_applied, F.struct("run_at", "run_id"))
+        at_start = F.min_by(rows_before, turn).over(Window.partitionBy())
     else:
-        start = f"{usable(store.read()).count()}L"
-    runs = ledger.groupBy("run_id").agg(*columns(run_at="max(run_at)", finished="max(finished)"))
-    applied = applied_runs(store.table).selectExpr("*", "true AS applied")
-    return runs.join(applied, "run_id", "left").selectExpr(
+        at_start = F.lit(usable(store.read()).count())
+    counts = ("patients_read", "readings", "rows_added")
+    return runs.join(applied, "run_id", "left").select(
         "run_id",
         "run_at",
-        "IF(applied, 'applied', IF(finished, 'empty', 'unfinished')) AS status",
-        *(f"coalesce({name}, 0) AS {name}" for name in ("patients_read", "readings", "rows_added")),
-        f"coalesce(last(total_rows, true) {in_order}, {start}) AS total_rows",
+        status.alias("status"),
+        *(F.coalesce(name, F.lit(0)).alias(name) for name in counts),
+        F.coalesce(latest, at_start).alias("total_rows"),
     )
 
 
@@ -120,18 +126,21 @@ def record_stay_events(feed: SnapshotFeed, events: StoredTable) -> None:
     present = with_stay(feed.readings(runs)).select("run_id", *STAY).distinct()
     present = present.join(steps, "run_id").select(*STAY, "step")
     if events.exists():
-        known = events.read().groupBy(*STAY).agg(*columns(step="IF(count(*) % 2 = 1, 0, -1)"))
-        present = present.unionByName(known)
-    window = over(STAY, "step")
-    neighbours = present.selectExpr(
-        "*", f"lag(step) {window} AS before", f"lead(step, 1, {len(runs) + 1}) {window} AS after"
+        last_step = F.when(F.count("*") % 2 == 1, 0).otherwise(-1)
+        present = present.unionByName(events.read().groupBy(*STAY).agg(last_step.alias("step")))
+    step, before, after = F.col("step"), F.col("before"), F.col("after")
+    in_order = Window.partitionBy(*STAY).orderBy(step)
+    neighbours = present.select(
+        "*",
+        F.lag(step).over(in_order).alias("before"),
+        F.lead(step, 1, len(runs) + 1).over(in_order).alias("after"),
     )
-    arrival = "CASE WHEN before IS NULL THEN 'appeared' WHEN before < step - 1 THEN 'returned' END"
-    departure = "CASE WHEN after > step + 1 THEN 'departed' END"
-    changes = neighbours.selectExpr(
-        *STAY, f"stack(2, step, {arrival}, step + 1, {departure}) AS (step, event)"
+    arrival = F.when(before.isNull(), "appeared").when(before < step - 1, "returned")
+    departure = F.when(after > step + 1, "departed")
+    changes = neighbours.select(
+        *STAY, F.stack(F.lit(2), step, arrival, step + 1, departure).alias("step", "event")
     )
-    new = changes.where("event IS NOT NULL").join(steps, "step")
+    new = changes.where(F.col("event").isNotNull()).join(steps, "step")
     events.append(new.select("run_id", *STAY, "run_at", "event"), **progress_note(events, runs))
 
 
@@ -143,21 +152,21 @@ def record_first_sightings(feed: SnapshotFeed, sightings: StoredTable) -> None:
         return
     steps = _steps(feed, runs, position_of(sightings))
     readings = dated(feed.readings(runs)).join(steps, "run_id")
-    first = readings.groupBy(*READING).agg(*columns(step="min(step)"))
+    first = readings.groupBy(*READING).agg(F.min("step").alias("step"))
     if sightings.exists():
         first = unseen_readings(first, narrow_to(sightings.read(), readings, STAY))
-    new = first.join(steps, "step").selectExpr(
+    new = first.join(steps, "step").select(
         *READING,
         "run_id",
-        f"{hours_between(TIME, 'run_at')} AS delay_hours",
-        f"({TIME} <= previous_run_at) IS TRUE AS is_late",
+        hours_between(TIME, "run_at").alias("delay_hours"),
+        (F.col(TIME) <= F.col("previous_run_at")).eqNullSafe(True).alias("is_late"),
     )
     sightings.append(new, **progress_note(sightings, runs))
 
 
 def late_readings(sightings: DataFrame) -> DataFrame:
     """The sightings of readings that were measured before the run preceding their first one."""
-    return sightings.where("is_late").drop("is_late")
+    return sightings.where(F.col("is_late")).drop("is_late")
 
 
 def _steps(feed: SnapshotFeed, runs: Sequence[Run], position: Position) -> DataFrame:
