@@ -16,7 +16,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from wardflow.plans.tables import SCHEMAS
+from tests.tables import SCHEMAS
 from wardflow.schemas import (
     HISTORY,
     LISTED_BED,

@@ -19,9 +19,9 @@ from wardflow.jobs.cohorts import (
     write_cohort_base,
     write_features_per_list,
 )
-from wardflow.jobs.features import look_up_bed, write_feature_table
+from wardflow.jobs.flags import write_feature_table
+from wardflow.jobs.patients import export_base, look_up_bed
 from wardflow.operators.distress import FEATURE_COLUMNS
-from wardflow.plans.patients import export_base
 from wardflow.schemas import CSV_FILE, LISTED_BED
 
 PATIENTS = [
@@ -90,7 +90,7 @@ def test_empty_results_write_nothing(spark, inputs, tmp_path):
 
 
 def test_an_empty_base_table_is_not_exported(spark, empty_dir, tmp_path, monkeypatch):
-    monkeypatch.setattr("wardflow.plans.patients.work_folder", lambda *_: f"{tmp_path}/out")
+    monkeypatch.setattr("wardflow.jobs.patients.work_folder", lambda *_: f"{tmp_path}/out")
     assert export_base(spark, empty_dir).isEmpty() and not (tmp_path / "out").exists()
 
 

@@ -7,8 +7,8 @@ import pytest
 from tests.comparing import assert_rows
 from tests.odd_tables import write_table
 from tests.rows import patient
+from wardflow.jobs.flags import keyword_match
 from wardflow.operators.distress import FEATURE_COLUMNS, KEYWORD_RULES
-from wardflow.plans.flags import keyword_match
 
 # The keywords of each flag, in their agreed spelling.
 KEYWORDS = {

@@ -11,11 +11,11 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from tests import tables
 from tests.comparing import assert_rows, table_rows
 from tests.rows import frame, history_of, patient, patients_of, reading
-from wardflow.models import forecast, phenotypes, risk, suggestions
-from wardflow.operators.experiment import stratified_sample
-from wardflow.plans import models, patients, tables, trends
+from wardflow.jobs import models, patients, trends
+from wardflow.jobs.patients import stratified_sample
 from wardflow.schemas import CASE_REVIEW
 
 
@@ -89,13 +89,13 @@ def test_risk_beats_the_flag_count_on_held_out_cases(spark, test_data, scale):
 def test_risk_ignores_held_out_verdicts_and_row_order(spark, odd_dir):
     everyone, reviews = tables.patients(spark, odd_dir), tables.read(spark, odd_dir, "case_reviews")
     flipped = reviews.withColumn("distress", F.expr("distress != holdout"))
-    expected = risk.holdout_risks(everyone, reviews)
-    assert_rows(risk.holdout_risks(everyone.repartition(5), flipped), expected)
+    expected = models.holdout_risks(everyone, reviews)
+    assert_rows(models.holdout_risks(everyone.repartition(5), flipped), expected)
 
 
 def test_risk_without_training_cases_is_even(spark):
     reviews = frame(spark, CASE_REVIEW, [{"_id": "a", "distress": True, "holdout": True}])
-    assert_rows(risk.holdout_risks(patients_of(spark, patient("a")), reviews), [("a", 0, 0.5)])
+    assert_rows(models.holdout_risks(patients_of(spark, patient("a")), reviews), [("a", 0, 0.5)])
 
 
 @pytest.mark.parametrize("scale, most", [("sf0.01", 1.0), ("sf0.1", 0.97)])
@@ -108,7 +108,7 @@ def test_the_forecast_beats_repeating_the_previous_rate(spark, test_data, scale,
 
 def test_the_forecast_cannot_see_its_targets(spark, odd_dir):
     stored = tables.history(spark, odd_dir)
-    found = forecast.forecast_last_points(stored)
+    found = models.forecast_last_points(stored)
     series = defaultdict(lambda: defaultdict(list))
     for row in table_rows(odd_dir, "vitals_history"):
         if None not in (row["cpmrn"], row["encounter"], row["vitalTimestamp"], row["RR"]):
@@ -121,7 +121,7 @@ def test_the_forecast_cannot_see_its_targets(spark, odd_dir):
     assert_rows(found.drop("predicted_rr"), expected)
     last = "max(IF(RR IS NULL, NULL, vitalTimestamp)) OVER (PARTITION BY cpmrn, encounter)"
     altered = stored.withColumn("RR", F.expr(f"IF(vitalTimestamp = {last}, RR + 50, RR)"))
-    assert_rows(forecast.forecast_last_points(altered).drop("actual_rr"), found.drop("actual_rr"))
+    assert_rows(models.forecast_last_points(altered).drop("actual_rr"), found.drop("actual_rr"))
 
 
 @pytest.mark.parametrize("scale", ["sf0.001", "sf0.01"])
@@ -135,11 +135,11 @@ def test_phenotypes_are_tight_and_repeatable(spark, test_data, scale):
     assert (((points[:, None] - means) ** 2).sum(axis=2).argmin(axis=1) == groups).mean() >= 0.95
     assert ((points - means[groups]) ** 2).sum() <= (points**2).sum() / 2
     shuffled = tables.history(spark, str(test_data / scale)).repartition(5)
-    assert_rows(phenotypes.phenotypes(shuffled), found)
+    assert_rows(models.phenotypes(shuffled), found)
 
 
 def test_identical_stays_share_a_phenotype(spark):
-    found = phenotypes.phenotypes(history_of(spark, reading("A", 1), reading("B", 1)))
+    found = models.phenotypes(history_of(spark, reading("A", 1), reading("B", 1)))
     assert_rows(found.select("phenotype"), [(0,), (0,)])
 
 
@@ -154,7 +154,7 @@ def test_a_planted_phrase_is_suggested_but_a_keywords_neighbour_is_not(spark):
     tables_in = patients_of(spark, *ward), frame(spark, CASE_REVIEW, reviews)
     shown = ("flag", "rank", "phrase", "cases", "holdout_distress_share")
     assert_rows(
-        suggestions.suggest_keywords(*tables_in).select(*shown),
+        models.suggest_keywords(*tables_in).select(*shown),
         [("symptoms", 1, "blue lips", 20, 1.0)],
     )
 

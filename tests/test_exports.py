@@ -9,7 +9,7 @@ from pathlib import Path
 
 import pytest
 
-from tests import plain
+from tests import plain, tables
 from tests.comparing import assert_rows, settings
 from tests.odd_tables import write_table
 from tests.rows import at, lines_of, patient, patients_of
@@ -25,11 +25,10 @@ from wardflow import (
     read_patients,
     with_rules,
 )
-from wardflow.jobs.exports import IngestReport, rejected_table, upsert_export
-from wardflow.operators.document_shapes import wide_base_table
+from wardflow.jobs import exports
+from wardflow.jobs.exports import IngestReport, rejected_table, upsert_export, wide_base_table
 from wardflow.operators.documents import accepted_documents, portable_documents, rejected_lines
 from wardflow.operators.patients import as_written
-from wardflow.plans import exports, tables
 from wardflow.schemas import HISTORY, KEPT_FIELDS, PATIENT
 from wardflow.session import REPEATED_KEYS_SETTING
 

@@ -11,14 +11,14 @@ from hypothesis import strategies as st
 from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
+from tests import tables
 from tests.comparing import assert_rows
 from tests.odd_tables import write_table
 from tests.rows import entry, frame, history_of, patient, patients_of, reading
 from wardflow import HistoryStore, merge_vitals, read_history, refresh_vitals, update_history
 from wardflow.jobs import vitals as jobs
+from wardflow.jobs.vitals import refresh_run_counts
 from wardflow.operators.history import merge_fetch
-from wardflow.plans import tables
-from wardflow.plans.vitals import refresh_run_counts
 from wardflow.schemas import CSV_FILE, HISTORY
 from wardflow.session import shared_folder
 from wardflow.sources.history_store import HistoryChange
@@ -180,12 +180,12 @@ def test_a_returning_stay_opens_only_the_months_of_its_readings(spark, tmp_path)
 def test_enrolments_and_flag_edits_leave_other_months_in_place(spark, tmp_path):
     store, closed = store_with_closed_months(spark, tmp_path)
     beds = spark.sql("SELECT 'North' AS hospital_name, 'ICU' AS unit_name, '01' AS bed_no")
-    jobs.enrol_cohort(patients_of(spark, patient("C")), beds, store)
+    jobs.enrol_listed_beds(patients_of(spark, patient("C")), beds, store)
     assert set(closed) & set(store.table.paths()) == set(closed[:2])
 
     text = "isChosenForExperiment,RR,HR,vitalTimestamp,encounter,cpmrn\n"
     edits = frame(spark, CSV_FILE, [{"csv_text": text + "TRUE,18,80.0,2024-01-01T01:00:00,1,B"}])
-    changed = [jobs.import_flag_edits(edits, store).where("changed").count() for _ in range(2)]
+    changed = [jobs.merge_flag_edits(edits, store).where("changed").count() for _ in range(2)]
     assert changed == [1, 0] and set(closed) & set(store.table.paths()) == {closed[1]}
     assert store.read().columns == HISTORY.names
     assert_rows(store.read().where("NOT isChosenForExperiment"), [reading("A", 1)])
@@ -261,16 +261,16 @@ def test_the_preview_agrees_with_the_run(spark, odd_dir):
 def test_backfill_adds_its_rows_once_and_changes_no_others(spark, odd_dir):
     store, patients = tables.history_store(spark, odd_dir), tables.patients(spark, odd_dir)
     patients = patients.withColumn("isCurrentlyAdmitted", F.expr("CPMRN < '10'"))
-    added = jobs.backfill_history(patients, store)
+    added = jobs.backfill_store(patients, store)
     assert not added.isEmpty()
-    assert jobs.backfill_history(patients, store).isEmpty()
+    assert jobs.backfill_store(patients, store).isEmpty()
     assert_rows(store.read(), tables.history(spark, odd_dir).union(added))
 
 
 def test_enrolling_or_compacting_twice_equals_once(spark, odd_dir):
     store, patients = tables.history_store(spark, odd_dir), tables.patients(spark, odd_dir)
     cohort = tables.cohort(spark, odd_dir)
-    for job in (partial(jobs.enrol_cohort, patients, cohort), jobs.compact_history):
+    for job in (partial(jobs.enrol_listed_beds, patients, cohort), jobs.compact_store):
         job(store)
         once = store.read()
         job(store)

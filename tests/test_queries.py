@@ -10,14 +10,16 @@ import pytest
 
 from tests import plain
 from tests.comparing import assert_matches_sql, assert_rows
-from wardflow.plans import cohorts, exports, flags, patients
-from wardflow.plans.catalog import named_queries
+from wardflow.catalog import named_queries
+from wardflow.jobs import cohorts, exports, flags, patients
 
 QUERIES = named_queries()
+AREAS = ("patients", "flags", "labs", "cohorts", "vitals", "trends")
+SQL_MODULES = [*(f"wardflow.jobs.{area}_sql" for area in AREAS), "wardflow.streaming.streams_sql"]
 STATEMENTS = {
     name.lower(): statement
-    for area in ("patients", "flags", "labs", "cohorts", "vitals", "trends", "streams")
-    for name, statement in vars(importlib.import_module(f"wardflow.plans.{area}_sql")).items()
+    for module in SQL_MODULES
+    for name, statement in vars(importlib.import_module(module)).items()
     if name.isupper() and name.lower() in QUERIES
 }
 PLAIN = {name: getattr(plain, name) for name in QUERIES if hasattr(plain, name)}

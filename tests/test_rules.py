@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import pytest
 
+from tests import tables
 from tests.comparing import assert_rows
 from tests.rows import lines_of, patient, patients_of
 from wardflow import (
@@ -18,7 +19,6 @@ from wardflow import (
 from wardflow.jobs.exports import line_flags
 from wardflow.operators.distress import FEATURE_COLUMNS, FLAGS
 from wardflow.operators.rules import apply_keyword_rules, apply_lab_rules
-from wardflow.plans import tables
 
 
 def report(label, time=None, **values):

@@ -10,17 +10,17 @@ from statistics import median
 import pytest
 from pyspark.sql import functions as F
 
-from tests import plain
+from tests import plain, tables
 from tests.comparing import assert_rows, settings
 from tests.rows import at, history_of, patient, patients_of, reading
 from wardflow import distress_features, session
-from wardflow.operators import baselines, history, joins
+from wardflow.catalog import named_queries
+from wardflow.jobs.patients import link_records
+from wardflow.jobs.trends import clipped_baselines, find_episodes, rate_profiles, rolling_rates
+from wardflow.operators import history, joins
 from wardflow.operators.documents import current_documents
-from wardflow.operators.linkage import link_records
+from wardflow.operators.history import dated
 from wardflow.operators.sequences import MAX_ROWS_SETTING, SlicedWindows, Windows, by_key_size
-from wardflow.operators.trends import dated, fast_breathing_episodes, rolling_vitals
-from wardflow.plans import tables
-from wardflow.plans.catalog import named_queries
 from wardflow.schemas import STAY
 from wardflow.sources import csv_files
 
@@ -178,7 +178,7 @@ def test_sliced_lags_reach_both_ways(spark, data_dir):
     assert_rows(sliced, Windows(STAY).with_lags(*arguments))
 
 
-@pytest.mark.parametrize("operator", [rolling_vitals, fast_breathing_episodes])
+@pytest.mark.parametrize("operator", [rolling_rates, find_episodes])
 def test_a_stay_bunched_into_two_days_is_sliced_within_them(spark, operator):
     rows = spark.range(3000).selectExpr(
         "'hot' AS cpmrn",
@@ -205,7 +205,7 @@ def test_running_totals_continue_across_range_slices(spark):
 def test_an_absurd_value_does_not_outlive_its_window(spark, max_rows):
     rows = history_of(spark, reading("A", 1, 1e300), reading("A", 24, 70.0), reading("A", 25, 80.0))
     with large_keys_from(spark, max_rows):
-        assert rolling_vitals(rows).sort("vitalTimestamp").tail(1)[0].mean_hr_24h == 75.0
+        assert rolling_rates(rows).sort("vitalTimestamp").tail(1)[0].mean_hr_24h == 75.0
 
 
 @EITHER_WAY
@@ -217,7 +217,7 @@ def test_medians_are_exact(spark, odd_dir, max_rows):
         if measure == "RR" and series[*stay, "HR"]
     ]
     with large_keys_from(spark, max_rows):
-        assert_rows(baselines.rate_profiles(tables.history(spark, odd_dir)), profiles)
+        assert_rows(rate_profiles(tables.history(spark, odd_dir)), profiles)
 
 
 @EITHER_WAY
@@ -225,7 +225,7 @@ def test_clipping_goes_on_for_as_many_passes_as_it_takes(spark, max_rows):
     values = [80.0] * 30 + [10.0**power for power in range(3, 9)]
     stored = history_of(spark, *(reading("A", 1, value, None) for value in values))
     with large_keys_from(spark, max_rows):
-        found = baselines.clipped_baselines(stored)
+        found = clipped_baselines(stored)
     assert_rows(found, [("A", "1", "HR", 30, 6, 80.0, 80.0, 80.0)])
 
 
@@ -239,7 +239,7 @@ def test_one_huge_slip_does_not_cost_a_stay_its_baseline(spark, max_rows):
         "double(NULL) AS RR",
     )
     with large_keys_from(spark, max_rows):
-        found = baselines.clipped_baselines(stored)
+        found = clipped_baselines(stored)
     clipped = ("1", "HR", 19_999, 2, 80.0, 79.0, 81.0)
     assert_rows(found, [(str(power), *clipped) for power in range(13, 19)])
 

@@ -9,13 +9,7 @@ from pyspark.sql import functions as F
 
 from tests.comparing import assert_rows
 from tests.rows import at, entry, history_of, patient, patients_of, reading
-from wardflow import (
-    HistoryStore,
-    add_bed_patient,
-    read_history,
-    read_patients,
-    update_history,
-)
+from wardflow import HistoryStore, append_bed_patient, read_history, read_patients, update_history
 from wardflow.operators.patients import flatten
 from wardflow.schemas import HISTORY, KEPT_FIELDS, PATIENT, WHOLE_DOCUMENT
 from wardflow.sources.formats import write_table
@@ -58,8 +52,8 @@ def test_a_source_without_a_schema_gives_all_kept_fields(spark, tmp_path):
 def test_a_beds_patient_can_be_appended_to_a_base_table(spark):
     ward = patients_of(spark, patient("a", age={"year": 40}), patient("b", bedNo="2"))
     earlier = spark.sql("SELECT 'a' AS _id, 'seen' AS remark")
-    first = add_bed_patient(earlier, ward, "North", "ICU", "01")
-    second = add_bed_patient(first.base, ward, "North", "ICU", "1")
+    first = append_bed_patient(earlier, ward, "North", "ICU", "01")
+    second = append_bed_patient(first.base, ward, "North", "ICU", "1")
     assert (first.found, second.found) == (True, False)
     both = second.base.select("_id", "remark", "`age.year`")
     assert_rows(both, [("a", "seen", None), ("a", None, 40)])

@@ -7,20 +7,18 @@ from contextlib import contextmanager
 
 import pytest
 
-from tests import plain
+from tests import plain, tables
 from tests.comparing import assert_matches_sql, assert_rows, table_rows
 from tests.odd_tables import write_table
 from tests.rows import at, entry, frame, patient
 from wardflow import HistoryStore, StoredTable
 from wardflow.jobs.exports import rejected_table
 from wardflow.jobs.vitals import refresh_from
-from wardflow.plans import streams_sql as sql
-from wardflow.plans import tables
-from wardflow.plans.streams import live_vitals_stream
 from wardflow.schemas import SNAPSHOT_RUN
-from wardflow.streaming import flags, readings, snapshots
+from wardflow.streaming import current, snapshots
+from wardflow.streaming import streams_sql as sql
 from wardflow.streaming.batches import KeyedTable, stream_table
-from wardflow.streaming.snapshot_feed import SnapshotFeed
+from wardflow.streaming.snapshots import SnapshotFeed, live_vitals_stream
 
 
 @contextmanager
@@ -62,8 +60,8 @@ def run_in_pieces(spark, odd_dir, folder, table, keep, crash_at) -> str:
 @pytest.mark.parametrize(
     "keep, table, statement",
     [
-        (readings.keep_latest_vitals, readings.latest_vitals_table, sql.STREAM_LATEST_VITALS),
-        (readings.keep_unit_windows, readings.unit_windows_table, sql.STREAM_UNIT_WINDOWS),
+        (current.keep_latest_vitals, current.latest_vitals_table, sql.STREAM_LATEST_VITALS),
+        (current.keep_unit_windows, current.unit_windows_table, sql.STREAM_UNIT_WINDOWS),
     ],
     ids=["latest vitals", "unit windows"],
 )
@@ -76,13 +74,13 @@ def test_reading_streams_resume(spark, odd_dir, tmp_path, keep, table, statement
 @pytest.mark.parametrize(
     "keep, expected",
     [
-        (flags.keep_current_flags, plain.stream_feature_upsert),
-        (flags.keep_flag_periods, plain.stream_flag_versions),
+        (current.keep_current_flags, plain.stream_feature_upsert),
+        (current.keep_flag_periods, plain.stream_flag_versions),
     ],
 )
 def test_export_streams_resume(spark, odd_dir, tmp_path, keep, expected):
     location = run_in_pieces(spark, odd_dir, tmp_path, "patient_export", keep, crash_at=2)
-    assert_rows(flags.flags_table(spark, location).read(), expected(odd_dir))
+    assert_rows(current.flags_table(spark, location).read(), expected(odd_dir))
     assert_rows(rejected_table(spark, location).read(), plain.rejected_documents(odd_dir))
 
 

@@ -11,7 +11,7 @@ from wardflow.functions.keywords import KeywordRule
 from wardflow.functions.labs import LabRule, Limit, PresenceRule
 from wardflow.jobs.cohorts import run_cohort_features, run_cohort_from_export
 from wardflow.jobs.exports import ingest_export
-from wardflow.jobs.features import add_bed_patient
+from wardflow.jobs.patients import append_bed_patient
 from wardflow.jobs.vitals import load_vitals_from_export, refresh_vitals, update_history
 from wardflow.operators.cohorts import cohort_base_table
 from wardflow.operators.distress import distress_features, with_distress_flags, with_rules
@@ -36,8 +36,8 @@ __all__ = [
     "Limit",
     "PresenceRule",
     "StoredTable",
-    "add_bed_patient",
     "admitted",
+    "append_bed_patient",
     "append_patients",
     "base_table",
     "build_session",

@@ -12,8 +12,10 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardflow.jobs import cohorts, exports, features, vitals
-from wardflow.plans.catalog import named_queries
+from wardflow.catalog import named_queries
+from wardflow.jobs import cohorts, exports, vitals
+from wardflow.jobs.flags import write_feature_table
+from wardflow.jobs.patients import look_up_bed
 from wardflow.schemas import EXPORT_LINE, HISTORY
 from wardflow.session import build_session
 from wardflow.sources import readers
@@ -21,9 +23,9 @@ from wardflow.sources.csv_files import history_records, read_csv_collection
 from wardflow.sources.formats import write_table
 from wardflow.sources.history_store import HistoryStore
 from wardflow.sources.stored import StoredTable
-from wardflow.streaming import flags, readings, snapshots
+from wardflow.streaming import current, snapshots
 from wardflow.streaming.batches import stream_table
-from wardflow.streaming.snapshot_feed import SnapshotFeed
+from wardflow.streaming.snapshots import SnapshotFeed
 
 Report = dict[str, Any]
 Command = Callable[[SparkSession, Namespace], Report]
@@ -31,10 +33,10 @@ Command = Callable[[SparkSession, Namespace], Report]
 MIXED_CSV = "mixed-csv"
 
 _ROW_STREAMS = {
-    "current-flags": (EXPORT_LINE, flags.keep_current_flags),
-    "flag-periods": (EXPORT_LINE, flags.keep_flag_periods),
-    "latest-vitals": (HISTORY, readings.keep_latest_vitals),
-    "unit-windows": (HISTORY, readings.keep_unit_windows),
+    "current-flags": (EXPORT_LINE, current.keep_current_flags),
+    "flag-periods": (EXPORT_LINE, current.keep_flag_periods),
+    "latest-vitals": (HISTORY, current.keep_latest_vitals),
+    "unit-windows": (HISTORY, current.keep_unit_windows),
 }
 
 # The groups of options that commands can ask for.
@@ -84,30 +86,6 @@ _OPTIONS: dict[str, dict[str, dict[str, Any]]] = {
     },
 }
 
-_COMMANDS: list[tuple[Command, Sequence[str]]] = []
-
-
-def command(*option_groups: str) -> Callable[[Command], Command]:
-    """Offer a function as a command of the same name; its docstring is the help text."""
-
-    def register(function: Command) -> Command:
-        _COMMANDS.append((function, option_groups))
-        return function
-
-    return register
-
-
-def _patients(spark: SparkSession, args: Namespace) -> DataFrame:
-    return readers.read_patients(spark, args.patients, args.patients_format)
-
-
-def _cohort(spark: SparkSession, args: Namespace) -> DataFrame:
-    return readers.read_cohort(spark, args.list, args.list_format)
-
-
-def _lines(spark: SparkSession, args: Namespace) -> DataFrame:
-    return readers.read_export(spark, args.export, args.export_format)
-
 
 def _initial(spark: SparkSession, args: Namespace) -> DataFrame | None:
     if not args.initial:
@@ -122,7 +100,6 @@ def _store(spark: SparkSession, args: Namespace) -> HistoryStore:
     return HistoryStore(spark, args.history, args.history_format, _initial(spark, args))
 
 
-@command("patients", "history", "initial")
 def refresh_vitals(spark: SparkSession, args: Namespace) -> Report:
     """Merge the admitted patients' verified readings into the history."""
     report = vitals.refresh_vitals(
@@ -136,21 +113,18 @@ def refresh_vitals(spark: SparkSession, args: Namespace) -> Report:
     return asdict(report)
 
 
-@command("export", "history")
 def load_vitals(spark: SparkSession, args: Namespace) -> Report:
     """Start or refresh the history straight from a raw export."""
     formats = {"export_format": args.export_format, "history_format": args.history_format}
     return asdict(vitals.load_vitals_from_export(spark, args.export, args.history, **formats))
 
 
-@command("snapshot", "history", "initial")
 def update_history(spark: SparkSession, args: Namespace) -> Report:
     """Merge a ready table of readings into the history."""
     snapshot = readers.read_history(spark, args.snapshot, args.snapshot_format)
     return asdict(vitals.update_history(snapshot, _store(spark, args)))
 
 
-@command("feed", "history", "initial", "output", "every")
 def stream_vitals(spark: SparkSession, args: Namespace) -> Report:
     """Apply the new snapshots; keep the run log, stay events and first sightings of readings."""
     feed = SnapshotFeed(spark, args.snapshots, args.runs, f"{args.output}/landing")
@@ -170,7 +144,6 @@ def stream_vitals(spark: SparkSession, args: Namespace) -> Report:
     return {"runs": {run_id: asdict(change) for run_id, change in applied.items()}}
 
 
-@command("stream", "output", "every")
 def stream(spark: SparkSession, args: Namespace) -> Report:
     """Keep a table current from arriving export lines or readings."""
     schema, keep = _ROW_STREAMS[args.table]
@@ -178,41 +151,38 @@ def stream(spark: SparkSession, args: Namespace) -> Report:
     return {"folders": StoredTable(spark, args.output).paths()}
 
 
-@command("patients", "list", "history", "initial")
 def enrol_cohort(spark: SparkSession, args: Namespace) -> Report:
     """Choose the present occupants of a list's beds for the experiment."""
-    patients, cohort = _patients(spark, args), _cohort(spark, args)
-    return asdict(vitals.enrol_cohort(patients, cohort, _store(spark, args)))
+    patients = readers.read_patients(spark, args.patients, args.patients_format)
+    cohort = readers.read_cohort(spark, args.list, args.list_format)
+    return asdict(vitals.enrol_listed_beds(patients, cohort, _store(spark, args)))
 
 
-@command("edits", "history", "initial")
 def import_flag_edits(spark: SparkSession, args: Namespace) -> Report:
     """Bring experiment flags edited in CSV copies back into the history."""
-    edited = vitals.import_flag_edits(read_csv_collection(spark, args.edits), _store(spark, args))
+    edited = vitals.merge_flag_edits(read_csv_collection(spark, args.edits), _store(spark, args))
     return {"rows_changed": edited.where(F.col("changed")).count()}
 
 
-@command("history", "initial")
 def compact_history(spark: SparkSession, args: Namespace) -> Report:
     """Rewrite the history with each reading once."""
-    return asdict(vitals.compact_history(_store(spark, args)))
+    return asdict(vitals.compact_store(_store(spark, args)))
 
 
-@command("patients", "history", "initial")
 def backfill_history(spark: SparkSession, args: Namespace) -> Report:
     """Add the readings that runs missed at the end of each stay."""
-    added = vitals.backfill_history(_patients(spark, args), _store(spark, args))
+    patients = readers.read_patients(spark, args.patients, args.patients_format)
+    added = vitals.backfill_store(patients, _store(spark, args))
     return {"rows_added": added.count()}
 
 
-@command("patients", "history", "initial", "output")
 def experiment_extract(spark: SparkSession, args: Namespace) -> Report:
     """Write the experiment's readings with their patients' distress flags."""
-    stored, patients = _store(spark, args).read(), _patients(spark, args)
+    patients = readers.read_patients(spark, args.patients, args.patients_format)
+    stored = _store(spark, args).read()
     return {"folders": vitals.write_experiment_extract(stored, patients, args.output).paths()}
 
 
-@command("list", "patients", "output")
 def cohort_features(spark: SparkSession, args: Namespace) -> Report:
     """Write a bed list's base table and feature table."""
     formats = {"list_format": args.list_format, "patients_format": args.patients_format}
@@ -220,7 +190,6 @@ def cohort_features(spark: SparkSession, args: Namespace) -> Report:
     return {"rows_read": result.rows_read, "rows_matched": result.rows_matched}
 
 
-@command("list", "export", "output")
 def export_cohort(spark: SparkSession, args: Namespace) -> Report:
     """Ingest an export and write a bed list's tables from it, with every kept field."""
     formats = {"list_format": args.list_format, "export_format": args.export_format}
@@ -228,67 +197,91 @@ def export_cohort(spark: SparkSession, args: Namespace) -> Report:
     return {"rows_read": result.rows_read, "rows_matched": result.rows_matched}
 
 
-@command("list", "patients", "output", "beds-only")
 def cohort_base(spark: SparkSession, args: Namespace) -> Report:
     """Write a bed list's base table."""
-    patients, cohort = _patients(spark, args), _cohort(spark, args)
+    patients = readers.read_patients(spark, args.patients, args.patients_format)
+    cohort = readers.read_cohort(spark, args.list, args.list_format)
     result = cohorts.write_cohort_base(patients, cohort, args.output, not args.beds_only)
     return {"rows_read": result.rows_read, "rows_matched": result.rows_matched}
 
 
-@command("lists", "patients", "output")
 def all_cohort_features(spark: SparkSession, args: Namespace) -> Report:
     """Write a feature table for every bed list in a folder."""
+    patients = readers.read_patients(spark, args.patients, args.patients_format)
     files = read_csv_collection(spark, args.lists)
-    written = cohorts.write_features_per_list(_patients(spark, args), files, args.output)
+    written = cohorts.write_features_per_list(patients, files, args.output)
     return {"rows_matched": written.count()}
 
 
-@command("patients", "output")
 def feature_table(spark: SparkSession, args: Namespace) -> Report:
     """Write the feature table of the whole collection."""
-    features.write_feature_table(_patients(spark, args), args.output)
+    patients = readers.read_patients(spark, args.patients, args.patients_format)
+    write_feature_table(patients, args.output)
     return {"folders": StoredTable(spark, args.output).paths()}
 
 
-@command("patients", "bed")
 def bed_features(spark: SparkSession, args: Namespace) -> Report:
     """Show the notes and flags of the patient in one bed."""
-    result = features.look_up_bed(_patients(spark, args), args.hospital, args.unit, args.bed)
+    patients = readers.read_patients(spark, args.patients, args.patients_format)
+    result = look_up_bed(patients, args.hospital, args.unit, args.bed)
     return {"found": result.found, **(result.features.first().asDict() if result.found else {})}
 
 
-@command("export", "output")
 def ingest_export(spark: SparkSession, args: Namespace) -> Report:
     """Replace a stored patient table by the documents of an export."""
-    return asdict(exports.ingest_export(_lines(spark, args), StoredTable(spark, args.output)))
+    lines = readers.read_export(spark, args.export, args.export_format)
+    return asdict(exports.ingest_export(lines, StoredTable(spark, args.output)))
 
 
-@command("export", "output")
 def upsert_export(spark: SparkSession, args: Namespace) -> Report:
     """Bring a stored patient table up to date from an export."""
-    updated = exports.upsert_export(_lines(spark, args), StoredTable(spark, args.output))
+    lines = readers.read_export(spark, args.export, args.export_format)
+    updated = exports.upsert_export(lines, StoredTable(spark, args.output))
     return dict(updated.groupBy("action").count().collect())
 
 
-@command("export", "output")
 def export_base_table(spark: SparkSession, args: Namespace) -> Report:
     """Write an export's base table, with a column for every kept field that occurs in it."""
-    exports.write_wide_base_table(_lines(spark, args), args.output)
+    lines = readers.read_export(spark, args.export, args.export_format)
+    exports.write_wide_base_table(lines, args.output)
     return {"folders": StoredTable(spark, args.output).paths()}
 
 
-@command("query", "output")
 def query(spark: SparkSession, args: Namespace) -> Report:
     """Run a ready-made query over a folder of tables and write its result to a new folder."""
     write_table(named_queries()[args.name](spark, args.data), args.output, args.output_format)
     return {"folders": [args.output]}
 
 
+# Each command with its groups of options. Its name is the function's, and its help the docstring.
+_COMMANDS: dict[Command, Sequence[str]] = {
+    refresh_vitals: ("patients", "history", "initial"),
+    load_vitals: ("export", "history"),
+    update_history: ("snapshot", "history", "initial"),
+    stream_vitals: ("feed", "history", "initial", "output", "every"),
+    stream: ("stream", "output", "every"),
+    enrol_cohort: ("patients", "list", "history", "initial"),
+    import_flag_edits: ("edits", "history", "initial"),
+    compact_history: ("history", "initial"),
+    backfill_history: ("patients", "history", "initial"),
+    experiment_extract: ("patients", "history", "initial", "output"),
+    cohort_features: ("list", "patients", "output"),
+    export_cohort: ("list", "export", "output"),
+    cohort_base: ("list", "patients", "output", "beds-only"),
+    all_cohort_features: ("lists", "patients", "output"),
+    feature_table: ("patients", "output"),
+    bed_features: ("patients", "bed"),
+    ingest_export: ("export", "output"),
+    upsert_export: ("export", "output"),
+    export_base_table: ("export", "output"),
+    query: ("query", "output"),
+}
+
+
 def build_parser() -> ArgumentParser:
     parser = ArgumentParser(prog="wardflow", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
-    for function, groups in _COMMANDS:
+    for function, groups in _COMMANDS.items():
         name, summary = function.__name__.replace("_", "-"), function.__doc__
         subparser = commands.add_parser(name, help=summary, description=summary)
         subparser.set_defaults(run=function)

@@ -1,4 +1,4 @@
-"""Keyword rules: literal, case-blind substring search over chosen fields of a patient."""
+"""Keyword rules: literal, case-blind substring search over a patient's fields and notes."""
 
 from __future__ import annotations
 
@@ -11,9 +11,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, MapType, StructType, VariantType
 
 from wardflow.functions import variants
-from wardflow.functions.notes import NOTE_HEADINGS, heading_values
 from wardflow.functions.values import any_of, identifier, let
-from wardflow.functions.whole import value_at
+from wardflow.functions.variants import value_at
 from wardflow.schemas import (
     KEPT_FIELDS,
     ORDER_KINDS,
@@ -31,6 +30,9 @@ ORDER_TEXTS = frozenset(
     for kind, field in ORDER_KINDS.items()
 )
 
+# The note columns of the base table, with the heading that each collects.
+NOTE_HEADINGS = {"notesDiagnoses": "Diagnosis", "notesSummary": "Summary"}
+
 
 @dataclass(frozen=True)
 class KeywordRule:
@@ -175,3 +177,23 @@ def _plucked_texts(records: Column, data_type: DataType, key: str) -> Column | N
         return None
     per_record = F.transform(records, lambda entry: _texts(entry[key], value_type))
     return F.flatten(F.array_compact(per_record))
+
+
+def heading_values(schema: StructType, heading: str) -> Column:
+    """The non-null values under a heading in ``notes.finalNotes``, in order, repeats kept.
+
+    The heading must match exactly, and only the first content item of a note counts. The list
+    is empty, never null, without values or without a notes column.
+    """
+    path = next((path for path, _ in leaves(schema) if ".".join(path) == "notes.finalNotes"), None)
+    no_values = F.array().cast("array<string>")
+    if path is None:
+        return no_values
+
+    def is_wanted(component: Column) -> Column:
+        return (component["displayName"] == heading) & component["value"].isNotNull()
+
+    per_note = F.transform(
+        identifier(*path), lambda note: F.filter(F.get(note["content"], 0)["components"], is_wanted)
+    )
+    return F.coalesce(F.flatten(F.array_compact(per_note))["value"], no_values)

@@ -1 +1,7 @@
-"""Batch jobs: each reads, transforms, stores its result safely and returns a small report."""
+"""Batch jobs, one module for each subject.
+
+A ready-made job takes ``(spark, data_dir)``, reads the folder's ``<table>.parquet`` and returns a
+DataFrame. One that stores something does so in a new folder under ``spark.checkpoint.dir`` and
+leaves ``data_dir`` untouched. Beside a module, its ``_sql`` twin states the same results in DuckDB
+SQL, which the tests compare them with.
+"""

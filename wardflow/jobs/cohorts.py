@@ -1,4 +1,4 @@
-"""Jobs that turn bed lists into base tables and feature tables, stored as CSV."""
+"""Jobs on studies' bed lists: base and feature tables stored as CSV, and reports on the match."""
 
 from __future__ import annotations
 
@@ -8,25 +8,39 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wardflow.functions.keywords import NOTE_HEADINGS
+from wardflow.functions.values import any_of, identifier, iso_date, utc_day
 from wardflow.jobs.exports import ingest_export
-from wardflow.operators.cohorts import cohort_feature_table, cohort_patients, with_list_columns
-from wardflow.operators.distress import FLAG_COLUMNS, with_distress_flags
+from wardflow.operators.cohorts import (
+    AS_BED,
+    AS_LISTED,
+    cohort_feature_table,
+    cohort_patients,
+    with_list_columns,
+)
+from wardflow.operators.distress import FLAG_COLUMNS, FLAGS, with_distress_flags
 from wardflow.operators.joins import join_lookup
 from wardflow.operators.patients import as_written, with_note_values
-from wardflow.schemas import BED, LISTED_BED
-from wardflow.session import materialize
+from wardflow.schemas import BED, CSV_FILE, LISTED_BED, PATIENT
+from wardflow.session import REPEATED_KEYS_SETTING, materialize, work_folder
+from wardflow.sources import readers
 from wardflow.sources.csv_files import check_cohort_files, cohort_records, refused_cohort_files
-from wardflow.sources.readers import (
-    JSON_LINES,
-    read_cohort,
-    read_export,
-    read_patients,
-    require_bed_columns,
-)
+from wardflow.sources.readers import JSON_LINES, read_export, read_patients, require_bed_columns
 from wardflow.sources.stored import StoredTable, export_csv
 
 logger = logging.getLogger(__name__)
 
+_OCCUPANT = ("_id", "CPMRN", "encounters", *BED, "isCurrentlyAdmitted", "ICUAdmitDate", "name")
+_SHOWN_CELLS = (
+    "apacheScore",
+    "address.town",
+    "address.area.code",
+    "transferHistory",
+    "vitals",
+    "orders.active.medications",
+    "orders.completed.medications",
+)
+
 # The features of uploaded lists are spread over this many folders, however many lists there are.
 LIST_BUCKETS = 32
 
@@ -41,6 +55,73 @@ class CohortResult:
     features: DataFrame | None = field(default=None, repr=False)
 
 
+def read_cohort(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The study's bed list as text, checked for its three bed columns."""
+    return readers.read_cohort(spark, f"{data_dir}/cohort_list.parquet", "parquet")
+
+
+def read_cohort_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The records of the uploaded bed lists; files without a bed column are reported."""
+    files = spark.read.schema(CSV_FILE).parquet(f"{data_dir}/cohort_files.parquet")
+    return accept_bed_lists(files, work_folder(spark, "refused-lists"))
+
+
+def accept_bed_lists(files: DataFrame, refused_location: str) -> DataFrame:
+    """The records of the usable uploads. The others are stored with the columns that they lack."""
+    refused = export_csv(refused_cohort_files(files), refused_location)
+    if refused:
+        logger.warning("%d bed lists lack a bed column; see %s", refused, refused_location)
+    return cohort_records(files)
+
+
+def cohort_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The occupant of each listed bed, once."""
+    patients = spark.read.schema(PATIENT).parquet(f"{data_dir}/patients.parquet")
+    cohort = readers.read_cohort(spark, f"{data_dir}/cohort_list.parquet", "parquet")
+    return cohort_patients(patients, cohort).select(*_OCCUPANT)
+
+
+def cohort_base_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the list's base table as CSV and return its main columns."""
+    patients = spark.read.schema(PATIENT).parquet(f"{data_dir}/patients.parquet")
+    cohort = readers.read_cohort(spark, f"{data_dir}/cohort_list.parquet", "parquet")
+    base = write_cohort_base(patients, cohort, work_folder(spark, "cohort-base")).base
+    listed = ("study_arm", "enrolled_on", "name_csv", "remarks")
+    return base.select(*_OCCUPANT, F.col("`age.year`").alias("age_year"), *NOTE_HEADINGS, *listed)
+
+
+def write_cohort_base(
+    patients: DataFrame, cohort: DataFrame, location: str, list_columns: bool = True
+) -> CohortResult:
+    """Write a list's base table: a row per matched list row, or per bed without its columns."""
+    require_bed_columns(cohort)
+    occupants = materialize(with_note_values(cohort_patients(patients, cohort)))
+    listed = with_list_columns(occupants, cohort)
+    base = as_written(listed if list_columns else occupants)
+    written = export_csv(base, location)
+    matched = written if list_columns else listed.count()
+    return _reported(CohortResult(cohort.count(), matched, base))
+
+
+def _reported(result: CohortResult) -> CohortResult:
+    level = logging.INFO if result.rows_matched else logging.WARNING
+    logger.log(level, "%d of %d list rows matched", result.rows_matched, result.rows_read)
+    return result
+
+
+def cohort_feature_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the list's base and feature tables as CSV and return each list row's flags."""
+    result = run_cohort_features(
+        spark,
+        f"{data_dir}/cohort_list.parquet",
+        f"{data_dir}/patients.parquet",
+        work_folder(spark, "cohort"),
+        list_format="parquet",
+    )
+    listed = (*LISTED_BED, "study_arm", "enrolled_on", "remarks")
+    return result.features.select("_id", "name", "lastName", *FLAG_COLUMNS, *listed)
+
+
 def run_cohort_features(
     spark: SparkSession,
     list_location: str,
@@ -54,11 +135,46 @@ def run_cohort_features(
 
     Both have one row per list row whose bed has a document. Nothing is written without one.
     """
-    cohort = read_cohort(spark, list_location, list_format)
+    cohort = readers.read_cohort(spark, list_location, list_format)
     patients = read_patients(spark, patients_location, patients_format)
     return _write_cohort_tables(patients, cohort, output_location)
 
 
+def _write_cohort_tables(
+    patients: DataFrame, cohort: DataFrame, output_location: str
+) -> CohortResult:
+    spark = patients.sparkSession
+    occupants = with_note_values(cohort_patients(patients, cohort))
+    occupants = materialize(with_distress_flags(occupants))
+    base = as_written(with_list_columns(occupants.drop(*FLAG_COLUMNS), cohort))
+    features = cohort_feature_table(occupants, cohort)
+    matched = 0
+    if not occupants.isEmpty():
+        StoredTable(spark, f"{output_location}/base", "csv").replace(base)
+        matched = StoredTable(spark, f"{output_location}/features", "csv").replace(features)
+    return _reported(CohortResult(cohort.count(), matched, base, features))
+
+
+def export_cohort_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ingest the export and store the list's tables; return each row's flags and some cells."""
+    spark.conf.set(REPEATED_KEYS_SETTING, spark.conf.get(REPEATED_KEYS_SETTING, "true"))
+    result = run_cohort_from_export(
+        spark,
+        f"{data_dir}/cohort_list.parquet",
+        f"{data_dir}/patient_export.parquet",
+        work_folder(spark, "cohort"),
+        list_format="parquet",
+        export_format="parquet",
+    )
+    cells = {name: F.lit(None).cast("string") for name in _SHOWN_CELLS}
+    for name in cells.keys() & result.base.columns:
+        cells[name] = F.nullif(identifier(name), F.lit(""))
+    shown = (cell.alias(name.replace(".", "_")) for name, cell in cells.items())
+    documents = result.base.select("_id", *shown).dropDuplicates(["_id"])
+    rows = result.features.select("_id", *LISTED_BED, "study_arm", *FLAG_COLUMNS)
+    return join_lookup(rows, documents, ["_id"])
+
+
 def run_cohort_from_export(
     spark: SparkSession,
     list_location: str,
@@ -73,46 +189,18 @@ def run_cohort_from_export(
     The base table has a column for every kept field of the matched documents, and both tables
     have their lists whole.
     """
-    cohort = read_cohort(spark, list_location, list_format)
+    cohort = readers.read_cohort(spark, list_location, list_format)
     table = StoredTable(spark, f"{output_location}/patients")
     ingest_export(read_export(spark, export_location, export_format), table)
     return _write_cohort_tables(table.read(), cohort, output_location)
 
 
-def _write_cohort_tables(
-    patients: DataFrame, cohort: DataFrame, output_location: str
-) -> CohortResult:
-    spark = patients.sparkSession
-    occupants = with_note_values(cohort_patients(patients, cohort))
-    occupants = materialize(with_distress_flags(occupants))
-    base = as_written(with_list_columns(occupants.drop(*FLAG_COLUMNS), cohort))
-    features = cohort_feature_table(occupants, cohort)
-    matched = 0
-    if not occupants.isEmpty():
-        StoredTable(spark, f"{output_location}/base", "csv").replace(base)
-        matched = StoredTable(spark, f"{output_location}/features", "csv").replace(features)
-    return _reported(CohortResult(cohort.count(), matched, base, features))
-
-
-def write_cohort_base(
-    patients: DataFrame, cohort: DataFrame, location: str, list_columns: bool = True
-) -> CohortResult:
-    """Write a list's base table: a row per matched list row, or per bed without its columns."""
-    require_bed_columns(cohort)
-    occupants = materialize(with_note_values(cohort_patients(patients, cohort)))
-    listed = with_list_columns(occupants, cohort)
-    base = as_written(listed if list_columns else occupants)
-    written = export_csv(base, location)
-    matched = written if list_columns else listed.count()
-    return _reported(CohortResult(cohort.count(), matched, base))
-
-
-def accept_bed_lists(files: DataFrame, refused_location: str) -> DataFrame:
-    """The records of the usable uploads. The others are stored with the columns that they lack."""
-    refused = export_csv(refused_cohort_files(files), refused_location)
-    if refused:
-        logger.warning("%d bed lists lack a bed column; see %s", refused, refused_location)
-    return cohort_records(files)
+def multi_cohort_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store a feature table per uploaded bed list and return each matched record's flags."""
+    patients = spark.read.schema(PATIENT).parquet(f"{data_dir}/patients.parquet")
+    files = spark.read.schema(CSV_FILE).parquet(f"{data_dir}/cohort_files.parquet")
+    features = write_features_per_list(patients, files, work_folder(spark, "cohorts"))
+    return features.select("file_path", "record_no", "_id", "study_arm", *FLAG_COLUMNS)
 
 
 def write_features_per_list(patients: DataFrame, files: DataFrame, location: str) -> DataFrame:
@@ -135,13 +223,6 @@ def write_features_per_list(patients: DataFrame, files: DataFrame, location: str
     return features
 
 
-def read_list_features(spark: SparkSession, location: str, file_path: str) -> DataFrame:
-    """One uploaded list's feature table. Only the folder that holds it is read."""
-    features = StoredTable(spark, f"{location}/features").read()
-    in_bucket = features.where(F.col("bucket") == _bucket(F.lit(file_path)))
-    return in_bucket.where(F.col("file_path") == file_path).drop("bucket")
-
-
 def _bucket(file_path: Column) -> Column:
     return F.pmod(F.xxhash64(file_path), F.lit(LIST_BUCKETS))
 
@@ -157,7 +238,103 @@ def _report(files: DataFrame, records: DataFrame, occupants: DataFrame) -> DataF
     return checked.join(counts, "file_path", "left").fillna(0)
 
 
-def _reported(result: CohortResult) -> CohortResult:
-    level = logging.INFO if result.rows_matched else logging.WARNING
-    logger.log(level, "%d of %d list rows matched", result.rows_matched, result.rows_read)
-    return result
+def cohort_match_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each listed bed, whether it finds a patient, and why not."""
+    patients = spark.read.schema(PATIENT).parquet(f"{data_dir}/patients.parquet")
+    cohort = readers.read_cohort(spark, f"{data_dir}/cohort_list.parquet", "parquet")
+    return match_report(patients, cohort)
+
+
+def match_report(patients: DataFrame, cohort: DataFrame) -> DataFrame:
+    """Per listed bed, whether it finds a patient, and why not.
+
+    A bed is ``misspelled`` if it matches once case, outer spaces, leading zeros and a
+    spreadsheet's trailing ``.0`` are ignored.
+    """
+    hospital, unit, bed = (F.lower(F.trim(name)) for name in BED)
+    number = F.ltrim(F.regexp_replace(bed, r"\.0\z", ""), F.lit("0"))
+    tidy = F.struct(hospital, unit, number).alias("tidy")
+    beds = patients.dropna(subset=list(BED)).groupBy(*BED).agg(
+        F.count("*").alias("documents"), F.bool_or("isCurrentlyAdmitted").alias("occupied")
+    )
+    spellings = beds.select(tidy).distinct().withColumn("similar", F.lit(True))
+    listed = cohort.select(*LISTED_BED).toDF(*BED).groupBy(*BED).agg(F.count("*").alias("listed"))
+    matched = listed.join(beds, list(BED), "left").select("*", tidy)
+    outcome = (
+        F.when(any_of(F.col(name).isNull() for name in BED), "incomplete")
+        .when(F.col("occupied"), "admitted")
+        .when(F.col("documents") > 0, "former")
+        .when(F.col("similar"), "misspelled")
+        .otherwise("unknown")
+    )
+    documents = F.coalesce("documents", F.lit(0))
+    return (
+        join_lookup(matched, spellings, ["tidy"])
+        .select(*BED, "listed", documents.alias("documents"), outcome.alias("outcome"))
+        .withColumnsRenamed(AS_LISTED)
+    )
+
+
+def cohort_occupant_at_enrolment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each list row with the patient who lay in the bed on the day of enrolment."""
+    patients = spark.read.schema(PATIENT).parquet(f"{data_dir}/patients.parquet")
+    cohort = readers.read_cohort(spark, f"{data_dir}/cohort_list.parquet", "parquet")
+    cohort = cohort.select(*LISTED_BED, "study_arm", "enrolled_on")
+    return occupants_at_enrolment(patients, cohort)
+
+
+def occupants_at_enrolment(patients: DataFrame, cohort: DataFrame) -> DataFrame:
+    """Each list row with the patient who lay in its bed on the day of ``enrolled_on``.
+
+    Of several ``candidates`` the latest admitted is taken, then the lowest id. Documents are
+    reduced to one row per bed and pair of days, and the list to one set of days per bed, so the
+    work for a bed is bounded by the calendar rather than by its rows.
+    """
+    rows = cohort.withColumnsRenamed(AS_BED).withColumn("_day", iso_date(F.col("enrolled_on")))
+    days = rows.groupBy(*BED).agg(F.collect_set("_day").alias("days"))
+    dates = utc_day("ICUAdmitDate").alias("came"), utc_day("ICUDischargeDate").alias("went")
+    best = F.min(F.struct(-F.unix_micros("ICUAdmitDate"), "_id"))
+    spans = (
+        patients.where(F.col("ICUAdmitDate").isNotNull())
+        .groupBy(*BED, *dates)
+        .agg(F.count("*").alias("documents"), best.alias("best"))
+    )
+    came, went = F.col("came"), F.col("went")
+    covered = F.filter("days", lambda day: (day >= came) & (went.isNull() | (day <= went)))
+    occupants = (
+        join_lookup(spans, days, BED, "inner")
+        .select(*BED, F.explode(covered).alias("_day"), "documents", "best")
+        .groupBy(*BED, "_day")
+        .agg(F.min("best")["_id"].alias("_id"), F.sum("documents").alias("candidates"))
+    )
+    matched = join_lookup(rows, occupants, [*BED, "_day"]).fillna(0, subset=["candidates"])
+    return matched.drop("_day").withColumnsRenamed(AS_LISTED)
+
+
+def study_arm_balance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The study's arms compared by size, age and flag shares."""
+    patients = spark.read.schema(PATIENT).parquet(f"{data_dir}/patients.parquet")
+    cohort = readers.read_cohort(spark, f"{data_dir}/cohort_list.parquet", "parquet")
+    return arm_balance(patients, cohort)
+
+
+def arm_balance(patients: DataFrame, cohort: DataFrame) -> DataFrame:
+    """Per study arm: its patients, those shared with another arm, mean age and flag shares."""
+    listings = cohort.withColumnsRenamed(AS_BED).select(*BED, "study_arm").distinct()
+    arms = listings.groupBy(*BED).agg(F.count("*").alias("arms"))
+    flagged = with_distress_flags(cohort_patients(patients, cohort))
+    occupants = flagged.select(*BED, "age.year", *FLAG_COLUMNS).join(arms, list(BED))
+    members = join_lookup(listings, occupants, BED, "inner")
+    return members.groupBy("study_arm").agg(
+        F.count("*").alias("patients"),
+        F.count_if(F.col("arms") > 1).alias("shared_patients"),
+        F.avg("year").alias("mean_age"),
+        *(F.avg(F.col(FLAGS[flag]).cast("int")).alias(f"{flag}_share") for flag in FLAGS),
+    )
+
+
+def read_list_features(spark: SparkSession, location: str, file_path: str) -> DataFrame:
+    """One uploaded list's feature table. Only the folder that holds it is read."""
+    features = StoredTable(spark, f"{location}/features").read()
+    in_bucket = features.where(F.col("bucket") == _bucket(F.lit(file_path)))
+    return in_bucket.where(F.col("file_path") == file_path).drop("bucket")

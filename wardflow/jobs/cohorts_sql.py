@@ -1,7 +1,7 @@
-"""DuckDB statements of the queries in :mod:`wardflow.plans.cohorts`."""
+"""DuckDB statements of the queries in :mod:`wardflow.jobs.cohorts`."""
 
 from wardflow.operators.distress import FLAGS
-from wardflow.plans.shared_sql import SEVEN_FLAGS, WITH
+from wardflow.jobs.shared_sql import SEVEN_FLAGS, WITH
 
 _SAME_BED = "hospital_name = hospitalName AND unit_name = unitName AND bed_no = bedNo"
 

@@ -1,28 +1,72 @@
-"""Jobs over a raw export of the patient collection."""
+"""Jobs on a raw JSON export: profiling it, ingesting it and bringing a table up to date."""
 
 from __future__ import annotations
 
 import logging
+from collections.abc import Mapping
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from wardflow.functions.keywords import NOTE_HEADINGS, KeywordRule
+from wardflow.functions.values import let
+from wardflow.functions.variants import (
+    all_nodes,
+    as_object,
+    as_text,
+    instant,
+    leaf_nodes,
+    list_length,
+    member,
+    only_text,
+)
+from wardflow.jobs.flags import explode_orders
 from wardflow.operators.distress import FLAG_COLUMNS, with_distress_flags
-from wardflow.operators.document_shapes import wide_base_table
 from wardflow.operators.documents import (
+    DOCUMENT,
     accepted_documents,
     current_documents,
+    portable_documents,
     rejected_lines,
     typed_patients,
+    whole_patients,
 )
 from wardflow.operators.joins import rows_with_keys
-from wardflow.operators.patients import apply_changes, newer_documents
-from wardflow.session import materialize, scratch_space
+from wardflow.operators.patients import (
+    apply_changes,
+    distinct_names,
+    newer_documents,
+    wide_table,
+    with_note_values,
+)
+from wardflow.operators.rules import apply_rules_to_any_field
+from wardflow.schemas import (
+    BED,
+    INT,
+    KEYWORD_RULE,
+    PATIENT,
+    TEXT,
+    WHOLE_DOCUMENT,
+    patient_fields,
+    record,
+)
+from wardflow.session import REPEATED_KEYS_SETTING, materialize, scratch_space, work_folder
+from wardflow.sources.readers import read_export
 from wardflow.sources.stored import PART, StoredTable, export_csv, month_part, part_of
 
 logger = logging.getLogger(__name__)
 
+_PLACE = ("CPMRN", "encounters", *BED, "isCurrentlyAdmitted")
+
+# Rules that reach into lists and nested fields.
+EXAMPLE_RULES = {
+    "free_text": KeywordRule(["inj"], ["orders.active.medications[freeText]"]),
+    "district": KeywordRule(["z1"], ["address.area.code"]),
+    "imaging": KeywordRule(["film"], ["documents[label]"]),
+}
+
 # Documents change while their patient is in care, so an export touches few months of admission.
 _PARTITION_TIME = "ICUAdmitDate"
 
@@ -49,9 +93,122 @@ class IngestReport(LineCounts):
     documents_written: int
 
 
-def rejected_table(spark: SparkSession, location: str) -> StoredTable:
-    """Where the job that writes to ``location`` keeps the lines that are no documents."""
-    return StoredTable(spark, f"{location}/quarantine/lines")
+def rejected_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The export lines that are no patient documents, each with its reason."""
+    spark.conf.set(REPEATED_KEYS_SETTING, spark.conf.get(REPEATED_KEYS_SETTING, "true"))
+    lines = read_export(spark, f"{data_dir}/patient_export.parquet", "parquet")
+    return rejected_lines(lines)
+
+
+def normalize_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document with its wrapped ids and dates replaced by plain text."""
+    spark.conf.set(REPEATED_KEYS_SETTING, spark.conf.get(REPEATED_KEYS_SETTING, "true"))
+    lines = read_export(spark, f"{data_dir}/patient_export.parquet", "parquet")
+    return portable_documents(accepted_documents(lines))
+
+
+def flatten_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document as dotted paths with typed values."""
+    spark.conf.set(REPEATED_KEYS_SETTING, spark.conf.get(REPEATED_KEYS_SETTING, "true"))
+    lines = read_export(spark, f"{data_dir}/patient_export.parquet", "parquet")
+    return document_leaves(accepted_documents(lines))
+
+
+def document_leaves(documents: DataFrame) -> DataFrame:
+    """One row per line and leaf, with its dotted path and typed value. Lists are not opened."""
+    leaves = leaf_nodes(as_object(*DOCUMENT), F.col("body"))
+
+    def typed(leaf: Column) -> Column:
+        kind, value = leaf["kind"], leaf["value"]
+        object_id = only_text(member(value, "$oid"))
+        text = F.when(kind == "id", object_id).when(kind.isin("text", "boolean"), as_text(value))
+        return F.struct(
+            leaf["path"].alias("path"),
+            kind.alias("kind"),
+            text.alias("text_value"),
+            F.when(kind == "number", member(value, as_type="double")).alias("number_value"),
+            F.when(kind == "date", instant(value)).alias("time_value"),
+            list_length(value).alias("items"),
+        )
+
+    return documents.select("line_id", F.inline(F.transform(leaves, typed)))
+
+
+def export_field_shapes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The schema of the collection as it really is: each field's shapes and their frequency."""
+    spark.conf.set(REPEATED_KEYS_SETTING, spark.conf.get(REPEATED_KEYS_SETTING, "true"))
+    lines = read_export(spark, f"{data_dir}/patient_export.parquet", "parquet")
+    return field_shapes(accepted_documents(lines))
+
+
+def field_shapes(documents: DataFrame) -> DataFrame:
+    """Per path and kind of value: how often it occurs, in how many lines, and the first of them.
+
+    Each line also emits its distinct shapes, so lines are counted without shuffling their ids.
+    """
+    nodes = all_nodes(as_object(*DOCUMENT), F.col("body"), open_lists=True)
+    tagged = let(
+        F.transform(nodes, lambda node: F.concat(node["kind"], F.lit(" "), node["path"])),
+        lambda shapes: F.create_map(F.lit(False), shapes, F.lit(True), F.array_distinct(shapes)),
+    )
+    counts = (
+        documents.select("line_id", F.explode(tagged).alias("per_line", "shapes"))
+        .select("line_id", "per_line", F.explode("shapes").alias("shape"))
+        .groupBy("shape")
+        .agg(
+            F.count_if(~F.col("per_line")).alias("occurrences"),
+            F.count_if("per_line").alias("documents"),
+            F.min("line_id").alias("first_line_id"),
+        )
+    )
+    parts = F.split("shape", " ", 2)
+    return counts.select(parts[1].alias("path"), parts[0].alias("kind"), "*").drop("shape")
+
+
+def export_wide_base_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store every document's kept fields as CSV; return them with underscores for the dots."""
+    spark.conf.set(REPEATED_KEYS_SETTING, spark.conf.get(REPEATED_KEYS_SETTING, "true"))
+    lines = read_export(spark, f"{data_dir}/patient_export.parquet", "parquet")
+    wide = write_wide_base_table(lines, work_folder(spark, "base"))
+    return wide.toDF(*distinct_names(name.replace(".", "_") for name in wide.columns))
+
+
+def write_wide_base_table(lines: DataFrame, location: str) -> DataFrame:
+    """Store every exported document as a CSV row with all its kept fields, and return the table."""
+    wide = wide_base_table(accepted_documents(lines))
+    written = export_csv(wide, location)
+    logger.info("wrote %d rows of %d columns to %s", written, len(wide.columns), location)
+    return wide
+
+
+def wide_base_table(documents: DataFrame) -> DataFrame:
+    """One row per line, with a text column for each kept field in any document, and the notes."""
+    noted = with_note_values(whole_patients(documents, patient_fields("notes")))
+    return wide_table(noted.select("line_id", "_id", WHOLE_DOCUMENT, *NOTE_HEADINGS))
+
+
+def note_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The diagnosis and summary values in each document's notes."""
+    spark.conf.set(REPEATED_KEYS_SETTING, spark.conf.get(REPEATED_KEYS_SETTING, "true"))
+    lines = read_export(spark, f"{data_dir}/patient_export.parquet", "parquet")
+    typed = typed_patients(accepted_documents(lines), patient_fields("notes"))
+    return with_note_values(typed).select("line_id", "_id", *NOTE_HEADINGS)
+
+
+def order_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The searchable text of every order in each document."""
+    spark.conf.set(REPEATED_KEYS_SETTING, spark.conf.get(REPEATED_KEYS_SETTING, "true"))
+    lines = read_export(spark, f"{data_dir}/patient_export.parquet", "parquet")
+    typed = typed_patients(accepted_documents(lines), patient_fields("orders"))
+    return explode_orders(typed, "line_id")
+
+
+def export_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The seven distress flags of each document; the other lines are quarantined."""
+    spark.conf.set(REPEATED_KEYS_SETTING, spark.conf.get(REPEATED_KEYS_SETTING, "true"))
+    lines = read_export(spark, f"{data_dir}/patient_export.parquet", "parquet")
+    quarantine_lines(lines, work_folder(spark, "export-features"))
+    return line_flags(lines).select("line_id", "_id", *FLAG_COLUMNS)
 
 
 def quarantine_lines(lines: DataFrame, location: str) -> LineCounts:
@@ -71,18 +228,33 @@ def quarantine_lines(lines: DataFrame, location: str) -> LineCounts:
     return counts
 
 
+def rejected_table(spark: SparkSession, location: str) -> StoredTable:
+    """Where the job that writes to ``location`` keeps the lines that are no documents."""
+    return StoredTable(spark, f"{location}/quarantine/lines")
+
+
 def line_flags(lines: DataFrame) -> DataFrame:
     """The seven distress flags of every line that is a document."""
     flagged = with_distress_flags(typed_patients(accepted_documents(lines)))
     return flagged.select("_id", "line_id", "updatedAt", *FLAG_COLUMNS)
 
 
-def write_wide_base_table(lines: DataFrame, location: str) -> DataFrame:
-    """Store every exported document as a CSV row with all its kept fields, and return the table."""
-    wide = wide_base_table(accepted_documents(lines))
-    written = export_csv(wide, location)
-    logger.info("wrote %d rows of %d columns to %s", written, len(wide.columns), location)
-    return wide
+def export_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the export as a typed patient table and summarize each stored document."""
+    spark.conf.set(REPEATED_KEYS_SETTING, spark.conf.get(REPEATED_KEYS_SETTING, "true"))
+    lines = read_export(spark, f"{data_dir}/patient_export.parquet", "parquet")
+    table = StoredTable(spark, work_folder(spark, "patients"))
+    ingest_export(lines, table)
+    return table.read().select(
+        "_id",
+        "line_id",
+        *_PLACE,
+        "ICUAdmitDate",
+        "updatedAt",
+        _entries("vitals").alias("vitals_entries"),
+        _entries("documents").alias("lab_reports"),
+        _entries("notes.finalNotes").alias("final_notes"),
+    )
 
 
 def ingest_export(lines: DataFrame, table: StoredTable) -> IngestReport:
@@ -95,6 +267,40 @@ def ingest_export(lines: DataFrame, table: StoredTable) -> IngestReport:
     return report
 
 
+def _store_documents(table: StoredTable, documents: DataFrame, kept: dict[str, int]) -> int:
+    folders = kept | table.stage_parts(documents.withColumn(PART, month_part(_PARTITION_TIME)))
+    table.publish(folders, documents)
+    return sum(folders.values())
+
+
+def _entries(values: str) -> Column:
+    """The number of non-null items in a list; 0 without the list."""
+    return F.coalesce(F.array_size(F.array_compact(values)), F.lit(0))
+
+
+def any_field_rule_flags(
+    spark: SparkSession, data_dir: str, own_rules: Mapping[str, KeywordRule] = EXAMPLE_RULES
+) -> DataFrame:
+    """Ingest the export, and apply the users' keyword rules and ``own_rules`` to any kept field."""
+    spark.conf.set(REPEATED_KEYS_SETTING, spark.conf.get(REPEATED_KEYS_SETTING, "true"))
+    lines = read_export(spark, f"{data_dir}/patient_export.parquet", "parquet")
+    table = StoredTable(spark, work_folder(spark, "patients"))
+    ingest_export(lines, table)
+    stored_rules = spark.read.schema(KEYWORD_RULE).parquet(f"{data_dir}/keyword_rules.parquet")
+    return apply_rules_to_any_field(table.read(), stored_rules, own_rules)
+
+
+def export_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the patient table brought up to date from the export, and show what happened."""
+    spark.conf.set(REPEATED_KEYS_SETTING, spark.conf.get(REPEATED_KEYS_SETTING, "true"))
+    stored = spark.read.schema(PATIENT).parquet(f"{data_dir}/patients.parquet")
+    lines = read_export(spark, f"{data_dir}/patient_export.parquet", "parquet")
+    table = StoredTable(spark, work_folder(spark, "patients"))
+    return upsert_export(lines, table, stored).select(
+        "_id", "action", *_PLACE, "updatedAt", _entries("vitals").alias("vitals_entries")
+    )
+
+
 def upsert_export(
     lines: DataFrame, table: StoredTable, initial: DataFrame | None = None
 ) -> DataFrame:
@@ -127,7 +333,19 @@ def _untouched_folders(table: StoredTable, changes: DataFrame) -> dict[str, int]
     return {name: size for name, size in table.folders.items() if part_of(name) not in touched}
 
 
-def _store_documents(table: StoredTable, documents: DataFrame, kept: dict[str, int]) -> int:
-    folders = kept | table.stage_parts(documents.withColumn(PART, month_part(_PARTITION_TIME)))
-    table.publish(folders, documents)
-    return sum(folders.values())
+def append_patients(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The collection and the exported documents, which carry more fields, as one table."""
+    spark.conf.set(REPEATED_KEYS_SETTING, spark.conf.get(REPEATED_KEYS_SETTING, "true"))
+    patients = spark.read.schema(PATIENT).parquet(f"{data_dir}/patients.parquet")
+    lines = read_export(spark, f"{data_dir}/patient_export.parquet", "parquet")
+    wider = StructType([*PATIENT, *record(apacheScore=INT, address=record(town=TEXT))])
+    exported = typed_patients(accepted_documents(lines), wider)
+    return patients.unionByName(exported, allowMissingColumns=True).select(
+        "_id",
+        "line_id",
+        "CPMRN",
+        "bedNo",
+        F.col("age.year").alias("age_year"),
+        "apacheScore",
+        F.col("address.town").alias("address_town"),
+    )

@@ -1,7 +1,7 @@
-"""DuckDB statements of the queries in :mod:`wardflow.plans.flags`."""
+"""DuckDB statements of the queries in :mod:`wardflow.jobs.flags`."""
 
 from wardflow.operators.distress import FEATURE_COLUMNS, FLAG_COLUMNS, FLAGS
-from wardflow.plans.shared_sql import SEVEN_FLAGS, WITH
+from wardflow.jobs.shared_sql import SEVEN_FLAGS, WITH
 
 ADMITTED_DISTRESS_FLAGS = f"""{WITH}
 SELECT _id, hospitalName, unitName, bedNo, {SEVEN_FLAGS} FROM admitted JOIN flags USING (_id)"""

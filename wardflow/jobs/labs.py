@@ -1,25 +1,87 @@
-"""Tables built from the lab reports nested in patient documents."""
+"""Jobs on the lab reports nested in patient documents: flags, long tables and as-of lookups."""
 
 from __future__ import annotations
 
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardflow.functions.labs import LabRule, ReportRule, lab_number, latest_index, report_times
-from wardflow.functions.values import HOUR, decimal_number, iso_time, let
-from wardflow.operators.distress import ABG, FLAGS, KETONES, RBS
-from wardflow.operators.sequences import Windows, by_key_size
-from wardflow.operators.trends import TIME, dated, rate_sums, with_trailing_rates
+from wardflow.functions.values import HOUR, any_of, decimal_number, iso_time, let
+from wardflow.operators import rules
+from wardflow.operators.distress import ABG, FLAGS, KETONES, RBS, with_distress_flags
+from wardflow.operators.history import TIME, dated
+from wardflow.operators.sequences import Windows, by_key_size, rate_sums, with_trailing_rates
 from wardflow.operators.vitals import document_stay, is_reading
-from wardflow.schemas import READING, STAY
+from wardflow.schemas import HISTORY, LAB_RULE, PATIENT, READING, STAY
 from wardflow.session import materialize
 
 # The ways in which a urine report says that there are no ketones.
 _NEGATIVE_RESULTS = ("negative", "nil", "0")
 
 
+def flag_abg(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The latest blood gas's pH and bicarbonate, and whether either is low."""
+    patients = spark.read.schema(PATIENT).parquet(f"{data_dir}/patients.parquet")
+    return explain_lab_rule(patients, ABG, FLAGS["abg"])
+
+
+def explain_lab_rule(patients: DataFrame, rule: LabRule, flag: str) -> DataFrame:
+    """Per patient, the values that a rule tests in the latest report, and its outcome."""
+    report = F.col("report")
+    analytes = dict.fromkeys(limit.analyte for limit in rule.limits)
+    return patients.select("_id", rule.latest_report().alias("report")).select(
+        "_id",
+        *(lab_number(report, analyte).alias(analyte) for analyte in analytes),
+        rule.holds(report).alias(flag),
+    )
+
+
+def flag_rbs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The latest random blood sugar, and whether it is above 300."""
+    patients = spark.read.schema(PATIENT).parquet(f"{data_dir}/patients.parquet")
+    return explain_lab_rule(patients, RBS, FLAGS["rbs"])
+
+
+def flag_ketosis(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether a high latest blood sugar goes with a ketone entry in the latest urine report."""
+    patients = spark.read.schema(PATIENT).parquet(f"{data_dir}/patients.parquet")
+    return with_distress_flags(patients).select("_id", FLAGS["ketosis"])
+
+
+def urine_ketones(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ketone test of each patient, and where it passes although the result is negative."""
+    patients = spark.read.schema(PATIENT).parquet(f"{data_dir}/patients.parquet")
+    return explain_ketones(patients)
+
+
+def explain_ketones(patients: DataFrame) -> DataFrame:
+    """The ketone test on the latest urine report, and whether its result reads as negative."""
+    text = F.col("report.attributes")[KETONES.analyte]["value"]
+    return patients.select("_id", KETONES.latest_report().alias("report")).select(
+        "_id",
+        KETONES.holds(F.col("report")).alias("has_ketones"),
+        text.alias("ketone_text"),
+        F.lower(F.trim(text)).isin(*_NEGATIVE_RESULTS).eqNullSafe(True).alias("reads_negative"),
+    )
+
+
+def lab_rule_flags(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The outcome of each of the users' lab rules for each patient."""
+    patients = spark.read.schema(PATIENT).parquet(f"{data_dir}/patients.parquet")
+    stored_rules = spark.read.schema(LAB_RULE).parquet(f"{data_dir}/lab_rules.parquet")
+    return rules.apply_lab_rules(patients, stored_rules)
+
+
+def labs_by_label(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every report with a label that one of the distress flags reads."""
+    patients = spark.read.schema(PATIENT).parquet(f"{data_dir}/patients.parquet")
+    is_read = any_of(rule.applies_to(F.col("report")) for rule in (ABG, RBS, KETONES))
+    reports = lab_reports(patients).where(is_read)
+    return reports.select("_id", "report_position", "report.label", "reported_at")
+
+
 def lab_reports(patients: DataFrame, *carried: Column) -> DataFrame:
     """One row per non-null report, with its place in the list (from 1) and its time."""
     return (
@@ -31,40 +93,10 @@ def lab_reports(patients: DataFrame, *carried: Column) -> DataFrame:
     )
 
 
-def lab_results(patients: DataFrame) -> DataFrame:
-    """One row per attribute of each report. ``value`` is null unless it is decimal text."""
-    attribute = F.explode("report.attributes").alias("analyte", "result")
-    results = lab_reports(patients).select(
-        "_id", "report_position", "reported_at", "report.label", attribute
-    )
-    return results.select(
-        "_id",
-        "report_position",
-        "label",
-        "reported_at",
-        "analyte",
-        decimal_number(F.col("result.value")).alias("value"),
-        "result.unit",
-    )
-
-
-def label_coverage(patients: DataFrame) -> DataFrame:
-    """Results per exact spelling of label and analyte, to show what exact rules miss."""
-    per_patient = lab_results(patients).groupBy("label", "analyte", "_id").agg(
-        F.count("*").alias("results"),
-        F.count("value").alias("numbers"),
-        F.count("reported_at").alias("dated"),
-        F.min("value").alias("low"),
-        F.max("value").alias("high"),
-    )
-    return per_patient.groupBy("label", "analyte").agg(
-        F.sum("results").alias("results"),
-        F.count("*").alias("patients"),
-        F.sum("numbers").alias("numeric_results"),
-        F.sum(F.col("results") - F.col("dated")).alias("undated_results"),
-        F.min("low").alias("min_value"),
-        F.max("high").alias("max_value"),
-    )
+def latest_lab_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each patient's latest report of every label."""
+    patients = spark.read.schema(PATIENT).parquet(f"{data_dir}/patients.parquet")
+    return latest_reports(patients)
 
 
 def latest_reports(patients: DataFrame) -> DataFrame:
@@ -102,28 +134,60 @@ def latest_reports(patients: DataFrame) -> DataFrame:
     return listed.select("_id", F.inline(F.transform(distinct_labels, latest_of)))
 
 
-def explain_lab_rule(patients: DataFrame, rule: LabRule, flag: str) -> DataFrame:
-    """Per patient, the values that a rule tests in the latest report, and its outcome."""
-    report = F.col("report")
-    analytes = dict.fromkeys(limit.analyte for limit in rule.limits)
-    return patients.select("_id", rule.latest_report().alias("report")).select(
+def lab_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All numeric lab results as a long table."""
+    patients = spark.read.schema(PATIENT).parquet(f"{data_dir}/patients.parquet")
+    return lab_results(patients).where(F.col("value").isNotNull())
+
+
+def lab_results(patients: DataFrame) -> DataFrame:
+    """One row per attribute of each report. ``value`` is null unless it is decimal text."""
+    attribute = F.explode("report.attributes").alias("analyte", "result")
+    results = lab_reports(patients).select(
+        "_id", "report_position", "reported_at", "report.label", attribute
+    )
+    return results.select(
         "_id",
-        *(lab_number(report, analyte).alias(analyte) for analyte in analytes),
-        rule.holds(report).alias(flag),
+        "report_position",
+        "label",
+        "reported_at",
+        "analyte",
+        decimal_number(F.col("result.value")).alias("value"),
+        "result.unit",
     )
 
 
-def urine_ketones(patients: DataFrame) -> DataFrame:
-    """The ketone test on the latest urine report, and whether its result reads as negative."""
-    text = F.col("report.attributes")[KETONES.analyte]["value"]
-    return patients.select("_id", KETONES.latest_report().alias("report")).select(
-        "_id",
-        KETONES.holds(F.col("report")).alias("has_ketones"),
-        text.alias("ketone_text"),
-        F.lower(F.trim(text)).isin(*_NEGATIVE_RESULTS).eqNullSafe(True).alias("reads_negative"),
+def lab_label_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lab results counted by the spelling of label and analyte."""
+    patients = spark.read.schema(PATIENT).parquet(f"{data_dir}/patients.parquet")
+    return label_coverage(patients)
+
+
+def label_coverage(patients: DataFrame) -> DataFrame:
+    """Results per exact spelling of label and analyte, to show what exact rules miss."""
+    per_patient = lab_results(patients).groupBy("label", "analyte", "_id").agg(
+        F.count("*").alias("results"),
+        F.count("value").alias("numbers"),
+        F.count("reported_at").alias("dated"),
+        F.min("value").alias("low"),
+        F.max("value").alias("high"),
+    )
+    return per_patient.groupBy("label", "analyte").agg(
+        F.sum("results").alias("results"),
+        F.count("*").alias("patients"),
+        F.sum("numbers").alias("numeric_results"),
+        F.sum(F.col("results") - F.col("dated")).alias("undated_results"),
+        F.min("low").alias("min_value"),
+        F.max("high").alias("max_value"),
     )
 
 
+def lab_flags_at_reading(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every reading with the lab flags of its own time, so that no later result leaks in."""
+    patients = spark.read.schema(PATIENT).parquet(f"{data_dir}/patients.parquet")
+    return flags_at_readings(patients)
+
+
 def flags_at_readings(patients: DataFrame) -> DataFrame:
     """Every dated reading with the lab flags as they stood at its time.
 
@@ -185,6 +249,13 @@ def _outcome_at(timeline: str, time: Column) -> Column:
     return ((F.size(timeline) > 0) & last["holds"]).eqNullSafe(True)
 
 
+def vitals_before_abg(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each blood gas beside the stay's mean rates of the six hours before it."""
+    history = spark.read.schema(HISTORY).parquet(f"{data_dir}/vitals_history.parquet")
+    patients = spark.read.schema(PATIENT).parquet(f"{data_dir}/patients.parquet")
+    return vitals_before_reports(patients, history)
+
+
 def vitals_before_reports(
     patients: DataFrame, history: DataFrame, rule: ReportRule = ABG, span: timedelta = 6 * HOUR
 ) -> DataFrame:

@@ -1,6 +1,6 @@
-"""DuckDB statements of the queries in :mod:`wardflow.plans.labs`."""
+"""DuckDB statements of the queries in :mod:`wardflow.jobs.labs`."""
 
-from wardflow.plans.shared_sql import WITH
+from wardflow.jobs.shared_sql import WITH
 
 FLAG_ABG = f"{WITH} SELECT _id, pH, HCO3, isAbgAbnormal FROM lab_state JOIN flags USING (_id)"
 

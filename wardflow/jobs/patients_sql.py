@@ -1,6 +1,6 @@
-"""DuckDB statements of the queries in :mod:`wardflow.plans.patients`."""
+"""DuckDB statements of the queries in :mod:`wardflow.jobs.patients`."""
 
-from wardflow.plans.shared_sql import SEVEN_FLAGS, WITH
+from wardflow.jobs.shared_sql import SEVEN_FLAGS, WITH
 
 _REGISTER = """_id, CPMRN, encounters, hospitalName, unitName, bedNo, isCurrentlyAdmitted,
     ICUAdmitDate, name, lastName"""

@@ -1,6 +1,6 @@
-"""DuckDB statements of the queries in :mod:`wardflow.plans.trends`."""
+"""DuckDB statements of the queries in :mod:`wardflow.jobs.trends`."""
 
-from wardflow.plans.shared_sql import WITH, hours
+from wardflow.jobs.shared_sql import WITH, hours
 
 _BY_TIME = "(PARTITION BY cpmrn, encounter ORDER BY vitalTimestamp)"
 

@@ -1,25 +1,46 @@
-"""Jobs that keep the stored vitals history."""
+"""Jobs that build, merge, repair and check the vitals history."""
 
 from __future__ import annotations
 
 import logging
 from dataclasses import asdict, dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from wardflow.functions.values import hours_between
 from wardflow.jobs.exports import quarantine_lines
-from wardflow.operators import history
+from wardflow.operators import history, vitals
 from wardflow.operators.cohorts import enrolled_stays
+from wardflow.operators.distress import FLAG_COLUMNS, with_distress_flags
 from wardflow.operators.documents import accepted_documents, latest_versions, typed_patients
-from wardflow.operators.experiment import experiment_readings
-from wardflow.operators.history import complete_columns, conform, with_stay, without_stay
-from wardflow.operators.patients import admitted
-from wardflow.operators.vitals import vitals_snapshot
-from wardflow.schemas import PATIENT_SNAPSHOT, patient_fields
-from wardflow.session import materialize, scratch_space
-from wardflow.sources.csv_files import flag_edits
+from wardflow.operators.history import (
+    admitted_stays,
+    complete_columns,
+    conform,
+    has_stay,
+    latest_flag,
+    unseen_readings,
+    with_stay,
+    without_stay,
+)
+from wardflow.operators.joins import join_lookup, narrow_to, rows_with_keys
+from wardflow.operators.patients import admitted, preferred
+from wardflow.operators.vitals import document_stay, is_reading, vitals_snapshot
+from wardflow.schemas import (
+    CSV_FILE,
+    HISTORY,
+    PATIENT,
+    PATIENT_SNAPSHOT,
+    READING,
+    STAY,
+    patient_fields,
+)
+from wardflow.session import REPEATED_KEYS_SETTING, materialize, scratch_space, work_folder
+from wardflow.sources.csv_files import flag_edits, history_records
 from wardflow.sources.history_store import HistoryChange, HistoryStore, Progress
-from wardflow.sources.readers import JSON_LINES, read_export, read_patients
+from wardflow.sources.readers import JSON_LINES, read_cohort, read_export, read_patients, spread
 from wardflow.sources.stored import StoredTable
 
 logger = logging.getLogger(__name__)
@@ -38,6 +59,94 @@ class LoadReport(RefreshReport):
     lines_quarantined: int
 
 
+def explode_vitals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every charted vitals entry of every document."""
+    patients = spark.read.schema(PATIENT).parquet(f"{data_dir}/patients.parquet")
+    return vitals.explode_vitals(patients)
+
+
+def verified_vitals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The charted entries that have been verified."""
+    return vitals.verified(explode_vitals(spark, data_dir))
+
+
+def measured_vitals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The charted entries that have a heart rate or a respiratory rate."""
+    return vitals.measured(explode_vitals(spark, data_dir))
+
+
+def extract_vitals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The snapshot: the verified readings of the admitted patients."""
+    patients = spark.read.schema(PATIENT).parquet(f"{data_dir}/patients.parquet")
+    return vitals.vitals_snapshot(patients)
+
+
+def vitals_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per hospital, how many charted entries reach the history, and why the others do not."""
+    patients = spark.read.schema(PATIENT).parquet(f"{data_dir}/patients.parquet")
+    return vitals.vitals_funnel(patients)
+
+
+def conform_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The history in its declared columns, with blank flags made false."""
+    stored = spark.read.schema(HISTORY).parquet(f"{data_dir}/vitals_history.parquet")
+    return conform(stored)
+
+
+def distinct_stays(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stays in the history."""
+    stored = spark.read.schema(HISTORY).parquet(f"{data_dir}/vitals_history.parquet")
+    return history.distinct_stays(stored)
+
+
+def departed_stays(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored stays that the snapshot no longer has."""
+    stored = spark.read.schema(HISTORY).parquet(f"{data_dir}/vitals_history.parquet")
+    return history.departed_stays(stored, extract_vitals(spark, data_dir))
+
+
+def mark_discharged(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored rows of all stays, those of departed stays marked as discharged."""
+    stored = spark.read.schema(HISTORY).parquet(f"{data_dir}/vitals_history.parquet")
+    snapshot = extract_vitals(spark, data_dir)
+    return history.mark_discharged(with_stay(stored), snapshot)
+
+
+def carry_flag(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The snapshot with each stay's latest stored experiment flag."""
+    stored = spark.read.schema(HISTORY).parquet(f"{data_dir}/vitals_history.parquet")
+    snapshot = extract_vitals(spark, data_dir)
+    return history.carry_flag(snapshot, stored)
+
+
+def new_readings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The change feed of one run: the readings that it would add."""
+    stored = spark.read.schema(HISTORY).parquet(f"{data_dir}/vitals_history.parquet")
+    return history.new_readings(stored, extract_vitals(spark, data_dir))
+
+
+def append_readings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The history with the new readings added and nobody discharged, as for a partial fetch."""
+    stored = spark.read.schema(HISTORY).parquet(f"{data_dir}/vitals_history.parquet")
+    snapshot = extract_vitals(spark, data_dir)
+    return stored.unionByName(history.new_readings(stored, snapshot), allowMissingColumns=True)
+
+
+def merge_vitals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The history as one run would leave it, without storing anything."""
+    stored = spark.read.schema(HISTORY).parquet(f"{data_dir}/vitals_history.parquet")
+    patients = spark.read.schema(PATIENT).parquet(f"{data_dir}/patients.parquet")
+    return history.merge_fetch(stored, patients)
+
+
+def live_vitals_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Do one scheduled run and return the history that it stored."""
+    initial = spark.read.schema(HISTORY).parquet(f"{data_dir}/vitals_history.parquet")
+    location = work_folder(spark, "history")
+    refresh_vitals(spark, f"{data_dir}/patients.parquet", location, initial=initial)
+    return history.usable(HistoryStore(spark, location, initial=initial).read())
+
+
 def refresh_vitals(
     spark: SparkSession,
     patients_location: str,
@@ -56,32 +165,6 @@ def refresh_vitals(
     return refresh_from(patients, store)
 
 
-def load_vitals_from_export(
-    spark: SparkSession,
-    export_location: str,
-    history_location: str,
-    *,
-    export_format: str = JSON_LINES,
-    history_format: str = "csv",
-) -> LoadReport:
-    """A run straight from raw export lines, using the latest version of each document.
-
-    Unreadable lines are quarantined. The run fails if there are lines and none is readable.
-    """
-    store = HistoryStore(spark, history_location, history_format)
-    lines = read_export(spark, export_location, export_format)
-    counts = quarantine_lines(lines, store.table.location)
-    counts.require_documents()
-    patients = latest_versions(typed_patients(accepted_documents(lines), _VITALS_FIELDS))
-    with scratch_space(spark):
-        refreshed = refresh_from(materialize(admitted(patients)), store)
-    return LoadReport(
-        **asdict(refreshed),
-        documents_read=counts.documents_read,
-        lines_quarantined=counts.lines_quarantined,
-    )
-
-
 def refresh_from(patients: DataFrame, store: HistoryStore) -> RefreshReport:
     """Merge the readings of the admitted ``patients`` into a history.
 
@@ -126,14 +209,91 @@ def apply_snapshot(
     return change
 
 
-def enrol_cohort(patients: DataFrame, cohort: DataFrame, store: HistoryStore) -> HistoryChange:
+def live_vitals_first_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Start a CSV history from the raw export and return it as read back."""
+    spark.conf.set(REPEATED_KEYS_SETTING, spark.conf.get(REPEATED_KEYS_SETTING, "true"))
+    location = work_folder(spark, "history")
+    export = f"{data_dir}/patient_export.parquet"
+    load_vitals_from_export(spark, export, location, export_format="parquet")
+    return HistoryStore(spark, location).read()
+
+
+def load_vitals_from_export(
+    spark: SparkSession,
+    export_location: str,
+    history_location: str,
+    *,
+    export_format: str = JSON_LINES,
+    history_format: str = "csv",
+) -> LoadReport:
+    """A run straight from raw export lines, using the latest version of each document.
+
+    Unreadable lines are quarantined. The run fails if there are lines and none is readable.
+    """
+    store = HistoryStore(spark, history_location, history_format)
+    lines = read_export(spark, export_location, export_format)
+    counts = quarantine_lines(lines, store.table.location)
+    counts.require_documents()
+    patients = latest_versions(typed_patients(accepted_documents(lines), _VITALS_FIELDS))
+    with scratch_space(spark):
+        refreshed = refresh_from(materialize(admitted(patients)), store)
+    return LoadReport(
+        **asdict(refreshed),
+        documents_read=counts.documents_read,
+        lines_quarantined=counts.lines_quarantined,
+    )
+
+
+def read_history_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The desks' CSV histories, whatever their layout, in the typed history columns."""
+    files = spark.read.schema(CSV_FILE).parquet(f"{data_dir}/history_files.parquet")
+    return history_records(spread(files))
+
+
+def history_files_update(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge the snapshot into the desks' histories, store them as CSV and read that back.
+
+    Empty text is shown as null, as in the desks' own files.
+    """
+    records = materialize(read_history_files(spark, data_dir).drop("file_path", "record_no"))
+    store = HistoryStore(spark, work_folder(spark, "history"), "csv", initial=records)
+    update_history(extract_vitals(spark, data_dir), store)
+    return store.read().replace("", None)
+
+
+def write_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the history as CSV and return it as read back."""
+    store = HistoryStore(spark, work_folder(spark, "history"), "csv")
+    store.replace(conform_history(spark, data_dir))
+    return store.read()
+
+
+def enrol_cohort(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store and return the history with the occupants of the study's beds chosen."""
+    stored = spark.read.schema(HISTORY).parquet(f"{data_dir}/vitals_history.parquet")
+    patients = spark.read.schema(PATIENT).parquet(f"{data_dir}/patients.parquet")
+    cohort = read_cohort(spark, f"{data_dir}/cohort_list.parquet", "parquet")
+    store = HistoryStore(spark, work_folder(spark, "history"), initial=stored)
+    enrol_listed_beds(patients, cohort, store)
+    return store.read()
+
+
+def enrol_listed_beds(patients: DataFrame, cohort: DataFrame, store: HistoryStore) -> HistoryChange:
     """Choose the stays of the admitted patients in a list's beds for the experiment."""
     with scratch_space(patients.sparkSession):
         stays = materialize(enrolled_stays(patients, cohort))
         return store.edit(stays, lambda rows: history.enrol(complete_columns(rows), stays))
 
 
-def import_flag_edits(files: DataFrame, store: HistoryStore) -> DataFrame:
+def import_flag_edits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store and return the history with the experiment flags of the desks' CSV copies."""
+    stored = spark.read.schema(HISTORY).parquet(f"{data_dir}/vitals_history.parquet")
+    files = spark.read.schema(CSV_FILE).parquet(f"{data_dir}/history_files.parquet")
+    store = HistoryStore(spark, work_folder(spark, "history"), initial=stored)
+    return merge_flag_edits(spread(files), store)
+
+
+def merge_flag_edits(files: DataFrame, store: HistoryStore) -> DataFrame:
     """Bring experiment flags that were edited in CSV copies back into a history.
 
     Returns the whole new history, with ``changed`` on the rows whose flag the import turned.
@@ -149,19 +309,42 @@ def import_flag_edits(files: DataFrame, store: HistoryStore) -> DataFrame:
     return outcome
 
 
-def compact_history(store: HistoryStore) -> HistoryChange:
+def compact_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store and return the history with each reading once."""
+    stored = spark.read.schema(HISTORY).parquet(f"{data_dir}/vitals_history.parquet")
+    store = HistoryStore(spark, work_folder(spark, "history"), initial=stored)
+    compact_store(store)
+    return store.read()
+
+
+def compact_store(store: HistoryStore) -> HistoryChange:
     """Rewrite a history with each reading once, which also merges its many small folders."""
     stored = complete_columns(store.read())
     return store.replace(history.compact(stored), quarantine=without_stay(stored))
 
 
-def backfill_history(patients: DataFrame, store: HistoryStore) -> DataFrame:
+def backfill_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Add the readings that runs missed at the end of a stay, and return them."""
+    stored = spark.read.schema(HISTORY).parquet(f"{data_dir}/vitals_history.parquet")
+    patients = spark.read.schema(PATIENT).parquet(f"{data_dir}/patients.parquet")
+    store = HistoryStore(spark, work_folder(spark, "history"), initial=stored)
+    return backfill_store(patients, store)
+
+
+def backfill_store(patients: DataFrame, store: HistoryStore) -> DataFrame:
     """Add the readings charted between a stay's last run and its end, and return them."""
     added = materialize(history.missed_readings(conform(store.read()), patients))
     logger.info("backfilled %s: %s", store.table.location, store.append(added))
     return added
 
 
+def experiment_extract(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store and return the experiment's readings with their patients' distress flags."""
+    stored = spark.read.schema(HISTORY).parquet(f"{data_dir}/vitals_history.parquet")
+    patients = spark.read.schema(PATIENT).parquet(f"{data_dir}/patients.parquet")
+    return write_experiment_extract(stored, patients, work_folder(spark, "experiment")).read()
+
+
 def write_experiment_extract(
     readings: DataFrame, patients: DataFrame, location: str
 ) -> StoredTable:
@@ -170,3 +353,188 @@ def write_experiment_extract(
     written = table.replace(experiment_readings(readings, patients))
     logger.info("wrote %d chosen readings to %s", written, location)
     return table
+
+
+def experiment_readings(history: DataFrame, patients: DataFrame) -> DataFrame:
+    """The chosen readings, each with the flags of the document that stands for its stay."""
+    chosen = with_stay(history).where(F.col("isChosenForExperiment"))
+    by_stay = patients.withColumnsRenamed({"CPMRN": "cpmrn", "encounters": "encounter"})
+    documents = (
+        with_distress_flags(narrow_to(by_stay, chosen, STAY))
+        .groupBy(*STAY)
+        .agg(preferred(*FLAG_COLUMNS).alias("document"))
+        .select(*STAY, *(f"document.{name}" for name in ("_id", *FLAG_COLUMNS)))
+    )
+    elapsed = hours_between("admissionTime", "vitalTimestamp").alias("hours_since_admission")
+    return join_lookup(chosen.select(*READING, elapsed), documents, STAY)
+
+
+def refresh_run_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the next run would read, set aside, add and discharge."""
+    stored = spark.read.schema(HISTORY).parquet(f"{data_dir}/vitals_history.parquet")
+    patients = spark.read.schema(PATIENT).parquet(f"{data_dir}/patients.parquet")
+    return refresh_preview(stored, patients)
+
+
+def refresh_preview(history: DataFrame, patients: DataFrame) -> DataFrame:
+    """One row with the counts of the next run, without writing anything."""
+    snapshot = with_stay(vitals_snapshot(patients))
+    added = unseen_readings(snapshot, narrow_to(history, admitted_stays(patients), STAY))
+    stays = _tally_by_stay(
+        _history_tally(history),
+        _snapshot_tally(patients),
+        added.select(*STAY, F.lit(1).alias("rows_added")),
+    )
+    stored, fetched = F.col("history_rows"), F.col("snapshot_rows")
+    to_mark = F.when(has_stay() & (fetched == 0), stored - F.col("discharged_rows"))
+    anyone_is_admitted = F.sum("admitted_documents") > 0
+    totals = {
+        "patients_read": F.sum("admitted_documents"),
+        "snapshot_rows": F.sum(fetched),
+        "history_rows": F.sum(stored),
+        "keyless_rows": F.sum(F.when(~has_stay(), stored + fetched)),
+        "rows_added": F.sum("rows_added"),
+        "rows_discharged": F.when(anyone_is_admitted, F.sum(to_mark)),
+        "stays_discharged": F.when(anyone_is_admitted, F.count_if(to_mark > 0)),
+        "total_rows": F.sum(F.when(has_stay(), stored + F.col("rows_added"))),
+    }
+    return stays.agg(*(F.coalesce(total, F.lit(0)).alias(name) for name, total in totals.items()))
+
+
+def _tally_by_stay(*tallies: DataFrame) -> DataFrame:
+    """Sum count columns per stay over several tables: one pre-aggregated shuffle, no join."""
+    stacked = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), tallies)
+    counts = [name for name in stacked.columns if name not in STAY]
+    sums = (F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in counts)
+    return stacked.groupBy(*STAY).agg(*sums)
+
+
+def _history_tally(history: DataFrame) -> DataFrame:
+    discharged = F.col("isDischarged").cast("int").alias("discharged_rows")
+    return history.select(*STAY, F.lit(1).alias("history_rows"), discharged)
+
+
+def _snapshot_tally(patients: DataFrame) -> DataFrame:
+    return admitted(patients).select(
+        *document_stay(),
+        F.lit(1).alias("admitted_documents"),
+        F.array_size(F.filter("vitals", is_reading)).alias("snapshot_rows"),
+    )
+
+
+def latest_experiment_flag(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each stored stay is in the experiment now, and whether it ever was."""
+    stored = spark.read.schema(HISTORY).parquet(f"{data_dir}/vitals_history.parquet")
+    return experiment_flags(stored)
+
+
+def experiment_flags(history: DataFrame) -> DataFrame:
+    """Per stay, whether it is in the experiment now, whether it ever was, and since when."""
+    is_chosen = F.col("isChosenForExperiment").eqNullSafe(True)
+    return with_stay(history).groupBy(*STAY).agg(
+        F.max("vitalTimestamp").alias("last_time"),
+        latest_flag().alias("isChosenForExperiment"),
+        F.bool_or(is_chosen).alias("ever_chosen"),
+        F.min(F.when(is_chosen, F.col("vitalTimestamp"))).alias("first_chosen_time"),
+    )
+
+
+def history_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The faulty rows of the history, counted per hospital."""
+    stored = spark.read.schema(HISTORY).parquet(f"{data_dir}/vitals_history.parquet")
+    return quality_report(stored)
+
+
+def quality_report(history: DataFrame) -> DataFrame:
+    """Per hospital, the rows that are keyless, undated, early, unflagged, repeated or in conflict.
+
+    Counts are rolled up from readings to moments to hospitals, each step pre-aggregated.
+    """
+    faults = {
+        "readings": F.lit(True),
+        "keyless": ~has_stay(),
+        "undated": F.col("vitalTimestamp").isNull(),
+        "before_admission": F.col("vitalTimestamp") < F.col("admissionTime"),
+        "blank_flags": F.col("isChosenForExperiment").isNull() | F.col("isDischarged").isNull(),
+    }
+    sums = [F.sum(name).alias(name) for name in faults]
+    readings = history.groupBy("hospitalName", *READING).agg(
+        *(F.count_if(condition).alias(name) for name, condition in faults.items())
+    )
+    moments = readings.groupBy("hospitalName", *STAY, "vitalTimestamp").agg(
+        *sums, F.count("*").alias("rate_pairs")
+    )
+    comparable, rate_pairs = F.col("keyless") + F.col("undated") == 0, F.col("rate_pairs")
+    return moments.groupBy("hospitalName").agg(
+        *sums,
+        F.sum(F.when(comparable, F.col("readings") - rate_pairs).otherwise(0)).alias("repeats"),
+        F.count_if(comparable & (rate_pairs > 1)).alias("conflicting_times"),
+    )
+
+
+def stay_status(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each stay as new, continuing or departed."""
+    stored = spark.read.schema(HISTORY).parquet(f"{data_dir}/vitals_history.parquet")
+    patients = spark.read.schema(PATIENT).parquet(f"{data_dir}/patients.parquet")
+    return classify_stays(stored, patients)
+
+
+def classify_stays(history: DataFrame, patients: DataFrame) -> DataFrame:
+    """Each stay as new, continuing or departed, with the rows that a run would mark."""
+    stays = with_stay(_tally_by_stay(_history_tally(history), _snapshot_tally(patients)))
+    stored, fetched = F.col("history_rows"), F.col("snapshot_rows")
+    status = F.when(fetched == 0, "departed").when(stored == 0, "new").otherwise("continuing")
+    return stays.where(stored + fetched > 0).select(
+        *STAY,
+        status.alias("status"),
+        "history_rows",
+        "snapshot_rows",
+        F.when(fetched == 0, stored - F.col("discharged_rows")).otherwise(0).alias("rows_to_mark"),
+    )
+
+
+def stale_readings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored readings that the source has since corrected or withdrawn."""
+    stored = spark.read.schema(HISTORY).parquet(f"{data_dir}/vitals_history.parquet")
+    patients = spark.read.schema(PATIENT).parquet(f"{data_dir}/patients.parquet")
+    return find_stale_readings(stored, patients)
+
+
+def find_stale_readings(history: DataFrame, patients: DataFrame) -> DataFrame:
+    """Stored rows of admitted stays that the source no longer has; a merge never retracts them.
+
+    A row is ``corrected`` if the source has another reading at its time, else ``withdrawn``.
+    """
+    snapshot = with_stay(vitals_snapshot(patients))
+    current = rows_with_keys(history.select(*READING), admitted_stays(patients), STAY)
+    moment = (*STAY, "vitalTimestamp")
+    charted = snapshot.select(*moment).distinct().withColumn("charted", F.lit(True))
+    stale = join_lookup(unseen_readings(current, snapshot), charted, moment)
+    reason = F.when(F.col("charted"), "corrected").otherwise("withdrawn")
+    return stale.select(*READING, reason.alias("reason"))
+
+
+def false_discharges(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stays that count as discharged although the patient is admitted."""
+    stored = spark.read.schema(HISTORY).parquet(f"{data_dir}/vitals_history.parquet")
+    patients = spark.read.schema(PATIENT).parquet(f"{data_dir}/patients.parquet")
+    return find_false_discharges(stored, patients)
+
+
+def find_false_discharges(history: DataFrame, patients: DataFrame) -> DataFrame:
+    """Admitted stays that the history counts, or is about to count, as discharged.
+
+    ``no_readings``: the stay has no verified reading left, so the next run would discharge it.
+    ``returned``: it was missing from an earlier run, and its old rows stay marked.
+    """
+    stays = with_stay(_tally_by_stay(_history_tally(history), _snapshot_tally(patients)))
+    is_admitted_and_stored = (F.col("admitted_documents") > 0) & (F.col("history_rows") > 0)
+    no_readings = F.col("snapshot_rows") == 0
+    suspect = stays.where(is_admitted_and_stored & (no_readings | (F.col("discharged_rows") > 0)))
+    return suspect.select(
+        *STAY,
+        F.when(no_readings, "no_readings").otherwise("returned").alias("reason"),
+        "admitted_documents",
+        "history_rows",
+        "discharged_rows",
+    )

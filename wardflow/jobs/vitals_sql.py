@@ -1,6 +1,6 @@
-"""DuckDB statements of the queries in :mod:`wardflow.plans.vitals`."""
+"""DuckDB statements of the queries in :mod:`wardflow.jobs.vitals`."""
 
-from wardflow.plans.shared_sql import PREFERRED_FIRST, SEVEN_FLAGS, WITH, hours, same_reading
+from wardflow.jobs.shared_sql import PREFERRED_FIRST, SEVEN_FLAGS, WITH, hours, same_reading
 
 _WITH = f"""{WITH}, snapshot_stays AS (
     SELECT cpmrn, encounter, count(*) AS snapshot_rows

@@ -7,16 +7,9 @@ before they meet, so neither a bed with many former occupants nor one listed man
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-
-from wardflow.functions.values import any_of, identifier, iso_date, utc_day
-from wardflow.operators.distress import (
-    FEATURE_COLUMNS,
-    FLAG_COLUMNS,
-    FLAGS,
-    project_features,
-    with_distress_flags,
-)
+
+from wardflow.functions.values import identifier
+from wardflow.operators.distress import FEATURE_COLUMNS, project_features
 from wardflow.operators.joins import join_lookup, rows_with_keys
 from wardflow.operators.patients import admitted, as_written, preferred_ids, with_note_values
 from wardflow.operators.vitals import document_stay
@@ -24,8 +17,8 @@ from wardflow.schemas import BED, KEPT_FIELDS, LISTED_BED, WHOLE_DOCUMENT, leave
 
 CLASH_SUFFIX = "_csv"
 
-_AS_BED = dict(zip(LISTED_BED, BED))
-_AS_LISTED = dict(zip(BED, LISTED_BED))
+AS_BED = dict(zip(LISTED_BED, BED))
+AS_LISTED = dict(zip(BED, LISTED_BED))
 
 
 def listed_beds(cohort: DataFrame) -> DataFrame:
@@ -58,7 +51,7 @@ def with_list_columns(occupants: DataFrame, cohort: DataFrame) -> DataFrame:
             while names[name].lower() in taken:
                 names[name] += CLASH_SUFFIX
             taken.add(names[name].lower())
-    listed = cohort.toDF(*({**names, **_AS_BED}[name] for name in cohort.columns))
+    listed = cohort.toDF(*({**names, **AS_BED}[name] for name in cohort.columns))
     joined = join_lookup(listed, occupants, BED, "inner")
     return joined.select(*map(identifier, [*occupants.columns, *names.values()]))
 
@@ -78,7 +71,7 @@ def cohort_feature_table(flagged: DataFrame, cohort: DataFrame) -> DataFrame:
     """
     taken = {name.lower() for name in FEATURE_COLUMNS}
     listed = [name for name in cohort.columns if name.lower() not in taken]
-    features = project_features(flagged.withColumnsRenamed(_AS_LISTED), LISTED_BED)
+    features = project_features(flagged.withColumnsRenamed(AS_LISTED), LISTED_BED)
     joined = join_lookup(cohort.select(*map(identifier, listed)), features, LISTED_BED, "inner")
     return joined.select(*map(identifier, [*FEATURE_COLUMNS, *listed]))
 
@@ -87,76 +80,3 @@ def enrolled_stays(patients: DataFrame, cohort: DataFrame) -> DataFrame:
     """The stay of every admitted patient in a listed bed."""
     present = join_lookup(admitted(patients), listed_beds(cohort), BED, "left_semi")
     return present.select(document_stay())
-
-
-def match_report(patients: DataFrame, cohort: DataFrame) -> DataFrame:
-    """Per listed bed, whether it finds a patient, and why not.
-
-    A bed is ``misspelled`` if it matches once case, outer spaces, leading zeros and a
-    spreadsheet's trailing ``.0`` are ignored.
-    """
-    hospital, unit, bed = (F.lower(F.trim(name)) for name in BED)
-    number = F.ltrim(F.regexp_replace(bed, r"\.0\z", ""), F.lit("0"))
-    tidy = F.struct(hospital, unit, number).alias("tidy")
-    beds = patients.dropna(subset=list(BED)).groupBy(*BED).agg(
-        F.count("*").alias("documents"), F.bool_or("isCurrentlyAdmitted").alias("occupied")
-    )
-    spellings = beds.select(tidy).distinct().withColumn("similar", F.lit(True))
-    listed = cohort.select(*LISTED_BED).toDF(*BED).groupBy(*BED).agg(F.count("*").alias("listed"))
-    matched = listed.join(beds, list(BED), "left").select("*", tidy)
-    outcome = (
-        F.when(any_of(F.col(name).isNull() for name in BED), "incomplete")
-        .when(F.col("occupied"), "admitted")
-        .when(F.col("documents") > 0, "former")
-        .when(F.col("similar"), "misspelled")
-        .otherwise("unknown")
-    )
-    documents = F.coalesce("documents", F.lit(0))
-    return (
-        join_lookup(matched, spellings, ["tidy"])
-        .select(*BED, "listed", documents.alias("documents"), outcome.alias("outcome"))
-        .withColumnsRenamed(_AS_LISTED)
-    )
-
-
-def occupants_at_enrolment(patients: DataFrame, cohort: DataFrame) -> DataFrame:
-    """Each list row with the patient who lay in its bed on the day of ``enrolled_on``.
-
-    Of several ``candidates`` the latest admitted is taken, then the lowest id. Documents are
-    reduced to one row per bed and pair of days, and the list to one set of days per bed, so the
-    work for a bed is bounded by the calendar rather than by its rows.
-    """
-    rows = cohort.withColumnsRenamed(_AS_BED).withColumn("_day", iso_date(F.col("enrolled_on")))
-    days = rows.groupBy(*BED).agg(F.collect_set("_day").alias("days"))
-    dates = utc_day("ICUAdmitDate").alias("came"), utc_day("ICUDischargeDate").alias("went")
-    best = F.min(F.struct(-F.unix_micros("ICUAdmitDate"), "_id"))
-    spans = (
-        patients.where(F.col("ICUAdmitDate").isNotNull())
-        .groupBy(*BED, *dates)
-        .agg(F.count("*").alias("documents"), best.alias("best"))
-    )
-    came, went = F.col("came"), F.col("went")
-    covered = F.filter("days", lambda day: (day >= came) & (went.isNull() | (day <= went)))
-    occupants = (
-        join_lookup(spans, days, BED, "inner")
-        .select(*BED, F.explode(covered).alias("_day"), "documents", "best")
-        .groupBy(*BED, "_day")
-        .agg(F.min("best")["_id"].alias("_id"), F.sum("documents").alias("candidates"))
-    )
-    matched = join_lookup(rows, occupants, [*BED, "_day"]).fillna(0, subset=["candidates"])
-    return matched.drop("_day").withColumnsRenamed(_AS_LISTED)
-
-
-def arm_balance(patients: DataFrame, cohort: DataFrame) -> DataFrame:
-    """Per study arm: its patients, those shared with another arm, mean age and flag shares."""
-    listings = cohort.withColumnsRenamed(_AS_BED).select(*BED, "study_arm").distinct()
-    arms = listings.groupBy(*BED).agg(F.count("*").alias("arms"))
-    flagged = with_distress_flags(cohort_patients(patients, cohort))
-    occupants = flagged.select(*BED, "age.year", *FLAG_COLUMNS).join(arms, list(BED))
-    members = join_lookup(listings, occupants, BED, "inner")
-    return members.groupBy("study_arm").agg(
-        F.count("*").alias("patients"),
-        F.count_if(F.col("arms") > 1).alias("shared_patients"),
-        F.avg("year").alias("mean_age"),
-        *(F.avg(F.col(FLAGS[flag]).cast("int")).alias(f"{flag}_share") for flag in FLAGS),
-    )

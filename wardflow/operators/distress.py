@@ -12,7 +12,7 @@ from pyspark.sql.types import StructType
 from wardflow.functions.keywords import KeywordRule
 from wardflow.functions.labs import LabRule, Limit, PresenceRule, ReportRule
 from wardflow.functions.values import identifier
-from wardflow.functions.whole import cell_at, whole_or_typed
+from wardflow.functions.variants import cell_at, whole_or_typed
 from wardflow.schemas import AGE, ORDER_KINDS, ORDER_STATUSES, PATIENT, TEXT, WHOLE_DOCUMENT, leaves
 
 # The short name of each flag, and its column.

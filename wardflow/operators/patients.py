@@ -2,16 +2,18 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
+from itertools import count
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wardflow.functions.notes import NOTE_HEADINGS, heading_values
-from wardflow.functions.values import identifier
+from wardflow.functions.keywords import NOTE_HEADINGS, heading_values
+from wardflow.functions.values import identifier, let
+from wardflow.functions.variants import as_object, as_text, leaf_nodes, whole_or_typed
 from wardflow.operators.joins import narrow_to, untouched_by
-from wardflow.operators.wide import wide_table, with_untyped_fields
-from wardflow.schemas import BED, WHOLE_DOCUMENT, leaves
+from wardflow.schemas import BED, KEPT_FIELDS, WHOLE_DOCUMENT, leaves
+from wardflow.session import materialize
 
 
 def admitted(patients: DataFrame) -> DataFrame:
@@ -81,19 +83,6 @@ def patient_in_bed(patients: DataFrame, hospital: str, unit: str, bed: str | int
     return patients.orderBy(*_preference()).limit(1)
 
 
-def bed_occupants(patients: DataFrame) -> DataFrame:
-    """Each bed's occupant, with the number of documents, and admitted ones, that name the bed."""
-    shown = ("CPMRN", "isCurrentlyAdmitted", "ICUAdmitDate")
-    beds = patients.dropna(subset=list(BED)).groupBy(*BED)
-    return beds.agg(
-        preferred(*shown).alias("occupant"),
-        F.count("*").alias("documents"),
-        F.count_if("isCurrentlyAdmitted").alias("admitted_documents"),
-    ).select(
-        *BED, *(f"occupant.{name}" for name in ("_id", *shown)), "documents", "admitted_documents"
-    )
-
-
 def append_patients(base: DataFrame, more: DataFrame) -> DataFrame:
     """Both tables' rows, lined up by name at any depth. What a side lacks is null; repeats stay."""
     return base.unionByName(more, allowMissingColumns=True)
@@ -119,3 +108,56 @@ def apply_changes(stored: DataFrame, changes: DataFrame) -> DataFrame:
     near = narrow_to(stored, changes, ["_id"]).join(changes.select("_id"), "_id", "left_anti")
     kept = untouched_by(stored, changes, ["_id"]).unionByName(near)
     return kept.withColumn("action", F.lit("kept")).unionByName(changes, allowMissingColumns=True)
+
+
+def wide_table(patients: DataFrame) -> DataFrame:
+    """The documents' own columns replaced by a text column for each dotted path in any of them.
+
+    Lists are whole, as JSON text. ``line_id`` stays in front and any other column comes last.
+    """
+    others = [name for name in patients.columns if name not in (*KEPT_FIELDS, WHOLE_DOCUMENT)]
+    rows, paths = _with_cells(patients, others)
+    first = [name for name in others if name == "line_id"]
+    last = [identifier(name) for name in others if name != "line_id"]
+    return rows.select(*first, *_cell_columns(paths, others), *last)
+
+
+def with_untyped_fields(flat: DataFrame) -> DataFrame:
+    """A flattened table with a further text column for each path that it has no column for."""
+    rows, paths = _with_cells(flat, flat.columns)
+    paths = sorted(set(paths) - set(flat.columns))
+    return rows.select(*map(identifier, flat.columns), *_cell_columns(paths, flat.columns))
+
+
+def distinct_names(names: Iterable[str], taken: Iterable[str] = ()) -> list[str]:
+    """Number the names that repeat an earlier one in any case, as Spark cannot tell them apart."""
+    used, distinct = {name.lower() for name in taken}, []
+    for name in names:
+        choices = (f"{name}#{number}" if number > 1 else name for number in count(1))
+        distinct.append(next(choice for choice in choices if choice.lower() not in used))
+        used.add(distinct[-1].lower())
+    return distinct
+
+
+def _with_cells(patients: DataFrame, kept: Sequence[str]) -> tuple[DataFrame, list[str]]:
+    """The ``kept`` columns beside each document's paths and texts, and all the paths there are."""
+    cells = let(
+        whole_or_typed(patients.schema),
+        lambda whole: F.transform(
+            leaf_nodes(as_object(whole), F.to_json(whole)),
+            lambda leaf: F.struct(leaf["path"].alias("path"), as_text(leaf["value"]).alias("text")),
+        ),
+    )
+    rows = materialize(patients.select(*map(identifier, kept), cells.alias("_cells")))
+    found = rows.select(F.explode("_cells.path").alias("path")).distinct().collect()
+    paths = ["_id", *sorted(row.path for row in found if row.path != "_id")]
+    return rows.withColumns({"_paths": F.col("_cells.path"), "_texts": F.col("_cells.text")}), paths
+
+
+def _cell_columns(paths: Sequence[str], taken: Sequence[str]) -> list[Column]:
+    """Each path's text, under a name that is not ``taken``."""
+    own_paths, texts = F.col("_paths"), F.col("_texts")
+    return [
+        F.get(texts, F.array_position(own_paths, path).cast("int") - 1).alias(name)
+        for path, name in zip(paths, distinct_names(paths, taken))
+    ]

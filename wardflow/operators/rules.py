@@ -13,10 +13,9 @@ from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from wardflow.functions.keywords import ORDER_TEXTS, KeywordRule
+from wardflow.functions.keywords import NOTE_HEADINGS, ORDER_TEXTS, KeywordRule
 from wardflow.functions.labs import LabRule, Limit, ReportRule
-from wardflow.functions.notes import NOTE_HEADINGS
-from wardflow.functions.whole import whole_or_typed
+from wardflow.functions.variants import whole_or_typed
 from wardflow.schemas import TEXT, TEXTS, WHOLE_DOCUMENT
 from wardflow.session import materialize
 

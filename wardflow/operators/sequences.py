@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from wardflow.functions.values import identifier, period_number, period_offset
+from wardflow.operators.history import TIME
 from wardflow.operators.joins import join_lookup
 from wardflow.session import materialize
 
@@ -185,3 +186,28 @@ class SlicedWindows(Windows):
         joined = join_lookup(within, offsets, in_slice, "inner", nulls_match=True)
         running = F.col("_before") + F.col("running")
         return joined.select(*map(identifier, rows.columns), "total", running.alias("running"))
+
+
+def rate_sums() -> list[Column]:
+    """Aggregates that can be added up over any stretch of time to give its mean rates."""
+    return [
+        F.sum("HR").alias("hr_sum"),
+        F.count("HR").alias("hr_count"),
+        F.sum("RR").alias("rr_sum"),
+        F.count("RR").alias("rr_count"),
+    ]
+
+
+def with_trailing_rates(rows: DataFrame, windows: Windows, span: timedelta) -> DataFrame:
+    """Add ``trailing_readings``, ``trailing_hr`` and ``trailing_rr`` over the last ``span``.
+
+    ``rows`` has a count of ``readings`` and the columns of :func:`rate_sums`.
+    """
+    sums = ("readings", "hr_sum", "hr_count", "rr_sum", "rr_count")
+    summed = windows.with_trailing_sums(rows, TIME, span, {f"_{name}": name for name in sums})
+    return summed.select(
+        *rows.columns,
+        F.col("_readings").alias("trailing_readings"),
+        F.try_divide("_hr_sum", "_hr_count").alias("trailing_hr"),
+        F.try_divide("_rr_sum", "_rr_count").alias("trailing_rr"),
+    )

@@ -1,22 +1,35 @@
-"""Jobs over successive whole snapshots. Each call applies the runs that are new since the last."""
+"""Jobs over successive whole snapshots. Each call applies the runs that are new since the last.
+
+Discharge is inferred from absence, so half a snapshot would discharge the other half for good.
+Micro-batches may cut a snapshot anywhere; the stream therefore only files rows under their run.
+The fetcher adds a run to the ledger after its last row, and a run counts only if the ledger
+listed it as finished before the stream was drained.
+
+Each stored version's note names only the runs that it added, so progress is recorded in the same
+step as the rows, and nothing that is collected grows with the number of applied runs.
+"""
 
 from __future__ import annotations
 
 import logging
-from collections.abc import Sequence
-from dataclasses import asdict
+from collections.abc import Callable, Sequence
+from dataclasses import asdict, dataclass, replace
 from functools import partial
 from typing import Any
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from wardflow.functions.values import hours_between
 from wardflow.jobs.vitals import apply_snapshot
 from wardflow.operators.history import (
+    TIME,
     conform,
+    dated,
     mark_discharged,
     new_readings,
     unseen_readings,
@@ -24,18 +37,130 @@ from wardflow.operators.history import (
     with_stay,
 )
 from wardflow.operators.joins import join_lookup, narrow_to
-from wardflow.operators.trends import TIME, dated
-from wardflow.schemas import HISTORY, INSTANT, INT, LONG, READING, STAY, record
-from wardflow.session import materialize, scratch_space
+from wardflow.operators.patients import admitted
+from wardflow.operators.vitals import extract_readings, is_reading
+from wardflow.schemas import (
+    HISTORY,
+    INSTANT,
+    INT,
+    LONG,
+    PATIENT_SNAPSHOT,
+    READING,
+    SNAPSHOT_RUN,
+    STAY,
+    record,
+)
+from wardflow.session import materialize, scratch_space, work_folder
 from wardflow.sources.history_store import HistoryChange, HistoryStore
+from wardflow.sources.readers import read_table
 from wardflow.sources.stored import StoredTable
-from wardflow.streaming.progress import applied_runs, due_runs, position_of, progress_note
-from wardflow.streaming.snapshot_feed import Position, Run, SnapshotFeed
+from wardflow.streaming.batches import start, stream_table
 
 logger = logging.getLogger(__name__)
 
 _STEPS = record(step=INT, run_id=LONG, run_at=INSTANT, previous_run_at=INSTANT)
 
+_LANDED = StructType([*PATIENT_SNAPSHOT, *record(readings=INT)])
+
+# A run's time in epoch microseconds and its id. Runs are applied in this order, and a job records
+# the position of the last one that it has applied; the empty list comes before all.
+Position = list[int]
+
+_NOTED = ("run_id", "at_micros", "patients_read", "readings", "rows_added", "total_rows")
+
+
+@dataclass(frozen=True, order=True)
+class Run:
+    """A finished fetch, with the sizes that :meth:`SnapshotFeed.applicable` has found for it."""
+
+    at_micros: int
+    run_id: int
+    patients_read: int = 0
+    readings: int = 0
+
+    @property
+    def position(self) -> Position:
+        return [self.at_micros, self.run_id]
+
+
+@dataclass(frozen=True)
+class SnapshotFeed:
+    """The snapshot rows and the ledger of a fetcher, and a folder in which to file the rows."""
+
+    spark: SparkSession
+    snapshots_location: str
+    runs_location: str
+    landing_location: str
+    files_per_batch: int | None = None
+
+    def ledger(self) -> DataFrame:
+        """The ledger's runs as of now, once every row that had arrived by then is taken in."""
+        listed = materialize(read_table(self.spark, self.runs_location, SNAPSHOT_RUN))
+        self._drain()
+        return listed
+
+    def applicable(self, listed: DataFrame) -> list[Run]:
+        """Those of some ledger rows that can be applied, in order and with their sizes.
+
+        A fetch that broke off or found nobody admitted says nothing about who has left.
+        """
+        finished = listed.where(F.col("finished")).select(F.unix_micros("run_at"), "run_id")
+        runs = sorted({Run(*row) for row in finished.collect()})
+        landed = self._landed(runs).groupBy("run_id")
+        sums = landed.agg(
+            F.count("*").alias("patients_read"),
+            F.coalesce(F.sum("readings"), F.lit(0)).alias("readings"),
+        )
+        sizes = {row.run_id: row.asDict() for row in sums.collect()}
+        return [replace(run, **sizes[run.run_id]) for run in runs if run.run_id in sizes]
+
+    def readings(self, runs: Sequence[Run]) -> DataFrame:
+        """The readings of some runs: ``run_id`` and the history's columns."""
+        return extract_readings(self._landed(runs), "run_id")
+
+    def follow(self, job: Callable[[], object], every: str) -> StreamingQuery:
+        """Keep running, and call ``job`` whenever a file has been added to the ledger."""
+        ledger = stream_table(self.spark, self.runs_location, SNAPSHOT_RUN)
+        return start(ledger, f"{self.landing_location}/ledger", lambda *_: job(), every)
+
+    def _landed(self, runs: Sequence[Run]) -> DataFrame:
+        rows = read_table(self.spark, f"{self.landing_location}/rows", _LANDED)
+        return rows.where(F.col("run_id").isin([run.run_id for run in runs]))
+
+    def _drain(self) -> None:
+        rows = stream_table(
+            self.spark, self.snapshots_location, PATIENT_SNAPSHOT, self.files_per_batch
+        )
+        trimmed = admitted(rows).withColumn("vitals", F.filter("vitals", is_reading))
+        is_keyless = F.col("CPMRN").isNull() | F.col("encounters").isNull()
+        readings = F.when(is_keyless, 0).otherwise(F.array_size("vitals"))
+        counted = trimmed.withColumn("readings", readings)
+        query = counted.writeStream.partitionBy("run_id").start(
+            f"{self.landing_location}/rows",
+            format="parquet",
+            checkpointLocation=f"{self.landing_location}/_checkpoint",
+        )
+        try:
+            query.processAllAvailable()
+            if not query.isActive:
+                raise InterruptedError("the snapshot stream was stopped before it had caught up")
+        finally:
+            query.stop()
+
+
+def live_vitals_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The history after every finished snapshot has been merged into it."""
+    store, _ = _merged(spark, data_dir)
+    return usable(store.read())
+
+
+def _merged(spark: SparkSession, data_dir: str) -> tuple[HistoryStore, StoredTable]:
+    history = spark.read.schema(HISTORY).parquet(f"{data_dir}/vitals_history.parquet")
+    store = HistoryStore(spark, work_folder(spark, "history"), initial=history)
+    log = StoredTable(spark, work_folder(spark, "log"))
+    merge_snapshots(_feed(spark, data_dir), store, log)
+    return store, log
+
 
 def merge_snapshots(
     feed: SnapshotFeed, store: HistoryStore, log: StoredTable
@@ -66,6 +191,19 @@ def merge_snapshots(
     return changes
 
 
+def progress_note(table: StoredTable, runs: Sequence[Run], **counts: int) -> dict[str, Any]:
+    """The note for a version that adds ``runs`` to a table."""
+    return {
+        "position": max([position_of(table), *(run.position for run in runs)]),
+        "runs": [asdict(run) | counts for run in runs],
+    }
+
+
+def position_of(table: StoredTable) -> Position:
+    """The position of the latest run in a table."""
+    return table.note.get("position", [])
+
+
 def _additions_by_run(
     feed: SnapshotFeed, runs: Sequence[Run], store: HistoryStore
 ) -> list[tuple[Run, DataFrame]]:
@@ -86,6 +224,52 @@ def _additions_by_run(
     return [(run, added.where(F.col("run_id") == run.run_id).select(HISTORY.names)) for run in runs]
 
 
+def _steps(feed: SnapshotFeed, runs: Sequence[Run], position: Position) -> DataFrame:
+    """The new runs numbered from 1, each with the time of the applied run before it."""
+    earlier = [position[0] if position else None, *(run.at_micros for run in runs)]
+    steps = [
+        dict(zip(_STEPS.names, (step, run.run_id, run.at_micros, earlier[step - 1])))
+        for step, run in enumerate(runs, 1)
+    ]
+    return feed.spark.createDataFrame(pa.Table.from_pylist(steps, to_arrow_schema(_STEPS)))
+
+
+def due_runs(feed: SnapshotFeed, ledger: DataFrame, table: StoredTable) -> list[Run]:
+    """The runs to apply next, in order.
+
+    If a run has finished after later ones were applied, the table is taken back to its last
+    version before that run, and the later ones are due again. It never goes back past a version
+    that another job wrote, so a due run may then still lie before the table's position.
+    """
+
+    def waiting() -> list[Run]:
+        return feed.applicable(ledger.join(applied_runs(table), "run_id", "left_anti"))
+
+    due = waiting()
+    if not due or due[0].position > position_of(table):
+        return due
+    logger.warning("run %d finished late; replaying %s", due[0].run_id, table.location)
+    while position_of(table) > due[0].position:
+        earlier = table.version_at(table.version.parent)
+        if earlier.note.get("position") == position_of(table):
+            break
+        table.version = earlier
+    return waiting()
+
+
+def applied_runs(table: StoredTable) -> DataFrame:
+    """The runs in a table, each with the counts noted when it was last applied."""
+    fields = ", ".join(f"{name}: long" for name in _NOTED)
+    noted = table.notes(f"runs: array<struct<{fields}>>")
+    runs = noted.select("number", F.explode("note.runs").alias("run")).groupBy("run.run_id")
+    latest = runs.agg(F.max_by("run", "number").alias("run")).select("run.*")
+    if not position_of(table):
+        return latest.limit(0)
+    at_micros, run_id = position_of(table)
+    up_to_run = (F.col("at_micros") == at_micros) & (F.col("run_id") <= run_id)
+    return latest.where((F.col("at_micros") < at_micros) | up_to_run)
+
+
 def _run_log(ledger: DataFrame, store: HistoryStore) -> DataFrame:
     """One row per run, carrying the history's total rows over the runs that were skipped."""
     runs = ledger.groupBy("run_id").agg(
@@ -111,6 +295,25 @@ def _run_log(ledger: DataFrame, store: HistoryStore) -> DataFrame:
     )
 
 
+def _feed(spark: SparkSession, data_dir: str) -> SnapshotFeed:
+    rows = f"{data_dir}/patient_snapshots.parquet"
+    runs = f"{data_dir}/snapshot_runs.parquet"
+    return SnapshotFeed(spark, rows, runs, work_folder(spark, "snapshots"))
+
+
+def stream_run_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every fetch, whether the vitals job applied it and how much it added."""
+    _, log = _merged(spark, data_dir)
+    return log.read()
+
+
+def stream_stay_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each time that a stay appeared in, departed from or returned to the snapshots."""
+    events = StoredTable(spark, work_folder(spark, "stay-events"))
+    record_stay_events(_feed(spark, data_dir), events)
+    return events.read()
+
+
 def record_stay_events(feed: SnapshotFeed, events: StoredTable) -> None:
     """Append an event for each stay that appeared, departed or returned in the new runs.
 
@@ -144,6 +347,13 @@ def record_stay_events(feed: SnapshotFeed, events: StoredTable) -> None:
     events.append(new.select("run_id", *STAY, "run_at", "event"), **progress_note(events, runs))
 
 
+def stream_late_readings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The readings that first showed up a run or more after they were measured."""
+    sightings = StoredTable(spark, work_folder(spark, "sightings"))
+    record_first_sightings(_feed(spark, data_dir), sightings)
+    return late_readings(sightings.read())
+
+
 def record_first_sightings(feed: SnapshotFeed, sightings: StoredTable) -> None:
     """Append each dated reading that is new in the new runs, with the first run that held it."""
     with scratch_space(feed.spark):
@@ -167,13 +377,3 @@ def record_first_sightings(feed: SnapshotFeed, sightings: StoredTable) -> None:
 def late_readings(sightings: DataFrame) -> DataFrame:
     """The sightings of readings that were measured before the run preceding their first one."""
     return sightings.where(F.col("is_late")).drop("is_late")
-
-
-def _steps(feed: SnapshotFeed, runs: Sequence[Run], position: Position) -> DataFrame:
-    """The new runs numbered from 1, each with the time of the applied run before it."""
-    earlier = [position[0] if position else None, *(run.at_micros for run in runs)]
-    steps = [
-        dict(zip(_STEPS.names, (step, run.run_id, run.at_micros, earlier[step - 1])))
-        for step, run in enumerate(runs, 1)
-    ]
-    return feed.spark.createDataFrame(pa.Table.from_pylist(steps, to_arrow_schema(_STEPS)))

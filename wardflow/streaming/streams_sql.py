@@ -1,6 +1,6 @@
-"""DuckDB statements of the final results of the queries in :mod:`wardflow.plans.streams`."""
+"""DuckDB statements of the final results of the queries in :mod:`wardflow.jobs.streams`."""
 
-from wardflow.plans.shared_sql import WITH, hours, same_reading
+from wardflow.jobs.shared_sql import WITH, hours, same_reading
 
 _WITH = f"""{WITH}, runs AS (
     SELECT * REPLACE (timezone('UTC', run_at) AS run_at) FROM snapshot_runs
