@@ -11,8 +11,7 @@ from pyspark.sql import functions as F
 
 from wardflow.llm.arrays import sorted_groups
 from wardflow.llm.frames import PARTITIONS_SETTING, stored
-from wardflow.operators.joins import join_lookup, narrow_to
-from wardflow.operators.linkage import connected_components
+from wardflow.operators.joins import connected_components, join_lookup, narrow_to
 
 # The most edges that one task resolves in memory: 16 MB of ids.
 TASK_EDGES = 1_000_000
