@@ -4,6 +4,7 @@ import math
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from tests.llm.brute_force import unit, vector_groups
 from tests.llm.corpus import embeddings, rows_of
@@ -96,3 +97,11 @@ def test_empty_tables_give_no_rows(spark):
     assert near_duplicate_vectors(nothing).collect() == []
     assert top_inner_products(one, nothing).collect() == []
     assert top_inner_products(nothing, one).collect() == []
+
+
+@pytest.mark.parametrize("step", [1, -1], ids=["forwards", "backwards"])
+def test_vectors_that_share_an_id_give_one_result_in_any_order(spark, step):
+    rows = [(0, [1.0, 0.0]), (1, [0.5, 1.0]), (1, [0.25, 1.0]), (1, [1.0, 1.0])][::step]
+    vectors = spark.createDataFrame(rows, "vec_id long, embedding array<float>").coalesce(1)
+    found = top_inner_products(vectors.where(F.col("vec_id") == 0), vectors)
+    assert list(map(tuple, found.collect())) == [(0, 1, 1, 256 * 64)]

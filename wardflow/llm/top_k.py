@@ -57,9 +57,9 @@ def top_inner_products(
     ``floor(scale * x)``, so scores are exact. A query never finds its own id, ties go to the lower
     id, and a query with fewer than ``k`` candidates gets them all. Shorter vectors, also empty
     ones, are padded with zeros. Rows take no part if their id or vector is null, a component is
-    null or not finite, or the length exceeds 2^31. A repeated row counts once, and an empty table
-    gives no rows. The ``pivots`` are spread over at most ``pivot_sample`` candidates; they affect
-    only how early the search stops.
+    null or not finite, or the length exceeds 2^31. An id counts once, with the least of its vectors
+    by component, and an empty table gives no rows. The ``pivots`` are spread over at most
+    ``pivot_sample`` candidates; they affect only how early the search stops.
     """
     if k < 1:
         raise ValueError("k is at least 1")
@@ -96,7 +96,7 @@ def top_inner_products(
     tasks = min(partitions, query_blocks * candidate_blocks)
     found = (
         tiles.repartitionById(tasks, (F.col("tile") % tasks).cast("int"))
-        .sortWithinPartitions("tile", "vec_id")
+        .sortWithinPartitions("tile", "vec_id", "point")
         .mapInArrow(search, "query_id long, vec_id long, score long")
     )
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
