@@ -4,7 +4,7 @@ import re
 
 from tests.llm.brute_force import named_in
 from tests.llm.corpus import ODD_TEXTS, documents, prose
-from wardflow.llm.licenses import TEMPLATES, Template, scan_licenses
+from wardflow.llm.licenses import TEMPLATES, Template, scan_licenses, words_of
 
 MIT = next(template.text for template in TEMPLATES if template.label == "mit")
 
@@ -64,3 +64,12 @@ def test_the_scan_needs_neither_python_nor_a_shuffle(spark, data_dir, capsys):
 
 def test_an_empty_table_gives_no_rows(spark):
     assert scan_licenses(documents(spark, [])).collect() == []
+
+
+def test_exactly_the_ascii_separators_end_a_word(spark):
+    codes = [*range(0x100), 0x130, 0x2028, 0x212A, 0xFFFF, 0x1F600, 0x10FFFF]
+    texts = [f"mit{chr(code)}license" for code in codes]
+    docs = spark.createDataFrame(list(zip(codes, texts)), "doc_id long, text string")
+    expected = [2 if code < 0x80 and not chr(code).isalnum() else 1 for code in codes]
+    assert [row.n_words for row in sorted(scan_licenses(docs).collect())] == expected
+    assert [len(words_of(text)) for text in texts] == expected

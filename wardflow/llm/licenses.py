@@ -23,8 +23,10 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-# Digits, lower-case ASCII letters and everything beyond ASCII.
-WORD_PATTERN = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+# Digits, lower-case ASCII letters and everything beyond ASCII, for Java and for Python. The JVM
+# matches these ranges several times faster than the negated list of separators.
+WORD_PATTERN = r"[a-z0-9\x{80}-\x{10FFFF}]+"
+_WORD = re.compile(r"[a-z0-9\x80-\U0010FFFF]+")
 
 _LOWER_CASE = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
 _TEMPLATE = """struct<label: string, is_name: boolean, slack: int, words: array<string>,
@@ -184,7 +186,7 @@ def scan_licenses(
 
 def words_of(wording: str) -> list[str]:
     """A template's words, by the rule that texts are split with."""
-    return re.findall(WORD_PATTERN, wording.translate(_LOWER_CASE))
+    return _WORD.findall(wording.translate(_LOWER_CASE))
 
 
 def _inverse_frequencies(docs: DataFrame, vocabulary: set[str]) -> dict[str, float]:
