@@ -1,14 +1,20 @@
 """The sharded language model against the textbook recursion, and the filter against junk."""
 
 import math
+import random
+import string
 from collections import Counter, defaultdict
+from itertools import pairwise, product
 
-import pyarrow as pa
+import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from tests.llm.corpus import ODD_TEXTS, documents, prose
 from wardflow.llm.quality import (
     BEGIN,
+    END,
+    MARK_LOG_PROBABILITY,
     REPEAT,
     judge_quality,
     modified_discounts,
@@ -18,8 +24,13 @@ from wardflow.llm.quality import (
 
 
 class PlainKneserNey:
-    def __init__(self, texts, vocabulary, order):
-        self.vocabulary, self.order = vocabulary, order
+    def __init__(self, texts, order):
+        self.order = order
+        self.words = {word for text in texts for word in (text or "").encode().split()}
+        self.after, self.bytes = defaultdict(Counter), Counter(range(256))
+        for first, second in (pair for word in self.words for pair in pairwise(b" %b " % word)):
+            self.after[first][second] += 1
+            self.bytes[second] += 1
         self.following, self.discounts = defaultdict(Counter), {}
         counts = Counter(gram for text in texts for gram in self.grams(text) if gram[-1] != REPEAT)
         for n in range(order, 0, -1):
@@ -31,19 +42,31 @@ class PlainKneserNey:
             counts = lower
 
     def grams(self, text):
-        tokens = self.vocabulary.encode(pa.array([text], pa.string()))[0].tolist()
+        words = (text or "").encode().split()
+        triples = zip([None, None, *words], [None, *words], words)
+        tokens = [REPEAT if a == b == word else word for a, b, word in triples]
+        tokens += [END] if words else []
         padded = [BEGIN] * (self.order - 1) + tokens
         return [tuple(padded[at : at + self.order]) for at in range(len(tokens))]
 
-    def probability(self, gram):
-        if not gram:
-            return 1 / len(self.vocabulary)
+    def log_spelling(self, token):
+        if token in (END, REPEAT):
+            return MARK_LOG_PROBABILITY
+        total = 0.0
+        for first, second in pairwise(b" %b " % token):
+            seen, alone = self.after[first], self.bytes[second] / self.bytes.total()
+            kinds = max(len(seen), 1)
+            total += math.log((seen[second] + kinds * alone) / (seen.total() + kinds))
+        return total
+
+    def log_probability(self, gram):
+        lower = self.log_probability(gram[1:]) if gram[1:] else self.log_spelling(gram[0])
         seen, discounts = self.following[gram[:-1]], self.discounts[len(gram)]
         if not seen:
-            return self.probability(gram[1:])
-        withheld = sum(discounts[min(count, 3)] for count in seen.values())
+            return lower
+        shared = math.log(sum(discounts[min(count, 3)] for count in seen.values())) + lower
         own = seen[gram[-1]] - discounts[min(seen[gram[-1]], 3)]
-        return (own + withheld * self.probability(gram[1:])) / seen.total()
+        return (np.logaddexp(math.log(own), shared) if own else shared) - math.log(seen.total())
 
 
 def test_discounts_follow_the_counts_of_counts():
@@ -54,10 +77,12 @@ def test_discounts_follow_the_counts_of_counts():
 @pytest.mark.parametrize(("order", "task_tokens"), [(2, 10**6), (3, 150), (4, 10**6)])
 def test_scores_equal_the_plain_recursion(spark, order, task_tokens):
     training = [*(prose(n, n) for n in range(80)), None, ""]
-    model = train_ngram_model(documents(spark, training), order, 60, task_tokens)
-    plain = PlainKneserNey(training, model.vocabulary, order)
-    context = plain.grams(training[9])[4][:-1]
-    total = sum(plain.probability((*context, token)) for token in range(len(model.vocabulary)))
+    model = train_ngram_model(documents(spark, training), order, task_tokens)
+    plain = PlainKneserNey(training, order)
+    context, known = plain.grams(training[9])[4][:-1], [*plain.words, END]
+    total = sum(math.exp(plain.log_probability((*context, token))) for token in known)
+    unseen_weight = math.exp(plain.log_probability((*context, b"?")) - plain.log_spelling(b"?"))
+    total += unseen_weight * (1 - sum(math.exp(plain.log_spelling(token)) for token in known))
     assert total == pytest.approx(1)
 
     texts = [*ODD_TEXTS, training[30], *(prose(n, 40, "aa" if n % 2 else "bb") for n in range(9))]
@@ -65,10 +90,40 @@ def test_scores_equal_the_plain_recursion(spark, order, task_tokens):
     assert {row.doc_id for row in found} == {n for n, text in enumerate(texts) if plain.grams(text)}
     for number, tokens, log_probability in found:
         grams = plain.grams(texts[number])
-        expected = sum(math.log(plain.probability(gram)) for gram in grams)
+        expected = sum(map(plain.log_probability, grams))
         assert tokens == len(grams) and log_probability == pytest.approx(expected, rel=1e-4)
 
 
+def test_every_word_of_a_large_vocabulary_keeps_its_identity(spark):
+    words = list(map("".join, product(string.ascii_lowercase[:17], repeat=4)))
+    random.Random(0).shuffle(words)
+    # One shard sees all 83,521 words, too many for four of them to share a 64-bit key.
+    training = [" of ".join(words[at : at + 100]) for at in range(0, len(words), 100)]
+    model = train_ngram_model(documents(spark, training), order=4)
+    texts = [" of ".join(words[:5]), " of ".join(words[5:0:-1])]
+    scores = score_texts(documents(spark, texts), model).collect()
+    found = [row.log_probability for row in sorted(scores)]
+    assert found[0] > found[1] + 10
+    plain = PlainKneserNey(training, 4)
+    expected = [sum(map(plain.log_probability, plain.grams(text))) for text in texts]
+    assert found == pytest.approx(expected, rel=1e-4)
+
+
+def test_gibberish_and_an_unseen_script_are_rejected(spark):
+    rng = random.Random(0)
+
+    def gibberish(letters):
+        return " ".join("".join(rng.choices(letters, k=rng.randint(3, 9))) for _ in range(100))
+
+    # Compounds give the clean text a long tail of rare words, as natural text has.
+    clean = [prose(n, 300).replace("a ", "a").replace("o ", "o") for n in range(300)]
+    # Deliberately meaningless text, made up for the test.
+    junk = [gibberish(string.ascii_lowercase), gibberish("αβγδεζηθικλμ"), prose(0, 100, "cc")]
+    trusted = spark.range(250).select(F.col("id").alias("doc_id"))
+    found = judge_quality(documents(spark, clean + junk), trusted).collect()
+    assert sorted(row.doc_id for row in found if not row.keep) == [300, 301, 302]
+
+
 def test_junk_is_rejected_and_unseen_clean_text_is_kept(spark):
     languages = ["aa", "bb"] * 300
     clean = [(n, prose(n, 1 + n % 250, lang), lang) for n, lang in enumerate(languages)]
