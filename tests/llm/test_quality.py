@@ -139,6 +139,23 @@ def test_junk_is_rejected_and_unseen_clean_text_is_kept(spark):
     assert len(found) == len(rows)
 
 
+def test_the_slack_follows_the_spread_of_each_language(spark):
+    def text(seed, lang, rare_words):
+        words = prose(seed, 400, lang).split()
+        compounds = ["".join(words[at : at + 3]) for at in range(rare_words)]
+        return " ".join(compounds + words[rare_words:])
+
+    # Clean texts are all alike in "aa", while in "bb" their share of rare words varies widely.
+    rows = [(n, text(n, "aa", 0), "aa") for n in range(200)]
+    rows += [(n, text(n, "bb", n % 100), "bb") for n in range(200, 400)]
+    rows += [(400, text(400, "aa", 25), "aa"), (401, text(401, "bb", 140), "bb")]
+    rows += [(402, text(402, "aa", 0), "aa"), (403, prose(403, 10), "aa")]
+    trusted = spark.range(400).select(F.col("id").alias("doc_id"))
+    found = sorted(judge_quality(documents(spark, [], rows), trusted).collect())
+    assert [row.doc_id for row in found if not row.keep] == [400]
+    assert found[403].max_perplexity > found[402].max_perplexity
+
+
 def test_without_trusted_text_every_text_with_a_word_is_kept(spark):
     nobody = spark.range(0).selectExpr("id AS doc_id")
     found = sorted(judge_quality(documents(spark, ["any words", ""]), nobody).collect())

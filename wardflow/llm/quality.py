@@ -90,17 +90,21 @@ def judge_quality(
     trusted_ids: DataFrame,
     order: int = 3,
     quantile: float = 0.95,
-    margin: float = 0.5,
-    token_noise: float = 8.0,
+    clean_loss: float = 0.001,
     min_trusted: int = 8,
 ) -> DataFrame:
     """Score every whole text with a Kneser-Ney model of the documents in ``trusted_ids``.
 
     ``docs`` has ``doc_id``, ``text`` and ``lang``. Returns for each row ``doc_id``, ``lang``,
-    ``n_tokens``, ``perplexity``, its limit ``max_perplexity`` and ``keep``. The limit is the
-    ``quantile`` of the language's held-out trusted documents. On the log scale it is raised by
-    ``margin``, and by ``token_noise`` over the root of a document's length, since short texts vary
-    by chance. A document exactly at its limit is kept.
+    ``n_tokens``, ``perplexity``, its limit ``max_perplexity`` and ``keep``. A document exactly at
+    its limit is kept.
+
+    On the log scale, the limit is the ``quantile`` of the language's held-out trusted documents
+    plus a slack learned from them. Their ``noise`` is the same quantile of their excess over the
+    median, times the root of their length, since short texts vary more. The slack is that noise at
+    a document's own length, carried along an exponential tail to where it would reject the share
+    ``clean_loss`` of clean text. It stops shrinking at the same quantile of their lengths, beyond
+    which they say little.
 
     A null language, or one with fewer than ``min_trusted`` held-out documents, gets the limit of
     all languages together. If even they have fewer, there is no limit and every text with a word
@@ -108,6 +112,8 @@ def judge_quality(
     Rows that share an id are scored as one, and an empty table gives no rows. Verdicts are reached
     on the log scale, so they hold even where an enormous unseen word makes a perplexity infinite.
     """
+    if not 0 < clean_loss <= 1 - quantile < 0.5:
+        raise ValueError("quantile must exceed 0.5, and clean_loss lie in (0, 1 - quantile]")
     docs = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"), "lang")
     ids = stored(trusted_ids.select(F.col("doc_id").cast("long")).distinct())
     held_out = F.xxhash64("text") % HELD_OUT_ONE_IN == 0
@@ -127,13 +133,36 @@ def judge_quality(
         .withColumn("entropy", -F.col("log_probability") / F.col("n_tokens"))
     )
 
-    # Rounded values make the exact quantile a histogram of bounded size.
-    high = F.percentile(F.round("entropy", 3), quantile)
-    usual = F.when(F.count("entropy") >= min_trusted, high).alias("usual")
-    pooled = scored.where(F.col("held_out")).agg(usual).first().usual
-    by_language = scored.where(F.col("held_out")).groupBy("lang").agg(usual)
-    limit = F.coalesce("usual", F.lit(pooled)) + margin + token_noise / F.sqrt("n_tokens")
-    return join_lookup(scored, by_language, ["lang"]).select(
+    # Rounded values make each exact quantile a histogram of bounded size.
+    entropy, root_length = F.round("entropy", 3), F.sqrt("n_tokens")
+    clean = scored.where(F.col("held_out") & F.col("entropy").isNotNull())
+    medians = clean.groupBy("lang").agg(F.median(entropy).alias("median"))
+    clean = join_lookup(clean, medians, ["lang"], nulls_match=True)
+    excess = F.round((entropy - F.col("median")) * root_length, 2)
+    band = F.struct(
+        F.percentile(entropy, quantile).alias("usual"),
+        F.percentile(excess, quantile).alias("noise"),
+        F.percentile(F.round(root_length, 1), quantile).alias("root_length"),
+    )
+    # Every held-out score counts for its language and for the null language, which stands for all.
+    bands = stored(
+        clean.where(F.col("lang").isNotNull())
+        .unionByName(clean.withColumn("lang", F.lit(None).cast("string")))
+        .groupBy("lang")
+        .agg(F.when(F.count("*") >= min_trusted, band).alias("band"))
+    )
+    common = bands.where(F.col("lang").isNull()).agg(F.first("band").alias("common"))
+    judged = (
+        join_lookup(scored, bands, ["lang"])
+        .crossJoin(F.broadcast(common))
+        .withColumn("band", F.coalesce("band", "common"))
+    )
+
+    # The way from the quantile to the limit, in units of the way from the median to the quantile.
+    tail = math.log((1 - quantile) / clean_loss) / math.log(0.5 / (1 - quantile))
+    slack = tail * F.col("band.noise") / F.least(root_length, F.col("band.root_length"))
+    limit = F.when(F.col("n_tokens").isNotNull(), F.col("band.usual") + slack)
+    return judged.select(
         "doc_id",
         "lang",
         F.coalesce("n_tokens", F.lit(0)).alias("n_tokens"),
