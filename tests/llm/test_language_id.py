@@ -48,6 +48,17 @@ def test_only_texts_without_a_letter_are_undetermined(spark, model):
         assert (row.lang_pred != "und") == (row.score > 0) == has_letter
 
 
+def test_the_rarest_of_many_languages_are_learned(spark):
+    # Each language is made up for the test, and has three letters of its own.
+    letters = {f"l{n:03}": [chr(0x4E00 + 64 * n + at) for at in range(3)] for n in range(300)}
+    rows = [(1, f"{a}{b} {c}{a}{b}", lang) for lang, (a, b, c) in letters.items()]
+    rows += [(2, f"{c}{a} {a}{b}", lang) for lang, (a, b, c) in letters.items() if lang < "l280"]
+    model = train_language_model(documents(spark, [], rows))
+    unseen = [(3, f"{c}{a}{b} {b}", lang) for lang, (a, b, c) in letters.items()]
+    found = identify_languages(documents(spark, [], unseen), model).collect()
+    assert {row.lang for row in found if row.lang_pred == row.lang} == set(letters)
+
+
 def test_without_labels_no_language_is_known(spark):
     nothing = train_language_model(documents(spark, []))
     assert identify_languages(documents(spark, []), nothing).collect() == []

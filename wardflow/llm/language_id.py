@@ -61,18 +61,17 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 def train_language_model(
     labelled: DataFrame,
     texts_per_language: int = 1000,
-    max_languages: int = 256,
     landmarks: int = 256,
     ridge: float = 1e-4,
 ) -> LanguageModel:
     """Learn ``lang`` from ``text``; no other column is read.
 
     The fit uses at most ``texts_per_language`` distinct whole texts, those with the lowest hashes,
-    of each of the ``max_languages`` most frequent languages. About ``landmarks`` of them, shared
-    evenly, are landmarks. Rows without a language or a letter are ignored; if none is left, the
-    model knows no language.
+    of every language, however rare. About ``landmarks`` of them, shared evenly but at least one for
+    each language, are landmarks. Rows without a language or a letter are ignored; if none is left,
+    the model knows no language.
     """
-    sample = stored(_sample(labelled, texts_per_language, max_languages))
+    sample = stored(_sample(labelled, texts_per_language))
     languages = tuple(sorted(row.lang for row in sample.select("lang").distinct().collect()))
     if not languages:
         return LanguageModel((), np.empty(0, np.int32), np.empty((0, 0), np.float32))
@@ -185,7 +184,7 @@ def _decide(outputs: np.ndarray, readable: np.ndarray) -> tuple[np.ndarray, np.n
     return np.where(readable, outputs.argmax(1), languages), np.where(readable, share, 0.0)
 
 
-def _sample(labelled: DataFrame, size: int, languages: int) -> DataFrame:
+def _sample(labelled: DataFrame, size: int) -> DataFrame:
     """Only hashes are ranked; the texts that they choose are fetched by a second scan."""
     usable = (
         labelled.select(F.col("lang").cast("string"), F.col("text").cast("string"))
@@ -193,8 +192,7 @@ def _sample(labelled: DataFrame, size: int, languages: int) -> DataFrame:
         .withColumn("key", F.xxhash64("text"))
     )
     keys = stored(usable.select("lang", "key").distinct())
-    frequent = keys.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(languages)
-    counted = keys.join(F.broadcast(frequent), "lang")
+    counted = keys.join(F.broadcast(keys.groupBy("lang").count()), "lang")
     # Hashes are uniform, so this leaves a language amply more than `size`, whatever its share.
     leading = counted.where((F.col("key") / 2.0**64 + 0.5) * F.col("count") <= 2 * size + 100)
     place = F.row_number().over(Window.partitionBy("lang").orderBy("key"))
