@@ -1,5 +1,7 @@
 """Near-duplicate groups against the Jaccard similarity of every pair."""
 
+from unittest import mock
+
 import numpy as np
 import pytest
 
@@ -7,6 +9,7 @@ from tests.llm.brute_force import lowest_linked, text_groups
 from tests.llm.corpus import ODD_TEXTS, documents, edited, prose, rows_of
 from wardflow.llm.components import component_roots, connect_within_groups
 from wardflow.llm.minhash import near_duplicate_texts
+from wardflow.operators.joins import connected_components
 
 
 def sample_texts():
@@ -66,9 +69,18 @@ def test_nodes_that_share_only_a_crowded_group_are_never_compared(spark):
     assert dict(roots.collect()) == {node: node - 1 for node in range(1, 60, 2)}
 
 
-@pytest.mark.parametrize("task_edges", [1, 1_000])
-def test_components_do_not_depend_on_the_size_of_the_graph(spark, task_edges):
+@pytest.mark.parametrize("partitions", [1, 8])
+def test_components_do_not_depend_on_how_edges_are_partitioned(spark, partitions):
     links = np.random.default_rng(0).integers(-60, 60, (80, 2)).tolist()
     lowest = lowest_linked(range(-60, 60), links)
-    found = component_roots(spark.createDataFrame(links, "node long, root long"), task_edges)
+    edges = spark.createDataFrame(links, "node long, root long")
+    found = component_roots(edges.repartition(partitions))
     assert dict(found.collect()) == {node: root for node, root in lowest.items() if node != root}
+
+
+def test_a_small_graph_is_also_joined_by_star_contraction(spark):
+    chain = spark.createDataFrame([(n, n + 1) for n in range(12)], "node long, root long")
+    target = "wardflow.llm.components.connected_components"
+    with mock.patch(target, wraps=connected_components) as contraction:
+        assert dict(component_roots(chain).collect()) == dict.fromkeys(range(1, 13), 0)
+    contraction.assert_called_once()

@@ -13,9 +13,6 @@ from wardflow.llm.arrays import sorted_groups
 from wardflow.llm.frames import PARTITIONS_SETTING, stored
 from wardflow.operators.joins import connected_components, join_lookup, narrow_to
 
-# The most edges that one task resolves in memory: 16 MB of ids.
-TASK_EDGES = 1_000_000
-
 # Given a tile's payloads, a test of one row against several others.
 Comparer = Callable[[pa.Array], Callable[[int, np.ndarray], np.ndarray]]
 
@@ -34,21 +31,14 @@ def lowest_reachable(size: int, left: np.ndarray, right: np.ndarray) -> np.ndarr
     return roots
 
 
-def component_roots(edges: DataFrame, task_edges: int = TASK_EDGES) -> DataFrame:
+def component_roots(edges: DataFrame) -> DataFrame:
     """Point each ``node`` that is not the lowest of its component at that lowest, its ``root``.
 
-    Up to ``task_edges`` edges are resolved by one task. Of more, each batch is replaced by a
-    spanning forest, and distributed star contraction gives the same result.
+    Each batch of edges is replaced by a spanning forest, and distributed star contraction joins
+    the forests.
     """
-    edges = stored(edges.select("node", "root"))
-    if edges.count() > task_edges:
-        return connected_components(edges.mapInArrow(lambda batches: map(_stars, batches), _EDGE))
-
-    def finish(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        if held := list(batches):
-            yield _stars(pa.concat_batches(held))
-
-    return stored(edges.coalesce(1).mapInArrow(finish, _EDGE))
+    forests = edges.select("node", "root").mapInArrow(lambda batches: map(_stars, batches), _EDGE)
+    return connected_components(forests)
 
 
 def _stars(edges: pa.RecordBatch) -> pa.RecordBatch:
