@@ -105,3 +105,18 @@ def assert_gapless(rows, capacity):
         filled[row.sequence_id] += row.length
     assert max(filled.values()) <= capacity
     return len(filled)
+
+
+def collapsed_runs(words, min_length=6, min_repeats=4):
+    """The start, length and period of every run, by trying every period, and the words kept."""
+    smallest, numbers = {}, np.unique(np.array(words, object), return_inverse=True)[1]
+    for period in range(1, len(words) // min_repeats + 1):
+        repeats = np.concatenate([[0], numbers[period:] == numbers[:-period], [0]])
+        stretches = np.flatnonzero(np.diff(repeats)).reshape(-1, 2) + [0, period]
+        long_enough = np.diff(stretches).ravel() >= max(min_length, min_repeats * period)
+        for start, end in stretches[long_enough].tolist():
+            smallest.setdefault((start, end), period)
+    runs = sorted((start, period, end) for (start, end), period in smallest.items())
+    dropped = {place for start, period, end in runs for place in range(start + period, end)}
+    kept = [word for place, word in enumerate(words) if place not in dropped]
+    return [(start, end - start, period) for start, period, end in runs], kept
