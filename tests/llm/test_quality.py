@@ -1,112 +1,71 @@
-"""The sharded language model against the textbook recursion, and the filter against junk."""
+"""The quality filter against junk, against harmless oddities and against its plain rule."""
 
+import hashlib
 import math
 import random
 import string
-from collections import Counter, defaultdict
-from itertools import pairwise, product
+from collections import Counter
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tests.llm.corpus import ODD_TEXTS, documents, prose
-from wardflow.llm.quality import (
-    BEGIN,
-    END,
-    MARK_LOG_PROBABILITY,
-    REPEAT,
-    judge_quality,
-    modified_discounts,
-    score_texts,
-    train_ngram_model,
-)
-
-
-class PlainKneserNey:
-    def __init__(self, texts, order):
-        self.order = order
-        self.words = {word for text in texts for word in (text or "").encode().split()}
-        self.after, self.bytes = defaultdict(Counter), Counter(range(256))
-        for first, second in (pair for word in self.words for pair in pairwise(b" %b " % word)):
-            self.after[first][second] += 1
-            self.bytes[second] += 1
-        self.following, self.discounts = defaultdict(Counter), {}
-        counts = Counter(gram for text in texts for gram in self.grams(text) if gram[-1] != REPEAT)
-        for n in range(order, 0, -1):
-            times, lower = Counter(counts.values()), Counter()
-            self.discounts[n] = modified_discounts(*(times[count] for count in range(1, 5)))
-            for gram, count in counts.items():
-                self.following[gram[:-1]][gram[-1]] = count
-                lower[gram[1:]] += count if gram[1:2] == (BEGIN,) else 1
-            counts = lower
-
-    def grams(self, text):
-        words = (text or "").encode().split()
-        triples = zip([None, None, *words], [None, *words], words)
-        tokens = [REPEAT if a == b == word else word for a, b, word in triples]
-        tokens += [END] if words else []
-        padded = [BEGIN] * (self.order - 1) + tokens
-        return [tuple(padded[at : at + self.order]) for at in range(len(tokens))]
-
-    def log_spelling(self, token):
-        if token in (END, REPEAT):
-            return MARK_LOG_PROBABILITY
-        total = 0.0
-        for first, second in pairwise(b" %b " % token):
-            seen, alone = self.after[first], self.bytes[second] / self.bytes.total()
-            kinds = max(len(seen), 1)
-            total += math.log((seen[second] + kinds * alone) / (seen.total() + kinds))
-        return total
-
-    def log_probability(self, gram):
-        lower = self.log_probability(gram[1:]) if gram[1:] else self.log_spelling(gram[0])
-        seen, discounts = self.following[gram[:-1]], self.discounts[len(gram)]
-        if not seen:
-            return lower
-        shared = math.log(sum(discounts[min(count, 3)] for count in seen.values())) + lower
-        own = seen[gram[-1]] - discounts[min(seen[gram[-1]], 3)]
-        return (np.logaddexp(math.log(own), shared) if own else shared) - math.log(seen.total())
-
-
-def test_discounts_follow_the_counts_of_counts():
-    assert modified_discounts(100, 50, 20, 10) == pytest.approx([0, 0.5, 1.4, 2.0])
-    assert modified_discounts(3, 0, 0, 0).tolist() == [0, 0.5, 1, 1.5]
-
-
-@pytest.mark.parametrize(("order", "task_tokens"), [(2, 10**6), (3, 150), (4, 10**6)])
-def test_scores_equal_the_plain_recursion(spark, order, task_tokens):
-    training = [*(prose(n, n) for n in range(80)), None, ""]
-    model = train_ngram_model(documents(spark, training), order, task_tokens)
-    plain = PlainKneserNey(training, order)
-    context, known = plain.grams(training[9])[4][:-1], [*plain.words, END]
-    total = sum(math.exp(plain.log_probability((*context, token))) for token in known)
-    unseen_weight = math.exp(plain.log_probability((*context, b"?")) - plain.log_spelling(b"?"))
-    total += unseen_weight * (1 - sum(math.exp(plain.log_spelling(token)) for token in known))
-    assert total == pytest.approx(1)
-
-    texts = [*ODD_TEXTS, training[30], *(prose(n, 40, "aa" if n % 2 else "bb") for n in range(9))]
-    found = score_texts(documents(spark, texts), model, task_tokens).collect()
-    assert {row.doc_id for row in found} == {n for n, text in enumerate(texts) if plain.grams(text)}
-    for number, tokens, log_probability in found:
-        grams = plain.grams(texts[number])
-        expected = sum(map(plain.log_probability, grams))
-        assert tokens == len(grams) and log_probability == pytest.approx(expected, rel=1e-4)
-
-
-def test_every_word_of_a_large_vocabulary_keeps_its_identity(spark):
-    words = list(map("".join, product(string.ascii_lowercase[:17], repeat=4)))
-    random.Random(0).shuffle(words)
-    # One shard sees all 83,521 words, too many for four of them to share a 64-bit key.
-    training = [" of ".join(words[at : at + 100]) for at in range(0, len(words), 100)]
-    model = train_ngram_model(documents(spark, training), order=4)
-    texts = [" of ".join(words[:5]), " of ".join(words[5:0:-1])]
-    scores = score_texts(documents(spark, texts), model).collect()
-    found = [row.log_probability for row in sorted(scores)]
-    assert found[0] > found[1] + 10
-    plain = PlainKneserNey(training, 4)
-    expected = [sum(map(plain.log_probability, plain.grams(text))) for text in texts]
-    assert found == pytest.approx(expected, rel=1e-4)
+from tests.llm.corpus import documents, prose
+from wardflow.llm.quality import HELD_OUT_ONE_IN, judge_quality
+
+
+def is_held_out():
+    return F.xxhash64("text") % HELD_OUT_ONE_IN == 0
+
+
+def test_held_out_text_stays_with_a_stray_token_but_goes_when_shuffled(spark, test_data):
+    docs = spark.read.parquet(f"{test_data}/sf0.1/documents.parquet").select("doc_id", "text", "lang")
+    labels = spark.read.parquet(f"{test_data}/sf0.1/labels.parquet")
+    trusted = labels.where("quality = 1 AND toxic = 0")
+    held_out = docs.join(trusted, "doc_id", "semi").where(is_held_out()).collect()
+    rng = random.Random(0)
+    # Deliberately altered text, made up for the test.
+    changes = {
+        "unchanged": lambda text: text,
+        "digest": lambda text: f"{text} {hashlib.sha256(text.encode()).hexdigest()}",
+        "foreign": lambda text: f"{text} これは日本語で書いた短い文です",
+        "shuffled": lambda text: " ".join(sorted(text.split(), key=lambda _: rng.random())),
+    }
+    cases = [(name, change(row.text), row.lang) for name, change in changes.items() for row in held_out]
+    altered = spark.createDataFrame([(-1 - n, *case[1:]) for n, case in enumerate(cases)], docs.schema)
+    found = judge_quality(docs.union(altered), trusted)
+    kept = Counter(cases[-1 - row.doc_id][0] for row in found.where("doc_id < 0 AND keep").collect())
+    assert min(kept[name] for name in ("unchanged", "digest", "foreign")) >= 0.99 * len(held_out)
+    assert kept["shuffled"] <= 0.25 * len(held_out)
+    junk = found.join(labels.where("quality = 0"), "doc_id")
+    assert junk.where("keep").count() <= 0.05 * junk.count()
+
+
+def test_limits_and_verdicts_follow_the_plain_rule(spark):
+    languages = ["aa"] * 100 + ["bb"] * 100 + ["cc"] * 10 + [None] * 10
+    rows = [(n, prose(n, 3 + n % 90, lang or "aa"), lang) for n, lang in enumerate(languages)]
+    docs = documents(spark, [], [*rows, (300, prose(0, 50, "cc").upper(), "aa")])
+    found = judge_quality(docs, spark.range(300).toDF("doc_id"), quantile=0.8, clean_loss=0.1)
+    found = found.join(docs.select("doc_id", is_held_out().alias("held_out")), "doc_id").toPandas()
+    found = found.assign(entropy=np.log(found.perplexity).round(3), root=np.sqrt(found.n_tokens))
+    clean = found[found.held_out & (found.doc_id < 300)]
+    median = clean.groupby("lang", dropna=False).entropy.transform("median")
+    clean = clean.assign(noise=(clean.entropy - median) * clean.root)
+    for row in found.itertuples():
+        own = clean[clean.lang == row.lang]
+        band = (own if len(own) >= 8 else clean)[["entropy", "noise", "root"]].quantile(0.8)
+        # The normal distribution's quantiles at 0.9 and 0.8.
+        slack = (1.2816 / 0.8416 - 1) * band.noise / min(row.root, band.root)
+        assert math.log(row.max_perplexity) == pytest.approx(band.entropy + slack, abs=0.01)
+        assert row.keep == (row.perplexity <= row.max_perplexity)
+    assert 0 < (~found.keep).sum() < 20
+
+
+def test_the_callers_session_is_left_as_it_was(spark):
+    before = spark.conf.getAll
+    found = judge_quality(documents(spark, ["any words"]), spark.range(1).toDF("doc_id"))
+    assert found.sparkSession is spark and spark.conf.getAll == before
+    assert not spark.catalog.listTables("global_temp")
 
 
 def test_gibberish_and_an_unseen_script_are_rejected(spark):

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardflow.operators.joins import narrow_to, untouched_by
@@ -31,6 +33,29 @@ def stored(frame: DataFrame, folder: str | None = None) -> DataFrame:
     return spark.read.schema(frame.schema).parquet(folder)
 
 
+def session_freeing_shuffles(spark: SparkSession) -> SparkSession:
+    """A copy of a session whose queries delete their shuffle files as soon as they end.
+
+    Spark otherwise keeps them until the driver collects its garbage, so that a job of many stored
+    steps needs disk for all their shuffles at once. The given session is not changed.
+    """
+    own = spark.newSession()
+    for name, value in spark.conf.getAll.items() - own.conf.getAll.items():
+        own.conf.set(name, value)
+    own.conf.set("spark.sql.classic.shuffleDependency.fileCleanup.enabled", "true")
+    return own
+
+
+def in_session(frame: DataFrame, spark: SparkSession) -> DataFrame:
+    """The same plan in another session of the application."""
+    view = f"handover_{uuid.uuid4().hex}"
+    frame.createGlobalTempView(view)
+    try:
+        return spark.table(f"{spark.conf.get('spark.sql.globalTempDatabase')}.{view}")
+    finally:
+        spark.catalog.dropGlobalTempView(view)
+
+
 def split_by_ids(rows: DataFrame, ids: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The ``rows`` whose id is in a stored table of ``ids``, and the others.
 

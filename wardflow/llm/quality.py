@@ -1,80 +1,24 @@
-"""A quality filter: perplexity under a model of trusted text, judged by language.
+"""A quality filter: perplexity under a Kneser-Ney model of trusted text, judged by language.
 
 Each language's limit comes from a quantile of its *trusted* documents that were kept out of
 training. The filter therefore removes no fixed share: a clean corpus passes whole.
-
-The model
----------
-It is an interpolated modified Kneser-Ney model (Chen and Goodman 1999), held in shards.
-Every count that the probability of a token needs, above the unigram level, has the token before
-it as its last context token. N-grams are sharded by that token, and each shard is joined to the
-unigrams of its own words, so it can estimate and answer all orders on its own. Only the discounts
-and a table of byte pairs are global.
-
-A row for each token would shuffle many times the corpus. N-grams therefore travel as parcels:
-compressed arrays, one for each slice of documents and shard, that name each word once. The parcels
-of a frequent context are salted over several tasks, in training and in scoring. The salt is the
-sender's partition, so a retried task reaches the same receivers even if it slices its rows anew.
-
-Its tokens
-----------
-Every word is a token of its own, known by its 64-bit hash, however many words there are.
-A single token for unknown words would make gibberish look likely. The unigrams instead back off to
-a model of spelling, the byte pairs of all distinct training words, so an unseen word pays for each
-of its bytes. A word that repeats the two before it is ``REPEAT``, which is never counted in
-training: a stutter, however predictable, costs as much as unseen text.
 """
 
 from __future__ import annotations
 
-import math
-from collections.abc import Iterator
-from dataclasses import dataclass
-from functools import reduce
-from itertools import pairwise
+from statistics import NormalDist
 
-import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
-import zstandard
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardflow.llm import arrays
-from wardflow.llm.frames import (
-    ARROW_BATCH_SETTING,
-    ARROW_BATCH_SIZE,
-    PARTITIONS_SETTING,
-    parts_for,
-    split_by_ids,
-    stored,
-)
-from wardflow.llm.words import Words
+from wardflow.llm.frames import ARROW_BATCH_SETTING, ARROW_BATCH_SIZE, split_by_ids, stored
+from wardflow.llm.kneser_ney import score_texts, train_ngram_model
 from wardflow.operators.joins import join_lookup
 from wardflow.sources.readers import spread
 
 # One in so many distinct trusted texts is kept out of training, to show what unseen text scores.
 HELD_OUT_ONE_IN = 5
 
-# Used for an order whose counts of counts give no valid discounts, as in a tiny corpus.
-FALLBACK_DISCOUNTS = (0.0, 0.5, 1.0, 1.5)
-
-MIN_SHARDS = 16
-
-# The parcels of a whole corpus outweigh the corpus. A large one is scored in this many parts, and
-# the setting lets Spark free the shuffle files of each step as soon as its result is written.
-SCORING_PARTS = 5
-SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
-
-BEGIN, END, REPEAT = range(3)
-# These three have no spelling, and are as unlikely as four random bytes.
-MARK_LOG_PROBABILITY = -4 * math.log(256)
-
-_PARCEL = "shard int, parcel binary"
-_SLICE_BYTES = 4 << 20
-# Log probabilities are summed as integers, so totals do not depend on how rows are partitioned.
-_TICKS_PER_NAT = 10_000
-
 
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's perplexity and verdict, trusting those labelled good and not toxic."""
@@ -90,7 +34,7 @@ def judge_quality(
     trusted_ids: DataFrame,
     order: int = 3,
     quantile: float = 0.95,
-    clean_loss: float = 0.001,
+    clean_loss: float = 0.0001,
     min_trusted: int = 8,
 ) -> DataFrame:
     """Score every whole text with a Kneser-Ney model of the documents in ``trusted_ids``.
@@ -102,15 +46,15 @@ def judge_quality(
     On the log scale, the limit is the ``quantile`` of the language's held-out trusted documents
     plus a slack learned from them. Their ``noise`` is the same quantile of their excess over the
     median, times the root of their length, since short texts vary more. The slack is that noise at
-    a document's own length, carried along an exponential tail to where it would reject the share
-    ``clean_loss`` of clean text. It stops shrinking at the same quantile of their lengths, beyond
-    which they say little.
+    a document's own length, carried on to where it would reject the share ``clean_loss`` of clean
+    text. The tail is taken as normal, because a score is a mean of many bounded charges. The slack
+    stops shrinking at the same quantile of their lengths, beyond which they say little.
 
     A null language, or one with fewer than ``min_trusted`` held-out documents, gets the limit of
     all languages together. If even they have fewer, there is no limit and every text with a word
     is kept. A row without an id, or with a null or blank text, has no perplexity and is rejected.
-    Rows that share an id are scored as one, and an empty table gives no rows. Verdicts are reached
-    on the log scale, so they hold even where an enormous unseen word makes a perplexity infinite.
+    Rows that share an id are scored as one, a very long text is scored whole, and an empty table
+    gives no rows.
     """
     if not 0 < clean_loss <= 1 - quantile < 0.5:
         raise ValueError("quantile must exceed 0.5, and clean_loss lie in (0, 1 - quantile]")
@@ -118,13 +62,7 @@ def judge_quality(
     ids = stored(trusted_ids.select(F.col("doc_id").cast("long")).distinct())
     held_out = F.xxhash64("text") % HELD_OUT_ONE_IN == 0
     trusted, _ = split_by_ids(docs, ids)
-    conf = docs.sparkSession.conf
-    cleanup = conf.get(SHUFFLE_CLEANUP_SETTING)
-    conf.set(SHUFFLE_CLEANUP_SETTING, "true")
-    try:
-        scores = score_texts(docs, train_ngram_model(trusted.where(~held_out), order))
-    finally:
-        conf.set(SHUFFLE_CLEANUP_SETTING, cleanup)
+    scores = score_texts(docs, train_ngram_model(trusted.where(~held_out), order))
     yardsticks = trusted.where(held_out).select("doc_id", F.lit(True).alias("held_out")).distinct()
     scored = stored(
         docs.select("doc_id", F.col("lang").cast("string"))
@@ -151,15 +89,11 @@ def judge_quality(
         .groupBy("lang")
         .agg(F.when(F.count("*") >= min_trusted, band).alias("band"))
     )
-    common = bands.where(F.col("lang").isNull()).agg(F.first("band").alias("common"))
-    judged = (
-        join_lookup(scored, bands, ["lang"])
-        .crossJoin(F.broadcast(common))
-        .withColumn("band", F.coalesce("band", "common"))
-    )
+    common = bands.where(F.col("lang").isNull()).select("band").scalar()
+    judged = join_lookup(scored, bands, ["lang"]).withColumn("band", F.coalesce("band", common))
 
     # The way from the quantile to the limit, in units of the way from the median to the quantile.
-    tail = math.log((1 - quantile) / clean_loss) / math.log(0.5 / (1 - quantile))
+    tail = NormalDist().inv_cdf(1 - clean_loss) / NormalDist().inv_cdf(quantile) - 1
     slack = tail * F.col("band.noise") / F.least(root_length, F.col("band.root_length"))
     limit = F.when(F.col("n_tokens").isNotNull(), F.col("band.usual") + slack)
     return judged.select(
@@ -170,441 +104,3 @@ def judge_quality(
         F.exp(limit).alias("max_perplexity"),
         F.coalesce(F.col("entropy") <= limit, F.col("entropy").isNotNull()).alias("keep"),
     )
-
-
-@dataclass(frozen=True)
-class NgramModel:
-    """``counts`` and ``unigrams`` are stored tables of parcels by ``shard``.
-
-    ``discounts[n]`` is for order ``n``. The unigrams leave ``spelled_share`` of their probability
-    to ``spelling``, whose entry ``256 * a + b`` is the log probability of byte ``b`` after ``a``.
-    """
-
-    order: int
-    shards: int
-    counts: DataFrame
-    unigrams: DataFrame
-    discounts: dict[int, np.ndarray]
-    spelled_share: float
-    spelling: np.ndarray
-
-
-def train_ngram_model(texts: DataFrame, order: int = 3, task_tokens: int = 4_000_000) -> NgramModel:
-    """Count every n-gram of every whole ``text``. Null and blank texts add nothing.
-
-    A model of no text at all finds all bytes equally likely. ``task_tokens`` sizes the tasks, not
-    the model.
-    """
-    if order < 2:
-        raise ValueError("the order is at least 2")
-    vocabulary = _vocabulary(texts)
-    tokens = vocabulary.agg(F.sum("times")).first()[0]
-    shards = max(MIN_SHARDS, parts_for(tokens, task_tokens))
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in arrays.slices(batches, limit=_SLICE_BYTES):
-            hashes, grams, _, _ = _ngrams(Words(batch["text"]), order)
-            grams = grams[:, hashes[grams[-1]] != REPEAT]
-            yield _parcels(shards, hashes, *_distinct(grams, np.ones(grams.shape[1], np.int64)))
-
-    parcels = texts.select("text").mapInArrow(count, _PARCEL)
-    if (salts := parts_for(tokens, 4 * task_tokens)) > 1:
-        salted = parcels.withColumn("salt", F.spark_partition_id() % salts)
-        parcels = _merged(salted, order, "shard", "salt")
-    counts = stored(_merged(parcels, order, "shard"))
-    spelling = _learn_spelling(vocabulary)
-    unigrams, discounts, spelled_share = _global_estimates(counts, order, vocabulary, spelling)
-    return NgramModel(order, shards, counts, unigrams, discounts, spelled_share, spelling)
-
-
-def score_texts(docs: DataFrame, model: NgramModel, task_tokens: int = 4_000_000) -> DataFrame:
-    """``doc_id``, ``n_tokens`` (its words and its end) and the natural ``log_probability``.
-
-    Documents without an id or a word get no row. Rows that share an id are summed.
-
-    A token's probability is its unigram's times the gain from its context. The context's shard
-    knows the gain, but only a word's own shard can tell that it was never seen. So each word's
-    unigram is charged one step later, where it is the context, and the end's at the beginning.
-    """
-    docs = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
-    docs = docs.where(F.col("doc_id").isNotNull())
-    order, shards, discounts = model.order, model.shards, model.discounts
-    spelling, log_spelled_share = model.spelling, math.log(model.spelled_share)
-
-    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in arrays.slices(batches, limit=_SLICE_BYTES):
-            words = Words(batch["text"])
-            hashes, grams, owners, examples = _ngrams(words, order)
-            spelled = np.full(len(hashes), MARK_LOG_PROBABILITY)
-            spelled[examples >= 0] = _spell(spelling, words, examples[examples >= 0])
-            costs = np.rint(-spelled * _TICKS_PER_NAT).astype(np.int64)
-            # A stable order by context; sorting values is much faster than sorting indexes.
-            rows = np.sort(grams[0].astype(np.int64) << 32 | np.arange(len(owners))) & 0xFFFFFFFF
-            parcels = _parcels(shards, hashes, grams.take(rows, axis=1), owners[rows], costs)
-            roster = _pack(batch["doc_id"].to_numpy())
-            yield parcels.append_column("doc_ids", pa.repeat(roster, len(parcels)))
-
-    def answer(requests, tables):
-        shard = _Shard(tables, order, discounts)
-        sums = [np.empty((3, 0), np.int64)]
-        for parcel, roster in zip(requests["parcel"], requests["doc_ids"]):
-            hashes, *grams, owners, costs = _unpack(parcel.as_py())
-            unigrams = shard.unigrams(np.where(hashes == BEGIN, END, hashes))
-            unseen = log_spelled_share - costs / _TICKS_PER_NAT
-            charges = np.where(np.isnan(unigrams), unseen, np.log(unigrams))
-            gains = shard.gains(hashes, grams, unigrams)
-            ticks = np.rint((charges[grams[0]] + np.log(gains)) * _TICKS_PER_NAT)
-            tokens, ticks = np.bincount(owners), np.bincount(owners, ticks)
-            asked = np.flatnonzero(tokens)
-            (ids,) = _unpack(roster.as_py())
-            sums.append(np.stack([ids[asked], tokens[asked], ticks[asked].astype(np.int64)]))
-        return pa.table(list(np.hstack(sums)), ["doc_id", "tokens", "ticks"])
-
-    expected_tokens = (docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // 6
-    parts = min(SCORING_PARTS, parts_for(expected_tokens, 4 * task_tokens))
-    copies = _copies_of_shard(model, expected_tokens // parts, task_tokens)
-    tables = model.counts.unionByName(model.unigrams, allowMissingColumns=True)
-    tables = tables.withColumn("salt", F.explode(F.sequence(F.lit(0), copies - 1)))
-    tasks = int(docs.sparkSession.conf.get(PARTITIONS_SETTING))
-    answers = []
-    for part in range(parts):
-        sums = (
-            docs.where(F.pmod(F.xxhash64("doc_id"), F.lit(parts)) == part)
-            .mapInArrow(ask, f"{_PARCEL}, doc_ids binary")
-            .withColumn("salt", F.spark_partition_id() % copies)
-            .repartition(tasks, "shard", "salt")
-            .groupBy("shard", "salt")
-            .cogroup(tables.repartition(tasks, "shard", "salt").groupBy("shard", "salt"))
-            .applyInArrow(answer, "doc_id long, tokens long, ticks long")
-        )
-        answers.append(stored(sums))
-    by_document = reduce(DataFrame.unionByName, answers).groupBy("doc_id")
-    return by_document.agg(
-        F.sum("tokens").alias("n_tokens"),
-        (F.sum("ticks") / _TICKS_PER_NAT).alias("log_probability"),
-    )
-
-
-def _vocabulary(texts: DataFrame) -> DataFrame:
-    """A stored table of every distinct ``word`` and the ``times`` that it occurs."""
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in arrays.slices(batches, limit=_SLICE_BYTES):
-            found = pc.value_counts(Words(batch["text"]).column())
-            yield pa.record_batch(found.flatten(), ["word", "times"])
-
-    counts = texts.select("text").mapInArrow(count, "word binary, times long")
-    return stored(counts.groupBy("word").agg(F.sum("times").alias("times")))
-
-
-def _learn_spelling(vocabulary: DataFrame) -> np.ndarray:
-    """The log probability of each byte after each other one, with Witten-Bell smoothing."""
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        times = np.zeros(256 * 256, np.int64)
-        for batch in arrays.slices(batches, "word"):
-            pairs, _ = _byte_pairs(Words(batch["word"]), np.arange(len(batch)))
-            times += np.bincount(pairs, minlength=len(times))
-        yield pa.record_batch({"pair": np.flatnonzero(times), "times": times[times > 0]})
-
-    counts = vocabulary.select("word").mapInArrow(count, "pair long, times long")
-    table = np.zeros((256, 256))
-    for pair, times in counts.groupBy("pair").sum("times").collect():
-        table[divmod(pair, 256)] += times
-    alone = (table.sum(axis=0) + 1) / (table.sum() + 256)
-    table += np.maximum(np.count_nonzero(table, axis=1, keepdims=True), 1) * alone
-    return np.log(table / table.sum(axis=1, keepdims=True)).ravel()
-
-
-def _byte_pairs(words: Words, chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The neighbouring bytes of the chosen words between spaces, and where each word's begin."""
-    lengths = words.ends[chosen] - words.starts[chosen]
-    letters = words.data[arrays.ranges(words.starts[chosen], lengths)]
-    framed = np.insert(letters, arrays.offsets_of(lengths), ord(" ")).astype(np.uint16)
-    return framed[:-1] * 256 + framed[1:], arrays.offsets_of(lengths + 1)[:-1]
-
-
-def _spell(spelling: np.ndarray, words: Words, chosen: np.ndarray) -> np.ndarray:
-    """The log probability of each chosen word's spelling."""
-    pairs, starts = _byte_pairs(words, chosen)
-    return np.add.reduceat(spelling[pairs], starts)
-
-
-def _ngrams(words: Words, order: int):
-    """The n-gram that ends at each token. A text with any word ends in ``END``.
-
-    Returns the sorted distinct hashes, the n-grams, the number of the text that holds each n-gram,
-    and for each hash the number of a word that has it, or -1. An n-gram is a column of places
-    among the hashes: the context from nearest to farthest, then the token.
-    """
-    marks = [BEGIN, END, REPEAT]
-    encoded = pc.dictionary_encode(np.append(words.hashes().view(np.int64), marks))
-    hashes, ranks = np.unique(encoded.dictionary.to_numpy(), return_inverse=True)
-    tokens = ranks.astype(np.int32)[encoded.indices.to_numpy()]
-    tokens, (begin, end, repeat) = np.split(tokens, [len(words)])
-    examples = np.full(len(hashes), -1)
-    examples[tokens] = np.arange(len(words))
-
-    repeats = np.zeros(len(words) + 1, bool)
-    repeats[1:-1] = tokens[1:] == tokens[:-1]
-    repeats[words.offsets] = False
-    tokens[1:][repeats[1:-1] & repeats[:-2]] = repeat
-    tokens = np.insert(tokens, words.offsets[1:][words.counts > 0], end)
-
-    offsets = arrays.offsets_of(words.counts + (words.counts > 0))
-    owners = arrays.owners_of(offsets)
-    places = np.arange(len(tokens)) - offsets[owners]
-    context = [np.where(places >= back, np.roll(tokens, back), begin) for back in range(1, order)]
-    return hashes, np.stack([*context, tokens]), owners, examples
-
-
-def _distinct(grams: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct n-grams in ascending order, with their total counts."""
-    size, keys = int(grams.max(initial=0)) + 1, np.zeros(len(counts), np.int64)
-    for row in grams:
-        # Keys that would overflow give way to their ranks, which sort alike.
-        if (int(keys.max(initial=0)) + 1) * size >= 1 << 63:
-            keys = np.unique(keys, return_inverse=True)[1]
-        keys *= size
-        keys += row
-    ascending = np.argsort(keys)
-    starts = arrays.run_starts(keys[ascending])
-    return grams.take(ascending[starts], axis=1), np.add.reduceat(counts[ascending], starts)
-
-
-def _adjusted_counts(hashes: np.ndarray, grams: np.ndarray, counts: np.ndarray):
-    """The n-grams and counts of each order, from the bigrams up.
-
-    A lower order counts the distinct tokens seen before an n-gram, unless it begins a text.
-    """
-    if len(grams) > 2:
-        shorter = np.delete(grams, -2, axis=0)
-        begins = (hashes == BEGIN)[shorter[-2]]
-        yield from _adjusted_counts(hashes, *_distinct(shorter, np.where(begins, counts, 1)))
-    yield grams, counts
-
-
-class _Shard:
-    """The interpolated estimates for the n-grams of one shard.
-
-    Contexts form a trie: a key is the place of the next shorter context, and one more word.
-    Each array of estimates ends with the value for a missing key, whose place is -1.
-    """
-
-    def __init__(self, tables: pa.Table, order: int, discounts: dict[int, np.ndarray]):
-        self._hashes, *counted = _add_up(tables["parcel"].drop_null(), order)
-        self._known, self._unigrams = np.empty(0, np.int64), np.array([np.nan])
-        for parcel in tables["unigrams"].drop_null():
-            self._known, bits = _unpack(parcel.as_py())
-            self._unigrams = np.append(bits.view(np.float64), np.nan)
-        self._levels = []
-        for grams, seen in _adjusted_counts(self._hashes, *counted):
-            context = np.zeros(len(seen), np.int64)
-            for (contexts, *_), row in zip(self._levels, grams):
-                context = np.searchsorted(contexts, context << 32 | row)
-            contexts = context << 32 | grams[-2]
-            starts = arrays.run_starts(contexts)
-            contexts, context = contexts[starts], arrays.owners_of(np.append(starts, len(seen)))
-            withheld = discounts[len(grams)][np.minimum(seen, 3)]
-            totals = np.add.reduceat(seen, starts)
-            own = np.append((seen - withheld) / totals[context], 0.0)
-            left_over = np.append(np.add.reduceat(withheld, starts) / totals, 1.0)
-            self._levels.append((contexts, left_over, context << 32 | grams[-1], own))
-
-    def unigrams(self, hashes: np.ndarray) -> np.ndarray:
-        """The probability of each token that is in one of the shard's bigrams; NaN for others."""
-        return self._unigrams[_places(self._known, hashes)]
-
-    def gains(self, hashes: np.ndarray, grams: list[np.ndarray], unigrams: np.ndarray):
-        """How many times likelier than its unigram each n-gram's token is after its context."""
-        local = _places(self._hashes, hashes)
-        # A token without a unigram here follows no context here, so any divisor serves.
-        token, alone = local[grams[-1]], np.nan_to_num(unigrams, nan=1.0)[grams[-1]]
-        context, gains = np.zeros(len(token), np.int64), np.ones(len(token))
-        for (contexts, left_over, keys, own), row in zip(self._levels, grams):
-            context = _places(contexts, context << 32 | local[row])
-            gains = own[_places(keys, context << 32 | token)] / alone + left_over[context] * gains
-        return gains
-
-
-def _places(known: np.ndarray, keys: np.ndarray) -> np.ndarray:
-    """Where each key is among the sorted ``known``, or -1."""
-    if not len(known):
-        return np.full(len(keys), -1)
-    at = np.minimum(np.searchsorted(known, keys), len(known) - 1)
-    return np.where(known[at] == keys, at, -1)
-
-
-def _global_estimates(counts: DataFrame, order: int, vocabulary: DataFrame, spelling: np.ndarray):
-    """Each shard's unigrams, the discounts of every order, and the share left to spelling."""
-
-    def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """For ``n`` = 1, how many contexts each word follows; above, the counts of counts."""
-        for batch in batches:
-            for shard, parcel in zip(batch["shard"], batch["parcel"]):
-                hashes, *counted = _add_up([parcel], order)
-                found = {}
-                for grams, seen in _adjusted_counts(hashes, *counted):
-                    found[len(grams)] = np.unique(seen[seen <= 4], return_counts=True)
-                    if len(grams) == 2:
-                        used = np.flatnonzero(np.bincount(grams.ravel()))
-                        follows = np.bincount(grams[-1], minlength=len(hashes))
-                        found[1] = np.where(hashes == BEGIN, END, hashes)[used], follows[used]
-                for n, (keys, times) in found.items():
-                    columns = [pa.repeat(shard, len(keys)), np.full(len(keys), n), keys, times]
-                    yield pa.record_batch(columns, ["shard", "n", "key", "times"])
-
-    def spell(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in arrays.slices(batches, "word"):
-            words = Words(batch["word"])
-            spelled = _spell(spelling, words, np.arange(len(words)))
-            yield pa.record_batch({"key": words.hashes().view(np.int64), "spelled": spelled})
-
-    def bundle(rows):
-        rows = rows.sort_by("key")
-        parcel = _pack(rows["key"].to_numpy(), rows["probability"].to_numpy().view(np.int64))
-        return pa.table([rows["shard"][:1], [parcel]], ["shard", "unigrams"])
-
-    tallies = stored(counts.mapInArrow(tally, "shard int, n long, key long, times long"))
-    shard_words = tallies.where(F.col("n") == 1)
-    continuations = shard_words.groupBy("key").agg(F.sum("times").alias("seen"))
-    continuations = stored(continuations.where(F.col("seen") > 0))
-
-    counts_of_counts = {n: [0] * 6 for n in range(1, order + 1)}
-    for n, seen, times in tallies.where(F.col("n") > 1).groupBy("n", "key").sum("times").collect():
-        counts_of_counts[n][seen] = times
-    histogram = continuations.groupBy(F.least("seen", F.lit(5))).agg(F.count("*"), F.sum("seen"))
-    total = 0
-    for seen, times, bigrams in histogram.collect():
-        counts_of_counts[1][seen] = times
-        total += bigrams
-    discounts = {n: modified_discounts(*times[1:5]) for n, times in counts_of_counts.items()}
-    withheld = discounts[1][np.minimum(np.arange(6), 3)] @ counts_of_counts[1]
-    spelled_share = float(withheld / total) if total else 1.0
-
-    spellings = vocabulary.select("word").mapInArrow(spell, "key long, spelled double")
-    own = (F.col("seen") - F.lit(discounts[1].tolist())[F.least("seen", F.lit(3))]) / total
-    spelled = F.exp(F.coalesce("spelled", F.lit(MARK_LOG_PROBABILITY)))
-    probabilities = continuations.join(spellings, "key", "left").select(
-        "key", (own + spelled_share * spelled).alias("probability")
-    )
-    tasks = int(counts.sparkSession.conf.get(PARTITIONS_SETTING))
-    unigrams = (
-        shard_words.select("shard", "key")
-        .join(probabilities, "key")
-        .repartition(tasks, "shard")
-        .groupBy("shard")
-        .applyInArrow(bundle, "shard int, unigrams binary")
-    )
-    return stored(unigrams), discounts, spelled_share
-
-
-def modified_discounts(*counts_of_counts: int) -> np.ndarray:
-    """The discounts for counts of 0, 1, 2 and more, given how many n-grams occur 1 to 4 times."""
-    if all(counts_of_counts):
-        base = counts_of_counts[0] / (counts_of_counts[0] + 2 * counts_of_counts[1])
-        steps = enumerate(pairwise(counts_of_counts), 1)
-        discounts = [count - (count + 1) * base * more / these for count, (these, more) in steps]
-        if min(discounts) > 0:
-            return np.array([0.0, *discounts])
-    return np.array(FALLBACK_DISCOUNTS)
-
-
-def _copies_of_shard(model: NgramModel, tokens: int, task_tokens: int) -> Column:
-    """How many tasks share a row's shard, judged by its share of the training tokens."""
-    seen = dict(model.counts.select("shard", "tokens").collect())
-    shares = np.array([seen.get(shard, 0) + 1 for shard in range(model.shards)])
-    copies = np.ceil(shares / shares.sum() * max(tokens, 1) / task_tokens).astype(int)
-    return F.from_json(F.lit(str(copies.tolist())), "array<int>")[F.col("shard")]
-
-
-def _merged(parcels: DataFrame, order: int, *keys: str) -> DataFrame:
-    def merge(rows):
-        hashes, grams, counts = _add_up(rows["parcel"], order)
-        merged = [rows["shard"][:1], [_pack(hashes, *grams, counts)], [counts.sum()]]
-        return pa.table(merged, ["shard", "parcel", "tokens"])
-
-    tasks = int(parcels.sparkSession.conf.get(PARTITIONS_SETTING))
-    groups = parcels.repartition(tasks, *keys).groupBy(*keys)
-    return groups.applyInArrow(merge, f"{_PARCEL}, tokens long")
-
-
-def _add_up(parcels, order: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The hashes, distinct n-grams and total counts of count parcels, merged as they pile up."""
-
-    def merge(held: list[tuple]) -> tuple:
-        if len(held) == 1:
-            return held[0]
-        hashes = np.sort(np.concatenate([own for own, _, _ in held]))
-        hashes = hashes[arrays.run_starts(hashes)]
-        grams = np.hstack([np.searchsorted(hashes, own).astype(np.int32)[g] for own, g, _ in held])
-        counts = np.concatenate([counts for _, _, counts in held])
-        held.clear()
-        return hashes, *_distinct(grams, counts)
-
-    held, waiting = [], 0
-    for parcel in parcels:
-        hashes, *grams, counts = _unpack(parcel.as_py())
-        held.append((hashes, np.array(grams, np.int32), counts))
-        waiting += len(counts)
-        if waiting > max(1 << 20, len(held[0][2])):
-            held, waiting = [merge(held)], 0
-    if not held:
-        return np.empty(0, np.int64), np.empty((order, 0), np.int32), np.empty(0, np.int64)
-    return merge(held)
-
-
-def _parcels(
-    shards: int,
-    hashes: np.ndarray,
-    grams: np.ndarray,
-    values: np.ndarray,
-    costs: np.ndarray | None = None,
-) -> pa.RecordBatch:
-    """N-grams sorted by their nearest context token, dealt out by it with their values.
-
-    A shard is a range of hashes. A parcel lists the hashes that it uses and, if there are
-    ``costs`` for the hashes, those that belong to its shard.
-    """
-    home = ((hashes >> 32) + (1 << 31)) * shards >> 32
-    shard = home[grams[0]]
-    starts = arrays.run_starts(shard)
-    places, parcels = np.empty(len(hashes), np.int32), []
-    for start, end in pairwise([*starts.tolist(), len(shard)]):
-        used = np.sort(grams[:, start:end], axis=None)
-        used = used[arrays.run_starts(used)]
-        places[used] = np.arange(len(used))
-        columns = [hashes[used], *places[grams[:, start:end]], values[start:end]]
-        if costs is not None:
-            columns.append(np.where(home[used] == shard[start], costs[used], 0))
-        parcels.append(_pack(*columns))
-    numbers = shard[starts].astype(np.int32)
-    return pa.record_batch({"shard": numbers, "parcel": pa.array(parcels, pa.binary())})
-
-
-def _pack(*columns: np.ndarray) -> bytes:
-    """Compress each byte position of integer columns on its own; sorted ones as differences."""
-    stream, header, parts = zstandard.ZstdCompressor(level=1).compressobj(), [len(columns)], []
-    for column in columns:
-        ascending = bool((column[1:] >= column[:-1]).all())
-        values = (np.diff(column, prepend=0) if ascending else column).astype("<u8")
-        width = (int(values.max(initial=0)).bit_length() + 7) // 8
-        header += [len(values), width, ascending]
-        for plane in values.view(np.uint8).reshape(-1, 8).T[:width]:
-            parts.append(stream.compress(np.ascontiguousarray(plane)))
-            parts.append(stream.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK))
-    return b"".join([np.array(header, "<u4").tobytes(), *parts, stream.flush()])
-
-
-def _unpack(parcel: bytes) -> list[np.ndarray]:
-    header = np.frombuffer(parcel, "<u4", 3 * int.from_bytes(parcel[:4], "little"), 4)
-    stream = zstandard.ZstdDecompressor().decompressobj()
-    content = np.frombuffer(stream.decompress(memoryview(parcel)[4 + header.nbytes :]), np.uint8)
-    columns = []
-    for length, width, ascending in header.reshape(-1, 3).tolist():
-        table = np.zeros((length, 8), np.uint8)
-        for position in range(width):
-            table[:, position], content = content[:length], content[length:]
-        values = table.view("<i8").ravel()
-        columns.append(values.cumsum() if ascending else values)
-    return columns
