@@ -53,6 +53,7 @@ def near_duplicate_texts(
     sketch_size: int = 64,
     miss_rate: float = 1e-6,
     block_shingles: int = 1 << 18,
+    with_text_hash: bool = False,
 ) -> DataFrame:
     """Group documents that are linked by a Jaccard similarity of at least ``threshold``.
 
@@ -60,7 +61,8 @@ def near_duplicate_texts(
     which also settles ties) and ``kept``. Words lie between ASCII white space, with A-Z in lower
     case, and texts of any length count whole. A text shorter than a shingle is one shingle; a
     null or blank one has none and links with nothing. Rows without an id are left out, repeated
-    rows get the same answer, and an empty table gives no rows.
+    rows get the same answer, and an empty table gives no rows. To tell apart rows that share an
+    id, ``with_text_hash`` adds the ``xxhash64`` of each text as ``text_hash``.
 
     Every link is confirmed on the full sets, with shingles known by their 63-bit hashes. The lists
     and the estimate each miss a pair that is exactly at the threshold with probability
@@ -99,10 +101,13 @@ def near_duplicate_texts(
         block_shingles,
     )
     classes = distinct.join(roots, "node", "left").select("digest", "node", "root")
-    return (
-        join_lookup(sketches.drop("sketch"), classes, ["digest"])
-        .select("doc_id", "n_shingles", F.coalesce("root", "node", "doc_id").alias("component_id"))
-        .withColumn("kept", F.col("doc_id") == F.col("component_id"))
+    component_id = F.coalesce("root", "node", "doc_id")
+    return join_lookup(sketches.drop("sketch"), classes, ["digest"]).select(
+        "doc_id",
+        "n_shingles",
+        component_id.alias("component_id"),
+        (F.col("doc_id") == component_id).alias("kept"),
+        *(["text_hash"] if with_text_hash else []),
     )
 
 
@@ -127,14 +132,15 @@ def _sketches(docs: DataFrame, width: int, size: int) -> DataFrame:
             yield pa.record_batch(
                 {
                     "doc_id": batch["doc_id"],
+                    "text_hash": batch["text_hash"],
                     "n_shingles": pa.array(map(len, sets), pa.int64()),
                     "digest": pa.array(map(xxhash.xxh3_128_digest, sets), pa.binary()),
                     "sketch": pa.array([values[:size] for values in sets], pa.list_(pa.int64())),
                 }
             )
 
-    schema = "doc_id long, n_shingles long, digest binary, sketch array<long>"
-    return docs.mapInArrow(sketch, schema)
+    schema = "doc_id long, text_hash long, n_shingles long, digest binary, sketch array<long>"
+    return docs.withColumn("text_hash", F.xxhash64("text")).mapInArrow(sketch, schema)
 
 
 def _inverted_lists(
