@@ -28,7 +28,8 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
     """Drop documents whose perplexity is unlike that of trusted ones in their language.
 
     Rows without an id and null or blank texts go too. A null language gets the common band, and
-    repeated rows stay or go together.
+    repeated rows stay or go together. A very long text is scored whole, and one exactly at its
+    limit stays.
     """
     spark.conf.set(ARROW_BATCH_SETTING, spark.conf.get(ARROW_BATCH_SETTING, ARROW_BATCH_SIZE))
     labels = spark.read.parquet(f"{sf_dir}/labels.parquet")
@@ -40,7 +41,8 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     """Drop documents of no clear language, and set ``lang`` to the one identified.
 
     The model is learned from the rows that have a language. Null and empty texts and those
-    without a letter go, as does everything if no row has a language. Repeated rows are kept.
+    without a letter go, as does everything if no row has a language. Repeated rows are kept. A very
+    long text is read whole, and of languages that tie the first by name is set.
     """
     spark.conf.set(ARROW_BATCH_SETTING, spark.conf.get(ARROW_BATCH_SETTING, ARROW_BATCH_SIZE))
     identified = identify_languages(_boxed(docs), train_language_model(docs))
@@ -51,24 +53,29 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the lowest id of each group that shares 80% of its five-word shingles.
 
-    Of rows that share an id one stays. Rows without an id go; null and blank texts all stay.
+    Very long texts are compared whole, and exactly 80% is enough. Rows without an id go; null and
+    blank texts all stay. Of rows that share an id at most one stays, and never one that is a copy
+    of another document; the lowest hash of the text settles a tie.
     """
     spark.conf.set(ARROW_BATCH_SETTING, spark.conf.get(ARROW_BATCH_SETTING, ARROW_BATCH_SIZE))
-    by_id = near_duplicate_texts(docs).groupBy("doc_id")
-    verdicts = by_id.agg(F.bool_or("kept").alias("kept"), F.count("*").alias("copies"))
-    special = stored(verdicts.where(~F.col("kept") | (F.col("copies") > 1)))
-    single = _without(docs, special)
-    repeated = special.where(F.col("kept")).select("doc_id")
+    by_id = near_duplicate_texts(docs, with_text_hash=True).groupBy("doc_id")
+    kept_text = F.min(F.when(F.col("kept"), F.col("text_hash"))).alias("text_hash")
+    verdicts = by_id.agg(kept_text, F.count("*").alias("copies"))
+    special = stored(verdicts.where(F.col("text_hash").isNull() | (F.col("copies") > 1)))
+    single, repeated = _without(docs, special), special.dropna()
     if repeated.isEmpty():
         return single
-    return single.unionByName(docs.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id"]))
+    hashed = _boxed(docs).withColumn("text_hash", F.xxhash64(F.col("text").cast("string")))
+    chosen = hashed.join(repeated, ["doc_id", "text_hash"], "left_semi").dropDuplicates(["doc_id"])
+    return single.unionByName(_unboxed(chosen))
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut every run of 50 or more words that occurs twice, and bring ``n_chars`` up to date.
 
     A document that loses all its words goes, as do repeated rows of that length. All others,
-    null and empty texts and null ids included, stay, and are unchanged if nothing was cut.
+    null and empty texts and null ids included, stay, and are unchanged if nothing was cut. Very
+    long texts are searched whole. Every occurrence is cut, so there are no ties.
     """
     spark.conf.set(ARROW_BATCH_SETTING, spark.conf.get(ARROW_BATCH_SETTING, ARROW_BATCH_SIZE))
     cleaned = remove_repeated_passages(_boxed(docs), REPEATED_WORDS, carry=["row"])
@@ -80,7 +87,9 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Tokenize every row and place its pieces, with their ids, in sequences of 2,048 tokens.
 
-    A null or empty text is one end token. Only ``doc_id`` and ``text`` are read.
+    A null or empty text is one end token, and a very long one is cut into several pieces. Repeated
+    rows are each packed, and pieces of equal length are interchangeable. Only ``doc_id`` and
+    ``text`` are read.
     """
     spark.conf.set(ARROW_BATCH_SETTING, spark.conf.get(ARROW_BATCH_SETTING, ARROW_BATCH_SIZE))
     return pack_pieces(cut_pieces(docs))
