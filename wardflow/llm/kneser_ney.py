@@ -7,8 +7,9 @@ need them. Only the discounts and the totals of the split words reach the driver
 
 Scoring joins the n-grams of the texts to the shards. A probability is a product of factors, one for
 each context and n-gram that the model knows, and each factor is charged by the shard that holds it.
-A task builds one shard and streams the requests past it. The unigrams back off to an even share of
-the vocabulary, so no single token, however strange, can cost more than a bounded amount.
+A task builds one shard and streams the requests past it, and the answers of all shards go back to
+the partition that asked. The unigrams back off to an even share of the vocabulary, so no single
+token, however strange, can cost more than a bounded amount.
 """
 
 from __future__ import annotations
@@ -127,9 +128,16 @@ def score_texts(docs: DataFrame, model: NgramModel, task_tokens: int = 2_000_000
     sums = [F.sum(name).alias(name) for name in ("n_tokens", "ticks")]
     for part in range(parts):
         requests = asked(docs.where(F.pmod(F.xxhash64("doc_id"), F.lit(parts)) == part))
-        joined = slots.gather(slots.to_all(model.parcels).union(slots.to_one(requests)))
-        charged = joined.mapInArrow(answer, "doc_id long, n_tokens long, ticks long")
-        answers.append(stored(charged.groupBy("doc_id").agg(*sums)))
+        requests = slots.to_one(requests).withColumn("sender", F.spark_partition_id())
+        both = slots.to_all(model.parcels).unionByName(requests, allowMissingColumns=True)
+        totals = (
+            slots.gather(both)
+            .mapInArrow(answer, "sender long, records long, parcel binary")
+            .repartition("sender")
+            .sortWithinPartitions("sender")
+            .mapInArrow(_add_answers, "doc_id long, n_tokens long, ticks long")
+        )
+        answers.append(stored(totals.groupBy("doc_id").agg(*sums)))
     log_probability = (F.col("ticks") / _TICKS_PER_NAT).alias("log_probability")
     scores = reduce(DataFrame.union, answers).select("doc_id", "n_tokens", log_probability)
     return in_session(scores, caller)
@@ -171,7 +179,7 @@ class _Slots:
     def gather(self, parcels: DataFrame) -> DataFrame:
         tasks = self.shards * self.usual + sum(copies - self.usual for _, copies in self.heavy)
         task = (F.col("shard") + F.col("salt").cast("long") * self.shards) % tasks
-        keys = [name for name in ("shard", "salt", "kind") if name in parcels.columns]
+        keys = [name for name in ("shard", "salt", "kind", "sender") if name in parcels.columns]
         return parcels.repartitionById(tasks, task.cast("int")).sortWithinPartitions(keys)
 
     def _copies(self) -> Column:
@@ -373,17 +381,27 @@ def _request(ids: np.ndarray, grams: np.ndarray, sent: np.ndarray) -> list[np.nd
 
 def _answer(layout: Layout, estimates: Estimates, batches: Batches) -> Batches:
     for (number, _), rows in groupby(rows_in(batches), itemgetter("shard", "salt")):
-        tables = {}
-        for kind, parcels in groupby(rows, itemgetter("kind")):
+        tables, shard = {}, None
+        for (kind, sender), parcels in groupby(rows, itemgetter("kind", "sender")):
             if kind != _REQUESTS:
                 tables[kind] = [row["parcel"] for row in parcels]
                 continue
-            shard = _Shard(layout, estimates, number, *tables[_COUNTS], tables[_SHARED])
+            shard = shard or _Shard(layout, estimates, number, *tables[_COUNTS], tables[_SHARED])
             for steps, lengths, *grams in _bundles(parcels):
-                starts = arrays.offsets_of(lengths[lengths > 0])[:-1]
-                sums = np.add.reduceat(shard.charge(grams), starts, axis=1, dtype=np.int64)
-                ids = steps.view(np.int64).cumsum()[lengths > 0]
-                yield pa.record_batch([ids, *sums], ["doc_id", "n_tokens", "ticks"])
+                sums, starts = np.zeros((2, len(steps)), np.int64), arrays.offsets_of(lengths)[:-1]
+                charges, asking = np.stack(shard.charge(grams)), lengths > 0
+                sums[:, asking] = np.add.reduceat(charges, starts[asking], axis=1, dtype=np.int64)
+                reply = {"sender": sender, "records": len(steps), "parcel": pack([steps, *sums])}
+                yield pa.RecordBatch.from_pylist([reply])
+
+
+def _add_answers(batches: Batches) -> Batches:
+    for _, parcels in groupby(rows_in(batches), itemgetter("sender")):
+        for columns in _bundles(parcels):
+            steps, tokens, ticks = (column.view(np.int64) for column in columns)
+            charges = pa.table({"doc_id": steps.cumsum(), "tokens": tokens, "ticks": ticks})
+            by_id = charges.filter((tokens | ticks) != 0).group_by("doc_id", use_threads=False)
+            yield from by_id.aggregate([("tokens", "sum"), ("ticks", "sum")]).to_batches()
 
 
 class _Table:
