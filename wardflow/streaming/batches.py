@@ -13,6 +13,7 @@ from pyspark.sql.types import StructType
 from wardflow.operators.joins import join_lookup, narrow_to
 from wardflow.session import scratch_space
 from wardflow.sources.files import Location
+from wardflow.sources.segments import in_key_ranges, newest_to_merge
 from wardflow.sources.stored import StoredTable
 
 # By default Spark skips a file that is dated over a week before the newest one it has seen.
@@ -61,12 +62,13 @@ def append_once(table: StoredTable, rows: DataFrame, batch: int) -> None:
 class KeyedTable:
     """A stored table in which a micro-batch replaces all rows of the keys that it holds.
 
-    A batch writes only its own rows, and readers take each key from the newest batch that has it.
-    Once there are more than ``max_batches`` of them they are merged into one.
+    A batch writes only its own rows, sorted by key, and readers take each key from the newest batch
+    that has it. Once there are more than ``max_batches`` folders the recent ones are merged, and
+    the large old ones stay in place. Lookups skip most of a folder by the first of the ``keys``.
     """
 
     def __init__(
-        self, spark: SparkSession, location: str, keys: Sequence[str], max_batches: int = 24
+        self, spark: SparkSession, location: str, keys: Sequence[str], max_batches: int = 8
     ):
         self.table = StoredTable(spark, location)
         self.keys = list(keys)
@@ -78,20 +80,37 @@ class KeyedTable:
     def read(self) -> DataFrame:
         """The current rows, without the working columns, whose names begin with ``state_``."""
         rows = self._current(self.table.read())
-        return rows.drop(*(name for name in rows.columns if name.startswith("state_")))
+        return rows.drop("_batch", *(name for name in rows.columns if name.startswith("state_")))
 
     def state_of(self, wanted: DataFrame) -> DataFrame:
-        """The whole current rows of the ``wanted`` keys, and perhaps of a few more."""
-        return self._current(narrow_to(self.table.read(), wanted, self.keys))
+        """The whole current rows of the ``wanted`` keys, and perhaps of a few more.
+
+        ``wanted`` may have only the leading key columns.
+        """
+        keys = [key for key in self.keys if key in wanted.columns]
+        near = narrow_to(in_key_ranges(self.table.read(), wanted, keys[0]), wanted, keys)
+        return self._current(near).drop("_batch")
+
+    def written_by(self, batch: int) -> DataFrame:
+        """The rows of the latest batch, which is given by its number."""
+        return self.table.read().where(F.col("_batch") == batch).drop("_batch")
 
     def upsert(self, rows: DataFrame, batch: int) -> None:
-        stamp = F.lit(batch).cast("long")
-        append_once(self.table, rows.withColumn("_batch", stamp), batch)
+        stamped = rows.withColumn("_batch", F.lit(batch).cast("long"))
+        append_once(self.table, stamped.sortWithinPartitions(*self.keys), batch)
         if len(self.table.folders) > self.max_batches:
-            self.table.replace(self.read().withColumn("_batch", stamp))
+            self._merge_recent()
+
+    def _merge_recent(self) -> None:
+        kept = dict(self.table.folders)
+        recent = dict([kept.popitem(), kept.popitem()])
+        recent |= {name: kept.pop(name) for name in newest_to_merge(kept, sum(recent.values()))}
+        rows = self._current(self.table.read(recent)).hint("rebalance")
+        folder, size = self.table.stage(rows.sortWithinPartitions(*self.keys))
+        self.table.publish(kept | {folder: size}, rows)
 
     def _current(self, rows: DataFrame) -> DataFrame:
-        if len(self.table.folders) > 1:
-            newest = rows.groupBy(*self.keys).agg(F.max("_batch").alias("_batch"))
-            rows = join_lookup(rows, newest, [*self.keys, "_batch"], "left_semi", nulls_match=True)
-        return rows.drop("_batch")
+        if len(self.table.folders) <= 1:
+            return rows
+        newest = rows.groupBy(*self.keys).agg(F.max("_batch").alias("_batch"))
+        return join_lookup(rows, newest, [*self.keys, "_batch"], "left_semi", nulls_match=True)

@@ -18,12 +18,11 @@ from wardflow.jobs.exports import line_flags, rejected_table
 from wardflow.operators.distress import FLAG_COLUMNS
 from wardflow.operators.documents import latest_versions, rejected_lines
 from wardflow.operators.history import FAST_RR, TIME, dated
-from wardflow.operators.joins import rows_with_keys
+from wardflow.operators.joins import join_lookup
 from wardflow.operators.sequences import Windows, by_key_size
 from wardflow.schemas import EXPORT_LINE, HISTORY, STAY, UNIT
 from wardflow.session import REPEATED_KEYS_SETTING, materialize, work_folder
 from wardflow.sources.readers import spread
-from wardflow.sources.stored import StoredTable
 from wardflow.streaming.batches import KeyedTable, append_once, start, stream_table
 
 _PERIOD = 6 * HOUR
@@ -93,14 +92,15 @@ def keep_flag_periods(lines: DataFrame, location: str, every: str | None = None)
     each batch rebuilds the periods of just the patients that it mentions.
     """
     table = flags_table(lines.sparkSession, location)
-    versions = StoredTable(lines.sparkSession, f"{location}/flag_log")
+    log = KeyedTable(lines.sparkSession, f"{location}/flag_log", ["_id", "updatedAt", "line_id"])
 
     def on_versions(arrived: DataFrame, batch: int) -> None:
-        append_once(versions, arrived.withColumn("batch", F.lit(batch).cast("long")), batch)
-        known = versions.read()
+        log.upsert(arrived, batch)
         if table.exists():
-            ids = known.where(F.col("batch") == batch).select("_id").distinct()
-            known = rows_with_keys(known, ids, ["_id"])
+            ids = log.written_by(batch).select("_id").distinct()
+            known = join_lookup(log.state_of(ids), ids, ["_id"], "left_semi")
+        else:
+            known = log.read()
         table.upsert(flag_periods(known), batch)
 
     return _start_flagging(lines, location, on_versions, every)
@@ -198,7 +198,7 @@ def keep_unit_windows(
 
 
 def unit_windows_table(spark: SparkSession, location: str) -> KeyedTable:
-    return KeyedTable(spark, location, [*UNIT, "period_start"])
+    return KeyedTable(spark, location, ["period_start", *UNIT])
 
 
 def _as_unit_windows(readings: DataFrame) -> DataFrame:
