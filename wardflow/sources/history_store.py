@@ -1,8 +1,8 @@
 """The stored vitals history.
 
 In Parquet a history has an open part, which every run rewrites, and closed parts by month, which
-hold the discharged rows and grow without end. Beside the closed parts lies a summary with the
-latest row of each stay in each. Jobs read the summary, and open only the parts that concern them.
+hold the discharged rows and grow without end. Jobs look their stays up in the index of the closed
+parts, and open only those that concern them.
 """
 
 from __future__ import annotations
@@ -14,19 +14,16 @@ from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from wardflow.operators.joins import join_lookup, rows_with_keys
-from wardflow.schemas import HISTORY, HISTORY_FLAGS, STAY, TEXT, record
+from wardflow.operators.joins import join_lookup
+from wardflow.schemas import HISTORY, HISTORY_FLAGS, STAY
 from wardflow.sources.files import Location
 from wardflow.sources.formats import read_back, typed_cells
 from wardflow.sources.readers import empty_table
+from wardflow.sources.stay_index import StayIndex
 from wardflow.sources.stored import PART, StoredTable, month_part, part_of
 
-_OWN_NAMES = re.compile(r"[_.].*|quarantine|v\d{8}-[0-9a-f]{8}")
-
-_LATEST = ("vitalTimestamp", "isChosenForExperiment", "HR", "RR")
-_SUMMARY = StructType([*(HISTORY[name] for name in STAY + _LATEST), *record(write=TEXT, part=TEXT)])
+_OWN_NAMES = re.compile(r"[_.].*|quarantine|edits|v\d{8}-[0-9a-f]{8}")
 
 
 @dataclass(frozen=True)
@@ -58,6 +55,7 @@ class HistoryStore:
         initial: DataFrame | None = None,
     ):
         self.table = StoredTable(spark, location, file_format)
+        self.index = StayIndex(self.table)
         self._initial = empty_table(spark, HISTORY) if initial is None else initial
         names = [] if self.table.exists() else Location(spark, self.table.location).names()
         if not all(map(_OWN_NAMES.fullmatch, names)):
@@ -66,6 +64,11 @@ class HistoryStore:
                 "give it as the initial history of a new location"
             )
 
+    def is_empty(self) -> bool:
+        if self.table.exists() and self.table.file_format != "csv":
+            return not self.table.folders
+        return self.read().isEmpty()
+
     def read(self) -> DataFrame:
         """Every row."""
         return self._read(self.table.folders)
@@ -75,24 +78,28 @@ class HistoryStore:
         return self._read(sorted(self.table.folders.keys() - self._closed_folders()))
 
     def read_related(self, readings: DataFrame) -> DataFrame:
-        """Every row that may equal one of ``readings``, and the latest row of every stay.
+        """Every row that may equal one of ``readings``, and the latest row of their stays.
 
         Rows may come twice, or with only their reading and experiment flag. No closed part is
         opened unless one of its stays has returned.
         """
-        if not self._closed_folders():
+        if not self.index.segments:
             return self.read()
-        rows = self._read(sorted(self.table.folders.keys() - self._closed_without(readings)))
-        return rows.unionByName(self._summary().drop("write", "part"), allowMissingColumns=True)
+        entries = self.index.entries_of(readings, self._closed_folders())
+        unrelated = self._closed_without(readings, entries)
+        rows = self._read(sorted(self.table.folders.keys() - unrelated))
+        return rows.unionByName(entries.drop("folder"), allowMissingColumns=True)
 
     def read_quarantine(self) -> DataFrame:
         """The rows that writes have set aside for lack of a stay, as first seen."""
         folders = self.table.note.get("quarantine")
         return self._read(folders) if folders else empty_table(self.table.spark, HISTORY)
 
-    def replace(self, rows: DataFrame, quarantine: DataFrame | None = None) -> HistoryChange:
+    def replace(
+        self, rows: DataFrame, quarantine: DataFrame | None = None, progress: Progress | None = None
+    ) -> HistoryChange:
         """Make ``rows`` the whole history."""
-        return self._write({}, rows, rows.limit(0), quarantine)
+        return self._write({}, rows, rows.limit(0), quarantine, progress)
 
     def append(self, added: DataFrame, progress: Progress | None = None) -> HistoryChange:
         """Add rows and leave the others as they are."""
@@ -100,11 +107,19 @@ class HistoryStore:
             return self._write(self.table.folders, self.read().limit(0), added, None, progress)
         return self._write({}, self.read(), added, None, progress)
 
-    def edit(self, wanted: DataFrame, change: Callable[[DataFrame], DataFrame]) -> HistoryChange:
+    def edit(
+        self,
+        wanted: DataFrame,
+        change: Callable[[DataFrame], DataFrame],
+        progress: Progress | None = None,
+    ) -> HistoryChange:
         """Rewrite through ``change`` only the parts that may hold ``wanted`` stays or readings."""
-        kept = self._closed_without(wanted)
+        kept = {}
+        if self.index.segments:
+            entries = self.index.entries_of(wanted, self._closed_folders())
+            kept = self._closed_without(wanted, entries)
         rows = change(self._read(sorted(self.table.folders.keys() - kept)))
-        return self._write(kept, rows, rows.limit(0))
+        return self._write(kept, rows, rows.limit(0), None, progress)
 
     def update_open(
         self,
@@ -146,8 +161,13 @@ class HistoryStore:
         folders = {**kept, **staged}
         change = HistoryChange(counts.get["added"], sum(set_aside.values()), sum(folders.values()))
         note = progress(change) if progress else {}
-        quarantined = [*self.table.note.get("quarantine", []), *set_aside]
-        self.table.publish(folders, marked.drop("_role"), quarantine=quarantined, **note)
+        self.table.publish(
+            folders,
+            marked.drop("_role"),
+            quarantine=[*self.table.note.get("quarantine", []), *set_aside],
+            stay_index=self.index.extended(_closed(kept), _closed(staged)),
+            **note,
+        )
         return change
 
     def _unknown(self, keyless: DataFrame) -> DataFrame:
@@ -166,34 +186,19 @@ class HistoryStore:
             .when(is_closed, _closed_part())
             .otherwise("open")
         )
-        staged = self.table.stage_parts(marked.withColumn(PART, part).drop("_role"))
-        if closed := _closed(staged):
-            (write,) = _writes(closed)
-            rows = self.table.spark.read.schema(HISTORY).parquet(*self.table.paths(closed))
-            summary = (
-                rows.groupBy(*STAY, _closed_part().alias("part"))
-                .agg(F.max(F.struct(*_LATEST)).alias("latest"))
-                .select(*STAY, "latest.*", F.lit(write).alias("write"), "part")
-            )
-            summary.write.parquet(f"{self.table.location}/{write}/summary")
-        return staged
-
-    def _summary(self) -> DataFrame:
-        folders = [f"{write}/summary" for write in _writes(self._closed_folders())]
-        return self.table.spark.read.schema(_SUMMARY).parquet(*self.table.paths(folders))
+        return self.table.stage_parts(marked.withColumn(PART, part).drop("_role"))
 
     def _closed_folders(self) -> dict[str, int]:
         return _closed(self.table.folders)
 
-    def _closed_without(self, wanted: DataFrame) -> dict[str, int]:
-        """The closed folders that cannot hold any of the ``wanted`` stays or readings."""
-        if not (closed := self._closed_folders()):
-            return {}
-        month = [_closed_part().alias("part")] if "vitalTimestamp" in wanted.columns else []
-        keys = wanted.select(*STAY, *month).distinct()
-        found = rows_with_keys(self._summary(), keys, keys.columns)
-        holding = found.select(F.concat("write", F.lit(f"/{PART}="), "part")).distinct().collect()
-        return {name: closed[name] for name in closed.keys() - {row[0] for row in holding}}
+    def _closed_without(self, wanted: DataFrame, entries: DataFrame) -> dict[str, int]:
+        """The closed folders that, by the index ``entries``, hold no ``wanted`` stay or reading."""
+        if "vitalTimestamp" in wanted.columns:
+            months = wanted.select(*STAY, _closed_part().alias("part")).distinct()
+            entries = entries.withColumn("part", F.substring_index("folder", "=", -1))
+            entries = entries.join(months, months.columns, "left_semi")
+        holding = {row.folder for row in entries.select("folder").distinct().collect()}
+        return {name: size for name, size in self._closed_folders().items() if name not in holding}
 
     def _read(self, folders: Collection[str]) -> DataFrame:
         if not self.table.exists():
@@ -210,7 +215,3 @@ def _closed_part() -> Column:
 
 def _closed(folders: Mapping[str, int]) -> dict[str, int]:
     return {name: size for name, size in folders.items() if part_of(name).startswith("closed")}
-
-
-def _writes(folders: Collection[str]) -> list[str]:
-    return sorted({name.partition("/")[0] for name in folders})
