@@ -3,57 +3,46 @@
 from __future__ import annotations
 
 import random
-from contextlib import contextmanager
+from functools import partial
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests import plain, tables
 from tests.comparing import assert_matches_sql, assert_rows, table_rows
+from tests.faults import crashing, rows_scanned
 from tests.odd_tables import write_table
 from tests.rows import at, entry, frame, patient
 from wardflow import HistoryStore, StoredTable
 from wardflow.jobs.exports import rejected_table
 from wardflow.jobs.vitals import refresh_from
 from wardflow.schemas import SNAPSHOT_RUN
+from wardflow.session import materialize
 from wardflow.streaming import current, snapshots
 from wardflow.streaming import streams_sql as sql
 from wardflow.streaming.batches import KeyedTable, stream_table
 from wardflow.streaming.snapshots import SnapshotFeed, live_vitals_stream
 
 
-@contextmanager
-def crashing(at_publish: int, after: bool):
-    """Fail just before or just after some table publishes for the given time."""
-    publish, calls = StoredTable.publish, []
-
-    def unreliable(*args, **note):
-        calls.append(args)
-        if after or len(calls) != at_publish:
-            publish(*args, **note)
-        if len(calls) == at_publish:
-            raise OSError("power cut")
-
-    with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="power cut"):
-        patch.setattr(StoredTable, "publish", unreliable)
-        yield
-
-
 def run_in_pieces(spark, odd_dir, folder, table, keep, crash_at) -> str:
-    """Feed a table in three shuffled files, crashing once after a batch has been published."""
+    """Feed a table in four shuffled files, merging after each, with a restart and a crash."""
     rows = table_rows(odd_dir, table)
     random.Random(3).shuffle(rows)
 
     def run():
         source = stream_table(spark, str(folder / "in"), tables.SCHEMAS[table], files_per_batch=1)
-        keep(source, str(folder / "out")).awaitTermination()
+        with pytest.MonkeyPatch.context() as patch:
+            patch.setattr(current, "KeyedTable", partial(KeyedTable, max_batches=1))
+            keep(source, str(folder / "out")).awaitTermination()
 
-    write_table(folder / "in", table, rows[0::3], "first")
+    write_table(folder / "in", table, rows[0::4], "first")
     run()
-    write_table(folder / "in", table, rows[1::3], "second")
-    write_table(folder / "in", table, rows[2::3], "third")
+    for piece in (1, 2, 3):
+        write_table(folder / "in", table, rows[piece::4], f"piece {piece}")
     with crashing(crash_at, after=True):
         run()
     run()
+    assert len(StoredTable(spark, str(folder / "out")).folders) == 1
     return str(folder / "out")
 
 
@@ -160,6 +149,7 @@ def test_a_late_run_never_undoes_another_jobs_edit(spark, tmp_path, monkeypatch)
     assert list(snapshots.merge_snapshots(feed, store, log)) == [1]
     flags_by_stay = store.read().select("cpmrn", "isChosenForExperiment", "isDischarged")
     assert_rows(flags_by_stay, [("stay 1", False, True), ("stay 2", True, False)])
+    assert_rows(log.read().select("run_id", "total_rows"), [(1, 1), (2, 2)])
 
     monkeypatch.setattr(SnapshotFeed, "applicable", lambda _, unapplied: unapplied.collect())
     assert snapshots.merge_snapshots(feed, store, log) == {}
@@ -172,3 +162,21 @@ def test_a_keyed_table_merges_its_batches(spark, tmp_path):
         table.upsert(rows, batch)
     assert_rows(table.read(), [(0, 0), (None, 1), (2, 2), (3, 3), (4, 3)])
     assert len(table.table.paths()) == 2
+
+
+def test_small_batches_neither_rewrite_nor_read_a_large_keyed_table(spark, tmp_path):
+    def batch_of(numbers, value):
+        key = F.timestamp_seconds(F.nullif("id", F.lit(7))).alias("key")
+        return numbers.select(key, F.lit(value).alias("state_value"))
+
+    table = KeyedTable(spark, str(tmp_path), ["key"], max_batches=2)
+    table.upsert(batch_of(spark.range(500_000).repartition(2), 0), 0)
+    (large,) = table.table.folders
+    for batch in range(1, 5):
+        table.upsert(batch_of(spark.range(batch, 6), batch), batch)
+    assert len(table.table.folders) == 2 and large in table.table.folders
+
+    wanted = batch_of(spark.range(500_000).where("id IN (0, 2, 5, 7, 400000)"), None)
+    found = table.state_of(materialize(wanted)).select(F.unix_seconds("key"), "state_value")
+    assert rows_scanned(found) < 200_000
+    assert_rows(found, [(0, 0), (2, 2), (5, 4), (None, 0), (400_000, 0)])

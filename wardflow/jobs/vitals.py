@@ -4,12 +4,14 @@ from __future__ import annotations
 
 import logging
 from dataclasses import asdict, dataclass
+from datetime import datetime
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardflow.functions.values import hours_between
+from wardflow.jobs import edits
 from wardflow.jobs.exports import quarantine_lines
 from wardflow.operators import history, vitals
 from wardflow.operators.cohorts import enrolled_stays
@@ -188,10 +190,13 @@ def update_history(snapshot: DataFrame, store: HistoryStore) -> HistoryChange:
     """
     with scratch_space(snapshot.sparkSession):
         snapshot = materialize(conform(snapshot))
-        related = conform(store.read_related(snapshot))
-        if snapshot.isEmpty() and related.isEmpty():
+        if not store.is_empty():
+            added = history.new_readings(conform(store.read_related(snapshot)), snapshot)
+        elif snapshot.isEmpty():
             return HistoryChange(0, 0, 0)
-        return apply_snapshot(snapshot, history.run_additions(related, snapshot), store)
+        else:
+            added = with_stay(snapshot)
+        return apply_snapshot(snapshot, added, store)
 
 
 def apply_snapshot(
@@ -278,11 +283,15 @@ def enrol_cohort(spark: SparkSession, data_dir: str) -> DataFrame:
     return store.read()
 
 
-def enrol_listed_beds(patients: DataFrame, cohort: DataFrame, store: HistoryStore) -> HistoryChange:
-    """Choose the stays of the admitted patients in a list's beds for the experiment."""
-    with scratch_space(patients.sparkSession):
-        stays = materialize(enrolled_stays(patients, cohort))
-        return store.edit(stays, lambda rows: history.enrol(complete_columns(rows), stays))
+def enrol_listed_beds(
+    patients: DataFrame, cohort: DataFrame, store: HistoryStore, at: datetime | None = None
+) -> HistoryChange:
+    """Choose the stays of the admitted patients in a list's beds for the experiment.
+
+    The enrolment takes effect ``at`` a time among the runs, or else after all applied so far.
+    """
+    edits.log_edit(store, edits.ENROLMENT, enrolled_stays(patients, cohort), at)
+    return edits.apply_new_edits(store)
 
 
 def import_flag_edits(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -293,19 +302,22 @@ def import_flag_edits(spark: SparkSession, data_dir: str) -> DataFrame:
     return merge_flag_edits(spread(files), store)
 
 
-def merge_flag_edits(files: DataFrame, store: HistoryStore) -> DataFrame:
-    """Bring experiment flags that were edited in CSV copies back into a history.
+def merge_flag_edits(
+    files: DataFrame, store: HistoryStore, at: datetime | None = None
+) -> DataFrame:
+    """:func:`import_flags` from a table of CSV copies of the history."""
+    return import_flags(flag_edits(files), store, at)
 
-    Returns the whole new history, with ``changed`` on the rows whose flag the import turned.
-    """
-    edits = materialize(flag_edits(files))
 
-    def edited(rows: DataFrame) -> DataFrame:
-        return history.apply_flag_edits(complete_columns(rows), edits)
+def import_flags(edited: DataFrame, store: HistoryStore, at: datetime | None = None) -> DataFrame:
+    """Give a history's rows the experiment flags of the ``edited`` readings.
 
-    outcome = edited(store.read())
-    change = store.edit(edits, lambda rows: edited(rows).drop("changed"))
-    logger.info("imported flag edits into %s: %s", store.table.location, change)
+    The import takes effect ``at`` a time among the runs, or else after all applied so far. Returns
+    the whole present history with these flags, and ``changed`` on the rows whose flag they turn.
+    """
+    logged = edits.log_edit(store, edits.FLAG_IMPORT, edited, at)
+    outcome = history.apply_flag_edits(complete_columns(store.read()), logged)
+    edits.apply_new_edits(store)
     return outcome
 
 
@@ -319,8 +331,8 @@ def compact_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def compact_store(store: HistoryStore) -> HistoryChange:
     """Rewrite a history with each reading once, which also merges its many small folders."""
-    stored = complete_columns(store.read())
-    return store.replace(history.compact(stored), quarantine=without_stay(stored))
+    edits.log_edit(store, edits.COMPACTION, store.read().limit(0))
+    return edits.apply_new_edits(store)
 
 
 def backfill_history(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -333,8 +345,9 @@ def backfill_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def backfill_store(patients: DataFrame, store: HistoryStore) -> DataFrame:
     """Add the readings charted between a stay's last run and its end, and return them."""
-    added = materialize(history.missed_readings(conform(store.read()), patients))
-    logger.info("backfilled %s: %s", store.table.location, store.append(added))
+    missed = history.missed_readings(conform(store.read()), patients)
+    added = edits.log_edit(store, edits.BACKFILL, missed)
+    edits.apply_new_edits(store)
     return added
 
 

@@ -185,7 +185,12 @@ def merge_fetch(history: DataFrame, patients: DataFrame) -> DataFrame:
 def missed_readings(history: DataFrame, patients: DataFrame) -> DataFrame:
     """The unstored readings of stays that have ended, as discharged history rows."""
     ended = join_lookup(extract_readings(patients), admitted_stays(patients), STAY, "left_anti")
-    return _additions(with_stay(history), with_stay(ended), discharged=True)
+    return unstored_discharged(history, ended)
+
+
+def unstored_discharged(history: DataFrame, readings: DataFrame) -> DataFrame:
+    """Those of ``readings`` that the history lacks, discharged and with their stay's flag."""
+    return _additions(with_stay(history), with_stay(readings), discharged=True)
 
 
 def compact(history: DataFrame) -> DataFrame:

@@ -15,6 +15,7 @@ import logging
 from collections.abc import Callable, Sequence
 from dataclasses import asdict, dataclass, replace
 from functools import partial
+from itertools import groupby
 from typing import Any
 
 import pyarrow as pa
@@ -25,6 +26,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from wardflow.functions.values import hours_between
+from wardflow.jobs.edits import apply_edit
 from wardflow.jobs.vitals import apply_snapshot
 from wardflow.operators.history import (
     TIME,
@@ -54,6 +56,7 @@ from wardflow.session import materialize, scratch_space, work_folder
 from wardflow.sources.history_store import HistoryChange, HistoryStore
 from wardflow.sources.readers import read_table
 from wardflow.sources.stored import StoredTable
+from wardflow.sources.timeline import Edit, EditLog, Position, latest_step, position_of, rewind
 from wardflow.streaming.batches import start, stream_table
 
 logger = logging.getLogger(__name__)
@@ -62,10 +65,6 @@ _STEPS = record(step=INT, run_id=LONG, run_at=INSTANT, previous_run_at=INSTANT)
 
 _LANDED = StructType([*PATIENT_SNAPSHOT, *record(readings=INT)])
 
-# A run's time in epoch microseconds and its id. Runs are applied in this order, and a job records
-# the position of the last one that it has applied; the empty list comes before all.
-Position = list[int]
-
 _NOTED = ("run_id", "at_micros", "patients_read", "readings", "rows_added", "total_rows")
 
 
@@ -167,27 +166,46 @@ def merge_snapshots(
 ) -> dict[int, HistoryChange]:
     """Merge each new run into the history, storing it after each, and rewrite the run log.
 
+    Runs and logged edits take effect in the order of their times, whatever their order of arrival:
+    for a late one the history is taken back to where it belongs, and the later runs and edits are
+    applied again. Only a write that is in no log, such as a batch refresh, is never undone. A run
+    from before such a write adds its readings to the history as it is, and discharges nobody.
+
     A run's counts are recorded with the version that holds its rows, and the log is derived from
-    them, so a stop between the two loses nothing. A run that finishes late is replayed in its
-    place. Only if that would undo another job's change, such as an enrolment, are its readings
-    added to the history as it is, discharging nobody. Returns what each applied run changed.
+    them, so a stop between the two loses nothing. Returns what each applied run changed.
     """
+    with scratch_space(feed.spark):
+        ledger, edits, changes = feed.ledger(), EditLog(store.table), {}
+        if pending := edits.pending():
+            rewind(store.table, pending[0].position)
+        runs = due_runs(feed, ledger, store.table)
+        steps = sorted([*runs, *edits.pending()], key=lambda step: step.position)
+        for kind, successive in groupby(steps, type):
+            if kind is Edit:
+                for edit in successive:
+                    apply_edit(store, edits, edit)
+            else:
+                changes |= _merge_runs(feed, list(successive), store)
+        log.replace(_run_log(ledger, store))
+    return changes
+
 
+def _merge_runs(
+    feed: SnapshotFeed, runs: Sequence[Run], store: HistoryStore
+) -> dict[int, HistoryChange]:
     def progress(run: Run, change: HistoryChange) -> dict[str, Any]:
         return progress_note(store.table, [run], **asdict(change))
 
-    with scratch_space(feed.spark):
-        ledger, changes = feed.ledger(), {}
-        for run, added in _additions_by_run(feed, due_runs(feed, ledger, store.table), store):
-            if run.position > position_of(store.table):
-                snapshot = feed.readings([run]).drop("run_id")
-                change = apply_snapshot(snapshot, added, store, partial(progress, run))
-            else:
-                present = store.read_open().where(~F.col("isDischarged").eqNullSafe(True))
-                change = store.append(mark_discharged(added, present), partial(progress, run))
-            changes[run.run_id] = change
-            logger.info("run %d added %d rows", run.run_id, change.rows_added)
-        log.replace(_run_log(ledger, store))
+    changes = {}
+    for run, added in _additions_by_run(feed, runs, store):
+        if run.position > position_of(store.table):
+            snapshot = feed.readings([run]).drop("run_id")
+            change = apply_snapshot(snapshot, added, store, partial(progress, run))
+        else:
+            present = store.read_open().where(~F.col("isDischarged").eqNullSafe(True))
+            change = store.append(mark_discharged(added, present), partial(progress, run))
+        changes[run.run_id] = change
+        logger.info("run %d added %d rows", run.run_id, change.rows_added)
     return changes
 
 
@@ -199,11 +217,6 @@ def progress_note(table: StoredTable, runs: Sequence[Run], **counts: int) -> dic
     }
 
 
-def position_of(table: StoredTable) -> Position:
-    """The position of the latest run in a table."""
-    return table.note.get("position", [])
-
-
 def _additions_by_run(
     feed: SnapshotFeed, runs: Sequence[Run], store: HistoryStore
 ) -> list[tuple[Run, DataFrame]]:
@@ -212,8 +225,6 @@ def _additions_by_run(
     A reading is added by the first run that holds it. Added rows inherit their stay's latest
     flag and so leave it as it was, which is why one lookup serves all the runs.
     """
-    if not runs:
-        return []
     readings = feed.readings(runs)
     added = materialize(new_readings(conform(store.read_related(readings)), readings))
     if len(runs) > 1:
@@ -237,32 +248,28 @@ def _steps(feed: SnapshotFeed, runs: Sequence[Run], position: Position) -> DataF
 def due_runs(feed: SnapshotFeed, ledger: DataFrame, table: StoredTable) -> list[Run]:
     """The runs to apply next, in order.
 
-    If a run has finished after later ones were applied, the table is taken back to its last
-    version before that run, and the later ones are due again. It never goes back past a version
-    that another job wrote, so a due run may then still lie before the table's position.
+    If a run has finished after later runs or edits were applied, the table is taken back as far as
+    :func:`rewind` can, and the later ones are due again.
     """
 
     def waiting() -> list[Run]:
         return feed.applicable(ledger.join(applied_runs(table), "run_id", "left_anti"))
 
     due = waiting()
-    if not due or due[0].position > position_of(table):
+    if not due or due[0].position > latest_step(table.version):
         return due
     logger.warning("run %d finished late; replaying %s", due[0].run_id, table.location)
-    while position_of(table) > due[0].position:
-        earlier = table.version_at(table.version.parent)
-        if earlier.note.get("position") == position_of(table):
-            break
-        table.version = earlier
+    rewind(table, due[0].position)
     return waiting()
 
 
 def applied_runs(table: StoredTable) -> DataFrame:
-    """The runs in a table, each with the counts noted when it was last applied."""
+    """The runs in a table, each with the counts and the ``version`` of its last application."""
     fields = ", ".join(f"{name}: long" for name in _NOTED)
     noted = table.notes(f"runs: array<struct<{fields}>>")
     runs = noted.select("number", F.explode("note.runs").alias("run")).groupBy("run.run_id")
-    latest = runs.agg(F.max_by("run", "number").alias("run")).select("run.*")
+    latest = runs.agg(F.max_by("run", "number").alias("run"), F.max("number").alias("version"))
+    latest = latest.select("run.*", "version")
     if not position_of(table):
         return latest.limit(0)
     at_micros, run_id = position_of(table)
@@ -271,18 +278,17 @@ def applied_runs(table: StoredTable) -> DataFrame:
 
 
 def _run_log(ledger: DataFrame, store: HistoryStore) -> DataFrame:
-    """One row per run, carrying the history's total rows over the runs that were skipped."""
+    """One row per run. ``total_rows`` is the rows before the first run plus all added up to it."""
     runs = ledger.groupBy("run_id").agg(
         F.max("run_at").alias("run_at"), F.max("finished").alias("finished")
     )
     applied = applied_runs(store.table).withColumn("applied", F.lit(True))
     is_applied = F.col("applied")
     status = F.when(is_applied, "applied").when(F.col("finished"), "empty").otherwise("unfinished")
-    latest = F.last("total_rows", ignorenulls=True).over(Window.orderBy("run_at", "run_id"))
+    added = F.sum("rows_added").over(Window.orderBy("run_at", "run_id"))
     if position_of(store.table):
         rows_before = F.col("total_rows") - F.col("rows_added")
-        turn = F.when(is_applied, F.struct("run_at", "run_id"))
-        at_start = F.min_by(rows_before, turn).over(Window.partitionBy())
+        at_start = F.min_by(rows_before, "version").over(Window.partitionBy())
     else:
         at_start = F.lit(usable(store.read()).count())
     counts = ("patients_read", "readings", "rows_added")
@@ -291,7 +297,7 @@ def _run_log(ledger: DataFrame, store: HistoryStore) -> DataFrame:
         "run_at",
         status.alias("status"),
         *(F.coalesce(name, F.lit(0)).alias(name) for name in counts),
-        F.coalesce(latest, at_start).alias("total_rows"),
+        (at_start + F.coalesce(added, F.lit(0))).alias("total_rows"),
     )
 
 
