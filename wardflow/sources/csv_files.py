@@ -23,22 +23,27 @@ COHORT_EXTRAS = ("study_arm", "enrolled_on", "name", "remarks")
 
 LARGE_FILE_BYTES = 4 * 2**20
 
+_EDITED = (*READING, "isChosenForExperiment")
+
 _QUOTED_TEXT = r'(?:[^"]++|"")*+'
 _CELL = rf'(?:"{_QUOTED_TEXT}"?)?+(?:[^,\r\n]++|\r(?!\n))*+'
 
 # A record with the byte-order mark and the empty lines that may precede it.
 _RECORD = rf"\G(?:\A\uFEFF)?+(?:\r?\n)*+(?!\z)({_CELL}(?:,{_CELL})*+)"
 
+# Whole cells, and then a quoted one that is not closed. A quote counts only at a cell's start.
+_LEFT_OPEN = rf'(?:(?:"{_QUOTED_TEXT}"|(?!"))[^,]*+,)*+"{_QUOTED_TEXT}'
+
 
 def read_csv_collection(spark: SparkSession, location: str) -> DataFrame:
-    """Every ``*.csv`` file under a folder, one row each. For large uniform CSV use ``reader``."""
+    """Every ``*.csv`` file under a folder, one row each. For large files use ``read_csv``."""
     files = spark.read.text(
         location, wholetext=True, recursiveFileLookup=True, pathGlobFilter="*.csv"
     )
     return files.select("_metadata.file_path", F.col("value").alias("csv_text"))
 
 
-def _cells(record: Column) -> Column:
+def cells_of(record: Column) -> Column:
     """The cells of a record, unquoted and untrimmed."""
 
     def unquoted(cell: Column) -> Column:
@@ -51,29 +56,70 @@ def _cells(record: Column) -> Column:
     return F.when(record.contains('"'), quote_aware).otherwise(F.split(record, ","))
 
 
-def records_by_header(files: DataFrame, names: Sequence[str]) -> DataFrame:
+def quoted(cell: Column) -> Column:
+    """A text as a CSV cell, in quotes where it needs them. Null is an empty cell."""
+    doubled = F.concat(F.lit('"'), F.replace(cell, F.lit('"'), F.lit('""')), F.lit('"'))
+    return F.when(cell.rlike(r'[",\r\n]'), doubled).otherwise(F.coalesce(cell, F.lit("")))
+
+
+def ends_inside_quotes(line: Column) -> Column:
+    """Whether a line that begins a record ends within a quoted cell."""
+    return matches(line, _LEFT_OPEN)
+
+
+def column_names(header: Column) -> Column:
+    """A header's cells, a repeated name with the first free suffix of ``.1``, ``.2`` and so on."""
+
+    def add(names: Column, name: Column) -> Column:
+        numbers = F.sequence(F.lit(1), F.size(names))
+        choices = F.transform(numbers, lambda number: F.concat_ws(".", name, number))
+        is_taken = (name != "") & F.array_contains(names, name)
+        free = F.when(is_taken, F.get(F.array_except(choices, names), 0)).otherwise(name)
+        return F.concat(names, F.array(free))
+
+    return F.aggregate(header, F.array().cast("array<string>"), add)
+
+
+def header_names() -> Column:
+    """The :func:`column_names` of a collection's ``csv_text``."""
+    return column_names(_header())
+
+
+def _header() -> Column:
+    return let(F.regexp_extract("csv_text", _RECORD, 1), cells_of)
+
+
+def places_of(header: Column, names: Sequence[str]) -> Column:
+    """Where each of ``names`` first stands in a header, from 0; -1 if it does not."""
+    wanted = F.lit(list(names)).cast("array<string>")
+    return let(
+        header,
+        lambda own: F.transform(wanted, lambda name: F.array_position(own, name).cast("int") - 1),
+    )
+
+
+def named_cells(names: Sequence[str]) -> list[Column]:
+    """A record's ``cells`` at its file's ``places``, under ``names``. An empty cell is null."""
+    cells = (F.get("cells", F.col("places")[index]) for index in range(len(names)))
+    return [F.nullif(cell, F.lit("")).alias(name) for cell, name in zip(cells, names)]
+
+
+def records_by_header(files: DataFrame, names: Sequence[str], whole: bool = False) -> DataFrame:
     """One row per data record, numbered from 1 per file, with the named cells as text.
 
     Cells bind by exact header name. Empty cells, cells missing from a short record and absent
-    columns are null; other columns are ignored. One task must find a file's record borders, but
-    the records of a large file are then shared out for the costlier work on their cells.
+    columns are null. Other columns are ignored, unless the ``whole`` list of ``cells`` is asked
+    for. One task must find a file's record borders, but the records of a large file are then shared
+    out for the costlier work on their cells.
     """
-    places = let(
-        _cells(F.regexp_extract("csv_text", _RECORD, 1)),
-        lambda header: F.array(*(F.array_position(header, name).cast("int") - 1 for name in names)),
-    )
-    located = files.select("file_path", "csv_text", places.alias("places"))
+    located = files.select("file_path", "csv_text", places_of(_header(), names).alias("places"))
     every_record = F.regexp_extract_all("csv_text", F.lit(_RECORD), 1)
     numbered = ("file_path", "places", F.posexplode(every_record).alias("record_no", "record"))
     is_large = F.octet_length("csv_text") > LARGE_FILE_BYTES
     of_large_files = located.where(is_large).select(*numbered).hint("rebalance")
     records = located.where(~is_large).select(*numbered).union(of_large_files)
-    split = records.where(F.col("record_no") > 0).withColumn("cells", _cells(F.col("record")))
-    cells = (
-        F.nullif(F.get("cells", F.col("places")[index]), F.lit("")).alias(name)
-        for index, name in enumerate(names)
-    )
-    return split.select("file_path", "record_no", *cells)
+    split = records.where(F.col("record_no") > 0).withColumn("cells", cells_of(F.col("record")))
+    return split.select("file_path", "record_no", *named_cells(names), *["cells"] * whole)
 
 
 def history_records(files: DataFrame, extras: Sequence[str] = HISTORY_EXTRAS) -> DataFrame:
@@ -82,15 +128,21 @@ def history_records(files: DataFrame, extras: Sequence[str] = HISTORY_EXTRAS) ->
 
 
 def flag_edits(files: DataFrame) -> DataFrame:
-    """The readings in history files that name a stay and say true or false for the experiment."""
-    cells = records_by_header(files, [*READING, "isChosenForExperiment"]).dropna(subset=list(STAY))
+    """The :func:`decided_flags` in a collection of history files."""
+    return decided_flags(records_by_header(files, _EDITED))
+
+
+def decided_flags(records: DataFrame) -> DataFrame:
+    """The readings among text records that name a stay and say true or false for the experiment."""
+    given = (F.col(name) if name in records.columns else F.lit(None) for name in _EDITED)
+    cells = records.select([cell.cast("string").alias(name) for cell, name in zip(given, _EDITED)])
     is_decided = matches(F.col("isChosenForExperiment"), "(?i)true|false")
-    return typed_cells(cells.where(is_decided), HISTORY)
+    return typed_cells(cells.dropna(subset=list(STAY)).where(is_decided), HISTORY)
 
 
 def check_cohort_files(files: DataFrame) -> DataFrame:
     """Add ``missing_columns``: the bed columns that a file's header lacks."""
-    header = _cells(F.regexp_extract("csv_text", _RECORD, 1))
+    header = _header()
     return files.withColumn("missing_columns", F.array_except(F.lit(list(LISTED_BED)), header))
 
 
@@ -100,7 +152,16 @@ def refused_cohort_files(files: DataFrame) -> DataFrame:
     return refused.select("file_path", "missing_columns")
 
 
+def accepted_cohort_files(files: DataFrame) -> DataFrame:
+    """The bed lists that have all three bed columns."""
+    return check_cohort_files(files).where(F.size("missing_columns") == 0).drop("missing_columns")
+
+
 def cohort_records(files: DataFrame, extras: Sequence[str] = COHORT_EXTRAS) -> DataFrame:
-    """The records of the bed lists that have all three bed columns, as untrimmed text."""
-    accepted = check_cohort_files(files).where(F.size("missing_columns") == 0)
-    return records_by_header(accepted, [*LISTED_BED, *extras])
+    """The records of the accepted bed lists, as untrimmed text."""
+    return records_by_header(accepted_cohort_files(files), [*LISTED_BED, *extras])
+
+
+def whole_cohort_records(files: DataFrame) -> DataFrame:
+    """The records of the accepted bed lists: their bed, and all their ``cells`` in header order."""
+    return records_by_header(accepted_cohort_files(files), LISTED_BED, whole=True)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, MapType, StructType, VariantType
 
@@ -65,12 +65,21 @@ def write_table(
 
 def csv_ready(frame: DataFrame) -> DataFrame:
     """Flatten records into dotted columns and turn lists and maps into JSON text."""
+    return frame.select(_csv_cells(frame.schema))
+
+
+def csv_line(frame: DataFrame) -> Column:
+    """A row as the record that :func:`write_table` would write for it, without a line end."""
+    return F.to_csv(F.struct(_csv_cells(frame.schema)), _CSV)
+
+
+def _csv_cells(schema: StructType) -> list[Column]:
     cells = {}
-    for path, data_type in leaves(frame.schema):
+    for path, data_type in leaves(schema):
         value = F.col(identifier(*path))
         is_nested = isinstance(data_type, (ArrayType, MapType, VariantType))
         cells[".".join(path)] = F.to_json(value, _JSON_CELL) if is_nested else value
-    return frame.select([cell.alias(name) for name, cell in cells.items()])
+    return [cell.alias(name) for name, cell in cells.items()]
 
 
 def typed_cells(cells: DataFrame, schema: StructType) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, MapType, StructType
 
@@ -19,7 +19,9 @@ from wardflow.schemas import (
     WHOLE_DOCUMENT,
     record,
 )
+from wardflow.sources.csv_scan import read_csv
 from wardflow.sources.formats import reader, typed_cells
+from wardflow.sources.lines import numbered_lines
 from wardflow.sources.stored import StoredTable
 
 JSON_LINES = "jsonl"
@@ -100,9 +102,16 @@ def _widened(declared: DataType, found: DataType | None) -> DataType:
 def read_history(spark: SparkSession, location: str, file_format: str = "parquet") -> DataFrame:
     """A plain table of readings. History columns get their declared types; extra ones are kept.
 
-    Every error is raised, since a history mistaken for empty would be replaced by the next run.
+    A CSV file is shared among many tasks however large it is, unless it lies in a partitioned
+    folder. Every error is raised, since a history mistaken for empty would be replaced by the next
+    run.
     """
-    found = reader(spark, file_format).load(location)
+    if file_format == "csv" and spark.read.text(location).columns == ["value"]:
+        found = read_csv(spark, location)
+    else:
+        found = reader(spark, file_format).load(location)
+    if not found.columns:
+        raise ValueError(f"{location} holds no table")
     if file_format == "csv":
         return typed_cells(found, HISTORY)
     extras = [field for field in found.schema if field.name not in HISTORY.names]
@@ -127,22 +136,9 @@ def require_bed_columns(cohort: DataFrame) -> DataFrame:
 def read_export(spark: SparkSession, location: str, file_format: str = JSON_LINES) -> DataFrame:
     """Export lines (``line_id``, ``body``), from JSON-lines files or from a table of lines.
 
-    Lines of files are numbered from 1, by file name and then by position. Each split numbers its
-    own lines, and only one count per split is put in order.
+    Lines of files are numbered from 1, by file name and then by position, and stay where they are
+    read.
     """
     if file_format != JSON_LINES:
         return spread(read_table(spark, location, EXPORT_LINE, file_format))
-    lines = spark.read.text(location, lineSep="\n").select(
-        F.col("_metadata.file_path").alias("file"),
-        F.col("_metadata.file_block_start").alias("block"),
-        F.monotonically_increasing_id().alias("serial"),
-        F.col("value").alias("body"),
-    )
-    before = F.sum("count").over(Window.orderBy("file", "block")) - F.col("count")
-    starts = lines.groupBy("file", "block").count().select("file", "block", before.alias("before"))
-    place = F.row_number().over(Window.partitionBy("file", "block").orderBy("serial"))
-    return (
-        lines.select("file", "block", place.alias("place"), "body")
-        .join(starts, ["file", "block"])
-        .select((F.col("before") + F.col("place")).alias("line_id"), "body")
-    )
+    return numbered_lines(spark, location).select("line_id", "body")
