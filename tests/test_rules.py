@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import random
+
 import pytest
 
 from tests import tables
 from tests.comparing import assert_rows
-from tests.rows import lines_of, patient, patients_of
+from tests.rows import frame, lines_of, patient, patients_of
 from wardflow import (
     KeywordRule,
     LabRule,
@@ -19,6 +21,8 @@ from wardflow import (
 from wardflow.jobs.exports import line_flags
 from wardflow.operators.distress import FEATURE_COLUMNS, FLAGS
 from wardflow.operators.rules import apply_keyword_rules, apply_lab_rules
+from wardflow.schemas import KEYWORD_RULE
+from wardflow.session import materialize
 
 
 def report(label, time=None, **values):
@@ -147,3 +151,31 @@ def test_the_flattened_base_table_gives_the_same_features(spark, odd_dir):
 def test_rules_beyond_one_scan_are_all_applied(spark, odd_dir, apply, table):
     patients, rules = tables.patients(spark, odd_dir), tables.read(spark, odd_dir, table)
     assert_rows(apply(patients, rules, rules_per_scan=3), apply(patients, rules))
+
+
+def test_a_thousand_rules_take_one_scan_and_match_as_plain_substrings(spark):
+    rng = random.Random(0)
+
+    def text(longest):
+        return "".join(rng.choices("abAB .*(\\|É😀\n\x01", k=rng.randint(0, longest)))
+
+    targets = ["chiefComplaint", "diagnoses", "chronic", "absent", None]
+    rules = [(f"r{n}", [text(5), text(4), None], rng.sample(targets, 2)) for n in range(1000)]
+    rules += [("z" * n, ["z" * n], targets) for n in range(1, 60)]
+    ward = [
+        patient(str(n), chiefComplaint=text(60) + "z" * n, diagnoses=[text(9), None, text(9)])
+        for n in range(50)
+    ]
+    stored = materialize(patients_of(spark, *ward))
+    table = frame(spark, KEYWORD_RULE, [dict(zip(KEYWORD_RULE.names, rule)) for rule in rules])
+    found = apply_keyword_rules(stored, table)
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("FileScan") == 1 and sorted(found.inputFiles()) == sorted(stored.inputFiles())
+
+    def matched(row, keywords, named):
+        fields = {"chiefComplaint": [row["chiefComplaint"]], "diagnoses": row["diagnoses"]}
+        texts = [text.lower() for target in named for text in fields.get(target, []) if text]
+        return any(word.lower() in text for text in texts for word in keywords if word)
+
+    expected = [(row["_id"], name, matched(row, *rule)) for row in ward for name, *rule in rules]
+    assert sorted(found.collect()) == sorted(expected)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Sequence
 from dataclasses import dataclass
 from itertools import count
@@ -11,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, MapType, StructType, VariantType
 
 from wardflow.functions import variants
+from wardflow.functions.matcher import labels_found
 from wardflow.functions.values import any_of, identifier, let
 from wardflow.functions.variants import value_at
 from wardflow.schemas import (
@@ -77,6 +79,28 @@ class KeywordRule:
         return let(self.search_text(schema), self.found_in)
 
 
+def matching_rules(rules: Sequence[KeywordRule], schema: StructType) -> Column:
+    """The distinct places, from 0, of the ``rules`` that hold for a row.
+
+    Each target is read, lower-cased and searched once, for the keywords of all rules that name it.
+    Targets that the same rules name are searched as one text.
+    """
+    rules_of, targets_of = defaultdict(list), defaultdict(list)
+    for number, rule in enumerate(rules):
+        for target in dict.fromkeys(rule.targets) if rule.terms else ():
+            rules_of[target].append(number)
+    for target, numbers in rules_of.items():
+        targets_of[tuple(numbers)].append(target)
+    found = [F.array().cast("array<int>")]
+    for numbers, targets in targets_of.items():
+        labels = defaultdict(list)
+        for number in numbers:
+            for term in rules[number].terms:
+                labels[term].append(number)
+        found.append(labels_found(KeywordRule(list(labels), targets).search_text(schema), labels))
+    return F.array_distinct(F.concat(*found))
+
+
 def target_texts(schema: StructType, target: str) -> Column | None:
     """The ``array<string>`` that a target stands for, or None if the schema lacks it."""
     if target == "*":

@@ -5,6 +5,7 @@ Nothing here raises on bad input or depends on the session's time zone.
 
 from __future__ import annotations
 
+import json
 import math
 from collections.abc import Callable, Iterable
 from datetime import timedelta
@@ -44,6 +45,11 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.aggregate(F.array(), value, lambda held, _: held, body)
 
 
+def constant(value: object, data_type: str) -> Column:
+    """A large list or mapping as one literal, without a call to the JVM for each of its items."""
+    return F.from_json(F.lit(json.dumps(value)), data_type)
+
+
 def matches(text: Column, pattern: str) -> Column:
     """Whether the whole text matches a Java regular expression."""
     return text.rlike(rf"^(?:{pattern})\z")

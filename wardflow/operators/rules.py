@@ -9,17 +9,20 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator, Mapping
 from functools import reduce
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from wardflow.functions.keywords import NOTE_HEADINGS, ORDER_TEXTS, KeywordRule
-from wardflow.functions.labs import LabRule, Limit, ReportRule
+from wardflow.functions.keywords import NOTE_HEADINGS, ORDER_TEXTS, KeywordRule, matching_rules
+from wardflow.functions.labs import LabRule, Limit
+from wardflow.functions.values import constant, let
 from wardflow.functions.variants import whole_or_typed
 from wardflow.schemas import TEXT, TEXTS, WHOLE_DOCUMENT
 from wardflow.session import materialize
 
-RULES_PER_SCAN = 200
+# Keyword rules share one matcher for each target, while every lab rule is an expression of its own.
+KEYWORD_RULES_PER_SCAN = 10_000
+LAB_RULES_PER_SCAN = 200
 
 
 def rule_targets(schema: StructType) -> set[str]:
@@ -29,7 +32,7 @@ def rule_targets(schema: StructType) -> set[str]:
 
 
 def apply_keyword_rules(
-    patients: DataFrame, rules: DataFrame, rules_per_scan: int = RULES_PER_SCAN
+    patients: DataFrame, rules: DataFrame, rules_per_scan: int = KEYWORD_RULES_PER_SCAN
 ) -> DataFrame:
     """``matched`` for each patient and rule (``rule_name``, ``keywords``, ``targets``)."""
     allowed = rule_targets(patients.schema)
@@ -38,7 +41,7 @@ def apply_keyword_rules(
         targets = [target for target in row.targets or () if target in allowed]
         return KeywordRule(row.keywords or (), targets)
 
-    return _apply(patients, rules, to_rule, "matched", rules_per_scan)
+    return _apply_keywords(patients, rules, to_rule, rules_per_scan)
 
 
 def apply_rules_to_any_field(
@@ -62,11 +65,11 @@ def apply_rules_to_any_field(
 
     whole = whole_or_typed(ingested.schema).alias(WHOLE_DOCUMENT)
     documents = ingested.select("_id", "notes", whole)
-    return _apply(documents, rules, to_rule, "matched", RULES_PER_SCAN)
+    return _apply_keywords(documents, rules, to_rule, KEYWORD_RULES_PER_SCAN)
 
 
 def apply_lab_rules(
-    patients: DataFrame, rules: DataFrame, rules_per_scan: int = RULES_PER_SCAN
+    patients: DataFrame, rules: DataFrame, rules_per_scan: int = LAB_RULES_PER_SCAN
 ) -> DataFrame:
     """``abnormal`` for each patient and rule (``rule_name``, ``label``, ``thresholds``)."""
 
@@ -74,24 +77,41 @@ def apply_lab_rules(
         limits = [Limit(item.analyte, item.low, item.high) for item in row.thresholds or () if item]
         return LabRule(row.label, limits)
 
-    return _apply(patients, rules, to_rule, "abnormal", rules_per_scan)
+    def scan(page: list[Row]) -> DataFrame:
+        outcomes = F.array(*(to_rule(row).column(patients.schema) for row in page))
+        by_rule = F.map_from_arrays(_names(page), outcomes.cast("array<boolean>"))
+        return patients.select("_id", F.explode(by_rule).alias("rule_name", "abnormal"))
+
+    return _by_page(rules, rules_per_scan, scan)
 
 
-def _apply(
-    patients: DataFrame,
-    rules: DataFrame,
-    to_rule: Callable[[Row], KeywordRule | ReportRule],
-    outcome: str,
-    page_size: int,
+def _apply_keywords(
+    patients: DataFrame, rules: DataFrame, to_rule: Callable[[Row], KeywordRule], page_size: int
 ) -> DataFrame:
+    def scan(page: list[Row]) -> DataFrame:
+        every = constant(list(range(len(page))), "array<int>")
+        by_outcome = let(
+            matching_rules([to_rule(row) for row in page], patients.schema),
+            lambda met: F.create_map(F.lit(True), met, F.lit(False), F.array_except(every, met)),
+        )
+        return (
+            patients.select("_id", F.explode(by_outcome).alias("matched", "numbers"))
+            .select("_id", F.explode("numbers").alias("number"), "matched")
+            .select("_id", _names(page)[F.col("number")].alias("rule_name"), "matched")
+        )
+
+    return _by_page(rules, page_size, scan)
+
+
+def _names(page: list[Row]) -> Column:
+    return constant([row.rule_name for row in page], "array<string>")
+
+
+def _by_page(rules: DataFrame, size: int, scan: Callable[[list[Row]], DataFrame]) -> DataFrame:
     """One scan per page of rules. A full page is written out, so that no plan outgrows a page."""
-    results = []
-    for page in _pages(rules, page_size):
-        names = F.lit([row.rule_name for row in page]).cast("array<string>")
-        outcomes = F.array(*(to_rule(row).column(patients.schema) for row in page))
-        by_rule = F.map_from_arrays(names, outcomes.cast("array<boolean>"))
-        result = patients.select("_id", F.explode(by_rule).alias("rule_name", outcome))
-        results.append(materialize(result) if len(page) == page_size else result)
+    results = (
+        materialize(scan(page)) if len(page) == size else scan(page) for page in _pages(rules, size)
+    )
     return reduce(DataFrame.unionByName, results)
 
 
