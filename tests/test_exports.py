@@ -27,7 +27,12 @@ from wardflow import (
 )
 from wardflow.jobs import exports
 from wardflow.jobs.exports import IngestReport, rejected_table, upsert_export, wide_base_table
-from wardflow.operators.documents import accepted_documents, portable_documents, rejected_lines
+from wardflow.operators.documents import (
+    accepted_documents,
+    current_documents,
+    portable_documents,
+    rejected_lines,
+)
 from wardflow.operators.patients import as_written
 from wardflow.schemas import HISTORY, KEPT_FIELDS, PATIENT
 from wardflow.session import REPEATED_KEYS_SETTING
@@ -67,7 +72,12 @@ def test_json_lines_are_numbered_across_files_and_splits(spark, tmp_path):
     (tmp_path / "b.jsonl").write_text("\n".join(bodies[40:250]))
     (tmp_path / "c.jsonl.gz").write_bytes(gzip.compress("\n".join(bodies[250:]).encode()))
     with settings(spark, {"spark.sql.files.maxPartitionBytes": "500"}):
-        assert_rows(read_export(spark, str(tmp_path)), enumerate(bodies, 1))
+        lines = read_export(spark, str(tmp_path))
+    # The setting has changed back, as the splits would if executors came or went.
+    assert lines.rdd.getNumPartitions() > 5
+    assert_rows(lines.union(lines), [*enumerate(bodies, 1)] * 2)
+    plan = accepted_documents(lines)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == plan.count("BroadcastExchange") == 1 and "Sort" not in plan
 
 
 def test_ingest_stores_whole_typed_documents_and_sets_bad_lines_aside(spark, tmp_path):
@@ -135,8 +145,9 @@ def test_every_field_reaches_the_rules_and_the_written_tables(spark, tmp_path):
     upsert_export(lines_of(spark, DOCUMENT), StoredTable(spark, str(tmp_path)), typed)
     stored = read_patients(spark, str(tmp_path))
     assert_rows(base_table(stored).select("_id", "`address.town`"), [("a1", "Ys"), ("b", None)])
-    for table in (as_written(stored), distress_features(stored)):
-        cells = table.sort("_id").select("`orders.active.medications`").collect()
+    shown = {as_written: "", distress_features: "", base_table: ".whole"}
+    for table, suffix in shown.items():
+        cells = table(stored).sort("_id").select(f"`orders.active.medications{suffix}`").collect()
         assert [json.loads(cell) for (cell,) in cells] == [MEDICATIONS, [{"name": "e"}]]
     rules = {
         "free": KeywordRule(["inj"], ["orders.active.medications[freeText]"]),
@@ -194,6 +205,22 @@ def test_inner_wrappers_are_replaced_and_huge_numbers_stay_numbers(spark):
     ]
 
 
+def test_an_ingested_huge_number_stays_a_number(spark):
+    lines = lines_of(spark, '{"_id": "h", "weightKg": 1e400, "name": "Infinity", "billing": 1}')
+    whole = current_documents(lines).first().wholeDocument.toPython()
+    assert whole == {"_id": "h", "weightKg": float("inf"), "name": "Infinity"}
+
+
+def test_paths_of_any_spelling_are_placed_without_searching_the_row(spark):
+    keys = ["a", "A", "", 'q"}', "back\\slash", "{", "é\n😀", "`", "x.y"]
+    address = {key: f"under {key}" for key in keys} | {"x": {"y": "second"}}
+    lines = lines_of(spark, {"_id": "a", "address": address}, {"_id": "b"})
+    wide = wide_base_table(accepted_documents(lines))
+    assert "array_position" not in wide._jdf.queryExecution().optimizedPlan().toString()
+    full, bare = (row[2:-2] for row in wide.sort("line_id").collect())
+    assert full == tuple(f"under {key}" for key in sorted(keys)) and set(bare) == {None}
+
+
 def test_numbers_in_notes_and_orders_lose_their_trailing_zeros(spark, tmp_path):
     note = {"content": {"components": {"displayName": "Summary", "value": 37.0}}}
     orders = {"active": {"diets": [{"name": {"litres": 2.0}}]}}

@@ -95,11 +95,13 @@ def latest_versions(versions: DataFrame) -> DataFrame:
 
 def portable_documents(documents: DataFrame) -> DataFrame:
     """Each document as JSON text without id and date wrappers, and how many were replaced."""
-    compact = variants.compact_json(as_text(*DOCUMENT), F.col("body"))
-    portable = F.inline(F.array(variants.portable_json(compact)))
-    return documents.select(
-        "line_id", "_id", portable.alias("document", "ids_converted", "dates_converted")
-    )
+    portable = F.inline(F.array(_portable())).alias("document", "ids_converted", "dates_converted")
+    return documents.select("line_id", "_id", portable)
+
+
+@cache
+def _portable() -> Column:
+    return variants.portable_json(variants.compact_json(as_text(*DOCUMENT), F.col("body")))
 
 
 @cache
@@ -124,9 +126,13 @@ def typed_patients(documents: DataFrame, schema: StructType = PATIENT) -> DataFr
 def whole_patients(documents: DataFrame, schema: StructType = PATIENT) -> DataFrame:
     """The typed columns, all kept fields as one unwrapped value, and ``line_id``."""
     typed = [_typed_field(field.name, field.dataType) for field in schema]
-    kept = F.map_filter(variants.as_object(*DOCUMENT), lambda key, _: key.isin(*KEPT_FIELDS))
-    whole = F.parse_json(variants.portable_json(F.to_json(kept))["text"])
-    return documents.select(*typed, whole.alias(WHOLE_DOCUMENT), "line_id")
+    return documents.select(*typed, _whole_document().alias(WHOLE_DOCUMENT), "line_id")
+
+
+@cache
+def _whole_document() -> Column:
+    fields = variants.as_object(F.parse_json(_portable()["text"]))
+    return F.to_variant_object(F.map_filter(fields, lambda key, _: key.isin(*KEPT_FIELDS)))
 
 
 def current_documents(lines: DataFrame) -> DataFrame:

@@ -7,12 +7,13 @@ from itertools import count
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from wardflow.functions.keywords import NOTE_HEADINGS, heading_values
 from wardflow.functions.values import identifier, let
 from wardflow.functions.variants import as_object, as_text, leaf_nodes, whole_or_typed
 from wardflow.operators.joins import narrow_to, untouched_by
-from wardflow.schemas import BED, KEPT_FIELDS, WHOLE_DOCUMENT, leaves
+from wardflow.schemas import BED, INT, KEPT_FIELDS, TEXTS, WHOLE_DOCUMENT, leaves, record
 from wardflow.session import materialize
 
 
@@ -37,7 +38,9 @@ def with_note_values(patients: DataFrame, headings: Mapping[str, str] = NOTE_HEA
 def base_table(patients: DataFrame) -> DataFrame:
     """The flattened documents with their diagnosis and summary notes: the input of features.
 
-    Ingested documents also get a text column for each kept field beyond the typed ones.
+    Ingested documents also get a text column for each kept field beyond the typed ones. Their typed
+    lists of records, which the rules read, have only the declared fields; each is followed further
+    on by its whole items as JSON text, as ``vitals`` is by ``vitals.whole``.
     """
     flat = flatten(with_note_values(patients))
     return with_untyped_fields(flat) if WHOLE_DOCUMENT in flat.columns else flat
@@ -116,17 +119,20 @@ def wide_table(patients: DataFrame) -> DataFrame:
     Lists are whole, as JSON text. ``line_id`` stays in front and any other column comes last.
     """
     others = [name for name in patients.columns if name not in (*KEPT_FIELDS, WHOLE_DOCUMENT)]
-    rows, paths = _with_cells(patients, others)
+    rows, cells = _with_cells(patients, others)
     first = [name for name in others if name == "line_id"]
     last = [identifier(name) for name in others if name != "line_id"]
-    return rows.select(*first, *_cell_columns(paths, others), *last)
+    return rows.select(*first, *_named(cells, others), *last)
 
 
 def with_untyped_fields(flat: DataFrame) -> DataFrame:
-    """A flattened table with a further text column for each path that it has no column for."""
-    rows, paths = _with_cells(flat, flat.columns)
-    paths = sorted(set(paths) - set(flat.columns))
-    return rows.select(*map(identifier, flat.columns), *_cell_columns(paths, flat.columns))
+    """A flattened table with a text column for each path that it does not have in full."""
+    rows, cells = _with_cells(flat, flat.columns)
+    further = {path: cell for path, cell in cells.items() if path not in flat.columns}
+    for (name,), data_type in leaves(flat.schema):
+        if name in cells and isinstance(data_type, ArrayType) and data_type != TEXTS:
+            further.setdefault(f"{name}.whole", cells[name])
+    return rows.select(*map(identifier, flat.columns), *_named(further, flat.columns))
 
 
 def distinct_names(names: Iterable[str], taken: Iterable[str] = ()) -> list[str]:
@@ -139,8 +145,8 @@ def distinct_names(names: Iterable[str], taken: Iterable[str] = ()) -> list[str]
     return distinct
 
 
-def _with_cells(patients: DataFrame, kept: Sequence[str]) -> tuple[DataFrame, list[str]]:
-    """The ``kept`` columns beside each document's paths and texts, and all the paths there are."""
+def _with_cells(patients: DataFrame, kept: Sequence[str]) -> tuple[DataFrame, dict[str, Column]]:
+    """A table with the ``kept`` columns, and for every path in any document its text there."""
     cells = let(
         whole_or_typed(patients.schema),
         lambda whole: F.transform(
@@ -151,13 +157,24 @@ def _with_cells(patients: DataFrame, kept: Sequence[str]) -> tuple[DataFrame, li
     rows = materialize(patients.select(*map(identifier, kept), cells.alias("_cells")))
     found = rows.select(F.explode("_cells.path").alias("path")).distinct().collect()
     paths = ["_id", *sorted(row.path for row in found if row.path != "_id")]
-    return rows.withColumns({"_paths": F.col("_cells.path"), "_texts": F.col("_cells.text")}), paths
+    places = [f"_place_{number}" for number in range(len(paths))]
+    placed = rows.select("*", F.inline(F.array(_places(paths))).alias(*places))
+    return placed, {path: F.get("_cells", place)["text"] for path, place in zip(paths, places)}
 
 
-def _cell_columns(paths: Sequence[str], taken: Sequence[str]) -> list[Column]:
-    """Each path's text, under a name that is not ``taken``."""
-    own_paths, texts = F.col("_paths"), F.col("_texts")
-    return [
-        F.get(texts, F.array_position(own_paths, path).cast("int") - 1).alias(name)
-        for path, name in zip(paths, distinct_names(paths, taken))
-    ]
+def _places(paths: Sequence[str]) -> Column:
+    """A record that says for each of the table's ``paths`` which of the row's cells has it.
+
+    Spark searches lists and maps from their start, which would cost columns times cells. Its JSON
+    reader, however, finds a field by hash, so reading ``{path: place}`` places each cell once. Of
+    cells with the same path the first counts.
+    """
+    members = F.transform(
+        "_cells", lambda cell, at: F.btrim(F.to_json(F.create_map(cell["path"], at)), F.lit("{}"))
+    )
+    text = F.concat(F.lit("{"), F.array_join(F.reverse(members), ","), F.lit("}"))
+    return F.from_json(text, record(**dict.fromkeys(paths, INT)), {"mode": "FAILFAST"})
+
+
+def _named(cells: Mapping[str, Column], taken: Sequence[str]) -> list[Column]:
+    return [cell.alias(name) for cell, name in zip(cells.values(), distinct_names(cells, taken))]
