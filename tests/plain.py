@@ -16,7 +16,7 @@ from itertools import groupby
 from statistics import fmean, pstdev
 
 from tests.comparing import comparable, table_rows
-from wardflow.operators.distress import KEYWORD_RULES, SEARCHED_ORDERS
+from wardflow.operators.distress import FEATURE_COLUMNS, KEYWORD_RULES, SEARCHED_ORDERS
 from wardflow.schemas import HISTORY, KEPT_FIELDS, LISTED_BED, ORDER_STATUSES
 
 PLACE = ("CPMRN", "encounters", "hospitalName", "unitName", "bedNo")
@@ -415,7 +415,7 @@ def read_history_files(data_dir: str):
             yield (file["file_path"], number, *cells, record.get("reviewNote"))
 
 
-def import_flag_edits(data_dir: str):
+def edited_flags(data_dir: str) -> dict[tuple, bool]:
     edits = defaultdict(bool)
     for file in table_rows(data_dir, "history_files"):
         for record in csv_records(file["csv_text"])[1]:
@@ -424,11 +424,86 @@ def import_flag_edits(data_dir: str):
             if None not in stay and flag in ("true", "false"):
                 rates = to_number(record.get("HR")), to_number(record.get("RR"))
                 edits[*stay, *rates, to_time(record.get("vitalTimestamp"))] |= flag == "true"
+    return dict(edits)
+
+
+def import_flag_edits(data_dir: str):
+    edits = edited_flags(data_dir)
     for row in map(comparable, table_rows(data_dir, "vitals_history")):
         flag = edits.get(row[:2] + row[5:8], row[9])
         yield (*row[:9], flag, row[10], bool(flag) != bool(row[9]))
 
 
+def readings_of(documents: list[dict]) -> list[tuple]:
+    """The history rows, without their flags, of the admitted patients who have a stay."""
+    measured = ("daysHR", "daysRR", "timestamp")
+    return [
+        comparable((*map(row.get, PLACE), *map(entry.get, measured), row["ICUAdmitDate"]))
+        for row in documents
+        if row["isCurrentlyAdmitted"] and None not in (row["CPMRN"], row["encounters"])
+        for entry in objects(row["vitals"])
+        if entry["isVerified"] and (entry["daysHR"], entry["daysRR"]) != (None, None)
+    ]
+
+
+def study_history(data_dir: str, enrol_at: datetime, import_at: datetime) -> list[tuple]:
+    """The history after the finished runs, an enrolment and a flag import, one by one in time."""
+    snapshots, edits = table_rows(data_dir, "patient_snapshots"), edited_flags(data_dir)
+    beds = {tuple(map(row.get, LISTED_BED)) for row in table_rows(data_dir, "cohort_list")}
+    enrolled = {
+        place[:2]
+        for row in table_rows(data_dir, "patients")
+        if row["isCurrentlyAdmitted"]
+        and None not in (place := tuple(map(row.get, PLACE)))
+        and place[2:] in beds
+    }
+
+    def enrol(rows, _):
+        return [(*row[:9], row[9] or row[:2] in enrolled, row[10]) for row in rows]
+
+    def import_flags(rows, _):
+        return [(*row[:9], edits.get(row[:2] + row[5:8], row[9]), row[10]) for row in rows]
+
+    def merge(rows, run_id):
+        fetched = [row for row in snapshots if row["run_id"] == run_id]
+        if not any(row["isCurrentlyAdmitted"] for row in fetched):
+            return rows
+        snapshot, known = readings_of(fetched), {row[:2] + row[5:8] for row in rows}
+        by_time = sorted(rows, key=lambda row: (row[7] or datetime.min, row[9]))
+        chosen, present = {row[:2]: row[9] for row in by_time}, {row[:2] for row in snapshot}
+        new = (row for row in snapshot if row[:2] + row[5:8] not in known)
+        marked = [(*row[:10], row[10] or row[:2] not in present) for row in rows]
+        return marked + [(*row, chosen.get(row[:2], False), False) for row in new]
+
+    runs = [run for run in table_rows(data_dir, "snapshot_runs") if run["finished"]]
+    steps = [(run["run_at"], 0, run["run_id"], merge) for run in runs]
+    steps += [(enrol_at, 1, 0, enrol), (import_at, 1, 1, import_flags)]
+    stored = map(comparable, table_rows(data_dir, "vitals_history"))
+    rows = [(*row[:9], bool(row[9]), bool(row[10])) for row in stored if None not in row[:2]]
+    for _, _, number, step in sorted(steps):
+        rows = step(rows, number)
+    return rows
+
+
+def study_tables_job(data_dir: str):
+    def preference(row):
+        since = row["ICUAdmitDate"]
+        return not row["isCurrentlyAdmitted"], -since.timestamp() if since else math.inf, row["_id"]
+
+    worst_first = sorted(table_rows(data_dir, "patients"), key=preference, reverse=True)
+    occupants = {tuple(map(row.get, PLACE[2:])): row for row in worst_first}
+    for file in table_rows(data_dir, "cohort_files"):
+        header, records = csv_records(file["csv_text"])
+        for number, record in enumerate(records, 1):
+            bed = tuple(map(record.get, LISTED_BED))
+            for position, name in enumerate(header, 1) if all(bed) and bed in occupants else ():
+                patient, cell = occupants[bed], record.get(name)
+                in_base = None if name in LISTED_BED else name + "_csv" * (name in patient)
+                shown = patient[name] or None if name in FEATURE_COLUMNS else cell
+                place = file["file_path"], number, position
+                yield (*place, patient["_id"], name, in_base, cell, shown)
+
+
 def read_cohort_files(data_dir: str):
     names = (*LISTED_BED, "study_arm", "enrolled_on", "name", "remarks")
     for file in table_rows(data_dir, "cohort_files"):
@@ -440,14 +515,7 @@ def read_cohort_files(data_dir: str):
 
 def history_files_update(data_dir: str):
     stored = [row[2:] for row in read_history_files(data_dir) if None not in row[2:4]]
-    measured = ("daysHR", "daysRR", "timestamp")
-    snapshot = [
-        comparable((*map(row.get, PLACE), *map(entry.get, measured), row["ICUAdmitDate"]))
-        for row in table_rows(data_dir, "patients")
-        if row["isCurrentlyAdmitted"] and None not in (row["CPMRN"], row["encounters"])
-        for entry in objects(row["vitals"])
-        if entry["isVerified"] and (entry["daysHR"], entry["daysRR"]) != (None, None)
-    ]
+    snapshot = readings_of(table_rows(data_dir, "patients"))
     present = {row[:2] for row in snapshot}
     known = {row[:2] + row[5:8] for row in stored}
     by_time = sorted(stored, key=lambda row: (row[7] or datetime.min, row[9]))

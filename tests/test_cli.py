@@ -42,6 +42,7 @@ def test_from_an_export_to_features(run):
         "cohort-features --list @lists/beds.csv --output @study",
         "cohort-base --list @lists/beds.csv --output @base --beds-only",
         "all-cohort-features --lists @lists --output @studies",
+        "study-tables --lists @lists --output @own",
     ):
         assert run(f"{line} --patients @patients")["rows_matched"] == 1
 
@@ -54,7 +55,9 @@ def test_keeping_a_history(run, tmp_path):
     both = "--patients @patients.parquet --history @history"
     first = run(f"refresh-vitals {both} --initial @desks --initial-format mixed-csv")
     assert first == {"patients_read": 1, "rows_added": 0, "rows_quarantined": 0, "total_rows": 3}
-    assert run(f"enrol-cohort {both} --list @lists/beds.csv")["total_rows"] == 3
+    assert run(f"enrol-cohort {both} --list @lists/beds.csv --at 2024-01-01")["total_rows"] == 3
+    (tmp_path / "arms.csv").write_text("hospital_name,unit_name,bed_no,study_arm,enrolled_on\n")
+    assert run(f"study-outcomes {both} --list @arms.csv") == {"arms": []}
     assert run(f"experiment-extract {both} --output @extract")["folders"]
     assert run("import-flag-edits --edits @desks --history @history") == {"rows_changed": 0}
     assert run(f"backfill-history {both}") == {"rows_added": 0}

@@ -119,6 +119,9 @@ def test_each_uploaded_list_is_reported_and_written_on_its_own(spark, tmp_path):
     features = StoredTable(spark, f"{tmp_path}/features")
     alone = read_list_features(spark, str(tmp_path), two)
     assert_rows(alone.select("_id", "record_no"), [("other", 1)])
+    own = read_list_features(spark, str(tmp_path), "one")
+    assert own.columns == [*FEATURE_COLUMNS, "record_no", *LISTED_BED, "dose.mg", "SEX"]
+    assert_rows(own.select("`dose.mg`", "SEX"), [(' 1, "or"\n2', "x"), (None, None)])
     assert_rows(features.read().groupBy("file_path").count(), [("one", 2), (two, 1)])
 
     assert accept_bed_lists(files, f"{tmp_path}/refused").count() == 4

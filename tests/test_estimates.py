@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tests import tables
 from tests.comparing import assert_rows, table_rows
 from tests.rows import frame, history_of, patient, patients_of, reading
-from wardflow.jobs import models, patients, trends
+from wardflow.jobs import models, patients, proposals, trends
 from wardflow.jobs.patients import stratified_sample
 from wardflow.schemas import CASE_REVIEW
 
@@ -169,7 +169,8 @@ def test_suggested_phrases_hold_up_on_held_out_cases(spark, test_data):
     "query",
     [
         models.distress_risk_model,
-        models.keyword_suggestions,
+        models.chart_keyword_suggestions,
+        proposals.keyword_suggestions,
         models.next_rr_forecast,
         models.vitals_phenotypes,
     ],

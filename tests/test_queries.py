@@ -14,7 +14,7 @@ from wardflow.catalog import named_queries
 from wardflow.jobs import cohorts, exports, flags, patients
 
 QUERIES = named_queries()
-AREAS = ("patients", "flags", "labs", "cohorts", "vitals", "trends")
+AREAS = ("patients", "flags", "labs", "cohorts", "studies", "vitals", "trends")
 SQL_MODULES = [*(f"wardflow.jobs.{area}_sql" for area in AREAS), "wardflow.streaming.streams_sql"]
 STATEMENTS = {
     name.lower(): statement

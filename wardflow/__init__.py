@@ -12,7 +12,14 @@ from wardflow.functions.labs import LabRule, Limit, PresenceRule
 from wardflow.jobs.cohorts import run_cohort_features, run_cohort_from_export
 from wardflow.jobs.exports import ingest_export
 from wardflow.jobs.patients import append_bed_patient
-from wardflow.jobs.vitals import load_vitals_from_export, refresh_vitals, update_history
+from wardflow.jobs.studies import read_study_table, write_study_tables
+from wardflow.jobs.vitals import (
+    enrol_listed_beds,
+    import_flags,
+    load_vitals_from_export,
+    refresh_vitals,
+    update_history,
+)
 from wardflow.operators.cohorts import cohort_base_table
 from wardflow.operators.distress import distress_features, with_distress_flags, with_rules
 from wardflow.operators.history import merge_vitals
@@ -25,6 +32,7 @@ from wardflow.operators.patients import (
 )
 from wardflow.operators.vitals import vitals_snapshot
 from wardflow.session import build_session
+from wardflow.sources.csv_scan import read_csv
 from wardflow.sources.history_store import HistoryStore
 from wardflow.sources.readers import read_cohort, read_export, read_history, read_patients
 from wardflow.sources.stored import StoredTable, export_csv
@@ -43,15 +51,19 @@ __all__ = [
     "build_session",
     "cohort_base_table",
     "distress_features",
+    "enrol_listed_beds",
     "export_csv",
+    "import_flags",
     "ingest_export",
     "load_vitals_from_export",
     "merge_vitals",
     "patient_in_bed",
     "read_cohort",
+    "read_csv",
     "read_export",
     "read_history",
     "read_patients",
+    "read_study_table",
     "refresh_vitals",
     "run_cohort_features",
     "run_cohort_from_export",
@@ -60,4 +72,5 @@ __all__ = [
     "with_distress_flags",
     "with_note_values",
     "with_rules",
+    "write_study_tables",
 ]

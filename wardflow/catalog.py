@@ -7,12 +7,24 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wardflow.jobs import cohorts, exports, flags, labs, models, patients, trends, vitals
+from wardflow.jobs import (
+    cohorts,
+    exports,
+    flags,
+    labs,
+    models,
+    patients,
+    proposals,
+    studies,
+    trends,
+    vitals,
+)
 from wardflow.streaming import current, snapshots
 
 Query = Callable[[SparkSession, str], DataFrame]
 
-_MODULES = (patients, flags, labs, cohorts, exports, vitals, trends, models, snapshots, current)
+_BATCH = (patients, flags, labs, cohorts, studies, exports, vitals, trends, models, proposals)
+_MODULES = (*_BATCH, snapshots, current)
 
 
 def named_queries() -> dict[str, Query]:

@@ -7,20 +7,22 @@ import logging
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 from dataclasses import asdict
+from datetime import datetime
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardflow.catalog import named_queries
-from wardflow.jobs import cohorts, exports, vitals
+from wardflow.jobs import cohorts, exports, studies, vitals
 from wardflow.jobs.flags import write_feature_table
 from wardflow.jobs.patients import look_up_bed
 from wardflow.schemas import EXPORT_LINE, HISTORY
 from wardflow.session import build_session
 from wardflow.sources import readers
-from wardflow.sources.csv_files import history_records, read_csv_collection
-from wardflow.sources.formats import write_table
+from wardflow.sources.csv_files import decided_flags, read_csv_collection
+from wardflow.sources.csv_scan import read_csv_folder
+from wardflow.sources.formats import typed_cells, write_table
 from wardflow.sources.history_store import HistoryStore
 from wardflow.sources.stored import StoredTable
 from wardflow.streaming import current, snapshots
@@ -67,6 +69,12 @@ _OPTIONS: dict[str, dict[str, dict[str, Any]]] = {
     },
     "lists": {"--lists": {"required": True, "help": "a folder of bed lists as CSV files"}},
     "edits": {"--edits": {"required": True, "help": "a folder of edited histories as CSV files"}},
+    "at": {
+        "--at": {
+            "type": datetime.fromisoformat,
+            "help": "when the edit takes effect among the streamed runs; by default after them all",
+        }
+    },
     "beds-only": {"--beds-only": {"action": "store_true", "help": "leave out the list's columns"}},
     "bed": {name: {"required": True} for name in ("--hospital", "--unit", "--bed")},
     "output": {"--output": {"required": True, "help": "where to store the result"}},
@@ -91,8 +99,7 @@ def _initial(spark: SparkSession, args: Namespace) -> DataFrame | None:
     if not args.initial:
         return None
     if args.initial_format == MIXED_CSV:
-        records = history_records(read_csv_collection(spark, args.initial))
-        return records.drop("file_path", "record_no")
+        return typed_cells(read_csv_folder(spark, args.initial), HISTORY)
     return readers.read_history(spark, args.initial, args.initial_format)
 
 
@@ -155,12 +162,13 @@ def enrol_cohort(spark: SparkSession, args: Namespace) -> Report:
     """Choose the present occupants of a list's beds for the experiment."""
     patients = readers.read_patients(spark, args.patients, args.patients_format)
     cohort = readers.read_cohort(spark, args.list, args.list_format)
-    return asdict(vitals.enrol_listed_beds(patients, cohort, _store(spark, args)))
+    return asdict(vitals.enrol_listed_beds(patients, cohort, _store(spark, args), args.at))
 
 
 def import_flag_edits(spark: SparkSession, args: Namespace) -> Report:
     """Bring experiment flags edited in CSV copies back into the history."""
-    edited = vitals.merge_flag_edits(read_csv_collection(spark, args.edits), _store(spark, args))
+    flags = decided_flags(read_csv_folder(spark, args.edits))
+    edited = vitals.import_flags(flags, _store(spark, args), args.at)
     return {"rows_changed": edited.where(F.col("changed")).count()}
 
 
@@ -213,6 +221,29 @@ def all_cohort_features(spark: SparkSession, args: Namespace) -> Report:
     return {"rows_matched": written.count()}
 
 
+def study_tables(spark: SparkSession, args: Namespace) -> Report:
+    """Write a base table and a feature table for every bed list in a folder, with its columns."""
+    patients = readers.read_patients(spark, args.patients, args.patients_format)
+    studies.write_study_tables(patients, read_csv_collection(spark, args.lists), args.output)
+    report = StoredTable(spark, f"{args.output}/report").read()
+    totals = report.agg(
+        F.count("*").alias("lists_read"),
+        F.count_if(F.col("missing_columns") != "[]").alias("lists_refused"),
+        F.sum("records_read").alias("rows_read"),
+        F.sum("records_matched").alias("rows_matched"),
+    )
+    return totals.fillna(0).first().asDict()
+
+
+def study_outcomes(spark: SparkSession, args: Namespace) -> Report:
+    """Compare each study arm's rates before and after enrolment."""
+    patients = readers.read_patients(spark, args.patients, args.patients_format)
+    cohort = readers.read_cohort(spark, args.list, args.list_format)
+    enrolled = studies.participants(patients, cohort)
+    outcomes = studies.arm_outcomes(studies.participant_means(enrolled, _store(spark, args).read()))
+    return {"arms": [row.asDict() for row in outcomes.orderBy("study_arm", "measure").collect()]}
+
+
 def feature_table(spark: SparkSession, args: Namespace) -> Report:
     """Write the feature table of the whole collection."""
     patients = readers.read_patients(spark, args.patients, args.patients_format)
@@ -260,8 +291,8 @@ _COMMANDS: dict[Command, Sequence[str]] = {
     update_history: ("snapshot", "history", "initial"),
     stream_vitals: ("feed", "history", "initial", "output", "every"),
     stream: ("stream", "output", "every"),
-    enrol_cohort: ("patients", "list", "history", "initial"),
-    import_flag_edits: ("edits", "history", "initial"),
+    enrol_cohort: ("patients", "list", "history", "initial", "at"),
+    import_flag_edits: ("edits", "history", "initial", "at"),
     compact_history: ("history", "initial"),
     backfill_history: ("patients", "history", "initial"),
     experiment_extract: ("patients", "history", "initial", "output"),
@@ -269,6 +300,8 @@ _COMMANDS: dict[Command, Sequence[str]] = {
     export_cohort: ("list", "export", "output"),
     cohort_base: ("list", "patients", "output", "beds-only"),
     all_cohort_features: ("lists", "patients", "output"),
+    study_tables: ("lists", "patients", "output"),
+    study_outcomes: ("list", "patients", "history", "initial"),
     feature_table: ("patients", "output"),
     bed_features: ("patients", "bed"),
     ingest_export: ("export", "output"),

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import logging
 from dataclasses import dataclass, field
 
@@ -18,13 +19,20 @@ from wardflow.operators.cohorts import (
     cohort_patients,
     with_list_columns,
 )
-from wardflow.operators.distress import FLAG_COLUMNS, FLAGS, with_distress_flags
+from wardflow.operators.distress import FEATURE_COLUMNS, FLAG_COLUMNS, FLAGS, with_distress_flags
 from wardflow.operators.joins import join_lookup
-from wardflow.operators.patients import as_written, with_note_values
+from wardflow.operators.patients import as_written, distinct_names, with_note_values
 from wardflow.schemas import BED, CSV_FILE, LISTED_BED, PATIENT
 from wardflow.session import REPEATED_KEYS_SETTING, materialize, work_folder
 from wardflow.sources import readers
-from wardflow.sources.csv_files import check_cohort_files, cohort_records, refused_cohort_files
+from wardflow.sources.csv_files import (
+    accepted_cohort_files,
+    check_cohort_files,
+    cohort_records,
+    header_names,
+    refused_cohort_files,
+    whole_cohort_records,
+)
 from wardflow.sources.readers import JSON_LINES, read_export, read_patients, require_bed_columns
 from wardflow.sources.stored import StoredTable, export_csv
 
@@ -200,18 +208,20 @@ def multi_cohort_features(spark: SparkSession, data_dir: str) -> DataFrame:
     patients = spark.read.schema(PATIENT).parquet(f"{data_dir}/patients.parquet")
     files = spark.read.schema(CSV_FILE).parquet(f"{data_dir}/cohort_files.parquet")
     features = write_features_per_list(patients, files, work_folder(spark, "cohorts"))
-    return features.select("file_path", "record_no", "_id", "study_arm", *FLAG_COLUMNS)
+    study_arm = F.col("own_cells")["study_arm"].alias("study_arm")
+    return features.select("file_path", "record_no", "_id", study_arm, *FLAG_COLUMNS)
 
 
 def write_features_per_list(patients: DataFrame, files: DataFrame, location: str) -> DataFrame:
     """Build the feature tables of many uploaded bed lists together, and return them as one.
 
-    One file's rows in ``features`` are read by :func:`read_list_features`. ``report`` gets a row
-    per file: the records read and matched, and the bed columns that it lacks, in which case it is
+    Whatever columns a list has are kept by name in ``own_cells``, and become columns again when
+    :func:`read_list_features` reads that file's rows from ``features``. ``report`` gets a row per
+    file: the records read and matched, and the bed columns that it lacks, in which case it is
     skipped.
     """
     spark = files.sparkSession
-    records = materialize(cohort_records(files))
+    records = materialize(_with_own_cells(files))
     occupants = materialize(with_distress_flags(cohort_patients(patients, records)))
     features = cohort_feature_table(occupants, records)
     if not occupants.isEmpty():
@@ -219,15 +229,26 @@ def write_features_per_list(patients: DataFrame, files: DataFrame, location: str
         by_file = bucketed.hint("rebalance", "bucket")
         by_file = by_file.sortWithinPartitions("bucket", "file_path", "record_no")
         StoredTable(spark, f"{location}/features", "csv").replace(by_file, ["bucket"])
-    StoredTable(spark, f"{location}/report", "csv").replace(_report(files, records, occupants))
+    StoredTable(spark, f"{location}/report", "csv").replace(list_report(files, records, occupants))
     return features
 
 
+def _with_own_cells(files: DataFrame) -> DataFrame:
+    headers = accepted_cohort_files(files).select("file_path", header_names().alias("names"))
+    records = join_lookup(whole_cohort_records(files), headers, ["file_path"], "inner")
+    pairs = F.zip_with(
+        "names", "cells", lambda name, cell: F.struct(name.alias("name"), F.when(cell != "", cell))
+    )
+    named = F.filter(pairs, lambda pair: pair["name"] != "")
+    return records.withColumn("own_cells", F.map_from_entries(named)).drop("names", "cells")
+
+
 def _bucket(file_path: Column) -> Column:
     return F.pmod(F.xxhash64(file_path), F.lit(LIST_BUCKETS))
 
 
-def _report(files: DataFrame, records: DataFrame, occupants: DataFrame) -> DataFrame:
+def list_report(files: DataFrame, records: DataFrame, occupants: DataFrame) -> DataFrame:
+    """Per uploaded list, the bed columns that it lacks and its records read and matched."""
     found = occupants.select(*BED, "_id").toDF(*LISTED_BED, "_id")
     counts = (
         join_lookup(records, found, LISTED_BED)
@@ -334,7 +355,12 @@ def arm_balance(patients: DataFrame, cohort: DataFrame) -> DataFrame:
 
 
 def read_list_features(spark: SparkSession, location: str, file_path: str) -> DataFrame:
-    """One uploaded list's feature table. Only the folder that holds it is read."""
+    """One uploaded list's feature table, with its own columns. Only its folder is read."""
     features = StoredTable(spark, f"{location}/features").read()
     in_bucket = features.where(F.col("bucket") == _bucket(F.lit(file_path)))
-    return in_bucket.where(F.col("file_path") == file_path).drop("bucket")
+    rows = in_bucket.where(F.col("file_path") == file_path)
+    header = [name for row in rows.select("own_cells").take(1) for name in json.loads(row[0])]
+    own = [name for name in header if name not in FEATURE_COLUMNS]
+    fixed, cells = [*FEATURE_COLUMNS, "record_no"], F.from_json("own_cells", "map<string, string>")
+    named = (cells[name].alias(alias) for name, alias in zip(own, distinct_names(own, fixed)))
+    return rows.select(*map(identifier, fixed), *named)

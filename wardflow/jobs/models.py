@@ -44,7 +44,7 @@ _DENIED = f"(?<!{_LETTER})(?:{'|'.join(NEGATIONS)}) {_CLAUSE}"
 
 # Words that cannot begin or end a phrase.
 _FILLERS = "a|an|and|at|by|for|in|of|on|or|since|the|to|with|x"
-_HAS_LOOSE_END = f"^(?:{_FILLERS})(?: |$)| (?:{_FILLERS})$"
+HAS_LOOSE_END = f"^(?:{_FILLERS})(?: |$)| (?:{_FILLERS})$"
 
 _TRAITS = ("median_hr", "median_rr", "fast_share")
 _STAYS_PER_TASK = 50_000
@@ -159,10 +159,10 @@ def with_risk(inputs: DataFrame, model: LinearModel) -> DataFrame:
     return inputs.withColumn("risk", 1 / (1 + F.exp(-model.score())))
 
 
-def keyword_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Phrases to propose for the keyword lists, with their held-out record."""
+def chart_keyword_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per flag, the phrases that mark distress among the patients whom no text flag catches."""
     patients = spark.read.schema(PATIENT).parquet(f"{data_dir}/patients.parquet")
-    reviews = spark.read.schema(CASE_REVIEW).parquet(f"{data_dir}/case_reviews.parquet")
+    reviews = spark.read.schema(CASE_REVIEW).parquet(f"{data_dir}/chart_reviews.parquet")
     return suggest_keywords(patients, reviews)
 
 
@@ -204,7 +204,7 @@ def suggest_keywords(
         )
 
     turn = F.struct(-score, -F.length("phrase"), "flag", "phrase")
-    candidates = convincing(uses.where(~F.col("phrase").rlike(_HAS_LOOSE_END)))
+    candidates = convincing(uses.where(~F.col("phrase").rlike(HAS_LOOSE_END)))
     candidates = candidates.select("flag", "phrase", turn.alias("turn"))
     claims = join_lookup(uses, candidates, ["flag", "phrase"], "inner")
     claimed = claims.groupBy("_id", "holdout", "distress").agg(F.min("turn").alias("turn"))
@@ -267,13 +267,6 @@ def _z_score(all_cases: int, all_distress_cases: int) -> Column:
     return F.ln(both * neither / (phrase_only * distress_only)) / error
 
 
-def chart_keyword_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The same proposals, learned from the panel that read the charts' wording."""
-    patients = spark.read.schema(PATIENT).parquet(f"{data_dir}/patients.parquet")
-    reviews = spark.read.schema(CASE_REVIEW).parquet(f"{data_dir}/chart_reviews.parquet")
-    return suggest_keywords(patients, reviews)
-
-
 def vitals_phenotypes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stays grouped into four types by their typical vitals."""
     history = spark.read.schema(HISTORY).parquet(f"{data_dir}/vitals_history.parquet")
