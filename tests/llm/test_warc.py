@@ -8,6 +8,7 @@ import struct
 import pytest
 import zstandard
 
+from tests.comparing import settings
 from tests.llm.corpus import ODD_TEXTS, prose, with_clashes
 from wardflow.llm.warc import archive_records, read_archives, write_archives
 
@@ -101,3 +102,21 @@ def test_reading_resumes_after_broken_frames():
     assert ["error" in record for record in found] == [True, False, True, False, True]
     assert "dictionary" in records_in(skippable(0x184D2A5D, GOOD)[:20])[0]["error"]
     assert records_in(b"") == []
+
+
+@pytest.mark.parametrize("excess", [40, 10**6])
+def test_a_wrong_length_of_a_skippable_frame_costs_no_record(excess):
+    frame = zstandard.compress(GOOD)
+    found = records_in(frame + struct.pack("<II", 0x184D2A50, excess) + frame + frame)
+    assert [record.get("payload") for record in found] == [b"hello", None, b"hello", b"hello"]
+    assert "skippable" in found[1]["error"] and found[1]["offset"] == len(frame)
+
+
+def test_a_large_archive_with_a_large_dictionary_is_read_where_only_spark_can(spark, tmp_path):
+    dictionary = bytes(17 << 20) + GOOD
+    compressor = zstandard.ZstdCompressor(dict_data=zstandard.ZstdCompressionDict(dictionary))
+    parts = [skippable(0x184D2A5D, dictionary), skippable(0x184D2A50, bytes(50 << 20)), b""]
+    (tmp_path / "large.warc.zst").write_bytes(compressor.compress(GOOD).join(parts))
+    with settings(spark, {"fs.viewfs.mounttable.crawl.link./archives": tmp_path.as_uri()}):
+        found = read_archives(spark, "viewfs://crawl/archives/large.warc.zst").collect()
+    assert [record.payload for record in found] == [b"hello"] * 2

@@ -50,9 +50,12 @@ RECORD = """path string, offset long, record_type string, record_id string, targ
 
 _READ_BYTES = 1 << 14
 _BATCH_BYTES = 4 << 20
-_MAX_DICTIONARY_BYTES = 1 << 24
 _BLANK_LINE = b"\r\n\r\n"
 
+# The largest file that Spark's reader can return, and Hadoop's further names for Arrow's ``s3:``.
+_SPARK_FILE_BYTES = 2**31 - 2**16
+_S3_ALIASES = re.compile(r"^s3[an]:")
+
 # The profile that ISO 28500 names for a revisit whose payload equals an earlier record's.
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 PAGE_ID_HEADER = "WARC-Page-ID"
@@ -110,8 +113,10 @@ def read_archives(
     only ``path``, ``offset`` and ``error``, and reading goes on at the next frame. Empty files and
     folders give no rows.
 
-    A file of up to ``whole_file_bytes`` comes through Spark's reader. A larger one is streamed by
-    its task through Arrow's file systems, so that memory does not depend on an archive's size.
+    Files come whole through Spark's reader, with its stores and credentials, and a task needs about
+    four times its file in memory. A file on a mounted disk is streamed by its task instead if it
+    exceeds ``whole_file_bytes``. So is any file beyond the 2 GB that Spark can return, which must
+    lie in a store that Arrow can open. The rows are the same either way.
     """
     schema = to_arrow_schema(StructType.fromDDL(RECORD))
 
@@ -119,7 +124,7 @@ def read_archives(
         rows, size = [], 0
         for batch in batches:
             for path, content in zip(batch["path"].to_pylist(), batch["content"]):
-                with _open(path, content.as_py()) as stream:
+                with _open(path, content) as stream:
                     for row in archive_records(stream):
                         rows.append({"path": path, **row})
                         size += 1024 + len(row.get("payload", b""))
@@ -131,32 +136,37 @@ def read_archives(
     files = spark.read.load(
         location, "binaryFile", pathGlobFilter=f"*{SUFFIX}", recursiveFileLookup=True
     )
-    small = files.where(F.col("length") <= whole_file_bytes).select("path", "content")
-    large = files.where(F.col("length") > whole_file_bytes).select("path")
-    return small.unionByName(large, allowMissingColumns=True).mapInArrow(decode, RECORD)
-
-
-def _open(path: str, content: bytes | None) -> BinaryIO:
-    if content is not None:
-        return io.BytesIO(content)
-    file_system, name = pyarrow.fs.FileSystem.from_uri(path.removeprefix("file:"))
+    is_mounted = all(path.startswith("file:") for path in files.inputFiles()[:1])
+    limit = min(whole_file_bytes, _SPARK_FILE_BYTES) if is_mounted else _SPARK_FILE_BYTES
+    whole = files.where(F.col("length") <= limit).select("path", "content")
+    streamed = files.where(F.col("length") > limit).select("path")
+    return whole.unionByName(streamed, allowMissingColumns=True).mapInArrow(decode, RECORD)
+
+
+def _open(path: str, content: pa.BinaryScalar) -> BinaryIO:
+    if content.is_valid:
+        return pa.BufferReader(content.as_buffer())
+    uri = _S3_ALIASES.sub("s3:", path.removeprefix("file:"))
+    file_system, name = pyarrow.fs.FileSystem.from_uri(uri)
     return io.BufferedReader(file_system.open_input_file(name), _BATCH_BYTES)
 
 
 def archive_records(stream: BinaryIO) -> Iterator[dict]:
     """The rows of one archive."""
+    size = stream.seek(0, io.SEEK_END)
+    stream.seek(0)
     try:
-        decompressor = zstandard.ZstdDecompressor(dict_data=_leading_dictionary(stream))
+        decompressor = zstandard.ZstdDecompressor(dict_data=_leading_dictionary(stream, size))
     except (DamagedRecord, zstandard.ZstdError) as damage:
         yield {"offset": 0, "error": f"unreadable dictionary: {damage}"}
         return
     while head := stream.read(8):
         offset = stream.tell() - len(head)
-        if head[:4] in SKIPPABLE_MAGICS and len(head) == 8:
-            stream.seek(int.from_bytes(head[4:], "little"), io.SEEK_CUR)
-            continue
         stream.seek(offset)
         try:
+            if head[:4] in SKIPPABLE_MAGICS:
+                _skip_to(stream, offset + 8 + int.from_bytes(head[4:], "little"), size)
+                continue
             record = _next_frame(stream, decompressor)
         except (DamagedRecord, zstandard.ZstdError) as damage:
             yield {"offset": offset, "error": f"unreadable frame: {damage}"}
@@ -168,15 +178,23 @@ def archive_records(stream: BinaryIO) -> Iterator[dict]:
             yield {"offset": offset, "error": str(damage)}
 
 
-def _leading_dictionary(stream: BinaryIO) -> zstandard.ZstdCompressionDict | None:
+def _skip_to(stream: BinaryIO, end: int, file_size: int) -> None:
+    """Pass over a skippable frame, which must end where the file does or another frame begins."""
+    stream.seek(min(end, file_size))
+    if end > file_size or stream.read(4) not in (b"", RECORD_MAGIC, *SKIPPABLE_MAGICS):
+        raise DamagedRecord("a skippable frame has a wrong length")
+    stream.seek(end)
+
+
+def _leading_dictionary(stream: BinaryIO, file_size: int) -> zstandard.ZstdCompressionDict | None:
     head = stream.read(8)
     if head[:4] != DICTIONARY_MAGIC:
         stream.seek(0)
         return None
     size = int.from_bytes(head[4:], "little")
-    content = stream.read(min(size, _MAX_DICTIONARY_BYTES))
-    if len(head) + len(content) != 8 + size:
-        raise DamagedRecord("its frame has a wrong length")
+    if 8 + size > file_size:
+        raise DamagedRecord("its frame is longer than the file")
+    content = stream.read(size)
     if content.startswith(RECORD_MAGIC):
         content = _next_frame(io.BytesIO(content), zstandard.ZstdDecompressor())
     return zstandard.ZstdCompressionDict(content)
