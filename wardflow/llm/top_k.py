@@ -5,20 +5,24 @@ largest difference between two such rows is a lower bound on the distance betwee
 and so gives an upper bound on their inner product. Each query evaluates its candidates in the
 order of these bounds and stops when no other could reach, or tie with, its k-th best score.
 
-Queries and candidates are dealt into blocks of bounded size. Each pair of blocks is one unit of
-work and yields at most k rows for each query.
+The same bound holds for a whole region of candidates, from its least and greatest distance to each
+pivot. Regions are cut along the nearest pivot and the norm. A query first searches the region that
+is most like it, and takes the k-th score found there only to the regions that could still reach it.
+A unit of work is a tile of a bounded block of a region and a bounded block of its visitors.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from wardflow.functions.values import constant
 from wardflow.llm import arrays
 from wardflow.llm.frames import (
     ARROW_BATCH_SETTING,
@@ -28,12 +32,14 @@ from wardflow.llm.frames import (
     stored,
 )
 
-# Vectors with a larger squared length could have products that do not fit 64 bits.
-MAX_SQUARED_NORM = 2.0**62
+# The outlines of the regions reach every task, so a very large table has several blocks in each.
+MAX_REGIONS = 4096
 
 # Bounds are loosened by this share, so that floating-point error never eliminates a winner.
 _ROUNDING = 1e-9
 
+_LONG = np.iinfo(np.int64)
+
 
 def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every embedding whose id is divisible by 50, the five with the highest inner product."""
@@ -56,64 +62,158 @@ def top_inner_products(
     Both tables have ``vec_id`` and ``embedding``. A component ``x`` counts as the integer
     ``floor(scale * x)``, so scores are exact. A query never finds its own id, ties go to the lower
     id, and a query with fewer than ``k`` candidates gets them all. Shorter vectors, also empty
-    ones, are padded with zeros. Rows take no part if their id or vector is null, a component is
-    null or not finite, or the length exceeds 2^31. An id counts once, with the least of its vectors
-    by component, and an empty table gives no rows. The ``pivots`` are spread over at most
+    ones, are padded with zeros. Rows take no part if their id or vector is null, or a component is
+    null or not finite. Vectors of any magnitude are ranked exactly; it is an error only if a score
+    that is returned does not fit 64 bits. An id counts once, with the least of its vectors by
+    component, and an empty table gives no rows. The ``pivots`` are spread over at most
     ``pivot_sample`` candidates; they affect only how early the search stops.
     """
     if k < 1:
         raise ValueError("k is at least 1")
     queries, candidates = (_quantized(side, scale) for side in (queries, candidates))
-    measures = [F.count("*"), F.max(F.size("point"))]
-    shapes = [side.agg(*measures).first() for side in (queries, candidates)]
-    query_blocks, candidate_blocks = (parts_for(count, block_rows) for count, _ in shapes)
-    width = max(1, *(longest or 0 for _, longest in shapes))
+    sizes = queries.select(F.size("point").alias("width"), F.lit(0).alias("offered"))
+    sizes = sizes.union(candidates.select(F.size("point"), F.lit(1)))
+    width, offered = sizes.agg(F.max("width"), F.sum("offered")).first()
     sample = candidates.orderBy(F.xxhash64("vec_id")).limit(pivot_sample).toArrow()["point"]
-    chosen = _farthest_first(arrays.padded_matrix(sample, width, float), pivots)
-
-    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for tile in arrays.sorted_groups(batches, "tile"):
-            asked = tile["is_query"].to_numpy(zero_copy_only=False)
-            if asked.any() and not asked.all():
-                blocks = (_Block(tile.filter(mask), *chosen.shape) for mask in (asked, ~asked))
-                yield _search_block(*blocks, k)
-
-    asking = _pivot_table(queries, chosen).select(
-        "*",
-        F.lit(True).alias("is_query"),
-        F.pmod(F.xxhash64("vec_id"), F.lit(query_blocks)).alias("query_block"),
-        F.explode(F.sequence(F.lit(0), F.lit(candidate_blocks - 1))).alias("candidate_block"),
-    )
-    offered = _pivot_table(candidates, chosen).select(
-        "*",
-        F.lit(False).alias("is_query"),
-        F.explode(F.sequence(F.lit(0), F.lit(query_blocks - 1))).alias("query_block"),
-        F.pmod(F.xxhash64("vec_id"), F.lit(candidate_blocks)).alias("candidate_block"),
-    )
-    number = F.col("query_block") * candidate_blocks + F.col("candidate_block")
-    tiles = asking.unionByName(offered).withColumn("tile", number)
-    partitions = int(tiles.sparkSession.conf.get(PARTITIONS_SETTING))
-    tasks = min(partitions, query_blocks * candidate_blocks)
-    found = (
-        tiles.repartitionById(tasks, (F.col("tile") % tasks).cast("int"))
-        .sortWithinPartitions("tile", "vec_id", "point")
-        .mapInArrow(search, "query_id long, vec_id long, score long")
-    )
-    rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
-    return found.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
+    chosen = _farthest_first(arrays.padded_matrix(sample, width or 1, float), pivots)
+    regions = Regions.of(_pivot_table(candidates, chosen), parts_for(offered, block_rows))
+
+    asking = stored(_pivot_table(queries, chosen).withColumn("home", regions.most_alike()))
+    at_home = asking.withColumns({"region": F.col("home"), "floor": F.lit(-math.inf)})
+    found = regions.search(at_home, k, block_rows, chosen.shape)
+    if len(regions.numbers) > 1:
+        found = stored(_ranked(found, k))
+        known = found.where((F.col("rank") == k) & (F.col("excess") == 0))
+        floors = known.select(F.col("query_id").alias("vec_id"), F.col("score").alias("floor"))
+        visits = (
+            asking.join(floors, "vec_id", "left")
+            .withColumn("floor", F.coalesce(F.col("floor").cast("double"), F.lit(-math.inf)))
+            .withColumn("regions", regions.reaching("floor"))
+        )
+        visits = stored(visits).withColumn("region", F.explode("regions")).drop("regions")
+        away = visits.where(F.col("region") != F.col("home"))
+        found = found.drop("rank").unionByName(regions.search(away, k, block_rows, chosen.shape))
+    overflow = F.raise_error(F.format_string("a score of query %d exceeds 64 bits", "query_id"))
+    score = F.when(F.col("excess") == 0, F.col("score")).otherwise(overflow).alias("score")
+    return _ranked(found, k).select("query_id", "rank", "vec_id", score)
+
+
+@dataclass(frozen=True)
+class Regions:
+    """The candidates by ``region``, and each region's range of distances to every pivot."""
+
+    candidates: DataFrame
+    blocks_each: int
+    numbers: np.ndarray
+    lows: np.ndarray | None = None
+    highs: np.ndarray | None = None
+
+    @classmethod
+    def of(cls, candidates: DataFrame, blocks: int) -> Regions:
+        if blocks == 1:
+            return cls(candidates.withColumn("region", F.lit(0)), 1, np.zeros(1, np.int32))
+        count, norm = min(blocks, MAX_REGIONS), F.col("distances")[0]
+        nearest = F.array_position("distances", F.array_min("distances"))
+        ordered = candidates.repartitionByRange(count, nearest, norm, "vec_id")
+        candidates = stored(ordered.withColumn("region", F.spark_partition_id()))
+        outlines = (
+            candidates.select("region", F.posexplode("distances").alias("pivot", "distance"))
+            .groupBy("region", "pivot")
+            .agg(F.min("distance"), F.max("distance"))
+            .toArrow()
+            .sort_by([("pivot", "ascending"), ("region", "ascending")])
+        )
+        numbers = np.unique(outlines["region"])
+        lows, highs = (ends.to_numpy().reshape(-1, len(numbers)) for ends in outlines.columns[2:])
+        return cls(candidates, parts_for(blocks, count), numbers, lows, highs)
+
+    def most_alike(self) -> Column:
+        """The region whose typical distances to the pivots differ least from a row's own."""
+        if len(self.numbers) == 1:
+            return F.lit(int(self.numbers[0]))
+        numbers, middles = self.numbers, (self.lows + self.highs) / 2
+
+        @F.arrow_udf("int")
+        def region(distances: pa.Array) -> pa.Array:
+            table = arrays.padded_matrix(distances, len(middles), float)
+            return pa.array(numbers[[np.abs(middles.T - own).sum(1).argmin() for own in table]])
+
+        return region("distances")
+
+    def reaching(self, floor: str) -> Column:
+        """The regions in which a row might find a score of at least its ``floor``."""
+        numbers, lows, highs = self.numbers, self.lows, self.highs
+
+        def within_reach(own: np.ndarray, least: float) -> np.ndarray:
+            apart = distance_bounds(own, np.clip(own[:, None], lows, highs))
+            return numbers[score_bounds(own[0], highs[0], apart) >= least]
+
+        @F.arrow_udf("array<int>")
+        def regions(distances: pa.Array, floors: pa.Array) -> pa.Array:
+            table = arrays.padded_matrix(distances, len(lows), float)
+            return pa.array(map(within_reach, table, floors.to_pylist()), pa.list_(pa.int32()))
+
+        return regions("distances", floor)
+
+    def search(self, visits: DataFrame, k: int, block_rows: int, shape: tuple[int, int]):
+        """The ``k`` best of each query in each block of each ``region`` that it visits.
+
+        A candidate is sent to as many tiles as its region has blocks of visitors, perhaps to none.
+        """
+
+        def search_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for tile in arrays.sorted_groups(batches, "tile"):
+                asked = tile["floor"].is_valid().to_numpy(zero_copy_only=False)
+                if asked.any() and not asked.all():
+                    blocks = (_Block(tile.filter(mask), *shape) for mask in (asked, ~asked))
+                    yield _search_block(*blocks, k)
+
+        visiting = np.zeros(self.numbers.max() + 1, np.int64)
+        for region, count in visits.groupBy("region").count().collect():
+            visiting[region] = parts_for(count, block_rows)
+        rows, first_row = (
+            constant(values.tolist(), "array<bigint>")[F.col("region")]
+            for values in (visiting, arrays.offsets_of(visiting))
+        )
+        asking = visits.drop("home").select(
+            "*",
+            F.pmod(F.xxhash64("vec_id"), rows).alias("row"),
+            F.explode(F.sequence(F.lit(0), F.lit(self.blocks_each - 1))).alias("block"),
+        )
+        offered = self.candidates.where(rows > 0).select(
+            "*",
+            F.explode(F.sequence(F.lit(0), rows - 1)).alias("row"),
+            F.pmod(F.xxhash64("vec_id"), F.lit(self.blocks_each)).alias("block"),
+        )
+        number = (first_row + F.col("row")) * self.blocks_each + F.col("block")
+        partitions = int(visits.sparkSession.conf.get(PARTITIONS_SETTING))
+        tasks = min(partitions, int(visiting.sum()) * self.blocks_each) or 1
+        return (
+            asking.unionByName(offered, allowMissingColumns=True)
+            .withColumn("tile", number)
+            .repartitionById(tasks, (F.col("tile") % tasks).cast("int"))
+            .sortWithinPartitions("tile", "vec_id")
+            .mapInArrow(search_tiles, "query_id long, vec_id long, score long, excess long")
+        )
+
+
+def _ranked(found: DataFrame, k: int) -> DataFrame:
+    """``excess`` is 1 for a score above the range of 64 bits, and -1 for one below it."""
+    best = Window.partitionBy("query_id").orderBy(F.desc("excess"), F.desc("score"), "vec_id")
+    return found.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k)
 
 
 def _quantized(vectors: DataFrame, scale: int) -> DataFrame:
-    scaled = F.transform("embedding", lambda x: scale * x.cast("double"))
-    squared_norm = F.aggregate(scaled, F.lit(0.0), lambda total, x: total + x * x)
-    finite = F.forall("embedding", lambda x: F.abs(x) < math.inf)
-    return stored(
-        vectors.where(finite & (squared_norm <= MAX_SQUARED_NORM))
-        .select(
-            F.col("vec_id").cast("long"), F.transform(scaled, lambda x: F.floor(x)).alias("point")
-        )
-        .where(F.col("vec_id").isNotNull())
-    )
+    """Whole numbers held as doubles, which from 2^52 on have no fraction to round away."""
+
+    def whole(component: Column) -> Column:
+        scaled = scale * component.cast("double")
+        return F.when(F.abs(scaled) < 2.0**52, F.floor(scaled).cast("double")).otherwise(scaled)
+
+    usable = vectors.where(F.forall("embedding", lambda x: F.abs(x) < math.inf))
+    point = F.transform("embedding", whole).alias("point")
+    points = usable.select(F.col("vec_id").cast("long"), point)
+    return stored(points.dropna().groupBy("vec_id").agg(F.min("point").alias("point")))
 
 
 def _farthest_first(points: np.ndarray, count: int) -> np.ndarray:
@@ -137,33 +237,37 @@ def _pivot_table(vectors: DataFrame, pivots: np.ndarray) -> DataFrame:
 
 
 class _Block:
-    """One side of a tile, ordered by id and with each id once."""
+    """One side of a tile, ordered by id. The first pivot is the origin, so it gives the norms."""
 
     def __init__(self, rows: pa.RecordBatch, pivots: int, width: int):
-        rows = rows.take(arrays.run_starts(rows["vec_id"].to_numpy()))
-        self.ids = rows["vec_id"].to_numpy()
-        self.points = arrays.padded_matrix(rows["point"], width, np.int64)
-        self.squared_norms = np.square(self.points, dtype=float).sum(1)
+        self.ids, self.floors = rows["vec_id"].to_numpy(), rows["floor"].to_pylist()
+        self.points = arrays.padded_matrix(rows["point"], width, float)
         self.distances = arrays.padded_matrix(rows["distances"], pivots, float).T.copy()
+        self.norms = self.distances[0]
 
 
 def _search_block(queries: _Block, candidates: _Block, k: int) -> pa.RecordBatch:
-    exact = _exact_type(max(queries.squared_norms.max(), candidates.squared_norms.max()))
-    asked, offered, found = queries.points.astype(exact), candidates.points.astype(exact), []
-    for query, query_id in enumerate(queries.ids):
+    is_small = max(queries.norms.max(), candidates.norms.max()) < 2**11.5
+    kind, found = np.float32 if is_small else np.float64, []
+    asked, offered = queries.points.astype(kind), candidates.points.astype(kind)
+    for query, (query_id, floor) in enumerate(zip(queries.ids, queries.floors)):
         apart = distance_bounds(queries.distances[:, query], candidates.distances)
-        norms = (queries.squared_norms[query] + candidates.squared_norms) * (1 + _ROUNDING)
-        bounds = (norms - np.square(apart)) / 2
-        others = np.flatnonzero(candidates.ids != query_id)
-        rows, scores, _ = best_first(asked[query], offered, others, bounds, k)
-        found.append(np.stack([np.full(len(rows), query_id), candidates.ids[rows], scores]))
-    return pa.record_batch(list(np.hstack(found)), ["query_id", "vec_id", "score"])
+        bounds = score_bounds(queries.norms[query], candidates.norms, apart)
+        others = np.flatnonzero((candidates.ids != query_id) & (bounds >= floor))
+        sizes = None if is_small else queries.norms[query] * candidates.norms
+        rows, scores, _ = best_first(asked[query], offered, others, bounds, k, sizes)
+        fitting = np.clip(scores, _LONG.min, _LONG.max)
+        columns = np.full(len(rows), query_id), candidates.ids[rows], fitting
+        found.append(np.array([*columns, np.sign(scores - fitting)], np.int64))
+    return pa.record_batch(list(np.hstack(found)), ["query_id", "vec_id", "score", "excess"])
 
 
-def _exact_type(largest_product: float) -> type:
-    """The fastest type in which every partial sum of an inner product is exact."""
-    fitting = (t for t in (np.float32, np.float64) if largest_product < 2 ** np.finfo(t).nmant)
-    return next(fitting, np.int64)
+def score_bounds(norm: float, norms: np.ndarray, apart: np.ndarray) -> np.ndarray:
+    """Upper bounds on inner products, from vectors' norms and lower bounds on their distances."""
+    with np.errstate(over="ignore", invalid="ignore"):
+        squares = (np.square(norm) + np.square(norms)) * (1 + _ROUNDING)
+        bounds = np.minimum((squares - np.square(apart)) / 2, norm * norms * (1 + _ROUNDING))
+    return np.where(np.isnan(bounds), np.inf, bounds)
 
 
 def distance_bounds(query: np.ndarray, table: np.ndarray) -> np.ndarray:
@@ -175,26 +279,42 @@ def distance_bounds(query: np.ndarray, table: np.ndarray) -> np.ndarray:
 
 
 def best_first(
-    query: np.ndarray, points: np.ndarray, rows: np.ndarray, bounds: np.ndarray, k: int
+    query: np.ndarray,
+    points: np.ndarray,
+    rows: np.ndarray,
+    bounds: np.ndarray,
+    k: int,
+    sizes: np.ndarray | None = None,
 ) -> tuple[np.ndarray, np.ndarray, int]:
     """The ``k`` best of ``rows``, their scores, and how many had to be evaluated.
 
-    Candidates are taken by falling upper bound, in steps that double.
+    Candidates are taken by falling upper bound, in steps that double. ``sizes`` are the products of
+    the norms; where one is too large for exact doubles, the score is computed in Python's integers.
     """
     order = rows[np.argsort(-bounds[rows])]
     best, scores = order[:0], np.empty(0, np.int64)
     done, step = 0, 4 * k
-    while done < len(order) and (len(best) < k or bounds[order[done]] >= scores[-1]):
+    while done < len(order) and (len(best) < k or float(bounds[order[done]]) >= scores[-1]):
         batch = order[done : done + step]
-        products = (points[batch] @ query).astype(np.int64)
+        products = _exact_products(query, points[batch], None if sizes is None else sizes[batch])
         hopeful = products >= scores[-1] if len(best) == k else slice(None)
         best = np.concatenate([best, batch[hopeful]])
         scores = np.concatenate([scores, products[hopeful]])
-        leading = np.lexsort((best, -scores))[:k]
+        by_row = np.argsort(best)
+        leading = by_row[np.argsort(-scores[by_row], kind="stable")[:k]]
         best, scores, done, step = best[leading], scores[leading], done + len(batch), 2 * step
     return best, scores, done
 
 
+def _exact_products(query: np.ndarray, points: np.ndarray, sizes: np.ndarray | None) -> np.ndarray:
+    if sizes is None or (is_exact := sizes < 2**52).all():
+        return (points @ query).astype(np.int64)
+    products, integers = np.empty(len(points), object), np.frompyfunc(int, 1, 1)
+    products[is_exact] = (points[is_exact] @ query).astype(np.int64)
+    products[~is_exact] = integers(points[~is_exact]) @ integers(query)
+    return products
+
+
 # What `nearest_embeddings` returns, stated by brute force for DuckDB.
 NEAREST_EMBEDDINGS_SQL = """
 WITH points AS (
