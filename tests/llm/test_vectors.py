@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tests.llm.brute_force import unit, vector_groups
 from tests.llm.corpus import embeddings, rows_of
+from wardflow.llm import embedding_dedup, top_k
 from wardflow.llm.embedding_dedup import near_duplicate_vectors
 from wardflow.llm.top_k import best_first, distance_bounds, top_inner_products
 
@@ -21,7 +22,8 @@ def at_cosine(rng, units, cosine):
 
 
 @pytest.mark.parametrize("leaf_size", [24, 5_000])
-def test_links_are_counted_once_in_crowds_chains_and_copies(spark, leaf_size):
+def test_links_are_counted_once_in_crowds_chains_and_copies(spark, monkeypatch, leaf_size):
+    monkeypatch.setattr(embedding_dedup, "MIN_GROUP_BYTES", 300_000)
     rng = np.random.default_rng(0)
     base = unit(rng.standard_normal((300, 32)))
     near = at_cosine(rng, base[:60], 0.94)
@@ -52,6 +54,13 @@ def test_a_large_crowd_of_near_copies_is_counted_without_comparing_it(spark):
     assert rows_of(outcomes) == [(False, 0, False), (True, 9_999, True)]
 
 
+def test_codes_state_their_own_error_and_keep_distant_vectors_apart():
+    points = np.vstack([unit(np.random.default_rng(4).standard_normal((200, 63))), np.zeros(63)])
+    rounded, errors = embedding_dedup._decode(embedding_dedup._encode(points))
+    true, coded = (np.linalg.norm(rows[:, None] - rows, axis=2) for rows in (points, rounded))
+    assert (np.abs(true - coded) <= errors[:, None] + errors).all() and errors.max() < 0.2
+
+
 def test_unusable_vectors_link_with_nothing(spark):
     odd = [*UNUSABLE, [], [0.0, -0.0]] * 2
     rows = [*enumerate(odd), (None, [1.0]), (50, [1.0]), (50, [1.0]), (51, [2.0, 0.0])]
@@ -87,11 +96,41 @@ def test_the_bounds_spare_most_candidates_in_few_dimensions():
 
 def test_search_skips_unusable_rows_and_returns_what_there_is(spark):
     usable = [(10, [1.0, 1.0]), (11, [-1.0]), (11, [-1.0]), (12, [])]
-    vectors = embeddings(spark, [*enumerate([*UNUSABLE, [1e30]]), (None, [1.0]), *usable])
+    vectors = embeddings(spark, [*enumerate(UNUSABLE), (None, [1.0]), *usable])
     found = rows_of(top_inner_products(vectors.where("vec_id <= 10"), vectors))
     assert found == [(10, 1, 12, 0), (10, 2, 11, -65536)]
 
 
+def test_huge_vectors_are_ranked_exactly_and_only_a_returned_overflow_fails(spark):
+    rows = [(0, [1.0, 0.0]), (1, [1e7, 0.0]), (2, [0.5, 1e30]), (3, [-1e30, 0.0]), (4, [0.0, 1e7])]
+    rows += [(5, [1e13 + 1 / 256, -1e200]), (6, [1e13, 1e200])]
+    vectors = embeddings(spark, rows)
+    found = top_inner_products(vectors.where("vec_id = 0"), vectors)
+    scores = {5: 65536 * 10**13 + 256, 6: 65536 * 10**13, 1: 65536 * 10**7, 2: 32768, 4: 0}
+    assert rows_of(found) == [(0, rank, *best) for rank, best in enumerate(scores.items(), 1)]
+    with pytest.raises(Exception, match="a score of query 4 exceeds 64 bits"):
+        top_inner_products(vectors.where("vec_id = 4"), vectors).collect()
+
+
+@pytest.mark.parametrize("most_regions", [4096, 10])
+def test_queries_skip_the_regions_of_other_clusters(spark, monkeypatch, most_regions):
+    rng, search, visits = np.random.default_rng(5), top_k.Regions.search, []
+    points = at_cosine(rng, unit(rng.standard_normal((20, 64))).repeat(100, axis=0), 0.99)
+
+    def counting(regions, asking, *arguments):
+        visits.append(asking.count() / len(regions.numbers))
+        return search(regions, asking, *arguments)
+
+    monkeypatch.setattr(top_k.Regions, "search", counting)
+    monkeypatch.setattr(top_k, "MAX_REGIONS", most_regions)
+    vectors, whole = embeddings(spark, enumerate(points.tolist())), np.floor(256 * points)
+    found = top_inner_products(vectors.where("vec_id % 10 = 0"), vectors, block_rows=50)
+    scores = whole[::10] @ whole.T - 1e9 * np.eye(2000)[::10]
+    best = np.argsort(-scores, kind="stable")[:, :5]
+    assert [row.vec_id for row in sorted(found.collect())] == best.ravel().tolist()
+    assert sum(visits) < 200 / 2
+
+
 def test_empty_tables_give_no_rows(spark):
     nothing, one = embeddings(spark, []), embeddings(spark, [(1, [1.0])])
     assert near_duplicate_vectors(nothing).collect() == []

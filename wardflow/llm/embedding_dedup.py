@@ -5,6 +5,10 @@ both children (Dasgupta and Sinha 2013). A tree is defined by its seed and the c
 task can route any vector and nothing is fitted on a sample. Vectors that share a leaf are compared
 by their exact cosine.
 
+A vector sits in many leaves, so it goes there as a code of four bits a component, with the exact
+size of its rounding error. Only where the codes leave a link possible is the whole vector fetched.
+A large corpus takes its trees in groups, and each group's shuffle is freed before the next.
+
 A pair is counted in the first leaf that it shares and nowhere else. Tasks therefore emit only
 degrees and a spanning forest, never the pairs. Identical vectors travel once, with a weight, and
 an overfull leaf is compared in tiles of bounded size. Vectors within half the linking angle of such
@@ -14,9 +18,9 @@ a leaf's centre form a clique: they all link with each other, so they are counte
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
-from functools import cached_property
+from functools import cached_property, reduce
 from statistics import NormalDist
 
 import numpy as np
@@ -26,8 +30,16 @@ from pyspark.sql import functions as F
 
 from wardflow.llm import arrays
 from wardflow.llm.components import component_roots, lowest_reachable, seats_around_core
-from wardflow.llm.frames import ARROW_BATCH_SETTING, ARROW_BATCH_SIZE, PARTITIONS_SETTING, stored
-from wardflow.operators.joins import join_lookup
+from wardflow.llm.frames import (
+    ARROW_BATCH_SETTING,
+    ARROW_BATCH_SIZE,
+    PARTITIONS_SETTING,
+    in_session,
+    parts_for,
+    session_freeing_shuffles,
+    stored,
+)
+from wardflow.operators.joins import join_lookup, narrow_to
 
 # The nodes of one level choose among this many directions.
 _DIRECTIONS_PER_LEVEL = 4
@@ -35,16 +47,26 @@ _DIRECTIONS_PER_LEVEL = 4
 # Cliques are sought in this many of the fullest leaves; any further crowds are compared in tiles.
 MAX_CLIQUES = 256
 
+# A group of trees shuffles about as many bytes as the vectors have, or this many if that is more.
+MIN_GROUP_BYTES = 32 << 20
+
+# What a seat weighs beside its code.
+_SEAT_BYTES = 24
+
 
 @dataclass(frozen=True)
 class Forest:
-    """Trees of equal depth. A split passes through ``centre`` and spills within ``margin``."""
+    """Trees of equal depth. A split passes through ``centre`` and spills within ``margin``.
+
+    A vector therefore reaches about ``leaves_each`` leaves of every tree.
+    """
 
     trees: int
     depth: int
     margin: float
     centre: np.ndarray
     seed: int
+    leaves_each: float = 1.0
 
     @cached_property
     def _directions(self) -> np.ndarray:
@@ -83,7 +105,9 @@ def near_duplicate_vectors(
     Returns for each row ``vec_id``, ``n_links``, ``component_id`` (the lowest id reachable, which
     also settles ties) and ``kept``. No link is false. The forest has enough trees to find a pair
     exactly at the threshold with probability ``recall``; closer pairs are found more surely.
-    ``spill`` is the half-width of a split's overlap, in standard deviations.
+    ``spill`` is the half-width of a split's overlap, in standard deviations. If the corpus as a
+    whole lies closer to its mean than two linked vectors may lie apart, no split can separate
+    anything, and all pairs outside its clique are compared, in tiles.
 
     A vector that is null, empty or zero, or has a null or non-finite component, links with
     nothing. Shorter vectors are padded with zeros. Rows without an id are left out, repeated rows
@@ -108,7 +132,9 @@ def near_duplicate_vectors(
     )
     forest = _plan_forest(distinct, threshold, recall, spill, leaf_size, seed)
     distinct = _with_cliques(distinct, forest, threshold, leaf_size)
-    compared = _compare_tiles(_seats(distinct, forest, leaf_size), forest, threshold)
+    seats = _hopeful_seats(distinct, forest, threshold, leaf_size)
+    whole = narrow_to(distinct.drop("digest"), seats, ["node"])
+    compared = _compare_tiles(seats.join(whole, "node"), forest, threshold)
     found = stored(compared.unionByName(_clique_links(distinct)))
     degrees = found.groupBy("node").agg(F.sum("links").alias("links"))
     roots = component_roots(found.where(F.col("node") != F.col("root")))
@@ -148,7 +174,7 @@ def _plan_forest(
     separated = 2 * normal.pdf(0) * gap * (normal.pdf(overlap) - overlap * normal.cdf(-overlap))
     together = (1 - separated / math.sqrt(1 - gap**2 / 4)) ** depth
     trees = math.ceil(math.log(1 - recall) / math.log(max(1 - together, 1e-12)))
-    return Forest(trees, depth, spill * deviation, centre, seed)
+    return Forest(trees, depth, spill * deviation, centre, seed, (2 * normal.cdf(spill)) ** depth)
 
 
 def _sums(vectors: DataFrame, shape: tuple[int, int], of_batch: Callable) -> np.ndarray:
@@ -162,13 +188,13 @@ def _sums(vectors: DataFrame, shape: tuple[int, int], of_batch: Callable) -> np.
     return cells.groupBy("cell").sum("sum").toArrow().sort_by("cell")[1].to_numpy().reshape(shape)
 
 
-def _routed(distinct: DataFrame, forest: Forest, trees: int) -> DataFrame:
-    """Each ``node`` and its ``clique`` with each leaf, its ``group``, in the first ``trees``."""
+def _routed(distinct: DataFrame, forest: Forest, trees: Sequence[int]) -> DataFrame:
+    """Each ``node`` and its ``clique`` with each leaf, its ``group``, in some ``trees``."""
 
     def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             units = _units(batch["embedding"], len(forest.centre))
-            for tree in range(trees):
+            for tree in trees:
                 rows, leaves = forest.leaves(units, tree)
                 yield batch.select(["node", "clique"]).take(rows).append_column("group", leaves)
 
@@ -179,7 +205,7 @@ def _routed(distinct: DataFrame, forest: Forest, trees: int) -> DataFrame:
 def _with_cliques(distinct: DataFrame, forest: Forest, threshold: float, leaf_size: int):
     """Add ``clique``: the first crowded leaf whose centre is close enough, or -1 for none."""
     distinct = distinct.withColumn("clique", F.lit(-1))
-    sizes = _routed(distinct, forest, 1).groupBy("group").count()
+    sizes = _routed(distinct, forest, [0]).groupBy("group").count()
     sizes = sizes.where(F.col("count") > 2 * leaf_size)
     crowded = [row.group for row in sizes.orderBy(F.desc("count"), "group").take(MAX_CLIQUES)]
     if not crowded:
@@ -209,9 +235,62 @@ def _clique_links(distinct: DataFrame) -> DataFrame:
     return joined.select("node", (F.col("total") - F.col("copies")).alias("links"), "root")
 
 
-def _seats(distinct: DataFrame, forest: Forest, leaf_size: int) -> DataFrame:
-    """Each vector in each tile of each of its leaves. A leaf's core is its largest big clique."""
-    routed, block = _routed(distinct, forest, forest.trees), 2 * leaf_size
+def _hopeful_seats(distinct: DataFrame, forest: Forest, threshold: float, leaf_size: int):
+    """The seats at which, by the codes and their errors, a vector may have a link."""
+    caller, width = distinct.sparkSession, len(forest.centre)
+    distinct = in_session(distinct, session_freeing_shuffles(caller))
+    reach = math.sqrt(2 - 2 * threshold) + 1e-6
+
+    @F.arrow_udf("binary")
+    def code(embeddings: pa.Array) -> pa.Array:
+        return _encode(_units(embeddings, width) - forest.centre)
+
+    def screen(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for tile in arrays.sorted_groups(batches, "tile"):
+            points, errors = _decode(tile["code"])
+            side, radii = tile["side"].to_numpy(), errors + reach / 2
+            first, second = np.flatnonzero(side <= 0), np.flatnonzero(side >= 0)
+            # Two balls touch if |a - b|² <= (r + s)², that is if a·b + rs is large enough.
+            lifted = np.column_stack([points, radii])
+            halves = (np.square(points).sum(1) - np.square(radii)) / 2
+            touch = lifted[first] @ lifted[second].T >= halves[first, None] + halves[second]
+            if not side.any():
+                np.fill_diagonal(touch, False)
+            hopeful = np.union1d(first[touch.any(1)], second[touch.any(0)])
+            yield tile.drop_columns("code").take(hopeful)
+
+    count, tasks = distinct.count(), int(caller.conf.get(PARTITIONS_SETTING))
+    shuffled = round(count * forest.trees * forest.leaves_each * (width / 2 + _SEAT_BYTES))
+    groups = min(forest.trees, parts_for(shuffled, max(4 * width * count, MIN_GROUP_BYTES)))
+    codes, found = distinct.select("node", code("embedding").alias("code")), []
+    for group in range(groups):
+        seats = _seats(_routed(distinct, forest, range(group, forest.trees, groups)), leaf_size)
+        tiles = seats.join(codes, "node").repartition(tasks, "tile").sortWithinPartitions("tile")
+        found.append(stored(tiles.mapInArrow(screen, tiles.drop("code").schema)))
+    return in_session(reduce(DataFrame.union, found), caller)
+
+
+def _encode(points: np.ndarray) -> pa.Array:
+    """Each row as its step and its rounding error, and then one of 16 levels for each component."""
+    points = np.pad(points, [(0, 0), (0, points.shape[1] % 2)])
+    steps = np.maximum(np.abs(points).max(1, keepdims=True) / 7.5, 1e-30).astype("<f4")
+    levels = np.clip(np.floor(points / steps + 8), 0, 15)
+    errors = np.linalg.norm(points - (levels - 7.5) * steps, axis=1, keepdims=True)
+    head = np.hstack([steps, errors * (1 + 1e-6)]).astype("<f4").view(np.uint8)
+    rows = np.hstack([head, (16 * levels[:, ::2] + levels[:, 1::2]).astype(np.uint8)])
+    return arrays.binary_column(rows.ravel(), np.arange(len(rows) + 1) * rows.shape[1])
+
+
+def _decode(codes: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The rounded points, with their components in another order, and how far off each is."""
+    rows = arrays.flat_bytes(codes)[0].reshape(len(codes), -1)
+    steps, errors = rows[:, :8].copy().view("<f4").astype(float).T
+    return (np.hstack(np.divmod(rows[:, 8:], 16)) - 7.5) * steps[:, None], errors
+
+
+def _seats(routed: DataFrame, leaf_size: int) -> DataFrame:
+    """Each node in each tile of each of its leaves. A leaf's core is its largest big clique."""
+    block = 2 * leaf_size
     is_big_clique = (F.col("clique") >= 0) & (F.col("count") > leaf_size)
     core = F.max(F.when(is_big_clique, F.struct("count", "clique")))
     core_size = F.coalesce(core["count"], F.lit(0))
@@ -227,7 +306,7 @@ def _seats(distinct: DataFrame, forest: Forest, leaf_size: int) -> DataFrame:
     )
     members = join_lookup(routed, layout.where(F.col("other_blocks") > 0), ["group"], "inner")
     seats = seats_around_core(members, F.col("clique") == F.col("core"))
-    return seats.select("tile", "group", "side", "node").join(distinct.drop("digest"), "node")
+    return seats.select("tile", "group", "side", "node")
 
 
 def _compare_tiles(seats: DataFrame, forest: Forest, threshold: float) -> DataFrame:
