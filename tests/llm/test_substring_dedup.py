@@ -79,3 +79,9 @@ def test_repeated_rows_repeat_each_other_and_null_ids_pass(spark):
 
 def test_an_empty_table_gives_no_rows(spark):
     assert remove_repeated_passages(documents(spark, [])).collect() == []
+
+
+@pytest.mark.parametrize("name", ["_shard", "N_Words"])
+def test_a_carried_column_cannot_take_the_name_of_a_result(spark, name):
+    with pytest.raises(ValueError, match=f"rename {name.lower()}"):
+        remove_repeated_passages(documents(spark, []), carry=[name])

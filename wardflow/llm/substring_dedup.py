@@ -43,6 +43,7 @@ ANCHOR_WORDS = 10
 # The most words of phrases in one automaton, which takes about 160 bytes for each.
 AUTOMATON_WORDS = 400_000
 
+_OWN_COLUMNS = {"doc_id", "text", "_shard", "n_words", "n_removed", "removed", "kept_text"}
 _NOMINATION = "shard long, anchor long, passage binary, times long"
 _RESULT = (
     "n_words long, n_removed long, removed array<struct<start: long, end: long>>, kept_text string"
@@ -74,10 +75,13 @@ def remove_repeated_passages(
     lie between ASCII white space and are compared exactly. Kept text keeps its white space, and
     a text without removals, null and empty ones included, is returned as it is. Texts of any
     length are searched whole, a null ``doc_id`` is passed on, and an empty table gives no rows.
+    To carry a column that is named like one of these, or ``text`` or ``_shard``, is an error.
     ``shard_bytes`` and ``crowded_anchor`` only shape the plan.
     """
     if window < 1:
         raise ValueError("a window has at least one word")
+    if clashing := {name.lower() for name in carry} & _OWN_COLUMNS:
+        raise ValueError(f"rename {', '.join(sorted(clashing))} to carry it")
     docs = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"), *carry)
     shards = parts_for(docs.agg(F.sum(F.octet_length("text"))).first()[0], shard_bytes)
     sharded = docs.withColumn("_shard", F.pmod(F.xxhash64("doc_id", "text"), F.lit(shards)))
