@@ -101,10 +101,10 @@ def test_a_stored_index_serves_later_benchmarks_and_empty_tables(spark, tmp_path
 
 
 def test_item_ids_are_sorted_as_text_in_the_digest(spark, tmp_path):
-    pd.DataFrame({"doc_id": [1, 2], "text": ["a b c", None]}).to_parquet(
-        tmp_path / "documents.parquet"
-    )
-    pd.DataFrame({"item_id": [9, 10], "text": ["a", "C"]}).to_parquet(tmp_path / "benchmark.parquet")
+    docs = pd.DataFrame({"doc_id": [1, 2], "text": ["a b c", None]})
+    items = pd.DataFrame({"item_id": [9, 10], "text": ["a", "C"]})
+    docs.to_parquet(tmp_path / "documents.parquet")
+    items.to_parquet(tmp_path / "benchmark.parquet")
     assert rows_of(contaminated_documents(spark, str(tmp_path))) == [
         (1, 3, 2, 2, hashlib.sha256(b"10,9").hexdigest(), True, 0),
         (2, 0, 0, 0, hashlib.sha256(b"").hexdigest(), False, 0),

@@ -86,7 +86,8 @@ def test_scores_equal_the_plain_recursion(spark, monkeypatch, order, tokens):
     context, known = plain.grams(training[9])[4][:-1], [*plain.following[()], "unknown"]
     assert sum(plain.probability((*context, token)) for token in known) == pytest.approx(1)
 
-    texts = [*ODD_TEXTS, training[30], prose(0, 40, "bb"), *(sentences(n, 40) for n in range(90, 99))]
+    texts = [*ODD_TEXTS, training[30], prose(0, 40, "bb")]
+    texts += [sentences(n, 40) for n in range(90, 99)]
     texts = {(-3) ** number: text for number, text in enumerate(texts, 18)}
     rows = [(doc_id, text, None) for doc_id, text in texts.items()]
     found = score_texts(documents(spark, [], rows), model, tokens).collect()

@@ -1,9 +1,12 @@
 """Language identification on held-out and odd texts."""
 
 import math
+from dataclasses import replace
 
+import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from tests.llm.corpus import ODD_TEXTS, SYLLABLES, documents, prose
 from wardflow.llm.language_id import identify_languages, kernel, spectra_of, train_language_model
@@ -16,15 +19,41 @@ def model(spark):
     return train_language_model(documents(spark, [None], rows), texts_per_language=50, landmarks=30)
 
 
-def test_the_kernel_counts_shared_grams_of_every_length():
+def plain_kernel(texts, others):
     def grams(text):
-        framed = f" {text.lower()}    ".encode()
+        framed = f" {text.lower()}    ".replace(".", " ").encode()
         return {framed[at : at + n] for n in range(1, 5) for at in range(len(framed) - 3)}
 
+    left, right = (list(map(grams, side)) for side in (texts, others))
+    return np.array([[len(a & b) / math.sqrt(len(a) * len(b)) for b in right] for a in left])
+
+
+def test_the_kernel_counts_shared_grams_of_every_length():
     texts = ["abab abab", "Ab cd", "übel", "zzzz"]
-    sets, spectra = list(map(grams, texts)), spectra_of(pa.array(texts))
-    expected = [len(a & b) / math.sqrt(len(a) * len(b)) for a in sets for b in sets]
-    assert kernel(spectra, spectra).ravel() == pytest.approx(expected, abs=1e-6)
+    spectra = spectra_of(pa.array(texts))
+    assert kernel(spectra, spectra) == pytest.approx(plain_kernel(texts, texts), abs=1e-6)
+
+
+def test_scores_equal_dual_ridge_regression_on_the_approximated_kernel(spark):
+    rows = [(n, prose(n, 12, lang), lang) for lang in SYLLABLES for n in range(12)]
+    labelled = documents(spark, [], rows)
+    fitted = train_language_model(labelled, landmarks=12, ridge=0.01)
+    by_hash = labelled.orderBy(F.xxhash64("text")).toPandas()
+    landmarks, texts = by_hash.groupby("lang").head(4).text, by_hash.text
+    mixed = [f"{prose(99, n)} {prose(98, 9 - n, 'bb')} {prose(n, 2, 'cc')}" for n in range(1, 9)]
+
+    through = np.linalg.solve(plain_kernel(landmarks, landmarks), plain_kernel(landmarks, texts))
+    penalized = plain_kernel(texts, landmarks) @ through + 0.01 * len(rows) * np.eye(len(rows))
+    duals = np.linalg.solve(penalized, np.equal.outer(list(by_hash.lang), list(SYLLABLES)))
+    outputs = np.maximum(plain_kernel(mixed, landmarks) @ through @ duals, 0)
+    found = identify_languages(documents(spark, mixed), fitted).orderBy("doc_id").toPandas()
+    assert list(found.lang_pred) == [list(SYLLABLES)[at] for at in outputs.argmax(1)]
+    assert list(found.score) == pytest.approx(outputs.max(1) / outputs.sum(1), abs=1e-3)
+
+
+def test_a_tie_goes_to_the_first_language_by_name(spark, model):
+    even = replace(model, weights=np.zeros_like(model.weights))
+    assert identify_languages(documents(spark, ["жапо"]), even).first()[-2:] == ("aa", 0.3333)
 
 
 def test_unseen_texts_get_their_language(spark, model):

@@ -1,7 +1,11 @@
 """Licence names against a plain search, and templates against altered notices."""
 
+import math
+import random
 import re
 
+import pytest
+
 from tests.llm.brute_force import named_in
 from tests.llm.corpus import ODD_TEXTS, documents, prose
 from wardflow.llm.licenses import TEMPLATES, Template, scan_licenses, words_of
@@ -73,3 +77,30 @@ def test_exactly_the_ascii_separators_end_a_word(spark):
     expected = [2 if code < 0x80 and not chr(code).isalnum() else 1 for code in codes]
     assert [row.n_words for row in sorted(scan_licenses(docs).collect())] == expected
     assert [len(words_of(text)) for text in texts] == expected
+
+
+def test_labels_and_scores_equal_those_of_trying_every_start(spark):
+    rng, vocabulary = random.Random(0), [f"w{n}" for n in range(25)]
+    wordings = [rng.sample(vocabulary, 8) for _ in range(4)]
+    templates = [Template(f"t{n}", " ".join(own), [own[3]]) for n, own in enumerate(wordings)]
+
+    def garbled(wording):
+        changed = [rng.choice(vocabulary) if rng.random() < 0.25 else word for word in wording]
+        return rng.choices(vocabulary[:9], k=rng.randint(0, 3)) + changed[rng.randint(0, 1) :]
+
+    texts = [garbled(rng.choice(wordings)) + garbled(rng.choice(wordings)) for _ in range(150)]
+    holders = {word: sum(word in words for words in texts) for word in vocabulary}
+    idf = {word: 1 + math.log(151 / (1 + count)) for word, count in holders.items()}
+
+    def coverages(words, wording):
+        word_at = dict(enumerate(words))
+        for start in range(-8, len(words)):
+            there = [word_at.get(start + at) for at in range(8)]
+            found = sum(idf[word] for word, other in zip(wording, there) if word == other)
+            yield found / sum(map(idf.get, wording)) * (wording[3] in there)
+
+    docs = documents(spark, map(" ".join, texts))
+    for row in scan_licenses(docs, templates, {}, slack=0).collect():
+        best = [max(coverages(texts[row.doc_id], wording)) for wording in wordings]
+        assert row.labels == ",".join(f"t{n}" for n, share in enumerate(best) if share >= 0.7)
+        assert row.score == pytest.approx(max(best) * (max(best) >= 0.7), abs=1e-5)

@@ -95,3 +95,24 @@ def test_a_piece_that_cannot_fit_is_refused(spark):
 
 def test_an_empty_table_gives_no_rows(spark):
     assert pack_pieces(cut_pieces(documents(spark, []))).collect() == []
+
+
+def fewest_sequences(lengths, capacity, rooms=()):
+    """The optimum, by trying each piece in every open sequence and in a new one."""
+    if not lengths:
+        return len(rooms)
+    first, *rest = lengths
+    fitting = {room: at for at, room in enumerate((*rooms, capacity)) if room >= first}
+    return min(
+        fewest_sequences(rest, capacity, (*rooms[:at], room - first, *rooms[at + 1 :]))
+        for room, at in fitting.items()
+    )
+
+
+def test_small_plans_are_within_one_sequence_of_the_optimum_and_mostly_at_it():
+    rng, excess = np.random.default_rng(2), []
+    for _ in range(60):
+        lengths = rng.integers(3, 14, 9)
+        planned = plan_sequences(np.bincount(lengths, minlength=21)).total()
+        excess.append(planned - fewest_sequences(sorted(lengths, reverse=True), 20))
+    assert set(excess) <= {0, 1} and sum(excess) <= 3

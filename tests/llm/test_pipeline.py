@@ -74,4 +74,5 @@ def test_odd_rows_and_empty_tables_have_defined_results(spark, tables, name, kep
 def test_an_id_stays_if_any_of_its_rows_is_no_duplicate(spark, tables):
     docs = documents(spark, ["one text", "one text"], [(1, "another", None)])
     kept = corpus_pipeline.drop_near_duplicates(spark, docs.selectExpr("*", "1 AS `a.b`"), tables)
-    assert rows_of(kept.select("doc_id", "text", "`a.b`")) == [(0, "one text", 1), (1, "another", 1)]
+    shown = kept.select("doc_id", "text", "`a.b`")
+    assert rows_of(shown) == [(0, "one text", 1), (1, "another", 1)]

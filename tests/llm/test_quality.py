@@ -11,6 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.llm.corpus import documents, prose
+from wardflow.llm import quality
 from wardflow.llm.quality import HELD_OUT_ONE_IN, judge_quality
 
 
@@ -19,7 +20,7 @@ def is_held_out():
 
 
 def test_held_out_text_stays_with_a_stray_token_but_goes_when_shuffled(spark, test_data):
-    docs = spark.read.parquet(f"{test_data}/sf0.1/documents.parquet").select("doc_id", "text", "lang")
+    docs = spark.read.parquet(f"{test_data}/sf0.1/documents.parquet").drop("source", "n_chars")
     labels = spark.read.parquet(f"{test_data}/sf0.1/labels.parquet")
     trusted = labels.where("quality = 1 AND toxic = 0")
     held_out = docs.join(trusted, "doc_id", "semi").where(is_held_out()).collect()
@@ -31,10 +32,11 @@ def test_held_out_text_stays_with_a_stray_token_but_goes_when_shuffled(spark, te
         "foreign": lambda text: f"{text} これは日本語で書いた短い文です",
         "shuffled": lambda text: " ".join(sorted(text.split(), key=lambda _: rng.random())),
     }
-    cases = [(name, change(row.text), row.lang) for name, change in changes.items() for row in held_out]
-    altered = spark.createDataFrame([(-1 - n, *case[1:]) for n, case in enumerate(cases)], docs.schema)
-    found = judge_quality(docs.union(altered), trusted)
-    kept = Counter(cases[-1 - row.doc_id][0] for row in found.where("doc_id < 0 AND keep").collect())
+    cases = [(name, changes[name](row.text), row.lang) for name in changes for row in held_out]
+    altered = [(-1 - number, *case[1:]) for number, case in enumerate(cases)]
+    found = judge_quality(docs.union(spark.createDataFrame(altered, docs.schema)), trusted)
+    staying = found.where("doc_id < 0 AND keep").collect()
+    kept = Counter(cases[-1 - row.doc_id][0] for row in staying)
     assert min(kept[name] for name in ("unchanged", "digest", "foreign")) >= 0.99 * len(held_out)
     assert kept["shuffled"] <= 0.25 * len(held_out)
     junk = found.join(labels.where("quality = 0"), "doc_id")
@@ -120,3 +122,15 @@ def test_without_trusted_text_every_text_with_a_word_is_kept(spark):
     found = sorted(judge_quality(documents(spark, ["any words", ""]), nobody).collect())
     assert [(row.keep, row.max_perplexity) for row in found] == [(True, None), (False, None)]
     assert judge_quality(documents(spark, []), nobody).collect() == []
+
+
+def test_a_document_exactly_at_its_limit_is_kept(spark, monkeypatch):
+    scores = spark.range(101).selectExpr(
+        "id AS doc_id", "4 AS n_tokens", "IF(id < 100, -8D, -8.001D) AS log_probability"
+    )
+    monkeypatch.setattr(quality, "train_ngram_model", lambda *_: None)
+    monkeypatch.setattr(quality, "score_texts", lambda *_: scores)
+    docs = documents(spark, map(str, range(101)))
+    found = judge_quality(docs, spark.range(100).toDF("doc_id")).collect()
+    assert all(row.keep == (row.perplexity == row.max_perplexity) for row in found)
+    assert [row.doc_id for row in found if not row.keep] == [100]

@@ -2,11 +2,14 @@
 
 import base64
 import hashlib
+import os
+import zlib
 
 import duckdb
 import numpy as np
 import pandas as pd
 import pytest
+from tokenizers import Tokenizer
 
 from tests.llm import brute_force
 from wardflow.llm.bpe import token_round_trip
@@ -17,6 +20,7 @@ from wardflow.llm.minhash import near_duplicate_documents
 from wardflow.llm.packing import packed_sequences
 from wardflow.llm.quality import document_quality
 from wardflow.llm.substring_dedup import REPEATED_PASSAGES_SQL, repeated_passages
+from wardflow.llm.tokenizer import DEFAULT_VOCABULARY
 from wardflow.llm.top_k import NEAREST_EMBEDDINGS_SQL, nearest_embeddings
 from wardflow.llm.warc import archived_pages
 
@@ -44,6 +48,7 @@ def test_a_query_equals_its_sql(spark, data_dir, query, statement):
 def test_held_out_languages_are_right(spark, data_dir, docs):
     found = document_languages(spark, data_dir).toPandas().join(docs, on="doc_id")
     held_out = found[found.held_out]
+    assert set(held_out.doc_id) == {n for n in docs.index if zlib.crc32(b"%d" % n) % 4 == 2}
     assert len(found) == len(docs) and (held_out.lang_pred == held_out.lang).mean() >= 0.99
 
 
@@ -89,7 +94,14 @@ def test_tokens_decode_to_the_texts_and_are_all_packed(spark, data_dir, docs):
     encoded = sorted(token_round_trip(spark, data_dir).collect())
     digests = [hashlib.sha256(text.encode()).hexdigest() for text in docs.text]
     assert [row.decoded_sha256 for row in encoded] == digests
+    library = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], DEFAULT_VOCABULARY))
+    encodings = library.encode_batch(list(docs.text), add_special_tokens=False)
+    ids = {n: np.array([*each.ids, 0], "<u4") for n, each in zip(docs.index, encodings)}
+    for row in encoded:
+        assert row.ids_sha256 == hashlib.sha256(ids[row.doc_id][:-1]).hexdigest()
     pieces = packed_sequences(spark, data_dir).collect()
+    for piece in pieces:
+        assert piece.ids_crc32 == zlib.crc32(ids[piece.doc_id][piece.start :][: piece.length])
     tokens = sum(row.n_tokens + 1 for row in encoded)
     assert sum(row.length for row in pieces) == tokens
     assert brute_force.assert_gapless(pieces, 2048) <= 1.005 * tokens / 2048

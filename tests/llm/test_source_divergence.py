@@ -44,7 +44,8 @@ def plain_audit(rows, min_documents):
         for source, p in shares.items():
             others = {name: q for name, q in shares.items() if name != source}
             pairs = {name: sum(apart(p[t], q[t]) for t in kept) for name, q in others.items()}
-            terms = {t: apart(p[t], pooled[t]) for t in kept if counts[source][t] and p[t] > pooled[t]}
+            overused = [t for t in kept if counts[source][t] and p[t] > pooled[t]]
+            terms = {t: apart(p[t], pooled[t]) for t in overused}
             for part, values, limit in (("pair", pairs, None), ("term", terms, 10)):
                 best = sorted(values.items(), key=lambda item: (-item[1], item[0].encode()))
                 yield from ((lang, source, part, *one, n) for n, one in enumerate(best[:limit], 1))

@@ -89,7 +89,8 @@ def encode_texts(
 def decode_tokens(encoded: DataFrame, vocabulary_path: str | None = None) -> DataFrame:
     """Set ``text`` to the decoded ``token_ids``, special tokens included; other columns stay.
 
-    Null decodes to the empty text, unknown ids are skipped and broken UTF-8 becomes U+FFFD.
+    Null decodes to the empty text, unknown ids are skipped and broken UTF-8 becomes U+FFFD. An
+    empty table gives no rows.
     """
     vocabulary = share_vocabulary(encoded.sparkSession, vocabulary_path)
 

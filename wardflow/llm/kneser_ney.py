@@ -418,8 +418,8 @@ class _Table:
 class _Shard:
     """The factors that one shard contributes to probabilities.
 
-    Interpolation is written as ``P = lower * left_over * gain``: the next lower order's probability,
-    the share that the context leaves to it, and the gain from having seen this very n-gram.
+    Interpolation is written as ``P = lower * left_over * gain``: the lower order's probability, the
+    share that the context leaves to it, and the gain from having seen this very n-gram.
     """
 
     def __init__(

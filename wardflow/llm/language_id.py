@@ -94,7 +94,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     The score is the winner's share of all positive regression outputs; a tie goes to the first
     language by name. A text that is null, empty or without a letter, and every text if the model
     knows no language, is ``und`` with score 0. Rows, also repeated ones, and other columns pass
-    through, except that the two results replace their namesakes.
+    through, except that the two results replace their namesakes. An empty table gives no rows.
     """
     shared = docs.sparkSession.sparkContext.broadcast((model.features, model.weights))
     names = [*model.languages, UNDETERMINED]

@@ -1,7 +1,7 @@
 """The tokens and n-grams of a word-level language model, and the shards that they belong to.
 
-A word gives up to three tokens: a mark if it has capitals, its lower-cased stem, and the punctuation
-that ends it. The model thus learns how sentences begin and end even around words that it has never
+A word gives up to three tokens: a mark if it has capitals, its lower-cased stem, and its closing
+punctuation. The model thus learns how sentences begin and end even around words that it has never
 seen. Every stem is known by its 64-bit hash, however many there are. A word that repeats the two
 before it is ``REPEAT``, which is never learned: a stutter costs as much as unknown text.
 """

@@ -56,7 +56,8 @@ def cut_pieces(
 
     Returns ``doc_id``, ``piece``, ``start``, ``length`` and ``token_ids`` (little-endian unsigned
     32-bit integers). All pieces but a document's first are full. A null or empty text is one piece
-    that holds ``end_id``. Repeated rows and rows without an id are cut like any other.
+    that holds ``end_id``. Repeated rows and rows without an id are cut like any other, and an empty
+    table gives no rows.
     """
     vocabulary = share_vocabulary(docs.sparkSession, vocabulary_path)
 

@@ -112,7 +112,8 @@ def _runs_by_factor_length(words: pa.Array, owners: np.ndarray) -> Iterator[np.n
         named = np.full(len(words), -1)
         named[places[repeated]] = names[repeated]
         first, second = named[:-length], named[length:]
-        places = np.flatnonzero((first >= 0) & (second >= 0) & (owners[:-length] == owners[length:]))
+        in_one_text = owners[:-length] == owners[length:]
+        places = np.flatnonzero((first >= 0) & (second >= 0) & in_one_text)
         length, factors = 2 * length, first[places] << 32 | second[places]
 
 

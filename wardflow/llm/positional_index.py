@@ -121,8 +121,8 @@ def find_phrases(index: PositionalIndex, phrases: DataFrame, slop: int = 0) -> D
         found.groupBy(*match, offset)
         .agg(F.min(F.col("position") - start - offset).alias("late"))
         .groupBy(*match)
-        .agg(F.count("*").alias("words"), F.min("late").alias("least"), F.max("late").alias("delay"))
-        .where((F.col("words") == F.col("length")) & (F.col("least") == 0))
+        .agg(F.count("*").alias("met"), F.min("late").alias("least"), F.max("late").alias("delay"))
+        .where((F.col("met") == F.col("length")) & (F.col("least") == 0))
         .select("doc", "phrase", "start", "delay")
     )
 

@@ -5,8 +5,8 @@ Texts are split by one ``bytes.translate``, which lowers letters and blanks sepa
 documents. Only the counts that are not zero are shuffled, summed within each task first.
 
 Distributions are smoothed and kept as integers, in billionths, so that results do not depend on the
-order of summation. They are compared by triangular discrimination, the sum of ``(p - q)² / (p + q)``,
-which runs from 0 for equal sources to about two billion for sources without a common term.
+order of summation. They are compared by triangular discrimination, the sum of
+``(p - q)² / (p + q)``: 0 for equal sources, and about two billion for those without a common term.
 """
 
 from __future__ import annotations
@@ -129,7 +129,7 @@ def audit_sources(
 
 
 def count_terms(docs: DataFrame) -> DataFrame:
-    """Per ``lang``, ``source`` and ``term``: its ``occurrences``, and the ``documents`` that hold it.
+    """Per ``lang``, ``source`` and ``term``: its ``occurrences`` and the ``documents`` with it.
 
     A term is a run of ASCII letters, lower-cased, and of characters beyond ASCII, unchanged. Nulls
     are read as empty text.
@@ -219,11 +219,11 @@ def _pair_divergences(
         F.explode(F.sequence(F.lit(0), blocks - 1)).alias("block"),
     )
     band, other = F.pmod(F.xxhash64("source"), bands), F.col("other")
-    tile = ("lang", "block", F.least(band, other).alias("low"), F.greatest(band, other).alias("high"))
+    pair = F.least(band, other).alias("low"), F.greatest(band, other).alias("high")
     return (
         present.unionByName(absent, allowMissingColumns=True)
         .withColumn("other", F.explode(F.sequence(F.lit(0), bands - 1)))
-        .select(*tile, band.alias("band"), "source", "term", "p", "vocabulary")
+        .select("lang", "block", *pair, band.alias("band"), "source", "term", "p", "vocabulary")
         .groupBy("lang", "block", "low", "high")
         .applyInArrow(_compare_tile, "lang string, source string, item string, value long")
         .groupBy(*_GROUP, "item")
