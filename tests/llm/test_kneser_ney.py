@@ -42,13 +42,15 @@ class PlainKneserNey:
                 self.following[gram[:-1]][gram[-1]] = count
                 lower[gram[1:]] += count if gram[1:2] == (BEGIN,) else 1
             counts = lower
+        self.unseen = 1 + math.comb(times[1], 2) // (times[2] + 1)
 
     def grams(self, text):
         padded = [BEGIN] * (self.order - 1) + list(tokens_of(text))
         return list(zip(*(padded[at:] for at in range(self.order))))
 
     def probability(self, gram):
-        lower = self.probability(gram[1:]) if gram[1:] else 1 / (len(self.following[()]) + 1)
+        vocabulary = len(self.following[()]) + self.unseen
+        lower = self.probability(gram[1:]) if gram[1:] else 1 / vocabulary
         seen, discounts = self.following[gram[:-1]], self.discounts[len(gram)]
         if not seen:
             return lower
@@ -83,8 +85,9 @@ def test_scores_equal_the_plain_recursion(spark, monkeypatch, order, tokens):
     training += [" ".join(f"ka lo w{n}" for n in range(2_500))] if order == 3 else []
     model = train_ngram_model(documents(spark, training), order, tokens)
     plain = PlainKneserNey(training, order)
-    context, known = plain.grams(training[9])[4][:-1], [*plain.following[()], "unknown"]
-    assert sum(plain.probability((*context, token)) for token in known) == pytest.approx(1)
+    context, known = plain.grams(training[9])[4][:-1], [*plain.following[()]]
+    unknown = plain.unseen * plain.probability((*context, "unknown"))
+    assert sum(plain.probability((*context, token)) for token in known) == pytest.approx(1 - unknown)
 
     texts = [*ODD_TEXTS, training[30], prose(0, 40, "bb")]
     texts += [sentences(n, 40) for n in range(90, 99)]

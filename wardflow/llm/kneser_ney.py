@@ -8,7 +8,8 @@ need them. Only the discounts and the totals of the split words reach the driver
 Scoring joins the n-grams of the texts to the shards. A probability is a product of factors, one for
 each context and n-gram that the model knows, and each factor is charged by the shard that holds it.
 A task builds one shard and streams the requests past it, and the answers of all shards go back to
-the partition that asked. The unigrams back off to an even share of the vocabulary, so no single
+the partition that asked. The unigrams back off to an even share of the vocabulary, which includes
+an estimate of the words not yet seen. So an unknown word pays for being one of many, but no single
 token, however strange, can cost more than a bounded amount.
 """
 
@@ -155,6 +156,11 @@ def modified_discounts(*counts_of_counts: int) -> np.ndarray:
     return np.array([0.0, 0.5, 1.0, 1.5])
 
 
+def unseen_words(once: int, twice: int) -> int:
+    """How many words a text has missed, from how many it has once and twice (Chao 1987), plus 1."""
+    return 1 + once * (once - 1) // (2 * (twice + 1))
+
+
 @dataclass(frozen=True)
 class _Slots:
     """The tasks of a join by shard: ``usual`` for each shard, and more for the ``heavy`` ones."""
@@ -351,7 +357,8 @@ def _estimate(parcels: DataFrame, layout: Layout, order: int) -> Estimates:
             withheld[context] += discounts[n][min(seen, 3)] * grams
             totals[context] += total
     withheld[totals == 0] = totals[totals == 0] = 1
-    return Estimates(discounts, withheld, withheld / totals, int(counts_of_counts[1].sum()) + 1)
+    words = counts_of_counts[1].tolist()
+    return Estimates(discounts, withheld, withheld / totals, sum(words) + unseen_words(*words[1:3]))
 
 
 def _ask(layout: Layout, order: int, batches: Batches) -> Batches:
