@@ -36,6 +36,7 @@ from wardflow.operators.documents import (
 from wardflow.operators.patients import as_written
 from wardflow.schemas import HISTORY, KEPT_FIELDS, PATIENT
 from wardflow.session import REPEATED_KEYS_SETTING
+from wardflow.sources.lines import numbered_lines
 
 MEDICATIONS = [{"name": ["a", "b"]}, "junk", {"freeText": "Inj."}, {"name": "c", "orderedBy": "d"}]
 DOCUMENT = {
@@ -80,6 +81,23 @@ def test_json_lines_are_numbered_across_files_and_splits(spark, tmp_path):
     assert plan.count("Exchange") == plan.count("BroadcastExchange") == 1 and "Sort" not in plan
 
 
+def test_the_file_report_locates_damage_across_splits(spark, tmp_path):
+    good = "".join(f'{{"_id": "{number}"}}\r\n' for number in range(300))
+    files = {"a": good, "b": good + '\n[]\n{}\n{"_id"\n' + good, "c": "", "d": good[:-4]}
+    for name, text in files.items():
+        (tmp_path / name).write_bytes(text.encode())
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "2k"}):
+        report = exports.file_report(numbered_lines(spark, str(tmp_path)))
+    assert_rows(
+        [(Path(row.file).name, *row[1:]) for row in report.collect()],
+        [
+            ("a", 1, 300, 300, 0, 0, 0, 0, None, False),
+            ("b", 301, 604, 600, 1, 1, 1, 1, 301, False),
+            ("d", 905, 300, 299, 0, 1, 0, 0, 300, True),
+        ],
+    )
+
+
 def test_ingest_stores_whole_typed_documents_and_sets_bad_lines_aside(spark, tmp_path):
     lines = lines_of(spark, DOCUMENT, DOCUMENT, '{"_id": "cut')
     table = StoredTable(spark, str(tmp_path))
@@ -170,14 +188,47 @@ def test_reading_json_agrees_with_ingesting_it(spark, tmp_path):
 
 
 @pytest.mark.parametrize(
-    "value", ["[" * 1100 + "]" * 1100, json.dumps("x" * 21_000_000)], ids=["deep", "long"]
+    "value",
+    ["[" * 1100 + "]" * 1100, json.dumps("x" * 21_000_000), "7" * 2000],
+    ids=["deep", "long", "digits"],
 )
-def test_a_valid_line_beyond_the_parser_is_not_called_broken(spark, value):
+def test_a_valid_line_beyond_the_parser_is_judged_like_any_other(spark, value):
     body = f'{{"_id": "a", "io": {value}}}'
+    lines = lines_of(spark, body, body[:-1], body.replace(",", ""), value, body.replace("_id", "a"))
+    reasons = [(2, "not_json"), (3, "not_json"), (4, "not_object"), (5, "no_id")]
+    assert_rows(rejected_lines(lines).drop("body"), reasons)
+
+
+def test_a_note_beyond_the_parser_is_ingested_and_searched_to_its_end(spark, tmp_path):
+    summary = "x" * 21_000_000 + ' "chest pain"'
+    content = {"components": {"displayName": "Summary", "value": summary}}
+    document = {"_id": {"$oid": "a"}, "bedNo": 0, "notes": {"finalNotes": [{"content": content}]}}
+    table = StoredTable(spark, str(tmp_path))
+    assert ingest_export(lines_of(spark, document), table) == IngestReport(1, 0, 1)
+    stored = with_rules(table.read(), {"found": KeywordRule(['"chest pain"'], ["notesSummary"])})
+    whole = "variant_get(wholeDocument, '$.notes.finalNotes[0].content.components.value', 'string')"
+    shown = stored.selectExpr("_id", "bedNo", "found", f"length({whole})")
+    assert_rows(shown, [("a", "0", True, len(summary))])
+
+
+def test_values_nested_beyond_the_parser_are_kept_as_their_json_text(spark):
+    deep = '{"k": [' * 550 + '"]} \\" é", {"$oid": "b"}' + "]}" * 550
+    body = f'{{"_id": "a", "io": [{deep}, 1, {deep}], "createdBy": {{"$oid": "c"}}}}'
+    (portable,) = normalize(spark, body)
+    whole = current_documents(lines_of(spark, body)).selectExpr("to_json(wholeDocument)").first()[0]
+    assert portable["createdBy"] == "c" and portable["io"] == json.loads(whole)["io"]
+    first, between, last = portable["io"]
+    assert first == last and between == 1
+    levels = 0
+    while not isinstance(first, str):
+        (first,) = first.values() if isinstance(first, dict) else first
+        levels += 1
+    assert levels == 97 and '{"k": [' * 48 + '{"k": ' + first + "}" + "]}" * 48 == deep
+
+
+def test_a_valid_line_that_no_variant_can_hold_stops_the_job(spark):
     with pytest.raises(Exception, match="export line 1 is valid JSON"):
-        rejected_lines(lines_of(spark, body)).collect()
-    broken = lines_of(spark, body[:-1], body.replace(",", ""))
-    assert_rows(rejected_lines(broken).select("reason"), [("not_json",)] * 2)
+        rejected_lines(lines_of(spark, {"_id": "a", "k" * 200_000: 1})).collect()
 
 
 def test_parsing_leaves_the_sessions_settings_alone(spark):

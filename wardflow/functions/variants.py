@@ -35,6 +35,11 @@ _STRICT_STRING = r'"(?:[^"\\\x00-\x1f]++|\\["\\/bfnrt]|\\u\p{XDigit}{4})*+"'
 _STRICT_SCALAR = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][+-]?\d++)?|true|false|null"
 _INNERMOST = r'\[(?:(?:0|"")(?:,(?:0|""))*+)?\]|\{(?:"":(?:0|"")(?:,"":(?:0|""))*+)?\}'
 
+# ``parse_json`` stops at 1,000 levels, 1,000 digits and texts of 20 million characters. The last
+# two limits can be raised for ``from_json``. The first cannot, since values are walked by recursion.
+_RAISED_LIMITS = {"maxStringLen": str(2**31 - 1), "maxNumLen": "100000"}
+KEPT_LEVELS = 100
+
 _TIME = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
 _NODES = "array<struct<path: string, kind: string, value: variant>>"
 
@@ -126,7 +131,7 @@ def key_text(value: Column, source: Column, *keys: str) -> Column:
     """An identifier: text as it is, or a number as written under ``keys`` in the ``source`` text.
 
     Parsing loses the spelling of numbers such as ``1.50``, ``1e2`` and ``-0``, so for those
-    alone the source is read again with its numbers in quotes.
+    alone the source is read again with its numbers in quotes, unless it is oversized.
     """
     quoted = F.try_parse_json(F.regexp_replace(source, _STRING_OR_NUMBER, '"$1$2"'))
     parsed = as_text(value)
@@ -134,7 +139,7 @@ def key_text(value: Column, source: Column, *keys: str) -> Column:
     def spelling(shape: Column) -> Column:
         is_intact = (shape == "STRING") | ((shape == "BIGINT") & (parsed != "0"))
         is_number = (shape == "BIGINT") | (shape == "DOUBLE") | shape.startswith("DECIMAL")
-        return F.when(is_intact, parsed).when(is_number, as_text(quoted, *keys))
+        return F.when(is_intact, parsed).when(is_number, F.coalesce(as_text(quoted, *keys), parsed))
 
     return let(F.schema_of_variant(value), spelling)
 
@@ -198,6 +203,53 @@ def is_well_formed(source: Column) -> Column:
     return let(reduced, is_one_value)
 
 
+def parse_oversized(source: Column) -> Column:
+    """Well-formed JSON text that is beyond ``parse_json``, as a variant.
+
+    Long texts are read whole. In a source that is nested too deeply, each list or object below
+    ``KEPT_LEVELS`` levels becomes one text that holds its JSON, so nothing is lost. The result is
+    null only for what no variant can hold.
+    """
+
+    def parsed(text: Column) -> Column:
+        listed = F.concat(F.lit("["), text, F.lit("]"))
+        return F.get(F.from_json(listed, "array<variant>", _RAISED_LIMITS), 0)
+
+    tokens = F.regexp_extract_all(source, F.lit(rf"[\[\]{{}}]|{_NO_BRACKETS}"), 0)
+    return F.coalesce(parsed(source), parsed(let(tokens, _with_depths_quoted)))
+
+
+def _with_depths_quoted(tokens: Column) -> Column:
+    """Brackets and the stretches between them as JSON text of at most ``KEPT_LEVELS`` levels.
+
+    The tokens are cut wherever they cross that depth, and every second piece is put in quotes.
+    """
+
+    def walk(place: Column, depth: Column, cuts: Column) -> Column:
+        return F.struct(place.alias("place"), depth.alias("depth"), cuts.alias("cuts"))
+
+    def step(at: Column, token: Column) -> Column:
+        place, depth, cuts = at["place"], at["depth"], at["cuts"]
+        opens, closes = token.isin("[", "{"), token.isin("]", "}")
+        return walk(
+            place + 1,
+            depth + opens.cast("int") - closes.cast("int"),
+            F.when(opens & (depth == KEPT_LEVELS), F.array_append(cuts, place))
+            .when(closes & (depth == KEPT_LEVELS + 1), F.array_append(cuts, place + 1))
+            .otherwise(cuts),
+        )
+
+    def joined(end: Column) -> Column:
+        def piece(first: Column, number: Column) -> Column:
+            following = F.coalesce(F.get(end["cuts"], number + 1), end["place"])
+            text = F.array_join(F.slice(tokens, first, following - first), "")
+            return F.when(number % 2 == 1, F.to_json(text.cast("variant"))).otherwise(text)
+
+        return F.array_join(F.transform(end["cuts"], piece), "")
+
+    return F.aggregate(tokens, walk(F.lit(1), F.lit(0), F.lit([1])), step, joined)
+
+
 def compact_json(value: Column, source: Column) -> Column:
     """A value as compact JSON text.
 

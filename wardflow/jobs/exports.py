@@ -26,8 +26,10 @@ from wardflow.jobs.flags import explode_orders
 from wardflow.operators.distress import FLAG_COLUMNS, with_distress_flags
 from wardflow.operators.documents import (
     DOCUMENT,
+    REJECTION_REASONS,
     accepted_documents,
     current_documents,
+    parse_lines,
     portable_documents,
     rejected_lines,
     typed_patients,
@@ -100,6 +102,25 @@ def rejected_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return rejected_lines(lines)
 
 
+def file_report(lines: DataFrame) -> DataFrame:
+    """What each ``file`` of an export holds and where it is damaged, from its ``numbered_lines``.
+
+    Counts the lines, the documents and the other lines by reason. ``first_line_id`` leads from the
+    id of a quarantined line to its file, and ``first_rejected_line`` counts within the file. A file
+    whose last line is no JSON ``ends_cut_off``, as after a broken transfer. An empty file has no
+    row. Only counts are shuffled, however large a file is.
+    """
+    reason = F.col("reason")
+    return parse_lines(lines).groupBy("file").agg(
+        F.min("line_id").alias("first_line_id"),
+        F.count("*").alias("lines"),
+        F.count("_id").alias("documents"),
+        *(F.count_if(reason == name).alias(name) for name in REJECTION_REASONS),
+        F.min(F.when(reason.isNotNull(), F.col("line_no"))).alias("first_rejected_line"),
+        F.max_by(reason.eqNullSafe("not_json"), "line_no").alias("ends_cut_off"),
+    )
+
+
 def normalize_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document with its wrapped ids and dates replaced by plain text."""
     spark.conf.set(REPEATED_KEYS_SETTING, spark.conf.get(REPEATED_KEYS_SETTING, "true"))

@@ -38,16 +38,21 @@ DOCUMENT = ("parsed", 0)
 # Free-text fields that are typed as one text but may be exported as a list of lines.
 _FREE_TEXT = ("chiefComplaint", "otherComplications", "onSet")
 
+# Why a line is no document. The first that applies is given.
+REJECTION_REASONS = ("blank", "not_json", "not_object", "no_id")
+
 _UNPARSED = (
-    " is valid JSON that Spark cannot hold: it has a text of over 20 million characters or about"
-    f" 1,000 levels, or it repeats a key while {REPEATED_KEYS_SETTING} is off"
+    " is valid JSON that Spark cannot hold: it exceeds 128 MB, has a key of over 50,000 characters"
+    f" or a number of over 100,000 digits, or repeats a key while {REPEATED_KEYS_SETTING} is off"
 )
 
 
 def parse_lines(lines: DataFrame) -> DataFrame:
     """Add the ``parsed`` line, its ``_id``, and the ``reason`` if it is no document.
 
-    A well-formed line that Spark cannot parse stops the job, rather than pass for a broken one.
+    A line that Spark's parser refuses is checked against JSON's grammar. If it is well formed, and
+    so only too long or too deep, it is parsed again by :func:`variants.parse_oversized`. One that no
+    variant can hold stops the job, rather than pass for a broken one.
     """
     checksum = F.xxhash64("body").cast("string")
     is_one_value = as_text("parsed", 1).eqNullSafe(checksum)
@@ -69,8 +74,8 @@ def _parsed_line() -> Column:
     body = F.col("body")
     framed = F.concat(F.lit("["), body, F.lit(","), F.xxhash64(body).cast("string"), F.lit("]"))
     message = F.concat(F.lit("export line "), F.col("line_id").cast("string"), F.lit(_UNPARSED))
-    refusal = F.when(variants.is_well_formed(body), F.raise_error(message))
-    return F.coalesce(F.try_parse_json(framed), refusal)
+    second_parse = F.coalesce(let(framed, variants.parse_oversized), F.raise_error(message))
+    return F.coalesce(F.try_parse_json(framed), F.when(variants.is_well_formed(body), second_parse))
 
 
 def accepted_documents(lines: DataFrame) -> DataFrame:
@@ -131,7 +136,10 @@ def whole_patients(documents: DataFrame, schema: StructType = PATIENT) -> DataFr
 
 @cache
 def _whole_document() -> Column:
-    fields = variants.as_object(F.parse_json(_portable()["text"]))
+    def parsed(text: Column) -> Column:
+        return F.coalesce(F.try_parse_json(text), variants.parse_oversized(text))
+
+    fields = variants.as_object(let(_portable()["text"], parsed))
     return F.to_variant_object(F.map_filter(fields, lambda key, _: key.isin(*KEPT_FIELDS)))
 
 
