@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from pathlib import Path
+
 from pyspark.sql import functions as F
 
 from tests.comparing import assert_rows
@@ -43,6 +45,23 @@ def test_the_entries_of_a_rewritten_folder_no_longer_count(spark, tmp_path):
     assert_rows(store.read_open(), [reading("B", 2000, chosen=False)])
 
 
+def test_a_patients_rows_come_from_only_the_months_that_hold_them(spark, tmp_path):
+    first = [reading("A", hours, discharged=True) for hours in (1, 1, 1000)]
+    second = [reading("A", 3000, discharged=True) | {"encounter": "2"}]
+    present = [reading("A", 9000) | {"encounter": "3"}]
+    others = [reading("B", hours, discharged=True) for hours in range(1, 9000, 1000)]
+    store = HistoryStore(spark, str(tmp_path))
+    store.replace(history_of(spark, *first, *second, *present, *others, reading(None, 1)))
+    wanted = history_of(spark, *first, reading(None, 1), reading("unknown", 1))
+    for asked, expected, folders in (
+        (wanted, first, 3),
+        (wanted.select("cpmrn"), [*first, *second, *present], 4),
+    ):
+        found = store.read_stays(asked)
+        assert_rows(found, expected)
+        assert len({Path(path).parent for path in found.inputFiles()}) == folders
+
+
 def test_a_lookup_skips_most_of_a_large_index(spark, tmp_path, monkeypatch):
     stays = spark.range(300_000, numPartitions=1).select(
         F.md5(F.col("id").cast("string")).alias("cpmrn"),

@@ -12,6 +12,7 @@ from tests.faults import crashing
 from tests.odd_tables import START, write_table
 from tests.rows import at, entry, history_of, patient, patients_of, reading
 from wardflow import HistoryStore, StoredTable, enrol_listed_beds, import_flags
+from wardflow.jobs.edits import EditReport, list_edits, withdraw_edit
 from wardflow.jobs.vitals import backfill_store, compact_store, merge_flag_edits
 from wardflow.sources.timeline import EditLog
 from wardflow.streaming.snapshots import SnapshotFeed, merge_snapshots
@@ -116,3 +117,62 @@ def test_without_a_stream_edits_are_put_in_order_at_once(spark, tmp_path):
     import_flags(history_of(spark, reading("A", 2, chosen=False)), store, at(6))
     enrol(store, "A", hours=5)
     assert_rows(store.read(), [reading("A", 1, chosen=True), reading("A", 2)])
+
+
+def test_a_withdrawn_enrolment_also_leaves_the_readings_that_inherited_it(study):
+    study.deliver(1)
+    enrol(study.store, "A", hours=1.5)
+    study.deliver(3)
+    withdraw_edit(study.store, 1)
+    assert [edit.status for edit in list_edits(study.store)] == ["applied", "waiting"]
+    assert_rows(study.store.read(), [reading("A", hours, chosen=True) for hours in (1, 3)])
+    with crashing(1, after=True):
+        study.deliver()
+    assert study.deliver() == [3]
+    assert_rows(study.store.read(), [reading("A", 1), reading("A", 3)])
+    assert_rows(study.log.read().select("run_id", "total_rows"), [(1, 1), (3, 2)])
+    assert list_edits(study.store) == [
+        EditReport(1, "enrolment", at(1.5).isoformat(), 1, "withdrawn", None),
+        EditReport(2, "withdrawal", at(1.5).isoformat(), 1, "applied", 1),
+    ]
+
+
+def test_without_a_stream_a_withdrawal_is_immediate_and_keeps_later_edits(spark, tmp_path):
+    store = HistoryStore(spark, str(tmp_path))
+    store.replace(history_of(spark, reading("A", 1), reading("B", 1)))
+    enrol(store, "A", hours=5)
+    enrol(store, "B", hours=6)
+    for _ in range(2):
+        withdraw_edit(store, 1)
+    assert_rows(store.read(), [reading("A", 1), reading("B", 1, chosen=True)])
+
+    enrol(store, "A", hours=5)
+    assert_rows(store.read(), [reading(stay, 1, chosen=True) for stay in "AB"])
+    store.append(history_of(spark, reading("C", 1)))
+    for number, complaint in ((2, "cannot be undone"), (3, "no edit 3"), (9, "no edit 9")):
+        with pytest.raises(ValueError, match=complaint):
+            withdraw_edit(store, number)
+    assert [edit.status for edit in list_edits(store)] == ["withdrawn", *["applied"] * 3]
+
+
+def test_an_earlier_state_holds_the_steps_up_to_its_time_however_late_they_came(study):
+    study.deliver(1, 3)
+    enrol(study.store, "B", hours=2)
+    study.deliver(2)
+    store, second = study.store, [reading("A", 2), *[reading("B", 2, chosen=True)] * 2]
+    assert_rows(store.read_as_of(at(0)), [])
+    assert_rows(store.read_as_of(at(2) - timedelta(microseconds=1)), [reading("A", 1)])
+    assert_rows(store.read_as_of(at(2).replace(tzinfo=None)), [reading("A", 1), *second])
+    assert_rows(store.read_as_of(at(9)), store.read())
+
+
+def test_a_replay_never_starts_over_without_the_table_that_was_taken_over(spark, study):
+    old = reading("old", 0, discharged=True)
+    study.initial = history_of(spark, old)
+    study.deliver(3)
+    assert_rows(study.store.read_as_of(at(0)), [old])
+    study.initial = None
+    assert study.deliver(1) == [1]
+    assert_rows(study.store.read(), [old, reading("A", 1), reading("A", 3)])
+    with pytest.raises(ValueError, match="initial table"):
+        study.store.read_as_of(at(0))

@@ -10,6 +10,7 @@ Operators take and return DataFrames; jobs take locations and return a report::
 from wardflow.functions.keywords import KeywordRule
 from wardflow.functions.labs import LabRule, Limit, PresenceRule
 from wardflow.jobs.cohorts import run_cohort_features, run_cohort_from_export
+from wardflow.jobs.edits import list_edits, withdraw_edit
 from wardflow.jobs.exports import ingest_export
 from wardflow.jobs.patients import append_bed_patient
 from wardflow.jobs.studies import read_study_table, write_study_tables
@@ -55,6 +56,7 @@ __all__ = [
     "export_csv",
     "import_flags",
     "ingest_export",
+    "list_edits",
     "load_vitals_from_export",
     "merge_vitals",
     "patient_in_bed",
@@ -72,5 +74,6 @@ __all__ = [
     "with_distress_flags",
     "with_note_values",
     "with_rules",
+    "withdraw_edit",
     "write_study_tables",
 ]

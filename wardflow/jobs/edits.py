@@ -2,38 +2,72 @@
 
 An edit is first logged with its time and its rows, and then applied from the log. If a run turns up
 late, the stream can therefore take the history back, and make every later edit again on top of it.
+An edit made by mistake is withdrawn in the same way: all that followed it is made again without it.
 """
 
 from __future__ import annotations
 
 import logging
-from datetime import UTC, datetime
+from dataclasses import dataclass
+from datetime import datetime
 
 from pyspark.sql import DataFrame
 
-from wardflow.functions.values import micros
 from wardflow.operators import history
 from wardflow.operators.history import complete_columns, conform, without_stay
 from wardflow.operators.joins import narrow_to
 from wardflow.schemas import HISTORY, STAY
 from wardflow.session import scratch_space
 from wardflow.sources.history_store import HistoryChange, HistoryStore, Progress
-from wardflow.sources.timeline import Edit, EditLog, latest_step, position_of, rewind
+from wardflow.sources.timeline import WITHDRAWAL, Edit, EditLog, latest_step, position_of, rewind
 
 logger = logging.getLogger(__name__)
 
 ENROLMENT, FLAG_IMPORT, BACKFILL, COMPACTION = "enrolment", "flag import", "backfill", "compaction"
 
-_EPOCH = datetime(1970, 1, 1, tzinfo=UTC)
+
+@dataclass(frozen=True)
+class EditReport:
+    """A logged edit, with how many ``rows`` it names. It is applied, waiting or withdrawn."""
+
+    number: int
+    kind: str
+    at: str | None
+    rows: int
+    status: str
+    withdraws: int | None
 
 
 def log_edit(
     store: HistoryStore, kind: str, rows: DataFrame, at: datetime | None = None
 ) -> DataFrame:
     """Log an edit and return its rows as logged. A time without a zone is UTC."""
-    at_micros = at and micros(at.replace(tzinfo=at.tzinfo or UTC) - _EPOCH)
     log = EditLog(store.table)
-    return log.rows(log.add(kind, complete_columns(rows).select(HISTORY.names), at_micros))
+    return log.rows(log.add(kind, complete_columns(rows).select(HISTORY.names), at))
+
+
+def list_edits(store: HistoryStore) -> list[EditReport]:
+    """A history's edits in the order of logging. One counts as applied until it is undone."""
+    log = EditLog(store.table)
+    withdrawn = log.withdrawn()
+
+    def report(edit: Edit) -> EditReport:
+        if_absent = "withdrawn" if edit.number in withdrawn else "waiting"
+        status = "applied" if edit.is_in(store.table.version) else if_absent
+        at = edit.at and edit.at.isoformat()
+        return EditReport(edit.number, edit.kind, at, log.size(edit), status, edit.withdraws)
+
+    return [report(edit) for edit in log.edits()]
+
+
+def withdraw_edit(store: HistoryStore, number: int) -> HistoryChange:
+    """Make the history what it would be had an edit never been made.
+
+    That also takes the edit's flags from the later readings that inherited them, so in a streamed
+    history the withdrawal waits for the stream's next pass.
+    """
+    EditLog(store.table).withdraw(number, store.oldest_version)
+    return apply_new_edits(store)
 
 
 def apply_new_edits(store: HistoryStore) -> HistoryChange:
@@ -46,7 +80,7 @@ def apply_new_edits(store: HistoryStore) -> HistoryChange:
     change = HistoryChange(0, 0, sum(store.table.folders.values()))
     is_streamed = bool(position_of(store.table))
     if not is_streamed and (pending := log.pending()):
-        rewind(store.table, pending[0].position)
+        rewind(store.table, pending[0].position, store.oldest_version)
     for edit in log.pending():
         if is_streamed and edit.position < latest_step(store.table.version):
             logger.warning("%s %d is late and waits for the stream", edit.kind, edit.number)
@@ -86,4 +120,15 @@ def _compact(store: HistoryStore, _: DataFrame, progress: Progress) -> HistoryCh
     return store.replace(history.compact(stored), without_stay(stored), progress)
 
 
-_APPLY = {ENROLMENT: _enrol, FLAG_IMPORT: _import_flags, BACKFILL: _backfill, COMPACTION: _compact}
+def _leave_as_it_is(store: HistoryStore, rows: DataFrame, progress: Progress) -> HistoryChange:
+    """The history has been taken back already, and this makes that state its newest."""
+    return store.append(rows.limit(0), progress)
+
+
+_APPLY = {
+    ENROLMENT: _enrol,
+    FLAG_IMPORT: _import_flags,
+    BACKFILL: _backfill,
+    COMPACTION: _compact,
+    WITHDRAWAL: _leave_as_it_is,
+}

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from wardflow.functions.values import hours_between
 from wardflow.jobs import edits
 from wardflow.jobs.exports import quarantine_lines
+from wardflow.jobs.patients import PLACEHOLDER_CPMRN
 from wardflow.operators import history, vitals
 from wardflow.operators.cohorts import enrolled_stays
 from wardflow.operators.distress import FLAG_COLUMNS, with_distress_flags
@@ -382,6 +383,32 @@ def experiment_readings(history: DataFrame, patients: DataFrame) -> DataFrame:
     return join_lookup(chosen.select(*READING, elapsed), documents, STAY)
 
 
+def readmission_baselines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the history, and look up what the admitted patients' rates were in other stays."""
+    patients = spark.read.schema(PATIENT).parquet(f"{data_dir}/patients.parquet")
+    store = HistoryStore(spark, work_folder(spark, "history"))
+    store.replace(conform_history(spark, data_dir))
+    return other_stay_baselines(patients, store)
+
+
+def other_stay_baselines(patients: DataFrame, store: HistoryStore) -> DataFrame:
+    """The span and mean rates of each stored stay of an admitted patient that is no present one.
+
+    These show what is usual for a patient who returns. The placeholder number stands for no person,
+    and a document without an encounter does not tell which stay is present, so neither is looked
+    up. Only the months in which the patients have rows are read.
+    """
+    present = materialize(admitted_stays(patients).where(F.col("cpmrn") != PLACEHOLDER_CPMRN))
+    stays = with_stay(store.read_stays(present.select("cpmrn"))).groupBy(*STAY).agg(
+        F.count("*").alias("readings"),
+        F.min("vitalTimestamp").alias("first_time"),
+        F.max("vitalTimestamp").alias("last_time"),
+        F.avg("HR").alias("mean_hr"),
+        F.avg("RR").alias("mean_rr"),
+    )
+    return stays.join(present, list(STAY), "left_anti")
+
+
 def refresh_run_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """What the next run would read, set aside, add and discharge."""
     stored = spark.read.schema(HISTORY).parquet(f"{data_dir}/vitals_history.parquet")

@@ -106,6 +106,14 @@ FROM charted LEFT JOIN latest_flags USING (cpmrn, encounter)
     ANTI JOIN keyed ON {same_reading("charted", "keyed")}
 WHERE charted.cpmrn || charted.encounter IS NOT NULL"""
 
+READMISSION_BASELINES = f"""{_WITH}
+SELECT cpmrn, encounter, count(*) AS readings, min(vitalTimestamp) AS first_time,
+    max(vitalTimestamp) AS last_time, avg(HR) AS mean_hr, avg(RR) AS mean_rr
+FROM keyed ANTI JOIN admitted_stays USING (cpmrn, encounter)
+WHERE cpmrn IN (SELECT cpmrn FROM admitted_stays WHERE encounter IS NOT NULL)
+    AND cpmrn != 'CP-UNREGISTERED'
+GROUP BY ALL"""
+
 EXPERIMENT_EXTRACT = f"""{WITH}, stay_documents AS (
     SELECT CPMRN AS cpmrn, encounters AS encounter, _id FROM docs
     QUALIFY row_number() OVER (PARTITION BY CPMRN, encounters ORDER BY {PREFERRED_FIRST}) = 1

@@ -10,18 +10,20 @@ from __future__ import annotations
 import re
 from collections.abc import Callable, Collection, Mapping
 from dataclasses import dataclass
+from datetime import datetime
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from wardflow.operators.joins import join_lookup
+from wardflow.operators.joins import join_lookup, rows_with_keys
 from wardflow.schemas import HISTORY, HISTORY_FLAGS, STAY
 from wardflow.sources.files import Location
 from wardflow.sources.formats import read_back, typed_cells
 from wardflow.sources.readers import empty_table
 from wardflow.sources.stay_index import StayIndex
 from wardflow.sources.stored import PART, StoredTable, month_part, part_of
+from wardflow.sources.timeline import version_as_of
 
 _OWN_NAMES = re.compile(r"[_.].*|quarantine|edits|v\d{8}-[0-9a-f]{8}")
 
@@ -56,7 +58,7 @@ class HistoryStore:
     ):
         self.table = StoredTable(spark, location, file_format)
         self.index = StayIndex(self.table)
-        self._initial = empty_table(spark, HISTORY) if initial is None else initial
+        self._initial = initial
         names = [] if self.table.exists() else Location(spark, self.table.location).names()
         if not all(map(_OWN_NAMES.fullmatch, names)):
             raise ValueError(
@@ -64,6 +66,11 @@ class HistoryStore:
                 "give it as the initial history of a new location"
             )
 
+    @property
+    def oldest_version(self) -> int:
+        """The earliest version that can be read. Version 0 is ``initial``, which is not stored."""
+        return 1 if self.table.note.get("taken_over") and self._initial is None else 0
+
     def is_empty(self) -> bool:
         if self.table.exists() and self.table.file_format != "csv":
             return not self.table.folders
@@ -73,6 +80,31 @@ class HistoryStore:
         """Every row."""
         return self._read(self.table.folders)
 
+    def read_as_of(self, time: datetime) -> DataFrame:
+        """Every row as the streamed runs and logged edits up to ``time`` left it, late ones too.
+
+        This reads a stored version and computes nothing. A write that is in no log, such as a batch
+        refresh, has no time of its own and counts from the step before it.
+        """
+        past = HistoryStore(self.table.spark, self.table.location, initial=self._initial)
+        past.table.version = version_as_of(self.table, time)
+        if past.table.version.number < self.oldest_version:
+            raise ValueError(f"at {time} the history was still its initial table; give that again")
+        return past.read()
+
+    def read_stays(self, wanted: DataFrame) -> DataFrame:
+        """Every row of the ``wanted`` stays, or of whole patients if it has no ``encounter``.
+
+        Of the closed parts, only those that the index lists for them are opened.
+        """
+        keys, unrelated = [key for key in STAY if key in wanted.columns], {}
+        wanted = wanted.select(keys).distinct()
+        if self.index.segments:
+            entries = self.index.entries_of(wanted, self._closed_folders(), keys)
+            unrelated = self._closed_without(wanted, entries)
+        rows = self._read(sorted(self.table.folders.keys() - unrelated))
+        return rows_with_keys(rows, wanted, keys)
+
     def read_open(self) -> DataFrame:
         """At least the rows that a run could change."""
         return self._read(sorted(self.table.folders.keys() - self._closed_folders()))
@@ -165,6 +197,7 @@ class HistoryStore:
             folders,
             marked.drop("_role"),
             quarantine=[*self.table.note.get("quarantine", []), *set_aside],
+            taken_over=self.table.note.get("taken_over", self._initial is not None),
             stay_index=self.index.extended(_closed(kept), _closed(staged)),
             **note,
         )
@@ -202,6 +235,8 @@ class HistoryStore:
 
     def _read(self, folders: Collection[str]) -> DataFrame:
         if not self.table.exists():
+            if self._initial is None:
+                return empty_table(self.table.spark, HISTORY)
             return self._initial
         if folders and self.table.file_format == "csv":
             cells = read_back(self.table.spark, "csv").load(self.table.paths(folders))

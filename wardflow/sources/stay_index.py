@@ -7,7 +7,7 @@ however many runs came before.
 
 from __future__ import annotations
 
-from collections.abc import Collection, Mapping
+from collections.abc import Collection, Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -34,11 +34,16 @@ class StayIndex:
         """The segments from old to new, each with the number of history rows that it stands for."""
         return self._table.note.get("stay_index", {})
 
-    def entries_of(self, wanted: DataFrame, closed: Collection[str]) -> DataFrame:
-        """Each ``wanted`` stay's latest row in each ``folder``, of those still ``closed``."""
-        stays = wanted.select(*STAY).distinct()
+    def entries_of(
+        self, wanted: DataFrame, closed: Collection[str], keys: Sequence[str] = STAY
+    ) -> DataFrame:
+        """Each ``wanted`` stay's latest row in each ``folder``, of those still ``closed``.
+
+        With the patient's number alone as ``keys``, all of a patient's stays are wanted.
+        """
+        stays = wanted.select(*keys).distinct()
         near = in_key_ranges(self._read(self.segments, closed), stays, STAY[0])
-        return materialize(rows_with_keys(near, stays, STAY))
+        return materialize(rows_with_keys(near, stays, keys))
 
     def extended(self, kept: Mapping[str, int], added: Mapping[str, int]) -> dict[str, int]:
         """Index the ``added`` closed folders, and return the segments for the next version."""

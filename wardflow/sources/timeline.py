@@ -6,22 +6,33 @@ that it holds, so going back to an earlier version makes exactly the later steps
 
 from __future__ import annotations
 
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, dataclass, replace
+from datetime import UTC, datetime, timedelta
+from operator import attrgetter
 from typing import Any
 
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
+from wardflow.functions.values import micros
 from wardflow.sources.stored import StoredTable, Version
 
 # A step's time in epoch microseconds, and then what orders the steps of one time. The empty list
 # comes before all.
 Position = list[int]
 
+WITHDRAWAL = "withdrawal"
+
+_EPOCH = datetime(1970, 1, 1, tzinfo=UTC)
 _BEGINNING = -(2**63)
 _AFTER_ALL_RUNS = 2**63 - 1
 
 
+def epoch_micros(time: datetime) -> int:
+    """A time as the first part of a position. One without a zone is UTC."""
+    return micros(time.replace(tzinfo=time.tzinfo or UTC) - _EPOCH)
+
+
 def position_of(table: StoredTable) -> Position:
     """The position of the latest run in a table."""
     return table.note.get("position", [])
@@ -32,32 +43,62 @@ def latest_step(version: Version) -> Position:
     return max(version.note.get("position", []), version.note.get("edit_position", []))
 
 
-def rewind(table: StoredTable, position: Position) -> None:
-    """Let the next write continue from the last version before ``position``.
+def version_before(table: StoredTable, position: Position, oldest: int = 0) -> Version:
+    """The last version before ``position``, or the nearest from which the rest can be made again.
 
     A version that is no step further than its parent was written by some other job and could not be
-    made again, so the table never goes back past it. Nothing is stored until the next write.
+    made again, so the search never goes back past it, nor to a version numbered below ``oldest``.
     """
-    while latest_step(table.version) > position:
-        earlier = table.version_at(table.version.parent)
-        if latest_step(earlier) == latest_step(table.version):
-            return
-        table.version = earlier
+    version = table.version
+    while latest_step(version) > position and version.parent >= oldest:
+        earlier = table.version_at(version.parent)
+        if latest_step(earlier) == latest_step(version):
+            break
+        version = earlier
+    return version
+
+
+def version_as_of(table: StoredTable, time: datetime) -> Version:
+    """The last version that holds no run or edit from after ``time``."""
+    version, later = table.version, [epoch_micros(time) + 1]
+    while latest_step(version) >= later:
+        version = table.version_at(version.parent)
+    return version
 
 
-@dataclass(frozen=True, order=True)
+def rewind(table: StoredTable, position: Position, oldest: int = 0) -> None:
+    """Let the next write continue from :func:`version_before`. Until then nothing is stored."""
+    table.version = version_before(table, position, oldest)
+
+
+@dataclass(frozen=True)
 class Edit:
-    """A logged edit. It follows every run of its own time, and the edits logged before it."""
+    """A logged edit. It follows every run of its own time, and the edits logged before it.
+
+    A withdrawal takes the place just before the edit that it ``withdraws``, so the history goes
+    back to there as it does for any late step.
+    """
 
     at_micros: int
     number: int
     kind: str
     folder: str
     checksum: str | None
+    withdraws: int | None = None
 
     @property
     def position(self) -> Position:
-        return [self.at_micros, _AFTER_ALL_RUNS, self.number]
+        order = [self.withdraws - 1, self.number] if self.withdraws else [self.number]
+        return [self.at_micros, _AFTER_ALL_RUNS, *order]
+
+    @property
+    def at(self) -> datetime | None:
+        """Its time, or None if it was given none and came before every other step."""
+        is_timed = self.at_micros != _BEGINNING
+        return _EPOCH + timedelta(microseconds=self.at_micros) if is_timed else None
+
+    def is_in(self, version: Version) -> bool:
+        return self.number in version.note.get("edits", [])
 
 
 class EditLog:
@@ -68,24 +109,34 @@ class EditLog:
         self._table = StoredTable(history.spark, f"{history.location}/edits")
 
     def edits(self) -> list[Edit]:
-        """Every edit, in the order in which they take effect."""
-        return sorted(Edit(**entry) for entry in self._table.note.get("entries", []))
+        """Every edit, in the order of logging."""
+        entries = (Edit(**entry) for entry in self._table.note.get("entries", []))
+        return sorted(entries, key=attrgetter("number"))
+
+    def withdrawn(self) -> set[int]:
+        """The numbers of the edits that have been taken back."""
+        return {edit.withdraws for edit in self.edits() if edit.withdraws}
 
     def pending(self) -> list[Edit]:
-        """The edits that the history's current version does not hold."""
-        applied = set(self._history.note.get("edits", []))
-        return [edit for edit in self.edits() if edit.number not in applied]
+        """The standing edits that the history's current version lacks, in their order of effect."""
+        version, withdrawn = self._history.version, self.withdrawn()
+        ordered = sorted(self.edits(), key=attrgetter("position"))
+        return [edit for edit in ordered if not (edit.is_in(version) or edit.number in withdrawn)]
 
     def rows(self, edit: Edit) -> DataFrame:
         return self._table.read([edit.folder])
 
-    def add(self, kind: str, rows: DataFrame, at_micros: int | None = None) -> Edit:
+    def size(self, edit: Edit) -> int:
+        """How many stays or readings an edit names."""
+        return self._table.folders.get(edit.folder, 0)
+
+    def add(self, kind: str, rows: DataFrame, at: datetime | None = None) -> Edit:
         """Log an edit. Without a time it gets that of the latest step so far, and follows it.
 
         An edit that repeats the last one of its given time is not logged twice, so that a job which
         stopped can simply be started again.
         """
-        content, edits = Observation(), self.edits()
+        content, edits, at_micros = Observation(), self.edits(), at and epoch_micros(at)
         hashes = F.xxhash64(F.to_json(F.struct("*"))).cast("decimal(38, 0)")
         folder, size = self._table.stage(rows.observe(content, F.sum(hashes).cast("string")))
         (checksum,) = content.get.values()
@@ -95,10 +146,26 @@ class EditLog:
         if at_micros is None:
             steps = [latest_step(self._history.version), *(edit.position for edit in edits)]
             at_micros = max([_BEGINNING], *steps)[0]
-        edit = Edit(at_micros, len(edits) + 1, kind, folder, checksum)
-        entries = [asdict(each) for each in (*edits, edit)]
-        self._table.publish({**self._table.folders, folder: size}, rows, entries=entries)
-        return edit
+        return self._publish(Edit(at_micros, len(edits) + 1, kind, folder, checksum), rows, size)
+
+    def withdraw(self, number: int, oldest: int = 0) -> None:
+        """Log that an edit is to count as never made. Doing so twice changes nothing.
+
+        Raises if the history cannot go back to before the edit; see :func:`version_before`.
+        """
+        edits = self.edits()
+        edit = next((edit for edit in edits if edit.number == number and not edit.withdraws), None)
+        if edit is None:
+            raise ValueError(f"{self._history.location} has no edit {number} to withdraw")
+        if number in self.withdrawn():
+            return
+        withdrawal = replace(edit, number=len(edits) + 1, kind=WITHDRAWAL, withdraws=number)
+        if edit.is_in(version_before(self._history, withdrawal.position, oldest)):
+            raise ValueError(
+                f"{edit.kind} {number} cannot be undone: it needs the initial history,"
+                " or a later write is in no log and could not be made again"
+            )
+        self._publish(withdrawal, self.rows(edit), self.size(edit))
 
     def progress_note(self, edit: Edit) -> dict[str, Any]:
         """The note for the version that adds ``edit`` to the history."""
@@ -107,3 +174,8 @@ class EditLog:
             "edits": [*note.get("edits", []), edit.number],
             "edit_position": max(note.get("edit_position", []), edit.position),
         }
+
+    def _publish(self, edit: Edit, rows: DataFrame, size: int) -> Edit:
+        entries = [asdict(each) for each in (*self.edits(), edit)]
+        self._table.publish({**self._table.folders, edit.folder: size}, rows, entries=entries)
+        return edit

@@ -14,6 +14,7 @@ from __future__ import annotations
 import logging
 from collections.abc import Callable, Sequence
 from dataclasses import asdict, dataclass, replace
+from datetime import UTC, datetime
 from functools import partial
 from itertools import groupby
 from typing import Any
@@ -153,6 +154,18 @@ def live_vitals_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return usable(store.read())
 
 
+def stream_history_as_of(
+    spark: SparkSession, data_dir: str, time: datetime = datetime(2024, 3, 31, 1, tzinfo=UTC)
+) -> DataFrame:
+    """Merge every snapshot, and then read the history as it stood at an earlier time.
+
+    A model that is to predict from that time on must be trained on this: without later readings,
+    and without knowing who was about to be discharged.
+    """
+    store, _ = _merged(spark, data_dir)
+    return usable(store.read_as_of(time))
+
+
 def _merged(spark: SparkSession, data_dir: str) -> tuple[HistoryStore, StoredTable]:
     history = spark.read.schema(HISTORY).parquet(f"{data_dir}/vitals_history.parquet")
     store = HistoryStore(spark, work_folder(spark, "history"), initial=history)
@@ -169,7 +182,8 @@ def merge_snapshots(
     Runs and logged edits take effect in the order of their times, whatever their order of arrival:
     for a late one the history is taken back to where it belongs, and the later runs and edits are
     applied again. Only a write that is in no log, such as a batch refresh, is never undone. A run
-    from before such a write adds its readings to the history as it is, and discharges nobody.
+    from before such a write adds its readings to the history as it is, and discharges nobody. So
+    does a run from before the first, if the history was taken over and ``store`` lacks that table.
 
     A run's counts are recorded with the version that holds its rows, and the log is derived from
     them, so a stop between the two loses nothing. Returns what each applied run changed.
@@ -177,8 +191,8 @@ def merge_snapshots(
     with scratch_space(feed.spark):
         ledger, edits, changes = feed.ledger(), EditLog(store.table), {}
         if pending := edits.pending():
-            rewind(store.table, pending[0].position)
-        runs = due_runs(feed, ledger, store.table)
+            rewind(store.table, pending[0].position, store.oldest_version)
+        runs = due_runs(feed, ledger, store.table, store.oldest_version)
         steps = sorted([*runs, *edits.pending()], key=lambda step: step.position)
         for kind, successive in groupby(steps, type):
             if kind is Edit:
@@ -245,7 +259,9 @@ def _steps(feed: SnapshotFeed, runs: Sequence[Run], position: Position) -> DataF
     return feed.spark.createDataFrame(pa.Table.from_pylist(steps, to_arrow_schema(_STEPS)))
 
 
-def due_runs(feed: SnapshotFeed, ledger: DataFrame, table: StoredTable) -> list[Run]:
+def due_runs(
+    feed: SnapshotFeed, ledger: DataFrame, table: StoredTable, oldest_version: int = 0
+) -> list[Run]:
     """The runs to apply next, in order.
 
     If a run has finished after later runs or edits were applied, the table is taken back as far as
@@ -259,7 +275,7 @@ def due_runs(feed: SnapshotFeed, ledger: DataFrame, table: StoredTable) -> list[
     if not due or due[0].position > latest_step(table.version):
         return due
     logger.warning("run %d finished late; replaying %s", due[0].run_id, table.location)
-    rewind(table, due[0].position)
+    rewind(table, due[0].position, oldest_version)
     return waiting()
 
 

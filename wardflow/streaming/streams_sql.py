@@ -1,10 +1,10 @@
-"""DuckDB statements of the final results of the queries in :mod:`wardflow.jobs.streams`."""
+"""DuckDB statements of the final results of the queries in :mod:`wardflow.streaming`."""
 
 from wardflow.jobs.shared_sql import WITH, hours, same_reading
 
-_WITH = f"""{WITH}, runs AS (
-    SELECT * REPLACE (timezone('UTC', run_at) AS run_at) FROM snapshot_runs
-), applied AS (
+_RUNS = "SELECT * REPLACE (timezone('UTC', run_at) AS run_at) FROM snapshot_runs"
+
+_FROM_RUNS = f"""applied AS (
     SELECT run_id, run_at, row_number() OVER in_order AS step,
         lag(run_at) OVER in_order AS previous_at
     FROM runs
@@ -26,8 +26,10 @@ _WITH = f"""{WITH}, runs AS (
     SELECT cpmrn, encounter, list(DISTINCT step) AS steps FROM delivered GROUP BY ALL
 )"""
 
+_WITH = f"{WITH}, runs AS ({_RUNS}), {_FROM_RUNS}"
+
 # Appended rows inherit the stay's latest flag, so that flag never changes from run to run.
-LIVE_VITALS_STREAM = f"""{_WITH}, stored AS (
+_MERGED = """stored AS (
     SELECT 0 AS step, * FROM keyed
     UNION ALL
     SELECT appended.*, chosen, false FROM appended LEFT JOIN latest_flags USING (cpmrn, encounter)
@@ -40,6 +42,12 @@ SELECT stored.* EXCLUDE (step) REPLACE (
         AS isDischarged)
 FROM stored LEFT JOIN presence USING (cpmrn, encounter)"""
 
+LIVE_VITALS_STREAM = f"{_WITH}, {_MERGED}"
+
+STREAM_HISTORY_AS_OF = f"""{WITH}, runs AS (
+    SELECT * FROM ({_RUNS}) WHERE run_at <= TIMESTAMP '2024-03-31 01:00:00'
+), {_FROM_RUNS}, {_MERGED}"""
+
 STREAM_RUN_LOG = f"""{_WITH}, counted AS (
     SELECT run_id, runs.run_at,
         CASE WHEN step IS NOT NULL THEN 'applied' WHEN finished THEN 'empty' ELSE 'unfinished' END
