@@ -19,8 +19,9 @@ from wardflow import (
     with_rules,
 )
 from wardflow.jobs.exports import line_flags
+from wardflow.jobs.flags import diagnosis_catalogue, find_unlisted_diagnoses
 from wardflow.operators.distress import FEATURE_COLUMNS, FLAGS
-from wardflow.operators.rules import apply_keyword_rules, apply_lab_rules
+from wardflow.operators.rules import apply_keyword_rules, apply_lab_rules, keyword_rule_matches
 from wardflow.schemas import KEYWORD_RULE
 from wardflow.session import materialize
 
@@ -179,3 +180,21 @@ def test_a_thousand_rules_take_one_scan_and_match_as_plain_substrings(spark):
 
     expected = [(row["_id"], name, matched(row, *rule)) for row in ward for name, *rule in rules]
     assert sorted(found.collect()) == sorted(expected)
+    matches = keyword_rule_matches(stored, table, rules_per_scan=600)
+    assert sorted(matches.collect()) == sorted(pair[:2] for pair in expected if pair[2])
+
+
+def test_a_diagnosis_is_unlisted_if_only_the_narrative_has_it(spark):
+    note = {"content": [{"components": [{"displayName": "Summary", "value": "gout, SEPSIS"}]}]}
+    ward = patients_of(
+        spark,
+        patient("listed", diagnoses=[" Sepsis ", "Gout", "rare", "RARE"], chiefComplaint="sepsis"),
+        patient("within", diagnoses=["urosepsis", "gout", "", None], chiefComplaint="sepsis"),
+        patient("noted", diagnoses=["sepsis", "", None], notes={"finalNotes": [note]}),
+        patient("no list", chiefComplaint="no gout, gout, rare", otherComplications="Sepsis?"),
+        patient("elsewhere", chronic=["gout"]),
+    )
+    catalogue = diagnosis_catalogue(ward)
+    assert_rows(catalogue, [("gout",), ("sepsis",)])
+    unlisted = [("noted", "gout"), ("no list", "gout"), ("no list", "sepsis")]
+    assert_rows(find_unlisted_diagnoses(ward, catalogue), unlisted)

@@ -28,7 +28,7 @@ from wardflow.operators.distress import (
 )
 from wardflow.operators.patients import admitted
 from wardflow.schemas import BED, CASE_REVIEW, KEYWORD_RULE, ORDER_STATUSES, PATIENT, UNIT
-from wardflow.session import work_folder
+from wardflow.session import materialize, work_folder
 from wardflow.sources.readers import spread
 from wardflow.sources.stored import export_csv
 
@@ -44,6 +44,9 @@ _NEGATION = f"(?<![a-z])(?:{'|'.join(NEGATIONS)}) "
 _MIN_LETTERS = 6
 _MAX_EDITS = 2
 
+# The free text in which a diagnosis may be written without being listed.
+NARRATIVE = ("notesDiagnoses", "notesSummary", "chiefComplaint", "otherComplications")
+
 
 def admitted_distress_flags(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which admitted patients show which signs of respiratory distress, and where they lie."""
@@ -107,6 +110,37 @@ def keyword_rule_flags(spark: SparkSession, data_dir: str) -> DataFrame:
     return rules.apply_keyword_rules(patients, stored_rules)
 
 
+def unlisted_diagnoses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The diagnoses that a patient's notes or complaints mention, but that their list lacks."""
+    patients = spark.read.schema(PATIENT).parquet(f"{data_dir}/patients.parquet")
+    return find_unlisted_diagnoses(patients, diagnosis_catalogue(patients))
+
+
+def diagnosis_catalogue(patients: DataFrame, min_patients: int = 2) -> DataFrame:
+    """Each ``diagnosis`` that several documents list, in lower case and without outer spaces."""
+    listed = F.array_distinct(F.transform("diagnoses", lambda text: F.lower(F.trim(text))))
+    counts = patients.select(F.explode(listed).alias("diagnosis")).groupBy("diagnosis").count()
+    return counts.where((F.col("diagnosis") != "") & (F.col("count") >= min_patients)).drop("count")
+
+
+def find_unlisted_diagnoses(patients: DataFrame, catalogue: DataFrame) -> DataFrame:
+    """A work list for coders: each ``_id`` with each ``diagnosis`` that only its narrative has.
+
+    Every diagnosis of the ``catalogue`` becomes a keyword rule, and one scan serves thousands of
+    them. A diagnosis counts as listed if an item of ``diagnoses`` contains it, in any case. As with
+    all keywords, a denied mention is a mention.
+    """
+    as_rules = catalogue.select("diagnosis").dropna().distinct().select(
+        F.col("diagnosis").alias("rule_name"),
+        F.array("diagnosis").alias("keywords"),
+        F.lit(list(NARRATIVE)).alias("targets"),
+    )
+    mentions = rules.keyword_rule_matches(patients, materialize(as_rules), "diagnoses")
+    is_listed = F.exists("diagnoses", lambda text: F.lower(text).contains(F.lower("rule_name")))
+    unlisted = mentions.where(~is_listed.eqNullSafe(True))
+    return unlisted.select("_id", F.col("rule_name").alias("diagnosis"))
+
+
 def pluck_field(spark: SparkSession, data_dir: str) -> DataFrame:
     """The text field of every item in the patients' searched order lists."""
     patients = spark.read.schema(PATIENT).parquet(f"{data_dir}/patients.parquet")

@@ -1,7 +1,7 @@
 """DuckDB statements of the queries in :mod:`wardflow.jobs.flags`."""
 
-from wardflow.operators.distress import FEATURE_COLUMNS, FLAG_COLUMNS, FLAGS
 from wardflow.jobs.shared_sql import SEVEN_FLAGS, WITH
+from wardflow.operators.distress import FEATURE_COLUMNS, FLAG_COLUMNS, FLAGS
 
 ADMITTED_DISTRESS_FLAGS = f"""{WITH}
 SELECT _id, hospitalName, unitName, bedNo, {SEVEN_FLAGS} FROM admitted JOIN flags USING (_id)"""
@@ -41,6 +41,17 @@ KEYWORD_RULE_FLAGS = f"""{WITH}, pairs AS (
 SELECT _id, rule_name, is_found IS TRUE AS matched
 FROM asked LEFT JOIN found USING (_id, rule_name)"""
 
+UNLISTED_DIAGNOSES = f"""{WITH}, catalogue AS (
+    SELECT lower(trim(text, ' ')) AS diagnosis FROM texts WHERE target = 'diagnoses'
+    GROUP BY diagnosis HAVING count(DISTINCT _id) >= 2 AND diagnosis != ''
+), mentions AS (
+    SELECT _id, target, diagnosis FROM texts JOIN catalogue ON contains(lower(text), diagnosis)
+)
+SELECT _id, diagnosis FROM mentions
+WHERE target IN ('notesDiagnoses', 'notesSummary', 'chiefComplaint', 'otherComplications')
+EXCEPT SELECT _id, diagnosis FROM mentions WHERE target = 'diagnoses'
+"""
+
 PLUCK_FIELD = f"""{WITH}
 SELECT _id, split_part(target, '.', 2) AS status,
     split_part(split_part(target, '.', 3), '[', 1) AS kind, place::INT AS position,

@@ -7,7 +7,7 @@ some rule names and no patient is shuffled.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Mapping
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
@@ -35,13 +35,34 @@ def apply_keyword_rules(
     patients: DataFrame, rules: DataFrame, rules_per_scan: int = KEYWORD_RULES_PER_SCAN
 ) -> DataFrame:
     """``matched`` for each patient and rule (``rule_name``, ``keywords``, ``targets``)."""
-    allowed = rule_targets(patients.schema)
+    to_rule = partial(_stored_rule, rule_targets(patients.schema))
+    return _apply_keywords(patients, rules, to_rule, rules_per_scan)
 
-    def to_rule(row: Row) -> KeywordRule:
-        targets = [target for target in row.targets or () if target in allowed]
-        return KeywordRule(row.keywords or (), targets)
 
-    return _apply_keywords(patients, rules, to_rule, rules_per_scan)
+def keyword_rule_matches(
+    patients: DataFrame,
+    rules: DataFrame,
+    *carried: str,
+    rules_per_scan: int = KEYWORD_RULES_PER_SCAN,
+) -> DataFrame:
+    """Only the pairs that :func:`apply_keyword_rules` matches: ``_id``, ``carried``, ``rule_name``.
+
+    This is the form for a large catalogue, since its work follows the matches and not the product
+    of patients and rules.
+    """
+    to_rule = partial(_stored_rule, rule_targets(patients.schema))
+
+    def scan(page: list[Row]) -> DataFrame:
+        met = matching_rules([to_rule(row) for row in page], patients.schema)
+        names = F.transform(met, lambda number: _names(page)[number])
+        return patients.select("_id", *carried, F.explode(names).alias("rule_name"))
+
+    return _by_page(rules, rules_per_scan, scan)
+
+
+def _stored_rule(allowed: set[str], row: Row) -> KeywordRule:
+    targets = [target for target in row.targets or () if target in allowed]
+    return KeywordRule(row.keywords or (), targets)
 
 
 def apply_rules_to_any_field(
