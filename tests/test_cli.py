@@ -30,6 +30,7 @@ def run(spark, capsys, monkeypatch, tmp_path):
 
 
 def test_from_an_export_to_features(run):
+    assert run("check-export --export @export.jsonl --output @checked")["rows_written"] == 1
     assert run("ingest-export --export @export.jsonl --output @patients")["documents_written"] == 1
     assert run("upsert-export --export @export.jsonl --output @patients") == {"kept": 1}
     bed = run("bed-features --patients @patients --hospital North --unit ICU --bed 01")
@@ -62,6 +63,12 @@ def test_keeping_a_history(run, tmp_path):
     assert run("import-flag-edits --edits @desks --history @history") == {"rows_changed": 0}
     assert run(f"backfill-history {both}") == {"rows_added": 0}
     assert run("compact-history --history @history")["total_rows"] == 2
+    assert run("list-edits --history @history")["edits"][3]["kind"] == "compaction"
+    assert run("withdraw-edit --history @history --edit 4")["total_rows"] == 3
+    assert run("patient-history --history @history --cpmrn b c --output @b")["rows_written"] == 2
+    earlier = "history-as-of --history @history --as-of 2023-12-31 --output @earlier"
+    assert run(earlier)["rows_written"] == 3
+    assert run("compact-history --history @history")["total_rows"] == 2
     assert run("load-vitals --export @export.jsonl --history @history")["rows_added"] == 0
     ready = "--snapshot @desks/new.csv --snapshot-format csv"
     assert run(f"update-history {ready} --history @history")["total_rows"] == 2

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardflow.catalog import named_queries
-from wardflow.jobs import cohorts, exports, studies, vitals
+from wardflow.jobs import cohorts, edits, exports, studies, vitals
 from wardflow.jobs.flags import write_feature_table
 from wardflow.jobs.patients import look_up_bed
 from wardflow.schemas import EXPORT_LINE, HISTORY
@@ -24,6 +24,7 @@ from wardflow.sources.csv_files import decided_flags, read_csv_collection
 from wardflow.sources.csv_scan import read_csv_folder
 from wardflow.sources.formats import typed_cells, write_table
 from wardflow.sources.history_store import HistoryStore
+from wardflow.sources.lines import numbered_lines
 from wardflow.sources.stored import StoredTable
 from wardflow.streaming import current, snapshots
 from wardflow.streaming.batches import stream_table
@@ -51,6 +52,7 @@ _OPTIONS: dict[str, dict[str, dict[str, Any]]] = {
         "--export": {"required": True, "help": "a raw export of the collection"},
         "--export-format": {"default": readers.JSON_LINES},
     },
+    "files": {"--export": {"required": True, "help": "a raw export, as JSON-lines files"}},
     "history": {
         "--history": {"required": True, "help": "the stored vitals history"},
         "--history-format": {"choices": ("parquet", "csv"), "default": "parquet"},
@@ -75,6 +77,9 @@ _OPTIONS: dict[str, dict[str, dict[str, Any]]] = {
             "help": "when the edit takes effect among the streamed runs; by default after them all",
         }
     },
+    "as-of": {"--as-of": {"required": True, "type": datetime.fromisoformat, "help": "a UTC time"}},
+    "edit": {"--edit": {"required": True, "type": int, "help": "a number from list-edits"}},
+    "patient": {"--cpmrn": {"required": True, "nargs": "+", "help": "network record numbers"}},
     "beds-only": {"--beds-only": {"action": "store_true", "help": "leave out the list's columns"}},
     "bed": {name: {"required": True} for name in ("--hospital", "--unit", "--bed")},
     "output": {"--output": {"required": True, "help": "where to store the result"}},
@@ -184,6 +189,32 @@ def backfill_history(spark: SparkSession, args: Namespace) -> Report:
     return {"rows_added": added.count()}
 
 
+def list_edits(spark: SparkSession, args: Namespace) -> Report:
+    """Show the history's enrolments, imports and repairs, and whether each is in effect."""
+    return {"edits": [asdict(edit) for edit in edits.list_edits(_store(spark, args))]}
+
+
+def withdraw_edit(spark: SparkSession, args: Namespace) -> Report:
+    """Undo one edit, and keep all runs and edits that came after it."""
+    return asdict(edits.withdraw_edit(_store(spark, args), args.edit))
+
+
+def history_as_of(spark: SparkSession, args: Namespace) -> Report:
+    """Write the history as it stood at an earlier time."""
+    return _written(_store(spark, args).read_as_of(args.as_of), args.output)
+
+
+def patient_history(spark: SparkSession, args: Namespace) -> Report:
+    """Write every stored reading of some patients, opening only the months that hold them."""
+    wanted = spark.range(1).select(F.explode(F.lit(args.cpmrn)).alias("cpmrn"))
+    return _written(_store(spark, args).read_stays(wanted), args.output)
+
+
+def _written(rows: DataFrame, location: str) -> Report:
+    table = StoredTable(rows.sparkSession, location)
+    return {"rows_written": table.replace(rows), "folders": table.paths()}
+
+
 def experiment_extract(spark: SparkSession, args: Namespace) -> Report:
     """Write the experiment's readings with their patients' distress flags."""
     patients = readers.read_patients(spark, args.patients, args.patients_format)
@@ -258,6 +289,11 @@ def bed_features(spark: SparkSession, args: Namespace) -> Report:
     return {"found": result.found, **(result.features.first().asDict() if result.found else {})}
 
 
+def check_export(spark: SparkSession, args: Namespace) -> Report:
+    """Write for each file of an export how many lines are usable, and where its damage begins."""
+    return _written(exports.file_report(numbered_lines(spark, args.export)), args.output)
+
+
 def ingest_export(spark: SparkSession, args: Namespace) -> Report:
     """Replace a stored patient table by the documents of an export."""
     lines = readers.read_export(spark, args.export, args.export_format)
@@ -295,6 +331,10 @@ _COMMANDS: dict[Command, Sequence[str]] = {
     import_flag_edits: ("edits", "history", "initial", "at"),
     compact_history: ("history", "initial"),
     backfill_history: ("patients", "history", "initial"),
+    list_edits: ("history", "initial"),
+    withdraw_edit: ("history", "initial", "edit"),
+    history_as_of: ("history", "initial", "as-of", "output"),
+    patient_history: ("history", "initial", "patient", "output"),
     experiment_extract: ("patients", "history", "initial", "output"),
     cohort_features: ("list", "patients", "output"),
     export_cohort: ("list", "export", "output"),
@@ -304,6 +344,7 @@ _COMMANDS: dict[Command, Sequence[str]] = {
     study_outcomes: ("list", "patients", "history", "initial"),
     feature_table: ("patients", "output"),
     bed_features: ("patients", "bed"),
+    check_export: ("files", "output"),
     ingest_export: ("export", "output"),
     upsert_export: ("export", "output"),
     export_base_table: ("export", "output"),
