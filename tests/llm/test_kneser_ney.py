@@ -86,8 +86,8 @@ def test_scores_equal_the_plain_recursion(spark, monkeypatch, order, tokens):
     model = train_ngram_model(documents(spark, training), order, tokens)
     plain = PlainKneserNey(training, order)
     context, known = plain.grams(training[9])[4][:-1], [*plain.following[()]]
-    unknown = plain.unseen * plain.probability((*context, "unknown"))
-    assert sum(plain.probability((*context, token)) for token in known) == pytest.approx(1 - unknown)
+    rest = plain.unseen * plain.probability((*context, "unknown"))
+    assert sum(plain.probability((*context, token)) for token in known) == pytest.approx(1 - rest)
 
     texts = [*ODD_TEXTS, training[30], prose(0, 40, "bb")]
     texts += [sentences(n, 40) for n in range(90, 99)]

@@ -41,7 +41,7 @@ SCORING_PARTS = 5
 SIZING_SHARE = 0.01
 _LISTED_LOADS = 1024
 
-_SLICE_BYTES = 4 << 20
+_SLICE_BYTES = 2 << 20
 _BUNDLE_RECORDS = 200_000
 
 # Log probabilities are summed as integers, so totals do not depend on how rows are partitioned.
@@ -77,13 +77,11 @@ class NgramModel:
     parcels: DataFrame
 
 
-def train_ngram_model(
-    texts: DataFrame, order: int = 3, shard_tokens: int = 1_000_000
-) -> NgramModel:
+def train_ngram_model(texts: DataFrame, order: int = 3, shard_tokens: int = 500_000) -> NgramModel:
     """Count every n-gram of every whole ``text``. Null and blank texts add nothing.
 
     A model of no text knows only the unknown token. ``shard_tokens`` sizes the shards, whose number
-    grows with the text; it changes no probability.
+    grows with the text. It changes no probability; a worker needs about 200 bytes for each.
     """
     if order < 2:
         raise ValueError("the order is at least 2")
