@@ -46,6 +46,17 @@ def session_freeing_shuffles(spark: SparkSession) -> SparkSession:
     return own
 
 
+def release_heaps(spark: SparkSession) -> None:
+    """Have the executors collect their garbage, and so hand their unused heap back to the system.
+
+    A JVM otherwise keeps the largest heap that any earlier job needed, while the Python workers of
+    the next must fit beside it. There is one task for each core, so a busy executor may be missed.
+    """
+    cores = spark.sparkContext.defaultParallelism
+    collecting = spark.range(cores).select(F.java_method(F.lit("java.lang.System"), F.lit("gc")))
+    collecting.write.format("noop").mode("append").save()
+
+
 def in_session(frame: DataFrame, spark: SparkSession) -> DataFrame:
     """The same plan in another session of the application."""
     view = f"handover_{uuid.uuid4().hex}"
