@@ -11,7 +11,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardflow.llm.frames import ARROW_BATCH_SETTING, ARROW_BATCH_SIZE, split_by_ids, stored
+from wardflow.llm.frames import (
+    ARROW_BATCH_SETTING,
+    ARROW_BATCH_SIZE,
+    release_heaps,
+    split_by_ids,
+    stored,
+)
 from wardflow.llm.language_id import UNDETERMINED, identify_languages, train_language_model
 from wardflow.llm.minhash import near_duplicate_texts
 from wardflow.llm.packing import cut_pieces, pack_pieces
@@ -31,7 +37,7 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
     repeated rows stay or go together. A very long text is scored whole, and one exactly at its
     limit stays.
     """
-    spark.conf.set(ARROW_BATCH_SETTING, spark.conf.get(ARROW_BATCH_SETTING, ARROW_BATCH_SIZE))
+    _make_room(spark)
     labels = spark.read.parquet(f"{sf_dir}/labels.parquet")
     trusted = labels.where((F.col("quality") == 1) & ~F.col("toxic").eqNullSafe(1))
     return _without(docs, judge_quality(docs, trusted).where(~F.col("keep")))
@@ -44,7 +50,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     without a letter go, as does everything if no row has a language. Repeated rows are kept. A very
     long text is read whole, and of languages that tie the first by name is set.
     """
-    spark.conf.set(ARROW_BATCH_SETTING, spark.conf.get(ARROW_BATCH_SETTING, ARROW_BATCH_SIZE))
+    _make_room(spark)
     identified = identify_languages(_boxed(docs), train_language_model(docs))
     clear = (F.col("lang_pred") != UNDETERMINED) & (F.col("score") >= MIN_LANGUAGE_SCORE)
     return _unboxed(identified.where(clear), lang=F.col("lang_pred"))
@@ -57,7 +63,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     blank texts all stay. Of rows that share an id at most one stays, and never one that is a copy
     of another document; the lowest hash of the text settles a tie.
     """
-    spark.conf.set(ARROW_BATCH_SETTING, spark.conf.get(ARROW_BATCH_SETTING, ARROW_BATCH_SIZE))
+    _make_room(spark)
     by_id = near_duplicate_texts(docs, with_text_hash=True).groupBy("doc_id")
     kept_text = F.min(F.when(F.col("kept"), F.col("text_hash"))).alias("text_hash")
     verdicts = by_id.agg(kept_text, F.count("*").alias("copies"))
@@ -77,7 +83,7 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     null and empty texts and null ids included, stay, and are unchanged if nothing was cut. Very
     long texts are searched whole. Every occurrence is cut, so there are no ties.
     """
-    spark.conf.set(ARROW_BATCH_SETTING, spark.conf.get(ARROW_BATCH_SETTING, ARROW_BATCH_SIZE))
+    _make_room(spark)
     cleaned = remove_repeated_passages(_boxed(docs), REPEATED_WORDS, carry=["row"])
     left = cleaned.where((F.col("n_removed") == 0) | (F.col("n_removed") < F.col("n_words")))
     n_chars = F.when(F.col("n_removed") > 0, F.length("text")).otherwise(F.col("row.n_chars"))
@@ -91,7 +97,7 @@ def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
     rows are each packed, and pieces of equal length are interchangeable. Only ``doc_id`` and
     ``text`` are read.
     """
-    spark.conf.set(ARROW_BATCH_SETTING, spark.conf.get(ARROW_BATCH_SETTING, ARROW_BATCH_SIZE))
+    _make_room(spark)
     return pack_pieces(cut_pieces(docs))
 
 
@@ -117,6 +123,12 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     return docs
 
 
+def _make_room(spark: SparkSession) -> None:
+    """Leave memory for a stage's Python workers: small batches, and no heap left from before."""
+    spark.conf.set(ARROW_BATCH_SETTING, spark.conf.get(ARROW_BATCH_SETTING, ARROW_BATCH_SIZE))
+    release_heaps(spark)
+
+
 def _without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
     """The rows that have an id which is not among the ``dropped``."""
     rows = docs.where(F.col("doc_id").isNotNull()).select("doc_id", F.struct("*").alias("row"))
