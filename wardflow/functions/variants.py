@@ -36,7 +36,7 @@ _STRICT_SCALAR = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][+-]?\d++)?|true|false|nul
 _INNERMOST = r'\[(?:(?:0|"")(?:,(?:0|""))*+)?\]|\{(?:"":(?:0|"")(?:,"":(?:0|""))*+)?\}'
 
 # ``parse_json`` stops at 1,000 levels, 1,000 digits and texts of 20 million characters. The last
-# two limits can be raised for ``from_json``. The first cannot, since values are walked by recursion.
+# two limits can be raised for ``from_json``. Depth cannot, since values are walked by recursion.
 _RAISED_LIMITS = {"maxStringLen": str(2**31 - 1), "maxNumLen": "100000"}
 KEPT_LEVELS = 100
 

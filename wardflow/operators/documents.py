@@ -51,8 +51,8 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     """Add the ``parsed`` line, its ``_id``, and the ``reason`` if it is no document.
 
     A line that Spark's parser refuses is checked against JSON's grammar. If it is well formed, and
-    so only too long or too deep, it is parsed again by :func:`variants.parse_oversized`. One that no
-    variant can hold stops the job, rather than pass for a broken one.
+    so only too long or too deep, it is parsed again by :func:`variants.parse_oversized`. One that
+    no variant can hold stops the job, rather than pass for a broken one.
     """
     checksum = F.xxhash64("body").cast("string")
     is_one_value = as_text("parsed", 1).eqNullSafe(checksum)
