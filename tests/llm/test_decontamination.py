@@ -52,11 +52,12 @@ def items_of(spark, rows):
     return with_clashes(spark.createDataFrame(rows, "item_id long, text string"))
 
 
-@pytest.mark.parametrize("slop", [0, 3])
-def test_phrase_matches_equal_those_at_every_start(spark, slop):
+@pytest.mark.parametrize("slop, longest", [(0, 70), (3, 10)])
+def test_phrase_matches_equal_those_at_every_start(spark, slop, longest):
     rng = random.Random(slop)
     texts = [rng.choices("abcde", [9, 5, 3, 2, 1], k=n) for n in range(0, 120, 5)]
     phrases = [rng.choices("abcdef", k=n % 6) for n in range(60)]
+    phrases += [texts[-1][20 : 20 + longest], texts[-2][-longest:]]
     index = build_index(documents(spark, map(" ".join, texts)))
     wanted = spark.createDataFrame(list(enumerate(phrases)), "phrase long, words array<string>")
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):

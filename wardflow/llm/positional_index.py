@@ -5,8 +5,8 @@ task inverts its own documents into a segment in which a term's postings lie tog
 shuffled to build it, and the list of the commonest word is spread over all segments.
 
 A search intersects a phrase's lists from the rarest term on, after taking each term's offset in
-the phrase off its positions. The long lists of common terms are read only for the documents that
-the two rarest terms leave.
+the phrase off its positions. The long lists of common terms are read only around the places that
+the two rarest terms leave, and are shuffled once however many phrases ask for them.
 """
 
 from __future__ import annotations
@@ -92,7 +92,7 @@ def find_phrases(index: PositionalIndex, phrases: DataFrame, slop: int = 0) -> D
     if slop < 0:
         raise ValueError("slop cannot be negative")
     terms = _by_rarity(index, phrases)
-    anchor, start, offset = F.col("anchor"), F.col("start"), F.col("offset")
+    anchor, offset = F.col("anchor"), F.col("offset")
 
     rarest = terms.where(F.col("rarity") == 1)
     anchors = (
@@ -110,20 +110,17 @@ def find_phrases(index: PositionalIndex, phrases: DataFrame, slop: int = 0) -> D
     starts = F.explode(F.sequence(anchor - slop, anchor)).alias("start")
     candidates = stored(confirmed.select("doc", "phrase", starts).distinct())
 
-    found = _meet(
-        candidates.join(terms, "phrase"),
-        narrow_to(narrow_to(index.postings, candidates, ["doc"]), terms, ["term"]),
-        start + offset,
-        start + offset + slop,
-    )
-    match = ("doc", "phrase", "start", "length")
+    def lateness(word: Column, place: Column) -> Column:
+        return F.array_position(F.slice("nearby", place + 1, slop + 1), word) - 1
+
+    reach = (terms.agg(F.max("length")).first()[0] or 1) + slop
+    nearby = _with_nearby_terms(candidates, index.postings, reach)
     return (
-        found.groupBy(*match, offset)
-        .agg(F.min(F.col("position") - start - offset).alias("late"))
-        .groupBy(*match)
-        .agg(F.count("*").alias("met"), F.min("late").alias("least"), F.max("late").alias("delay"))
-        .where((F.col("met") == F.col("length")) & (F.col("least") == 0))
-        .select("doc", "phrase", "start", "delay")
+        join_lookup(nearby, phrases.select("phrase", "words"), ["phrase"], "inner")
+        .withColumn("late", F.transform("words", lateness))
+        # A missing word is -1 late, so this asks for all of them, and for one in its own place.
+        .where(F.array_min("late") == 0)
+        .select("doc", "phrase", "start", F.array_max("late").cast("int").alias("delay"))
     )
 
 
@@ -144,3 +141,29 @@ def _meet(wanted: DataFrame, postings: DataFrame, low: Column, high: Column) ->
     placed = postings.withColumn("block", F.floor(F.col("position") / _BLOCK))
     joined = wanted.withColumn("block", F.explode(blocks)).join(placed, ["doc", "block", "term"])
     return joined.where(F.col("position").between(low, high))
+
+
+def _with_nearby_terms(starts: DataFrame, postings: DataFrame, reach: int) -> DataFrame:
+    """Add to each ``start`` in a ``doc`` the ``nearby`` terms: those of the next ``reach`` places.
+
+    Postings are gathered in overlapping blocks, so that one short row serves all starts in a block.
+    """
+    size = max(_BLOCK, reach)
+    start, position, block = F.col("start"), F.col("position"), F.col("block")
+
+    def blocks(first: Column, last: Column) -> Column:
+        return F.explode(F.sequence(F.floor(first / size), F.floor(last / size)))
+
+    touched = starts.withColumn("block", blocks(start, start + reach - 1))
+    placed = postings.withColumn("block", F.floor(position / size))
+    before_text = F.array_repeat(F.lit(_END), (F.min(position) - block * size).cast("int"))
+    in_order = F.sort_array(F.collect_list(F.struct("position", "term")))["term"]
+    stretches = (
+        narrow_to(placed, touched, ["doc", "block"])
+        .withColumn("block", blocks(position - reach + 1, position))
+        .groupBy("doc", "block")
+        .agg(F.concat(before_text, in_order).alias("stretch"))
+    )
+    nearby = F.slice("stretch", F.pmod(start, F.lit(size)) + 1, reach).alias("nearby")
+    joined = starts.withColumn("block", F.floor(start / size)).join(stretches, ["doc", "block"])
+    return joined.select(*starts.columns, nearby)
