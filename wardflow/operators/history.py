@@ -213,6 +213,19 @@ def compact(history: DataFrame) -> DataFrame:
     return complete_columns(merged.select("*", "_place.*").drop("_place"))
 
 
+def row_changes(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Each :func:`usable` row with its ``delta``, the copies in ``after`` less those ``before``.
+
+    Rows with a delta of 0 are left out, and extra columns are not compared. Null equals null.
+    """
+    earlier, later = (
+        usable(rows).select(*HISTORY.names, F.lit(sign).alias("delta"))
+        for rows, sign in ((before, -1), (after, 1))
+    )
+    summed = earlier.unionByName(later).groupBy(HISTORY.names).agg(F.sum("delta").alias("delta"))
+    return summed.where(F.col("delta") != 0)
+
+
 def dated(history: DataFrame) -> DataFrame:
     """The rows that have a stay and a time."""
     return with_stay(history).where(F.col(TIME).isNotNull())

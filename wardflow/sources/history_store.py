@@ -22,7 +22,7 @@ from wardflow.sources.files import Location
 from wardflow.sources.formats import read_back, typed_cells
 from wardflow.sources.readers import empty_table
 from wardflow.sources.stay_index import StayIndex
-from wardflow.sources.stored import PART, StoredTable, month_part, part_of
+from wardflow.sources.stored import PART, StoredTable, Version, month_part, part_of
 from wardflow.sources.timeline import version_as_of
 
 _OWN_NAMES = re.compile(r"[_.].*|quarantine|edits|v\d{8}-[0-9a-f]{8}")
@@ -86,11 +86,12 @@ class HistoryStore:
         This reads a stored version and computes nothing. A write that is in no log, such as a batch
         refresh, has no time of its own and counts from the step before it.
         """
-        past = HistoryStore(self.table.spark, self.table.location, initial=self._initial)
-        past.table.version = version_as_of(self.table, time)
-        if past.table.version.number < self.oldest_version:
-            raise ValueError(f"at {time} the history was still its initial table; give that again")
-        return past.read()
+        return self._at(version_as_of(self.table, time)).read()
+
+    def read_unshared(self, other: Version) -> tuple[DataFrame, DataFrame]:
+        """The rows of an ``other`` version and of this one, without the folders that both have."""
+        theirs, ours = other.folders.keys(), self.table.folders.keys()
+        return self._at(other)._read(sorted(theirs - ours)), self._read(sorted(ours - theirs))
 
     def read_stays(self, wanted: DataFrame) -> DataFrame:
         """Every row of the ``wanted`` stays, or of whole patients if it has no ``encounter``.
@@ -163,6 +164,13 @@ class HistoryStore:
         """Replace the rows of :meth:`read_open` by ``changed`` and add ``added``."""
         return self._write(self._closed_folders(), changed, added, quarantine, progress)
 
+    def _at(self, version: Version) -> HistoryStore:
+        if version.number < self.oldest_version:
+            raise ValueError("at that time the history was its initial table; give that again")
+        past = HistoryStore(self.table.spark, self.table.location, initial=self._initial)
+        past.table.version = version
+        return past
+
     def _write(
         self,
         kept: Mapping[str, int],
