@@ -86,6 +86,14 @@ def test_streams_and_queries(run, spark, tmp_path):
     assert spark.read.parquet(*gaps["folders"]).first().gap_hours == 19
 
 
+def test_a_timed_refresh_is_logged_and_published(run, tmp_path):
+    write_table(tmp_path, "patients", [DOCUMENT | {"diagnoses": None}])
+    run("refresh-vitals --patients @patients.parquet --history @history --at 2024-01-01")
+    assert [edit["kind"] for edit in run("list-edits --history @history")["edits"]] == ["refresh"]
+    publish = "publish-changes --history @history --output @feed"
+    assert [run(publish)["rows_written"] for _ in range(2)] == [1, 0]
+
+
 def test_a_run_needs_a_history_location(run):
     with pytest.raises(SystemExit):
         run("refresh-vitals --patients @patients")

@@ -6,6 +6,7 @@ import gzip
 import json
 from collections import Counter
 from pathlib import Path
+from unittest.mock import patch
 
 import pytest
 
@@ -30,6 +31,7 @@ from wardflow.jobs.exports import IngestReport, rejected_table, upsert_export, w
 from wardflow.operators.documents import (
     accepted_documents,
     current_documents,
+    parse_lines,
     portable_documents,
     rejected_lines,
 )
@@ -116,6 +118,17 @@ def test_ingest_stores_whole_typed_documents_and_sets_bad_lines_aside(spark, tmp
     assert (whole["vitals"][0]["verifiedBy"], whole["vitals"][1]) == ("n1", "stray")
 
 
+def test_an_ingest_parses_once_and_keeps_every_copy_of_a_bad_line(spark, tmp_path):
+    lines = lines_of(spark, {"_id": "a"}, *[{"name": "no id"}] * 2)
+    table = StoredTable(spark, str(tmp_path))
+    with patch("wardflow.operators.documents.parse_lines", wraps=parse_lines) as parsing:
+        assert ingest_export(lines, table) == IngestReport(3, 2, 1)
+    assert parsing.call_count == 1
+    assert table.read().columns == [*PATIENT.names, "wholeDocument", "line_id"]
+    rejected = rejected_table(spark, str(tmp_path)).read()
+    assert_rows(rejected, [(line, "no_id", '{"name": "no id"}') for line in (2, 3)])
+
+
 def test_an_export_without_any_document_fails(spark, tmp_path):
     with pytest.raises(ValueError, match="none of the export's 2 lines"):
         ingest_export(lines_of(spark, "", "null"), StoredTable(spark, f"{tmp_path}/patients"))

@@ -5,13 +5,14 @@ from __future__ import annotations
 from datetime import timedelta
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests import plain, tables
 from tests.comparing import assert_matches_sql, assert_rows, table_rows
 from tests.faults import crashing
 from tests.odd_tables import START, write_table
 from tests.rows import at, entry, history_of, patient, patients_of, reading
-from wardflow import HistoryStore, StoredTable, enrol_listed_beds, import_flags
+from wardflow import HistoryStore, StoredTable, enrol_listed_beds, import_flags, update_history
 from wardflow.jobs.edits import EditReport, list_edits, withdraw_edit
 from wardflow.jobs.vitals import backfill_store, compact_store, merge_flag_edits
 from wardflow.sources.timeline import EditLog
@@ -111,6 +112,27 @@ def test_backfills_and_compactions_are_made_again_after_a_late_run(spark, study)
     assert_rows(study.log.read().select("run_id", "total_rows"), [(1, 1), (2, 4), (3, 5)])
 
 
+def test_a_batch_refresh_of_a_streamed_history_is_made_again_after_a_late_run(spark, study):
+    study.deliver(3)
+    assert update_history(history_of(spark, reading("A", 4)), study.store).rows_added == 1
+    assert study.deliver(2) == [2, 3]
+    left = reading("B", 2, discharged=True)
+    assert_rows(study.store.read(), [*(reading("A", hours) for hours in (2, 3, 4)), left, left])
+
+
+def test_timed_refreshes_are_put_in_order_repeated_safely_and_withdrawn(spark, tmp_path):
+    store = HistoryStore(spark, str(tmp_path))
+    later = history_of(spark, reading("A", 2)).withColumn("reviewNote", F.lit("seen"))
+    update_history(later, store, at(2))
+    earlier = history_of(spark, reading("A", 1), reading("B", 1))
+    changes = [update_history(earlier, store, at(1)) for _ in range(2)]
+    assert [(change.rows_added, change.total_rows) for change in changes] == [(2, 3), (0, 3)]
+    shown = store.read().select("cpmrn", "isDischarged", "reviewNote")
+    assert_rows(shown, [("A", False, None), ("A", False, "seen"), ("B", True, None)])
+    withdraw_edit(store, 1)
+    assert_rows(store.read(), earlier)
+
+
 def test_without_a_stream_edits_are_put_in_order_at_once(spark, tmp_path):
     store = HistoryStore(spark, str(tmp_path))
     store.replace(history_of(spark, reading("A", 1), reading("A", 2)))

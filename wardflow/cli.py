@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardflow.catalog import named_queries
-from wardflow.jobs import cohorts, edits, exports, studies, vitals
+from wardflow.jobs import change_feed, cohorts, edits, exports, studies, vitals
 from wardflow.jobs.flags import write_feature_table
 from wardflow.jobs.patients import look_up_bed
 from wardflow.schemas import EXPORT_LINE, HISTORY
@@ -74,7 +74,7 @@ _OPTIONS: dict[str, dict[str, dict[str, Any]]] = {
     "at": {
         "--at": {
             "type": datetime.fromisoformat,
-            "help": "when the edit takes effect among the streamed runs; by default after them all",
+            "help": "when this takes effect among the runs and edits; by default after them all",
         }
     },
     "as-of": {"--as-of": {"required": True, "type": datetime.fromisoformat, "help": "a UTC time"}},
@@ -121,6 +121,7 @@ def refresh_vitals(spark: SparkSession, args: Namespace) -> Report:
         patients_format=args.patients_format,
         history_format=args.history_format,
         initial=_initial(spark, args),
+        at=args.at,
     )
     return asdict(report)
 
@@ -134,7 +135,7 @@ def load_vitals(spark: SparkSession, args: Namespace) -> Report:
 def update_history(spark: SparkSession, args: Namespace) -> Report:
     """Merge a ready table of readings into the history."""
     snapshot = readers.read_history(spark, args.snapshot, args.snapshot_format)
-    return asdict(vitals.update_history(snapshot, _store(spark, args)))
+    return asdict(vitals.update_history(snapshot, _store(spark, args), args.at))
 
 
 def stream_vitals(spark: SparkSession, args: Namespace) -> Report:
@@ -190,7 +191,7 @@ def backfill_history(spark: SparkSession, args: Namespace) -> Report:
 
 
 def list_edits(spark: SparkSession, args: Namespace) -> Report:
-    """Show the history's enrolments, imports and repairs, and whether each is in effect."""
+    """Show the history's logged edits and refreshes, and whether each is in effect."""
     return {"edits": [asdict(edit) for edit in edits.list_edits(_store(spark, args))]}
 
 
@@ -204,6 +205,13 @@ def history_as_of(spark: SparkSession, args: Namespace) -> Report:
     return _written(_store(spark, args).read_as_of(args.as_of), args.output)
 
 
+def publish_changes(spark: SparkSession, args: Namespace) -> Report:
+    """Add to a feed the rows that the history has gained and lost since the feed's last entry."""
+    feed = StoredTable(spark, args.output)
+    written = change_feed.publish_changes(_store(spark, args), feed)
+    return {"rows_written": written, "folders": feed.paths()}
+
+
 def patient_history(spark: SparkSession, args: Namespace) -> Report:
     """Write every stored reading of some patients, opening only the months that hold them."""
     wanted = spark.range(1).select(F.explode(F.lit(args.cpmrn)).alias("cpmrn"))
@@ -322,9 +330,9 @@ def query(spark: SparkSession, args: Namespace) -> Report:
 
 # Each command with its groups of options. Its name is the function's, and its help the docstring.
 _COMMANDS: dict[Command, Sequence[str]] = {
-    refresh_vitals: ("patients", "history", "initial"),
+    refresh_vitals: ("patients", "history", "initial", "at"),
     load_vitals: ("export", "history"),
-    update_history: ("snapshot", "history", "initial"),
+    update_history: ("snapshot", "history", "initial", "at"),
     stream_vitals: ("feed", "history", "initial", "output", "every"),
     stream: ("stream", "output", "every"),
     enrol_cohort: ("patients", "list", "history", "initial", "at"),
@@ -334,6 +342,7 @@ _COMMANDS: dict[Command, Sequence[str]] = {
     list_edits: ("history", "initial"),
     withdraw_edit: ("history", "initial", "edit"),
     history_as_of: ("history", "initial", "as-of", "output"),
+    publish_changes: ("history", "initial", "output"),
     patient_history: ("history", "initial", "patient", "output"),
     experiment_extract: ("patients", "history", "initial", "output"),
     cohort_features: ("list", "patients", "output"),

@@ -1,4 +1,4 @@
-"""Changes to the history other than runs: enrolments, flag imports, backfills and compactions.
+"""Changes to the history other than streamed runs: enrolments, imports, repairs and refreshes.
 
 An edit is first logged with its time and its rows, and then applied from the log. If a run turns up
 late, the stream can therefore take the history back, and make every later edit again on top of it.
@@ -8,11 +8,12 @@ An edit made by mistake is withdrawn in the same way: all that followed it is ma
 from __future__ import annotations
 
 import logging
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import datetime
 
 from pyspark.sql import DataFrame
 
+from wardflow.jobs.runs import merge_snapshot
 from wardflow.operators import history
 from wardflow.operators.history import complete_columns, conform, without_stay
 from wardflow.operators.joins import narrow_to
@@ -24,6 +25,7 @@ from wardflow.sources.timeline import WITHDRAWAL, Edit, EditLog, latest_step, po
 logger = logging.getLogger(__name__)
 
 ENROLMENT, FLAG_IMPORT, BACKFILL, COMPACTION = "enrolment", "flag import", "backfill", "compaction"
+REFRESH = "refresh"
 
 
 @dataclass(frozen=True)
@@ -46,6 +48,18 @@ def log_edit(
     return log.rows(log.add(kind, complete_columns(rows).select(HISTORY.names), at))
 
 
+def logged_refresh(
+    store: HistoryStore, snapshot: DataFrame, at: datetime | None = None
+) -> HistoryChange:
+    """Log a batch run with its whole snapshot, extra columns too, and merge it in its place.
+
+    Returns what it added there, with the total after the later steps have been applied again.
+    """
+    refresh = EditLog(store.table).add(REFRESH, conform(snapshot), at)
+    own = _apply_pending(store).get(refresh.number, HistoryChange(0, 0, 0))
+    return replace(own, total_rows=sum(store.table.folders.values()))
+
+
 def list_edits(store: HistoryStore) -> list[EditReport]:
     """A history's edits in the order of logging. One counts as applied until it is undone."""
     log = EditLog(store.table)
@@ -76,8 +90,12 @@ def apply_new_edits(store: HistoryStore) -> HistoryChange:
     In a streamed history, an edit that belongs before something already applied is left for the
     stream's next pass, which has the snapshots to apply again after it.
     """
-    log = EditLog(store.table)
-    change = HistoryChange(0, 0, sum(store.table.folders.values()))
+    unchanged = HistoryChange(0, 0, sum(store.table.folders.values()))
+    return [unchanged, *_apply_pending(store).values()][-1]
+
+
+def _apply_pending(store: HistoryStore) -> dict[int, HistoryChange]:
+    log, changes = EditLog(store.table), {}
     is_streamed = bool(position_of(store.table))
     if not is_streamed and (pending := log.pending()):
         rewind(store.table, pending[0].position, store.oldest_version)
@@ -85,8 +103,8 @@ def apply_new_edits(store: HistoryStore) -> HistoryChange:
         if is_streamed and edit.position < latest_step(store.table.version):
             logger.warning("%s %d is late and waits for the stream", edit.kind, edit.number)
         else:
-            change = apply_edit(store, log, edit)
-    return change
+            changes[edit.number] = apply_edit(store, log, edit)
+    return changes
 
 
 def apply_edit(store: HistoryStore, log: EditLog, edit: Edit) -> HistoryChange:
@@ -120,9 +138,9 @@ def _compact(store: HistoryStore, _: DataFrame, progress: Progress) -> HistoryCh
     return store.replace(history.compact(stored), without_stay(stored), progress)
 
 
-def _leave_as_it_is(store: HistoryStore, rows: DataFrame, progress: Progress) -> HistoryChange:
+def _leave_as_it_is(store: HistoryStore, _: DataFrame, progress: Progress) -> HistoryChange:
     """The history has been taken back already, and this makes that state its newest."""
-    return store.append(rows.limit(0), progress)
+    return store.append(store.read().limit(0), progress)
 
 
 _APPLY = {
@@ -130,5 +148,6 @@ _APPLY = {
     FLAG_IMPORT: _import_flags,
     BACKFILL: _backfill,
     COMPACTION: _compact,
+    REFRESH: merge_snapshot,
     WITHDRAWAL: _leave_as_it_is,
 }

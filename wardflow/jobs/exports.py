@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -26,12 +26,16 @@ from wardflow.jobs.flags import explode_orders
 from wardflow.operators.distress import FLAG_COLUMNS, with_distress_flags
 from wardflow.operators.documents import (
     DOCUMENT,
+    REJECTION,
     REJECTION_REASONS,
     accepted_documents,
-    current_documents,
+    latest_versions,
+    line_columns,
     parse_lines,
     portable_documents,
     rejected_lines,
+    screened_lines,
+    split_rejections,
     typed_patients,
     whole_patients,
 )
@@ -72,6 +76,9 @@ EXAMPLE_RULES = {
 # Documents change while their patient is in care, so an export touches few months of admission.
 _PARTITION_TIME = "ICUAdmitDate"
 
+# The part of an ingest's write that takes the rejected lines. No version of the table names it.
+_REJECTED_PART = "rejected"
+
 
 @dataclass(frozen=True)
 class LineCounts:
@@ -228,23 +235,30 @@ def export_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The seven distress flags of each document; the other lines are quarantined."""
     spark.conf.set(REPEATED_KEYS_SETTING, spark.conf.get(REPEATED_KEYS_SETTING, "true"))
     lines = read_export(spark, f"{data_dir}/patient_export.parquet", "parquet")
-    quarantine_lines(lines, work_folder(spark, "export-features"))
-    return line_flags(lines).select("line_id", "_id", *FLAG_COLUMNS)
+    flags, _ = stage_documents(lines, _version_flags, work_folder(spark, "export-features"))
+    return flags.select("line_id", "_id", *FLAG_COLUMNS)
+
+
+def stage_documents(
+    lines: DataFrame, derive: Callable[[DataFrame], DataFrame], location: str
+) -> tuple[DataFrame, LineCounts]:
+    """Write down what ``derive`` makes of the screened lines, and quarantine the rejected ones.
+
+    Every line is parsed once. Returns the derived rows of the documents.
+    """
+    documents, rejected = split_rejections(materialize(derive(screened_lines(lines))))
+    return documents, _quarantine(lines, rejected, location)
 
 
-def quarantine_lines(lines: DataFrame, location: str) -> LineCounts:
-    """Store the lines that are no documents, with line number, reason and text, once each."""
+def _quarantine(lines: DataFrame, rejected: DataFrame, location: str) -> LineCounts:
+    """Store the ``rejected`` of some ``lines``, with line number, reason and text, once each."""
     table = rejected_table(lines.sparkSession, location)
-    seen = Observation()
-    lines = lines.observe(seen, F.count("*").alias("lines"))
     if table.exists():
-        with scratch_space(lines.sparkSession):
-            rejected = materialize(rejected_lines(lines))
-            quarantined = rejected.count()
-            table.append(rejected.subtract(table.read()))
+        quarantined = rejected.count()
+        table.append(rejected.subtract(table.read()))
     else:
-        quarantined = table.append(rejected_lines(lines))
-    counts = LineCounts(seen.get["lines"], quarantined)
+        quarantined = table.append(rejected)
+    counts = LineCounts(lines.count(), quarantined)
     logger.info("checked the export: %s", counts)
     return counts
 
@@ -256,8 +270,12 @@ def rejected_table(spark: SparkSession, location: str) -> StoredTable:
 
 def line_flags(lines: DataFrame) -> DataFrame:
     """The seven distress flags of every line that is a document."""
-    flagged = with_distress_flags(typed_patients(accepted_documents(lines)))
-    return flagged.select("_id", "line_id", "updatedAt", *FLAG_COLUMNS)
+    return _version_flags(accepted_documents(lines))
+
+
+def _version_flags(documents: DataFrame) -> DataFrame:
+    flagged = with_distress_flags(typed_patients(documents))
+    return flagged.select("_id", *line_columns(documents), "updatedAt", *FLAG_COLUMNS)
 
 
 def export_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -279,15 +297,29 @@ def export_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ingest_export(lines: DataFrame, table: StoredTable) -> IngestReport:
-    """Replace a patient table by the latest version of each document of an export."""
-    counts = quarantine_lines(lines, table.location)
+    """Replace a patient table by the latest version of each document of an export.
+
+    Every line is parsed once, and one write holds both the documents and the rejected lines.
+    """
+    rows = _latest_whole(screened_lines(lines))
+    part = F.when(F.col("_id").isNull(), _REJECTED_PART).otherwise(month_part(_PARTITION_TIME))
+    staged = table.stage_parts(rows.withColumn(PART, part))
+    folders = {name: size for name, size in staged.items() if part_of(name) != _REJECTED_PART}
+    set_aside = table.spark.read.schema(rows.schema).parquet(*table.paths(staged.keys() - folders))
+    _, rejected = split_rejections(set_aside)
+    counts = _quarantine(lines, rejected, table.location)
     counts.require_documents()
-    written = _store_documents(table, current_documents(lines), kept={})
+    table.publish(folders, rows.drop(REJECTION))
+    written = sum(folders.values())
     report = IngestReport(counts.lines_read, counts.lines_quarantined, written)
     logger.info("ingested into %s: %s", table.location, report)
     return report
 
 
+def _latest_whole(documents: DataFrame) -> DataFrame:
+    return latest_versions(whole_patients(documents))
+
+
 def _store_documents(table: StoredTable, documents: DataFrame, kept: dict[str, int]) -> int:
     folders = kept | table.stage_parts(documents.withColumn(PART, month_part(_PARTITION_TIME)))
     table.publish(folders, documents)
@@ -331,8 +363,7 @@ def upsert_export(
     that a document leaves or enters are rewritten. Returns the new table with the ``action`` taken
     on each document.
     """
-    quarantine_lines(lines, table.location)
-    incoming = materialize(current_documents(lines))
+    incoming, _ = stage_documents(lines, _latest_whole, table.location)
     stored = table.read() if table.exists() else initial
     if stored is None:
         stored = incoming.limit(0)

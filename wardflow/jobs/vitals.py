@@ -12,12 +12,13 @@ from pyspark.sql import functions as F
 
 from wardflow.functions.values import hours_between
 from wardflow.jobs import edits
-from wardflow.jobs.exports import quarantine_lines
+from wardflow.jobs.exports import stage_documents
 from wardflow.jobs.patients import PLACEHOLDER_CPMRN
+from wardflow.jobs.runs import merge_snapshot
 from wardflow.operators import history, vitals
 from wardflow.operators.cohorts import enrolled_stays
 from wardflow.operators.distress import FLAG_COLUMNS, with_distress_flags
-from wardflow.operators.documents import accepted_documents, latest_versions, typed_patients
+from wardflow.operators.documents import latest_versions, typed_patients
 from wardflow.operators.history import (
     admitted_stays,
     complete_columns,
@@ -26,7 +27,6 @@ from wardflow.operators.history import (
     latest_flag,
     unseen_readings,
     with_stay,
-    without_stay,
 )
 from wardflow.operators.joins import join_lookup, narrow_to, rows_with_keys
 from wardflow.operators.patients import admitted, preferred
@@ -42,9 +42,10 @@ from wardflow.schemas import (
 )
 from wardflow.session import REPEATED_KEYS_SETTING, materialize, scratch_space, work_folder
 from wardflow.sources.csv_files import flag_edits, history_records
-from wardflow.sources.history_store import HistoryChange, HistoryStore, Progress
+from wardflow.sources.history_store import HistoryChange, HistoryStore
 from wardflow.sources.readers import JSON_LINES, read_cohort, read_export, read_patients, spread
 from wardflow.sources.stored import StoredTable
+from wardflow.sources.timeline import position_of
 
 logger = logging.getLogger(__name__)
 
@@ -158,24 +159,28 @@ def refresh_vitals(
     patients_format: str = "parquet",
     history_format: str = "parquet",
     initial: DataFrame | None = None,
+    at: datetime | None = None,
 ) -> RefreshReport:
     """One scheduled run: merge the admitted patients' readings into the stored history.
 
-    A history that does not exist yet starts from ``initial``, or empty.
+    A history that does not exist yet starts from ``initial``, or empty. For ``at``, see
+    :func:`update_history`.
     """
     store = HistoryStore(spark, history_location, history_format, initial)
     patients = read_patients(spark, patients_location, patients_format, _VITALS_FIELDS)
-    return refresh_from(patients, store)
+    return refresh_from(patients, store, at)
 
 
-def refresh_from(patients: DataFrame, store: HistoryStore) -> RefreshReport:
+def refresh_from(
+    patients: DataFrame, store: HistoryStore, at: datetime | None = None
+) -> RefreshReport:
     """Merge the readings of the admitted ``patients`` into a history.
 
     A fetch that finds nobody admitted is more likely broken than true, so it writes nothing.
     """
     patients_read = admitted(patients).count()
     if patients_read:
-        change = update_history(vitals_snapshot(patients), store)
+        change = update_history(vitals_snapshot(patients), store, at)
     else:
         logger.warning("nobody is admitted; %s is left as it is", store.table.location)
         change = HistoryChange(0, 0, history.usable(store.read()).count())
@@ -183,36 +188,20 @@ def refresh_from(patients: DataFrame, store: HistoryStore) -> RefreshReport:
     return RefreshReport(**asdict(change), patients_read=patients_read)
 
 
-def update_history(snapshot: DataFrame, store: HistoryStore) -> HistoryChange:
+def update_history(
+    snapshot: DataFrame, store: HistoryStore, at: datetime | None = None
+) -> HistoryChange:
     """Merge a ready snapshot into a history. An empty snapshot discharges every stay.
 
     The snapshot is written down first, so that every step sees the same rows even if the source
-    is live. The first snapshot of an empty history is stored with the flags that it brings.
+    is live. If it was taken ``at`` a given time, or the history is streamed, it is kept in the edit
+    log. It then takes effect in the order of time, can be withdrawn, and is merged again when an
+    earlier step turns up late or is withdrawn.
     """
+    if at or position_of(store.table):
+        return edits.logged_refresh(store, snapshot, at)
     with scratch_space(snapshot.sparkSession):
-        snapshot = materialize(conform(snapshot))
-        if not store.is_empty():
-            added = history.new_readings(conform(store.read_related(snapshot)), snapshot)
-        elif snapshot.isEmpty():
-            return HistoryChange(0, 0, 0)
-        else:
-            added = with_stay(snapshot)
-        return apply_snapshot(snapshot, added, store)
-
-
-def apply_snapshot(
-    snapshot: DataFrame, added: DataFrame, store: HistoryStore, progress: Progress | None = None
-) -> HistoryChange:
-    """Mark the stays that a snapshot lacks, append what it adds, and quarantine keyless rows."""
-    open_rows = conform(store.read_open())
-    change = store.update_open(
-        changed=history.mark_discharged(with_stay(open_rows), snapshot),
-        added=added,
-        quarantine=without_stay(open_rows.unionByName(snapshot, allowMissingColumns=True)),
-        progress=progress,
-    )
-    logger.info("updated %s: %s", store.table.location, change)
-    return change
+        return merge_snapshot(store, materialize(conform(snapshot)))
 
 
 def live_vitals_first_load(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -238,11 +227,16 @@ def load_vitals_from_export(
     """
     store = HistoryStore(spark, history_location, history_format)
     lines = read_export(spark, export_location, export_format)
-    counts = quarantine_lines(lines, store.table.location)
-    counts.require_documents()
-    patients = latest_versions(typed_patients(accepted_documents(lines), _VITALS_FIELDS))
+
+    def latest(documents: DataFrame) -> DataFrame:
+        typed = typed_patients(documents, _VITALS_FIELDS)
+        needed = F.when(F.col("isCurrentlyAdmitted"), F.col("vitals"))
+        return latest_versions(typed.withColumn("vitals", needed))
+
     with scratch_space(spark):
-        refreshed = refresh_from(materialize(admitted(patients)), store)
+        patients, counts = stage_documents(lines, latest, store.table.location)
+        counts.require_documents()
+        refreshed = refresh_from(patients, store)
     return LoadReport(
         **asdict(refreshed),
         documents_read=counts.documents_read,

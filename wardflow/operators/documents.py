@@ -41,6 +41,9 @@ _FREE_TEXT = ("chiefComplaint", "otherComplications", "onSet")
 # Why a line is no document. The first that applies is given.
 REJECTION_REASONS = ("blank", "not_json", "not_object", "no_id")
 
+# The column in which a screened line that is no document keeps its reason and its text.
+REJECTION = "rejection"
+
 _UNPARSED = (
     " is valid JSON that Spark cannot hold: it exceeds 128 MB, has a key of over 50,000 characters"
     f" or a number of over 100,000 digits, or repeats a key while {REPEATED_KEYS_SETTING} is off"
@@ -88,12 +91,43 @@ def rejected_lines(lines: DataFrame) -> DataFrame:
     return parse_lines(lines).where(F.col("_id").isNull()).select("line_id", "reason", "body")
 
 
+def screened_lines(lines: DataFrame) -> DataFrame:
+    """The accepted documents and the rejected lines as one table, so that one parse serves both.
+
+    A rejected line has only its ``line_id`` and its ``REJECTION``. Typing and the choice of latest
+    versions pass such rows on, and :func:`split_rejections` takes them out again.
+    """
+    is_document = F.col("_id").isNotNull()
+    return parse_lines(lines).select(
+        "line_id",
+        "_id",
+        F.when(~is_document, F.struct("reason", "body")).alias(REJECTION),
+        *(F.when(is_document, F.col(name)).alias(name) for name in ("body", "parsed")),
+    )
+
+
+def split_rejections(screened: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The documents among rows made from :func:`screened_lines`, and the :func:`rejected_lines`."""
+    is_document = F.col("_id").isNotNull()
+    rejected = screened.where(~is_document).select("line_id", f"{REJECTION}.*")
+    return screened.where(is_document).drop(REJECTION), rejected
+
+
+def line_columns(documents: DataFrame) -> list[str]:
+    """The columns that describe a row's line rather than its patient."""
+    return [name for name in ("line_id", REJECTION) if name in documents.columns]
+
+
 def latest_versions(versions: DataFrame) -> DataFrame:
     """Per ``_id`` the row with the latest ``updatedAt`` (null earliest), then greatest line.
 
-    Spark keeps only each task's best version of an id before it shuffles.
+    Spark keeps only each task's best version of an id before it shuffles. Each rejected line
+    stands alone, so they all stay and are spread over the tasks.
     """
-    newest_first = Window.partitionBy("_id").orderBy(F.desc("updatedAt"), F.desc("line_id"))
+    keys = [F.col("_id")]
+    if REJECTION in versions.columns:
+        keys.append(F.when(F.col("_id").isNull(), F.col("line_id")))
+    newest_first = Window.partitionBy(*keys).orderBy(F.desc("updatedAt"), F.desc("line_id"))
     ranked = versions.withColumn("_rank", F.row_number().over(newest_first))
     return ranked.where(F.col("_rank") == 1).drop("_rank")
 
@@ -125,13 +159,14 @@ def _typed_field(name: str, data_type: DataType) -> Column:
 def typed_patients(documents: DataFrame, schema: StructType = PATIENT) -> DataFrame:
     """Parsed lines as ``line_id`` and the columns of ``schema``; versions and repeats stay."""
     typed = [_typed_field(field.name, field.dataType) for field in schema]
-    return documents.select("line_id", *typed)
+    return documents.select(*line_columns(documents), *typed)
 
 
 def whole_patients(documents: DataFrame, schema: StructType = PATIENT) -> DataFrame:
     """The typed columns, all kept fields as one unwrapped value, and ``line_id``."""
     typed = [_typed_field(field.name, field.dataType) for field in schema]
-    return documents.select(*typed, _whole_document().alias(WHOLE_DOCUMENT), "line_id")
+    whole = _whole_document().alias(WHOLE_DOCUMENT)
+    return documents.select(*typed, whole, *line_columns(documents))
 
 
 @cache

@@ -124,7 +124,8 @@ class EditLog:
         return [edit for edit in ordered if not (edit.is_in(version) or edit.number in withdrawn)]
 
     def rows(self, edit: Edit) -> DataFrame:
-        return self._table.read([edit.folder])
+        """An edit's rows, with the columns that they were logged with."""
+        return self._table.spark.read.parquet(*self._table.paths([edit.folder]))
 
     def size(self, edit: Edit) -> int:
         """How many stays or readings an edit names."""

@@ -27,8 +27,9 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from wardflow.functions.values import hours_between
+from wardflow.jobs.change_feed import changes_since
 from wardflow.jobs.edits import apply_edit
-from wardflow.jobs.vitals import apply_snapshot
+from wardflow.jobs.runs import apply_snapshot
 from wardflow.operators.history import (
     TIME,
     conform,
@@ -57,7 +58,15 @@ from wardflow.session import materialize, scratch_space, work_folder
 from wardflow.sources.history_store import HistoryChange, HistoryStore
 from wardflow.sources.readers import read_table
 from wardflow.sources.stored import StoredTable
-from wardflow.sources.timeline import Edit, EditLog, Position, latest_step, position_of, rewind
+from wardflow.sources.timeline import (
+    Edit,
+    EditLog,
+    Position,
+    latest_step,
+    position_of,
+    rewind,
+    version_as_of,
+)
 from wardflow.streaming.batches import start, stream_table
 
 logger = logging.getLogger(__name__)
@@ -166,6 +175,18 @@ def stream_history_as_of(
     return usable(store.read_as_of(time))
 
 
+def stream_history_changes(
+    spark: SparkSession, data_dir: str, since: datetime = datetime(2024, 3, 31, 1, tzinfo=UTC)
+) -> DataFrame:
+    """Merge every snapshot, and list what a copy of the history from an earlier time must change.
+
+    Each row has a ``delta``: how many copies of it to add or, below 0, to take away. A row that has
+    since been marked as discharged comes twice, once to go and once to come.
+    """
+    store, _ = _merged(spark, data_dir)
+    return changes_since(store, version_as_of(store.table, since))
+
+
 def _merged(spark: SparkSession, data_dir: str) -> tuple[HistoryStore, StoredTable]:
     history = spark.read.schema(HISTORY).parquet(f"{data_dir}/vitals_history.parquet")
     store = HistoryStore(spark, work_folder(spark, "history"), initial=history)
@@ -181,9 +202,10 @@ def merge_snapshots(
 
     Runs and logged edits take effect in the order of their times, whatever their order of arrival:
     for a late one the history is taken back to where it belongs, and the later runs and edits are
-    applied again. Only a write that is in no log, such as a batch refresh, is never undone. A run
-    from before such a write adds its readings to the history as it is, and discharges nobody. So
-    does a run from before the first, if the history was taken over and ``store`` lacks that table.
+    applied again. Batch refreshes of a streamed history are logged too. Only a write that is in no
+    log, such as a direct one to ``store``, is never undone. A run from before such a write adds its
+    readings to the history as it is, and discharges nobody. So does a run from before the first, if
+    the history was taken over and ``store`` lacks that table.
 
     A run's counts are recorded with the version that holds its rows, and the log is derived from
     them, so a stop between the two loses nothing. Returns what each applied run changed.

@@ -48,6 +48,15 @@ STREAM_HISTORY_AS_OF = f"""{WITH}, runs AS (
     SELECT * FROM ({_RUNS}) WHERE run_at <= TIMESTAMP '2024-03-31 01:00:00'
 ), {_FROM_RUNS}, {_MERGED}"""
 
+STREAM_HISTORY_CHANGES = f"""
+SELECT * EXCLUDE (weight), sum(weight)::BIGINT AS delta
+FROM (
+    SELECT *, 1 AS weight FROM ({LIVE_VITALS_STREAM})
+    UNION ALL
+    SELECT *, -1 FROM ({STREAM_HISTORY_AS_OF})
+)
+GROUP BY ALL HAVING sum(weight) != 0"""
+
 STREAM_RUN_LOG = f"""{_WITH}, counted AS (
     SELECT run_id, runs.run_at,
         CASE WHEN step IS NOT NULL THEN 'applied' WHEN finished THEN 'empty' ELSE 'unfinished' END
