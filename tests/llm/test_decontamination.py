@@ -52,6 +52,13 @@ def items_of(spark, rows):
     return with_clashes(spark.createDataFrame(rows, "item_id long, text string"))
 
 
+def test_every_character_joins_or_parts_words_as_stated(spark):
+    codes = [*range(0x250), 0x2028, 0x212A, 0x3000, 0x1F600]
+    text = "".join(f"X{chr(code)}" for code in codes)
+    postings = build_index(documents(spark, [text])).postings.orderBy("position")
+    assert [row.term for row in postings.collect()] == words_of(text)
+
+
 @pytest.mark.parametrize("slop, longest", [(0, 70), (3, 10)])
 def test_phrase_matches_equal_those_at_every_start(spark, slop, longest):
     rng = random.Random(slop)

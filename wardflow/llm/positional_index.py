@@ -20,8 +20,8 @@ from pyspark.sql import functions as F
 from wardflow.llm.frames import stored
 from wardflow.operators.joins import join_lookup, narrow_to
 
-# Digits, lower-case ASCII letters and everything beyond ASCII.
-TERM_PATTERN = r"[a-z0-9\x{80}-\x{10FFFF}]+"
+# Words are made of digits, ASCII letters and everything beyond ASCII.
+_SEPARATORS = "".join(char for char in map(chr, range(128)) if not char.isalnum())
 
 # No word is empty, so this term can close every document. Its position is the document's length.
 _END = ""
@@ -33,8 +33,10 @@ _BLOCK = 32
 def terms_of(text: str) -> Column:
     """The words of a text column, with A-Z lower-cased. A null text has none."""
     whole = F.coalesce(F.col(text).cast("string"), F.lit(""))
-    lowered = F.translate(whole, string.ascii_uppercase, string.ascii_lowercase)
-    return F.regexp_extract_all(lowered, F.lit(TERM_PATTERN), 0)
+    blanked = F.translate(
+        whole, string.ascii_uppercase + _SEPARATORS, string.ascii_lowercase + " " * len(_SEPARATORS)
+    )
+    return F.array_remove(F.split(blanked, " "), "")
 
 
 @dataclass(frozen=True)
@@ -62,11 +64,10 @@ def build_index(docs: DataFrame, location: str | None = None) -> PositionalIndex
     text is a document without words, and an empty table gives an empty index.
     """
     numbered = docs.select(
-        F.monotonically_increasing_id().alias("doc"),
-        F.col("doc_id").cast("long"),
-        F.array_append(terms_of("text"), _END).alias("terms"),
+        F.monotonically_increasing_id().alias("doc"), F.col("doc_id").cast("long"), "text"
     )
-    words = numbered.select("doc", "doc_id", F.posexplode_outer("terms").alias("position", "term"))
+    terms = F.concat(terms_of("text"), F.array(F.lit(_END)))
+    words = numbered.select("doc", "doc_id", F.posexplode(terms).alias("position", "term"))
     doc_id = F.when(F.col("term") == _END, F.col("doc_id")).alias("doc_id")
     # Ordering by a number brings a term's postings together at the cost of a radix sort.
     segments = words.select("term", "doc", "position", doc_id).sortWithinPartitions(F.hash("term"))
