@@ -235,7 +235,7 @@ def export_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The seven distress flags of each document; the other lines are quarantined."""
     spark.conf.set(REPEATED_KEYS_SETTING, spark.conf.get(REPEATED_KEYS_SETTING, "true"))
     lines = read_export(spark, f"{data_dir}/patient_export.parquet", "parquet")
-    flags, _ = stage_documents(lines, _version_flags, work_folder(spark, "export-features"))
+    flags, _ = stage_documents(lines, version_flags, work_folder(spark, "export-features"))
     return flags.select("line_id", "_id", *FLAG_COLUMNS)
 
 
@@ -270,10 +270,11 @@ def rejected_table(spark: SparkSession, location: str) -> StoredTable:
 
 def line_flags(lines: DataFrame) -> DataFrame:
     """The seven distress flags of every line that is a document."""
-    return _version_flags(accepted_documents(lines))
+    return version_flags(accepted_documents(lines))
 
 
-def _version_flags(documents: DataFrame) -> DataFrame:
+def version_flags(documents: DataFrame) -> DataFrame:
+    """The id, time and seven flags of each parsed line. Rejected lines are passed on."""
     flagged = with_distress_flags(typed_patients(documents))
     return flagged.select("_id", *line_columns(documents), "updatedAt", *FLAG_COLUMNS)
 

@@ -14,9 +14,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from wardflow.functions.values import HOUR, period_number, period_start
-from wardflow.jobs.exports import line_flags, rejected_table
+from wardflow.jobs.exports import rejected_table, version_flags
 from wardflow.operators.distress import FLAG_COLUMNS
-from wardflow.operators.documents import latest_versions, rejected_lines
+from wardflow.operators.documents import latest_versions, screened_lines, split_rejections
 from wardflow.operators.history import FAST_RR, TIME, dated
 from wardflow.operators.joins import join_lookup
 from wardflow.operators.sequences import Windows, by_key_size
@@ -65,13 +65,17 @@ def _start_flagging(
     on_versions: Callable[[DataFrame, int], None],
     every: str | None,
 ) -> StreamingQuery:
-    """Quarantine each batch's unreadable lines and pass on the flags of the others."""
+    """Quarantine each batch's unreadable lines and pass on the flags of the others.
+
+    Every line is read and parsed once; only the flags and the rejected lines are written down.
+    """
     quarantine = rejected_table(lines.sparkSession, location)
 
     def on_batch(arrived: DataFrame, batch: int) -> None:
-        arrived = spread(arrived)
-        append_once(quarantine, rejected_lines(arrived), batch)
-        on_versions(line_flags(arrived), batch)
+        screened = materialize(version_flags(screened_lines(spread(arrived))))
+        versions, rejected = split_rejections(screened)
+        append_once(quarantine, rejected, batch)
+        on_versions(versions, batch)
 
     return start(lines, location, on_batch, every)
 
