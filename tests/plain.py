@@ -11,8 +11,8 @@ import json
 import math
 import re
 from collections import Counter, defaultdict
-from datetime import datetime, timedelta
-from itertools import groupby
+from datetime import UTC, datetime, timedelta
+from itertools import groupby, pairwise
 from statistics import fmean, pstdev
 
 from tests.comparing import comparable, table_rows
@@ -448,6 +448,29 @@ def readings_of(documents: list[dict]) -> list[tuple]:
 
 def study_history(data_dir: str, enrol_at: datetime, import_at: datetime) -> list[tuple]:
     """The history after the finished runs, an enrolment and a flag import, one by one in time."""
+    *_, (_, rows) = _study_states(data_dir, enrol_at, import_at)
+    return rows
+
+
+def stream_audit_trail(
+    data_dir: str,
+    enrol_at: datetime = datetime(2024, 3, 31, 1, tzinfo=UTC),
+    import_at: datetime = datetime(2024, 3, 31, 9, tzinfo=UTC),
+) -> list[tuple]:
+    """Rows keep their places from step to step here, so each is compared with its former self."""
+    changes, states = defaultdict(list), _study_states(data_dir, enrol_at, import_at)
+    for number, ((_, before), (step, after)) in enumerate(pairwise(states), 1):
+        for old, new in zip(before, after):
+            if old[9:] != new[9:]:
+                turned = (new[10] > old[10], new[9] > old[9], new[9] < old[9])
+                changes[number, *step, *new[:2]].append((0, 0, 0, *turned))
+        for new in after[len(before) :]:
+            changes[number, *step, *new[:2]].append((1, new[9], 0, 0, 0, 0))
+    return [(*key, *map(sum, zip(*counts))) for key, counts in changes.items()]
+
+
+def _study_states(data_dir: str, enrol_at: datetime, import_at: datetime):
+    """The stored rows, and then each step's kind, id and time with the rows that it leaves."""
     snapshots, edits = table_rows(data_dir, "patient_snapshots"), edited_flags(data_dir)
     beds = {tuple(map(row.get, LISTED_BED)) for row in table_rows(data_dir, "cohort_list")}
     enrolled = {
@@ -466,8 +489,6 @@ def study_history(data_dir: str, enrol_at: datetime, import_at: datetime) -> lis
 
     def merge(rows, run_id):
         fetched = [row for row in snapshots if row["run_id"] == run_id]
-        if not any(row["isCurrentlyAdmitted"] for row in fetched):
-            return rows
         snapshot, known = readings_of(fetched), {row[:2] + row[5:8] for row in rows}
         by_time = sorted(rows, key=lambda row: (row[7] or datetime.min, row[9]))
         chosen, present = {row[:2]: row[9] for row in by_time}, {row[:2] for row in snapshot}
@@ -475,14 +496,16 @@ def study_history(data_dir: str, enrol_at: datetime, import_at: datetime) -> lis
         marked = [(*row[:10], row[10] or row[:2] not in present) for row in rows]
         return marked + [(*row, chosen.get(row[:2], False), False) for row in new]
 
-    runs = [run for run in table_rows(data_dir, "snapshot_runs") if run["finished"]]
-    steps = [(run["run_at"], 0, run["run_id"], merge) for run in runs]
-    steps += [(enrol_at, 1, 0, enrol), (import_at, 1, 1, import_flags)]
+    occupied = {row["run_id"] for row in snapshots if row["isCurrentlyAdmitted"]}
+    runs = [run for run in table_rows(data_dir, "snapshot_runs") if run["run_id"] in occupied]
+    steps = [(run["run_at"], 0, run["run_id"], "run", merge) for run in runs if run["finished"]]
+    steps += [(enrol_at, 1, 1, "enrolment", enrol), (import_at, 1, 2, "flag import", import_flags)]
     stored = map(comparable, table_rows(data_dir, "vitals_history"))
     rows = [(*row[:9], bool(row[9]), bool(row[10])) for row in stored if None not in row[:2]]
-    for _, _, number, step in sorted(steps):
+    yield None, rows
+    for time, _, number, kind, step in sorted(steps):
         rows = step(rows, number)
-    return rows
+        yield (kind, number, time), rows
 
 
 def study_tables_job(data_dir: str):

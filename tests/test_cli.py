@@ -92,6 +92,8 @@ def test_a_timed_refresh_is_logged_and_published(run, tmp_path):
     assert [edit["kind"] for edit in run("list-edits --history @history")["edits"]] == ["refresh"]
     publish = "publish-changes --history @history --output @feed"
     assert [run(publish)["rows_written"] for _ in range(2)] == [1, 0]
+    audit = "audit-trail --history @history --output @trail"
+    assert [run(audit)["steps_examined"] for _ in range(2)] == [1, 0]
 
 
 def test_a_run_needs_a_history_location(run):

@@ -13,6 +13,7 @@ from tests.faults import crashing
 from tests.odd_tables import START, write_table
 from tests.rows import at, entry, history_of, patient, patients_of, reading
 from wardflow import HistoryStore, StoredTable, enrol_listed_beds, import_flags, update_history
+from wardflow.jobs.audit import record_audit_trail
 from wardflow.jobs.edits import EditReport, list_edits, withdraw_edit
 from wardflow.jobs.vitals import backfill_store, compact_store, merge_flag_edits
 from wardflow.sources.timeline import EditLog
@@ -78,6 +79,9 @@ def test_a_late_run_is_replayed_under_the_edits_despite_crashes(spark, odd_dir,
     assert len(EditLog(study.store.table).edits()) == 2
     assert_rows(study.store.read(), plain.study_history(odd_dir, enrol_at, import_at))
     assert_matches_sql(study.log.read(), STREAM_RUN_LOG, odd_dir)
+    trail = StoredTable(spark, f"{tmp_path}/trail")
+    record_audit_trail(study.store, trail)
+    assert_rows(trail.read(), plain.stream_audit_trail(odd_dir, enrol_at, import_at))
 
 
 def test_a_late_edit_waits_for_the_stream_and_reaches_only_the_rows_of_its_time(study):

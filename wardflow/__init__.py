@@ -9,6 +9,7 @@ Operators take and return DataFrames; jobs take locations and return a report::
 
 from wardflow.functions.keywords import KeywordRule
 from wardflow.functions.labs import LabRule, Limit, PresenceRule
+from wardflow.jobs.audit import record_audit_trail
 from wardflow.jobs.change_feed import publish_changes
 from wardflow.jobs.cohorts import run_cohort_features, run_cohort_from_export
 from wardflow.jobs.edits import list_edits, withdraw_edit
@@ -68,6 +69,7 @@ __all__ = [
     "read_history",
     "read_patients",
     "read_study_table",
+    "record_audit_trail",
     "refresh_vitals",
     "run_cohort_features",
     "run_cohort_from_export",

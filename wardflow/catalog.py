@@ -19,12 +19,12 @@ from wardflow.jobs import (
     trends,
     vitals,
 )
-from wardflow.streaming import current, snapshots
+from wardflow.streaming import current, snapshots, study
 
 Query = Callable[[SparkSession, str], DataFrame]
 
 _BATCH = (patients, flags, labs, cohorts, studies, exports, vitals, trends, models, proposals)
-_MODULES = (*_BATCH, snapshots, current)
+_MODULES = (*_BATCH, snapshots, study, current)
 
 
 def named_queries() -> dict[str, Query]:

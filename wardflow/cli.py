@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardflow.catalog import named_queries
-from wardflow.jobs import change_feed, cohorts, edits, exports, studies, vitals
+from wardflow.jobs import audit, change_feed, cohorts, edits, exports, studies, vitals
 from wardflow.jobs.flags import write_feature_table
 from wardflow.jobs.patients import look_up_bed
 from wardflow.schemas import EXPORT_LINE, HISTORY
@@ -212,6 +212,13 @@ def publish_changes(spark: SparkSession, args: Namespace) -> Report:
     return {"rows_written": written, "folders": feed.paths()}
 
 
+def audit_trail(spark: SparkSession, args: Namespace) -> Report:
+    """Keep a table of what each run and edit did to each stay."""
+    trail = StoredTable(spark, args.output)
+    examined = audit.record_audit_trail(_store(spark, args), trail)
+    return {"steps_examined": examined, "folders": trail.paths()}
+
+
 def patient_history(spark: SparkSession, args: Namespace) -> Report:
     """Write every stored reading of some patients, opening only the months that hold them."""
     wanted = spark.range(1).select(F.explode(F.lit(args.cpmrn)).alias("cpmrn"))
@@ -343,6 +350,7 @@ _COMMANDS: dict[Command, Sequence[str]] = {
     withdraw_edit: ("history", "initial", "edit"),
     history_as_of: ("history", "initial", "as-of", "output"),
     publish_changes: ("history", "initial", "output"),
+    audit_trail: ("history", "initial", "output"),
     patient_history: ("history", "initial", "patient", "output"),
     experiment_extract: ("patients", "history", "initial", "output"),
     cohort_features: ("list", "patients", "output"),

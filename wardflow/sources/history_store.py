@@ -80,18 +80,26 @@ class HistoryStore:
         """Every row."""
         return self._read(self.table.folders)
 
+    def at(self, version: Version) -> HistoryStore:
+        """The same history, opened at one of its versions."""
+        if version.number < self.oldest_version:
+            raise ValueError("at that time the history was its initial table; give that again")
+        past = HistoryStore(self.table.spark, self.table.location, initial=self._initial)
+        past.table.version = version
+        return past
+
     def read_as_of(self, time: datetime) -> DataFrame:
         """Every row as the streamed runs and logged edits up to ``time`` left it, late ones too.
 
         This reads a stored version and computes nothing. A write that is in no log, such as a batch
         refresh, has no time of its own and counts from the step before it.
         """
-        return self._at(version_as_of(self.table, time)).read()
+        return self.at(version_as_of(self.table, time)).read()
 
     def read_unshared(self, other: Version) -> tuple[DataFrame, DataFrame]:
         """The rows of an ``other`` version and of this one, without the folders that both have."""
         theirs, ours = other.folders.keys(), self.table.folders.keys()
-        return self._at(other)._read(sorted(theirs - ours)), self._read(sorted(ours - theirs))
+        return self.at(other)._read(sorted(theirs - ours)), self._read(sorted(ours - theirs))
 
     def read_stays(self, wanted: DataFrame) -> DataFrame:
         """Every row of the ``wanted`` stays, or of whole patients if it has no ``encounter``.
@@ -164,13 +172,6 @@ class HistoryStore:
         """Replace the rows of :meth:`read_open` by ``changed`` and add ``added``."""
         return self._write(self._closed_folders(), changed, added, quarantine, progress)
 
-    def _at(self, version: Version) -> HistoryStore:
-        if version.number < self.oldest_version:
-            raise ValueError("at that time the history was its initial table; give that again")
-        past = HistoryStore(self.table.spark, self.table.location, initial=self._initial)
-        past.table.version = version
-        return past
-
     def _write(
         self,
         kept: Mapping[str, int],
