@@ -1,11 +1,11 @@
-"""Failures on demand, and a measure of how much a query reads."""
+"""Failures on demand, and measures of how much a query reads and how a job writes."""
 
 from __future__ import annotations
 
 from contextlib import contextmanager
 
 import pytest
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, DataFrameWriter
 
 from tests.comparing import settings
 from wardflow import StoredTable
@@ -35,3 +35,21 @@ def rows_scanned(frame: DataFrame) -> int:
     scans = frame._jdf.queryExecution().executedPlan().collectLeaves()
     metrics = (scans.apply(at).metrics().get("numOutputRows") for at in range(scans.size()))
     return sum(metric.get().value() for metric in metrics if metric.isDefined())
+
+
+@contextmanager
+def plans_of_writes():
+    """Gather, by location, the physical plan of every table that is written within a block."""
+    plans = {}
+
+    def recording(write):
+        def recorded(writer, path, *args, **options):
+            plans[path] = writer._df._jdf.queryExecution().executedPlan().toString()
+            return write(writer, path, *args, **options)
+
+        return recorded
+
+    with pytest.MonkeyPatch.context() as patch:
+        for name in ("save", "parquet"):
+            patch.setattr(DataFrameWriter, name, recording(getattr(DataFrameWriter, name)))
+        yield plans

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 
 from wardflow.operators import history
 from wardflow.operators.history import conform, with_stay, without_stay
+from wardflow.session import materialize, scratch_space
 from wardflow.sources.history_store import HistoryChange, HistoryStore, Progress
 
 logger = logging.getLogger(__name__)
@@ -32,13 +33,19 @@ def merge_snapshot(
 def apply_snapshot(
     snapshot: DataFrame, added: DataFrame, store: HistoryStore, progress: Progress | None = None
 ) -> HistoryChange:
-    """Mark the stays that a snapshot lacks, append what it adds, and quarantine keyless rows."""
+    """Mark the stays that a snapshot lacks, append what it adds, and quarantine keyless rows.
+
+    The snapshot's stays are written down first. Spark then knows how few they are, and need not
+    shuffle all open rows to find that out.
+    """
     open_rows = conform(store.read_open())
-    change = store.update_open(
-        changed=history.mark_discharged(with_stay(open_rows), snapshot),
-        added=added,
-        quarantine=without_stay(open_rows.unionByName(snapshot, allowMissingColumns=True)),
-        progress=progress,
-    )
+    with scratch_space(store.table.spark):
+        present = materialize(history.distinct_stays(snapshot))
+        change = store.update_open(
+            changed=history.mark_discharged(with_stay(open_rows), present),
+            added=added,
+            quarantine=without_stay(open_rows.unionByName(snapshot, allowMissingColumns=True)),
+            progress=progress,
+        )
     logger.info("updated %s: %s", store.table.location, change)
     return change

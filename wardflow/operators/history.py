@@ -26,13 +26,18 @@ def has_stay() -> Column:
     return F.col("cpmrn").isNotNull() & F.col("encounter").isNotNull()
 
 
+def recency() -> Column:
+    """A row's time as a number that is never null: an undated row is the earliest."""
+    return F.coalesce(F.unix_micros(TIME), F.lit(-(2**63)))
+
+
 def latest_flag() -> Column:
     """An aggregate over a stay's rows: the experiment flag of its latest row.
 
     An undated row is the earliest, a null flag is false, and true wins a tie.
     """
-    recency = F.coalesce(F.unix_micros("vitalTimestamp"), F.lit(-(2**63)))
-    return F.max(F.when(F.col("isChosenForExperiment"), recency)).eqNullSafe(F.max(recency))
+    time = recency()
+    return F.max(F.when(F.col("isChosenForExperiment"), time)).eqNullSafe(F.max(time))
 
 
 def with_stay(readings: DataFrame) -> DataFrame:
@@ -151,11 +156,13 @@ def new_readings(history: DataFrame, snapshot: DataFrame) -> DataFrame:
 
 def _additions(history: DataFrame, readings: DataFrame, discharged: bool) -> DataFrame:
     # Both joins read one shuffle of `known`. With `max` in place of `max_by` the optimizer would
-    # drop the `distinct` from the second, and scan the history again for it.
+    # drop the `distinct` from the second, and scan the history again for it. Ordering by a record
+    # of time and flag would make it sort every row.
     is_chosen = F.col("isChosenForExperiment").eqNullSafe(True)
     known = history.select(*READING, is_chosen.alias("_flag")).distinct()
     unseen = join_lookup(readings, known, READING, "left_anti", nulls_match=True)
-    latest = F.max_by("_flag", F.struct("vitalTimestamp", "_flag"))
+    time = recency()
+    latest = F.max_by(time, F.when(F.col("_flag"), time)).eqNullSafe(F.max(time))
     flagged = _with_latest_flag(unseen, known, latest)
     return flagged.withColumn("isDischarged", F.lit(discharged))
 

@@ -25,6 +25,10 @@ from wardflow.sources.stay_index import StayIndex
 from wardflow.sources.stored import PART, StoredTable, Version, month_part, part_of
 from wardflow.sources.timeline import version_as_of
 
+# Readings compress to a few bytes, so millions fit one Parquet row group, which a single task must
+# read. Without a limit every rewrite leaves fewer and larger files, and the next one fewer tasks.
+ROWS_PER_FILE = 250_000
+
 _OWN_NAMES = re.compile(r"[_.].*|quarantine|edits|v\d{8}-[0-9a-f]{8}")
 
 
@@ -228,7 +232,7 @@ class HistoryStore:
             .when(is_closed, _closed_part())
             .otherwise("open")
         )
-        return self.table.stage_parts(marked.withColumn(PART, part).drop("_role"))
+        return self.table.stage_parts(marked.withColumn(PART, part).drop("_role"), ROWS_PER_FILE)
 
     def _closed_folders(self) -> dict[str, int]:
         return _closed(self.table.folders)

@@ -102,21 +102,27 @@ class StoredTable:
         return written
 
     def stage(
-        self, rows: DataFrame, partition_by: Sequence[str] = (), under: str = ""
+        self,
+        rows: DataFrame,
+        partition_by: Sequence[str] = (),
+        under: str = "",
+        rows_per_file: int | None = None,
     ) -> tuple[str, int]:
         """Write rows to a new folder that no reader sees yet; return its name and their number."""
         folder = f"{under}v{self._newest + 1:08d}-{uuid.uuid4().hex[:8]}"
         counts = Observation()
         rows = rows.observe(counts, F.count("*").alias("written"))
-        write_table(rows, f"{self.location}/{folder}", self.file_format, partition_by)
+        path = f"{self.location}/{folder}"
+        write_table(rows, path, self.file_format, partition_by, rows_per_file)
         return folder, counts.get["written"]
 
-    def stage_parts(self, rows: DataFrame) -> dict[str, int]:
+    def stage_parts(self, rows: DataFrame, rows_per_file: int | None = None) -> dict[str, int]:
         """Like :meth:`stage`, with a folder for each of the few texts in the column ``PART``."""
         # The sketch tracks far more values than there are parts, so its counts are exact.
         written = Observation()
         sizes = F.call_function("approx_top_k", F.col(PART), F.lit(1000), F.lit(10_000))
-        folder, _ = self.stage(rows.observe(written, F.to_json(sizes).alias("sizes")), [PART])
+        rows = rows.observe(written, F.to_json(sizes).alias("sizes"))
+        folder, _ = self.stage(rows, [PART], rows_per_file=rows_per_file)
         parts = json.loads(written.get["sizes"])
         return dict(sorted((f"{folder}/{PART}={part['item']}", part["count"]) for part in parts))
 
