@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tests.comparing import assert_rows
+from tests.comparing import assert_rows, settings
 from tests.rows import at, history_of, patient, patients_of, reading
 from wardflow.jobs.labs import vitals_before_reports
+from wardflow.jobs.trends import rolling_rates
 from wardflow.operators import sequences
 
 
@@ -25,3 +26,15 @@ def test_reports_meet_their_readings_in_tasks_of_bounded_size(spark, monkeypatch
     found = vitals_before_reports(ward, history_of(spark, *rows))
     assert largest_task(found) <= 25
     assert_rows(found, [(stay, 1, at(6), False, 2, 74.0, 18.0) for stay in stays])
+
+
+def test_rolling_rates_of_short_and_long_stays_take_tasks_of_bounded_size(spark, monkeypatch):
+    short = [reading(f"S{n // 5}", 7 * n, hr=60.0 + n % 31) for n in range(1000)]
+    long = [reading("long", n // 2, hr=60.0 + n % 31) for n in range(600)]
+    rows = history_of(spark, *short, *long)
+    expected = rolling_rates(rows).collect()
+    monkeypatch.setattr(sequences, "ROWS_PER_TASK", 60)
+    with settings(spark, {sequences.MAX_ROWS_SETTING: "20"}):
+        found = rolling_rates(rows)
+    assert largest_task(found) <= 180
+    assert_rows(found, expected)
