@@ -2,13 +2,23 @@
 
 from __future__ import annotations
 
+import re
+
 import pytest
 
 from tests.comparing import assert_rows
-from tests.faults import crashing
+from tests.faults import crashing, plans_of_writes
 from tests.rows import at, history_of, reading
-from wardflow import HistoryStore, StoredTable, import_flags, record_audit_trail, withdraw_edit
+from wardflow import (
+    HistoryStore,
+    StoredTable,
+    import_flags,
+    record_audit_trail,
+    update_history,
+    withdraw_edit,
+)
 from wardflow.jobs.audit import AUDIT_TRAIL, stay_effects
+from wardflow.jobs.edits import logged_refresh
 
 
 def test_turned_flags_are_told_from_added_and_removed_copies(spark):
@@ -55,3 +65,27 @@ def test_the_first_step_needs_the_table_that_was_taken_over(spark, tmp_path):
         record_audit_trail(HistoryStore(spark, f"{tmp_path}/history"), trail)
     record_audit_trail(store, trail)
     assert_rows(trail.read().select("cpmrn", "rows_added"), [("B", 1)])
+
+
+def test_only_the_stays_of_an_import_are_compared_reading_by_reading(spark, tmp_path):
+    initial = history_of(spark, reading("A", 1), reading("A", 2, chosen=True), reading("B", 1))
+    store = HistoryStore(spark, f"{tmp_path}/history", initial=initial)
+    update_history(history_of(spark, reading("A", 3)), store)
+    logged_refresh(store, history_of(spark, reading("A", 4), reading("C", 4)), at(4))
+    import_flags(history_of(spark, reading("A", 1, chosen=True), reading("A", 2)), store, at(5))
+    logged_refresh(store, history_of(spark, reading("C", 4)), at(6))
+    trail = StoredTable(spark, f"{tmp_path}/trail")
+    with plans_of_writes() as plans:
+        record_audit_trail(store, trail)
+
+    _, of_run, of_import, _ = plans.values()
+    assert not re.search("Exchange.*vitalTimestamp", of_run) and "LeftSemi" in of_import
+    assert_rows(
+        trail.read().where("step > 1").drop("kind", "step_id", "step_at", "encounter"),
+        [
+            (2, "A", 1, 1, 0, 0, 0, 0),
+            (2, "C", 1, 0, 0, 0, 0, 0),
+            (3, "A", 0, 0, 0, 0, 1, 1),
+            (4, "A", 0, 0, 0, 4, 0, 0),
+        ],
+    )

@@ -14,7 +14,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wardflow.operators.history import row_changes
+from wardflow.jobs.edits import BACKFILL, ENROLMENT, FLAG_IMPORT, REFRESH
+from wardflow.operators.history import row_changes, usable
+from wardflow.operators.joins import narrow_to
 from wardflow.schemas import HISTORY, HISTORY_FLAGS, INSTANT, INT, LONG, STAY, TEXT, record
 from wardflow.sources.history_store import HistoryStore
 from wardflow.sources.readers import empty_table
@@ -26,6 +28,11 @@ logger = logging.getLogger(__name__)
 # The kinds of step besides those of the logged edits.
 RUN, UNLOGGED_WRITE = "run", "unlogged write"
 
+# To any one stay these steps either add rows or turn one flag one way, so no changes cancel out.
+_ONE_WAY = (RUN, REFRESH, BACKFILL, ENROLMENT)
+
+_VALUES = tuple(name for name in HISTORY.names if name not in HISTORY_FLAGS)
+
 AUDIT_TRAIL = record(
     step=INT,
     kind=TEXT,
@@ -64,10 +71,12 @@ def record_audit_trail(store: HistoryStore, trail: StoredTable) -> int:
 
     steps = {number: folder for number, folder in recorded.items() if number <= version.number}
     folders = {folder: trail.folders.get(folder, 0) for folder in steps.values()}
-    edits = EditLog(store.table).edits()
+    log = EditLog(store.table)
+    edits = log.edits()
     for before, after in reversed(unrecorded):
-        effects = stay_effects(*store.at(after).read_unshared(before))
-        labels = {"step": F.lit(len(steps) + 1), **_step_labels(before, after, edits)}
+        kind, edit = _step_between(before, after, edits)
+        effects = _step_effects(store.at(after), before, kind, log, edit)
+        labels = {"step": F.lit(len(steps) + 1), **_step_labels(after, kind, edit)}
         folder, size = trail.stage(effects.withColumns(labels).select(AUDIT_TRAIL.names))
         steps[after.number], folders[folder] = folder, size
     trail.publish(folders, empty_table(trail.spark, AUDIT_TRAIL), steps=list(steps.items()))
@@ -75,7 +84,7 @@ def record_audit_trail(store: HistoryStore, trail: StoredTable) -> int:
     return len(unrecorded)
 
 
-def stay_effects(before: DataFrame, after: DataFrame) -> DataFrame:
+def stay_effects(before: DataFrame, after: DataFrame, values: Sequence[str] = _VALUES) -> DataFrame:
     """What turned one state of the history into another, for each stay that differs.
 
     ``rows_added`` and ``rows_removed`` count readings that came and went, and ``rows_added_chosen``
@@ -83,8 +92,11 @@ def stay_effects(before: DataFrame, after: DataFrame) -> DataFrame:
     ``rows_unchosen`` count readings that stayed while that flag turned. Copies of a reading cannot
     be told apart, so the fewest changes that explain the difference are counted. Rows without a
     stay are left out, and a null flag is false.
+
+    Readings are told apart by their ``values``. The stay alone is enough, and far cheaper, where no
+    change within a stay can hide another.
     """
-    delta, values = F.col("delta"), [name for name in HISTORY.names if name not in HISTORY_FLAGS]
+    delta = F.col("delta")
     is_chosen, is_discharged = F.col("isChosenForExperiment"), F.col("isDischarged")
     states = {
         "chosen": is_chosen,
@@ -93,7 +105,7 @@ def stay_effects(before: DataFrame, after: DataFrame) -> DataFrame:
         "present": ~is_discharged,
     }
     gains = (F.sum(F.when(holds, delta).otherwise(0)).alias(name) for name, holds in states.items())
-    readings = row_changes(before, after).groupBy(values).agg(*gains)
+    readings = row_changes(before, after, [*values, *HISTORY_FLAGS]).groupBy(*values).agg(*gains)
 
     chosen, unchosen, discharged, present = map(F.col, states)
     counts = {
@@ -108,15 +120,40 @@ def stay_effects(before: DataFrame, after: DataFrame) -> DataFrame:
     return readings.groupBy(*STAY).agg(*totals)
 
 
-def _step_labels(before: Version, after: Version, edits: Sequence[Edit]) -> dict[str, Column]:
-    """The kind, id and time of the step between two versions, from what it added to their note."""
-    kind, step_id, at_micros = UNLOGGED_WRITE, None, None
+def _step_between(
+    before: Version, after: Version, edits: Sequence[Edit]
+) -> tuple[str, Edit | None]:
+    """The kind of the step between two versions, and its edit, from what it added to their note."""
     edit = next((edit for edit in edits if edit.is_in(after) and not edit.is_in(before)), None)
     if edit:
-        kind, step_id, at_micros = edit.kind, edit.number, edit.at and edit.at_micros
-    elif after.note.get("runs") != before.note.get("runs"):
+        return edit.kind, edit
+    return RUN if after.note.get("runs") != before.note.get("runs") else UNLOGGED_WRITE, None
+
+
+def _step_effects(
+    store: HistoryStore, before: Version, kind: str, log: EditLog, edit: Edit | None
+) -> DataFrame:
+    """The :func:`stay_effects` of a step. Whole rows are shuffled only where counts cannot tell.
+
+    The files of a CSV history may also have been edited by hand, so any of its rows may differ.
+    """
+    states = store.read_unshared(before)
+    if store.table.file_format == "csv":
+        return stay_effects(*states)
+    if kind == FLAG_IMPORT:
+        named = log.rows(edit)
+        return stay_effects(*(narrow_to(usable(rows), named, STAY) for rows in states))
+    return stay_effects(*states, STAY if kind in _ONE_WAY else _VALUES)
+
+
+def _step_labels(after: Version, kind: str, edit: Edit | None) -> dict[str, Column]:
+    """The kind, id and time of the step that led to a version."""
+    step_id, at_micros = None, None
+    if edit:
+        step_id, at_micros = edit.number, edit.at and edit.at_micros
+    elif kind == RUN:
         (run,) = after.note["runs"]
-        kind, step_id, at_micros = RUN, run["run_id"], run["at_micros"]
+        step_id, at_micros = run["run_id"], run["at_micros"]
     return {
         "kind": F.lit(kind),
         "step_id": F.lit(step_id).cast("long"),

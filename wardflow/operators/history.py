@@ -6,6 +6,8 @@ every reading of the admitted patients, so a stay that is missing from it has le
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -220,16 +222,18 @@ def compact(history: DataFrame) -> DataFrame:
     return complete_columns(merged.select("*", "_place.*").drop("_place"))
 
 
-def row_changes(before: DataFrame, after: DataFrame) -> DataFrame:
+def row_changes(
+    before: DataFrame, after: DataFrame, columns: Sequence[str] = tuple(HISTORY.names)
+) -> DataFrame:
     """Each :func:`usable` row with its ``delta``, the copies in ``after`` less those ``before``.
 
-    Rows with a delta of 0 are left out, and extra columns are not compared. Null equals null.
+    Rows with a delta of 0 are left out, and only ``columns`` are compared. Null equals null.
     """
     earlier, later = (
-        usable(rows).select(*HISTORY.names, F.lit(sign).alias("delta"))
+        usable(rows).select(*columns, F.lit(sign).alias("delta"))
         for rows, sign in ((before, -1), (after, 1))
     )
-    summed = earlier.unionByName(later).groupBy(HISTORY.names).agg(F.sum("delta").alias("delta"))
+    summed = earlier.unionByName(later).groupBy(*columns).agg(F.sum("delta").alias("delta"))
     return summed.where(F.col("delta") != 0)
 
 
