@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from tests import tables
 from tests.comparing import assert_rows, table_rows
+from tests.faults import plans_of_writes
 from tests.plain import notes_under, orders_of
 from tests.rows import at, entry, frame, history_of, patient, patients_of, reading
 from wardflow import StoredTable, base_table, read_study_table, write_study_tables
@@ -161,3 +162,12 @@ def test_held_out_verdicts_and_partitioning_do_not_change_the_proposals(spark, d
     flipped = reviews.withColumn("distress", F.col("distress") != F.col("holdout")).repartition(3)
     first, second = (propose_keywords(ward, verdicts, limit=3) for verdicts in (reviews, flipped))
     assert_rows(first.drop("holdout_distress"), second.drop("holdout_distress"))
+
+
+def test_the_patients_lines_never_pass_the_driver(spark, tmp_path):
+    files = frame(spark, CSV_FILE, [{"file_path": "long", "csv_text": LISTS["long"]}])
+    with plans_of_writes() as plans:
+        cells = write_study_tables(patients_of(spark, *WARD), files, str(tmp_path))
+    written = [plan for path, plan in plans.items() if re.search("/(base|features)/", path)]
+    assert len(written) == 2 and not any("BroadcastExchange" in plan for plan in written)
+    assert cells.count() == 90 * 4

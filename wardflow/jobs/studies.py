@@ -73,7 +73,7 @@ def write_study_tables(patients: DataFrame, files: DataFrame, location: str) ->
     layouts = accepted_cohort_files(files).select("file_path", _own_columns(base.columns))
     beds = occupants.select(*BED, "_id").toDF(*LISTED_BED, "_id")
     found = join_lookup(records, beds, LISTED_BED, "inner").drop(*LISTED_BED)
-    matched = materialize(join_lookup(found, layouts, ["file_path"], "inner"))
+    matched = materialize(_join_wide(found, layouts, "file_path", "inner"))
     if not occupants.isEmpty():
         for name, table in (("base", base), ("features", features)):
             lines = _table_lines(matched, table, f"in_{name}")
@@ -99,6 +99,15 @@ def _list_id() -> Column:
     return F.sha2("file_path", 256)
 
 
+def _join_wide(rows: DataFrame, lookup: DataFrame, key: str, how: str = "left") -> DataFrame:
+    """Join a lookup of long lines or lists by a shuffle, so that it never passes the driver.
+
+    Spark reckons a text at 20 bytes and a list at one item. It would take such a lookup for small
+    and broadcast it, even if that holds every listed patient's whole document.
+    """
+    return join_lookup(rows, lookup.hint("merge"), [key], how)
+
+
 def _own_columns(base_columns: Sequence[str]) -> Column:
     """A file's named ``columns``: the place of each, and its name in each table that has it."""
     patients = constant(base_columns, "array<string>")
@@ -140,7 +149,7 @@ def _table_lines(matched: DataFrame, table: DataFrame, named: str) -> DataFrame:
     headers = matched.select(
         "list", "task", F.lit(0).alias("record_no"), line(patient_names, lambda it: it[named])
     )
-    rows = join_lookup(matched, table.select("_id", csv_line(table).alias("patient")), ["_id"])
+    rows = _join_wide(matched, table.select("_id", csv_line(table).alias("patient")), "_id")
     rows = rows.select(
         "list", "task", "record_no", line(F.col("patient"), lambda it: F.get("cells", it["place"]))
     )
@@ -151,7 +160,7 @@ def _table_lines(matched: DataFrame, table: DataFrame, named: str) -> DataFrame:
 def _own_cells(matched: DataFrame, features: DataFrame) -> DataFrame:
     texts = [field.name for field in features.schema if field.dataType == TEXT]
     by_name = F.map_from_arrays(F.lit(texts), F.array(*map(identifier, texts)))
-    rows = join_lookup(matched, features.select("_id", by_name.alias("texts")), ["_id"])
+    rows = _join_wide(matched, features.select("_id", by_name.alias("texts")), "_id")
     cell = F.nullif(F.get("cells", "place"), F.lit(""))
     of_patient = F.nullif(F.col("texts")[F.col("name")], F.lit(""))
     return rows.select("*", F.inline("columns")).select(
