@@ -9,10 +9,11 @@ from __future__ import annotations
 
 from collections.abc import Collection, Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from wardflow.operators.history import TIME, latest_flag, recency
 from wardflow.operators.joins import rows_with_keys
 from wardflow.schemas import HISTORY, STAY, TEXT, record
 from wardflow.session import materialize
@@ -53,11 +54,7 @@ class StayIndex:
         unindexed = dict(added) if segments else {**kept, **added}
         rows = self._table.spark.read.schema(HISTORY).parquet(*self._table.paths(unindexed))
         folder = F.substring_index(F.substring_index("_metadata.file_path", "/", -3), "/", 2)
-        entries = (
-            rows.groupBy(*STAY, folder.alias("folder"))
-            .agg(F.max(F.struct(*_LATEST)).alias("latest"))
-            .select(*STAY, "latest.*", "folder")
-        )
+        entries = _latest_rows(rows.withColumn("folder", folder))
         size = sum(unindexed.values())
         if merged := newest_to_merge(segments, size):
             entries = entries.union(self._read(merged, kept)).hint("rebalance")
@@ -70,3 +67,25 @@ class StayIndex:
         """Entries outlive a folder that an edit has rewritten, until their segment is merged."""
         entries = self._table.spark.read.schema(_ENTRY).parquet(*self._table.paths(segments))
         return entries.where(F.col("folder").isin(*closed))
+
+
+def _latest_rows(rows: DataFrame) -> DataFrame:
+    """One latest row of each stay and ``folder``; a chosen one wins a tie.
+
+    Every aggregate is a plain number, so a task keeps one entry per stay. For the greatest of whole
+    records Spark would sort, and so hold, every row that the task reads.
+    """
+    time, is_chosen = recency(), latest_flag()
+    if_chosen = F.when(F.col("isChosenForExperiment"), time)
+
+    def latest(rate: str) -> Column:
+        of_chosen, of_any = F.max_by(rate, if_chosen), F.max_by(rate, time)
+        return F.when(is_chosen, of_chosen).otherwise(of_any).alias(rate)
+
+    found = rows.groupBy(*STAY, "folder").agg(
+        F.max(TIME).alias(TIME),
+        is_chosen.alias("isChosenForExperiment"),
+        latest("HR"),
+        latest("RR"),
+    )
+    return found.select(_ENTRY.names)
