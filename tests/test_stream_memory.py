@@ -49,3 +49,7 @@ def streamed(spark, tmp_path):
 
 def test_returning_stays_inherit_the_flag_of_their_latest_closed_row(streamed):
     assert_rows(streamed(snapshots.live_vitals_stream), [*CLOSED, *FIRST_RUN, *SECOND_RUN])
+
+
+def test_an_earlier_history_has_only_the_runs_up_to_its_time(streamed):
+    assert_rows(streamed(snapshots.stream_history_as_of, at(2001)), [*CLOSED, *FIRST_RUN])
