@@ -53,3 +53,10 @@ def test_returning_stays_inherit_the_flag_of_their_latest_closed_row(streamed):
 
 def test_an_earlier_history_has_only_the_runs_up_to_its_time(streamed):
     assert_rows(streamed(snapshots.stream_history_as_of, at(2001)), [*CLOSED, *FIRST_RUN])
+
+
+def test_the_run_log_counts_what_returning_stays_add(streamed):
+    assert_rows(
+        streamed(snapshots.stream_run_log),
+        [(1, at(2001), "applied", 2, 2, 2, 7), (2, at(2002), "applied", 2, 4, 3, 10)],
+    )
