@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from wardflow.operators.joins import join_lookup, rows_with_keys
 from wardflow.schemas import HISTORY, HISTORY_FLAGS, STAY
+from wardflow.session import small_tasks
 from wardflow.sources.files import Location
 from wardflow.sources.formats import read_back, typed_cells
 from wardflow.sources.readers import empty_table
@@ -232,7 +233,10 @@ class HistoryStore:
             .when(is_closed, _closed_part())
             .otherwise("open")
         )
-        return self.table.stage_parts(marked.withColumn(PART, part).drop("_role"), ROWS_PER_FILE)
+        rows = marked.withColumn(PART, part).drop("_role")
+        # Each task sorts all of its rows by part before it writes them.
+        with small_tasks(rows.sparkSession):
+            return self.table.stage_parts(rows, ROWS_PER_FILE)
 
     def _closed_folders(self) -> dict[str, int]:
         return _closed(self.table.folders)

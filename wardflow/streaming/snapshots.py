@@ -54,7 +54,7 @@ from wardflow.schemas import (
     STAY,
     record,
 )
-from wardflow.session import materialize, scratch_space, work_folder
+from wardflow.session import materialize, scratch_space, small_tasks, work_folder
 from wardflow.sources.history_store import HistoryChange, HistoryStore
 from wardflow.sources.readers import read_table
 from wardflow.sources.stored import StoredTable
@@ -105,7 +105,9 @@ class SnapshotFeed:
     def ledger(self) -> DataFrame:
         """The ledger's runs as of now, once every row that had arrived by then is taken in."""
         listed = materialize(read_table(self.spark, self.runs_location, SNAPSHOT_RUN))
-        self._drain()
+        # Each task sorts all of its rows by run before it files them.
+        with small_tasks(self.spark):
+            self._drain()
         return listed
 
     def applicable(self, listed: DataFrame) -> list[Run]:
