@@ -57,3 +57,39 @@ def test_task_sizes_only_shrink_and_come_back_after_a_failure(spark, own, within
             assert spark.conf.get("spark.sql.files.maxPartitionBytes") == within
             raise OSError("power cut")
         assert spark.conf.getAll == before
+
+
+def test_more_readings_are_looked_up_in_more_tasks_than_the_session_has(
+    spark, tmp_path, monkeypatch
+):
+    fetched = [
+        patient(stay, run_id=run, vitals=[entry(hours) for hours in range(run + 1)])
+        for stay in STAYS
+        for run in (1, 2)
+    ]
+    write_table(tmp_path, "patient_snapshots", fetched)
+    initial = history_of(spark, *(reading(stay, 0) for stay in STAYS))
+    store = HistoryStore(spark, f"{tmp_path}/history", initial=initial)
+    log, sizes = StoredTable(spark, f"{tmp_path}/log"), []
+
+    def measured(rows: DataFrame) -> DataFrame:
+        written = session.materialize(rows)
+        if "HR" in rows.columns:
+            sizes.append(largest_write(written))
+        return written
+
+    monkeypatch.setattr(snapshots, "materialize", measured)
+    monkeypatch.setattr(session, "ROWS_PER_PARTITION", 100, raising=False)
+    as_if_large = {
+        "spark.sql.shuffle.partitions": "2",
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1",
+        "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1",
+    }
+    with settings(spark, as_if_large):
+        snapshots.merge_snapshots(feed_of(spark, tmp_path, 1, 2), store, log)
+    assert len(sizes) == 2 and max(sizes) <= 100
+    assert_rows(
+        log.read(),
+        [(1, at(11), "applied", 200, 400, 200, 400), (2, at(12), "applied", 200, 600, 200, 600)],
+    )

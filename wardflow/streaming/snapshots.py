@@ -261,15 +261,18 @@ def _additions_by_run(
     """What each of successive runs adds, from one look at the history however many there are.
 
     A reading is added by the first run that holds it. Added rows inherit their stay's latest
-    flag and so leave it as it was, which is why one lookup serves all the runs.
+    flag and so leave it as it was, which is why one lookup serves all the runs. That lookup sorts
+    every reading of every run, so their number decides how many tasks share it.
     """
     readings = feed.readings(runs)
-    added = materialize(new_readings(conform(store.read_related(readings)), readings))
-    if len(runs) > 1:
-        numbered = added.join(_steps(feed, runs, []).select("run_id", "step"), "run_id")
-        first = numbered.groupBy(*READING).agg(F.min("step").alias("step"))
-        firsts = join_lookup(numbered, first, [*READING, "step"], "left_semi", nulls_match=True)
-        added = materialize(firsts)
+    related = conform(store.read_related(readings))
+    with small_tasks(feed.spark, related.count() + sum(run.readings for run in runs)):
+        added = materialize(new_readings(related, readings))
+        if len(runs) > 1:
+            numbered = added.join(_steps(feed, runs, []).select("run_id", "step"), "run_id")
+            first = numbered.groupBy(*READING).agg(F.min("step").alias("step"))
+            firsts = join_lookup(numbered, first, [*READING, "step"], "left_semi", nulls_match=True)
+            added = materialize(firsts)
     return [(run, added.where(F.col("run_id") == run.run_id).select(HISTORY.names)) for run in runs]
 
 
